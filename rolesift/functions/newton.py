@@ -1,0 +1,65 @@
+"""The task-side step of fitting many small models: one logistic regression from pattern counts."""
+
+from __future__ import annotations
+
+import numpy as np
+
+TOLERANCE = 1e-7
+MAX_SWEEPS = 200
+MIN_CURVATURE = 1e-12
+
+
+def fit_logistic(
+    inputs: np.ndarray, positives: np.ndarray, totals: np.ndarray, penalty: float, l1_share: float, max_iterations: int
+) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept that minimise the objective described in ``settings.Training``.
+
+    Row i of ``inputs`` stands for ``totals[i]`` examples, of which ``positives[i]`` have flag 1. Both
+    flags must occur. The method is proximal Newton (Friedman, Hastie and Tibshirani, 2010).
+    """
+    n = totals.sum()
+    share, positive_share = totals / n, positives / n
+    varying = np.ptp(inputs, axis=0) > 0
+    mean = share @ inputs
+    design = np.column_stack([np.ones(len(inputs)), inputs[:, varying] - mean[varying]])
+    deviation = np.sqrt(totals @ design[:, 1:] ** 2 / (n - 1))
+    design[:, 1:] /= deviation
+    strength = penalty * (np.arange(design.shape[1]) > 0)
+    l1, l2 = strength * l1_share, strength * (1 - l1_share)
+
+    def objective(point: np.ndarray) -> float:
+        margins = design @ point
+        return share @ np.logaddexp(0, margins) - positive_share @ margins + l1 @ abs(point) + l2 @ point**2 / 2
+
+    point = np.zeros(design.shape[1])
+    point[0] = np.log(positives.sum() / (n - positives.sum()))
+    for _ in range(max_iterations):
+        chance = (1 + np.tanh(design @ point / 2)) / 2
+        gradient = (share * chance - positive_share) @ design + l2 * point
+        hessian = (design.T * (share * chance * (1 - chance))) @ design + np.diag(l2 + MIN_CURVATURE)
+        step = _minimise_quadratic(point, gradient, hessian, l1) - point
+        reached = objective(point)
+        while abs(step).max() > TOLERANCE and objective(point + step) > reached:
+            step /= 2
+        point += step
+        if abs(step).max() <= TOLERANCE:
+            break
+
+    coefficients = np.zeros(inputs.shape[1])
+    coefficients[varying] = point[1:] / deviation
+    return coefficients, float(point[0] - coefficients @ mean)
+
+
+def _minimise_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """Coordinate descent on the quadratic expansion around ``start`` plus the L1 term."""
+    point, slope = start.copy(), gradient.copy()
+    for _ in range(MAX_SWEEPS):
+        before = point.copy()
+        for i, row in enumerate(hessian):
+            pull = point[i] * row[i] - slope[i]
+            moved = (pull - min(max(pull, -l1[i]), l1[i])) / row[i]
+            slope += row * (moved - point[i])
+            point[i] = moved
+        if abs(point - before).max() <= abs(point - start).max() / 1000:
+            break
+    return point

@@ -1,0 +1,92 @@
+"""The task-side step of comparing sparse vectors: one tile of probes against one tile of items.
+
+Both sides are Arrow tables with ``id``, ``term_ids`` and ``scores``. Products are formed one small
+dense block at a time and reduced on the spot, so that pairs never leave the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+BLOCK_ROWS = 1024
+BLOCK_CELLS = 1 << 22
+TIE_DECIMALS = 9
+
+
+def best_matches(probes: pa.Table, items: pa.Table, k: int, carry: list[str]) -> pa.Table:
+    """The ``k`` highest positive products of each probe: its ``carry`` columns, ``match_id``, ``product``, ``ranking``.
+
+    Products that agree to nine decimals tie, and the lower item id wins.
+    """
+    items = items.sort_by("id")
+    products = np.zeros((len(probes), k))
+    places = np.zeros((len(probes), k), np.int64)
+    for rows, columns, block in _products(probes, items):
+        place, product = _highest(block, k)
+        if columns.start:
+            rivals = np.hstack([places[rows], place + columns.start])
+            picked, product = _highest(np.hstack([products[rows], product]), k)
+            place = np.take_along_axis(rivals, picked, axis=1)
+        places[rows], products[rows] = place, product
+    row, rank = np.nonzero(products > 0)
+    matches = probes.select(carry).take(row).append_column("match_id", items["id"].take(places[row, rank]))
+    matches = matches.append_column("product", pa.array(products[row, rank]))
+    return matches.append_column("ranking", pa.array(rank + 1, pa.int32()))
+
+
+def spanning_links(probes: pa.Table, items: pa.Table, threshold: float) -> pa.Table:
+    """Links (``node``, ``anchor``) that connect the same ids as all pairs with a product of ``threshold`` or more.
+
+    Each block gives at most one link per vector: to the lowest item id that it is connected with.
+    """
+    probe_ids, item_ids = probes["id"].to_numpy(), items["id"].to_numpy()
+    nodes, anchors = [item_ids[:0]], [item_ids[:0]]
+    for rows, columns, block in _products(probes, items):
+        row, column = np.nonzero(block >= threshold)
+        item_anchor, probe_anchor = item_ids[columns].copy(), np.full(len(block), np.iinfo(np.int64).max)
+        while (item_anchor[column] != probe_anchor[row]).any():
+            np.minimum.at(probe_anchor, row, item_anchor[column])
+            np.minimum.at(item_anchor, column, probe_anchor[row])
+        row, column = np.unique(row), np.unique(column)
+        nodes += [probe_ids[rows][row], item_ids[columns][column]]
+        anchors += [probe_anchor[row], item_anchor[column]]
+    return pa.table({"node": np.concatenate(nodes), "anchor": np.concatenate(anchors)})
+
+
+def _products(probes: pa.Table, items: pa.Table) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Every block of dot products, with the rows of both sides that it covers, by rising item row."""
+    width = 1 + max(_flat(side["term_ids"]).max(initial=0) for side in (probes, items))
+    size = max(1, min(BLOCK_ROWS, BLOCK_CELLS // width))
+    for first_item in range(0, len(items), size):
+        columns = slice(first_item, first_item + size)
+        right = _dense(items[columns], width).T
+        for first_probe in range(0, len(probes), size):
+            rows = slice(first_probe, first_probe + size)
+            yield rows, columns, _dense(probes[rows], width) @ right
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _dense(vectors: pa.Table, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width))
+    rows = vectors["term_ids"].combine_chunks().value_parent_indices().to_numpy()
+    matrix[rows, _flat(vectors["term_ids"])] = _flat(vectors["scores"])
+    return matrix
+
+
+def _highest(block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and values of each row's ``k`` highest positive values, padded with 0; the first column wins a tie."""
+    merit = block.round(TIE_DECIMALS)
+    merit -= block <= 0
+    rows = np.arange(len(block))
+    columns, values = np.empty((len(block), k), np.int64), np.empty((len(block), k))
+    for rank in range(k):
+        best = columns[:, rank] = merit.argmax(axis=1)
+        values[:, rank] = np.where(merit[rows, best] >= 0, block[rows, best], 0)
+        merit[rows, best] = -1
+    return columns, values
