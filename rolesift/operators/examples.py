@@ -1,0 +1,108 @@
+"""Training examples for title classifiers: who is in them, and how they are encoded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rolesift.functions.linear import presence_bits
+from rolesift.functions.values import constant, draw
+from rolesift.operators.profiles import TitleProfiles
+from rolesift.operators.skew import lookup, number_rows
+from rolesift.operators.tfidf import tally_terms
+from rolesift.runtime import checkpoint
+from rolesift.settings import Limits, Training
+
+# Whose keywords give an example its feature slots, and the column that names that title. Scoring always
+# uses the target's; "own" makes a slot mean another word in each negative.
+ENCODINGS = {"target": "target", "own": "title"}
+
+
+def split_name(training: Training, *keys: str) -> Column:
+    """``train`` or ``test``, drawn from the keys alone."""
+    return F.when(draw(training.seed, "split", *keys) < training.train_share, "train").otherwise("test")
+
+
+def in_pool(postings: DataFrame, profiles: TitleProfiles) -> DataFrame:
+    """The postings that can be examples: those whose title has keywords."""
+    return lookup(postings, profiles.profiled.select("title"), "title", "posting_id", "left_semi")
+
+
+def encode(rows: DataFrame, lists: DataFrame, width: int, by: str = "title") -> DataFrame:
+    """Replace ``words`` by ``features``: a bit for each keyword of the title in column ``by``.
+
+    Rows whose title has no keyword list drop out.
+    """
+    listed = lookup(rows, lists.withColumnRenamed("title", by), by, "posting_id")
+    return listed.withColumn("features", presence_bits("words", "keywords", width)).drop("words", "keywords")
+
+
+def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Training()) -> DataFrame:
+    """For each target ``title``: all its postings (``flag`` 1) against between one and as many others (``flag`` 0).
+
+    The pool is numbered title by title. A target that wants n negatives divides the numbers outside its
+    own span into n equal strata, and its first n postings each draw one number from one stratum. So the
+    negatives are distinct, mirror the mix of titles, and cost one join however many targets there are.
+    """
+    placed = number_rows(pool.select("title", "posting_id"), ["title", "posting_id"], "place")
+    spans = placed.groupBy("title").agg(F.min("place").alias("first"), F.count("*").alias("positives"))
+    drawn_size = F.floor(draw(training.seed, "size", "title") * F.col("positives")) + 1
+    plans = (
+        spans.join(targets, "title", "left_semi")
+        .withColumn("others", placed.agg(F.count("*")).scalar() - F.col("positives"))
+        .withColumn("negatives", F.least(drawn_size, "others"))
+    )
+    members = lookup(placed, checkpoint(plans), "title", "posting_id").withColumnRenamed("title", "target")
+
+    strata = members.where("place - first < negatives").selectExpr(
+        "*",
+        "CAST(place - first AS decimal(18)) * others div negatives AS low",
+        "CAST(place - first + 1 AS decimal(18)) * others div negatives AS high",
+    )
+    pick = F.col("low") + F.floor(draw(training.seed, "negative", "posting_id") * F.expr("high - low"))
+    picks = strata.withColumn("pick", pick).selectExpr("target", "if(pick < first, pick, pick + positives) AS place")
+
+    positives = members.select("target", "posting_id", F.lit(1).alias("flag"))
+    negatives = picks.join(placed, "place").select("target", "posting_id", F.lit(0).alias("flag"))
+    return positives.unionByName(negatives).withColumn("split_name", split_name(training, "target", "posting_id"))
+
+
+def encoded_examples(
+    words: DataFrame, profiles: TitleProfiles, targets: DataFrame, encoding: str, training: Training = Training()
+) -> DataFrame:
+    """``draw_examples`` with ``features``. ``words`` is read twice, so it should be checkpointed."""
+    examples = draw_examples(in_pool(words, profiles), targets, training)
+    with_words = examples.join(words.select("posting_id", "title", "words"), "posting_id")
+    lists = profiles.lists if encoding == "own" else checkpoint(profiles.lists.join(targets, "title", "left_semi"))
+    encoded = encode(with_words, lists, profiles.limits.keywords, ENCODINGS[encoding])
+    return encoded.select(*examples.columns, "features")
+
+
+def encoding_skew(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Per frequent title, the mean number of keyword hits among its positives and among all its negatives.
+
+    Negatives are counted under both encodings. A mean of hits is a sum, over keywords, of the postings
+    that hold each, so no posting is ever compared with a target.
+    """
+    profiles = TitleProfiles(checkpoint(tally_terms(words, ["title"], count_holders=True)), limits)
+    holders = profiles.weights.groupBy("term").agg(F.sum("n_holders").alias("all_holders"))
+    hits = checkpoint(
+        profiles.keywords.join(F.broadcast(holders), "term")  # One row per vocabulary word.
+        .groupBy("title")
+        .agg(F.sum("n_holders").alias("own_hits"), F.sum("all_holders").alias("all_hits"))
+        .join(profiles.sizes, "title")
+    )
+    negatives = hits.agg(F.sum("n_postings")).scalar() - F.col("n_postings")
+    return hits.where(F.col("n_postings") > limits.frequent_above).select(
+        F.col("title").alias("target"),
+        negatives.alias("n_negatives"),
+        (F.col("own_hits") / F.col("n_postings")).alias("positive_hits"),
+        F.try_divide(hits.agg(F.sum("own_hits")).scalar() - F.col("own_hits"), negatives).alias("negative_own_hits"),
+        F.try_divide(F.col("all_hits") - F.col("own_hits"), negatives).alias("negative_target_hits"),
+    )
+
+
+def all_examples(words: DataFrame, profiles: TitleProfiles, target: str, keywords: list[str]) -> DataFrame:
+    """The whole pool, unsampled, as ``features`` over a target's keywords and a ``flag`` for its own postings."""
+    features = presence_bits("words", constant(keywords, "string"), len(keywords))
+    return in_pool(words, profiles).select(features.alias("features"), (F.col("title") == target).cast("int").alias("flag"))
