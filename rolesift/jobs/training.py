@@ -1,0 +1,176 @@
+"""Training, testing and saving classifiers: for one title, for all frequent titles, and for a bank of roles."""
+
+from __future__ import annotations
+
+import json
+import logging
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rolesift.functions import linear
+from rolesift.functions.values import constant
+from rolesift.operators.bank import Bank, RoleModel
+from rolesift.operators.evaluation import held_out_errors, labelled
+from rolesift.operators.examples import encoded_examples, split_name
+from rolesift.operators.logistic import count_patterns, fit_each, fit_one
+from rolesift.operators.postings import leading_titles
+from rolesift.operators.profiles import TitleProfiles
+from rolesift.operators.role_training import BANK_LIMITS, fit_bank
+from rolesift.operators.skew import lookup
+from rolesift.runtime import checkpoint, concurrently
+from rolesift.settings import FEATURED_CLASS, Limits, Training
+from rolesift.sources import files
+from rolesift.sources.inputs import read_kept_words, read_texts
+from rolesift.sources.models import ensure_vacant, load_bank, save_bank
+from rolesift.sources.tables import current_folder, latest_version, new_version, versions, write_parquet, write_table
+
+log = logging.getLogger(__name__)
+
+CLASSIFIER_SCHEMA = "target string, keywords array<string>, coefficients array<double>, intercept double"
+TARGETS_PER_WAVE = 50_000
+
+
+class Trained(NamedTuple):
+    """The saved models' predictions for all examples, and ``held_out_errors`` of them as stored."""
+
+    predictions: DataFrame
+    errors: DataFrame
+
+
+def train_title(
+    spark: SparkSession,
+    postings: str,
+    lexicon: str,
+    output: str,
+    place: int = FEATURED_CLASS,
+    encoding: str = "target",
+    replace: bool = False,
+    format: str = "parquet",
+    limits: Limits = Limits(),
+    training: Training = Training(),
+) -> Trained:
+    """Go from raw postings to one title's saved and tested classifier.
+
+    The target is the frequent title at ``place``, counted from 0 by falling size, or the last if there are
+    fewer. ``<output>/model`` gets the model with its keywords, ``<output>/errors`` the test errors, and
+    ``<output>/report`` coefficients, intercept and the objective per iteration. If the train rows lack
+    either flag, no model is saved.
+    """
+    ensure_vacant(spark, f"{output}/model", replace)
+    words = read_kept_words(spark, postings, lexicon, format)
+    profiles = TitleProfiles.from_words(words, limits)
+    chosen = leading_titles(profiles.frequent, place + 1)[-1:]
+    targets = profiles.frequent.where(F.col("title").isin(chosen))
+    examples = checkpoint(encoded_examples(words, profiles, targets, encoding, training))
+
+    margin = F.lit(None).cast("double")
+    if fit := fit_one(count_patterns(examples.where("split_name = 'train'")), training):
+        model = RoleModel(chosen[0], profiles.keywords_of(chosen[0]), fit.coefficients, fit.intercept)
+        save_bank(spark, Bank([model]), f"{output}/model", replace)
+        report = json.dumps({"target": model.name, "keywords": model.keywords, **fit._asdict()}, ensure_ascii=False)
+        with new_version(spark, f"{output}/report") as folder:
+            files.write_text(spark, f"{folder}/report.json", report)
+        log.info("Fitted %s", report)
+        (saved,) = load_bank(spark, f"{output}/model").models
+        margin = linear.margin("features", constant(saved.coefficients, "double"), F.lit(saved.intercept))
+    else:
+        log.warning("No model was saved: there is no frequent title, or its train rows lack a flag.")
+    return _test(_predict(examples, margin), "target", output)
+
+
+def train_titles(
+    spark: SparkSession,
+    postings: str,
+    lexicon: str,
+    output: str,
+    encoding: str = "target",
+    format: str = "parquet",
+    targets_per_wave: int = TARGETS_PER_WAVE,
+    limits: Limits = Limits(),
+    training: Training = Training(),
+) -> Trained:
+    """Train, save and test a classifier for every frequent title.
+
+    An output folder belongs to one run. Its examples are stored first and its models in waves, so calling
+    again after a stop fits only the targets that are not saved yet. ``<output>/errors`` lists each target's
+    test errors, and marks the targets that could not be fitted.
+    """
+    settings = json.dumps([postings, lexicon, encoding, vars(limits), vars(training)])
+    if not latest_version(spark, f"{output}/examples"):
+        words = read_kept_words(spark, postings, lexicon, format)
+        profiles = TitleProfiles.from_words(words, limits)
+        with new_version(spark, f"{output}/examples") as folder:
+            files.write_text(spark, f"{folder}/settings.json", settings)
+            drawn = encoded_examples(words, profiles, profiles.frequent, encoding, training)
+            lists = profiles.lists.join(profiles.frequent, "title", "left_semi").toDF("target", "keywords")
+            concurrently(spark, lambda: drawn.write.parquet(f"{folder}/rows"), lambda: lists.write.parquet(f"{folder}/targets"))
+    stored = current_folder(spark, f"{output}/examples")
+    if files.read_text(spark, f"{stored}/settings.json") != settings:
+        raise ValueError(f"{output} holds a run with other inputs or settings; choose a new output folder.")
+    examples, targets = spark.read.parquet(f"{stored}/rows"), spark.read.parquet(f"{stored}/targets")
+
+    pending = checkpoint(targets.join(saved_classifiers(spark, output), "target", "left_anti"))
+    waves = math.ceil(pending.count() / targets_per_wave)
+    for wave in range(waves):
+        in_wave = F.pmod(F.xxhash64("target"), waves) == wave
+        patterns = count_patterns(examples.where(in_wave).where("split_name = 'train'"), ["target"])
+        fits = fit_each(patterns.join(pending, "target", "left_semi"), ["target"], 2**limits.keywords, training)
+        with new_version(spark, f"{output}/models", whole=False) as folder:
+            write_parquet(pending.where(in_wave).join(fits, "target", "left"), folder)
+
+    with_models = lookup(examples, saved_classifiers(spark, output).drop("keywords"), "target", "posting_id")
+    return _test(_predict(with_models, linear.margin("features", "coefficients", F.col("intercept"))), "target", output)
+
+
+def saved_classifiers(spark: SparkSession, output: str) -> DataFrame:
+    """The models that ``train_titles`` has saved. A target that could not be fitted has null weights."""
+    folders = [version.folder for version in versions(spark, f"{output}/models")]
+    return spark.read.schema(CLASSIFIER_SCHEMA).parquet(*folders)
+
+
+def load_classifier(spark: SparkSession, output: str, title: str) -> RoleModel:
+    """One title's model from the output of ``train_titles``."""
+    row = saved_classifiers(spark, output).where((F.col("target") == title) & F.col("intercept").isNotNull()).first()
+    if row is None:
+        raise KeyError(f"{output} holds no fitted classifier for {title!r}.")
+    return RoleModel(*row)
+
+
+def train_bank(
+    spark: SparkSession,
+    samples: str,
+    output: str,
+    roles: Sequence[str],
+    replace: bool = False,
+    limits: Limits = BANK_LIMITS,
+    training: Training = Training(),
+) -> Trained:
+    """Train one model per role from labelled token lists.
+
+    ``<output>/model`` gets the bank, in the order of ``roles``, and ``<output>/errors`` each role's test
+    errors. Of ``training``, only the seed and the train share apply.
+    """
+    ensure_vacant(spark, f"{output}/model", replace)
+    rows = labelled(read_texts(spark, samples)).withColumn("split_name", split_name(training, "sample_id"))
+    save_bank(spark, fit_bank(rows.where("split_name = 'train'"), roles, limits), f"{output}/model", replace)
+
+    bank = load_bank(spark, f"{output}/model")
+    keep = ["sample_id", "label", "split_name"]
+    scores = bank.scores(checkpoint(bank.add_margins(rows).select(*keep, "margins")), keep)
+    predictions = scores.selectExpr(
+        "role_name", "sample_id", "int(label = role_name) AS flag", "split_name", "probability", "prediction"
+    )
+    return _test(predictions, "role_name", output)
+
+
+def _predict(examples: DataFrame, margin: Column) -> DataFrame:
+    scored = examples.select("target", "posting_id", "flag", "split_name", linear.probability(margin).alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
+def _test(predictions: DataFrame, by: str, output: str) -> Trained:
+    return Trained(predictions, write_table(held_out_errors(predictions, by), f"{output}/errors"))
