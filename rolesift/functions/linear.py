@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 
 def presence_bits(tokens: Column | str, keywords: Column | str, width: Column | int) -> Column:
-    """``width`` bits; bit i says whether keyword i is one of the tokens. Places without a keyword are 0."""
-    return F.transform(
-        F.array_repeat(F.lit(0), width),
-        lambda absent, place: F.coalesce(F.array_contains(tokens, F.get(keywords, place)).cast("int"), absent),
+    """``width`` bits; bit i says whether there is a keyword i and it is one of the tokens.
+
+    The tokens are searched once, by hashing. Each keyword is then looked up among the few hits.
+    """
+    hits = F.array_repeat(F.array_intersect(tokens, keywords), width)
+    return F.zip_with(
+        F.slice(keywords, 1, width), hits, lambda keyword, found: F.when(F.array_contains(found, keyword), 1).otherwise(0)
     )
 
 
-def margin(features: Column | str, coefficients: Column | str, intercept: Column) -> Column:
-    """The intercept plus the dot product of two arrays of equal length."""
-    return F.aggregate(F.zip_with(features, coefficients, lambda x, w: x * w), intercept, lambda a, b: a + b)
+def margin(width: int) -> Column:
+    """A row's ``intercept`` plus the dot product of its ``features`` and ``coefficients``.
+
+    The at most ``width`` slots are spelled out, because Spark compiles that form but interprets a lambda.
+    """
+    products = (f"coalesce(get(features, {slot}) * get(coefficients, {slot}), 0)" for slot in range(width))
+    return F.expr(" + ".join(["intercept", *products]))
 
 
 def probability(margin: Column) -> Column:

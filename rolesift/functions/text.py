@@ -30,6 +30,11 @@ def only_words(tokens: Column | str) -> Column:
     return F.filter(tokens, is_word)
 
 
+def filled_tokens(tokens: str) -> Column:
+    """A list of tokens without its null and empty ones; a null list is empty."""
+    return F.expr(f"coalesce(filter({tokens}, token -> token != ''), array())")
+
+
 def spaced_tokens(text: Column | str) -> Column:
     """The runs of letters and numbers in a text that has spaces between its words."""
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)

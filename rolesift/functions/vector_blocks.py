@@ -1,12 +1,13 @@
 """The task-side step of comparing sparse vectors: one tile of probes against one tile of items.
 
-Both sides are Arrow tables with ``id``, ``term_ids`` and ``scores``. Products are formed one small
-dense block at a time and reduced on the spot, so that pairs never leave the task.
+Both sides are Arrow tables with ``id``, ``term_ids`` and ``values``. Products are formed one small
+dense block at a time and reduced on the spot, so that pairs never leave the task. Given ``idf``, the
+values are term counts, and a product is the cosine of the two TF-IDF vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ BLOCK_ROWS = 1024
 BLOCK_CELLS = 1 << 22
 TIE_DECIMALS = 9
 
+Idf = Sequence[float] | None
 
-def best_matches(probes: pa.Table, items: pa.Table, k: int, carry: list[str]) -> pa.Table:
+
+def best_matches(probes: pa.Table, items: pa.Table, k: int, carry: list[str], idf: Idf = None) -> pa.Table:
     """The ``k`` highest positive products of each probe: its ``carry`` columns, ``match_id``, ``product``, ``ranking``.
 
     Products that agree to nine decimals tie, and the lower item id wins.
@@ -24,7 +27,7 @@ def best_matches(probes: pa.Table, items: pa.Table, k: int, carry: list[str]) ->
     items = items.sort_by("id")
     products = np.zeros((len(probes), k))
     places = np.zeros((len(probes), k), np.int64)
-    for rows, columns, block in _products(probes, items):
+    for rows, columns, block in _products(probes, items, idf):
         place, product = _highest(block, k)
         if columns.start:
             rivals = np.hstack([places[rows], place + columns.start])
@@ -56,26 +59,31 @@ def spanning_links(probes: pa.Table, items: pa.Table, threshold: float) -> pa.Ta
     return pa.table({"node": np.concatenate(nodes), "anchor": np.concatenate(anchors)})
 
 
-def _products(probes: pa.Table, items: pa.Table) -> Iterator[tuple[slice, slice, np.ndarray]]:
+def _products(probes: pa.Table, items: pa.Table, idf: Idf = None) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """Every block of dot products, with the rows of both sides that it covers, by rising item row."""
     width = 1 + max(_flat(side["term_ids"]).max(initial=0) for side in (probes, items))
     size = max(1, min(BLOCK_ROWS, BLOCK_CELLS // width))
     for first_item in range(0, len(items), size):
         columns = slice(first_item, first_item + size)
-        right = _dense(items[columns], width).T
+        right = _dense(items[columns], width, idf).T
         for first_probe in range(0, len(probes), size):
             rows = slice(first_probe, first_probe + size)
-            yield rows, columns, _dense(probes[rows], width) @ right
+            yield rows, columns, _dense(probes[rows], width, idf) @ right
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 
 
-def _dense(vectors: pa.Table, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
+def _dense(vectors: pa.Table, width: int, idf: Idf) -> np.ndarray:
     rows = vectors["term_ids"].combine_chunks().value_parent_indices().to_numpy()
-    matrix[rows, _flat(vectors["term_ids"])] = _flat(vectors["scores"])
+    columns, values = _flat(vectors["term_ids"]), _flat(vectors["values"])
+    if idf is not None:
+        values = values * np.take(idf, columns)
+        lengths = np.sqrt(np.bincount(rows, values**2))
+        values /= np.where(lengths > 0, lengths, 1)[rows]
+    matrix = np.zeros((len(vectors), width))
+    matrix[rows, columns] = values
     return matrix
 
 

@@ -1 +1 @@
-"""Batch entry points that go from input paths to stored results."""
+"""Entry points that go from input paths to stored results. Each is also a command of the command line."""

@@ -11,7 +11,7 @@ from rolesift.operators.recrawls import Merge, as_store, live_postings
 from rolesift.runtime import checkpoint, concurrently
 from rolesift.sources import crawler
 from rolesift.sources.dictionaries import read_dictionaries
-from rolesift.sources.tables import new_version, read_table, write_table
+from rolesift.sources.tables import read_table, write_table
 
 
 class Loaded(NamedTuple):
@@ -27,7 +27,7 @@ def load_exports(spark: SparkSession, exports: str, output: str, kind: str = "cs
     Accepted records become the table ``<output>/postings``, and the others ``<output>/quarantine``, with
     the reason. A rerun replaces both.
     """
-    records = checkpoint(crawler.read_records(spark.read, exports, kind))
+    records = checkpoint(crawler.read_records(spark, exports, kind))
     accepted = records.where("status = 'accepted'").select(*crawler.FIELDS)
     rejected = records.where("status != 'accepted'").withColumnRenamed("status", "reason")
     return _store(accepted, f"{output}/postings", rejected, f"{output}/quarantine")

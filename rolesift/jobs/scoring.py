@@ -12,7 +12,7 @@ from rolesift.operators.bank import Bank
 from rolesift.operators.matching import Matcher
 from rolesift.operators.similarity import best_classifiers
 from rolesift.sources.inputs import load_segmenter, read_texts
-from rolesift.sources.models import load_bank, load_mllib_bank, save_bank
+from rolesift.sources.models import load_bank, load_mllib_bank, load_mllib_classifier, save_bank
 from rolesift.sources.tables import read_table, write_table
 
 
@@ -21,6 +21,13 @@ def deploy_models(spark: SparkSession, role_models: str, model: str, kind: str =
     save_bank(spark, Bank.from_table(read_table(spark, role_models), kind), model, replace)
 
 
+def import_classifier(
+    spark: SparkSession, source: str, role: str, slots: Sequence[str], model: str, replace: bool = False
+) -> None:
+    """Save an MLlib logistic regression over keyword bits, together with its keywords, to a model folder."""
+    save_bank(spark, Bank([load_mllib_classifier(source, role, slots)]), model, replace)
+
+
 def load_matcher(spark: SparkSession, lexicon: str, model: str, dictionaries: str | None = None) -> Matcher:
     return Matcher(load_segmenter(spark, lexicon, dictionaries), load_bank(spark, model))
 

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.functions import linear
@@ -21,7 +21,7 @@ from rolesift.operators.postings import leading_titles
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.role_training import BANK_LIMITS, fit_bank
 from rolesift.operators.skew import lookup
-from rolesift.runtime import checkpoint, concurrently
+from rolesift.runtime import checkpoint, local_table
 from rolesift.settings import FEATURED_CLASS, Limits, Training
 from rolesift.sources import files
 from rolesift.sources.inputs import read_kept_words, read_texts
@@ -63,23 +63,24 @@ def train_title(
     ensure_vacant(spark, f"{output}/model", replace)
     words = read_kept_words(spark, postings, lexicon, format)
     profiles = TitleProfiles.from_words(words, limits)
-    chosen = leading_titles(profiles.frequent, place + 1)[-1:]
-    targets = profiles.frequent.where(F.col("title").isin(chosen))
+    chosen = [(title, profiles.keywords_of(title)) for title in leading_titles(profiles.frequent, place + 1)[-1:]]
+    targets = local_table(spark, chosen, "title string, keywords array<string>")
     examples = checkpoint(encoded_examples(words, profiles, targets, encoding, training))
 
-    margin = F.lit(None).cast("double")
+    coefficients, intercept = [], None
     if fit := fit_one(count_patterns(examples.where("split_name = 'train'")), training):
-        model = RoleModel(chosen[0], profiles.keywords_of(chosen[0]), fit.coefficients, fit.intercept)
+        model = RoleModel(*chosen[0], fit.coefficients, fit.intercept)
         save_bank(spark, Bank([model]), f"{output}/model", replace)
         report = json.dumps({"target": model.name, "keywords": model.keywords, **fit._asdict()}, ensure_ascii=False)
         with new_version(spark, f"{output}/report") as folder:
             files.write_text(spark, f"{folder}/report.json", report)
         log.info("Fitted %s", report)
         (saved,) = load_bank(spark, f"{output}/model").models
-        margin = linear.margin("features", constant(saved.coefficients, "double"), F.lit(saved.intercept))
+        coefficients, intercept = saved.coefficients, saved.intercept
     else:
         log.warning("No model was saved: there is no frequent title, or its train rows lack a flag.")
-    return _test(_predict(examples, margin), "target", output)
+    weights = {"coefficients": constant(coefficients, "double"), "intercept": F.lit(intercept).cast("double")}
+    return _test(_predict(examples.withColumns(weights), limits), "target", output)
 
 
 def train_titles(
@@ -105,9 +106,9 @@ def train_titles(
         profiles = TitleProfiles.from_words(words, limits)
         with new_version(spark, f"{output}/examples") as folder:
             files.write_text(spark, f"{folder}/settings.json", settings)
-            drawn = encoded_examples(words, profiles, profiles.frequent, encoding, training)
-            lists = profiles.lists.join(profiles.frequent, "title", "left_semi").toDF("target", "keywords")
-            concurrently(spark, lambda: drawn.write.parquet(f"{folder}/rows"), lambda: lists.write.parquet(f"{folder}/targets"))
+            lists = profiles.lists_of(profiles.frequent)
+            lists.toDF("target", "keywords").write.parquet(f"{folder}/targets")
+            encoded_examples(words, profiles, lists, encoding, training).write.parquet(f"{folder}/rows")
     stored = current_folder(spark, f"{output}/examples")
     if files.read_text(spark, f"{stored}/settings.json") != settings:
         raise ValueError(f"{output} holds a run with other inputs or settings; choose a new output folder.")
@@ -123,7 +124,7 @@ def train_titles(
             write_parquet(pending.where(in_wave).join(fits, "target", "left"), folder)
 
     with_models = lookup(examples, saved_classifiers(spark, output).drop("keywords"), "target", "posting_id")
-    return _test(_predict(with_models, linear.margin("features", "coefficients", F.col("intercept"))), "target", output)
+    return _test(_predict(with_models, limits), "target", output)
 
 
 def saved_classifiers(spark: SparkSession, output: str) -> DataFrame:
@@ -167,8 +168,9 @@ def train_bank(
     return _test(predictions, "role_name", output)
 
 
-def _predict(examples: DataFrame, margin: Column) -> DataFrame:
-    scored = examples.select("target", "posting_id", "flag", "split_name", linear.probability(margin).alias("probability"))
+def _predict(examples: DataFrame, limits: Limits) -> DataFrame:
+    probability = linear.probability(linear.margin(limits.keywords)).alias("probability")
+    scored = examples.select("target", "posting_id", "flag", "split_name", probability)
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 

@@ -84,9 +84,10 @@ def cross_validate(
     """
     term_ids = {term: place for place, term in enumerate(bank.terms)}
     slots = [[term_ids[keyword] for keyword in model.keywords if keyword is not None] for model in bank.models]
+    width = max(map(len, slots), default=0)
     hits = bank.add_hits(labelled(samples)).withColumn("fold", F.pmod("sample_id", folds).cast("int"))
     examples = bank.per_role(hits, ["fold", "label", "term_ids"], slots=constant(slots, "array<int>")).withColumns(
-        {"features": linear.presence_bits("term_ids", "slots", F.size("slots")), "flag": F.expr("int(label = role_name)")}
+        {"features": linear.presence_bits("term_ids", "slots", width), "flag": F.expr("int(label = role_name)")}
     )
     patterns = checkpoint(count_patterns(examples, ["role_name", "fold"]))
 
@@ -97,12 +98,11 @@ def cross_validate(
     )
     each_penalty = F.explode(constant(penalties, "double"))
     fit_key = ["role_name", "fold", "penalty"]
-    most_patterns = 2 ** max(map(len, slots), default=0)
-    fits = fit_each(train.withColumn("penalty", each_penalty), fit_key, most_patterns, training)
+    fits = fit_each(train.withColumn("penalty", each_penalty), fit_key, 2**width, training)
 
     # One fit per model of the bank, fold and penalty.
     held_out = patterns.withColumn("penalty", each_penalty).join(F.broadcast(checkpoint(fits)), fit_key, "left")
-    scored = held_out.withColumn("margin", linear.margin("features", "coefficients", F.col("intercept")))
+    scored = held_out.withColumn("margin", linear.margin(width))
     loss = F.col("n_positive") * linear.log_loss(F.col("margin"))
     loss += F.expr("n_examples - n_positive") * linear.log_loss(-F.col("margin"))
     mean_loss = F.when(F.count("margin") == F.count("*"), F.sum(loss) / F.sum("n_examples"))

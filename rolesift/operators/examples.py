@@ -10,12 +10,10 @@ from rolesift.functions.values import constant, draw
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.skew import lookup, number_rows
 from rolesift.operators.tfidf import tally_terms
-from rolesift.runtime import checkpoint
+from rolesift.runtime import broadcast_if_small, checkpoint
 from rolesift.settings import Limits, Training
 
-# Whose keywords give an example its feature slots, and the column that names that title. Scoring always
-# uses the target's; "own" makes a slot mean another word in each negative.
-ENCODINGS = {"target": "target", "own": "title"}
+ENCODINGS = ("target", "own")
 
 
 def split_name(training: Training, *keys: str) -> Column:
@@ -56,8 +54,8 @@ def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Trai
 
     strata = members.where("place - first < negatives").selectExpr(
         "*",
-        "CAST(place - first AS decimal(18)) * others div negatives AS low",
-        "CAST(place - first + 1 AS decimal(18)) * others div negatives AS high",
+        "CAST(place - first AS decimal(18)) * others div nullif(negatives, 0) AS low",
+        "CAST(place - first + 1 AS decimal(18)) * others div nullif(negatives, 0) AS high",
     )
     pick = F.col("low") + F.floor(draw(training.seed, "negative", "posting_id") * F.expr("high - low"))
     picks = strata.withColumn("pick", pick).selectExpr("target", "if(pick < first, pick, pick + positives) AS place")
@@ -70,12 +68,17 @@ def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Trai
 def encoded_examples(
     words: DataFrame, profiles: TitleProfiles, targets: DataFrame, encoding: str, training: Training = Training()
 ) -> DataFrame:
-    """``draw_examples`` with ``features``. ``words`` is read twice, so it should be checkpointed."""
-    examples = draw_examples(in_pool(words, profiles), targets, training)
-    with_words = examples.join(words.select("posting_id", "title", "words"), "posting_id")
-    lists = profiles.lists if encoding == "own" else checkpoint(profiles.lists.join(targets, "title", "left_semi"))
-    encoded = encode(with_words, lists, profiles.limits.keywords, ENCODINGS[encoding])
-    return encoded.select(*examples.columns, "features")
+    """``draw_examples`` with ``features``, from checkpointed ``words`` and the targets' ``TitleProfiles.lists_of``.
+
+    With the ``encoding`` ``target`` the slots are the target's keywords, as in scoring. With ``own`` they are
+    those of each posting's own title, so that a slot means another word in each negative.
+    """
+    if encoding not in ENCODINGS:
+        raise ValueError(f"The encoding is one of {ENCODINGS}, not {encoding!r}.")
+    examples = checkpoint(draw_examples(in_pool(words, profiles), targets, training))
+    with_words = words.join(broadcast_if_small(examples), "posting_id")
+    lists, by = (targets, "target") if encoding == "target" else (profiles.lists, "title")
+    return encode(with_words, lists, profiles.limits.keywords, by).select(*examples.columns, "features")
 
 
 def encoding_skew(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -104,5 +107,6 @@ def encoding_skew(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def all_examples(words: DataFrame, profiles: TitleProfiles, target: str, keywords: list[str]) -> DataFrame:
     """The whole pool, unsampled, as ``features`` over a target's keywords and a ``flag`` for its own postings."""
-    features = presence_bits("words", constant(keywords, "string"), len(keywords))
-    return in_pool(words, profiles).select(features.alias("features"), (F.col("title") == target).cast("int").alias("flag"))
+    pool = in_pool(words, profiles).withColumn("keywords", constant(keywords, "string"))
+    features, flag = presence_bits("words", "keywords", len(keywords)), (F.col("title") == target).cast("int")
+    return pool.select(features.alias("features"), flag.alias("flag"))

@@ -105,9 +105,9 @@ def score_vectors(vectors: DataFrame, bank: Bank, key: str = "vector_id") -> Dat
         intercept=constant([model.intercept for model in bank.models], "double"),
     )
     fits = (F.size("features") == F.size("coefficients")) & F.forall("features", lambda x: F.abs(x) < float("inf"))
-    scored = paired.withColumn("is_valid", F.coalesce(fits, F.lit(False))).withColumn(
-        "margin", F.when(F.col("is_valid"), linear.margin("features", "coefficients", F.col("intercept")))
-    )
+    width = max((len(model.coefficients) for model in bank.models), default=0)
+    checked = paired.withColumn("is_valid", F.coalesce(fits, F.lit(False)))
+    scored = checked.withColumn("margin", F.when(F.col("is_valid"), linear.margin(width)))
     return scored.select(key, "role_name", "is_valid", "margin").withColumns(
         {"probability": linear.probability(F.col("margin")), "prediction": linear.prediction(F.col("margin"))}
     )

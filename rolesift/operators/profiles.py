@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolesift.functions.values import utc_half_year
+from rolesift.functions.values import falling, utc_half_year
 from rolesift.operators.postings import number_titles
+from rolesift.operators.skew import lookup
 from rolesift.operators.tfidf import Vocabulary, group_sizes, keyword_lists, tally_terms, term_counts, top_terms
-from rolesift.runtime import broadcast_if_small, checkpoint
+from rolesift.runtime import checkpoint
 from rolesift.settings import Limits
 
 TALLY_SCHEMA = "title string, term string, tf bigint"
@@ -97,9 +98,19 @@ class TitleProfiles:
             "map_from_arrays(entries.term, entries.score) AS weights",
         )
 
+    def weights_of(self, titles: DataFrame) -> DataFrame:
+        """The ``weights`` of the titles in a stored or checkpointed table."""
+        return lookup(self.weights, titles.select("title"), "title", "term", "left_semi")
+
+    def lists_of(self, titles: DataFrame) -> DataFrame:
+        """The ``lists`` of the titles in a stored or checkpointed table, without ranking the words of the others."""
+        keywords = top_terms(self.weights_of(titles), ["title"], self.limits.keywords)
+        return checkpoint(keyword_lists(keywords, ["title"]))
+
     def keywords_of(self, title: str) -> list[str]:
         """One title's ordered keywords."""
-        return [term for _, term in sorted(self.keywords.where(F.col("title") == title)["ranking", "term"].collect())]
+        ranked = self.weights.where(F.col("title") == title).orderBy(falling("score"), "term")
+        return [row.term for row in ranked.limit(self.limits.keywords).collect()]
 
 
 def publish_views(profiles: TitleProfiles, maps: str = "title_weight_maps", flat: str = "title_weights") -> None:
@@ -118,7 +129,7 @@ def keyword_drift(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
     period = ["title", "half_start"]
     tally = checkpoint(tally_terms(dated, period))
     profiles = TitleProfiles(checkpoint(add_tallies(tally)), limits)
-    counts = term_counts(tally).join(broadcast_if_small(profiles.frequent), "title", "left_semi")
+    counts = lookup(term_counts(tally), profiles.frequent, "title", "term", "left_semi")
     lists = keyword_lists(top_terms(profiles.vocabulary.weigh(counts), period, limits.keywords), period)
     previous = F.lag("keywords").over(Window.partitionBy("title").orderBy("half_start"))
     return lists.withColumns(

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolesift.functions.text import filled_tokens
 from rolesift.operators.bank import Bank, RoleModel
 from rolesift.operators.logistic import count_patterns, fit_each
 from rolesift.operators.tfidf import Vocabulary, group_sizes, tally_terms, term_counts
@@ -46,7 +47,7 @@ def fit_bank(samples: DataFrame, roles: Sequence[str], limits: Limits = BANK_LIM
 
 def _naive_bayes(samples: DataFrame, roles: Sequence[str], limits: Limits) -> Bank:
     """Models whose margin is the log-likelihood ratio of a role against all other labels."""
-    words = samples.selectExpr("label", "coalesce(array_remove(array_compact(tokens), ''), array()) AS words")
+    words = samples.select("label", filled_tokens("tokens").alias("words"))
     tally = checkpoint(tally_terms(words, ["label"], count_holders=True))
     statistics = term_counts(tally).groupBy("term")
     statistics = statistics.agg(F.sum("tf").alias("total_count"), F.sum("n_holders").alias("doc_freq"))

@@ -17,41 +17,39 @@ from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.segmentation import Segmenter
 from rolesift.operators.skew import lookup
 from rolesift.operators.tfidf import Vocabulary, count_vectors
-from rolesift.operators.vector_search import VECTOR, approximate_matches, best_matches, spanning_links, unit_vectors
+from rolesift.operators.vector_search import VECTOR, approximate_matches, best_matches, spanning_links
 from rolesift.runtime import checkpoint
 from rolesift.settings import MAX_VOCABULARY_SIZE
 
 
-def _title_vectors(profiles: TitleProfiles, titles: DataFrame | None = None) -> DataFrame:
-    """Unit vectors of all titles that have a vocabulary word, or of the given ones."""
-    weights = profiles.weights if titles is None else lookup(profiles.weights, titles, "title", "term", "left_semi")
-    entries = weights.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("term_id", "score"))).alias("entries"))
-    return unit_vectors(entries.selectExpr("title", "entries.term_id AS term_ids", "entries.score AS scores"))
+def _title_vectors(weights: DataFrame) -> DataFrame:
+    entries = weights.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("entries"))
+    return entries.selectExpr("title", "entries.term_id AS term_ids", "entries.tf AS values")
 
 
-def _request_vectors(resumes: DataFrame, segmenter: Segmenter, vocabulary: Vocabulary) -> DataFrame:
-    tokens = segmenter.tokens(resumes, "resume_text", among=vocabulary.terms)
-    vectors = unit_vectors(vocabulary.vectorize(tokens, "tokens")).select("request_id", "term_ids", "scores")
-    return one_per_request(vectors).toDF(*VECTOR)
+def _request_vectors(resumes: DataFrame, segmenter: Segmenter, terms: list[str], binary: bool = False) -> DataFrame:
+    counts = count_vectors(segmenter.tokens(resumes, "resume_text", among=terms), "tokens", terms, binary)
+    return one_per_request(counts.select("request_id", "term_ids", "tfs")).toDF(*VECTOR)
 
 
 def _closest_titles(probes: DataFrame, vectors: DataFrame, profiles: TitleProfiles, k: int) -> DataFrame:
     """``id``, ``ranking``, ``title`` and ``similarity`` of each probe's best frequent titles."""
     frequent = checkpoint(vectors.join(profiles.numbered_frequent, "title").withColumnRenamed("class_id", "id"))
-    named = lookup(best_matches(probes, frequent, k), frequent.selectExpr("id AS match_id", "title"), "match_id", "id")
+    matches = best_matches(probes, frequent, k, profiles.vocabulary.idf)
+    named = lookup(matches, frequent.selectExpr("id AS match_id", "title"), "match_id", "id")
     return named.selectExpr("id", "ranking", "title", "product AS similarity")
 
 
 def suggest_titles(resumes: DataFrame, segmenter: Segmenter, profiles: TitleProfiles, k: int = 5) -> DataFrame:
     """The ``k`` frequent titles with the highest positive cosine for each request; larger titles win ties."""
-    probes = _request_vectors(resumes, segmenter, profiles.vocabulary)
-    closest = _closest_titles(probes, _title_vectors(profiles, profiles.frequent), profiles, k)
+    probes = _request_vectors(resumes, segmenter, profiles.vocabulary.terms)
+    closest = _closest_titles(probes, _title_vectors(profiles.weights_of(profiles.frequent)), profiles, k)
     return closest.withColumnRenamed("id", "request_id")
 
 
 def nearest_frequent_titles(profiles: TitleProfiles) -> DataFrame:
     """For each profiled title that is not frequent, the closest frequent one; null if none shares a weighted word."""
-    vectors = checkpoint(_title_vectors(profiles))
+    vectors = checkpoint(_title_vectors(profiles.weights))
     rare = vectors.join(profiles.frequent, "title", "left_anti")
     closest = _closest_titles(rare.toDF(*VECTOR), vectors, profiles, 1)
     nearest = closest.selectExpr("id AS title", "title AS nearest_title", "similarity")
@@ -62,8 +60,8 @@ def similar_postings(
     resumes: DataFrame, segmenter: Segmenter, words: DataFrame, vocabulary: Vocabulary, k: int = 10
 ) -> DataFrame:
     """Nearly the ``k`` closest postings for each request, with their exact cosine as ``similarity``."""
-    postings = unit_vectors(vocabulary.vectorize(words, "words")).select("posting_id", "term_ids", "scores")
-    matches = approximate_matches(_request_vectors(resumes, segmenter, vocabulary), postings.toDF(*VECTOR), k)
+    postings = count_vectors(words, "words", vocabulary.terms).select("posting_id", "term_ids", "tfs").toDF(*VECTOR)
+    matches = approximate_matches(_request_vectors(resumes, segmenter, vocabulary.terms), postings, k, vocabulary.idf)
     return matches.selectExpr("id AS request_id", "match_id AS posting_id", "product AS similarity", "ranking")
 
 
@@ -83,9 +81,8 @@ def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame
     places = F.transform("keywords", lambda keyword: F.array_position(known, keyword).cast("int") - 1)
     weights = F.expr("array_append(slice(coefficients, 1, size(keywords)), intercept)")
     items = fitted.select("id", F.array_append(places, len(terms)), weights).toDF(*VECTOR)
-    hits = count_vectors(segmenter.tokens(resumes, "resume_text", among=terms), "tokens", terms, binary=True)
-    bits = one_per_request(hits.select("request_id", F.array_append("term_ids", len(terms)).alias("term_ids")))
-    probes = bits.selectExpr("request_id AS id", "term_ids", "array_repeat(1.0D, size(term_ids)) AS scores")
+    bits = _request_vectors(resumes, segmenter, terms, binary=True)
+    probes = bits.select("id", F.array_append("term_ids", len(terms)), F.array_append("values", 1)).toDF(*VECTOR)
 
     named = lookup(best_matches(probes, items, k), fitted.selectExpr("id AS match_id", "target"), "match_id", "id")
     return named.select(
@@ -101,7 +98,7 @@ def group_families(profiles: TitleProfiles, min_shared: int = 10) -> DataFrame:
     """
     lists = profiles.keywords.groupBy("title").agg(F.collect_list("term_id").alias("term_ids"))
     titles = checkpoint(lists.join(profiles.index, "title").withColumnRenamed("class_id", "id"))
-    vectors = titles.withColumn("scores", F.array_repeat(F.lit(1.0), F.size("term_ids")))
+    vectors = titles.withColumn("values", F.array_repeat(F.lit(1), F.size("term_ids")))
     vectors = vectors.where(F.size("term_ids") >= min_shared)
     frequent = vectors.where(F.col("n_postings") > profiles.limits.frequent_above)
     roots = connected_components(spanning_links(vectors.select(*VECTOR), frequent.select(*VECTOR), min_shared))
@@ -121,8 +118,14 @@ def sparse_ml_vector(size: int) -> Column:
 
 def cluster(profiles: TitleProfiles, clusters: int = 20, max_iterations: int = 30, seed: int = 42) -> DataFrame:
     """Group titles by k-means on their unit vectors: ``cluster_id`` and ``squared_distance`` to the members' mean."""
-    vectors = _title_vectors(profiles).withColumn("features", sparse_ml_vector(len(profiles.vocabulary.terms)))
-    vectors = checkpoint(vectors).where(F.size("term_ids") > 0)
+    vectors = checkpoint(
+        profiles.weights.where("score > 0")
+        .groupBy("title")
+        .agg(F.expr("sort_array(collect_list(struct(term_id, score))) AS entries"))
+        .withColumn("length", F.expr("sqrt(aggregate(entries.score, 0D, (squares, score) -> squares + score * score))"))
+        .selectExpr("title", "entries.term_id AS term_ids", "transform(entries.score, x -> x / length) AS scores", "length")
+        .withColumn("features", sparse_ml_vector(len(profiles.vocabulary.terms)))
+    )
     if vectors.isEmpty():
         return vectors.selectExpr("title", "0 AS cluster_id", "0.0D AS squared_distance")
     model = KMeans(k=clusters, maxIter=max_iterations, seed=seed, predictionCol="cluster_id").fit(vectors)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolesift.functions.text import filled_tokens
 from rolesift.functions.values import constant, falling
 from rolesift.operators.skew import top_rows
 from rolesift.runtime import checkpoint
@@ -53,11 +55,19 @@ def inverse_frequency(documents: Column, doc_freq: Column) -> Column:
 def count_vectors(rows: DataFrame, tokens: str, terms: Sequence[str], binary: bool = False) -> DataFrame:
     """Add, without a shuffle, the rising ``term_ids`` of the listed terms in each row and their ``tfs``."""
     if not terms:
-        return rows.withColumns({"term_ids": constant([], "int"), "tfs": constant([], "double")})
-    counter = CountVectorizerModel.from_vocabulary(list(terms), "_tokens", "_counts", binary=binary)
+        return rows.withColumns({"term_ids": constant([], "int"), "tfs": constant([], "int")})
+    counter = _count_vectorizer(rows.sparkSession, terms).setInputCol("_tokens").setOutputCol("_counts").setBinary(binary)
     counted = counter.transform(rows.withColumn("_tokens", F.coalesce(tokens, constant([], "string"))))
     vector = F.unwrap_udt("_counts")
-    return counted.withColumns({"term_ids": vector["indices"], "tfs": vector["values"]}).drop("_tokens", "_counts")
+    parts = {"term_ids": vector["indices"], "tfs": vector["values"].cast("array<int>")}
+    return counted.withColumns(parts).drop("_tokens", "_counts")
+
+
+def _count_vectorizer(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """Like ``from_vocabulary``, which makes a call to the JVM for each term and takes seconds for a few thousand."""
+    separator = f"<{uuid.uuid4().hex}>"
+    vocabulary = spark._jvm.java.util.regex.Pattern.compile(separator).split(separator.join(terms), -1)
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
 
 
 class Vocabulary:
@@ -96,12 +106,6 @@ class Vocabulary:
         known = counts.join(F.broadcast(self.table.select("term", "term_id", "idf")), "term", how)
         return known.withColumn("score", F.col("tf") * F.col("idf")).drop("idf")
 
-    def vectorize(self, rows: DataFrame, tokens: str) -> DataFrame:
-        """Replace each row's tokens by its sparse vector: ``term_ids``, ``tfs`` and ``scores``."""
-        idf = constant(self.idf, "double")
-        scores = F.zip_with("term_ids", "tfs", lambda term_id, tf: tf * F.get(idf, term_id))
-        return count_vectors(rows, tokens, self.terms).withColumn("scores", scores).drop(tokens)
-
 
 def top_terms(weights: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The ``k`` terms with the highest score in each group, ties by term, with their ``ranking``."""
@@ -119,16 +123,16 @@ def row_term_weights(rows: DataFrame, key: str, tokens: str, limits: Limits) ->
 
     Only per-term sums are shuffled; the rows are weighed where they lie.
     """
-    filled = rows.select(F.array_remove(F.array_compact(tokens), "").alias("words")).where(F.size("words") > 0)
+    filled = rows.select(filled_tokens(tokens).alias("words")).where(F.size("words") > 0)
     tally = checkpoint(tally_terms(filled, [], count_holders=True))
     statistics = term_counts(tally).withColumnsRenamed({"tf": "total_count", "n_holders": "doc_freq"})
     vocabulary = Vocabulary(statistics, group_sizes(tally).select("tf"), limits)
-    entries = vocabulary.vectorize(rows, tokens).select(key, F.inline_outer(F.arrays_zip("term_ids", "tfs", "scores")))
-    return entries.where(F.col("term_ids").isNotNull()).select(
+    entries = count_vectors(rows, tokens, vocabulary.terms).select(key, F.inline(F.arrays_zip("term_ids", "tfs")))
+    return entries.select(
         key,
         F.get(constant(vocabulary.terms, "string"), "term_ids").alias("term"),
         F.col("tfs").cast("bigint").alias("tf"),
-        F.col("scores").alias("score"),
+        (F.col("tfs") * F.get(constant(vocabulary.idf, "double"), "term_ids")).alias("score"),
     )
 
 

@@ -1,6 +1,6 @@
 """Finding the closest sparse vectors without ever listing pairs.
 
-A vector is a row with a bigint or string ``id``, ``term_ids`` and ``scores``. Probes look for items.
+A vector is a row with a bigint or string ``id``, ``term_ids`` and ``values``. Probes look for items.
 Items within the broadcast limit go to every task. Otherwise both sides are cut into tiles of bounded
 size, and each task reduces one probe tile against one item tile.
 """
@@ -20,36 +20,28 @@ from rolesift.functions.values import draw, falling
 from rolesift.operators.skew import lookup, top_rows
 from rolesift.runtime import checkpoint, fits_broadcast
 
-VECTOR = ["id", "term_ids", "scores"]
+VECTOR = ["id", "term_ids", "values"]
 TILE_ROWS = 20_000
-CELL_ITEMS = 400
+CELL_ITEMS = 250
 FAN_OUT = 1024
-BEAM = 8
+BEAM = 6
 
 TileReducer = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def unit_vectors(rows: DataFrame) -> DataFrame:
-    """Scale ``scores`` to length 1, so that products are cosines. An all-zero vector becomes empty."""
-    length = F.sqrt(F.aggregate("scores", F.lit(0.0), lambda squares, score: squares + score * score))
-    return (
-        rows.withColumn("_length", length)
-        .withColumn("term_ids", F.expr("if(_length > 0, term_ids, array())"))
-        .withColumn("scores", F.expr("if(_length > 0, transform(scores, score -> score / _length), array())"))
-        .drop("_length")
-    )
-
-
-def best_matches(probes: DataFrame, items: DataFrame, k: int, carry: Sequence[str] = ("id",)) -> DataFrame:
+def best_matches(
+    probes: DataFrame, items: DataFrame, k: int, idf: vector_blocks.Idf = None, carry: Sequence[str] = ("id",)
+) -> DataFrame:
     """Exactly the ``k`` items with the highest positive product for each probe; ties go to the lower item id.
 
+    With ``idf``, values are term counts and products are the cosines of TF-IDF vectors.
     Returns the probe's ``carry`` columns, ``match_id``, ``product`` and ``ranking``. Item ids are bigints,
     and the items must be stored or checkpointed. If both sides have a ``cell``, so must the probes be; a
     probe then meets only the items of its cell, and may have rows in several cells.
     """
     columns = [f"{name} {kind}" for name, kind in probes.select(*carry).dtypes]
     schema = ", ".join([*columns, "match_id bigint, product double, ranking int"])
-    reducer = partial(vector_blocks.best_matches, k=k, carry=list(carry))
+    reducer = partial(vector_blocks.best_matches, k=k, carry=list(carry), idf=idf)
     if _can_share(items):
         return _against_shared(probes, items, reducer, schema)
     return top_rows(_against_tiles(probes, items, reducer, schema), ["id"], [falling("product"), "match_id"], k)
@@ -66,12 +58,13 @@ def approximate_matches(
     probes: DataFrame,
     items: DataFrame,
     k: int,
+    idf: Sequence[float],
     cell_items: int = CELL_ITEMS,
     fan_out: int = FAN_OUT,
     beam: int = BEAM,
     seed: int = 42,
 ) -> DataFrame:
-    """Nearly the ``k`` closest unit vectors for each probe, with exact cosines, when both sides are large.
+    """Nearly the ``k`` closest items of each probe, with exact TF-IDF cosines, when both sides are large.
 
     This is cluster pruning (Chierichetti and others, 2007). A random share of the items are leaders, and
     every item joins the cell of its closest one. Leaders form a tree with at most about ``fan_out``
@@ -79,8 +72,8 @@ def approximate_matches(
     cells, so its work grows with the logarithm of the number of items.
     """
     # Equal vectors tie and the lower ids win, so copies beyond the k-th can never be returned.
-    fingerprinted = items.select(*VECTOR, F.xxhash64("term_ids", "scores").alias("fingerprint"))
-    items = top_rows(fingerprinted, ["fingerprint", "term_ids", "scores"], ["id"], k)
+    fingerprinted = items.select(*VECTOR, F.xxhash64("term_ids", "values").alias("fingerprint"))
+    items = top_rows(fingerprinted, ["fingerprint", "term_ids", "values"], ["id"], k)
     items = checkpoint(items.select(*VECTOR, F.when(F.col("ranking") == 1, draw(seed, "leader", "id")).alias("lot")))
     items = items.where(F.size("term_ids") > 0)
     size, distinct = items.agg(F.count("*"), F.count("lot")).first()
@@ -93,11 +86,11 @@ def approximate_matches(
         if leaders.isEmpty():
             continue
         cell = F.col("match_id").alias("cell")
-        probes = checkpoint(best_matches(probes, leaders, beam, VECTOR).select(*VECTOR, cell))
+        probes = checkpoint(best_matches(probes, leaders, beam, idf, VECTOR).select(*VECTOR, cell))
         # A leader stays in its own cell, so that no cell lacks a leader on the next level.
         own_cell = F.when(leads, F.col("id")).otherwise(F.col("match_id")).alias("cell")
-        items = checkpoint(best_matches(items, leaders, 1, [*VECTOR, "lot"]).select(*VECTOR, "lot", own_cell))
-    return best_matches(probes, items, k)
+        items = checkpoint(best_matches(items, leaders, 1, idf, [*VECTOR, "lot"]).select(*VECTOR, "lot", own_cell))
+    return best_matches(probes, items, k, idf)
 
 
 def _can_share(items: DataFrame) -> bool:

@@ -7,10 +7,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from rolesift.operators.skew import lookup
+from rolesift.runtime import checkpoint
 from rolesift.sources import files
 
 # The export's headers in file order, and the names that they get. The first has no name in the file.
@@ -18,37 +20,65 @@ HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "educati
 FIELDS = list(HEADERS.values())
 EXPORT_SCHEMA = ", ".join(f"`{header}` string" for header in [*HEADERS, "raw_record"])
 
-NO_QUOTE = "\uffff"  # A code point that Unicode reserves as never being a character.
-FORMATS = {
-    "csv": {"multiLine": True, "escape": '"'},
-    "tsv": {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE},
-}
+NO_QUOTE = "￾"  # A code point that Unicode reserves as never being a character.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+TSV_OPTIONS = {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE}
+KEEP_MALFORMED = {"columnNameOfCorruptRecord": "raw_record"}
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, folder: str, kind: str = "csv") -> DataFrame:
-    """Every record of a folder's ``.csv`` (RFC 4180) or ``.tsv`` (unquoted) exports, as a table or a stream.
+def read_records(spark: SparkSession, folder: str, kind: str = "csv") -> DataFrame:
+    """Every record of a folder's ``csv`` (RFC 4180) or ``tsv`` (unquoted) exports.
 
     Besides ``FIELDS`` a row has its ``source_file`` and a ``status``: ``malformed`` without exactly four
     fields (``raw_record`` then holds its text), else ``incomplete`` if a field is empty, else ``accepted``.
     """
-    options = {"header": True, "columnNameOfCorruptRecord": "raw_record", "pathGlobFilter": f"*.{kind}"}
-    records = reader.schema(EXPORT_SCHEMA).options(**options, **FORMATS[kind]).csv(folder)
-    records = records.withColumn("source_file", F.col("_metadata.file_name")).withColumnsRenamed(HEADERS)
-    if kind == "csv":
-        records = _unify_line_ends(records)
+    if kind not in ("csv", "tsv"):
+        raise ValueError(f"Exports are csv or tsv, not {kind!r}.")
+    return _with_status(_csv_records(spark.read, folder) if kind == "csv" else _tsv_records(spark, folder))
+
+
+def watch_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """``read_records`` as a stream of the CSV exports that are in a folder or arrive there."""
+    return _with_status(_csv_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder))
+
+
+def _with_status(records: DataFrame) -> DataFrame:
     complete = F.expr(" AND ".join(f"{field} != ''" for field in FIELDS))
     status = F.when(F.col("raw_record").isNotNull(), "malformed").when(complete, "accepted").otherwise("incomplete")
     return records.withColumn("status", status)
 
 
-def _unify_line_ends(records: DataFrame) -> DataFrame:
-    """Spark knows one line end per file, the first. Where that is LF, it leaves the CR of any later CRLF behind.
+def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Spark knows one line end per file, and files mix two. So LF ends a record, and the CR of a CRLF goes afterwards.
 
-    Such a CR stands inside a value, forms an empty line's only field, or trails a last field that had no quotes.
+    Such a CR trails a last field that needed no quotes, stands inside a value, or is all there is of an empty line.
     """
-    unified = records.withColumn("description", F.regexp_replace("description", r'\A([^",\r\n]*)\r\z', "$1"))
-    unified = unified.withColumns({field: F.replace(field, F.lit("\r\n"), F.lit("\n")) for field in FIELDS})
-    return unified.where(~F.coalesce(F.col("raw_record").rlike(r"\A[\r\n]*\z"), F.lit(False)))
+    records = reader.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS, **KEEP_MALFORMED, pathGlobFilter="*.csv").csv(folder)
+    return (
+        records.withColumn("source_file", F.col("_metadata.file_name"))
+        .withColumnsRenamed(HEADERS)
+        .withColumn("description", F.regexp_replace("description", r'\A([^",\r\n]*+)\r\z', "$1"))
+        .withColumns({field: F.replace(field, F.lit("\r\n"), F.lit("\n")) for field in FIELDS})
+        .where(~F.col("raw_record").eqNullSafe("\r") & ~F.col("raw_record").eqNullSafe(""))
+    )
+
+
+def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The files are read as lines, because Spark's CSV reader silently skips a record of only tabs and spaces."""
+    lines = checkpoint(
+        spark.read.text(folder, pathGlobFilter="*.tsv")
+        .where("value != ''")
+        .selectExpr(
+            "value",
+            "_metadata.file_path",
+            "_metadata.file_name AS source_file",
+            "array(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+        )
+    )
+    headers = checkpoint(lines.groupBy("file_path").agg(F.min("position").alias("header")))
+    body = lookup(lines, headers, "file_path", "position").where("position != header")
+    record = F.from_csv("value", EXPORT_SCHEMA, TSV_OPTIONS | KEEP_MALFORMED).alias("record")
+    return body.select(record, "source_file").select("record.*", "source_file").withColumnsRenamed(HEADERS)
 
 
 def audit(deliveries: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.operators.lexicon import merge_words
+from rolesift.operators.recrawls import live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
 from rolesift.runtime import checkpoint
 from rolesift.sources import crawler
@@ -27,16 +28,17 @@ def read_postings(spark: SparkSession, path: str, format: str = "parquet") -> Da
     """Raw postings with at least ``title`` and ``description``.
 
     Args:
-        format: ``parquet`` for a table; ``csv`` for files whose header names the columns of the postings
-            table; ``crawler-csv`` or ``crawler-tsv`` for the accepted records of the crawler's exports.
+        format: ``parquet`` for a table or a store; ``csv`` for files whose header names the columns of the
+            postings table; ``crawler-csv`` or ``crawler-tsv`` for the accepted records of the crawler's exports.
     """
     if format not in POSTING_FORMATS:
         raise ValueError(f"Postings come as one of {POSTING_FORMATS}, not as {format!r}.")
     if format == "parquet":
-        return read_texts(spark, path)
+        table = read_texts(spark, path)
+        return live_postings(table) if "withdrawn" in table.columns else table
     if format == "csv":
         return spread(read_csv(spark, path, SCHEMAS["postings"], header=True), path)
-    records = crawler.read_records(spark.read, path, format.removeprefix("crawler-"))
+    records = crawler.read_records(spark, path, format.removeprefix("crawler-"))
     return spread(records.where("status = 'accepted'").select(*crawler.FIELDS), path)
 
 

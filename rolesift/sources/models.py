@@ -60,7 +60,7 @@ def load_mllib_bank(spark: SparkSession, path: str, roles: Sequence[str] | None
     return dict(zip(folders, concurrently(spark, *(partial(PipelineModel.load, folder) for folder in folders.values()))))
 
 
-def import_mllib_classifier(path: str, name: str, keywords: Sequence[str]) -> RoleModel:
+def load_mllib_classifier(path: str, name: str, keywords: Sequence[str]) -> RoleModel:
     """Turn a saved MLlib logistic regression over keyword bits into a model for ``save_bank``."""
     model = LogisticRegressionModel.load(path)
     if len(keywords) > model.numFeatures:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolesift.runtime import scratch_folder
 
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -13,20 +13,21 @@ from rolesift.runtime import checkpoint
 from rolesift.settings import Limits
 from rolesift.sources import crawler
 from rolesift.sources.tables import write_table
+from rolesift.streaming.arrivals import FILES_PER_BATCH
 from rolesift.streaming.sinks import RunningTable, append_to, start
 
 RECORDS = ", ".join(f"{name} string" for name in [*crawler.FIELDS, "raw_record", "source_file", "status"])
 
 
 def load_arriving_exports(
-    spark: SparkSession, exports: str, output: str, files_per_batch: int = 10_000, every: str | None = None
+    spark: SparkSession, exports: str, output: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> StreamingQuery:
     """Watch the crawler's drop folder and load each new CSV export once, cleaning the accepted descriptions.
 
     Accepted and rejected records are partitions of one table, so a file is parsed once and both halves of
     it appear together.
     """
-    records = crawler.read_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), exports)
+    records = crawler.watch_records(spark, exports, files_per_batch)
     description = F.when(F.col("status") == "accepted", strip_list_marks("description")).otherwise(F.col("description"))
     writer = append_to(records.withColumn("description", description), f"{output}/records").partitionBy("status")
     return start(spark, writer, output, every)

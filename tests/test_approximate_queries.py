@@ -71,7 +71,7 @@ def test_joining_unlisted_words_keeps_the_text_and_leaves_fewer_stray_letters(sp
 
     def stray_letters(token_lists) -> int:
         uses = Counter(token for tokens in token_lists for token in tokens)
-        return sum(n for token, n in uses.items() if len(token) == 1 and "一" <= token <= "鿿" and token not in listed)
+        return sum(n for token, n in uses.items() if len(token) == 1 and "\u4e00" <= token <= "\u9fff" and token not in listed)
 
     assert {key: "".join(tokens) for key, tokens in result.items()} == tables.mapping("clean_postings", "posting_id", "description")
     assert stray_letters(result.values()) <= stray_letters(row["tokens"] for row in tables.rows("segment_postings")) / 2

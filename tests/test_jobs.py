@@ -1,0 +1,206 @@
+"""The entry points: what they store, and how they behave on a rerun or after a stop."""
+
+from __future__ import annotations
+
+import json
+from collections import Counter
+
+import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, HashingTF, SQLTransformer
+from pyspark.sql import functions as F
+
+from rolesift.jobs import ingest, keywords, scoring, training
+from rolesift.settings import Limits, Training
+from rolesift.sources.crawler import restore_deliveries
+from rolesift.sources.dictionaries import restore_dictionaries
+from rolesift.sources.flat_files import write_csv
+from rolesift.sources.models import load_bank, save_mllib_bank
+from rolesift.sources.tables import read_table
+from tests import brute_force
+from tests.made_up import FIELDS
+from tests.support import assert_same, tuples
+
+
+@pytest.fixture
+def recrawl_halves(spark, awkward, tmp_path) -> list[str]:
+    recrawls = spark.read.parquet(awkward.path("posting_recrawls"))
+    paths = [str(tmp_path / f"recrawls-{half}") for half in range(2)]
+    for half, path in enumerate(paths):
+        recrawls.where(F.pmod("recrawl_id", 2) == half).write.parquet(path)
+    return paths
+
+
+def test_loading_exports_again_adds_no_rows_and_keeps_the_reasons(spark, awkward, tmp_path):
+    restore_deliveries(spark.read.parquet(awkward.path("posting_files")), f"{tmp_path}/in", "csv")
+    for _ in range(2):
+        ingest.load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same(read_table(spark, f"{tmp_path}/out/postings"), awkward.table("ingest_posting_csv"))
+    rejected = read_table(spark, f"{tmp_path}/out/quarantine").collect()
+    expected = [row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"]
+    assert Counter(row.reason for row in rejected) == Counter(expected)
+    assert "5,a,b,c,d" in {row.raw_record for row in rejected}
+
+
+def test_bad_dictionary_lines_are_kept_with_the_reason(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "terms.dict").write_bytes("\ufeff产品经理 \t 20\r\n\n产品\n经理 0\n产品经理 3".encode())
+    loaded = ingest.load_dictionaries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert tuples(loaded.accepted) == [("产品经理", 20, 2)]
+    assert tuples(loaded.quarantine["line_text", "reason"]) == [("产品", "not two fields"), ("经理 0", "bad count")]
+
+
+def test_recrawls_may_be_merged_in_any_order_and_twice(spark, awkward, tmp_path, recrawl_halves):
+    ingest.create_store(spark, awkward.path("postings"), f"{tmp_path}/store")
+    for half in (1, 0, 1):
+        merged = ingest.merge_recrawls(spark, recrawl_halves[half], f"{tmp_path}/store")
+    assert_same(merged, awkward.table("upsert_recrawled_postings"))
+    built = keywords.build_keywords(spark, f"{tmp_path}/store", awkward.path("base_lexicon"), f"{tmp_path}/keywords")
+    assert_same(built, awkward.table("refresh_title_keywords").drop_columns("previous_ranking"))
+
+
+def test_refreshing_in_steps_equals_a_full_build_and_a_repeat_changes_nothing(spark, awkward, tmp_path, recrawl_halves):
+    state = f"{tmp_path}/state"
+    keywords.build_keyword_state(spark, awkward.path("postings"), awkward.path("base_lexicon"), state)
+    for half in (0, 1, 0):
+        refreshed = keywords.refresh_keywords(spark, recrawl_halves[half], state)
+    assert all(row.ranking == row.previous_ranking for row in refreshed.collect())
+    assert_same(keywords.stored_keywords(spark, state), awkward.table("refresh_title_keywords").drop_columns("previous_ranking"))
+
+
+def test_keywords_can_be_built_from_csv(spark, awkward, tmp_path):
+    write_csv(spark.read.parquet(awkward.path("postings")), f"{tmp_path}/csv", header=True)
+    built = keywords.build_keywords(spark, f"{tmp_path}/csv", awkward.path("base_lexicon"), f"{tmp_path}/out", format="csv")
+    assert_same(built, awkward.table("build_title_keywords"))
+
+
+def test_a_title_model_is_saved_with_its_keywords_and_reports(spark, awkward, tmp_path):
+    arguments = spark, awkward.path("postings"), awkward.path("base_lexicon"), str(tmp_path)
+    trained = training.train_title(*arguments, place=1)
+    (model,) = load_bank(spark, f"{tmp_path}/model").models
+    report = json.loads(next(tmp_path.glob("report/*/report.json")).read_text())
+    tested = trained.predictions.where("split_name = 'test'").collect()
+
+    assert (model.name, model.keywords) == ("前端", awkward.mapping("title_keyword_profiles", "title", "keywords")["前端"])
+    assert (report["coefficients"], report["intercept"]) == (model.coefficients, model.intercept)
+    assert report["objective_history"][-1] < report["objective_history"][0]
+    assert tuples(trained.errors) == [("前端", True, sum(row.prediction != row.flag for row in tested), len(tested))]
+    with pytest.raises(FileExistsError):
+        training.train_title(*arguments)
+
+
+def test_no_model_is_saved_if_the_train_rows_lack_a_flag(spark, awkward, tmp_path):
+    inputs, starved = (spark, awkward.path("postings"), awkward.path("base_lexicon")), Training(train_share=1e-9)
+    for job in (training.train_title, training.train_titles):
+        trained = job(*inputs, str(tmp_path), training=starved)
+        assert tuples(trained.predictions["probability", "prediction"].distinct()) == [(None, None)]
+        assert tuples(trained.errors["is_fitted", "n_wrong"].distinct()) == [(False, None)]
+    assert not (tmp_path / "model").exists()
+    with pytest.raises(KeyError):
+        training.load_classifier(spark, str(tmp_path), "前端")
+
+
+@pytest.fixture(scope="module")
+def classifiers(spark, awkward, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("classifiers"))
+    training.train_titles(spark, awkward.path("postings"), awkward.path("base_lexicon"), folder)
+    return folder
+
+
+def test_training_resumes_without_refitting(spark, awkward, tmp_path, monkeypatch, classifiers):
+    inputs, fit_each, fitted = (spark, awkward.path("postings"), awkward.path("base_lexicon")), training.fit_each, []
+
+    def fit_and_stop_once(patterns, *arguments):
+        if fitted and "stop" not in fitted:
+            fitted.append("stop")
+            raise InterruptedError
+        fitted.extend({row.target for row in patterns.collect()})
+        return fit_each(patterns, *arguments)
+
+    monkeypatch.setattr(training, "fit_each", fit_and_stop_once)
+    with pytest.raises(InterruptedError):
+        training.train_titles(*inputs, str(tmp_path), targets_per_wave=1)
+    resumed, unbroken = (training.train_titles(*inputs, folder).predictions for folder in (str(tmp_path), classifiers))
+
+    assert sorted(fitted) == sorted(["stop", *(row["title"] for row in awkward.rows("frequent_titles"))])
+    assert_same(resumed, unbroken.toArrow())
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        training.train_titles(*inputs, str(tmp_path), limits=Limits(keywords=5))
+
+
+def test_resumes_are_matched_with_the_strongest_title_classifiers(spark, awkward, tmp_path, classifiers):
+    models = [training.load_classifier(spark, classifiers, row["title"]) for row in awkward.rows("frequent_titles")]
+    expected = {}
+    for request, tokens in awkward.mapping("segment_resumes", "request_id", "tokens").items():
+        margins = {m.name: m.intercept + sum(gain for word, gain in m.gains().items() if word in tokens) for m in models}
+        accepted = sorted((name for name in margins if margins[name] > 0), key=lambda name: -margins[name])
+        expected |= {(request, rank, name): brute_force.sigmoid(margins[name]) for rank, name in enumerate(accepted[:2], 1)}
+    rows = scoring.match_titles(spark, awkward.path("resumes"), awkward.path("base_lexicon"), classifiers, str(tmp_path), 2)
+    assert {row[:3]: row.probability for row in rows.collect()} == pytest.approx(expected)
+
+
+def test_a_bank_learns_nothing_from_its_test_rows(spark, awkward, tmp_path):
+    trained = training.train_bank(spark, awkward.path("role_samples"), f"{tmp_path}/all", ["testing", "backend"])
+    train_rows = spark.read.parquet(awkward.path("role_samples")).join(
+        trained.predictions.where("split_name = 'train'"), "sample_id", "left_semi"
+    )
+    train_rows.write.parquet(f"{tmp_path}/samples")
+    training.train_bank(spark, f"{tmp_path}/samples", f"{tmp_path}/train", ["testing", "backend"])
+    banks = [load_bank(spark, f"{tmp_path}/{name}/model") for name in ("all", "train")]
+    assert banks[0].names == ["testing", "backend"]
+    for model, again in zip(banks[0].models, banks[1].models):
+        assert (model.gains(), model.intercept) == (pytest.approx(again.gains()), pytest.approx(again.intercept))
+    assert all(row.n_wrong < 0.1 * row.n_total for row in read_table(spark, f"{tmp_path}/all/errors").collect())
+
+
+@pytest.fixture(scope="module")
+def role_tokens(spark, awkward):
+    """Clean labelled token lists, for fitting models the way another team would."""
+    return spark.read.parquet(awkward.path("role_samples")).where("size(tokens) = 20").withColumnRenamed("tokens", "token")
+
+
+def test_supplied_models_of_any_make_score_as_they_do_alone(spark, awkward, tmp_path, role_tokens):
+    tfidf = [CountVectorizer(inputCol="token", outputCol="counts"), IDF(inputCol="counts", outputCol="features")]
+    stages = {
+        "testing": [*tfidf, LogisticRegression(maxIter=5)],
+        "backend": [HashingTF(inputCol="token", outputCol="features", numFeatures=512), NaiveBayes()],
+        "长文": [SQLTransformer(statement="SELECT *, 1 AS prediction FROM __THIS__ WHERE size(token) > 15")],
+    }
+    models = {
+        role: Pipeline(stages=steps).fit(role_tokens.withColumn("label", (F.col("role_name") == role).cast("int")))
+        for role, steps in stages.items()
+    }
+    tokens = spark.createDataFrame(awkward.table("segment_resumes_with_domain_terms")).toDF("request_id", "token")
+    accepted = {role: {row[0] for row in model.transform(tokens).where("prediction = 1").collect()} for role, model in models.items()}
+    expected = {row[0]: [role for role in models if row[0] in accepted[role]] for row in tokens.collect()}
+
+    restore_dictionaries(spark.read.parquet(awkward.path("domain_dict_lines")), f"{tmp_path}/dictionaries")
+    save_mllib_bank(spark, models, f"{tmp_path}/listed")
+    models["backend"].save(f"{tmp_path}/bare/'backend'")
+
+    def match(folder: str, roles: list[str] | None = None) -> dict:
+        inputs = awkward.path("resumes"), awkward.path("base_lexicon"), f"{tmp_path}/{folder}"
+        matches = scoring.match_supplied(spark, *inputs, f"{tmp_path}/out", f"{tmp_path}/dictionaries", roles)
+        assert matches.count() == len(expected)
+        return dict(matches["request_id", "matched_roles"].collect())
+
+    assert match("listed") == expected
+    assert {request for request, roles in match("bare", ["backend"]).items() if roles} == accepted["backend"]
+    with pytest.raises(FileNotFoundError, match="testing"):
+        match("bare", ["backend", "testing"])
+
+
+def test_an_imported_mllib_classifier_gives_its_own_probabilities(spark, awkward, tmp_path, role_tokens):
+    slots = FIELDS["product"][:20]
+    encoder = CountVectorizerModel.from_vocabulary(slots, "token", "features", binary=True)
+    labelled = encoder.transform(role_tokens).withColumn("label", F.expr("int(role_name = 'product')"))
+    classifier = LogisticRegression(regParam=0.3, elasticNetParam=0.01).fit(labelled)
+    classifier.save(f"{tmp_path}/mllib")
+    expected = classifier.transform(encoder.transform(spark.createDataFrame(awkward.table("segment_resumes")).toDF("id", "token")))
+
+    scoring.import_classifier(spark, f"{tmp_path}/mllib", "product", slots, f"{tmp_path}/model")
+    verdicts = scoring.screen(spark, awkward.path("resumes"), awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out")
+    assert dict(verdicts["request_id", "probability"].collect()) == pytest.approx(
+        {row.id: row.probability[1] for row in expected.collect()}
+    )
