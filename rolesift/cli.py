@@ -41,6 +41,7 @@ COMMANDS: dict[str, Callable] = {
     "import-classifier": scoring.import_classifier,
     "screen": scoring.screen,
     "match": scoring.match,
+    "try-text": scoring.try_text,
     "match-supplied": scoring.match_supplied,
     "match-titles": scoring.match_titles,
     "score-vectors": scoring.score_vectors,
@@ -93,6 +94,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "state": {"help": "folder of a keyword build that can be refreshed"},
     "store": {"help": "folder of the stored postings"},
     "targets_per_wave": {"help": "models that are fitted and saved together"},
+    "text": {"help": "the text of a résumé"},
     "token_column": {"help": "the column that the supplied models read"},
     "train_share": {"help": "share of the examples used for fitting"},
     "vectors": {"help": "table of vector_id and features"},
@@ -107,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         for parameter in _parameters(job):
             is_group = dataclasses.is_dataclass(parameter.default)
-            for option, default in (vars(parameter.default) if is_group else {parameter.name: parameter.default}).items():
+            defaults = vars(parameter.default) if is_group else {parameter.name: parameter.default}
+            for option, default in defaults.items():
                 command.add_argument("--" + option.replace("_", "-"), **_option(option, default))
     return parser
 
@@ -125,8 +128,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rolesift").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"rolesift {options['command']}").config("spark.ui.enabled", "false").getOrCreate()
-    result = job(spark, **arguments)
+    session = SparkSession.builder.appName(f"rolesift {options['command']}").config("spark.ui.enabled", "false")
+    result = job(session.getOrCreate(), **arguments)
     for table in result if isinstance(result, tuple) else [result]:
         if table is not None:
             table.show()

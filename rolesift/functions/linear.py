@@ -11,10 +11,8 @@ def presence_bits(tokens: Column | str, keywords: Column | str, width: Column |
 
     The tokens are searched once, by hashing. Each keyword is then looked up among the few hits.
     """
-    hits = F.array_repeat(F.array_intersect(tokens, keywords), width)
-    return F.zip_with(
-        F.slice(keywords, 1, width), hits, lambda keyword, found: F.when(F.array_contains(found, keyword), 1).otherwise(0)
-    )
+    slots, hits = F.slice(keywords, 1, width), F.array_repeat(F.array_intersect(tokens, keywords), width)
+    return F.zip_with(slots, hits, lambda keyword, found: F.when(F.array_contains(found, keyword), 1).otherwise(0))
 
 
 def margin(width: int) -> Column:

@@ -40,6 +40,11 @@ def spaced_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def substrings(text: Column | str, length: Column) -> Column:
+    """All stretches of ``length`` code points, overlapping. Unlike ``substr`` at each place, it scans the text once."""
+    return F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d})).", length))
+
+
 def parse_keyword_list(text: Column | str) -> Column:
     """Turn ``'a', 'b'`` into an array with one element per slot; an empty slot is null."""
     return F.transform(F.split(F.translate(text, "' ", ""), ","), lambda piece: F.when(piece != "", piece))

@@ -33,6 +33,7 @@ class Texts:
     """Strings without nulls, laid end to end as code points."""
 
     def __init__(self, strings: pa.StringArray):
+        strings = strings.cast(pa.string())
         _, offsets, data = strings.buffers()
         first_bytes = np.frombuffer(offsets, np.int32, len(strings) + 1, strings.offset * 4)
         self.utf8 = np.frombuffer(data or b"", np.uint8)[first_bytes[0] : first_bytes[-1]]

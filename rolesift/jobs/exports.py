@@ -12,25 +12,28 @@ from rolesift.operators.profiles import TitleProfiles
 from rolesift.runtime import checkpoint
 from rolesift.settings import FEATURED_CLASS, Limits
 from rolesift.sources.flat_files import write_csv, write_lines
-from rolesift.sources.inputs import read_kept_words, read_words
-from rolesift.sources.tables import read_table
+from rolesift.sources.inputs import keep_words, read_postings, read_words
 
 
 def export_postings(spark: SparkSession, postings: str, output: str, class_id: int = FEATURED_CLASS) -> DataFrame:
     """Write the cleaned postings of the title with one class number as CSV without a header."""
-    cleaned = clean(read_table(spark, postings))
-    chosen = cleaned.where(F.col("title").isin(leading_titles(count_titles(cleaned), class_id + 1)[class_id:]))
-    rows = chosen.select("posting_id", F.lit(class_id).cast("bigint").alias("class_id"), "title", "education", "description")
-    return write_csv(rows, output, header=False)
+    cleaned = clean(read_postings(spark, postings))
+    title_if_any = leading_titles(count_titles(cleaned), class_id + 1)[class_id:]
+    rows = cleaned.where(F.col("title").isin(title_if_any)).withColumn("class_id", F.lit(class_id).cast("bigint"))
+    return write_csv(rows.select("posting_id", "class_id", "title", "education", "description"), output, header=False)
 
 
-def export_title_counts(spark: SparkSession, postings: str, lexicon: str, output: str, limits: Limits = Limits()) -> DataFrame:
+def export_title_counts(
+    spark: SparkSession, postings: str, lexicon: str, output: str, limits: Limits = Limits()
+) -> DataFrame:
     """Write the frequent titles, their class numbers and their numbers of postings as CSV with a header."""
     profiles = TitleProfiles.from_words(read_words(spark, postings, lexicon), limits)
     return write_csv(profiles.numbered_frequent, output, header=True)
 
 
-def export_keywords(spark: SparkSession, postings: str, lexicon: str, output: str, limits: Limits = Limits()) -> DataFrame:
+def export_keywords(
+    spark: SparkSession, postings: str, lexicon: str, output: str, limits: Limits = Limits()
+) -> DataFrame:
     """Write one line per title: its class number, a tab, and its keywords in the quoted form of the models table."""
     lists = TitleProfiles.from_words(read_words(spark, postings, lexicon), limits).numbered_lists
     return write_lines(lists.select(F.concat_ws("\t", "class_id", format_keyword_list("keywords"))), output)
@@ -39,8 +42,8 @@ def export_keywords(spark: SparkSession, postings: str, lexicon: str, output: st
 def export_examples(
     spark: SparkSession, postings: str, lexicon: str, output: str, class_id: int = FEATURED_CLASS, limits: Limits = Limits()
 ) -> DataFrame:
-    """Write one comma-separated line per posting: its id, its class, a flag for ``class_id``, and its own keyword bits."""
-    words = read_kept_words(spark, postings, lexicon)
+    """Write one line of numbers per posting: id, class, a flag for ``class_id``, and its own keyword bits."""
+    words = keep_words(read_words(spark, postings, lexicon))
     examples = encode(words, checkpoint(TitleProfiles.from_words(words, limits).numbered_lists), limits.keywords)
     numbers = F.concat(F.array("posting_id", "class_id", (F.col("class_id") == class_id).cast("bigint")), "features")
     return write_lines(examples.select(F.array_join(numbers.cast("array<string>"), ",")), output)

@@ -27,14 +27,15 @@ def load_exports(spark: SparkSession, exports: str, output: str, kind: str = "cs
     Accepted records become the table ``<output>/postings``, and the others ``<output>/quarantine``, with
     the reason. A rerun replaces both.
     """
-    records = checkpoint(crawler.read_records(spark, exports, kind))
+    # Exports are many and small; without rebalancing, the tables would be too.
+    records = checkpoint(crawler.read_records(spark, exports, kind).hint("rebalance"))
     accepted = records.where("status = 'accepted'").select(*crawler.FIELDS)
     rejected = records.where("status != 'accepted'").withColumnRenamed("status", "reason")
     return _store(accepted, f"{output}/postings", rejected, f"{output}/quarantine")
 
 
 def load_dictionaries(spark: SparkSession, dictionaries: str, output: str) -> Loaded:
-    """Load a folder of dictionary files as the table ``<output>/lexicon``, with bad lines in ``<output>/quarantine``."""
+    """Load dictionary files as the table ``<output>/lexicon``, with bad lines in ``<output>/quarantine``."""
     parsed = read_dictionaries(spark, dictionaries)
     rejected = parsed.where("reason IS NOT NULL").select("source_file", "line_text", "reason")
     return _store(dictionary_words(parsed), f"{output}/lexicon", rejected, f"{output}/quarantine")

@@ -43,10 +43,9 @@ def refresh_keywords(spark: SparkSession, recrawls: str, state: str, limits: Lim
     store, lexicon, tally, before = (
         spark.read.parquet(f"{stored}/{part}") for part in ("postings", "lexicon", "tally", "keywords")
     )
-    merge, segmenter = concurrently(spark, lambda: Merge(store, read_table(spark, recrawls)), lambda: Segmenter(lexicon))
-    entering, leaving = (
-        tally_titles(words_of_postings(live_postings(versions), segmenter)) for versions in (merge.added, merge.replaced)
-    )
+    merge, segmenter = Merge(store, read_table(spark, recrawls)), Segmenter(lexicon)
+    entering = tally_titles(words_of_postings(live_postings(merge.added), segmenter))
+    leaving = tally_titles(words_of_postings(live_postings(merge.replaced), segmenter))
     tally = add_tallies(tally.unionByName(entering).unionByName(leaving.withColumn("tf", -F.col("tf"))))
     keywords = _commit(state, merge.merged, lexicon, tally, limits)
     return keywords.join(before.selectExpr("title", "term", "ranking AS previous_ranking"), ["title", "term"], "left")

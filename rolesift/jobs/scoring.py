@@ -11,6 +11,7 @@ from rolesift.operators import matching
 from rolesift.operators.bank import Bank
 from rolesift.operators.matching import Matcher
 from rolesift.operators.similarity import best_classifiers
+from rolesift.runtime import local_table
 from rolesift.sources.inputs import load_segmenter, read_texts
 from rolesift.sources.models import load_bank, load_mllib_bank, load_mllib_classifier, save_bank
 from rolesift.sources.tables import read_table, write_table
@@ -46,6 +47,12 @@ def match(
     return write_table(load_matcher(spark, lexicon, model, dictionaries).match(read_texts(spark, resumes)), output)
 
 
+def try_text(spark: SparkSession, text: str, lexicon: str, model: str, dictionaries: str | None = None) -> DataFrame:
+    """Show the verdict of every model in a folder for one résumé, to try the models out by hand."""
+    request = local_table(spark, [(0, text)], "request_id bigint, resume_text string")
+    return load_matcher(spark, lexicon, model, dictionaries).screen(request).drop("request_id")
+
+
 def match_supplied(
     spark: SparkSession,
     resumes: str,
@@ -61,10 +68,13 @@ def match_supplied(
     Name the ``roles`` if the folder has no manifest.
     """
     models, segmenter = load_mllib_bank(spark, model, roles), load_segmenter(spark, lexicon, dictionaries)
-    return write_table(matching.match_with_transformers(read_texts(spark, resumes), segmenter, models, token_column), output)
+    matches = matching.match_with_transformers(read_texts(spark, resumes), segmenter, models, token_column)
+    return write_table(matches, output)
 
 
-def match_titles(spark: SparkSession, resumes: str, lexicon: str, classifiers: str, output: str, best: int = 5) -> DataFrame:
+def match_titles(
+    spark: SparkSession, resumes: str, lexicon: str, classifiers: str, output: str, best: int = 5
+) -> DataFrame:
     """Write the titles whose classifiers, as saved by ``train_titles``, accept each request most strongly."""
     models, segmenter = saved_classifiers(spark, classifiers), load_segmenter(spark, lexicon)
     return write_table(best_classifiers(read_texts(spark, resumes), segmenter, models, best), output)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -24,14 +22,17 @@ from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint, local_table
 from rolesift.settings import FEATURED_CLASS, Limits, Training
 from rolesift.sources import files
-from rolesift.sources.inputs import read_kept_words, read_texts
+from rolesift.sources.inputs import keep_words, read_texts, read_words
 from rolesift.sources.models import ensure_vacant, load_bank, save_bank
-from rolesift.sources.tables import current_folder, latest_version, new_version, versions, write_parquet, write_table
+from rolesift.sources.tables import current_folder, latest_version, new_version, versions, write_table
 
 log = logging.getLogger(__name__)
 
 CLASSIFIER_SCHEMA = "target string, keywords array<string>, coefficients array<double>, intercept double"
-TARGETS_PER_WAVE = 50_000
+EXAMPLE_SCHEMA = "target string, posting_id bigint, flag int, split_name string, features array<int>, wave int"
+TARGET_SCHEMA = "target string, keywords array<string>, wave int"
+TARGETS_PER_WAVE = 10_000
+MAX_WAVES = 16
 
 
 class Trained(NamedTuple):
@@ -61,7 +62,7 @@ def train_title(
     either flag, no model is saved.
     """
     ensure_vacant(spark, f"{output}/model", replace)
-    words = read_kept_words(spark, postings, lexicon, format)
+    words = keep_words(read_words(spark, postings, lexicon, format))
     profiles = TitleProfiles.from_words(words, limits)
     chosen = [(title, profiles.keywords_of(title)) for title in leading_titles(profiles.frequent, place + 1)[-1:]]
     targets = local_table(spark, chosen, "title string, keywords array<string>")
@@ -71,9 +72,9 @@ def train_title(
     if fit := fit_one(count_patterns(examples.where("split_name = 'train'")), training):
         model = RoleModel(*chosen[0], fit.coefficients, fit.intercept)
         save_bank(spark, Bank([model]), f"{output}/model", replace)
-        report = json.dumps({"target": model.name, "keywords": model.keywords, **fit._asdict()}, ensure_ascii=False)
+        report = {"target": model.name, "keywords": model.keywords, **fit._asdict()}
         with new_version(spark, f"{output}/report") as folder:
-            files.write_text(spark, f"{folder}/report.json", report)
+            files.write_json(spark, f"{folder}/report.json", report)
         log.info("Fitted %s", report)
         (saved,) = load_bank(spark, f"{output}/model").models
         coefficients, intercept = saved.coefficients, saved.intercept
@@ -96,32 +97,39 @@ def train_titles(
 ) -> Trained:
     """Train, save and test a classifier for every frequent title.
 
-    An output folder belongs to one run. Its examples are stored first and its models in waves, so calling
-    again after a stop fits only the targets that are not saved yet. ``<output>/errors`` lists each target's
-    test errors, and marks the targets that could not be fitted.
+    An output folder belongs to one run. Its examples are stored first, divided into waves of targets, and
+    the models are saved wave by wave. Calling again after a stop starts with the first wave that is not
+    saved. ``<output>/errors`` lists each target's test errors, and marks those that could not be fitted.
     """
-    settings = json.dumps([postings, lexicon, encoding, vars(limits), vars(training)])
+    settings = [postings, lexicon, encoding, vars(limits), vars(training)]
     if not latest_version(spark, f"{output}/examples"):
-        words = read_kept_words(spark, postings, lexicon, format)
+        words = keep_words(read_words(spark, postings, lexicon, format))
         profiles = TitleProfiles.from_words(words, limits)
+        lists = profiles.lists_of(profiles.frequent)
+        waves = min(1 + lists.count() // targets_per_wave, MAX_WAVES)
+        parts = {
+            "targets": lists.withColumnRenamed("title", "target"),
+            "rows": encoded_examples(words, profiles, lists, encoding, training),
+        }
         with new_version(spark, f"{output}/examples") as folder:
-            files.write_text(spark, f"{folder}/settings.json", settings)
-            lists = profiles.lists_of(profiles.frequent)
-            lists.toDF("target", "keywords").write.parquet(f"{folder}/targets")
-            encoded_examples(words, profiles, lists, encoding, training).write.parquet(f"{folder}/rows")
+            files.write_json(spark, f"{folder}/run.json", {"settings": settings, "waves": waves})
+            for name, rows in parts.items():
+                in_waves = rows.withColumn("wave", F.pmod(F.xxhash64("target"), waves))
+                in_waves.write.partitionBy("wave").parquet(f"{folder}/{name}")
+
     stored = current_folder(spark, f"{output}/examples")
-    if files.read_text(spark, f"{stored}/settings.json") != settings:
+    run = files.read_json(spark, f"{stored}/run.json")
+    if run["settings"] != settings:
         raise ValueError(f"{output} holds a run with other inputs or settings; choose a new output folder.")
-    examples, targets = spark.read.parquet(f"{stored}/rows"), spark.read.parquet(f"{stored}/targets")
-
-    pending = checkpoint(targets.join(saved_classifiers(spark, output), "target", "left_anti"))
-    waves = math.ceil(pending.count() / targets_per_wave)
-    for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64("target"), waves) == wave
-        patterns = count_patterns(examples.where(in_wave).where("split_name = 'train'"), ["target"])
-        fits = fit_each(patterns.join(pending, "target", "left_semi"), ["target"], 2**limits.keywords, training)
-        with new_version(spark, f"{output}/models", whole=False) as folder:
-            write_parquet(pending.where(in_wave).join(fits, "target", "left"), folder)
+    examples = spark.read.schema(EXAMPLE_SCHEMA).parquet(f"{stored}/rows")
+    targets = spark.read.schema(TARGET_SCHEMA).parquet(f"{stored}/targets")
+
+    saved = latest_version(spark, f"{output}/models")
+    for wave in range(saved.number + 1 if saved else 0, run["waves"]):
+        patterns = count_patterns(examples.where(f"wave = {wave} AND split_name = 'train'"), ["target"])
+        fits = fit_each(patterns, ["target"], 2**limits.keywords, training)
+        with new_version(spark, f"{output}/models", wave, whole=False) as folder:
+            targets.where(f"wave = {wave}").drop("wave").join(fits, "target", "left").write.parquet(folder)
 
     with_models = lookup(examples, saved_classifiers(spark, output).drop("keywords"), "target", "posting_id")
     return _test(_predict(with_models, limits), "target", output)

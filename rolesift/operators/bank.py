@@ -119,7 +119,7 @@ def parse_models(role_models: DataFrame) -> DataFrame:
 
 def model_slots(role_models: DataFrame) -> DataFrame:
     """``role_name``, ``slot_no``, ``keyword`` and ``coefficient`` for each filled slot."""
-    slots = parse_models(role_models).selectExpr("role_name", "coefficients", "posexplode(keywords) AS (place, keyword)")
+    slots = parse_models(role_models).selectExpr("*", "posexplode(keywords) AS (place, keyword)")
     return slots.where("keyword IS NOT NULL").selectExpr(
         "role_name", "place + 1 AS slot_no", "keyword", "coalesce(get(coefficients, place), 0.0D) AS coefficient"
     )

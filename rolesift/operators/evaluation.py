@@ -64,7 +64,7 @@ def threshold_curves(samples: DataFrame, bank: Bank) -> DataFrame:
     # A block of one unit of margin holds at most a million cut-offs.
     blocked = steps.withColumn("block", F.rint(-F.col("cutoff")))
     curves = running_totals(blocked, "role_name", "block", F.desc("cutoff"), n_accepted=F.col("n"), found=F.col("hits"))
-    return curves.join(totals, "role_name").selectExpr(
+    return curves.join(F.broadcast(totals), "role_name").selectExpr(  # One total per model of the bank.
         "role_name",
         "cutoff",
         "n_accepted",
@@ -75,42 +75,52 @@ def threshold_curves(samples: DataFrame, bank: Bank) -> DataFrame:
 
 
 def cross_validate(
-    samples: DataFrame, bank: Bank, penalties: Sequence[float] = PENALTIES, folds: int = 3, training: Training = Training()
+    samples: DataFrame,
+    bank: Bank,
+    penalties: Sequence[float] = PENALTIES,
+    folds: int = 3,
+    training: Training = Training(),
 ) -> DataFrame:
     """The held-out ``log_loss`` of refitting each model's keywords under each ``penalty``, and which ``is_best``.
 
     The samples are read once. Every fit and every loss then comes from the pattern counts of the folds.
     The loss is null if a fit lacks either flag, and ties go to the higher penalty.
     """
-    term_ids = {term: place for place, term in enumerate(bank.terms)}
-    slots = [[term_ids[keyword] for keyword in model.keywords if keyword is not None] for model in bank.models]
-    width = max(map(len, slots), default=0)
-    hits = bank.add_hits(labelled(samples)).withColumn("fold", F.pmod("sample_id", folds).cast("int"))
-    examples = bank.per_role(hits, ["fold", "label", "term_ids"], slots=constant(slots, "array<int>")).withColumns(
-        {"features": linear.presence_bits("term_ids", "slots", width), "flag": F.expr("int(label = role_name)")}
-    )
-    patterns = checkpoint(count_patterns(examples, ["role_name", "fold"]))
-
-    train = (
-        patterns.withColumn("fold", F.explode(F.array_remove(constant(range(folds), "int"), F.col("fold"))))
+    width = max((len(model.keywords) for model in bank.models), default=0)
+    held_out = checkpoint(_fold_patterns(samples, bank, folds, width))
+    other_folds = (
+        held_out.withColumn("fold", F.explode(F.array_remove(constant(range(folds), "int"), F.col("fold"))))
         .groupBy("role_name", "fold", "features")
         .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_examples").alias("n_examples"))
     )
-    each_penalty = F.explode(constant(penalties, "double"))
-    fit_key = ["role_name", "fold", "penalty"]
-    fits = fit_each(train.withColumn("penalty", each_penalty), fit_key, 2**width, training)
-
-    # One fit per model of the bank, fold and penalty.
-    held_out = patterns.withColumn("penalty", each_penalty).join(F.broadcast(checkpoint(fits)), fit_key, "left")
-    scored = held_out.withColumn("margin", linear.margin(width))
-    loss = F.col("n_positive") * linear.log_loss(F.col("margin"))
-    loss += F.expr("n_examples - n_positive") * linear.log_loss(-F.col("margin"))
-    mean_loss = F.when(F.count("margin") == F.count("*"), F.sum(loss) / F.sum("n_examples"))
-    # Twelve decimals hide the order of summing, so that equal fits tie exactly.
-    losses = scored.groupBy("role_name", "penalty").agg(F.round(mean_loss, 12).alias("log_loss"))
+    each_penalty, fit_key = F.explode(constant(penalties, "double")), ["role_name", "fold", "penalty"]
+    fits = checkpoint(fit_each(other_folds.withColumn("penalty", each_penalty), fit_key, 2**width, training))
 
+    # There is one fit per model of the bank, fold and penalty.
+    scored = held_out.withColumn("penalty", each_penalty).join(F.broadcast(fits), fit_key, "left")
+    losses = scored.withColumn("margin", linear.margin(width)).groupBy("role_name", "penalty").agg(_mean_log_loss())
     grid = bank.roles(samples.sparkSession).withColumn("penalty", each_penalty)
-    place = F.row_number().over(Window.partitionBy("role_name").orderBy(F.asc_nulls_last("log_loss"), F.desc("penalty")))
-    return grid.join(losses, ["role_name", "penalty"], "left").withColumn(
-        "is_best", (place == 1) & F.col("log_loss").isNotNull()
+    best_first = Window.partitionBy("role_name").orderBy(F.asc_nulls_last("log_loss"), F.desc("penalty"))
+    is_best = (F.row_number().over(best_first) == 1) & F.col("log_loss").isNotNull()
+    return grid.join(losses, ["role_name", "penalty"], "left").withColumn("is_best", is_best)
+
+
+def _fold_patterns(samples: DataFrame, bank: Bank, folds: int, width: int) -> DataFrame:
+    """``count_patterns`` of the labelled samples per model and ``fold``."""
+    hits = labelled(samples).select(
+        "label",
+        F.pmod("sample_id", folds).cast("int").alias("fold"),
+        F.array_intersect("tokens", constant(bank.terms, "string")).alias("tokens"),
     )
+    keywords = constant([model.keywords for model in bank.models], "array<string>")
+    examples = bank.per_role(hits, hits.columns, keywords=keywords).withColumns(
+        {"features": linear.presence_bits("tokens", "keywords", width), "flag": F.expr("int(label = role_name)")}
+    )
+    return count_patterns(examples, ["role_name", "fold"])
+
+
+def _mean_log_loss() -> Column:
+    """Over pattern counts with a ``margin``. Twelve decimals hide the order of summing, so that equal fits tie."""
+    positives, negatives, margin = F.col("n_positive"), F.expr("n_examples - n_positive"), F.col("margin")
+    mean = F.sum(positives * linear.log_loss(margin) + negatives * linear.log_loss(-margin)) / F.sum("n_examples")
+    return F.when(F.every(margin.isNotNull()), F.round(mean, 12)).alias("log_loss")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rolesift.functions.linear import presence_bits
 from rolesift.functions.values import constant, draw
+from rolesift.operators.bank import RoleModel
+from rolesift.operators.logistic import count_patterns, fit_one
+from rolesift.operators.postings import leading_titles
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.skew import lookup, number_rows
 from rolesift.operators.tfidf import tally_terms
@@ -68,7 +71,7 @@ def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Trai
 def encoded_examples(
     words: DataFrame, profiles: TitleProfiles, targets: DataFrame, encoding: str, training: Training = Training()
 ) -> DataFrame:
-    """``draw_examples`` with ``features``, from checkpointed ``words`` and the targets' ``TitleProfiles.lists_of``.
+    """``draw_examples`` with ``features``, from stored ``words`` and the targets' ``TitleProfiles.lists_of``.
 
     With the ``encoding`` ``target`` the slots are the target's keywords, as in scoring. With ``own`` they are
     those of each posting's own title, so that a slot means another word in each negative.
@@ -105,8 +108,20 @@ def encoding_skew(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
 
 
-def all_examples(words: DataFrame, profiles: TitleProfiles, target: str, keywords: list[str]) -> DataFrame:
-    """The whole pool, unsampled, as ``features`` over a target's keywords and a ``flag`` for its own postings."""
-    pool = in_pool(words, profiles).withColumn("keywords", constant(keywords, "string"))
-    features, flag = presence_bits("words", "keywords", len(keywords)), (F.col("title") == target).cast("int")
-    return pool.select(features.alias("features"), flag.alias("flag"))
+def fit_leading_title(
+    words: DataFrame, limits: Limits = Limits(), training: Training = Training()
+) -> tuple[RoleModel | None, list[float]]:
+    """Fit the most frequent title against the whole pool, unsampled, from stored ``words``.
+
+    Returns the model and its objective per iteration, or ``None`` and no history if no title is frequent.
+    """
+    profiles = TitleProfiles.from_words(words, limits)
+    for target in leading_titles(profiles.frequent, 1):
+        keywords = profiles.keywords_of(target)
+        examples = in_pool(words, profiles).select(
+            presence_bits("words", constant(keywords, "string"), len(keywords)).alias("features"),
+            (F.col("title") == target).cast("int").alias("flag"),
+        )
+        if fit := fit_one(count_patterns(examples), training):
+            return RoleModel(target, keywords, fit.coefficients, fit.intercept), fit.objective_history
+    return None, []

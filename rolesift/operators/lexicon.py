@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+USABLE = "word != '' AND freq > 0"
 FIELD = r"[^ \t\r\n]+"
 POSITIVE_COUNT = r"\A(?!0+\z)[0-9]{1,12}\z"
 
 
 def usable_words(lexicon: DataFrame) -> DataFrame:
     """The non-empty words with a count above 0, each once with its highest count."""
-    usable = lexicon.where((F.col("word") != "") & (F.col("freq") > 0))
-    return usable.groupBy("word").agg(F.max("freq").alias("freq"))
+    return lexicon.where(USABLE).groupBy("word").agg(F.max("freq").alias("freq"))
 
 
 def parse_dictionary_lines(lines: DataFrame) -> DataFrame:
@@ -31,9 +31,8 @@ def dictionary_words(parsed: DataFrame) -> DataFrame:
 
 def merge_words(base: DataFrame, domain: DataFrame) -> DataFrame:
     """Upsert domain words into a general lexicon. The domain count wins; ``origin`` is base, domain or both."""
-    sides = base.select("word", "freq", F.lit(False).alias("is_domain")).union(domain.select("word", "freq", F.lit(True)))
-    usable = sides.where((F.col("word") != "") & (F.col("freq") > 0))
-    return usable.groupBy("word").agg(
+    sides = base.selectExpr("word", "freq", "false AS is_domain").union(domain.selectExpr("word", "freq", "true"))
+    return sides.where(USABLE).groupBy("word").agg(
         F.coalesce(F.max(F.when(F.col("is_domain"), F.col("freq"))), F.max("freq")).alias("freq"),
         F.when(F.every("is_domain"), "domain").when(F.some("is_domain"), "both").otherwise("base").alias("origin"),
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolesift.functions.text import is_word
+from rolesift.functions.text import is_word, substrings
 from rolesift.operators.lexicon import usable_words
 from rolesift.operators.segmentation import Segmenter
+from rolesift.operators.skew import lookup
 from rolesift.operators.tfidf import tally_terms, term_counts
 from rolesift.runtime import broadcast_if_small, checkpoint
 
@@ -36,11 +37,10 @@ def compound_candidates(tokens: DataFrame, lexicon: DataFrame, min_pairs: int =
     pairs = checkpoint(neighbours.groupBy("left_word", "right_word").agg(F.count("*").alias("n_pair")))
     singles = pairs.groupBy(F.col("left_word").alias("word")).agg(F.sum("n_pair").cast("double").alias("n"))
     words = checkpoint(singles.where(is_word(F.col("word"))))
-    common = words.where(F.col("n") >= min_pairs)
+    common, repeated = words.where(F.col("n") >= min_pairs), pairs.where(F.col("n_pair") >= min_pairs)
+    with_left = lookup(repeated, common.toDF("left_word", "n_left"), "left_word", "right_word")
     return (
-        pairs.where(F.col("n_pair") >= min_pairs)
-        .join(common.toDF("left_word", "n_left"), "left_word")
-        .join(common.toDF("right_word", "n_right"), "right_word")
+        lookup(with_left, common.toDF("right_word", "n_right"), "right_word", "left_word")
         .withColumn("lift", F.col("n_pair") * words.agg(F.sum("n")).scalar() / (F.col("n_left") * F.col("n_right")))
         .where(F.col("lift") >= min_lift)
         .withColumn("word", F.concat("left_word", "right_word"))
@@ -63,7 +63,9 @@ def refit_counts(texts: DataFrame, text: str, lexicon: DataFrame, passes: int =
     return current
 
 
-def discover_words(texts: DataFrame, text: str, lexicon: DataFrame, min_count: int = 3, min_lift: float = 50) -> DataFrame:
+def discover_words(
+    texts: DataFrame, text: str, lexicon: DataFrame, min_count: int = 3, min_lift: float = 50
+) -> DataFrame:
     """Find the words that the lexicon lacks, as a lexicon to add to it.
 
     A missing word falls apart into a run of loose letters. A stretch of up to four of them is taken for a
@@ -72,33 +74,34 @@ def discover_words(texts: DataFrame, text: str, lexicon: DataFrame, min_count: i
     Counts are scaled to the lexicon's total, so that new and listed words compete on equal terms.
     """
     listed = checkpoint(usable_words(lexicon))
-    tokens = Segmenter(listed).tokens(texts, text)
-    loose = F.array_join(F.transform("tokens", lambda token: F.when(F.length(token) == 1, token)), "", " ")
-    runs = tokens.select(F.size("tokens").alias("size"), F.regexp_extract_all(loose, F.lit(r"\p{Lo}+"), 0).alias("runs"))
-    # As in a tally, the row with a null run carries the number of all tokens.
-    exploded = runs.selectExpr("size", "explode(array_append(runs, NULL)) AS run")
-    counted = checkpoint(exploded.groupBy("run").agg(F.expr("sum(if(run IS NULL, size, 1)) AS n")))
-    token_count = counted.where("run IS NULL").select("n").scalar()
-
-    sized = counted.selectExpr("*", f"explode(sequence(1, {LONGEST_NEW_WORD})) AS length")
-    stretches = F.regexp_extract_all("run", F.format_string("(?=(.{%d})).", "length"))
-    grams = sized.select("n", F.explode(stretches).alias("word"))
-    grams = checkpoint(grams.groupBy("word").agg(F.sum("n").cast("double").alias("n")))
-
+    stretches, token_count = _loose_stretches(Segmenter(listed).tokens(texts, text))
     splits = (
-        grams.where(F.length("word") > 1)
+        stretches.where("length(word) > 1")
         .selectExpr("*", "explode(sequence(1, length(word) - 1)) AS cut")
         .selectExpr("word", "n", "left(word, cut) AS head", "substr(word, cut + 1) AS tail")
-        .join(grams.toDF("head", "n_head"), "head")
-        .join(grams.toDF("tail", "n_tail"), "tail")
-    )
-    cohesive = (
-        splits.groupBy("word", "n")
-        .agg(F.max(F.col("n_head") * F.col("n_tail")).alias("by_chance"))
-        .where(F.col("n") * token_count >= min_lift * F.col("by_chance"))
     )
-    letters = cohesive.select("word", "n", F.explode(F.regexp_extract_all("word", F.lit("."), 0)).alias("letter"))
-    known = letters.join(listed.where(F.length("word") == 1).toDF("letter", "letter_freq"), "letter", "left")
-    judged = known.groupBy("word", "n").agg(F.some(F.col("letter_freq").isNull()).alias("has_unlisted"))
-    freq = F.ceil(F.col("n") / token_count * listed.agg(F.greatest(F.sum("freq"), F.lit(1))).scalar())
-    return judged.where(F.col("has_unlisted") | (F.col("n") >= min_count)).select("word", freq.alias("freq"))
+    for side in ("head", "tail"):
+        splits = lookup(splits, stretches.toDF(side, f"n_{side}"), side, "word")
+    weakest = splits.groupBy("word", "n").agg(F.expr("max(n_head * n_tail) AS sides"))
+    cohesive = weakest.where(F.col("n") * token_count >= min_lift * F.col("sides"))
+
+    letters = cohesive.withColumn("letter", F.explode(substrings("word", F.lit(1))))
+    listed_letters = F.broadcast(listed.where("length(word) = 1").toDF("letter", "freq"))  # At most all of Unicode.
+    judged = letters.join(listed_letters, "letter", "left").groupBy("word", "n")
+    judged = judged.agg(F.expr("some(freq IS NULL) AS has_unlisted_letter"))
+    freq = F.ceil(F.col("n") / token_count * listed.agg(F.greatest(F.sum("freq"), F.lit(token_count))).scalar())
+    return judged.where(F.col("has_unlisted_letter") | (F.col("n") >= min_count)).select("word", freq.alias("freq"))
+
+
+def _loose_stretches(rows: DataFrame) -> tuple[DataFrame, int]:
+    """How often (``n``) each short ``word`` stands within a run of one-letter tokens, and the number of all tokens."""
+    loose = F.array_join(F.transform("tokens", lambda token: F.when(F.length(token) == 1, token)), "", " ")
+    runs = F.regexp_extract_all(loose, F.lit(r"\p{Lo}+"), 0)
+    # As in a tally, an extra null entry per row lets the same pass count the tokens.
+    entries = rows.withColumn("size", F.size("tokens")).withColumn("run", F.explode(F.array_append(runs, None)))
+    counted = checkpoint(entries.groupBy("run").agg(F.expr("sum(if(run IS NULL, size, 1)) AS n")))
+    token_count = sum(row.n for row in counted.where("run IS NULL").collect())
+
+    by_length = counted.selectExpr("*", f"explode(sequence(1, {LONGEST_NEW_WORD})) AS length")
+    stretches = by_length.select("n", F.explode(substrings("run", F.col("length"))).alias("word"))
+    return checkpoint(stretches.groupBy("word").agg(F.sum("n").cast("double").alias("n"))), token_count

@@ -8,8 +8,10 @@ iteration of the optimiser runs on those counts.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,8 +61,9 @@ def fit_one(patterns: DataFrame, training: Training = Training()) -> Fit | None:
 
     # MLlib would standardise as if the weights were reliabilities rather than counts, so it is done here.
     scales = [math.sqrt((slot.n - 1) / slot.scatter) if slot.varies else 0.0 for slot in slots]
+    standardised = F.zip_with("features", constant(scales, "double"), lambda value, scale: value * scale)
     weighted = patterns.select(
-        array_to_vector(F.zip_with("features", constant(scales, "double"), lambda x, scale: x * scale)).alias("features"),
+        array_to_vector(standardised).alias("features"),
         F.expr("stack(2, 1.0D, n_positive, 0.0D, n_examples - n_positive) AS (label, weight)"),
     )
     model = LogisticRegression(
@@ -81,17 +84,17 @@ def fit_each(patterns: DataFrame, by: Sequence[str], most_patterns: int, trainin
     rows of a group. If that is more than a task should hold, the groups are measured, and those that are
     too large go through ``fit_one`` instead. A ``penalty`` column in ``by`` overrides that of ``training``.
     """
-    keys = patterns.select(*by)
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in keys.dtypes), "coefficients array<double>, intercept double"])
+    keys = ", ".join(f"{name} {kind}" for name, kind in patterns.select(*by).dtypes)
+    schema = f"{keys}, coefficients array<double>, intercept double"
     if most_patterns <= TASK_PATTERNS:
         return _fit_in_tasks(patterns, by, schema, training)
 
     patterns = checkpoint(patterns)
     large_fits = []
     for group in patterns.groupBy(*by).count().where(F.col("count") > TASK_PATTERNS).select(*by).collect():
-        inside = F.struct(*by) == F.struct(*(F.lit(group[name]).cast(kind).alias(name) for name, kind in keys.dtypes))
-        fit = fit_one(patterns.where(inside), replace(training, penalty=group.asDict().get("penalty", training.penalty)))
-        large_fits.append((*group, fit and fit.coefficients, fit and fit.intercept))
+        inside = reduce(operator.and_, (F.col(name).eqNullSafe(group[name]) for name in by))
+        fit = fit_one(patterns.where(inside), replace(training, penalty=group.penalty) if "penalty" in by else training)
+        large_fits.append((*group, fit.coefficients, fit.intercept) if fit else (*group, None, None))
         patterns = patterns.where(~inside)
     return _fit_in_tasks(patterns, by, schema, training).union(local_table(patterns.sparkSession, large_fits, schema))
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +13,10 @@ PIECE_LENGTH = 100_000
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Keep the rows without a null or an empty string in any column, even in one that no job uses."""
-    filled = [rows[place] != "" if kind == "string" else rows[place].isNotNull() for place, (_, kind) in enumerate(rows.dtypes)]
-    return rows.where(reduce(operator.and_, filled))
+    for name, kind in rows.dtypes:
+        column = F.col(f"`{name}`")
+        rows = rows.where(column != "" if kind == "string" else column.isNotNull())
+    return rows
 
 
 def clean(rows: DataFrame, text: str = "description") -> DataFrame:
@@ -51,10 +50,12 @@ def title_texts(postings: DataFrame, piece_length: int = PIECE_LENGTH) -> DataFr
     Each description learns its offset in the title's text and is cut at the piece borders, so no task
     ever holds more of a title than one piece.
     """
-    texts = clean(add_quantile_block(postings, "posting_id", "block")).where(F.col("description") != "")
+    texts = clean(add_quantile_block(postings, "posting_id", "block"))
     placed = running_totals(texts, "title", "block", "posting_id", end=F.length("description"))
-    spans = placed.selectExpr("title", "description", "end", "end - length(description) AS start").selectExpr(
-        "*", f"explode(sequence(start div {piece_length}, (end - 1) div {piece_length})) AS piece"
+    spans = (
+        placed.selectExpr("title", "description", "end", "end - length(description) AS start")
+        .where("start < end")
+        .selectExpr("*", f"explode(sequence(start div {piece_length}, (end - 1) div {piece_length})) AS piece")
     )
     first = F.greatest("start", F.col("piece") * piece_length)
     last = F.least("end", (F.col("piece") + 1) * piece_length)

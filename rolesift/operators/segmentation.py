@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolesift.functions.text import NOT_A_WORD
+from rolesift.functions.text import NOT_A_WORD, substrings
 from rolesift.functions.values import constant
 from rolesift.functions.word_lattice import TokenTest, best_cuts, build_trie
 from rolesift.operators.lexicon import usable_words
@@ -50,7 +50,7 @@ class Segmenter:
 
     def words(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``words``: the tokens that pass ``functions.text.is_word``."""
-        return self._segment(rows, text, "words", lambda tokens: pc.invert(pc.match_substring_regex(tokens, NOT_A_WORD)))
+        return self._segment(rows, text, "words", _are_words)
 
     def _segment(self, rows: DataFrame, text: str, output: str, keep: TokenTest | None) -> DataFrame:
         rows = rows.withColumn(output, F.coalesce(F.make_valid_utf8(text), F.lit("")))
@@ -78,14 +78,18 @@ class Segmenter:
 
         keyed = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
         by_length = keyed.select("_row", column, F.explode(constant(self._lengths, "int")).alias("length"))
-        substrings = F.regexp_extract_all(column, F.format_string("(?s)(?=(.{%d})).", "length"))
-        candidates = by_length.select("_row", F.explode(F.array_distinct(substrings)).alias("word"))
+        possible_words = F.array_distinct(substrings(column, F.col("length")))
+        candidates = by_length.select("_row", F.explode(possible_words).alias("word"))
         contained = lookup(candidates, self._words, "word", "_row").groupBy("_row")
         entries = contained.agg(F.collect_list(F.struct("word", "freq")).alias("_entries"))
         cut = keyed.join(entries, "_row", "left").withColumn(column, segment.asNondeterministic()(column, "_entries"))
         return cut.select(*rows.columns)
 
 
+def _are_words(tokens: pa.StringArray) -> pa.BooleanArray:
+    return pc.invert(pc.match_substring_regex(tokens, NOT_A_WORD))
+
+
 def words_of_postings(postings: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Clean raw postings and replace each description by its ``words``, which may be none."""
     return segmenter.words(clean(postings), "description").drop("description")

@@ -2,44 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rolesift.functions.linear import probability
 from rolesift.functions.values import constant
-from rolesift.operators.components import connected_components
 from rolesift.operators.matching import one_per_request
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.segmentation import Segmenter
 from rolesift.operators.skew import lookup
 from rolesift.operators.tfidf import Vocabulary, count_vectors
-from rolesift.operators.vector_search import VECTOR, approximate_matches, best_matches, spanning_links
+from rolesift.operators.vector_search import VECTOR, approximate_matches, best_matches
 from rolesift.runtime import checkpoint
 from rolesift.settings import MAX_VOCABULARY_SIZE
 
 
-def _title_vectors(weights: DataFrame) -> DataFrame:
-    entries = weights.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("entries"))
-    return entries.selectExpr("title", "entries.term_id AS term_ids", "entries.tf AS values")
-
-
-def _request_vectors(resumes: DataFrame, segmenter: Segmenter, terms: list[str], binary: bool = False) -> DataFrame:
-    counts = count_vectors(segmenter.tokens(resumes, "resume_text", among=terms), "tokens", terms, binary)
-    return one_per_request(counts.select("request_id", "term_ids", "tfs")).toDF(*VECTOR)
-
-
-def _closest_titles(probes: DataFrame, vectors: DataFrame, profiles: TitleProfiles, k: int) -> DataFrame:
-    """``id``, ``ranking``, ``title`` and ``similarity`` of each probe's best frequent titles."""
-    frequent = checkpoint(vectors.join(profiles.numbered_frequent, "title").withColumnRenamed("class_id", "id"))
-    matches = best_matches(probes, frequent, k, profiles.vocabulary.idf)
-    named = lookup(matches, frequent.selectExpr("id AS match_id", "title"), "match_id", "id")
-    return named.selectExpr("id", "ranking", "title", "product AS similarity")
-
-
 def suggest_titles(resumes: DataFrame, segmenter: Segmenter, profiles: TitleProfiles, k: int = 5) -> DataFrame:
     """The ``k`` frequent titles with the highest positive cosine for each request; larger titles win ties."""
     probes = _request_vectors(resumes, segmenter, profiles.vocabulary.terms)
@@ -71,7 +48,8 @@ def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame
     ``models`` holds ``target``, distinct ``keywords``, ``coefficients`` and ``intercept``. A margin is the
     product of a model's weights with a text's keyword bits, plus one bit that is always set for the intercept.
     """
-    fitted = checkpoint(models.where("intercept IS NOT NULL").orderBy("target").withColumn("id", F.monotonically_increasing_id()))
+    by_name = models.where("intercept IS NOT NULL").orderBy("target")
+    fitted = checkpoint(by_name.withColumn("id", F.monotonically_increasing_id()))
     keywords = fitted.select(F.explode("keywords")).distinct().limit(MAX_VOCABULARY_SIZE + 1)
     terms = sorted(keywords.toArrow()[0].to_pylist())
     if len(terms) > MAX_VOCABULARY_SIZE:
@@ -90,52 +68,19 @@ def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame
     )
 
 
-def group_families(profiles: TitleProfiles, min_shared: int = 10) -> DataFrame:
-    """Each title's ``family_title`` and ``family_size``.
+def _title_vectors(weights: DataFrame) -> DataFrame:
+    entries = weights.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("entries"))
+    return entries.selectExpr("title", "entries.term_id AS term_ids", "entries.tf AS values")
 
-    A title is linked with every frequent title with which it shares ``min_shared`` keywords. A family is
-    all that links connect, and is named after its member with the most postings.
-    """
-    lists = profiles.keywords.groupBy("title").agg(F.collect_list("term_id").alias("term_ids"))
-    titles = checkpoint(lists.join(profiles.index, "title").withColumnRenamed("class_id", "id"))
-    vectors = titles.withColumn("values", F.array_repeat(F.lit(1), F.size("term_ids")))
-    vectors = vectors.where(F.size("term_ids") >= min_shared)
-    frequent = vectors.where(F.col("n_postings") > profiles.limits.frequent_above)
-    roots = connected_components(spanning_links(vectors.select(*VECTOR), frequent.select(*VECTOR), min_shared))
-
-    members = titles.join(roots.toDF("id", "root"), "id", "left").selectExpr("id", "title", "coalesce(root, id) AS root")
-    members = checkpoint(members)
-    sizes = members.groupBy("root").agg(F.count("*").alias("family_size"))
-    families = checkpoint(members.where("id = root").selectExpr("root", "title AS family_title").join(sizes, "root"))
-    return lookup(members, families, "root", "id").select("title", "family_title", "family_size")
-
-
-def sparse_ml_vector(size: int) -> Column:
-    """``term_ids`` and ``scores`` as an MLlib sparse vector. Only JSON parsing builds one without a Python UDF."""
-    parts = f"named_struct('type', 0, 'size', {size}, 'indices', term_ids, 'values', scores)"
-    return F.from_json(F.expr(f"to_json(named_struct('v', {parts}))"), StructType().add("v", VectorUDT()))["v"]
-
-
-def cluster(profiles: TitleProfiles, clusters: int = 20, max_iterations: int = 30, seed: int = 42) -> DataFrame:
-    """Group titles by k-means on their unit vectors: ``cluster_id`` and ``squared_distance`` to the members' mean."""
-    vectors = checkpoint(
-        profiles.weights.where("score > 0")
-        .groupBy("title")
-        .agg(F.expr("sort_array(collect_list(struct(term_id, score))) AS entries"))
-        .withColumn("length", F.expr("sqrt(aggregate(entries.score, 0D, (squares, score) -> squares + score * score))"))
-        .selectExpr("title", "entries.term_id AS term_ids", "transform(entries.score, x -> x / length) AS scores", "length")
-        .withColumn("features", sparse_ml_vector(len(profiles.vocabulary.terms)))
-    )
-    if vectors.isEmpty():
-        return vectors.selectExpr("title", "0 AS cluster_id", "0.0D AS squared_distance")
-    model = KMeans(k=clusters, maxIter=max_iterations, seed=seed, predictionCol="cluster_id").fit(vectors)
-    assigned = model.transform(vectors)
-
-    # The last assignment moves the means once more, so they are taken from the members.
-    means = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
-    centres = [means[number].toArray().tolist() if number in means else [] for number in range(clusters)]
-    centre = F.get(constant(centres, "array<double>"), "cluster_id")
-    centre_square = F.get(constant([sum(x * x for x in values) for values in centres], "double"), "cluster_id")
-    terms = F.zip_with("term_ids", "scores", lambda term_id, score: score * (score - 2 * F.get(centre, term_id)))
-    distance = F.greatest(F.aggregate(terms, centre_square, lambda a, b: a + b), F.lit(0.0))
-    return assigned.select("title", "cluster_id", distance.alias("squared_distance"))
+
+def _request_vectors(resumes: DataFrame, segmenter: Segmenter, terms: list[str], binary: bool = False) -> DataFrame:
+    counts = count_vectors(segmenter.tokens(resumes, "resume_text", among=terms), "tokens", terms, binary)
+    return one_per_request(counts.select("request_id", "term_ids", "tfs")).toDF(*VECTOR)
+
+
+def _closest_titles(probes: DataFrame, vectors: DataFrame, profiles: TitleProfiles, k: int) -> DataFrame:
+    """``id``, ``ranking``, ``title`` and ``similarity`` of each probe's best frequent titles."""
+    frequent = checkpoint(vectors.join(profiles.numbered_frequent, "title").withColumnRenamed("class_id", "id"))
+    matches = best_matches(probes, frequent, k, profiles.vocabulary.idf)
+    named = lookup(matches, frequent.selectExpr("id AS match_id", "title"), "match_id", "id")
+    return named.selectExpr("id", "ranking", "title", "product AS similarity")

@@ -56,7 +56,8 @@ def count_vectors(rows: DataFrame, tokens: str, terms: Sequence[str], binary: bo
     """Add, without a shuffle, the rising ``term_ids`` of the listed terms in each row and their ``tfs``."""
     if not terms:
         return rows.withColumns({"term_ids": constant([], "int"), "tfs": constant([], "int")})
-    counter = _count_vectorizer(rows.sparkSession, terms).setInputCol("_tokens").setOutputCol("_counts").setBinary(binary)
+    counter = _count_vectorizer(rows.sparkSession, terms)
+    counter.setInputCol("_tokens").setOutputCol("_counts").setBinary(binary)
     counted = counter.transform(rows.withColumn("_tokens", F.coalesce(tokens, constant([], "string"))))
     vector = F.unwrap_udt("_counts")
     parts = {"term_ids": vector["indices"], "tfs": vector["values"].cast("array<int>")}
@@ -147,7 +148,8 @@ def hashed_weights(counts: DataFrame, document: str) -> DataFrame:
     """TF-IDF over hashed buckets, which needs no vocabulary: ``bucket_no``, ``tf`` and ``score`` per document."""
     hashed = checkpoint(add_bucket(counts).groupBy(document, "bucket_no").agg(F.sum("tf").alias("tf")))
     documents = hashed.agg(F.count_distinct(document)).scalar()
-    idf = hashed.groupBy("bucket_no").count().select("bucket_no", inverse_frequency(documents, F.col("count")).alias("idf"))
+    spread = hashed.groupBy("bucket_no").agg(F.count("*").alias("doc_freq"))
+    idf = spread.select("bucket_no", inverse_frequency(documents, F.col("doc_freq")).alias("idf"))
     weighed = hashed.join(F.broadcast(idf), "bucket_no")  # At most HASH_BUCKETS rows of two numbers.
     return weighed.select(document, "bucket_no", "tf", (F.col("tf") * F.col("idf")).alias("score"))
 

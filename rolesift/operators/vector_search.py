@@ -109,7 +109,7 @@ def _against_shared(probes: DataFrame, items: DataFrame, reducer: TileReducer, s
 
 def _against_tiles(probes: DataFrame, items: DataFrame, reducer: TileReducer, schema: str) -> DataFrame:
     if "cell" not in items.columns:
-        probes, items = checkpoint(probes.withColumn("cell", F.lit(0))), items.withColumn("cell", F.lit(0))
+        probes, items = (checkpoint(side.withColumn("cell", F.lit(0))) for side in (probes, items))
 
     def tile_counts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))

@@ -11,10 +11,11 @@ from rolesift.operators.lexicon import merge_words, parse_dictionary_lines
 from rolesift.operators.matching import Matcher
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.segmentation import Segmenter, words_of_postings
-from rolesift.runtime import checkpoint, concurrently, scratch_folder
+from rolesift.runtime import concurrently, scratch_folder
 from rolesift.sources.crawler import restore_deliveries
 from rolesift.sources.data_folder import DataFolder
 from rolesift.sources.dictionaries import restore_dictionaries
+from rolesift.sources.inputs import keep_words
 from rolesift.sources.models import save_bank
 
 
@@ -33,13 +34,17 @@ class Context(DataFolder):
         domain = parse_dictionary_lines(self.table("domain_dict_lines")).where("reason IS NULL")
         return merge_words(self.table("base_lexicon"), domain)
 
+    def domain_segmenter(self) -> Segmenter:
+        """Segments with the domain dictionaries added."""
+        return Segmenter(self.merged_lexicon())
+
     def words(self) -> DataFrame:
         """The complete postings with their ``words``, for queries that read them once."""
         return words_of_postings(self.texts("postings"), self.segmenter)
 
     def kept_words(self) -> DataFrame:
         """The same, segmented once for queries that read them again."""
-        return checkpoint(self.words().select("posting_id", "title", "words"))
+        return keep_words(self.words())
 
     def profiles(self) -> TitleProfiles:
         return TitleProfiles.from_words(self.words())
@@ -50,7 +55,7 @@ class Context(DataFolder):
 
     def bank_matcher(self) -> Matcher:
         """The many-role scorer: the deployed bank, fed with the domain dictionaries added."""
-        return Matcher(*concurrently(self.spark, lambda: Segmenter(self.merged_lexicon()), lambda: self.bank("bank")))
+        return Matcher(*concurrently(self.spark, self.domain_segmenter, lambda: self.bank("bank")))
 
     def model_folder(self, bank: Bank) -> str:
         folder = self.scratch("model")
@@ -64,5 +69,5 @@ class Context(DataFolder):
 
     def export_folder(self, kind: str) -> str:
         folder = self.scratch("exports")
-        restore_deliveries(self.table("posting_files"), folder, kind)
+        restore_deliveries(self.texts("posting_files"), folder, kind)
         return folder

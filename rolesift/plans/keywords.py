@@ -50,7 +50,7 @@ def title_keyword_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_weights_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten strongest weights, read by SQL from the views ``title_weight_maps`` and ``title_weights`` that it leaves."""
+    """Publish the SQL views ``title_weight_maps`` and ``title_weights``, and read the ten strongest weights."""
     publish_views(Context(spark, data_dir).profiles())
     return spark.sql(STRONGEST_WEIGHTS)
 
@@ -66,7 +66,8 @@ def keyword_rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = Context(spark, data_dir).profiles()
     columns = []
     for rank in range(1, profiles.limits.keywords + 1):
-        columns += [f"if(size(keywords) >= {rank}, 1L, NULL) AS rank_{rank}", f"get(keywords, {rank - 1}) AS term_{rank}"]
+        columns.append(f"if(size(keywords) >= {rank}, 1L, NULL) AS rank_{rank}")
+        columns.append(f"get(keywords, {rank - 1}) AS term_{rank}")
     return profiles.lists.selectExpr("title", *columns)
 
 
@@ -88,7 +89,8 @@ def sample_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def spaced_text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of each language and source of ``documents``, whose text has spaces and needs no lexicon."""
     documents = clean(Context(spark, data_dir).texts("documents").select("lang", "source", "text"), "text")
-    words = documents.select(F.concat_ws(":", "lang", "source"), only_words(spaced_tokens("text"))).toDF("title", "words")
+    class_name = F.concat_ws(":", "lang", "source")
+    words = documents.select(class_name.alias("title"), only_words(spaced_tokens("text")).alias("words"))
     return TitleProfiles.from_words(words).keywords.selectExpr("title AS class_name", "term", "score", "ranking")
 
 

@@ -8,7 +8,6 @@ from rolesift.jobs import scoring
 from rolesift.operators import evaluation, matching
 from rolesift.operators.bank import model_slots
 from rolesift.operators.postings import clean
-from rolesift.operators.segmentation import Segmenter
 from rolesift.plans.context import Context
 from rolesift.runtime import concurrently
 from rolesift.sources.models import load_bank
@@ -38,7 +37,8 @@ def match_resumes_to_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved screening model's score for each ready-made vector; null for one that does not fit it."""
     data = Context(spark, data_dir)
-    return matching.score_vectors(data.table("feature_vectors"), load_bank(spark, data.model_folder(data.bank("screen"))))
+    model = data.model_folder(data.bank("screen"))
+    return matching.score_vectors(data.table("feature_vectors"), load_bank(spark, model))
 
 
 def resume_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def role_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_term_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every verdict, of any deployed model, that rolling out the domain dictionaries would change."""
     data = Context(spark, data_dir)
-    bank, base, domain = concurrently(spark, data.bank, lambda: data.segmenter, lambda: Segmenter(data.merged_lexicon()))
+    bank, base, domain = concurrently(spark, data.bank, lambda: data.segmenter, data.domain_segmenter)
     return matching.verdict_changes(data.texts("resumes"), bank, base, domain)
 
 

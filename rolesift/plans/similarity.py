@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.operators import similarity
+from rolesift.operators import similarity, title_groups
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.plans.context import Context
 
@@ -30,9 +30,9 @@ def nearest_frequent_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of one job, grouped through the keywords that they share with frequent titles."""
-    return similarity.group_families(Context(spark, data_dir).profiles())
+    return title_groups.families(Context(spark, data_dir).profiles())
 
 
 def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All titles in at most 20 fields of work, as candidates for new roles."""
-    return similarity.cluster(Context(spark, data_dir).profiles())
+    return title_groups.clusters(Context(spark, data_dir).profiles())

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from rolesift.functions.linear import verdict
 from rolesift.jobs import scoring
-from rolesift.jobs.training import train_bank, train_title, train_titles
+from rolesift.jobs.training import Trained, train_bank, train_title, train_titles
 from rolesift.operators import examples
-from rolesift.operators.bank import Bank, RoleModel
-from rolesift.operators.logistic import count_patterns, fit_one
+from rolesift.operators.bank import Bank
 from rolesift.operators.matching import Matcher
-from rolesift.operators.postings import drop_incomplete, leading_titles
+from rolesift.operators.postings import drop_incomplete
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.plans.context import Context
 from rolesift.runtime import concurrently, local_table
@@ -31,7 +30,8 @@ def title_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every frequent title, its postings and a sample of others, flagged and split into train and test."""
     data = Context(spark, data_dir)
     profiles = data.profiles()
-    return examples.draw_examples(examples.in_pool(drop_incomplete(data.table("postings")), profiles), profiles.frequent)
+    pool = examples.in_pool(drop_incomplete(data.table("postings")), profiles)
+    return examples.draw_examples(pool, profiles.frequent)
 
 
 def encoding_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def encoding_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From CSV postings to the ninth most frequent title's saved classifier, each posting encoded by its own keywords."""
+    """From CSV postings to the ninth most frequent title's saved classifier, under the ``own`` encoding."""
     data = Context(spark, data_dir)
     postings, output = data.scratch("postings-csv"), data.scratch("classifier")
     write_csv(data.texts("postings"), postings, header=True)
@@ -50,41 +50,43 @@ def train_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_frequent_title_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved classifier for every frequent title, encoded as in scoring, with its predictions on its examples."""
     data = Context(spark, data_dir)
-    return train_titles(spark, data.path("postings"), data.path("base_lexicon"), data.scratch("classifiers")).predictions
+    return _train_titles(data, data.scratch("classifiers")).predictions
+
+
+def title_classifier_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent title's wrong and total test predictions, and whether its classifier could be fitted."""
+    data = Context(spark, data_dir)
+    return _train_titles(data, data.scratch("classifiers")).errors
 
 
 def match_resumes_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's at most five frequent titles whose freshly trained classifiers accept it most strongly."""
     data = Context(spark, data_dir)
     lexicon, classifiers = data.path("base_lexicon"), data.scratch("classifiers")
-    train_titles(spark, data.path("postings"), lexicon, classifiers)
+    _train_titles(data, classifiers)
     return scoring.match_titles(spark, data.path("resumes"), lexicon, classifiers, data.scratch("matches"))
 
 
 def title_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each keyword contributes to the most frequent title's classifier; slot 0 is the intercept."""
-    rows = [
-        (model.name, slot_no, term, coefficient)
-        for model, _ in _fit_leading_title(Context(spark, data_dir))
-        for slot_no, (term, coefficient) in enumerate([(None, model.intercept), *zip(model.keywords, model.coefficients)])
-    ]
+    model, _ = examples.fit_leading_title(Context(spark, data_dir).kept_words())
+    slots = [(None, model.intercept), *zip(model.keywords, model.coefficients)] if model else []
+    rows = [(model.name, slot_no, term, coefficient) for slot_no, (term, coefficient) in enumerate(slots)]
     return local_table(spark, rows, "target string, slot_no int, term string, coefficient double")
 
 
 def title_classifier_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objective of the most frequent title's fit, at the start and after each iteration."""
-    rows = [
-        (model.name, iteration, objective)
-        for model, history in _fit_leading_title(Context(spark, data_dir))
-        for iteration, objective in enumerate(history)
-    ]
+    model, history = examples.fit_leading_title(Context(spark, data_dir).kept_words())
+    rows = [(model.name, iteration, objective) for iteration, objective in enumerate(history)]
     return local_table(spark, rows, "target string, iteration int, objective double")
 
 
 def screen_resumes_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict under the most frequent title's classifier, fitted, saved and loaded again."""
     data = Context(spark, data_dir)
-    bank = load_bank(spark, data.model_folder(Bank([model for model, _ in _fit_leading_title(data)])))
+    model, _ = examples.fit_leading_title(data.kept_words())
+    bank = load_bank(spark, data.model_folder(Bank([model] if model else [])))
     requests = Matcher(data.segmenter, bank).requests(data.texts("resumes"), "term_ids")
     return bank.scores(requests, ["request_id", "term_ids"]).select(
         "request_id",
@@ -98,27 +100,22 @@ def screen_resumes_with_fitted_model(spark: SparkSession, data_dir: str) -> Data
 def train_role_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved text model for each role of the bank, with its predictions on all labelled samples."""
     data = Context(spark, data_dir)
-    return train_bank(spark, data.path("role_samples"), data.scratch("bank"), data.bank("bank").names).predictions
+    return _train_bank(data, data.scratch("bank")).predictions
 
 
 def match_resumes_with_trained_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's probabilities and suitable roles under a freshly trained, saved and loaded bank."""
     data = Context(spark, data_dir)
     trained = data.scratch("bank")
-    dictionaries, _ = concurrently(
-        spark, data.dictionary_folder, lambda: train_bank(spark, data.path("role_samples"), trained, data.bank("bank").names)
-    )
+    dictionaries, _ = concurrently(spark, data.dictionary_folder, lambda: _train_bank(data, trained))
     resumes, lexicon = data.path("resumes"), data.path("base_lexicon")
     matches = scoring.match(spark, resumes, lexicon, f"{trained}/model", data.scratch("matches"), dictionaries)
     return matches.drop("candidate_id")
 
 
-def _fit_leading_title(data: Context) -> list[tuple[RoleModel, list[float]]]:
-    """The most frequent title's model, fitted on the whole pool, and its objective history; nothing if there is none."""
-    words = data.kept_words()
-    profiles = TitleProfiles.from_words(words)
-    for target in leading_titles(profiles.frequent, 1):
-        keywords = profiles.keywords_of(target)
-        if fit := fit_one(count_patterns(examples.all_examples(words, profiles, target, keywords))):
-            return [(RoleModel(target, keywords, fit.coefficients, fit.intercept), fit.objective_history)]
-    return []
+def _train_titles(data: Context, output: str) -> Trained:
+    return train_titles(data.spark, data.path("postings"), data.path("base_lexicon"), output)
+
+
+def _train_bank(data: Context, output: str) -> Trained:
+    return train_bank(data.spark, data.path("role_samples"), output, roles=data.bank("bank").names)

@@ -36,7 +36,7 @@ def segment_resumes_with_domain_terms(spark: SparkSession, data_dir: str) -> Dat
     """Each request's tokens with the domain dictionaries added, so that trade terms stay whole."""
     data = Context(spark, data_dir)
     requests = one_per_request(data.table("resumes"))
-    return Segmenter(data.merged_lexicon()).tokens(requests, "resume_text").select("request_id", "tokens")
+    return data.domain_segmenter().tokens(requests, "resume_text").select("request_id", "tokens")
 
 
 def segment_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def unlisted_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_domain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of neighbouring words that behave like one term, as candidates for the domain dictionaries."""
-    return lexicon_mining.compound_candidates(segment_postings(spark, data_dir), Context(spark, data_dir).merged_lexicon())
+    known_terms = Context(spark, data_dir).merged_lexicon()
+    return lexicon_mining.compound_candidates(segment_postings(spark, data_dir), known_terms)
 
 
 def refit_lexicon_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "educati
 FIELDS = list(HEADERS.values())
 EXPORT_SCHEMA = ", ".join(f"`{header}` string" for header in [*HEADERS, "raw_record"])
 
-NO_QUOTE = "￾"  # A code point that Unicode reserves as never being a character.
+NO_QUOTE = "\ufffe"  # A code point that Unicode reserves as never being a character.
 CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
 TSV_OPTIONS = {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE}
 KEEP_MALFORMED = {"columnNameOfCorruptRecord": "raw_record"}

@@ -9,7 +9,7 @@ from rolesift.operators.lexicon import parse_dictionary_lines
 
 
 def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in and below a folder, parsed by ``parse_dictionary_lines``, with their ``source_file``."""
+    """``parse_dictionary_lines`` of all files in and below a folder, with each line's ``source_file``."""
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return parse_dictionary_lines(lines.selectExpr("_metadata.file_path AS source_file", "value AS line_text"))
 

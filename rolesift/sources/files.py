@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,7 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries in a folder; none if it does not exist."""
     storage, location = _open(spark, folder)
-    return [entry.getPath().getName() for entry in storage.listStatus(location)] if storage.exists(location) else []
+    if not storage.exists(location):
+        return []
+    # Joined inside the JVM, because fetching entries one by one is slow for a folder with thousands.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location)))
+    return [path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\0", paths).split("\0") if path]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -38,23 +47,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. It fails if the file exists."""
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file. It fails if the file exists."""
     storage, location = _open(spark, path)
-    stream = storage.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(storage.create(location, False)) as stream:
+        stream.write(json.dumps(value, ensure_ascii=False).encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
     storage, location = _open(spark, path)
     if not storage.exists(location):
         raise FileNotFoundError(path)
-    stream = storage.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(storage.open(location)) as stream:
+        return json.loads(stream.readAllBytes())

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from rolesift.operators.lexicon import merge_words
 from rolesift.operators.recrawls import live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
-from rolesift.runtime import checkpoint
 from rolesift.sources import crawler
 from rolesift.sources.data_folder import SCHEMAS
 from rolesift.sources.dictionaries import read_dictionaries
 from rolesift.sources.flat_files import read_csv
-from rolesift.sources.tables import current_folder, read_table, spread
+from rolesift.sources.tables import current_folder, read_table, scratch_table, spread
 
 POSTING_FORMATS = ("parquet", "csv", "crawler-csv", "crawler-tsv")
 
@@ -55,12 +54,11 @@ def read_words(spark: SparkSession, postings: str, lexicon: str, format: str = "
     return words_of_postings(read_postings(spark, postings, format), load_segmenter(spark, lexicon))
 
 
-def read_kept_words(spark: SparkSession, postings: str, lexicon: str, format: str = "parquet") -> DataFrame:
-    """``posting_id``, ``title`` and ``words``, segmented once for jobs that read them again.
+def keep_words(words: DataFrame) -> DataFrame:
+    """Store ``posting_id``, ``title`` and ``words`` for a job that reads them several times.
 
     Postings without an id, as those of the crawler's exports, get one that holds for this run.
     """
-    words = read_words(spark, postings, lexicon, format)
     if "posting_id" not in words.columns:
         words = words.withColumn("posting_id", F.monotonically_increasing_id())
-    return checkpoint(words.select("posting_id", "title", "words"))
+    return scratch_table(words.select("posting_id", "title", "words"))

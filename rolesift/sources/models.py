@@ -5,7 +5,6 @@ A model is stored together with its ordered keywords, so that scoring cannot dri
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -33,13 +32,13 @@ def save_bank(spark: SparkSession, bank: Bank, path: str, replace: bool = False)
     ensure_vacant(spark, path, replace)
     with new_version(spark, path) as root:
         for model, folder in zip(bank.models, _write_manifest(spark, root, bank.names)):
-            files.write_text(spark, f"{folder}/{MODEL}", json.dumps(vars(model), ensure_ascii=False))
+            files.write_json(spark, f"{folder}/{MODEL}", vars(model))
 
 
 def load_bank(spark: SparkSession, path: str) -> Bank:
     """Load a bank in the order of its manifest. It fails if a listed model is missing."""
     folders = _role_folders(spark, path).values()
-    return Bank([RoleModel(**json.loads(files.read_text(spark, f"{folder}/{MODEL}"))) for folder in folders])
+    return Bank([RoleModel(**files.read_json(spark, f"{folder}/{MODEL}")) for folder in folders])
 
 
 def save_mllib_bank(spark: SparkSession, models: Mapping[str, PipelineModel], path: str, replace: bool = False) -> None:
@@ -57,7 +56,8 @@ def load_mllib_bank(spark: SparkSession, path: str, roles: Sequence[str] | None
     stand in single quotes.
     """
     folders = _role_folders(spark, path, roles)
-    return dict(zip(folders, concurrently(spark, *(partial(PipelineModel.load, folder) for folder in folders.values()))))
+    loads = [partial(PipelineModel.load, folder) for folder in folders.values()]
+    return dict(zip(folders, concurrently(spark, *loads)))
 
 
 def load_mllib_classifier(path: str, name: str, keywords: Sequence[str]) -> RoleModel:
@@ -70,7 +70,7 @@ def load_mllib_classifier(path: str, name: str, keywords: Sequence[str]) -> Role
 
 def _write_manifest(spark: SparkSession, root: str, roles: Sequence[str]) -> list[str]:
     entries = [{"role": role, "folder": f"role-{place:03d}"} for place, role in enumerate(roles)]
-    files.write_text(spark, f"{root}/{MANIFEST}", json.dumps(entries, ensure_ascii=False, indent=2))
+    files.write_json(spark, f"{root}/{MANIFEST}", entries)
     return [f"{root}/{entry['folder']}" for entry in entries]
 
 
@@ -78,7 +78,7 @@ def _role_folders(spark: SparkSession, path: str, roles: Sequence[str] | None =
     root = current_folder(spark, path)
     present = set(files.list_names(spark, root))
     if roles is None:
-        names = {entry["role"]: entry["folder"] for entry in json.loads(files.read_text(spark, f"{root}/{MANIFEST}"))}
+        names = {entry["role"]: entry["folder"] for entry in files.read_json(spark, f"{root}/{MANIFEST}")}
     else:
         names = {role: f"'{role}'" if f"'{role}'" in present else role for role in roles}
     if missing := [role for role, name in names.items() if name not in present]:

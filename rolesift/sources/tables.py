@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rolesift.runtime import scratch_folder
 from rolesift.sources import files
 
 MARKER = "_COMMITTED"
@@ -58,7 +59,7 @@ def new_version(spark: SparkSession, path: str, number: int | None = None, whole
         number = latest.number + 1 if latest else 0
     folder = f"{path}/v{number:010d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex[:8]}"
     yield folder
-    files.write_text(spark, f"{folder}/{MARKER}", "")
+    files.write_json(spark, f"{folder}/{MARKER}", {"application": spark.sparkContext.applicationId})
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
@@ -67,6 +68,11 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``runtime.checkpoint`` for rows as large as the input: Parquet keeps token lists in a fifth of the space."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as read back."""
     with new_version(rows.sparkSession, path) as folder:

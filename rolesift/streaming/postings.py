@@ -41,7 +41,9 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return _records(spark, output).where("status != 'accepted'").withColumnRenamed("status", "reason")
 
 
-def count_arriving_words(postings: DataFrame, segmenter: Segmenter, output: str, every: str | None = None) -> StreamingQuery:
+def count_arriving_words(
+    postings: DataFrame, segmenter: Segmenter, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the counts of all words per title current, so that a word that starts out rare later counts in full."""
     table = _word_counts(output)
 
@@ -52,7 +54,7 @@ def count_arriving_words(postings: DataFrame, segmenter: Segmenter, output: str,
 
 
 def publish_keywords(spark: SparkSession, output: str, limits: Limits = Limits()) -> DataFrame:
-    """Write the keywords of all postings counted so far as the table ``<output>/keywords``. The stream may be running."""
+    """Write the keywords of all postings counted so far to ``<output>/keywords``, even while the stream runs."""
     keywords = TitleProfiles(checkpoint(_word_counts(output).read(spark)), limits).keywords
     return write_table(keywords.select("title", "term", "tf", "score", "ranking"), f"{output}/keywords")
 

@@ -74,4 +74,5 @@ def _candidates(output: str) -> RunningTable:
 
 
 def _answers(resumes: DataFrame, matcher: Matcher) -> DataFrame:
-    return matcher.add_margins(resumes).select("request_id", "candidate_id", "received_at", matcher.bank.matched_roles())
+    scored = matcher.add_margins(resumes)
+    return scored.select("request_id", "candidate_id", "received_at", matcher.bank.matched_roles())

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rolesift.sources.tables import Version, new_version, versions
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAM_DEFAULTS = {
+    # Rows may be any amount late, so state never expires and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark would otherwise start a task for every file of a batch, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 FOLD_EVERY = 16
 
@@ -22,11 +25,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     """Start a stream that keeps its progress in ``<output>/progress``.
 
     With ``every``, such as ``"1 minute"``, it runs until stopped. Without, it stops when it has caught up.
-    Rows may be any amount late, so state is never expired. It therefore lives in RocksDB rather than on
-    the heap, unless the session has made its own choice.
+    ``STREAM_DEFAULTS`` apply to this stream alone, and only where the session has made no choice of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {name: value for name, value in ON_DISK_STATE.items() if spark.conf.get(name, None) is None}
+    defaults = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
     for name, value in defaults.items():
         spark.conf.set(name, value)
     try:

@@ -1,4 +1,4 @@
-"""Input tables for tests. All adverts, résumés, files and models here are made up, and many are corrupted on purpose."""
+"""Input tables for tests. All adverts, résumés, files and models are made up, many corrupted on purpose."""
 
 from __future__ import annotations
 
@@ -127,7 +127,12 @@ def _resumes(chance: random.Random) -> list[tuple]:
     texts = [_text(chance, chance.choice(list(FIELDS)), chance.randint(1, 25)) for _ in range(150)]
     texts += [None, "", " \n", texts[0], WORDS[0] + WORDS[1] + "，" + WORDS[2], _text(chance, "testing", 5000)]
     rows = [
-        (request_id, chance.choice([None, 1, chance.randrange(200)]), START + timedelta(hours=4 * chance.randrange(20)), text)
+        (
+            request_id,
+            chance.choice([None, 1, chance.randrange(200)]),
+            START + timedelta(hours=4 * chance.randrange(20)),
+            text,
+        )
         for request_id, text in enumerate(texts)
     ]
     rows += [rows[3]] * 60 + rows[:5]
@@ -137,7 +142,9 @@ def _resumes(chance: random.Random) -> list[tuple]:
 def _samples(chance: random.Random) -> list[tuple]:
     fields = chance.choices(list(FIELDS), k=900)
     rows = [(field if chance.random() < 0.97 else "selling", _tokens(chance, field, 20)) for field in fields]
-    rows += [(None, WORDS[:5]), ("backend", None), ("backend", []), ("testing", [None, "", WORDS[50]]), ("lonely", [""])]
+    rows += [
+        (None, WORDS[:5]), ("backend", None), ("backend", []), ("testing", [None, "", WORDS[50]]), ("lonely", [""])
+    ]
     return [(sample_id, *row) for sample_id, row in enumerate(rows, -20)]
 
 
@@ -175,6 +182,10 @@ def role_models() -> list[tuple]:
 
 
 def _documents(chance: random.Random) -> list[tuple]:
-    words = ["the", "The", "l'été", "x2", "²", "straße", "a-b", "𠯄"] + [f"w{chr(97 + n % 26) * (1 + n // 26)}" for n in range(50)]
+    words = ["the", "The", "l'été", "x2", "²", "straße", "a-b", "𠯄"] + [
+        f"w{chr(97 + n % 26) * (1 + n // 26)}" for n in range(50)
+    ]
     rows = [(" ".join(chance.choices(words, k=12)), chance.choice("ab"), chance.choice("pqrstuvw")) for _ in range(120)]
-    return [(doc_id, *row) for doc_id, row in enumerate([*rows, (None, "a", "p"), ("the", "", "p"), ("x 42", "c", "p")])]
+    return [
+        (doc_id, *row) for doc_id, row in enumerate([*rows, (None, "a", "p"), ("the", "", "p"), ("x 42", "c", "p")])
+    ]

@@ -37,7 +37,8 @@ def test_similar_postings_are_nearly_the_best(spark, tables):
     idf = tables.mapping("title_vocabulary", "term", "idf")
     requests = tables.mapping("segment_resumes", "request_id", "tokens")
     postings = tables.mapping("posting_words", "posting_id", "words")
-    posting_vectors, places = brute_force.unit_matrix(list(postings.values()), idf), {key: n for n, key in enumerate(postings)}
+    posting_vectors = brute_force.unit_matrix(list(postings.values()), idf)
+    places = {key: n for n, key in enumerate(postings)}
     result = similarity.approx_postings_for_resumes(spark, tables.folder).orderBy("ranking").toPandas()
     found, shares = dict(list(result.groupby("request_id"))), []
     assert not result.duplicated(["request_id", "posting_id"]).any() and (result.similarity > 0).all()
@@ -54,7 +55,8 @@ def test_similar_postings_are_nearly_the_best(spark, tables):
 
 
 def test_title_clusters(spark, tables):
-    weights = tables.table("unit_title_weights").to_pandas().pivot(index="title", columns="term", values="weight").fillna(0)
+    weights = tables.table("unit_title_weights").to_pandas()
+    weights = weights.pivot(index="title", columns="term", values="weight").fillna(0)
     result = similarity.cluster_titles(spark, tables.folder).toPandas().set_index("title").sort_index()
     assert list(result.index) == list(weights.index) and result.cluster_id.between(0, 19).all()
     vectors, means = weights.to_numpy(), weights.groupby(result.cluster_id).mean()
@@ -71,7 +73,11 @@ def test_joining_unlisted_words_keeps_the_text_and_leaves_fewer_stray_letters(sp
 
     def stray_letters(token_lists) -> int:
         uses = Counter(token for tokens in token_lists for token in tokens)
-        return sum(n for token, n in uses.items() if len(token) == 1 and "\u4e00" <= token <= "\u9fff" and token not in listed)
+        return sum(
+            n for token, n in uses.items() if len(token) == 1 and "\u4e00" <= token <= "\u9fff" and token not in listed
+        )
 
-    assert {key: "".join(tokens) for key, tokens in result.items()} == tables.mapping("clean_postings", "posting_id", "description")
+    assert {key: "".join(tokens) for key, tokens in result.items()} == tables.mapping(
+        "clean_postings", "posting_id", "description"
+    )
     assert stray_letters(result.values()) <= stray_letters(row["tokens"] for row in tables.rows("segment_postings")) / 2

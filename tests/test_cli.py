@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rolesift import cli
 from rolesift.sources.tables import read_table
-from tests.made_up import CSV_HEADER
+from tests.made_up import CSV_HEADER, FIELDS
 from tests.support import assert_same, tuples
 
 
 def run(command: str, **options) -> None:
-    cli.main([command, *(word for name, value in options.items() for word in ("--" + name.replace("_", "-"), str(value)))])
+    cli.main(
+        [command, *(word for name, value in options.items() for word in ("--" + name.replace("_", "-"), str(value)))]
+    )
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -22,9 +26,12 @@ def test_every_command_explains_itself(command, capsys):
 def test_from_a_crawler_export_to_verdicts(spark, tmp_path):
     # A made-up export, dictionary and pair of résumés.
     adverts = ["产品经理,3y,[产品需求分析", "后端开发,1y,[Java数据库开发"] * 120
-    (tmp_path / "postings.csv").write_text("\n".join([CSV_HEADER, *(f"{n},{advert}" for n, advert in enumerate(adverts))]))
+    (tmp_path / "postings.csv").write_text(
+        "\n".join([CSV_HEADER, *(f"{n},{advert}" for n, advert in enumerate(adverts))])
+    )
     (tmp_path / "terms.dict").write_text("数据库 \t 9\n")
-    spark.createDataFrame([(word, 9) for word in "产品 需求 分析 开发".split()], "word string, freq bigint").write.parquet(f"{tmp_path}/base")
+    words = [(word, 9) for word in ("产品", "需求", "分析", "开发")]
+    spark.createDataFrame(words, "word string, freq bigint").write.parquet(f"{tmp_path}/base")
     resumes = spark.createDataFrame([(1, "我做产品需求分析"), (2, "我做Java数据库开发")], "request_id bigint, resume_text string")
     resumes.write.parquet(f"{tmp_path}/resumes")
     lexicon, trained = tmp_path / "lexicon", tmp_path / "trained"
@@ -45,6 +52,13 @@ def test_vectors_are_scored_with_deployed_models(spark, awkward, tmp_path):
     assert_same(read_table(spark, f"{tmp_path}/out"), awkward.table("score_feature_vectors"))
 
 
+def test_one_text_can_be_tried(spark, awkward, tmp_path, capsys):
+    run("deploy-models", role_models=awkward.path("role_models"), model=tmp_path, kind="bank")
+    run("try-text", text="，".join(FIELDS["backend"][:3]), lexicon=awkward.path("base_lexicon"), model=tmp_path)
+    verdicts = re.findall(r"(\w+)\|.*\| *((?:not )?suitable)\|", capsys.readouterr().out)
+    assert [role for role, verdict in verdicts if verdict == "suitable"] == ["backend"] and len(verdicts) == 4
+
+
 def test_a_named_query_is_stored(spark, awkward, tmp_path):
     run("query", name="index_titles", data=awkward.folder, output=tmp_path)
     assert_same(read_table(spark, str(tmp_path)), awkward.table("index_titles"))

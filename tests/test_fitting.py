@@ -88,7 +88,8 @@ def test_negatives_are_uniform_in_number_and_come_from_all_titles(pool, no_broad
     shares = small.groupby("target").flag.agg(lambda flags: (flags == 0).sum() / flags.sum())
     assert shares.between(0, 1, inclusive="right").all() and shares.mean() == pytest.approx(0.5, abs=0.08)
     assert (small[small.flag == 0].title == "0").mean() == pytest.approx(1 / 3, abs=0.03)
-    assert list(drawn.flag) == list(drawn.title == drawn.target) and not drawn.duplicated(["target", "posting_id"]).any()
+    assert list(drawn.flag) == list(drawn.title == drawn.target)
+    assert not drawn.duplicated(["target", "posting_id"]).any()
 
 
 @pytest.mark.parametrize("others", [0, 2])

@@ -38,7 +38,9 @@ def test_loading_exports_again_adds_no_rows_and_keeps_the_reasons(spark, awkward
         ingest.load_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same(read_table(spark, f"{tmp_path}/out/postings"), awkward.table("ingest_posting_csv"))
     rejected = read_table(spark, f"{tmp_path}/out/quarantine").collect()
-    expected = [row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"]
+    expected = [
+        row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"
+    ]
     assert Counter(row.reason for row in rejected) == Counter(expected)
     assert "5,a,b,c,d" in {row.raw_record for row in rejected}
 
@@ -66,12 +68,16 @@ def test_refreshing_in_steps_equals_a_full_build_and_a_repeat_changes_nothing(sp
     for half in (0, 1, 0):
         refreshed = keywords.refresh_keywords(spark, recrawl_halves[half], state)
     assert all(row.ranking == row.previous_ranking for row in refreshed.collect())
-    assert_same(keywords.stored_keywords(spark, state), awkward.table("refresh_title_keywords").drop_columns("previous_ranking"))
+    assert_same(
+        keywords.stored_keywords(spark, state), awkward.table("refresh_title_keywords").drop_columns("previous_ranking")
+    )
 
 
 def test_keywords_can_be_built_from_csv(spark, awkward, tmp_path):
     write_csv(spark.read.parquet(awkward.path("postings")), f"{tmp_path}/csv", header=True)
-    built = keywords.build_keywords(spark, f"{tmp_path}/csv", awkward.path("base_lexicon"), f"{tmp_path}/out", format="csv")
+    built = keywords.build_keywords(
+        spark, f"{tmp_path}/csv", awkward.path("base_lexicon"), f"{tmp_path}/out", format="csv"
+    )
     assert_same(built, awkward.table("build_title_keywords"))
 
 
@@ -133,10 +139,16 @@ def test_resumes_are_matched_with_the_strongest_title_classifiers(spark, awkward
     models = [training.load_classifier(spark, classifiers, row["title"]) for row in awkward.rows("frequent_titles")]
     expected = {}
     for request, tokens in awkward.mapping("segment_resumes", "request_id", "tokens").items():
-        margins = {m.name: m.intercept + sum(gain for word, gain in m.gains().items() if word in tokens) for m in models}
+        margins = {
+            m.name: m.intercept + sum(gain for word, gain in m.gains().items() if word in tokens) for m in models
+        }
         accepted = sorted((name for name in margins if margins[name] > 0), key=lambda name: -margins[name])
-        expected |= {(request, rank, name): brute_force.sigmoid(margins[name]) for rank, name in enumerate(accepted[:2], 1)}
-    rows = scoring.match_titles(spark, awkward.path("resumes"), awkward.path("base_lexicon"), classifiers, str(tmp_path), 2)
+        expected |= {
+            (request, rank, name): brute_force.sigmoid(margins[name]) for rank, name in enumerate(accepted[:2], 1)
+        }
+    rows = scoring.match_titles(
+        spark, awkward.path("resumes"), awkward.path("base_lexicon"), classifiers, str(tmp_path), 2
+    )
     assert {row[:3]: row.probability for row in rows.collect()} == pytest.approx(expected)
 
 
@@ -157,7 +169,8 @@ def test_a_bank_learns_nothing_from_its_test_rows(spark, awkward, tmp_path):
 @pytest.fixture(scope="module")
 def role_tokens(spark, awkward):
     """Clean labelled token lists, for fitting models the way another team would."""
-    return spark.read.parquet(awkward.path("role_samples")).where("size(tokens) = 20").withColumnRenamed("tokens", "token")
+    samples = spark.read.parquet(awkward.path("role_samples"))
+    return samples.where("size(tokens) = 20").withColumnRenamed("tokens", "token")
 
 
 def test_supplied_models_of_any_make_score_as_they_do_alone(spark, awkward, tmp_path, role_tokens):
@@ -172,7 +185,10 @@ def test_supplied_models_of_any_make_score_as_they_do_alone(spark, awkward, tmp_
         for role, steps in stages.items()
     }
     tokens = spark.createDataFrame(awkward.table("segment_resumes_with_domain_terms")).toDF("request_id", "token")
-    accepted = {role: {row[0] for row in model.transform(tokens).where("prediction = 1").collect()} for role, model in models.items()}
+    accepted = {
+        role: {row[0] for row in model.transform(tokens).where("prediction = 1").collect()}
+        for role, model in models.items()
+    }
     expected = {row[0]: [role for role in models if row[0] in accepted[role]] for row in tokens.collect()}
 
     restore_dictionaries(spark.read.parquet(awkward.path("domain_dict_lines")), f"{tmp_path}/dictionaries")
@@ -197,10 +213,14 @@ def test_an_imported_mllib_classifier_gives_its_own_probabilities(spark, awkward
     labelled = encoder.transform(role_tokens).withColumn("label", F.expr("int(role_name = 'product')"))
     classifier = LogisticRegression(regParam=0.3, elasticNetParam=0.01).fit(labelled)
     classifier.save(f"{tmp_path}/mllib")
-    expected = classifier.transform(encoder.transform(spark.createDataFrame(awkward.table("segment_resumes")).toDF("id", "token")))
+    expected = classifier.transform(
+        encoder.transform(spark.createDataFrame(awkward.table("segment_resumes")).toDF("id", "token"))
+    )
 
     scoring.import_classifier(spark, f"{tmp_path}/mllib", "product", slots, f"{tmp_path}/model")
-    verdicts = scoring.screen(spark, awkward.path("resumes"), awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out")
+    verdicts = scoring.screen(
+        spark, awkward.path("resumes"), awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out"
+    )
     assert dict(verdicts["request_id", "probability"].collect()) == pytest.approx(
         {row.id: row.probability[1] for row in expected.collect()}
     )

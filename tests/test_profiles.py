@@ -74,7 +74,9 @@ def test_weights_and_class_numbers_equal_those_of_mllib(words, profiles):
 
 def test_features_are_padded_and_titles_without_keywords_drop_out(words, profiles):
     features = dict(encode(words, profiles.lists, 4)["posting_id", "features"].collect())
-    assert features == {0: [1, 0, 1, 0], 1: [1, 1, 0, 0], 2: [0, 1, 1, 0], 3: [1, 1, 1, 0], 4: [1, 0, 0, 0], 5: [1, 1, 1, 0]}
+    assert features == {
+        0: [1, 0, 1, 0], 1: [1, 1, 0, 0], 2: [0, 1, 1, 0], 3: [1, 1, 1, 0], 4: [1, 0, 0, 0], 5: [1, 1, 1, 0]
+    }
 
 
 def test_views_can_be_published_again(spark, profiles):

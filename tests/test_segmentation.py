@@ -22,7 +22,9 @@ ALPHABET = "甲乙𠯄a1+\n"
 
 
 def cut(texts: list[str], lexicon: dict[str, int]) -> list[list[str]]:
-    trie = word_lattice.build_trie(pa.array(lexicon, pa.string()), np.array(list(lexicon.values())), sum(lexicon.values()))
+    trie = word_lattice.build_trie(
+        pa.array(lexicon, pa.string()), np.array(list(lexicon.values())), sum(lexicon.values())
+    )
     return word_lattice.best_cuts(pa.array(["skipped", *texts], pa.string())[1:], trie).to_pylist()
 
 
@@ -70,9 +72,12 @@ def test_long_texts_and_long_chains_of_overlaps_are_cut_whole():
 
 def test_both_forms_of_the_word_filter_agree(spark):
     kept = ["Java", "对", "？", "=", "`", "~", "\t", "\n", "\xa0", "🚀"]
-    texts = spark.createDataFrame([(text,) for text in [*kept, *BLOCKED_CHARACTERS, "C++", "3D", " ", "", None]], "text string")
+    texts = spark.createDataFrame(
+        [(text,) for text in [*kept, *BLOCKED_CHARACTERS, "C++", "3D", " ", "", None]], "text string"
+    )
     segmenter = Segmenter(lexicon_table(spark, LEXICON))
-    rows = segmenter.words(segmenter.tokens(texts, "text"), "text").withColumn("filtered", only_words("tokens")).collect()
+    rows = segmenter.words(segmenter.tokens(texts, "text"), "text")
+    rows = rows.withColumn("filtered", only_words("tokens")).collect()
     assert len(set(BLOCKED_CHARACTERS)) == 52
     assert [word for row in rows for word in row.words] == [word for row in rows for word in row.filtered] == kept
 

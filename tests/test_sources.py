@@ -26,7 +26,10 @@ def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]
     """A made-up export with broken records, and the records that it holds."""
     pieces = ["a", "岗", " ", "#", "\\", "\\N", '"', ",", "🚀"] + (["\n", "\r\n", "\t"] if kind == "csv" else [])
     records = [
-        ["".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 3, 4, 4]))) for _ in range(chance.choice([2, 4, 4, 5]))]
+        [
+            "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 3, 4, 4])))
+            for _ in range(chance.choice([2, 4, 4, 5]))
+        ]
         for _ in range(chance.randrange(6))
     ]
     text = chance.choice(["", "\ufeff"])
@@ -43,7 +46,9 @@ def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]
 def test_exports_are_read_and_audited_as_they_were_written(spark, tmp_path, kind):
     chance = random.Random(5)
     exports = [random_export(chance, kind) for _ in range(300)]
-    deliveries = spark.createDataFrame([(n, f"x.{kind}", text) for n, (text, _) in enumerate(exports)], SCHEMAS["posting_files"])
+    deliveries = spark.createDataFrame(
+        [(n, f"x.{kind}", text) for n, (text, _) in enumerate(exports)], SCHEMAS["posting_files"]
+    )
     written = [
         (file_id, "malformed" if len(record) != 4 else "accepted" if all(record) else "incomplete", record)
         for file_id, (_, records) in enumerate(exports)
@@ -69,14 +74,17 @@ def test_a_malformed_record_is_recognised_whichever_columns_are_read(spark, tmp_
     text = ",岗位名,经验与学历,工作描述\n1,a,b,c\n2,a,b,c,d\n3,a,b\n,,,\n"
     (tmp_path / f"1.{kind}").write_text(text if kind == "csv" else text.replace(",", "\t"))
     records = crawler.read_records(spark, str(tmp_path), kind)
-    assert [records.where(F.col("status") == status).count() for status in ("accepted", "malformed", "incomplete")] == [1, 2, 1]
+    statuses = "accepted", "malformed", "incomplete"
+    assert [records.where(F.col("status") == status).count() for status in statuses] == [1, 2, 1]
 
 
 @pytest.mark.parametrize("header", [True, False])
 def test_csv_keeps_every_value(spark, tmp_path, header):
     chance = random.Random(6)
     pieces = ["a", " ", "\t", ",", '"', "'", "\\", "\\N", "\r", "\n", "#", "\ufeff", "\xa0", "🚀", "null"]
-    values = [None, ""] * 20 + ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(900)] + ["长" * 50_000]
+    values = [None, ""] * 20 + ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(900)] + [
+        "长" * 50_000
+    ]
     moment = datetime(2025, 6, 30, 23, 59, 59, 999_999, UTC)
     rows = [(key, value, moment, chance.choice(values)) for key, value in enumerate(values)]
     table = spark.createDataFrame(rows, "id bigint, first string, at timestamp, last string")

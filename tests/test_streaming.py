@@ -14,7 +14,7 @@ from rolesift.sources import crawler
 from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.tables import read_table
 from rolesift.streaming.postings import read_quarantine
-from rolesift.streaming.sinks import ON_DISK_STATE, RunningTable
+from rolesift.streaming.sinks import STREAM_DEFAULTS, RunningTable
 from tests.support import assert_same, tuples
 
 
@@ -53,7 +53,7 @@ def test_resume_streams_resume(spark, awkward, tmp_path, result, kind, query):
         forget_last_commit(tmp_path / "out")
         table = watch.watch_resumes(spark, *paths, result, dictionaries).toArrow()
     assert_same(table, awkward.table(query))
-    assert [spark.conf.get(name, None) for name in ON_DISK_STATE] == [None, None]
+    assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
 
 
 def test_word_counts_resume(spark, awkward, tmp_path):
@@ -71,12 +71,16 @@ def test_exports_are_loaded_once_across_restarts(spark, awkward, tmp_path):
         loaded = watch.watch_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
         table = loaded.select(crawler.restored_file_id(), *crawler.FIELDS).toArrow()
     assert_same(table, awkward.table("stream_ingest_posting_files"))
-    rejected = [row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"]
+    rejected = [
+        row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"
+    ]
     assert sorted(row.reason for row in read_quarantine(spark, f"{tmp_path}/out").collect()) == sorted(rejected)
 
 
 def test_a_running_table_folds_its_changes_and_ignores_replays(spark, tmp_path):
-    table = RunningTable(str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    table = RunningTable(
+        str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2
+    )
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
         table.merge(spark.range(2).selectExpr("id", "1L AS n"), batch_id)
         assert tuples(table.read(spark)) == [(0, batch_id + 1), (1, batch_id + 1)]

@@ -32,7 +32,9 @@ def check_predictions(rows: pd.DataFrame, inputs: np.ndarray) -> None:
         assert rows.probability.isna().all() and rows.prediction.isna().all()
         return
     coefficients, intercept = brute_force.minimiser(inputs[train], rows.flag.to_numpy()[train])
-    assert rows.probability.to_numpy() == pytest.approx(brute_force.sigmoid(inputs @ coefficients + intercept), rel=1e-3)
+    assert rows.probability.to_numpy() == pytest.approx(
+        brute_force.sigmoid(inputs @ coefficients + intercept), rel=1e-3
+    )
     assert list(rows.prediction) == list(rows.probability > 0.5)
 
 
@@ -66,7 +68,16 @@ def test_every_frequent_title_is_fitted_on_its_keywords(spark, tables):
     keywords = tables.mapping("title_keyword_profiles", "title", "keywords")
     words = tables.mapping("posting_words", "posting_id", "words")
     for target, rows in examples.groupby("target"):
-        check_predictions(rows, np.array([brute_force.bits(words.get(key), keywords[target]) for key in rows.posting_id]))
+        check_predictions(
+            rows, np.array([brute_force.bits(words.get(key), keywords[target]) for key in rows.posting_id])
+        )
+
+
+def test_errors_count_the_test_rows_of_each_classifier(spark, awkward):
+    tested = training.train_frequent_title_classifiers(spark, awkward.folder).where("split_name = 'test'").toPandas()
+    assert sorted(training.title_classifier_errors(spark, awkward.folder).collect()) == [
+        (target, True, (rows.prediction != rows.flag).sum(), len(rows)) for target, rows in tested.groupby("target")
+    ]
 
 
 def test_coefficients_are_the_minimiser(spark, tables):
@@ -84,7 +95,9 @@ def test_the_objective_falls_from_the_entropy_to_the_minimum(spark, tables):
     assert list(history.iteration) == list(range(len(history))) and len(history) <= 101
     assert history.objective.is_monotonic_decreasing
     assert history.objective.iloc[0] == pytest.approx(-share * math.log(share) - (1 - share) * math.log(1 - share))
-    assert history.objective.iloc[-1] == pytest.approx(brute_force.objective(inputs, flags, *brute_force.minimiser(inputs, flags)))
+    assert history.objective.iloc[-1] == pytest.approx(
+        brute_force.objective(inputs, flags, *brute_force.minimiser(inputs, flags))
+    )
 
 
 def test_a_fitted_model_screens_resumes(spark, tables):
@@ -95,7 +108,9 @@ def test_a_fitted_model_screens_resumes(spark, tables):
     present = np.array([brute_force.bits(tokens[key], keywords) for key in rows.request_id])
     assert sorted(rows.request_id) == sorted(tokens) and set(rows.target) == {target}
     assert list(rows.n_present) == list(present.sum(axis=1))
-    assert rows.probability.to_numpy() == pytest.approx(brute_force.sigmoid(present @ coefficients + intercept), rel=1e-3)
+    assert rows.probability.to_numpy() == pytest.approx(
+        brute_force.sigmoid(present @ coefficients + intercept), rel=1e-3
+    )
     assert list(rows.verdict) == ["suitable" if value > 0.5 else "not suitable" for value in rows.probability]
 
 
@@ -115,16 +130,22 @@ def test_cross_validation_matches_refitting_every_fold(spark, tables):
         for row in rows.itertuples():
             margins = np.empty(len(samples))
             for fold in range(3):
-                coefficients, intercept = brute_force.minimiser(inputs[folds != fold], flags[folds != fold], row.penalty)
+                coefficients, intercept = brute_force.minimiser(
+                    inputs[folds != fold], flags[folds != fold], row.penalty
+                )
                 margins[folds == fold] = inputs[folds == fold] @ coefficients + intercept
             assert row.log_loss == pytest.approx(np.mean(np.logaddexp(0, margins) - flags * margins), rel=1e-4)
         assert list(rows.sort_values(["log_loss", "penalty"], ascending=[True, False]).is_best) == [True, False, False]
 
 
 def test_the_role_bank_does_well_on_held_out_samples(spark, tables):
-    labels = {key: role for key, role in tables.mapping("role_samples", "sample_id", "role_name").items() if role is not None}
+    labels = {
+        key: role for key, role in tables.mapping("role_samples", "sample_id", "role_name").items() if role is not None
+    }
     result = training.train_role_bank(spark, tables.folder).toPandas()
-    assert set(result.role_name) == {row["role_name"] for row in tables.rows("role_models") if row["model_kind"] == "bank"}
+    assert set(result.role_name) == {
+        row["role_name"] for row in tables.rows("role_models") if row["model_kind"] == "bank"
+    }
     assert (result.groupby("sample_id").split_name.nunique() == 1).all()
     judged = 0
     for role, rows in result.groupby("role_name"):
@@ -143,7 +164,9 @@ def test_the_role_bank_does_well_on_held_out_samples(spark, tables):
 
 
 def test_a_trained_bank_agrees_with_the_deployed_one(spark, tables):
-    models = sorted((row["role_order"], row["role_name"]) for row in tables.rows("role_models") if row["model_kind"] == "bank")
+    models = sorted(
+        (row["role_order"], row["role_name"]) for row in tables.rows("role_models") if row["model_kind"] == "bank"
+    )
     roles = [name for _, name in models]
     deployed = tables.mapping("match_resumes_to_roles", "request_id", "matched_roles")
     texts = tables.mapping("requests", "request_id", "resume_text")
@@ -151,7 +174,9 @@ def test_a_trained_bank_agrees_with_the_deployed_one(spark, tables):
     assert sorted(row.request_id for row in rows) == sorted(deployed)
     by_text = {}
     for row in rows:
-        assert row.matched_roles == [role for role, value in zip(roles, row.probabilities, strict=True) if (value or 0) > 0.5]
+        assert row.matched_roles == [
+            role for role, value in zip(roles, row.probabilities, strict=True) if (value or 0) > 0.5
+        ]
         assert by_text.setdefault(texts[row.request_id] or "", row.probabilities) == row.probabilities
     for place, role in enumerate(roles):
         inside = [row.probabilities[place] for row in rows if role in deployed[row.request_id]]

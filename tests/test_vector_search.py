@@ -48,7 +48,9 @@ def test_spanning_links_connect_what_all_pairs_connect(spark, small_blocks):
     sets = (np.random.default_rng(2).random((150, 40)) < 0.1).astype(int)
     pairs = [(int(a), int(b)) for a, b in zip(*np.nonzero(sets @ sets[:60].T >= 3))]
     roots = connected_components(spanning_links(vectors(spark, sets), vectors(spark, sets[:60]), 3))
-    assert sorted(roots.collect()) == sorted(pair for pair in brute_force.lowest_connected(pairs).items() if pair[0] != pair[1])
+    assert sorted(roots.collect()) == sorted(
+        pair for pair in brute_force.lowest_connected(pairs).items() if pair[0] != pair[1]
+    )
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -63,7 +65,9 @@ def test_cluster_pruning_is_nearly_exact_when_a_third_of_the_items_are_copies(sp
     items, probes = topical(1, 3000), topical(2, 100)
     items[::3], probes[0], probes[1], items[1] = items[0], items[0], 0, 0
     idf = np.linspace(0, 2, 60)
-    unit = [side * idf / np.maximum(np.linalg.norm(side * idf, axis=1, keepdims=True), 1e-9) for side in (probes, items)]
+    unit = [
+        side * idf / np.maximum(np.linalg.norm(side * idf, axis=1, keepdims=True), 1e-9) for side in (probes, items)
+    ]
     cosines = unit[0] @ unit[1].T
 
     matches = approximate_matches(vectors(spark, probes), vectors(spark, items), 10, list(idf), 20, fan_out)
