@@ -17,6 +17,9 @@ def fit_logistic(
     Row i of ``inputs`` stands for ``totals[i]`` examples, of which ``positives[i]`` have flag 1. Both
     flags must occur. The method is proximal Newton (Friedman, Hastie and Tibshirani, 2010).
     """
+    # A fixed order of summing makes the result the same in whatever order a shuffle delivers the rows.
+    order = np.lexsort([totals, *inputs.T])
+    inputs, positives, totals = inputs[order], positives[order], totals[order]
     n = totals.sum()
     share, positive_share = totals / n, positives / n
     varying = np.ptp(inputs, axis=0) > 0

@@ -24,10 +24,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     storage, location = _open(spark, folder)
     if not storage.exists(location):
         return []
-    # Joined inside the JVM, because fetching entries one by one is slow for a folder with thousands.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location)))
-    return [path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\0", paths).split("\0") if path]
+    return [entry.getPath().getName() for entry in storage.listStatus(location)]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
