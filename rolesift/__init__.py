@@ -1,10 +1,12 @@
-"""Keyword profiles of job titles and résumé matching on Apache Spark."""
+"""Keyword profiles of job titles and résumé matching on Apache Spark.
 
-import sys
+From the top down:
 
-from pyspark import cloudpickle
+* ``plans`` holds the named queries over a folder of input tables.
+* ``jobs`` holds the entry points that go from input paths to stored results; ``cli`` offers them as commands.
+* ``streaming`` and ``sources`` read and write streams, tables, files and models.
+* ``operators`` turn DataFrames into DataFrames or fitted models.
+* ``functions`` are column expressions, and ``kernels`` the NumPy routines that run inside tasks.
+"""
 
 __version__ = "0.1.0"
-
-# The few helpers that run inside tasks travel with the task, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,11 +11,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.jobs import exports, ingest, keywords, scoring, training, watch
-from rolesift.operators.examples import ENCODINGS
+from rolesift.jobs import exports, ingest, keywords, lexicons, role_banks, scoring, title_classifiers, watch
+from rolesift.operators.encoding import ENCODINGS
 from rolesift.plans.catalog import QUERIES
 from rolesift.sources.inputs import POSTING_FORMATS
-from rolesift.sources.tables import write_table
+from rolesift.sources.tables import superseded_folders, write_table
 from rolesift.streaming.postings import publish_keywords
 
 
@@ -25,20 +25,31 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
     return write_table(result, output) if output else result
 
 
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders of a table's old versions, which may be deleted once no running job reads them."""
+    for folder in superseded_folders(spark, table):
+        print(folder)
+
+
 COMMANDS: dict[str, Callable] = {
     "load-exports": ingest.load_exports,
-    "load-dictionaries": ingest.load_dictionaries,
-    "extend-lexicon": ingest.extend_lexicon,
+    "clean-postings": ingest.write_clean_postings,
     "create-store": ingest.create_store,
     "merge-recrawls": ingest.merge_recrawls,
+    "load-dictionaries": lexicons.load_dictionaries,
+    "extend-lexicon": lexicons.extend_lexicon,
+    "refit-lexicon": lexicons.refit_lexicon,
+    "grow-lexicon": lexicons.grow_lexicon,
     "build-keywords": keywords.build_keywords,
     "build-keyword-state": keywords.build_keyword_state,
     "refresh-keywords": keywords.refresh_keywords,
-    "train-title": training.train_title,
-    "train-titles": training.train_titles,
-    "train-bank": training.train_bank,
-    "deploy-models": scoring.deploy_models,
-    "import-classifier": scoring.import_classifier,
+    "train-title": title_classifiers.train_title,
+    "train-titles": title_classifiers.train_titles,
+    "train-bank": role_banks.train_bank,
+    "train-mllib-bank": role_banks.train_mllib_bank,
+    "deploy-models": role_banks.deploy_models,
+    "deploy-titles": role_banks.deploy_titles,
+    "import-classifier": role_banks.import_classifier,
     "screen": scoring.screen,
     "match": scoring.match,
     "try-text": scoring.try_text,
@@ -54,12 +65,14 @@ COMMANDS: dict[str, Callable] = {
     "watch-postings": watch.watch_postings,
     "publish-keywords": publish_keywords,
     "query": run_query,
+    "list-superseded": list_superseded,
 }
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "best": {"help": "most titles per request"},
     "class_id": {"help": "class number of the title, 0 for the most frequent"},
     "classifiers": {"help": "output folder of train-titles"},
+    "compact": {"help": "write the whole store anew instead of only its changes"},
     "data": {"help": "folder with the input tables as <name>.parquet"},
     "dictionaries": {"help": "folder of word-and-count text files"},
     "encoding": {"help": "whose keywords encode an example: the target's or its own title's", "choices": ENCODINGS},
@@ -68,6 +81,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "files_per_batch": {"help": "most files in one batch"},
     "format": {"help": "how the postings are stored", "choices": POSTING_FORMATS},
     "frequent_above": {"help": "a frequent title has more postings than this"},
+    "id_column": {"help": "the column that identifies a text"},
     "keywords": {"help": "keywords per title"},
     "kind": {"help": "which kind of file or model to take"},
     "l1_share": {"help": "L1 part of the penalty"},
@@ -77,12 +91,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "model": {"help": "model folder"},
     "name": {"help": "one of: %(choices)s", "choices": list(QUERIES), "metavar": "QUERY"},
     "output": {"help": "folder for the results"},
+    "passes": {"help": "how often to segment and recount"},
     "penalty": {"help": "strength of the elastic net"},
     "place": {"help": "which frequent title to train for, 0 for the largest"},
     "postings": {"help": "table or folder of raw postings"},
     "recrawls": {"help": "table of later visits to adverts"},
     "replace": {"help": "supersede a model that is already saved"},
-    "result": {"help": "what to keep", "choices": list(watch.RESUME_RESULTS)},
+    "result": {"help": "what to keep", "choices": list(watch.RESUME_STREAMS)},
     "resumes": {"help": "table or drop folder of résumés"},
     "role": {"help": "name of the role that the model recognises"},
     "role_models": {"help": "table of keyword models"},
@@ -93,8 +108,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "folder of a saved MLlib logistic regression"},
     "state": {"help": "folder of a keyword build that can be refreshed"},
     "store": {"help": "folder of the stored postings"},
+    "table": {"help": "a table, store or model folder written by another command"},
     "targets_per_wave": {"help": "models that are fitted and saved together"},
     "text": {"help": "the text of a résumé"},
+    "text_column": {"help": "the column that holds the text"},
+    "titles": {"help": "titles in bank order", "nargs": "+"},
     "token_column": {"help": "the column that the supplied models read"},
     "train_share": {"help": "share of the examples used for fitting"},
     "vectors": {"help": "table of vector_id and features"},

@@ -1 +1 @@
-"""Column expressions, and the small array routines that run inside tasks."""
+"""Column expressions built from Spark's own functions, so that they run in the JVM."""

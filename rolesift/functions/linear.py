@@ -1,4 +1,4 @@
-"""Expressions of a linear yes-or-no model: inputs, margin, probability, decision and loss."""
+"""Expressions of a linear yes-or-no model: margin, probability, decision and loss."""
 
 from __future__ import annotations
 
@@ -6,22 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def presence_bits(tokens: Column | str, keywords: Column | str, width: Column | int) -> Column:
-    """``width`` bits; bit i says whether there is a keyword i and it is one of the tokens.
-
-    The tokens are searched once, by hashing. Each keyword is then looked up among the few hits.
-    """
-    slots, hits = F.slice(keywords, 1, width), F.array_repeat(F.array_intersect(tokens, keywords), width)
-    return F.zip_with(slots, hits, lambda keyword, found: F.when(F.array_contains(found, keyword), 1).otherwise(0))
-
-
 def margin(width: int) -> Column:
     """A row's ``intercept`` plus the dot product of its ``features`` and ``coefficients``.
 
     The at most ``width`` slots are spelled out, because Spark compiles that form but interprets a lambda.
     """
-    products = (f"coalesce(get(features, {slot}) * get(coefficients, {slot}), 0)" for slot in range(width))
-    return F.expr(" + ".join(["intercept", *products]))
+    products = [f"coalesce(get(features, {slot}) * get(coefficients, {slot}), 0)" for slot in range(width)]
+    return F.col("intercept") + F.expr(" + ".join(products) or "0")
 
 
 def probability(margin: Column) -> Column:

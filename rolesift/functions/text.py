@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 # and the common marks of Chinese text.
 BLOCKED_CHARACTERS = "0123456789" + "!\"#$%&'()*+,-./:;<>?@[\\]^_{|}" + "“”、。【】！（），．：；"
 
-# Written so that Spark and Arrow read it alike.
+# Empty, a lone space, or with a blocked character. Spark and Arrow both understand the hexadecimal escapes.
 NOT_A_WORD = r"\A ?\z|[" + "".join(rf"\x{{{ord(character):x}}}" for character in BLOCKED_CHARACTERS) + "]"
 
+# Matches every run of letters and numbers, but captures only those without an ASCII digit.
+SPACED_WORD = r"([\p{L}\p{N}&&[^0-9]]++)(?![0-9])|[\p{L}\p{N}]++"
+
 LINE_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
@@ -25,19 +28,14 @@ def is_word(token: Column) -> Column:
     return ~token.rlike(NOT_A_WORD)
 
 
-def only_words(tokens: Column | str) -> Column:
-    """The tokens that are words, in order and with repeats."""
-    return F.filter(tokens, is_word)
-
-
 def filled_tokens(tokens: str) -> Column:
     """A list of tokens without its null and empty ones; a null list is empty."""
     return F.expr(f"coalesce(filter({tokens}, token -> token != ''), array())")
 
 
-def spaced_tokens(text: Column | str) -> Column:
-    """The runs of letters and numbers in a text that has spaces between its words."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+def spaced_words(text: Column | str) -> Column:
+    """The words of a text that needs no lexicon: its runs of letters and numbers that hold no ASCII digit."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(SPACED_WORD)), "")
 
 
 def substrings(text: Column | str, length: Column) -> Column:

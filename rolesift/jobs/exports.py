@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.functions.text import format_keyword_list
-from rolesift.operators.examples import encode
+from rolesift.operators.encoding import encode_postings
 from rolesift.operators.postings import clean, count_titles, leading_titles
 from rolesift.operators.profiles import TitleProfiles
-from rolesift.runtime import checkpoint
 from rolesift.settings import FEATURED_CLASS, Limits
 from rolesift.sources.flat_files import write_csv, write_lines
 from rolesift.sources.inputs import keep_words, read_postings, read_words
@@ -28,22 +27,28 @@ def export_title_counts(
 ) -> DataFrame:
     """Write the frequent titles, their class numbers and their numbers of postings as CSV with a header."""
     profiles = TitleProfiles.from_words(read_words(spark, postings, lexicon), limits)
-    return write_csv(profiles.numbered_frequent, output, header=True)
+    return write_csv(profiles.numbered_frequent(), output, header=True)
 
 
 def export_keywords(
     spark: SparkSession, postings: str, lexicon: str, output: str, limits: Limits = Limits()
 ) -> DataFrame:
     """Write one line per title: its class number, a tab, and its keywords in the quoted form of the models table."""
-    lists = TitleProfiles.from_words(read_words(spark, postings, lexicon), limits).numbered_lists
+    lists = TitleProfiles.from_words(read_words(spark, postings, lexicon), limits).numbered_lists()
     return write_lines(lists.select(F.concat_ws("\t", "class_id", format_keyword_list("keywords"))), output)
 
 
 def export_examples(
-    spark: SparkSession, postings: str, lexicon: str, output: str, class_id: int = FEATURED_CLASS, limits: Limits = Limits()
+    spark: SparkSession,
+    postings: str,
+    lexicon: str,
+    output: str,
+    class_id: int = FEATURED_CLASS,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Write one line of numbers per posting: id, class, a flag for ``class_id``, and its own keyword bits."""
     words = keep_words(read_words(spark, postings, lexicon))
-    examples = encode(words, checkpoint(TitleProfiles.from_words(words, limits).numbered_lists), limits.keywords)
-    numbers = F.concat(F.array("posting_id", "class_id", (F.col("class_id") == class_id).cast("bigint")), "features")
-    return write_lines(examples.select(F.array_join(numbers.cast("array<string>"), ",")), output)
+    examples = encode_postings(words, TitleProfiles.from_words(words, limits).numbered_lists(), limits.keywords)
+    flag = (F.col("class_id") == class_id).cast("int")
+    line = F.concat_ws(",", "posting_id", "class_id", flag, F.col("features").cast("array<string>"))
+    return write_lines(examples.select(line), output)

@@ -1,4 +1,4 @@
-"""Loading crawler exports, re-crawls and dictionaries into tables."""
+"""Loading crawler exports, cleaning postings, and keeping them current as adverts are crawled again."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.operators.lexicon import dictionary_words, merge_words
-from rolesift.operators.recrawls import Merge, as_store, live_postings
+from rolesift.operators.postings import clean
+from rolesift.operators.recrawls import PostingStore, live_postings
 from rolesift.runtime import checkpoint, concurrently
 from rolesift.sources import crawler
-from rolesift.sources.dictionaries import read_dictionaries
+from rolesift.sources.inputs import read_postings
+from rolesift.sources.posting_store import load_store, save_store
 from rolesift.sources.tables import read_table, write_table
 
 
@@ -20,44 +21,47 @@ class Loaded(NamedTuple):
     accepted: DataFrame
     quarantine: DataFrame
 
+    @classmethod
+    def write(cls, accepted: DataFrame, rejected: DataFrame, output: str, name: str) -> Loaded:
+        """Store the two as the tables ``<output>/<name>`` and ``<output>/quarantine``."""
+        tables = concurrently(
+            accepted.sparkSession,
+            lambda: write_table(accepted, f"{output}/{name}"),
+            lambda: write_table(rejected, f"{output}/quarantine"),
+        )
+        return cls(*tables)
+
 
 def load_exports(spark: SparkSession, exports: str, output: str, kind: str = "csv") -> Loaded:
     """Load a folder of the crawler's ``csv`` or ``tsv`` exports.
 
-    Accepted records become the table ``<output>/postings``, and the others ``<output>/quarantine``, with
-    the reason. A rerun replaces both.
+    Accepted records become the table ``<output>/postings``. Malformed and incomplete ones go to
+    ``<output>/quarantine``, with the reason. A rerun replaces both, so it adds no rows.
     """
     # Exports are many and small; without rebalancing, the tables would be too.
     records = checkpoint(crawler.read_records(spark, exports, kind).hint("rebalance"))
-    accepted = records.where("status = 'accepted'").select(*crawler.FIELDS)
-    rejected = records.where("status != 'accepted'").withColumnRenamed("status", "reason")
-    return _store(accepted, f"{output}/postings", rejected, f"{output}/quarantine")
-
+    return Loaded.write(crawler.accepted(records), crawler.rejected(records), output, "postings")
 
-def load_dictionaries(spark: SparkSession, dictionaries: str, output: str) -> Loaded:
-    """Load dictionary files as the table ``<output>/lexicon``, with bad lines in ``<output>/quarantine``."""
-    parsed = read_dictionaries(spark, dictionaries)
-    rejected = parsed.where("reason IS NOT NULL").select("source_file", "line_text", "reason")
-    return _store(dictionary_words(parsed), f"{output}/lexicon", rejected, f"{output}/quarantine")
 
+def write_clean_postings(spark: SparkSession, postings: str, output: str, format: str = "parquet") -> DataFrame:
+    """Write the complete postings, without the crawler's list marks, as the table ``output``.
 
-def extend_lexicon(spark: SparkSession, lexicon: str, dictionaries: str, output: str) -> DataFrame:
-    """Upsert a folder of dictionaries into a lexicon, and write the result as a table of its own."""
-    domain = dictionary_words(read_dictionaries(spark, dictionaries))
-    return write_table(merge_words(read_table(spark, lexicon), domain), output)
+    The table is for other users of the text. The jobs of this library clean for themselves and take raw postings.
+    """
+    return write_table(clean(read_postings(spark, postings, format)), output)
 
 
 def create_store(spark: SparkSession, postings: str, store: str) -> DataFrame:
     """Copy a postings table into a store that re-crawls can be merged into."""
-    return live_postings(write_table(as_store(read_table(spark, postings)), store))
+    created = save_store(PostingStore.from_first_crawl(read_table(spark, postings)), store)
+    return live_postings(created.versions)
 
 
-def merge_recrawls(spark: SparkSession, recrawls: str, store: str) -> DataFrame:
-    """Merge re-crawls into a store and return its live postings. Until it finishes, readers see the old store."""
-    merge = Merge(read_table(spark, store), read_table(spark, recrawls))
-    return live_postings(write_table(merge.merged, store))
+def merge_recrawls(spark: SparkSession, recrawls: str, store: str, compact: bool = False) -> DataFrame:
+    """Merge changed, new and withdrawn adverts into a store, and return its live postings.
 
-
-def _store(accepted: DataFrame, table: str, rejected: DataFrame, quarantine: str) -> Loaded:
-    writes = lambda: write_table(accepted, table), lambda: write_table(rejected, quarantine)
-    return Loaded(*concurrently(accepted.sparkSession, *writes))
+    Only the changes are written, unless ``compact`` asks for the whole store to be written anew. Until the
+    job finishes, readers see the store as it was.
+    """
+    merged = load_store(spark, store).merge(read_table(spark, recrawls)).store
+    return live_postings(save_store(merged.compacted() if compact else merged, store).versions)

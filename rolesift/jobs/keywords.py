@@ -1,17 +1,22 @@
-"""Building the keywords of all titles, and keeping them current as adverts are crawled again."""
+"""Building the keywords of all titles, and keeping them current as adverts are crawled again.
+
+A keyword state is a store of postings whose versions also hold the ``lexicon``, the ``tally`` of words and
+the ``keywords``. All four become visible together, so a stop cannot leave counts that disagree with the postings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolesift.operators.profiles import TitleProfiles, add_tallies, tally_titles
-from rolesift.operators.recrawls import Merge, as_store, live_postings
+from rolesift.operators.profiles import TALLY_SCHEMA, TitleProfiles, add_title_tallies, tally_titles
+from rolesift.operators.recrawls import PostingStore, live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
 from rolesift.runtime import concurrently
 from rolesift.settings import Limits
-from rolesift.sources.inputs import read_texts, read_words
-from rolesift.sources.tables import current_folder, new_version, read_table, write_parquet, write_table
+from rolesift.sources.inputs import read_words
+from rolesift.sources.posting_store import load_store, new_store_version, write_postings
+from rolesift.sources.tables import latest_version, read_table, write_parquet, write_table
 
 KEYWORD_COLUMNS = ["title", "term", "score", "ranking"]
 
@@ -19,56 +24,70 @@ KEYWORD_COLUMNS = ["title", "term", "score", "ranking"]
 def build_keywords(
     spark: SparkSession, postings: str, lexicon: str, output: str, limits: Limits = Limits(), format: str = "parquet"
 ) -> DataFrame:
-    """Write the words that best distinguish each title as the table ``output``."""
-    words = read_words(spark, postings, lexicon, format)
-    return write_table(TitleProfiles.from_words(words, limits).keywords.select(*KEYWORD_COLUMNS), output)
+    """Write the words that best distinguish each title as the table ``output``.
+
+    Incomplete postings are dropped, and the others cleaned and segmented. All words of a title count as one
+    document. The table has ``title``, ``term``, its TF-IDF ``score`` and its ``ranking`` from 1.
+    """
+    profiles = TitleProfiles.from_words(read_words(spark, postings, lexicon, format), limits)
+    return write_table(profiles.keywords.select(*KEYWORD_COLUMNS), output)
 
 
 def build_keyword_state(
     spark: SparkSession, postings: str, lexicon: str, state: str, limits: Limits = Limits()
 ) -> DataFrame:
     """Build keywords, and store with them what ``refresh_keywords`` needs: postings, lexicon and word counts."""
-    words = read_table(spark, lexicon)
-    tally = tally_titles(words_of_postings(read_texts(spark, postings), Segmenter(words)))
-    return _commit(state, as_store(read_table(spark, postings)), words, tally, limits)
+    store = PostingStore.from_first_crawl(read_table(spark, postings))
+    tally = tally_titles(read_words(spark, postings, lexicon))
+    return _write_state(state, store, read_table(spark, lexicon), tally, limits)
 
 
-def refresh_keywords(spark: SparkSession, recrawls: str, state: str, limits: Limits = Limits()) -> DataFrame:
-    """Apply re-crawls to a stored build, and return its new keywords with their ``previous_ranking``.
+def refresh_keywords(
+    spark: SparkSession, recrawls: str, state: str, compact: bool = False, limits: Limits = Limits()
+) -> DataFrame:
+    """Apply re-crawls to a keyword state, and return its new keywords with their ``previous_ranking``.
 
     Only the versions that leave or enter are segmented. Their counts are taken from and added to the
     stored counts, from which vocabulary and weights follow exactly as in a full build.
     """
-    stored = current_folder(spark, state)
-    store, lexicon, tally, before = (
-        spark.read.parquet(f"{stored}/{part}") for part in ("postings", "lexicon", "tally", "keywords")
-    )
-    merge, segmenter = Merge(store, read_table(spark, recrawls)), Segmenter(lexicon)
+    merge = load_store(spark, state).merge(read_table(spark, recrawls))
+    stored = _state_folder(spark, state)
+    lexicon = spark.read.parquet(f"{stored}/lexicon")
+    before = stored_keywords(spark, state).select("title", "term", F.col("ranking").alias("previous_ranking"))
+
+    segmenter = Segmenter(lexicon)
     entering = tally_titles(words_of_postings(live_postings(merge.added), segmenter))
     leaving = tally_titles(words_of_postings(live_postings(merge.replaced), segmenter))
-    tally = add_tallies(tally.unionByName(entering).unionByName(leaving.withColumn("tf", -F.col("tf"))))
-    keywords = _commit(state, merge.merged, lexicon, tally, limits)
-    return keywords.join(before.selectExpr("title", "term", "ranking AS previous_ranking"), ["title", "term"], "left")
+    difference = entering.unionByName(leaving.withColumn("tf", -F.col("tf")))
+    tally = add_title_tallies(spark.read.schema(TALLY_SCHEMA).parquet(f"{stored}/tally").unionByName(difference))
+
+    store = merge.store.compacted() if compact else merge.store
+    return _write_state(state, store, lexicon, tally, limits).join(before, ["title", "term"], "left")
 
 
 def stored_keywords(spark: SparkSession, state: str) -> DataFrame:
-    """The current keywords of a stored build."""
-    return spark.read.parquet(f"{current_folder(spark, state)}/keywords")
+    """The current keywords of a keyword state."""
+    return spark.read.parquet(f"{_state_folder(spark, state)}/keywords")
+
+
+def _state_folder(spark: SparkSession, state: str) -> str:
+    latest = latest_version(spark, state)
+    if latest is None:
+        raise FileNotFoundError(f"{state} holds no keyword state.")
+    return latest.folder
 
 
-def _commit(state: str, store: DataFrame, lexicon: DataFrame, tally: DataFrame, limits: Limits) -> DataFrame:
-    """Write all parts as one version, so that a stop cannot leave counts that disagree with the postings."""
-    spark = store.sparkSession
-    with new_version(spark, state) as folder:
+def _write_state(state: str, store: PostingStore, lexicon: DataFrame, tally: DataFrame, limits: Limits) -> DataFrame:
+    with new_store_version(store, state) as folder:
 
         def write_keywords() -> DataFrame:
             profiles = TitleProfiles(write_parquet(tally, f"{folder}/tally"), limits)
             return write_parquet(profiles.keywords.select(*KEYWORD_COLUMNS), f"{folder}/keywords")
 
-        keywords, *_ = concurrently(
-            spark,
+        keywords, _, _ = concurrently(
+            tally.sparkSession,
             write_keywords,
-            lambda: write_parquet(store, f"{folder}/postings"),
+            lambda: write_postings(store, folder),
             lambda: write_parquet(lexicon, f"{folder}/lexicon"),
         )
     return keywords

@@ -1,4 +1,8 @@
-"""Scoring stored résumés and vectors with saved models."""
+"""Scoring stored résumés and vectors with saved models.
+
+Résumés are cut under ``lexicon``, with the words of a folder of ``dictionaries`` added if one is given.
+A request that was delivered several times is answered once.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +10,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.jobs.training import saved_classifiers
-from rolesift.operators import matching
-from rolesift.operators.bank import Bank
-from rolesift.operators.matching import Matcher
+from rolesift.jobs.title_classifiers import saved_classifiers
+from rolesift.operators import matching, mllib_bank
 from rolesift.operators.similarity import best_classifiers
-from rolesift.runtime import local_table
-from rolesift.sources.inputs import load_segmenter, read_texts
-from rolesift.sources.models import load_bank, load_mllib_bank, load_mllib_classifier, save_bank
-from rolesift.sources.tables import read_table, write_table
-
-
-def deploy_models(spark: SparkSession, role_models: str, model: str, kind: str = "bank", replace: bool = False) -> None:
-    """Save the keyword models of one kind, ``bank`` or ``screen``, from a table to a model folder."""
-    save_bank(spark, Bank.from_table(read_table(spark, role_models), kind), model, replace)
-
-
-def import_classifier(
-    spark: SparkSession, source: str, role: str, slots: Sequence[str], model: str, replace: bool = False
-) -> None:
-    """Save an MLlib logistic regression over keyword bits, together with its keywords, to a model folder."""
-    save_bank(spark, Bank([load_mllib_classifier(source, role, slots)]), model, replace)
-
-
-def load_matcher(spark: SparkSession, lexicon: str, model: str, dictionaries: str | None = None) -> Matcher:
-    return Matcher(load_segmenter(spark, lexicon, dictionaries), load_bank(spark, model))
+from rolesift.runtime import concurrently, local_table
+from rolesift.settings import RequestColumns
+from rolesift.sources.inputs import load_matcher, load_segmenter, read_requests
+from rolesift.sources.models import load_bank, load_mllib_bank
+from rolesift.sources.tables import read_table, scratch_table, write_table
 
 
 def screen(
-    spark: SparkSession, resumes: str, lexicon: str, model: str, output: str, dictionaries: str | None = None
+    spark: SparkSession,
+    resumes: str,
+    lexicon: str,
+    model: str,
+    output: str,
+    dictionaries: str | None = None,
+    columns: RequestColumns = RequestColumns(),
 ) -> DataFrame:
     """Write each request's margin, probability and verdict under every model of a folder as the table ``output``."""
-    return write_table(load_matcher(spark, lexicon, model, dictionaries).screen(read_texts(spark, resumes)), output)
+    matcher = load_matcher(spark, lexicon, model, dictionaries)
+    return write_table(matcher.screen(read_requests(spark, resumes, columns)), output)
 
 
 def match(
-    spark: SparkSession, resumes: str, lexicon: str, model: str, output: str, dictionaries: str | None = None
+    spark: SparkSession,
+    resumes: str,
+    lexicon: str,
+    model: str,
+    output: str,
+    dictionaries: str | None = None,
+    columns: RequestColumns = RequestColumns(),
 ) -> DataFrame:
     """Write each request's probabilities and suitable roles, in bank order, as the table ``output``."""
-    return write_table(load_matcher(spark, lexicon, model, dictionaries).match(read_texts(spark, resumes)), output)
+    matcher = load_matcher(spark, lexicon, model, dictionaries)
+    return write_table(matcher.match(read_requests(spark, resumes, columns)), output)
 
 
 def try_text(spark: SparkSession, text: str, lexicon: str, model: str, dictionaries: str | None = None) -> DataFrame:
@@ -61,23 +62,36 @@ def match_supplied(
     output: str,
     dictionaries: str | None = None,
     roles: Sequence[str] | None = None,
-    token_column: str = "token",
+    token_column: str = mllib_bank.TOKEN_COLUMN,
+    columns: RequestColumns = RequestColumns(),
 ) -> DataFrame:
-    """Like ``match``, for a folder of MLlib pipelines that were trained elsewhere.
+    """Write each request's suitable roles under a folder of saved MLlib models, whatever their stages.
 
-    Name the ``roles`` if the folder has no manifest.
+    Each model must read ``token_column`` and give a ``prediction``. Name the ``roles`` if the folder has
+    no manifest; each then lies in a subfolder of its name.
     """
-    models, segmenter = load_mllib_bank(spark, model, roles), load_segmenter(spark, lexicon, dictionaries)
-    matches = matching.match_with_transformers(read_texts(spark, resumes), segmenter, models, token_column)
-    return write_table(matches, output)
+
+    def store_tokens() -> DataFrame:
+        segmenter = load_segmenter(spark, lexicon, dictionaries)
+        tokens = segmenter.tokens(read_requests(spark, resumes, columns), "resume_text").drop("resume_text")
+        return scratch_table(tokens.withColumnRenamed("tokens", token_column))
+
+    models, tokens = concurrently(spark, lambda: load_mllib_bank(spark, model, roles), store_tokens)
+    return write_table(mllib_bank.matched_roles(tokens, ["request_id", "candidate_id"], models), output)
 
 
 def match_titles(
-    spark: SparkSession, resumes: str, lexicon: str, classifiers: str, output: str, best: int = 5
+    spark: SparkSession,
+    resumes: str,
+    lexicon: str,
+    classifiers: str,
+    output: str,
+    best: int = 5,
+    columns: RequestColumns = RequestColumns(),
 ) -> DataFrame:
     """Write the titles whose classifiers, as saved by ``train_titles``, accept each request most strongly."""
     models, segmenter = saved_classifiers(spark, classifiers), load_segmenter(spark, lexicon)
-    return write_table(best_classifiers(read_texts(spark, resumes), segmenter, models, best), output)
+    return write_table(best_classifiers(read_requests(spark, resumes, columns), segmenter, models, best), output)
 
 
 def score_vectors(spark: SparkSession, vectors: str, model: str, output: str) -> DataFrame:

@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.jobs.scoring import load_matcher
 from rolesift.settings import Limits
+from rolesift.sources.crawler import watch_records
 from rolesift.sources.data_folder import SCHEMAS
-from rolesift.sources.inputs import load_segmenter
-from rolesift.streaming import postings as posting_streams
-from rolesift.streaming import resumes as resume_streams
+from rolesift.sources.inputs import load_matcher, load_segmenter
 from rolesift.streaming.arrivals import FILES_PER_BATCH, watch_folder
-
-RESUME_RESULTS = {
-    "verdicts": (resume_streams.screen_arrivals, resume_streams.read_verdicts),
-    "answers": (resume_streams.answer_arrivals, resume_streams.read_answers),
-    "daily-counts": (resume_streams.count_daily_matches, resume_streams.read_daily_matches),
-    "candidates": (resume_streams.track_candidates, resume_streams.read_candidates),
+from rolesift.streaming.postings import count_arriving_words, load_arriving_records, publish_keywords
+from rolesift.streaming.resumes import answer_arrivals, count_daily_matches, screen_arrivals, track_candidates
+
+RESUME_STREAMS = {
+    "verdicts": screen_arrivals,
+    "answers": answer_arrivals,
+    "daily-counts": count_daily_matches,
+    "candidates": track_candidates,
 }
 
 
@@ -36,18 +36,15 @@ def watch_resumes(
     every: str | None = None,
 ) -> DataFrame:
     """Score the résumés that arrive as Parquet files, keeping verdicts, answers, daily counts or candidates."""
-    start, read = RESUME_RESULTS[result]
     arrivals = watch_folder(spark, resumes, SCHEMAS["resumes"], files_per_batch)
-    start(arrivals, load_matcher(spark, lexicon, model, dictionaries), output, every).awaitTermination()
-    return read(spark, output)
+    return RESUME_STREAMS[result](arrivals, load_matcher(spark, lexicon, model, dictionaries), output, every)
 
 
 def watch_exports(
     spark: SparkSession, exports: str, output: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> DataFrame:
     """Load the CSV exports that arrive in the crawler's drop folder, setting bad records aside."""
-    posting_streams.load_arriving_exports(spark, exports, output, files_per_batch, every).awaitTermination()
-    return posting_streams.read_loaded_postings(spark, output)
+    return load_arriving_records(watch_records(spark, exports, files_per_batch), output, every)
 
 
 def watch_postings(
@@ -61,5 +58,5 @@ def watch_postings(
 ) -> DataFrame:
     """Count the words of the postings that arrive as Parquet files, and publish the keywords on catching up."""
     arrivals = watch_folder(spark, postings, SCHEMAS["postings"], files_per_batch)
-    posting_streams.count_arriving_words(arrivals, load_segmenter(spark, lexicon), output, every).awaitTermination()
-    return posting_streams.publish_keywords(spark, output, limits)
+    count_arriving_words(arrivals, load_segmenter(spark, lexicon), output, every)
+    return publish_keywords(spark, output, limits)

@@ -1,10 +1,11 @@
-"""The task-side step of fitting many small models: one logistic regression from pattern counts."""
+"""One small logistic regression from pattern counts, so that thousands can be fitted side by side in tasks."""
 
 from __future__ import annotations
 
 import numpy as np
 
-TOLERANCE = 1e-7
+STEP_TOLERANCE = 1e-7
+SWEEP_TOLERANCE = 1e-3
 MAX_SWEEPS = 200
 MIN_CURVATURE = 1e-12
 
@@ -22,6 +23,8 @@ def fit_logistic(
     inputs, positives, totals = inputs[order], positives[order], totals[order]
     n = totals.sum()
     share, positive_share = totals / n, positives / n
+
+    # Column 0 is the intercept, which is not penalised. The others are the standardised inputs that vary.
     varying = np.ptp(inputs, axis=0) > 0
     mean = share @ inputs
     design = np.column_stack([np.ones(len(inputs)), inputs[:, varying] - mean[varying]])
@@ -42,10 +45,10 @@ def fit_logistic(
         hessian = (design.T * (share * chance * (1 - chance))) @ design + np.diag(l2 + MIN_CURVATURE)
         step = _minimise_quadratic(point, gradient, hessian, l1) - point
         reached = objective(point)
-        while abs(step).max() > TOLERANCE and objective(point + step) > reached:
+        while abs(step).max() > STEP_TOLERANCE and objective(point + step) > reached:
             step /= 2
         point += step
-        if abs(step).max() <= TOLERANCE:
+        if abs(step).max() <= STEP_TOLERANCE:
             break
 
     coefficients = np.zeros(inputs.shape[1])
@@ -63,6 +66,6 @@ def _minimise_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.nda
             moved = (pull - min(max(pull, -l1[i]), l1[i])) / row[i]
             slope += row * (moved - point[i])
             point[i] = moved
-        if abs(point - before).max() <= abs(point - start).max() / 1000:
+        if abs(point - before).max() <= SWEEP_TOLERANCE * abs(point - start).max():
             break
     return point

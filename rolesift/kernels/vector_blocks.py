@@ -1,8 +1,8 @@
-"""The task-side step of comparing sparse vectors: one tile of probes against one tile of items.
+"""Comparing one tile of sparse vectors, the probes, with another, the items.
 
-Both sides are Arrow tables with ``id``, ``term_ids`` and ``values``. Products are formed one small
-dense block at a time and reduced on the spot, so that pairs never leave the task. Given ``idf``, the
-values are term counts, and a product is the cosine of the two TF-IDF vectors.
+Both sides are Arrow tables with ``term_ids`` and ``values``. Probes have an ``id`` and items a
+``match_id``. Dot products are formed one small dense block at a time and reduced on the spot, so that
+only the few pairs that matter leave the task.
 """
 
 from __future__ import annotations
@@ -12,32 +12,46 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 BLOCK_CELLS = 1 << 22
 TIE_DECIMALS = 9
 
+# Where one is given, the values are term counts, and a product is the cosine of the two TF-IDF vectors.
 Idf = Sequence[float] | None
 
 
-def best_matches(probes: pa.Table, items: pa.Table, k: int, carry: list[str], idf: Idf = None) -> pa.Table:
-    """The ``k`` highest positive products of each probe: its ``carry`` columns, ``match_id``, ``product``, ``ranking``.
+def best_matches(
+    probes: pa.Table, items: pa.Table, k: int, probe_columns: list[str], item_columns: list[str], idf: Idf
+) -> pa.Table:
+    """Each probe's ``k`` highest positive products: the named columns of both sides, ``product`` and ``ranking``.
 
-    Products that agree to nine decimals tie, and the lower item id wins.
+    Products that agree to nine decimals tie, and the lower ``match_id`` wins.
     """
-    items = items.sort_by("id")
-    products = np.zeros((len(probes), k))
-    places = np.zeros((len(probes), k), np.int64)
+    items = items.sort_by("match_id")
+    best_products = np.zeros((len(probes), k))
+    best_items = np.zeros((len(probes), k), np.int64)
     for rows, columns, block in _products(probes, items, idf):
-        place, product = _highest(block, k)
-        if columns.start:
-            rivals = np.hstack([places[rows], place + columns.start])
-            picked, product = _highest(np.hstack([products[rows], product]), k)
-            place = np.take_along_axis(rivals, picked, axis=1)
-        places[rows], products[rows] = place, product
-    row, rank = np.nonzero(products > 0)
-    matches = probes.select(carry).take(row).append_column("match_id", items["id"].take(places[row, rank]))
-    matches = matches.append_column("product", pa.array(products[row, rank]))
-    return matches.append_column("ranking", pa.array(rank + 1, pa.int32()))
+        found, products = _highest(block, k)
+        if columns.start > 0:
+            rivals = np.hstack([best_items[rows], found + columns.start])
+            picked, products = _highest(np.hstack([best_products[rows], products]), k)
+            found = np.take_along_axis(rivals, picked, axis=1)
+        best_items[rows], best_products[rows] = found, products
+
+    row, rank = np.nonzero(best_products > 0)
+    result = {name: probes[name].take(row) for name in probe_columns}
+    result |= {name: items[name].take(best_items[row, rank]) for name in item_columns}
+    return pa.table(result | {"product": best_products[row, rank], "ranking": (rank + 1).astype(np.int32)})
+
+
+def items_within_reach(probes: pa.Table, items: pa.Table) -> pa.Table:
+    """``id`` and ``match_id`` of the pairs whose product is positive and beats or ties with the probe's ``floor``."""
+    floors = probes["floor"].to_numpy() - 10.0**-TIE_DECIMALS
+    pairs = [np.empty((0, 2), np.int64)]
+    for rows, columns, block in _products(probes, items):
+        pairs.append(np.argwhere((block > 0) & (block >= floors[rows, None])) + (rows.start, columns.start))
+    row, column = np.concatenate(pairs).T
+    return pa.table({"id": probes["id"].take(row), "match_id": items["match_id"].take(column)})
 
 
 def spanning_links(probes: pa.Table, items: pa.Table, threshold: float) -> pa.Table:
@@ -45,7 +59,7 @@ def spanning_links(probes: pa.Table, items: pa.Table, threshold: float) -> pa.Ta
 
     Each block gives at most one link per vector: to the lowest item id that it is connected with.
     """
-    probe_ids, item_ids = probes["id"].to_numpy(), items["id"].to_numpy()
+    probe_ids, item_ids = probes["id"].to_numpy(), items["match_id"].to_numpy()
     nodes, anchors = [item_ids[:0]], [item_ids[:0]]
     for rows, columns, block in _products(probes, items):
         row, column = np.nonzero(block >= threshold)

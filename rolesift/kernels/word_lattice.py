@@ -1,12 +1,12 @@
-"""The task-side step of segmenting: the most likely cut of each text in one Arrow batch.
+"""The most likely cut of each text in one Arrow batch.
 
 A text is a row of units: runs of ASCII letters and digits, and every other code point alone. A
 token is one unit, or several that spell a lexicon word. The cut with the highest sum of token
 log-probabilities wins (the unigram model of Sproat, Shih, Gale and Chang, 1996).
 
-Every word gains a fixed amount over its loose units, so the best cut is the set of disjoint word
-occurrences with the highest total gain. Occurrences overlap only in short chains, and all chains
-of a batch are solved side by side with array operations; nothing loops over rows or characters.
+Taking a word instead of its loose units adds a fixed gain to that sum. The best cut is therefore
+the set of disjoint word occurrences with the highest total gain. Occurrences overlap only in short
+chains, and all chains of a batch are solved side by side, so nothing loops over rows or characters.
 """
 
 from __future__ import annotations
@@ -23,47 +23,57 @@ TIE_TOLERANCE = 1e-9
 CODE_POINT_BITS = 21
 SLICE_BYTES = 1 << 19
 
-# One level per prefix length from 2: the keys (shorter prefix, last code point), the gain of the word
-# that each prefix spells, and whether a longer word starts with it.
+# One level per prefix length from 2. A level holds the prefixes, each keyed by its shorter prefix and its last
+# code point; the gain of the word that each prefix spells, if any; and whether a longer word starts with it.
 Trie = list[tuple[pd.Index, np.ndarray, np.ndarray]]
 TokenTest = Callable[[pa.StringArray], pa.BooleanArray]
 
 
 class Texts:
-    """Strings without nulls, laid end to end as code points."""
+    """Strings without nulls, laid end to end. A position is the gap before a code point, or the very end.
+
+    Attributes:
+        points: all code points.
+        offsets: the position at which each string starts, and the end of the last.
+        text_border: whether a string starts or ends at each position.
+        unit_border: whether a token may start or end at each position.
+    """
 
     def __init__(self, strings: pa.StringArray):
         strings = strings.cast(pa.string())
         _, offsets, data = strings.buffers()
         first_bytes = np.frombuffer(offsets, np.int32, len(strings) + 1, strings.offset * 4)
-        self.utf8 = np.frombuffer(data or b"", np.uint8)[first_bytes[0] : first_bytes[-1]]
-        self.points = np.frombuffer(str(self.utf8, "utf-8").encode("utf-32-le"), np.uint32)
-        self.byte_of_point = np.flatnonzero(np.append(self.utf8 & 0xC0 != 0x80, True))
-        self.offsets = np.searchsorted(self.byte_of_point, first_bytes - first_bytes[0])
+        self._utf8 = np.frombuffer(data or b"", np.uint8)[first_bytes[0] : first_bytes[-1]]
+        starts_point = self._utf8 & 0xC0 != 0x80
+        self._byte_of_point = np.flatnonzero(np.append(starts_point, True))
+
+        self.points = np.frombuffer(str(self._utf8, "utf-8").encode("utf-32-le"), np.uint32)
+        self.offsets = np.searchsorted(self._byte_of_point, first_bytes - first_bytes[0])
         self.text_border = np.zeros(len(self.points) + 1, bool)
         self.text_border[self.offsets] = True
+        # Unsigned differences wrap around, so one comparison tests a range. Bit 0x20 makes a letter lower case.
         alphanumeric = (self.points - ord("0") < 10) | ((self.points | 0x20) - ord("a") < 26)
         self.unit_border = self.text_border.copy()
         self.unit_border[1:-1] |= ~(alphanumeric[1:] & alphanumeric[:-1])
 
     def split(self, borders: np.ndarray) -> pa.ListArray:
-        """The pieces between the marked positions, sharing the memory of the strings."""
+        """Each string's pieces between the marked positions. They share the memory of the strings."""
         cuts = np.flatnonzero(borders)
-        offsets = pa.py_buffer(self.byte_of_point[cuts].astype(np.int32))
-        pieces = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(self.utf8))
+        offsets = pa.py_buffer(self._byte_of_point[cuts].astype(np.int32))
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(self._utf8))
         return pa.ListArray.from_arrays(np.searchsorted(cuts, self.offsets).astype(np.int32), pieces)
 
 
 def build_trie(words: pa.StringArray, freqs: np.ndarray, total: float) -> Trie:
-    """Index distinct, non-empty words by their gain. A unit that is not a word has a count of 1."""
+    """Index distinct, non-empty words with their gains. A unit that is not a word itself has a count of 1."""
     spelled = Texts(words)
     units = spelled.split(spelled.unit_border)
     unit_freqs = np.append(freqs, 1)[pc.index_in(units.values, words).fill_null(-1).to_numpy()]
-    loose = np.bincount(units.value_parent_indices(), np.log(unit_freqs / total), len(words))
-    compound = units.value_lengths().to_numpy() > 1
+    as_loose_units = np.bincount(units.value_parent_indices(), np.log(unit_freqs / total), len(words))
+    has_several_units = units.value_lengths().to_numpy() > 1
 
-    gain = (np.log(freqs / total) - loose)[compound]
-    position, end = spelled.offsets[:-1][compound], spelled.offsets[1:][compound]
+    gain = (np.log(freqs / total) - as_loose_units)[has_several_units]
+    position, end = spelled.offsets[:-1][has_several_units], spelled.offsets[1:][has_several_units]
     prefix = spelled.points[position].astype(np.int64)
     levels = []
     while len(position):
@@ -71,7 +81,8 @@ def build_trie(words: pa.StringArray, freqs: np.ndarray, total: float) -> Trie:
         prefix, keys = pd.factorize(prefix << CODE_POINT_BITS | spelled.points[position])
         longer = position + 1 < end
         gains, goes_on = np.full(len(keys), -np.inf), np.zeros(len(keys), bool)
-        gains[prefix[~longer]], goes_on[prefix[longer]] = gain[~longer], True
+        gains[prefix[~longer]] = gain[~longer]
+        goes_on[prefix[longer]] = True
         levels.append((pd.Index(keys), gains, goes_on))
         position, end, gain, prefix = position[longer], end[longer], gain[longer], prefix[longer]
     return levels
@@ -85,7 +96,7 @@ def best_cuts(strings: pa.StringArray, trie: Trie, keep: TokenTest | None = None
     """
     slice_of_string = np.cumsum(pc.binary_length(strings).to_numpy()) // SLICE_BYTES
     bounds = [0, *(np.flatnonzero(np.diff(slice_of_string)) + 1), len(strings)]
-    tokens = pa.concat_arrays([_cut(Texts(strings[a:b]), trie) for a, b in pairwise(bounds)])
+    tokens = pa.concat_arrays([_cut(Texts(strings[first:end]), trie) for first, end in pairwise(bounds)])
     if keep is None:
         return tokens
     distinct = tokens.values.dictionary_encode()
@@ -94,18 +105,24 @@ def best_cuts(strings: pa.StringArray, trie: Trie, keep: TokenTest | None = None
 
 
 def _cut(texts: Texts, trie: Trie) -> pa.ListArray:
+    """Split at every unit border that does not lie inside a chosen word."""
     start, end, gain = _occurrences(texts, trie)
     chosen = _best_disjoint(start, end, gain)
     edges = np.zeros(len(texts.unit_border), np.int8)
-    edges[start[chosen] + 1], edges[end[chosen]] = 1, -1
-    return texts.split(texts.unit_border & (np.cumsum(edges, dtype=np.int8) == 0))
+    edges[start[chosen] + 1] = 1
+    edges[end[chosen]] = -1
+    inside_word = np.cumsum(edges, dtype=np.int8) != 0
+    return texts.split(texts.unit_border & ~inside_word)
 
 
 def _occurrences(texts: Texts, trie: Trie) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and gain of the words worth taking, by rising start and then falling length."""
+    """Start, end and gain of the words worth taking, by rising start and then falling length.
+
+    A walk down the trie begins at every unit, and all walks take their steps together.
+    """
     start = np.flatnonzero(texts.unit_border[:-1] & ~texts.text_border[1:])
     prefix = texts.points[start].astype(np.int64)
-    found = [(start[:0], start[:0], np.empty(0))]
+    longest_first = [(start[:0], start[:0], np.empty(0))]
     for length, (keys, gains, goes_on) in enumerate(trie, 2):
         if not len(start):
             break
@@ -114,10 +131,10 @@ def _occurrences(texts: Texts, trie: Trie) -> tuple[np.ndarray, np.ndarray, np.n
         start, prefix = start[known], prefix[known]
         end, gain = start + length, gains[prefix]
         whole = np.flatnonzero(texts.unit_border[end] & (gain >= -TIE_TOLERANCE))
-        found.insert(0, (start[whole], end[whole], gain[whole]))
+        longest_first.insert(0, (start[whole], end[whole], gain[whole]))
         open_ended = np.flatnonzero(goes_on[prefix] & ~texts.text_border[end])
         start, prefix = start[open_ended], prefix[open_ended]
-    start, end, gain = map(np.concatenate, zip(*found))
+    start, end, gain = map(np.concatenate, zip(*longest_first))
     order = np.argsort(start, kind="stable")
     return start[order], end[order], gain[order]
 
@@ -126,12 +143,13 @@ def _best_disjoint(start: np.ndarray, end: np.ndarray, gain: np.ndarray) -> np.n
     """Mark the disjoint occurrences with the highest total gain; earlier ones win ties."""
     opens_chain = np.ones(len(start) + 1, bool)
     opens_chain[1:-1] = start[1:] >= np.maximum.accumulate(end)[:-1]
-    chosen = opens_chain[:-1] & opens_chain[1:]
+    stands_alone = opens_chain[:-1] & opens_chain[1:]
 
+    # Backwards through each chain: is it better to take an occurrence and go on after its end, or to skip it?
     best_from = np.zeros(len(start) + 1)
     worth_taking = np.zeros(len(start), bool)
     following = np.empty(len(start), np.int64)
-    here = np.flatnonzero(opens_chain[1:] & ~chosen)
+    here = np.flatnonzero(opens_chain[1:] & ~stands_alone)
     while len(here):
         after = np.searchsorted(start, end[here])
         taken = gain[here] + best_from[after] * ~opens_chain[after]
@@ -141,7 +159,9 @@ def _best_disjoint(start: np.ndarray, end: np.ndarray, gain: np.ndarray) -> np.n
         following[here] = np.where(worth_taking[here], after, here + 1)
         here = here[~opens_chain[here]] - 1
 
-    here = np.flatnonzero(opens_chain[:-1] & ~chosen)
+    # Forwards through each chain, following those decisions.
+    chosen = stands_alone.copy()
+    here = np.flatnonzero(opens_chain[:-1] & ~stands_alone)
     while len(here):
         chosen[here] = worth_taking[here]
         here = following[here]

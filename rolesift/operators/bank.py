@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from rolesift.functions.values import constant
 from rolesift.operators.tfidf import count_vectors
 from rolesift.runtime import local_table
 
-MAX_MODELS = 256
+MAX_MODELS = 4096
 MAX_WEIGHTS = 1 << 22
 
 
@@ -39,19 +40,23 @@ class RoleModel:
     counts_repeats: bool = False
 
     def gains(self) -> dict[str, float]:
-        """What each keyword adds to the margin, over all its slots."""
+        """What each keyword adds to the margin over all its slots, by falling gain and then by keyword."""
         gains = defaultdict(float)
         for keyword, coefficient in zip(self.keywords, chain(self.coefficients, repeat(0.0))):
             if keyword is not None:
                 gains[keyword] += coefficient
-        return dict(gains)
+        return dict(sorted(gains.items(), key=lambda entry: (-entry[1], entry[0])))
 
 
 class Bank:
-    """Independent models in a fixed order, compiled into constants of the query plan.
+    """Independent models in a fixed order, whose weights become constants of the query plan.
 
-    Scoring is a projection, without a join or a shuffle, so it works on streams too. A bank is small
-    by construction; for thousands of models see ``similarity.best_classifiers``.
+    Scoring is then a projection, without a join or a shuffle, and works on streams too. The size of a
+    bank is checked when it is made. ``similarity.best_classifiers`` scores a table of any number of models.
+
+    Attributes:
+        names: the roles in bank order.
+        terms: the keywords of all models, sorted.
     """
 
     def __init__(self, models: Sequence[RoleModel]):
@@ -68,27 +73,31 @@ class Bank:
     def from_table(cls, role_models: DataFrame, kind: str | None = None) -> Bank:
         """The deployed models of one ``model_kind``, or all of them, by ``role_order`` and then name."""
         chosen = role_models if kind is None else role_models.where(F.col("model_kind") == kind)
+        # One row more than a bank may hold is enough to refuse a table that is too large.
         ordered = parse_models(chosen).orderBy("role_order", "role_name").limit(MAX_MODELS + 1)
-        return cls([RoleModel(*row) for row in ordered["role_name", "keywords", "coefficients", "intercept"].collect()])
+        rows = ordered.select("role_name", "keywords", "coefficients", "intercept").collect()
+        return cls([RoleModel(*row) for row in rows])
 
     def roles(self, spark: SparkSession) -> DataFrame:
         """One ``role_name`` row per model, for reports that list a role even if nothing matched it."""
         return local_table(spark, [(name,) for name in self.names], "role_name string")
 
-    def add_hits(self, rows: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by the ``term_ids``, places in ``terms``, of the keywords among them and their ``tfs``."""
-        binary = not any(model.counts_repeats for model in self.models)
-        return count_vectors(rows, "tokens", self.terms, binary).drop("tokens")
+    def each(self, value: Callable[[RoleModel], Any], element_type: str) -> Column:
+        """A constant array with one value per model."""
+        return constant([value(model) for model in self.models], element_type)
 
     def add_margins(self, rows: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``term_ids`` and ``margins``, which has one value per model."""
-        gains = constant([[gains.get(term, 0.0) for gains in self._gains] for term in self.terms], "array<double>")
-        margins = F.aggregate(
-            F.arrays_zip("term_ids", "tfs"),
-            constant([model.intercept for model in self.models], "double"),
-            lambda sums, hit: F.zip_with(sums, F.get(gains, hit["term_ids"]), lambda a, gain: a + gain * hit["tfs"]),
-        )
-        return self.add_hits(rows).withColumn("margins", margins).drop("tfs")
+        """Replace ``tokens`` by ``margins``, one per model, and ``term_ids``, the places of the ``terms`` found."""
+        gains_by_term = [[gains.get(term, 0.0) for gains in self._gains] for term in self.terms]
+
+        def add_hit(margins: Column, hit: Column) -> Column:
+            gains = F.get(constant(gains_by_term, "array<double>"), hit["term_ids"])
+            return F.zip_with(margins, gains, lambda margin, gain: margin + gain * hit["tfs"])
+
+        binary = not any(model.counts_repeats for model in self.models)
+        intercepts = self.each(lambda model: model.intercept, "double")
+        margins = F.aggregate(F.arrays_zip("term_ids", "tfs"), intercepts, add_hit)
+        return count_vectors(rows, "tokens", self.terms, binary).withColumn("margins", margins).drop("tokens", "tfs")
 
     def matched_roles(self) -> Column:
         """The names of the models that accept a row with ``margins``, in bank order."""
@@ -96,14 +105,14 @@ class Bank:
         return F.filter(names, lambda _, place: F.get("margins", place) > 0).alias("matched_roles")
 
     def per_role(self, rows: DataFrame, keep: Sequence[str], **arrays: Column) -> DataFrame:
-        """One row per input row and ``role_name``, with that model's element of each array."""
+        """One row per input row and ``role_name``, with ``keep`` and that model's element of each array."""
         named = [array.alias(name) for name, array in {"role_name": constant(self.names, "string"), **arrays}.items()]
         return rows.select(*keep, F.inline(F.arrays_zip(*named)))
 
-    def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Unfold ``margins`` to rows of ``role_name``, ``margin``, ``probability`` and ``prediction``."""
+    def scores(self, rows: DataFrame, keep: Sequence[str], **arrays: Column) -> DataFrame:
+        """``per_role`` for rows with ``margins``, adding ``margin``, ``probability`` and ``prediction``."""
         margin = F.col("margin")
-        unfolded = self.per_role(rows, keep, margin=F.col("margins"))
+        unfolded = self.per_role(rows, keep, margin=F.col("margins"), **arrays)
         return unfolded.withColumns({"probability": probability(margin), "prediction": prediction(margin)})
 
 

@@ -1,7 +1,14 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
+
+A link always points from a ``node`` down to an ``anchor`` with a lower id. Both steps keep the components
+as they are and shorten long chains by a constant factor. Neither gathers the neighbours of a node, so a
+hub with a third of all links is as widely spread as the rest.
+"""
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,31 +17,35 @@ from rolesift.runtime import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``node`` and ``anchor``, link every node to the lowest id of its component.
-
-    The lowest ids themselves get no row. Long chains shrink by a constant factor in each step.
-    """
-    downward = links.selectExpr("greatest(node, anchor) AS node", "least(node, anchor) AS anchor")
-    links = _settle(downward)
+    """Link every ``node`` to the lowest id of its component as ``anchor``. The lowest ids themselves get no row."""
+    links = _settle(links.selectExpr("greatest(node, anchor) AS node", "least(node, anchor) AS anchor"))
+    steps = cycle([_large_star, _small_star])
     while not _are_stars(links):
-        onward = lookup(links, _lowest_anchors(links).toDF("anchor", "lowest"), "anchor", "node", "left")
-        links = _settle(onward.selectExpr("node", "coalesce(lowest, anchor) AS anchor"))
-        if _are_stars(links):
-            break
-        lowest = _lowest_anchors(links)
-        siblings = lookup(links, lowest, "node", "anchor").select("anchor", "lowest")
-        links = _settle(lowest.union(siblings).toDF("node", "anchor"))
+        links = _settle(next(steps)(links))
     return links
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where("node != anchor").distinct())
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link on from its anchor to the lowest anchor of that anchor."""
+    onward = lookup(links, _lowest_anchors(links).toDF("anchor", "lowest"), "anchor", "node", "left")
+    return onward.select("node", F.coalesce("lowest", "anchor").alias("anchor"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all its anchors, to the lowest of those anchors."""
+    lowest = _lowest_anchors(links)
+    siblings = lookup(links, lowest, "node", "anchor").select("anchor", "lowest")
+    return lowest.union(siblings).toDF("node", "anchor")
 
 
 def _lowest_anchors(links: DataFrame) -> DataFrame:
     return checkpoint(links.groupBy("node").agg(F.min("anchor").alias("lowest")))
 
 
+def _settle(links: DataFrame) -> DataFrame:
+    return checkpoint(links.where("node != anchor").distinct())
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has one anchor, and no anchor has an anchor of its own."""
     ends = links.selectExpr("stack(2, node, true, anchor, false) AS (id, is_node)").groupBy("id")

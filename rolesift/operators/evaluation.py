@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolesift.functions import linear
-from rolesift.functions.values import constant
 from rolesift.operators.bank import Bank
-from rolesift.operators.logistic import count_patterns, fit_each
 from rolesift.operators.skew import running_totals
 from rolesift.runtime import checkpoint
-from rolesift.settings import Training
 
-PENALTIES = (0.003, 0.03, 0.3)
 CUTOFF_DECIMALS = 6
+OUTCOMES = {
+    "true_pos": "accepted AND positive",
+    "false_pos": "accepted AND NOT positive",
+    "false_neg": "NOT accepted AND positive",
+    "true_neg": "NOT accepted AND NOT positive",
+    "n_wrong": "accepted != positive",
+    "n_total": "accepted IS NOT NULL",
+}
 
 
 def labelled(samples: DataFrame) -> DataFrame:
@@ -26,31 +27,19 @@ def labelled(samples: DataFrame) -> DataFrame:
 
 def held_out_errors(predictions: DataFrame, by: str) -> DataFrame:
     """Per model, whether it ``is_fitted``, and ``n_wrong`` of the ``n_total`` predictions on test rows."""
+    is_fitted, is_test = F.count("prediction") > 0, F.col("split_name") == "test"
     return predictions.groupBy(by).agg(
-        F.expr("count(prediction) > 0 AS is_fitted"),
-        F.expr("if(count(prediction) > 0, count_if(split_name = 'test' AND prediction != flag), NULL) AS n_wrong"),
-        F.expr("count_if(split_name = 'test') AS n_total"),
+        is_fitted.alias("is_fitted"),
+        F.when(is_fitted, F.count_if(is_test & (F.col("prediction") != F.col("flag")))).alias("n_wrong"),
+        F.count_if(is_test).alias("n_total"),
     )
 
 
-def _judged(samples: DataFrame, bank: Bank) -> DataFrame:
-    scores = bank.scores(bank.add_margins(labelled(samples)), ["label"])
-    return scores.selectExpr("role_name", "margin", "prediction = 1 AS accepted", "label = role_name AS positive")
-
-
 def confusion_counts(samples: DataFrame, bank: Bank) -> DataFrame:
     """Each model's four outcomes, with ``n_wrong`` and ``n_total``."""
-    outcomes = {
-        "true_pos": "accepted AND positive",
-        "false_pos": "accepted AND NOT positive",
-        "false_neg": "NOT accepted AND positive",
-        "true_neg": "NOT accepted AND NOT positive",
-        "n_wrong": "accepted != positive",
-        "n_total": "accepted IS NOT NULL",
-    }
-    grouped = _judged(samples, bank).groupBy("role_name")
-    counts = grouped.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in outcomes.items()))
-    return bank.roles(samples.sparkSession).join(counts, "role_name", "left").fillna(0)
+    counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in OUTCOMES.items()]
+    per_model = _judged(samples, bank).groupBy("role_name").agg(*counts)
+    return bank.roles(samples.sparkSession).join(per_model, "role_name", "left").fillna(0)
 
 
 def threshold_curves(samples: DataFrame, bank: Bank) -> DataFrame:
@@ -74,53 +63,7 @@ def threshold_curves(samples: DataFrame, bank: Bank) -> DataFrame:
     )
 
 
-def cross_validate(
-    samples: DataFrame,
-    bank: Bank,
-    penalties: Sequence[float] = PENALTIES,
-    folds: int = 3,
-    training: Training = Training(),
-) -> DataFrame:
-    """The held-out ``log_loss`` of refitting each model's keywords under each ``penalty``, and which ``is_best``.
-
-    The samples are read once. Every fit and every loss then comes from the pattern counts of the folds.
-    The loss is null if a fit lacks either flag, and ties go to the higher penalty.
-    """
-    width = max((len(model.keywords) for model in bank.models), default=0)
-    held_out = checkpoint(_fold_patterns(samples, bank, folds, width))
-    other_folds = (
-        held_out.withColumn("fold", F.explode(F.array_remove(constant(range(folds), "int"), F.col("fold"))))
-        .groupBy("role_name", "fold", "features")
-        .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_examples").alias("n_examples"))
-    )
-    each_penalty, fit_key = F.explode(constant(penalties, "double")), ["role_name", "fold", "penalty"]
-    fits = checkpoint(fit_each(other_folds.withColumn("penalty", each_penalty), fit_key, 2**width, training))
-
-    # There is one fit per model of the bank, fold and penalty.
-    scored = held_out.withColumn("penalty", each_penalty).join(F.broadcast(fits), fit_key, "left")
-    losses = scored.withColumn("margin", linear.margin(width)).groupBy("role_name", "penalty").agg(_mean_log_loss())
-    grid = bank.roles(samples.sparkSession).withColumn("penalty", each_penalty)
-    best_first = Window.partitionBy("role_name").orderBy(F.asc_nulls_last("log_loss"), F.desc("penalty"))
-    is_best = (F.row_number().over(best_first) == 1) & F.col("log_loss").isNotNull()
-    return grid.join(losses, ["role_name", "penalty"], "left").withColumn("is_best", is_best)
-
-
-def _fold_patterns(samples: DataFrame, bank: Bank, folds: int, width: int) -> DataFrame:
-    """``count_patterns`` of the labelled samples per model and ``fold``."""
-    hits = labelled(samples).select(
-        "label",
-        F.pmod("sample_id", folds).cast("int").alias("fold"),
-        F.array_intersect("tokens", constant(bank.terms, "string")).alias("tokens"),
-    )
-    keywords = constant([model.keywords for model in bank.models], "array<string>")
-    examples = bank.per_role(hits, hits.columns, keywords=keywords).withColumns(
-        {"features": linear.presence_bits("tokens", "keywords", width), "flag": F.expr("int(label = role_name)")}
-    )
-    return count_patterns(examples, ["role_name", "fold"])
-
-
-def _mean_log_loss() -> Column:
-    """Over pattern counts with a ``margin``. Twelve decimals hide the order of summing, so that equal fits tie."""
-    positives, negatives, margin = F.col("n_positive"), F.expr("n_examples - n_positive"), F.col("margin")
-    mean = F.sum(positives * linear.log_loss(margin) + negatives * linear.log_loss(-margin)) / F.sum("n_examples")
-    return F.when(F.every(margin.isNotNull()), F.round(mean, 12)).alias("log_loss")
+def _judged(samples: DataFrame, bank: Bank) -> DataFrame:
+    """Per labelled sample and model: the ``margin``, and whether the sample is ``accepted`` and truly ``positive``."""
+    scores = bank.scores(bank.add_margins(labelled(samples)), ["label"])
+    return scores.selectExpr("role_name", "margin", "prediction = 1 AS accepted", "label = role_name AS positive")

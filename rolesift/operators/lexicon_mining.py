@@ -9,41 +9,43 @@ from rolesift.functions.text import is_word, substrings
 from rolesift.operators.lexicon import usable_words
 from rolesift.operators.segmentation import Segmenter
 from rolesift.operators.skew import lookup
-from rolesift.operators.tfidf import tally_terms, term_counts
+from rolesift.operators.tally import tally_terms_and_holders, term_counts
 from rolesift.runtime import broadcast_if_small, checkpoint
 
 LONGEST_NEW_WORD = 4
+RUN_OF_IDEOGRAPHS = r"\p{Lo}+"
 
 
 def unlisted_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The words of postings that the lexicon lacks, with ``total_count``, ``n_postings`` and ``n_titles``."""
-    usage = term_counts(tally_terms(words, ["title"], count_holders=True))
+    per_title = term_counts(tally_terms_and_holders(words, ["title"]))
+    totals = F.sum("tf").alias("total_count"), F.sum("n_holders").alias("n_postings"), F.count("*").alias("n_titles")
+    # If the lexicon is broadcast, Spark moves this join below both sums, and listed words are never shuffled.
     listed = broadcast_if_small(lexicon.where(F.col("freq") > 0).select(F.col("word").alias("term")))
-    return (
-        usage.join(listed, "term", "left_anti")
-        .groupBy("term")
-        .agg(F.sum("tf").alias("total_count"), F.sum("n_holders").alias("n_postings"), F.count("*").alias("n_titles"))
-    )
+    return per_title.groupBy("term").agg(*totals).join(listed, "term", "left_anti")
 
 
 def compound_candidates(tokens: DataFrame, lexicon: DataFrame, min_pairs: int = 10, min_lift: float = 20) -> DataFrame:
     """Neighbouring words that stand together far more often than chance and are not yet one lexicon word.
 
     ``lift`` is a pair's count over the count expected from its two words. A token that is not a word
-    breaks a pair. Each token is the left side of exactly one pair, so the pair counts give the word counts too.
+    breaks a pair.
     """
-    following = F.expr("slice(tokens, 2, size(tokens))").alias("right_word")
+    # A text's last token is paired with null. Every token is then the left side of exactly one pair, so the
+    # pair counts give the word counts too.
+    following = F.slice("tokens", 2, F.size("tokens")).alias("right_word")
     neighbours = tokens.select(F.inline(F.arrays_zip(F.col("tokens").alias("left_word"), following)))
     pairs = checkpoint(neighbours.groupBy("left_word", "right_word").agg(F.count("*").alias("n_pair")))
     singles = pairs.groupBy(F.col("left_word").alias("word")).agg(F.sum("n_pair").cast("double").alias("n"))
     words = checkpoint(singles.where(is_word(F.col("word"))))
+
     common, repeated = words.where(F.col("n") >= min_pairs), pairs.where(F.col("n_pair") >= min_pairs)
     with_left = lookup(repeated, common.toDF("left_word", "n_left"), "left_word", "right_word")
+    with_both = lookup(with_left, common.toDF("right_word", "n_right"), "right_word", "left_word")
+    lift = F.col("n_pair") * words.agg(F.sum("n")).scalar() / (F.col("n_left") * F.col("n_right"))
     return (
-        lookup(with_left, common.toDF("right_word", "n_right"), "right_word", "left_word")
-        .withColumn("lift", F.col("n_pair") * words.agg(F.sum("n")).scalar() / (F.col("n_left") * F.col("n_right")))
+        with_both.withColumns({"lift": lift, "word": F.concat("left_word", "right_word")})
         .where(F.col("lift") >= min_lift)
-        .withColumn("word", F.concat("left_word", "right_word"))
         .join(usable_words(lexicon), "word", "left_anti")
         .select("left_word", "right_word", "n_pair", "lift")
     )
@@ -54,12 +56,11 @@ def refit_counts(texts: DataFrame, text: str, lexicon: DataFrame, passes: int =
 
     Returns a lexicon of the same words, with the former count as ``old_freq``.
     """
-    original = usable_words(lexicon).withColumn("old_freq", F.col("freq"))
-    current = original
+    current = usable_words(lexicon).withColumn("old_freq", F.col("freq"))
     for _ in range(passes):
-        uses = Segmenter(current).tokens(texts, text).select(F.explode("tokens").alias("word")).groupBy("word").count()
-        recounted = current.join(uses, "word", "left").selectExpr("word", "1 + coalesce(count, 0) AS freq", "old_freq")
-        current = checkpoint(recounted)
+        tokens = Segmenter(current).tokens(texts, text).select(F.explode("tokens").alias("word"))
+        with_uses = current.join(tokens.groupBy("word").count(), "word", "left")
+        current = checkpoint(with_uses.selectExpr("word", "1 + coalesce(count, 0) AS freq", "old_freq"))
     return current
 
 
@@ -75,29 +76,30 @@ def discover_words(
     """
     listed = checkpoint(usable_words(lexicon))
     stretches, token_count = _loose_stretches(Segmenter(listed).tokens(texts, text))
-    splits = (
-        stretches.where("length(word) > 1")
-        .selectExpr("*", "explode(sequence(1, length(word) - 1)) AS cut")
-        .selectExpr("word", "n", "left(word, cut) AS head", "substr(word, cut + 1) AS tail")
-    )
-    for side in ("head", "tail"):
-        splits = lookup(splits, stretches.toDF(side, f"n_{side}"), side, "word")
-    weakest = splits.groupBy("word", "n").agg(F.expr("max(n_head * n_tail) AS sides"))
-    cohesive = weakest.where(F.col("n") * token_count >= min_lift * F.col("sides"))
+    cohesive = _with_likeliest_split(stretches).where(F.col("n") * token_count >= min_lift * F.col("sides"))
 
     letters = cohesive.withColumn("letter", F.explode(substrings("word", F.lit(1))))
-    listed_letters = F.broadcast(listed.where("length(word) = 1").toDF("letter", "freq"))  # At most all of Unicode.
-    judged = letters.join(listed_letters, "letter", "left").groupBy("word", "n")
-    judged = judged.agg(F.expr("some(freq IS NULL) AS has_unlisted_letter"))
-    freq = F.ceil(F.col("n") / token_count * listed.agg(F.greatest(F.sum("freq"), F.lit(token_count))).scalar())
-    return judged.where(F.col("has_unlisted_letter") | (F.col("n") >= min_count)).select("word", freq.alias("freq"))
+    listed_letters = listed.where(F.length("word") == 1).toDF("letter", "freq")
+    judged = (
+        letters.join(F.broadcast(listed_letters), "letter", "left")  # At most one row per code point of Unicode.
+        .groupBy("word", "n")
+        .agg(F.some(F.col("freq").isNull()).alias("has_unlisted_letter"))
+    )
+    scale = listed.agg(F.greatest(F.sum("freq"), F.lit(token_count))).scalar()
+    freq = F.ceil(F.col("n") / token_count * scale).alias("freq")
+    return judged.where(F.col("has_unlisted_letter") | (F.col("n") >= min_count)).select("word", freq)
+
+
+def with_discovered_words(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """A lexicon extended by ``discover_words``, under which loose letters join into the new words."""
+    return usable_words(lexicon).unionByName(checkpoint(discover_words(texts, text, lexicon)))
 
 
 def _loose_stretches(rows: DataFrame) -> tuple[DataFrame, int]:
     """How often (``n``) each short ``word`` stands within a run of one-letter tokens, and the number of all tokens."""
-    loose = F.array_join(F.transform("tokens", lambda token: F.when(F.length(token) == 1, token)), "", " ")
-    runs = F.regexp_extract_all(loose, F.lit(r"\p{Lo}+"), 0)
-    # As in a tally, an extra null entry per row lets the same pass count the tokens.
+    single_letters = F.transform("tokens", lambda token: F.when(F.length(token) == 1, token))
+    runs = F.regexp_extract_all(F.array_join(single_letters, "", null_replacement=" "), F.lit(RUN_OF_IDEOGRAPHS), 0)
+    # An extra null entry per row lets the same pass count the tokens.
     entries = rows.withColumn("size", F.size("tokens")).withColumn("run", F.explode(F.array_append(runs, None)))
     counted = checkpoint(entries.groupBy("run").agg(F.expr("sum(if(run IS NULL, size, 1)) AS n")))
     token_count = sum(row.n for row in counted.where("run IS NULL").collect())
@@ -105,3 +107,15 @@ def _loose_stretches(rows: DataFrame) -> tuple[DataFrame, int]:
     by_length = counted.selectExpr("*", f"explode(sequence(1, {LONGEST_NEW_WORD})) AS length")
     stretches = by_length.select("n", F.explode(substrings("run", F.col("length"))).alias("word"))
     return checkpoint(stretches.groupBy("word").agg(F.sum("n").cast("double").alias("n"))), token_count
+
+
+def _with_likeliest_split(stretches: DataFrame) -> DataFrame:
+    """The stretches of several letters, with ``sides``: the highest product of the counts of a head and its tail."""
+    splits = (
+        stretches.where("length(word) > 1")
+        .selectExpr("*", "explode(sequence(1, length(word) - 1)) AS cut")
+        .selectExpr("word", "n", "left(word, cut) AS head", "substr(word, cut + 1) AS tail")
+    )
+    for side in ("head", "tail"):
+        splits = lookup(splits, stretches.toDF(side, f"n_{side}"), side, "word")
+    return splits.groupBy("word", "n").agg(F.expr("max(n_head * n_tail) AS sides"))

@@ -12,103 +12,96 @@ import operator
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolesift.functions.newton import fit_logistic
-from rolesift.functions.values import constant
+from rolesift.kernels.newton import fit_logistic
 from rolesift.runtime import checkpoint, local_table, task_count
 from rolesift.settings import Training
 
+VECTOR_COLUMN = "vector_col"
 TASK_PATTERNS = 1 << 20
 CONVERGENCE = 1e-9
 
 
-class Fit(NamedTuple):
-    """A fitted model, with the objective at the start and after each iteration."""
-
-    coefficients: list[float]
-    intercept: float
-    objective_history: list[float]
-
-
 def count_patterns(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reduce rows of ``features`` and ``flag`` to ``n_positive`` and ``n_examples`` per distinct input."""
     return examples.groupBy(*by, "features").agg(F.sum("flag").alias("n_positive"), F.count("*").alias("n_examples"))
 
 
-def fit_one(patterns: DataFrame, training: Training = Training()) -> Fit | None:
-    """Fit one model with MLlib, across the cluster. ``None`` if the examples lack either flag."""
-    patterns = checkpoint(patterns)
-    inputs = patterns.selectExpr("n_positive", "n_examples", "posexplode_outer(features) AS (slot, value)")
-    slots = sorted(
-        inputs.groupBy("slot")
-        .agg(
-            F.expr("sum(n_positive) AS positives"),
-            F.expr("sum(n_examples) AS n"),
-            F.expr("min(value) < max(value) AS varies"),
-            F.expr("sum(n_examples * pow(value, 2)) - pow(sum(n_examples * value), 2) / sum(n_examples) AS scatter"),
-        )
-        .collect()
-    )
-    if not slots or not 0 < slots[0].positives < slots[0].n:
+def add_feature_vector(rows: DataFrame) -> DataFrame:
+    """Add ``features`` as the dense MLlib vector that the models of ``fit_one`` read."""
+    return rows.withColumn(VECTOR_COLUMN, array_to_vector("features"))
+
+
+def fit_one(patterns: DataFrame, training: Training = Training()) -> LogisticRegressionModel | None:
+    """Fit one model on ``count_patterns`` with MLlib, across the cluster. ``None`` if the examples lack either flag."""
+    by_flag = F.expr("stack(2, 1, double(n_positive), 0, double(n_examples - n_positive)) AS (flag, weight)")
+    weighted = checkpoint(patterns.select("features", by_flag).where("weight > 0"))
+    totals = weighted.selectExpr("min(flag) < max(flag)", "sum(weight)", "sum(weight * weight)")
+    has_both_flags, n, squares = totals.first()
+    if not has_both_flags:
         return None
 
-    # MLlib would standardise as if the weights were reliabilities rather than counts, so it is done here.
-    scales = [math.sqrt((slot.n - 1) / slot.scatter) if slot.varies else 0.0 for slot in slots]
-    standardised = F.zip_with("features", constant(scales, "double"), lambda value, scale: value * scale)
-    weighted = patterns.select(
-        array_to_vector(standardised).alias("features"),
-        F.expr("stack(2, 1.0D, n_positive, 0.0D, n_examples - n_positive) AS (label, weight)"),
-    )
-    model = LogisticRegression(
+    # MLlib takes weights for reliabilities, not for counts, so its standard deviations are all too large by one
+    # factor. Shrinking the two penalties by that factor gives the objective of the unreduced examples.
+    inflation = math.sqrt((n - 1) / (n - squares / n))
+    l1 = training.penalty * training.l1_share / inflation
+    l2 = training.penalty * (1 - training.l1_share) / inflation**2
+    estimator = LogisticRegression(
+        featuresCol=VECTOR_COLUMN,
+        labelCol="flag",
         weightCol="weight",
-        standardization=False,
-        regParam=training.penalty,
-        elasticNetParam=training.l1_share,
+        regParam=l1 + l2,
+        elasticNetParam=l1 / (l1 + l2) if training.penalty else 0.0,
         maxIter=training.max_iterations,
         tol=CONVERGENCE,
-    ).fit(weighted.where("weight > 0"))
-    return Fit((model.coefficients.toArray() * scales).tolist(), model.intercept, model.summary.objectiveHistory)
+    )
+    return estimator.fit(add_feature_vector(weighted))
 
 
 def fit_each(patterns: DataFrame, by: Sequence[str], most_patterns: int, training: Training = Training()) -> DataFrame:
-    """Fit one model per group: ``coefficients`` and ``intercept``, both null if the group lacks either flag.
+    """Fit one model per group of ``count_patterns``, all side by side.
+
+    Args:
+        by: the columns that name a group. One called ``penalty`` overrides the penalty of ``training``.
+        most_patterns: a bound on the rows of a group. Up to ``TASK_PATTERNS`` rows are fitted inside one task.
+            If the bound is higher, the groups are measured, and each one that is too large goes to ``fit_one``.
 
-    All groups are fitted side by side, each inside one task. ``most_patterns`` is the caller's bound on the
-    rows of a group. If that is more than a task should hold, the groups are measured, and those that are
-    too large go through ``fit_one`` instead. A ``penalty`` column in ``by`` overrides that of ``training``.
+    Returns:
+        ``by``, ``coefficients`` and ``intercept``. The last two are null if the group lacks either flag.
     """
     keys = ", ".join(f"{name} {kind}" for name, kind in patterns.select(*by).dtypes)
     schema = f"{keys}, coefficients array<double>, intercept double"
     if most_patterns <= TASK_PATTERNS:
         return _fit_in_tasks(patterns, by, schema, training)
 
-    patterns = checkpoint(patterns)
+    patterns = remaining = checkpoint(patterns)
     large_fits = []
     for group in patterns.groupBy(*by).count().where(F.col("count") > TASK_PATTERNS).select(*by).collect():
         inside = reduce(operator.and_, (F.col(name).eqNullSafe(group[name]) for name in by))
-        fit = fit_one(patterns.where(inside), replace(training, penalty=group.penalty) if "penalty" in by else training)
-        large_fits.append((*group, fit.coefficients, fit.intercept) if fit else (*group, None, None))
-        patterns = patterns.where(~inside)
-    return _fit_in_tasks(patterns, by, schema, training).union(local_table(patterns.sparkSession, large_fits, schema))
+        penalty = group["penalty"] if "penalty" in by else training.penalty
+        model = fit_one(patterns.where(inside), replace(training, penalty=penalty))
+        weights = (None, None) if model is None else (model.coefficients.toArray().tolist(), model.intercept)
+        large_fits.append((*group, *weights))
+        remaining = remaining.where(~inside)
+    return _fit_in_tasks(remaining, by, schema, training).union(local_table(patterns.sparkSession, large_fits, schema))
 
 
 def _fit_in_tasks(patterns: DataFrame, by: Sequence[str], schema: str, training: Training) -> DataFrame:
-    penalty, l1_share, max_iterations = training.penalty, training.l1_share, training.max_iterations
+    default_penalty, l1_share, max_iterations = training.penalty, training.l1_share, training.max_iterations
 
     def fit_group(group: pa.Table) -> pa.Table:
         positives, totals = group["n_positive"].to_numpy(), group["n_examples"].to_numpy()
         coefficients = intercept = None
         if 0 < positives.sum() < totals.sum():
             inputs = group["features"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-            strength = group["penalty"][0].as_py() if "penalty" in by else penalty
-            coefficients, intercept = fit_logistic(inputs, positives, totals, strength, l1_share, max_iterations)
+            penalty = group["penalty"][0].as_py() if "penalty" in by else default_penalty
+            coefficients, intercept = fit_logistic(inputs, positives, totals, penalty, l1_share, max_iterations)
         fitted = group.select(by)[:1].append_column("coefficients", pa.array([coefficients], pa.list_(pa.float64())))
         return fitted.append_column("intercept", pa.array([intercept], pa.float64()))
 

@@ -1,28 +1,35 @@
-"""Scoring résumés, postings and ready-made vectors with a bank, and the reports built on the scores."""
+"""Scoring texts and ready-made vectors with a bank.
 
-from __future__ import annotations
+A request is one résumé sent in for scoring: ``request_id``, ``candidate_id`` and ``resume_text``. It may
+be delivered several times, and its rows are then copies.
+"""
 
-from collections.abc import Mapping
-from itertools import combinations
+from __future__ import annotations
 
-from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesift.functions import linear
-from rolesift.functions.values import constant, falling
 from rolesift.operators.bank import Bank
+from rolesift.operators.encoding import add_features
 from rolesift.operators.segmentation import Segmenter
-from rolesift.operators.skew import first_rows, top_rows
-from rolesift.runtime import checkpoint, local_table
+from rolesift.operators.skew import drop_copies, first_rows
+from rolesift.settings import RequestColumns
 
-SHORTLIST_SIZE = 50
-PERCENTILES = (25, 50, 75, 90, 99)
+
+def as_requests(rows: DataFrame, columns: RequestColumns = RequestColumns()) -> DataFrame:
+    """Present any table of keyed texts as requests. Without a ``candidate_id`` they are anonymous."""
+    candidate = F.col("candidate_id") if "candidate_id" in rows.columns else F.lit(None).cast("bigint")
+    return rows.select(
+        F.col(columns.id_column).alias("request_id"),
+        candidate.alias("candidate_id"),
+        F.col(columns.text_column).alias("resume_text"),
+    )
 
 
 def one_per_request(rows: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, which are copies. Done after scoring, it shuffles scores rather than texts."""
-    return rows.dropDuplicates(["request_id"])
+    """Drop repeated deliveries. Done after scoring, it shuffles a few numbers per row rather than the text."""
+    return drop_copies(rows, "request_id")
 
 
 def latest_requests(rows: DataFrame) -> DataFrame:
@@ -39,11 +46,11 @@ class Matcher:
         self.bank = bank
 
     def add_margins(self, rows: DataFrame, text: str = "resume_text") -> DataFrame:
-        """Score every row of a table or stream. A null text gets the intercepts."""
-        return self.bank.add_margins(self.segmenter.tokens(rows, text, among=self.bank.terms))
+        """``Bank.add_margins`` for every text of a table or stream. A null text gets the intercepts."""
+        return self.bank.add_margins(self._keyword_tokens(rows, text))
 
     def requests(self, resumes: DataFrame, *keep: str) -> DataFrame:
-        """One row per request, with its ``margins``."""
+        """One row per request, with its ``margins`` and the columns in ``keep``."""
         return one_per_request(self.add_margins(resumes).select("request_id", *keep, "margins"))
 
     def scores(self, resumes: DataFrame) -> DataFrame:
@@ -62,35 +69,19 @@ class Matcher:
 
     def features(self, resumes: DataFrame) -> DataFrame:
         """Per request and ``role_name``, the keyword bits in the form that ``score_vectors`` takes."""
-        tokens = self.segmenter.tokens(resumes, "resume_text", among=self.bank.terms)
-        hits = one_per_request(tokens.select("request_id", F.array_distinct("tokens").alias("tokens")))
+        tokens = self._keyword_tokens(resumes, "resume_text")
+        requests = one_per_request(tokens.select("request_id", F.array_distinct("tokens").alias("tokens")))
         slots = self.bank.per_role(
-            hits,
-            hits.columns,
-            keywords=constant([model.keywords for model in self.bank.models], "array<string>"),
-            width=constant([len(model.coefficients) for model in self.bank.models], "int"),
+            requests,
+            requests.columns,
+            keywords=self.bank.each(lambda model: model.keywords, "array<string>"),
+            width=self.bank.each(lambda model: len(model.coefficients), "int"),
         )
-        bits = linear.presence_bits("tokens", "keywords", F.col("width"))
-        return slots.select("request_id", "role_name", bits.cast("array<double>").alias("features"))
+        features = F.slice("features", 1, F.col("width")).cast("array<double>").alias("features")
+        return add_features(slots, "tokens", _widest(self.bank)).select("request_id", "role_name", features)
 
-
-def match_with_transformers(
-    resumes: DataFrame, segmenter: Segmenter, models: Mapping[str, Transformer], token_column: str = "token"
-) -> DataFrame:
-    """Each request's ``matched_roles`` under MLlib models of any make, in the order of ``models``.
-
-    A model reads ``token_column`` and accepts a row by giving it a ``prediction`` of 1. Each works on its
-    own view of the tokens, so that models may add the same columns or drop rows without harming the others.
-    """
-    requests = segmenter.tokens(resumes, "resume_text").select("request_id", "candidate_id", "tokens")
-    requests = checkpoint(requests.withColumnRenamed("tokens", token_column))
-    votes = requests.select("request_id", "candidate_id", F.lit(None).cast("int").alias("place"))
-    for place, model in enumerate(models.values()):
-        accepted = model.transform(requests).where(F.col("prediction") == 1)
-        votes = votes.union(accepted.select("request_id", "candidate_id", F.lit(place)))
-    names = constant(models, "string")
-    roles = F.transform(F.sort_array(F.collect_set("place")), lambda place: F.get(names, place))
-    return votes.groupBy("request_id", "candidate_id").agg(roles.alias("matched_roles"))
+    def _keyword_tokens(self, rows: DataFrame, text: str) -> DataFrame:
+        return self.segmenter.tokens(rows, text, among=self.bank.terms)
 
 
 def score_vectors(vectors: DataFrame, bank: Bank, key: str = "vector_id") -> DataFrame:
@@ -101,91 +92,17 @@ def score_vectors(vectors: DataFrame, bank: Bank, key: str = "vector_id") -> Dat
     paired = bank.per_role(
         vectors,
         [key, "features"],
-        coefficients=constant([model.coefficients for model in bank.models], "array<double>"),
-        intercept=constant([model.intercept for model in bank.models], "double"),
+        coefficients=bank.each(lambda model: model.coefficients, "array<double>"),
+        intercept=bank.each(lambda model: model.intercept, "double"),
     )
-    fits = (F.size("features") == F.size("coefficients")) & F.forall("features", lambda x: F.abs(x) < float("inf"))
-    width = max((len(model.coefficients) for model in bank.models), default=0)
-    checked = paired.withColumn("is_valid", F.coalesce(fits, F.lit(False)))
-    scored = checked.withColumn("margin", F.when(F.col("is_valid"), linear.margin(width)))
+    has_width = F.size("features") == F.size("coefficients")
+    is_finite = F.forall("features", lambda value: F.abs(value) < float("inf"))
+    checked = paired.withColumn("is_valid", F.coalesce(has_width & is_finite, F.lit(False)))
+    scored = checked.withColumn("margin", F.when(F.col("is_valid"), linear.margin(_widest(bank))))
     return scored.select(key, "role_name", "is_valid", "margin").withColumns(
         {"probability": linear.probability(F.col("margin")), "prediction": linear.prediction(F.col("margin"))}
     )
 
 
-def shortlist(resumes: DataFrame, matcher: Matcher, size: int = SHORTLIST_SIZE) -> DataFrame:
-    """The best accepted candidates of each role, judged by their latest résumé; ties by ``candidate_id``."""
-    scores = matcher.bank.scores(matcher.add_margins(latest_requests(resumes)), ["candidate_id", "request_id"])
-    best = top_rows(scores.where("prediction = 1"), ["role_name"], [falling("margin"), "candidate_id"], size)
-    return best.select("role_name", "ranking", "candidate_id", "request_id", "probability")
-
-
-def keyword_gaps(resumes: DataFrame, matcher: Matcher) -> DataFrame:
-    """The rejections that one more keyword would turn, with the ``missing_keyword`` of the highest ``gain``."""
-    bank = matcher.bank
-    term_ids = {term: place for place, term in enumerate(bank.terms)}
-    ranked = [sorted(model.gains().items(), key=lambda item: (-item[1], item[0])) for model in bank.models]
-    rejected = bank.per_role(
-        matcher.requests(resumes, "term_ids"),
-        ["request_id", "term_ids"],
-        margin=F.col("margins"),
-        best_first=constant([[term_ids[term] for term, _ in gains] for gains in ranked], "array<int>"),
-        gains=constant([[gain for _, gain in gains] for gains in ranked], "array<double>"),
-    ).where("margin <= 0 AND margin + get(gains, 0) > 0")
-    gaps = rejected.withColumn("missing", F.expr("get(array_except(best_first, term_ids), 0)")).select(
-        "request_id",
-        "role_name",
-        "margin",
-        F.get(constant(bank.terms, "string"), "missing").alias("missing_keyword"),
-        F.expr("get(gains, int(array_position(best_first, missing)) - 1) AS gain"),
-    )
-    return gaps.where("margin + gain > 0")
-
-
-def overlap(resumes: DataFrame, matcher: Matcher) -> DataFrame:
-    """For each two roles of the bank, how many requests each and both accept, and the Jaccard share.
-
-    Requests are first counted per distinct set of matched roles, so pairs are formed only from those sets.
-    """
-    role_sets = matcher.match(resumes).groupBy("matched_roles").count()
-    pairs = [{"role_a": a, "role_b": b} for a, b in combinations(sorted(matcher.bank.names), 2)]
-    # An empty set that no request has keeps every pair in the result when there are no requests.
-    nobody = local_table(resumes.sparkSession, [([], 0)], "matched_roles array<string>, count bigint")
-    sides = role_sets.union(nobody).select("*", F.inline(constant(pairs, "struct<role_a string, role_b string>")))
-    has_a, has_b = (F.array_contains("matched_roles", F.col(role)) for role in ("role_a", "role_b"))
-    conditions = {"n_a": has_a, "n_b": has_b, "n_both": has_a & has_b}
-    counts = sides.groupBy("role_a", "role_b").agg(
-        *(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items())
-    )
-    return counts.withColumn("jaccard", F.expr("try_divide(n_both, n_a + n_b - n_both)"))
-
-
-def supply_and_demand(postings: DataFrame, resumes: DataFrame, matcher: Matcher) -> DataFrame:
-    """Per role, the cleaned postings and titles that it accepts against the candidates that it accepts."""
-    role = F.explode_outer(matcher.bank.matched_roles()).alias("role_name")
-    openings = matcher.add_margins(postings, "description").select("title", role).groupBy("role_name")
-    known = resumes.where(F.col("candidate_id").isNotNull())
-    applicants = matcher.add_margins(known).select("candidate_id", role).groupBy("role_name")
-    demand = openings.agg(F.count("*").alias("n_postings"), F.count_distinct("title").alias("n_titles"))
-    supply = applicants.agg(F.count_distinct("candidate_id").alias("n_candidates"))
-    both = matcher.bank.roles(postings.sparkSession).join(demand, "role_name", "left").join(supply, "role_name", "left")
-    return both.fillna(0).withColumn("candidates_per_posting", F.try_divide("n_candidates", "n_postings"))
-
-
-def verdict_changes(resumes: DataFrame, bank: Bank, base: Segmenter, domain: Segmenter) -> DataFrame:
-    """The verdicts that are ``gained`` or ``lost`` when résumés are cut with another lexicon."""
-    before = Matcher(base, bank).add_margins(resumes).withColumnRenamed("margins", "base_margins")
-    both = Matcher(domain, bank).add_margins(before)
-    margins = bank.per_role(both, ["request_id"], base_margin=F.col("base_margins"), domain_margin=F.col("margins"))
-    changed = margins.where("(base_margin > 0) != (domain_margin > 0)").distinct()
-    return changed.withColumn("outcome", F.expr("if(domain_margin > 0, 'gained', 'lost')"))
-
-
-def score_percentiles(scores: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
-    """Each role's ``probability`` at the given percentiles (``pct``), within 0.1 points of rank."""
-    summary = scores.groupBy("role_name").agg(
-        F.count("*").alias("n_requests"),
-        F.percentile_approx("probability", [pct / 100 for pct in percentiles], 1000).alias("probability"),
-    )
-    points = F.inline(F.arrays_zip(constant(percentiles, "int").alias("pct"), "probability"))
-    return summary.select("role_name", "n_requests", points).select("role_name", "pct", "n_requests", "probability")
+def _widest(bank: Bank) -> int:
+    return max((len(model.coefficients) for model in bank.models), default=0)

@@ -35,8 +35,9 @@ def class_order() -> list[Column]:
 
 
 def number_titles(sizes: DataFrame) -> DataFrame:
-    """Give each title of ``count_titles`` its ``class_id``, from 0 for the most frequent."""
-    return number_rows(sizes, class_order(), "class_id").select("title", "class_id", "n_postings")
+    """Add to rows of ``title`` and ``n_postings`` the ``class_id``, which is 0 for the most frequent."""
+    numbered, _ = number_rows(sizes, class_order(), "class_id")
+    return numbered
 
 
 def leading_titles(sizes: DataFrame, count: int) -> list[str]:

@@ -1,16 +1,21 @@
-"""Keyword profiles: what distinguishes each job title, with all its postings taken as one document."""
+"""Keyword profiles: what distinguishes each job title, with all its postings taken as one document.
+
+A title's text is never gathered in one place. Its words are tallied posting by posting, and the most
+that one task ever holds of a title is a row per vocabulary word.
+"""
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolesift.functions.values import falling, utc_half_year
 from rolesift.operators.postings import number_titles
-from rolesift.operators.skew import lookup
-from rolesift.operators.tfidf import Vocabulary, group_sizes, keyword_lists, tally_terms, term_counts, top_terms
+from rolesift.operators.skew import first_rows, lookup
+from rolesift.operators.tally import ANY_WORD, add_tallies, counts_rows, tally_terms
+from rolesift.operators.tfidf import Vocabulary, top_terms
 from rolesift.runtime import checkpoint
 from rolesift.settings import Limits
 
@@ -18,22 +23,21 @@ TALLY_SCHEMA = "title string, term string, tf bigint"
 
 
 def tally_titles(words: DataFrame) -> DataFrame:
-    """The tally of words and postings per title. A title's text is never gathered; its counts are."""
+    """The tally of rows of ``title`` and ``words``, with each title as a group."""
     return tally_terms(words, ["title"])
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Sum stacked title tallies. Negative counts take postings out again."""
-    return tallies.groupBy("title", "term").agg(F.sum("tf").alias("tf")).where("tf != 0")
+def add_title_tallies(stacked: DataFrame) -> DataFrame:
+    """The sum of a union of title tallies."""
+    return add_tallies(stacked, ["title"])
 
 
 class TitleProfiles:
     """Everything that follows from a stored or checkpointed title tally. Each part is worked out on first use."""
 
     def __init__(self, tally: DataFrame, limits: Limits = Limits()):
+        self.tally = tally
         self.limits = limits
-        self.counts = term_counts(tally)
-        self.sizes = group_sizes(tally).select("title", F.col("tf").alias("n_postings"))
 
     @classmethod
     def from_words(cls, words: DataFrame, limits: Limits = Limits()) -> TitleProfiles:
@@ -42,12 +46,13 @@ class TitleProfiles:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return Vocabulary.from_counts(self.counts, "title", self.limits)
+        """The words that can become keywords."""
+        return Vocabulary.over_groups(self.tally, self.limits)
 
     @cached_property
     def weights(self) -> DataFrame:
         """``title``, ``term``, ``term_id``, ``tf`` and ``score`` for each vocabulary word of each title."""
-        return self.vocabulary.weigh(self.counts)
+        return self.vocabulary.weigh(self.tally)
 
     @cached_property
     def keywords(self) -> DataFrame:
@@ -55,82 +60,112 @@ class TitleProfiles:
         return top_terms(self.weights, ["title"], self.limits.keywords)
 
     @cached_property
-    def lists(self) -> DataFrame:
-        """``title`` and its ordered ``keywords``, which define its feature slots."""
-        return checkpoint(keyword_lists(self.keywords, ["title"]))
-
-    @cached_property
-    def index(self) -> DataFrame:
-        """``title``, ``class_id`` and ``n_postings`` for all titles, also those without a word."""
-        return number_titles(self.sizes)
-
-    @cached_property
-    def numbered_lists(self) -> DataFrame:
-        """``lists`` with each title's ``class_id``."""
-        return self.lists.join(self.index, "title").select("title", "class_id", "keywords")
+    def titles(self) -> DataFrame:
+        """Every ``title`` with its ``n_postings``, and whether it ``has_words``, ``has_keywords`` and ``is_frequent``.
 
-    @cached_property
-    def profiled(self) -> DataFrame:
-        """``title`` and ``n_postings`` of the titles that have a keyword."""
-        return checkpoint(self.sizes.join(self.weights.select("title").distinct(), "title"))
+        A frequent title has keywords and enough postings to train a classifier for. Checkpointed.
+        """
+        return checkpoint(self._summarise(self._relevant_counts))
 
     @cached_property
     def frequent(self) -> DataFrame:
-        """The profiled titles with enough postings to train a classifier for."""
-        return self.profiled.where(F.col("n_postings") > self.limits.frequent_above)
+        """The frequent ones of ``titles``."""
+        return self.titles.where("is_frequent")
 
     @cached_property
-    def numbered_frequent(self) -> DataFrame:
-        """``frequent`` with each title's ``class_id``. Smaller titles come later, so they need no sorting."""
-        large = number_titles(self.sizes.where(F.col("n_postings") > self.limits.frequent_above))
-        return large.join(self.frequent, "title", "left_semi")
+    def lists(self) -> DataFrame:
+        """``titles`` with their ``keywords`` in slot order, which may be none. Checkpointed."""
+        return checkpoint(self._gather(best_terms(self.limits.keywords).alias("keywords")))
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """For each title with a word, its sparse vector (``term_ids``, ``scores``) and the map of its ``weights``."""
-        entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "term", "score"))
-        grouped = self.vocabulary.weigh(self.counts, "left").groupBy("title")
-        return grouped.agg(F.sort_array(F.collect_list(entry)).alias("entries")).selectExpr(
-            "title",
-            f"{len(self.vocabulary.terms)} AS vector_size",
-            "entries.term_id AS term_ids",
-            "entries.score AS scores",
-            "map_from_arrays(entries.term, entries.score) AS weights",
-        )
+        """The ``titles`` that have words, with their weights as rising ``term_ids`` and ``scores``."""
+        gathered = self._gather(_sorted_entries("term_id", "score").alias("entries")).where("has_words")
+        parts = {"term_ids": F.col("entries.term_id"), "scores": F.col("entries.score")}
+        return gathered.withColumns(parts).drop("entries")
 
-    def weights_of(self, titles: DataFrame) -> DataFrame:
-        """The ``weights`` of the titles in a stored or checkpointed table."""
-        return lookup(self.weights, titles.select("title"), "title", "term", "left_semi")
+    def numbered_lists(self) -> DataFrame:
+        """``title``, ``class_id`` and ``keywords`` of the titles that have any."""
+        return number_titles(self.lists).where("has_keywords").select("title", "class_id", "keywords")
 
-    def lists_of(self, titles: DataFrame) -> DataFrame:
-        """The ``lists`` of the titles in a stored or checkpointed table, without ranking the words of the others."""
-        keywords = top_terms(self.weights_of(titles), ["title"], self.limits.keywords)
-        return checkpoint(keyword_lists(keywords, ["title"]))
+    def numbered_frequent(self) -> DataFrame:
+        """``title``, ``class_id`` and ``n_postings`` of the frequent titles. Smaller ones need no numbering for it."""
+        large = self.titles.where(F.col("n_postings") > self.limits.frequent_above)
+        return number_titles(large).where("is_frequent").select("title", "class_id", "n_postings")
 
     def keywords_of(self, title: str) -> list[str]:
-        """One title's ordered keywords."""
+        """One title's ordered keywords, found without ranking the words of the others."""
         ranked = self.weights.where(F.col("title") == title).orderBy(falling("score"), "term")
         return [row.term for row in ranked.limit(self.limits.keywords).collect()]
 
+    @cached_property
+    def _relevant_counts(self) -> DataFrame:
+        """``weights``, and the rows of the tally that count postings."""
+        return self.vocabulary.weigh(self.tally, "left").where(F.col("term_id").isNotNull() | counts_rows())
+
+    def _summarise(self, counts: DataFrame, *aggregates: Column) -> DataFrame:
+        titles = counts.groupBy("title").agg(
+            F.sum(F.when(counts_rows(), F.col("tf"))).alias("n_postings"),
+            F.some(F.col("term").eqNullSafe(ANY_WORD)).alias("has_words"),
+            F.some(F.col("term_id").isNotNull()).alias("has_keywords"),
+            *aggregates,
+        )
+        is_large = F.col("n_postings") > self.limits.frequent_above
+        return titles.withColumn("is_frequent", F.col("has_keywords") & is_large)
+
+    def _gather(self, collected: Column) -> DataFrame:
+        """``_summarise`` with a collected list. Partial lists would not shrink the shuffle, so it comes first."""
+        return self._summarise(self._relevant_counts.repartition("title"), collected)
+
+
+def best_terms(k: int) -> Column:
+    """An aggregate over weighed counts: the ``k`` terms with the highest score, best first, ties by term."""
+    return F.slice(_sorted_entries(falling("score"), "term")["term"], 1, k)
+
+
+def _sorted_entries(*fields: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct(*fields))))
+
+
+def decoded_vectors(profiles: TitleProfiles) -> DataFrame:
+    """Each title's sparse vector with its ``vector_size``, and the same as a map of ``weights`` by word."""
+    vocabulary = profiles.vocabulary
+    size, weights = F.lit(len(vocabulary.terms)), vocabulary.decode("term_ids", "scores")
+    return profiles.vectors.select("title", size.alias("vector_size"), "term_ids", "scores", weights.alias("weights"))
+
 
 def publish_views(profiles: TitleProfiles, maps: str = "title_weight_maps", flat: str = "title_weights") -> None:
     """Offer the weights to SQL as one map per title, and flattened to ``title``, ``term`` and ``score``."""
-    weight_maps = profiles.vectors.select("title", "weights")
+    weight_maps = decoded_vectors(profiles).select("title", "weights")
     weight_maps.createOrReplaceTempView(maps)
     weight_maps.select("title", F.explode("weights").alias("term", "score")).createOrReplaceTempView(flat)
 
 
+def strongest_titles(profiles: TitleProfiles) -> DataFrame:
+    """Each vocabulary word's ``max_score`` and the ``title`` that has it; the lower title wins a tie."""
+    strongest = first_rows(profiles.weights, ["term"], [F.desc("score"), "title"])
+    return strongest.select("term", F.col("score").alias("max_score"), "title")
+
+
+def keyword_sheet(profiles: TitleProfiles) -> DataFrame:
+    """One row per title with keywords. For each rank N it has ``rank_N``, which is 1 or null, and ``term_N``."""
+    columns = []
+    for rank in range(1, profiles.limits.keywords + 1):
+        columns.append(f"if(size(keywords) >= {rank}, 1L, NULL) AS rank_{rank}")
+        columns.append(f"get(keywords, {rank - 1}) AS term_{rank}")
+    return profiles.lists.where("has_keywords").selectExpr("title", *columns)
+
+
 def keyword_drift(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Each frequent title's ``keywords`` per UTC half-year, and those ``gained`` and ``lost`` since its last row.
 
     The vocabulary and its weights come from the whole corpus, so only the title's own usage moves a word.
     """
-    dated = words.withColumn("half_start", utc_half_year("crawled_at"))
     period = ["title", "half_start"]
-    tally = checkpoint(tally_terms(dated, period))
-    profiles = TitleProfiles(checkpoint(add_tallies(tally)), limits)
-    counts = lookup(term_counts(tally), profiles.frequent, "title", "term", "left_semi")
-    lists = keyword_lists(top_terms(profiles.vocabulary.weigh(counts), period, limits.keywords), period)
+    tally = checkpoint(tally_terms(words.withColumn("half_start", utc_half_year("crawled_at")), period))
+    profiles = TitleProfiles(checkpoint(add_title_tallies(tally)), limits)
+    weights = lookup(profiles.vocabulary.weigh(tally), profiles.frequent.select("title"), "title", "term", "left_semi")
+    lists = weights.groupBy(*period).agg(best_terms(limits.keywords).alias("keywords"))
     previous = F.lag("keywords").over(Window.partitionBy("title").orderBy("half_start"))
     return lists.withColumns(
         {
@@ -141,7 +176,7 @@ def keyword_drift(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def term_spread(words: DataFrame, relative_error: float = 0.025) -> DataFrame:
-    """Each term's exact ``total_count`` and a sketch of how many titles use it, shuffling one sketch per term."""
+    """Each term's exact ``total_count`` and its ``approx_titles``. A task shuffles one sketch per term."""
     terms = words.select("title", F.explode("words").alias("term"))
     return terms.groupBy("term").agg(
         F.count("*").alias("total_count"), F.approx_count_distinct("title", relative_error).alias("approx_titles")

@@ -6,6 +6,10 @@ old version from bringing a withdrawn advert back when it arrives in a later mer
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,39 +17,68 @@ from rolesift.operators.skew import first_rows
 from rolesift.runtime import broadcast_if_small, checkpoint
 
 
-def as_store(postings: DataFrame) -> DataFrame:
-    """First-crawl postings with the columns that a store adds."""
-    return postings.withColumns(
-        {"recrawl_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "origin": F.lit("kept")}
-    )
+@dataclass(frozen=True)
+class PostingStore:
+    """The postings as a large part that a merge leaves alone and a small part that it replaces.
 
+    Attributes:
+        base: one version per advert, as of the first crawl or the last compaction.
+        changes: the versions that have won since, one per advert; ``None`` if there was no merge since.
+    """
 
-def live_postings(store: DataFrame) -> DataFrame:
-    """The adverts that are not withdrawn, with their ``origin``: kept, updated or inserted."""
-    return store.where(~F.col("withdrawn")).drop("recrawl_id", "withdrawn")
+    base: DataFrame
+    changes: DataFrame | None = None
 
+    @classmethod
+    def from_first_crawl(cls, postings: DataFrame) -> PostingStore:
+        """Start from postings with unique ids, adding ``recrawl_id``, ``withdrawn`` and ``origin``."""
+        added = {"recrawl_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False), "origin": F.lit("kept")}
+        return cls(postings.withColumns(added))
 
-class Merge:
-    """The effect of a set of re-crawls on a store.
+    @cached_property
+    def versions(self) -> DataFrame:
+        """The winning version of every advert."""
+        return self.base if self.changes is None else _upsert(self.base, self.changes)
 
-    The latest ``crawled_at`` wins. On a tie a re-crawl beats the first crawl, and a higher
-    ``recrawl_id`` beats a lower one. Winners are decided on keys and times alone, so the stored texts
-    are shuffled only when the changed ids are too many to broadcast.
+    def compacted(self) -> PostingStore:
+        """The same versions with the changes folded into the base."""
+        return PostingStore(self.versions)
 
-    Attributes:
-        added: the versions that enter the store.
-        replaced: the stored versions that they displace.
-        merged: the new store.
-    """
+    def merge(self, recrawls: DataFrame) -> Merge:
+        """Apply re-crawls, in any order and with any repeats.
+
+        The latest ``crawled_at`` wins. On a tie a re-crawl beats the first crawl, and a higher ``recrawl_id``
+        beats a lower one. Of the store, only the ids and times are read to decide that.
+        """
+        latest = checkpoint(first_rows(recrawls, ["posting_id"], [F.desc("crawled_at"), F.desc("recrawl_id")]))
+        revisited = self.versions.join(_ids(latest), "posting_id", "left_semi")
 
-    def __init__(self, store: DataFrame, recrawls: DataFrame):
         version = F.struct("crawled_at", "recrawl_id")
-        latest = first_rows(recrawls, ["posting_id"], [F.desc("crawled_at"), F.desc("recrawl_id")])
-        held = store.select("posting_id", "origin", version.alias("held"))
+        held = revisited.select("posting_id", "origin", version.alias("held"))
         winners = latest.join(held, "posting_id", "left").where(F.col("held").isNull() | (version > F.col("held")))
         origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
+        added = checkpoint(winners.withColumn("origin", origin).select(*self.base.columns))
+
+        changes = added if self.changes is None else _upsert(self.changes, added)
+        return Merge(PostingStore(self.base, changes), added, revisited.join(added, "posting_id", "left_semi"))
+
+
+class Merge(NamedTuple):
+    """The new store, the versions that entered it, and the versions that they displaced."""
+
+    store: PostingStore
+    added: DataFrame
+    replaced: DataFrame
+
+
+def live_postings(versions: DataFrame) -> DataFrame:
+    """The versions that are not withdrawn, with their ``origin``: kept, updated or inserted."""
+    return versions.where(~F.col("withdrawn")).drop("recrawl_id", "withdrawn")
+
+
+def _upsert(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.join(_ids(new), "posting_id", "left_anti").unionByName(new)
+
 
-        self.added = checkpoint(winners.withColumn("origin", origin).select(*store.columns))
-        changed = broadcast_if_small(self.added.select("posting_id"))
-        self.replaced = store.join(changed, "posting_id", "left_semi")
-        self.merged = store.join(changed, "posting_id", "left_anti").unionByName(self.added)
+def _ids(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(rows.select("posting_id"))

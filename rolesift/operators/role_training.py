@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from rolesift.functions.text import filled_tokens
 from rolesift.operators.bank import Bank, RoleModel
 from rolesift.operators.logistic import count_patterns, fit_each
-from rolesift.operators.tfidf import Vocabulary, group_sizes, tally_terms, term_counts
+from rolesift.operators.tally import tally_terms_and_holders
+from rolesift.operators.tfidf import Vocabulary
 from rolesift.runtime import checkpoint
-from rolesift.settings import Limits, Training
+from rolesift.settings import BANK_LIMITS, Limits, Training
 
-BANK_LIMITS = Limits(vocabulary=2000, min_documents=5)
 SMOOTHING = 1.0
 # Calibration groups the raw log-odds into whole numbers within this bound.
 LOG_ODDS_BOUND = 1000
@@ -30,38 +30,49 @@ CALIBRATION = Training(penalty=1e-4, l1_share=0.0)
 
 def fit_bank(samples: DataFrame, roles: Sequence[str], limits: Limits = BANK_LIMITS) -> Bank:
     """Fit ``roles`` on rows of ``label`` and ``tokens``. A role without samples of both flags stays unfitted."""
-    raw = _naive_bayes(samples, roles, limits)
-    scores = raw.scores(raw.add_margins(samples), ["label"]).selectExpr(
+    return _calibrate(_naive_bayes(samples, roles, limits), samples)
+
+
+def _naive_bayes(samples: DataFrame, roles: Sequence[str], limits: Limits) -> Bank:
+    """Models whose margin is the log-likelihood ratio of a role against all other labels."""
+    words = samples.select("label", filled_tokens("tokens").alias("words"))
+    tally = checkpoint(tally_terms_and_holders(words, ["label"]))
+    vocabulary = Vocabulary.over_rows(tally, limits)
+
+    # One row of weights per role and a last one for all other labels: no more than the bank itself will hold.
+    row_of_role = {role: row for row, role in enumerate(roles)}
+    role = F.when(F.col("label").isin(list(roles)), F.col("label")).alias("role")
+    sums = vocabulary.weigh(tally.groupBy(role, "term").agg(F.sum("tf").alias("tf")))
+    sums = sums.select("role", "term_id", "score").toArrow().to_pydict()
+    mass = np.zeros((len(roles) + 1, len(vocabulary.terms)))
+    mass[[row_of_role.get(name, len(roles)) for name in sums["role"]], sums["term_id"]] = sums["score"]
+
+    inside, outside = mass[:-1], mass.sum(axis=0) - mass[:-1]
+    coefficients = (_log_shares(inside) - _log_shares(outside)) * vocabulary.idf
+    return Bank(
+        [
+            RoleModel(name, vocabulary.terms, row.tolist(), intercept=0.0, counts_repeats=True)
+            for name, row in zip(roles, coefficients)
+        ]
+    )
+
+
+def _log_shares(mass: np.ndarray) -> np.ndarray:
+    smoothed = mass + SMOOTHING
+    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+
+def _calibrate(raw: Bank, samples: DataFrame) -> Bank:
+    """Scale and shift each model's margin, so that its probabilities match how often the role occurs."""
+    examples = raw.scores(raw.add_margins(samples), ["label"]).selectExpr(
         "role_name",
         "int(label = role_name) AS flag",
         f"array(int(rint(greatest(-{LOG_ODDS_BOUND}, least(margin, {LOG_ODDS_BOUND}))))) AS features",
     )
-    fits = fit_each(count_patterns(scores, ["role_name"]), ["role_name"], 2 * LOG_ODDS_BOUND + 1, CALIBRATION)
+    fits = fit_each(count_patterns(examples, ["role_name"]), ["role_name"], 2 * LOG_ODDS_BOUND + 1, CALIBRATION)
     lines = {role: (slope, offset) for role, (slope,), offset in fits.where("intercept IS NOT NULL").collect()}
     models = []
     for model in raw.models:
         slope, offset = lines.get(model.name, (0.0, None))
         models.append(replace(model, coefficients=[slope * value for value in model.coefficients], intercept=offset))
     return Bank(models)
-
-
-def _naive_bayes(samples: DataFrame, roles: Sequence[str], limits: Limits) -> Bank:
-    """Models whose margin is the log-likelihood ratio of a role against all other labels."""
-    words = samples.select("label", filled_tokens("tokens").alias("words"))
-    tally = checkpoint(tally_terms(words, ["label"], count_holders=True))
-    statistics = term_counts(tally).groupBy("term")
-    statistics = statistics.agg(F.sum("tf").alias("total_count"), F.sum("n_holders").alias("doc_freq"))
-    vocabulary = Vocabulary(statistics, group_sizes(tally).agg(F.sum("tf")), limits)
-
-    # At most one row per role and vocabulary word: the size of the bank itself.
-    inside = np.zeros((len(roles), len(vocabulary.terms)))
-    weights = vocabulary.weigh(term_counts(tally).where(F.col("label").isin(list(roles))))
-    weights = weights["label", "term_id", "score"].toArrow().to_pydict()
-    inside[[roles.index(label) for label in weights["label"]], weights["term_id"]] = weights["score"]
-    outside = np.multiply(vocabulary.total_counts, vocabulary.idf) - inside
-
-    def log_shares(mass: np.ndarray) -> np.ndarray:
-        return np.log((mass + SMOOTHING) / (mass + SMOOTHING).sum(axis=1, keepdims=True))
-
-    coefficients = (log_shares(inside) - log_shares(outside)) * vocabulary.idf
-    return Bank([RoleModel(role, vocabulary.terms, row.tolist(), 0.0, True) for role, row in zip(roles, coefficients)])

@@ -4,12 +4,12 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.functions.text import NOT_A_WORD, substrings
 from rolesift.functions.values import constant
-from rolesift.functions.word_lattice import TokenTest, best_cuts, build_trie
+from rolesift.kernels.word_lattice import TokenTest, best_cuts, build_trie
 from rolesift.operators.lexicon import usable_words
 from rolesift.operators.postings import clean
 from rolesift.operators.skew import lookup
@@ -19,7 +19,7 @@ LEXICON_ROW_BYTES = 32
 
 
 class Segmenter:
-    """Segments any number of tables under one lexicon.
+    """Segments any number of tables under one lexicon of ``word`` and ``freq``.
 
     A lexicon within the broadcast limit is indexed once and sent to the executors; segmenting then
     needs no shuffle and also works on streams. A larger lexicon stays a table, from which each text
@@ -28,15 +28,8 @@ class Segmenter:
 
     def __init__(self, lexicon: DataFrame):
         words = usable_words(lexicon)
-        self._trie = None
-        if (table := collect_if_small(words, LEXICON_ROW_BYTES)) is not None:
-            freqs = table["freq"].to_numpy()
-            trie = build_trie(table["word"].combine_chunks(), freqs, freqs.sum(dtype=float))
-            self._trie = lexicon.sparkSession.sparkContext.broadcast(trie)
-        else:
-            self._words = checkpoint(words)
-            summary = self._words.agg(F.sum(F.col("freq").cast("double")), F.collect_set(F.length("word")))
-            self._total, self._lengths = summary.first()
+        collected = collect_if_small(words, LEXICON_ROW_BYTES)
+        self._lexicon = _JoinedLexicon(words) if collected is None else _SharedLexicon(words.sparkSession, collected)
 
     def tokens(self, rows: DataFrame, text: str, among: Sequence[str] | None = None) -> DataFrame:
         """Add ``tokens``, which joined give the text back. A null text has none.
@@ -50,12 +43,27 @@ class Segmenter:
 
     def words(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``words``: the tokens that pass ``functions.text.is_word``."""
-        return self._segment(rows, text, "words", _are_words)
+
+        def are_words(tokens: pa.StringArray) -> pa.BooleanArray:
+            return pc.invert(pc.match_substring_regex(tokens, NOT_A_WORD))
+
+        return self._segment(rows, text, "words", are_words)
 
     def _segment(self, rows: DataFrame, text: str, output: str, keep: TokenTest | None) -> DataFrame:
-        rows = rows.withColumn(output, F.coalesce(F.make_valid_utf8(text), F.lit("")))
-        if self._trie is None:
-            return self._segment_by_join(rows, output, keep)
+        valid_text = F.coalesce(F.make_valid_utf8(text), F.lit(""))
+        return self._lexicon.cut(rows.withColumn(output, valid_text), output, keep)
+
+
+class _SharedLexicon:
+    """A lexicon that every executor holds."""
+
+    def __init__(self, spark: SparkSession, words: pa.Table):
+        freqs = words["freq"].to_numpy()
+        trie = build_trie(words["word"].combine_chunks(), freqs, total=freqs.sum(dtype=float))
+        self._trie = spark.sparkContext.broadcast(trie)
+
+    def cut(self, rows: DataFrame, column: str, keep: TokenTest | None) -> DataFrame:
+        """Replace the text in ``column`` by its tokens."""
         trie = self._trie
 
         @F.arrow_udf("array<string>")
@@ -63,10 +71,20 @@ class Segmenter:
             for texts in batches:
                 yield best_cuts(texts, trie.value, keep)
 
-        # The mark keeps the optimiser from copying the call into a later filter, which would run it twice.
-        return rows.withColumn(output, segment.asNondeterministic()(output))
+        # The result is deterministic. The mark only keeps the optimiser from repeating the call in a later filter.
+        return rows.withColumn(column, segment.asNondeterministic()(column))
 
-    def _segment_by_join(self, rows: DataFrame, column: str, keep: TokenTest | None) -> DataFrame:
+
+class _JoinedLexicon:
+    """A lexicon that is too large to broadcast."""
+
+    def __init__(self, words: DataFrame):
+        self._words = checkpoint(words)
+        summary = self._words.agg(F.sum(F.col("freq").cast("double")), F.collect_set(F.length("word")))
+        self._total, self._word_lengths = summary.first()
+
+    def cut(self, rows: DataFrame, column: str, keep: TokenTest | None) -> DataFrame:
+        """Replace the text in ``column`` by its tokens."""
         if rows.isStreaming:
             raise ValueError(f"A stream needs a lexicon that can be broadcast; raise {BROADCAST_SETTING}.")
         total = self._total
@@ -77,17 +95,16 @@ class Segmenter:
             return best_cuts(texts, build_trie(words["word"].combine_chunks(), words["freq"].to_numpy(), total), keep)
 
         keyed = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        by_length = keyed.select("_row", column, F.explode(constant(self._lengths, "int")).alias("length"))
+        with_entries = keyed.join(self._entries_in(keyed, column), "_row", "left")
+        return with_entries.withColumn(column, segment.asNondeterministic()(column, "_entries")).select(*rows.columns)
+
+    def _entries_in(self, keyed: DataFrame, column: str) -> DataFrame:
+        """Per ``_row``, the lexicon ``_entries`` whose word stands anywhere in its text."""
+        by_length = keyed.select("_row", column, F.explode(constant(self._word_lengths, "int")).alias("length"))
         possible_words = F.array_distinct(substrings(column, F.col("length")))
         candidates = by_length.select("_row", F.explode(possible_words).alias("word"))
-        contained = lookup(candidates, self._words, "word", "_row").groupBy("_row")
-        entries = contained.agg(F.collect_list(F.struct("word", "freq")).alias("_entries"))
-        cut = keyed.join(entries, "_row", "left").withColumn(column, segment.asNondeterministic()(column, "_entries"))
-        return cut.select(*rows.columns)
-
-
-def _are_words(tokens: pa.StringArray) -> pa.BooleanArray:
-    return pc.invert(pc.match_substring_regex(tokens, NOT_A_WORD))
+        contained = lookup(candidates, self._words, "word", "_row")
+        return contained.groupBy("_row").agg(F.collect_list(F.struct("word", "freq")).alias("_entries"))
 
 
 def words_of_postings(postings: DataFrame, segmenter: Segmenter) -> DataFrame:

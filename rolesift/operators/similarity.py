@@ -6,30 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesift.functions.linear import probability
-from rolesift.functions.values import constant
+from rolesift.functions.vectors import unit_length
+from rolesift.operators.approximate_search import approximate_matches
 from rolesift.operators.matching import one_per_request
+from rolesift.operators.postings import class_order
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.segmentation import Segmenter
-from rolesift.operators.skew import lookup
+from rolesift.operators.skew import add_rising_id
 from rolesift.operators.tfidf import Vocabulary, count_vectors
-from rolesift.operators.vector_search import VECTOR, approximate_matches, best_matches
+from rolesift.operators.tiles import VECTOR
+from rolesift.operators.vector_search import best_matches
 from rolesift.runtime import checkpoint
 from rolesift.settings import MAX_VOCABULARY_SIZE
 
 
 def suggest_titles(resumes: DataFrame, segmenter: Segmenter, profiles: TitleProfiles, k: int = 5) -> DataFrame:
     """The ``k`` frequent titles with the highest positive cosine for each request; larger titles win ties."""
-    probes = _request_vectors(resumes, segmenter, profiles.vocabulary.terms)
-    closest = _closest_titles(probes, _title_vectors(profiles.weights_of(profiles.frequent)), profiles, k)
-    return closest.withColumnRenamed("id", "request_id")
+    vocabulary = profiles.vocabulary
+    counts = _request_counts(resumes, segmenter, vocabulary.terms)
+    weighed = counts.withColumn("scores", vocabulary.scores("term_ids", "tfs"))
+    probes = weighed.select("request_id", "term_ids", unit_length("scores")).toDF(*VECTOR)
+    matches = best_matches(probes, _frequent_title_items(profiles.vectors), k)
+    return matches.selectExpr("id AS request_id", "ranking", "title", "product AS similarity")
 
 
 def nearest_frequent_titles(profiles: TitleProfiles) -> DataFrame:
-    """For each profiled title that is not frequent, the closest frequent one; null if none shares a weighted word."""
-    vectors = checkpoint(_title_vectors(profiles.weights))
-    rare = vectors.join(profiles.frequent, "title", "left_anti")
-    closest = _closest_titles(rare.toDF(*VECTOR), vectors, profiles, 1)
-    nearest = closest.selectExpr("id AS title", "title AS nearest_title", "similarity")
+    """For each title with keywords that is not frequent, the closest frequent one; null if no cosine is positive."""
+    vectors = checkpoint(profiles.vectors)
+    rare = vectors.where("has_keywords AND NOT is_frequent")
+    probes = rare.select("title", "term_ids", unit_length("scores")).toDF(*VECTOR)
+    matches = best_matches(probes, _frequent_title_items(vectors), 1)
+    nearest = matches.selectExpr("id AS title", "title AS nearest_title", "product AS similarity")
     return rare.select("title").join(nearest, "title", "left")
 
 
@@ -37,50 +44,53 @@ def similar_postings(
     resumes: DataFrame, segmenter: Segmenter, words: DataFrame, vocabulary: Vocabulary, k: int = 10
 ) -> DataFrame:
     """Nearly the ``k`` closest postings for each request, with their exact cosine as ``similarity``."""
-    postings = count_vectors(words, "words", vocabulary.terms).select("posting_id", "term_ids", "tfs").toDF(*VECTOR)
-    matches = approximate_matches(_request_vectors(resumes, segmenter, vocabulary.terms), postings, k, vocabulary.idf)
+    probes = _request_counts(resumes, segmenter, vocabulary.terms).toDF(*VECTOR)
+    items = count_vectors(words, "words", vocabulary.terms).select("posting_id", "term_ids", "tfs").toDF(*VECTOR)
+    matches = approximate_matches(probes, items, k, vocabulary.idf)
     return matches.selectExpr("id AS request_id", "match_id AS posting_id", "product AS similarity", "ranking")
 
 
 def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame, k: int = 5) -> DataFrame:
     """The at most ``k`` title classifiers that accept each request most strongly, from any number of them.
 
-    ``models`` holds ``target``, distinct ``keywords``, ``coefficients`` and ``intercept``. A margin is the
+    ``models`` holds ``target``, distinct ``keywords``, ``coefficients`` and ``intercept``. A margin is the dot
     product of a model's weights with a text's keyword bits, plus one bit that is always set for the intercept.
+    So the strongest models are found by a vector search.
     """
-    by_name = models.where("intercept IS NOT NULL").orderBy("target")
-    fitted = checkpoint(by_name.withColumn("id", F.monotonically_increasing_id()))
-    keywords = fitted.select(F.explode("keywords")).distinct().limit(MAX_VOCABULARY_SIZE + 1)
-    terms = sorted(keywords.toArrow()[0].to_pylist())
-    if len(terms) > MAX_VOCABULARY_SIZE:
-        raise ValueError(f"The classifiers must draw on one vocabulary of at most {MAX_VOCABULARY_SIZE} words.")
-
-    known = constant(terms, "string")
-    places = F.transform("keywords", lambda keyword: F.array_position(known, keyword).cast("int") - 1)
-    weights = F.expr("array_append(slice(coefficients, 1, size(keywords)), intercept)")
-    items = fitted.select("id", F.array_append(places, len(terms)), weights).toDF(*VECTOR)
-    bits = _request_vectors(resumes, segmenter, terms, binary=True)
-    probes = bits.select("id", F.array_append("term_ids", len(terms)), F.array_append("values", 1)).toDF(*VECTOR)
-
-    named = lookup(best_matches(probes, items, k), fitted.selectExpr("id AS match_id", "target"), "match_id", "id")
-    return named.select(
+    fitted = add_rising_id(models.where("intercept IS NOT NULL"), ["target"], "id")
+    terms = _sorted_keywords(fitted)
+    with_intercept = F.array_append("term_ids", len(terms)).alias("term_ids")
+
+    # The ids rise with the sorted terms, so sorting the slots by keyword lines the coefficients up with them.
+    slots = F.arrays_zip("keywords", F.slice("coefficients", 1, F.size("keywords")).alias("coefficient"))
+    weights = F.array_append(F.sort_array(slots)["coefficient"], F.col("intercept")).alias("values")
+    cell = F.get("keywords", 0).alias("cell")
+    items = checkpoint(count_vectors(fitted, "keywords", terms).select("id", with_intercept, weights, "target", cell))
+
+    bits = _request_counts(resumes, segmenter, terms, binary=True)
+    probes = bits.select("request_id", with_intercept, F.array_append("tfs", 1)).toDF(*VECTOR)
+    return best_matches(probes, items, k).select(
         F.col("id").alias("request_id"), "ranking", "target", probability(F.col("product")).alias("probability")
     )
 
 
-def _title_vectors(weights: DataFrame) -> DataFrame:
-    entries = weights.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("entries"))
-    return entries.selectExpr("title", "entries.term_id AS term_ids", "entries.tf AS values")
+def _sorted_keywords(models: DataFrame) -> list[str]:
+    keywords = models.select(F.explode("keywords")).distinct().limit(MAX_VOCABULARY_SIZE + 1).collect()
+    if len(keywords) > MAX_VOCABULARY_SIZE:
+        raise ValueError(f"The classifiers must draw on one vocabulary of at most {MAX_VOCABULARY_SIZE} words.")
+    return sorted(keyword for (keyword,) in keywords)
 
 
-def _request_vectors(resumes: DataFrame, segmenter: Segmenter, terms: list[str], binary: bool = False) -> DataFrame:
+def _request_counts(resumes: DataFrame, segmenter: Segmenter, terms: list[str], binary: bool = False) -> DataFrame:
+    """``request_id``, ``term_ids`` and ``tfs`` of each distinct request."""
     counts = count_vectors(segmenter.tokens(resumes, "resume_text", among=terms), "tokens", terms, binary)
-    return one_per_request(counts.select("request_id", "term_ids", "tfs")).toDF(*VECTOR)
+    return one_per_request(counts.select("request_id", "term_ids", "tfs"))
 
 
-def _closest_titles(probes: DataFrame, vectors: DataFrame, profiles: TitleProfiles, k: int) -> DataFrame:
-    """``id``, ``ranking``, ``title`` and ``similarity`` of each probe's best frequent titles."""
-    frequent = checkpoint(vectors.join(profiles.numbered_frequent, "title").withColumnRenamed("class_id", "id"))
-    matches = best_matches(probes, frequent, k, profiles.vocabulary.idf)
-    named = lookup(matches, frequent.selectExpr("id AS match_id", "title"), "match_id", "id")
-    return named.selectExpr("id", "ranking", "title", "product AS similarity")
+def _frequent_title_items(vectors: DataFrame) -> DataFrame:
+    """The frequent ones of ``TitleProfiles.vectors`` as unit vectors, with ids in class order."""
+    strongest_term = F.array_max(F.arrays_zip("scores", "term_ids"))["term_ids"]
+    frequent = vectors.where("is_frequent").select(
+        "title", "n_postings", "term_ids", unit_length("scores").alias("values"), strongest_term.alias("cell")
+    )
+    return add_rising_id(checkpoint(frequent), class_order(), "id").drop("n_postings")

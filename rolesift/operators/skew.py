@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,25 +14,51 @@ from pyspark.sql import functions as F
 from rolesift.functions.values import constant
 from rolesift.runtime import checkpoint, fits_broadcast, task_count
 
+Order = Sequence[Column | str]
+
 
 def lookup(rows: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``details``, a stored or checkpointed table with one row per key, to rows with skewed keys.
+    """Join ``details``, a stored or checkpointed table with one row per key, to rows whose keys may be skewed.
 
-    Details within the broadcast limit are broadcast. Otherwise every key with more than one task's
-    share of the rows is split by a hash of ``spread_by``, and its details are copied to each part.
+    The details are measured, and broadcast if they are small. Otherwise the join is salted: a key with
+    more than one task's share of the rows is split by a hash of ``spread_by``, and its details are
+    copied to each part.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, how)
-    parts = F.ceil(F.col("count") / rows.agg(F.count("*")).scalar() * task_count(rows.sparkSession))
-    # Fewer keys than there are tasks can each hold more than one task's share.
-    hot = F.broadcast(checkpoint(rows.groupBy(key).count().select(key, parts.alias("_parts")).where("_parts > 1")))
-    part_count = F.coalesce("_parts", F.lit(1))
-    split = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(key, spread_by), part_count))
-    copied = details.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), part_count - 1)))
+    hot = F.broadcast(_hot_keys(rows, key))
+    parts = F.coalesce("_parts", F.lit(1))
+    split = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(key, spread_by), parts))
+    copied = details.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return split.drop("_parts").join(copied.drop("_parts"), [key, "_part"], how).drop("_part")
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more than one task's share of the rows, so fewer than there are tasks, and their ``_parts``."""
+    sizes = checkpoint(rows.groupBy(key).count())
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    parts = sizes.select(key, F.ceil(share * task_count(rows.sparkSession)).alias("_parts"))
+    return checkpoint(parts.where("_parts > 1"))
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per value of a numeric ``key``, in a table or a stream.
+
+    For a table, Spark thins out copies before the shuffle. For a stream it does not, and all copies of
+    a row would land in one task, so each Arrow batch is thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([key])
+
+
+def top_rows(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``ranking`` from 1.
 
     For ``k`` up to 1000 Spark drops all other rows before the shuffle, so a large group costs no more
@@ -40,24 +68,33 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     return rows.withColumn("ranking", ranking).where(F.col("ranking") <= k)
 
 
-def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_rows(rows, by, order, 1).drop("ranking")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows from 0 without gaps. ``order`` must leave no ties.
+def add_rising_id(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add a bigint that rises with ``order`` but has gaps. The checkpoint keeps it the same after a retry."""
+    return checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
-    The rows are sorted into ranges, and each range counts on from the sizes of those before it.
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Number rows from 0 without gaps, and return them with their count. ``order`` must leave no ties.
+
+    A window over all rows would run in one task. Instead the rows are sorted into ranges, and each
+    range counts on from the sizes of those before it.
     """
     position = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     placed = checkpoint(rows.orderBy(*order).withColumns(position))
     ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())
-    shifts, before = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
-    for number, first, size in ranges:
-        shifts[number] = before - first
-        before += size
-    return placed.withColumn(name, F.col(name) + F.get(constant(shifts, "bigint"), "_range")).drop("_range")
+
+    shift_of_range, total = {}, 0
+    for number, first_id, size in ranges:
+        shift_of_range[number] = total - first_id
+        total += size
+    shifts = [shift_of_range.get(number) for number in range(max(shift_of_range, default=0) + 1)]
+    numbered = placed.withColumn(name, F.col(name) + F.get(constant(shifts, "bigint"), "_range"))
+    return numbered.drop("_range"), total
 
 
 def add_quantile_block(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -1,139 +1,118 @@
-"""Counting terms, choosing a vocabulary and weighing terms by TF-IDF."""
+"""Choosing a vocabulary from a tally, and weighing terms by TF-IDF with or without one."""
 
 from __future__ import annotations
 
-import uuid
+import math
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolesift.functions.text import filled_tokens
 from rolesift.functions.values import constant, falling
+from rolesift.functions.vectors import from_mllib_vector
 from rolesift.operators.skew import top_rows
-from rolesift.runtime import checkpoint
+from rolesift.operators.tally import ANY_WORD, tally_terms_and_holders
+from rolesift.runtime import checkpoint, local_table
 from rolesift.settings import Limits
 
 HASH_BUCKETS = 1 << 18
+VOCABULARY_SCHEMA = "term string, term_id int, total_count bigint, doc_freq bigint, idf double"
 
 
-def tally_terms(rows: DataFrame, by: Sequence[str], words: str = "words", count_holders: bool = False) -> DataFrame:
-    """Count each ``term`` per group as ``tf``, and with ``count_holders`` the rows that hold it as ``n_holders``.
+@dataclass(frozen=True)
+class Vocabulary:
+    """The most frequent of the widely used terms. ``Limits`` bounds its size, so it may be broadcast.
+
+    ``Limits.min_documents`` applies first and ``Limits.vocabulary`` second; ties go to the lower term.
 
-    A group's one row with a null term counts the group's input rows, so that a single pass over the
-    text gives both. ``term_counts`` and ``group_sizes`` tell the two kinds apart. Tallies can be added up.
-    The lists must hold no null.
+    Attributes:
+        terms: by falling count. A term's place in this list is its ``term_id``.
+        idf: for each term ``ln((documents + 1) / (doc_freq + 1))``, which is 0 if every document holds it.
+        table: the same as a DataFrame, with each term's ``total_count`` and ``doc_freq``.
     """
-    row_marker = F.array(F.lit(None).cast("string"))
-    if not count_holders:
-        terms = rows.select(*by, F.explode(F.concat(words, row_marker)).alias("term"))
-        return terms.groupBy(*by, "term").agg(F.count("*").alias("tf"))
-    terms = rows.withColumn("_size", F.size(words)).select(
-        *by, "_size", F.posexplode(F.concat(words, row_marker, F.array_distinct(words))).alias("_place", "term")
-    )
-    return terms.groupBy(*by, "term").agg(
-        F.expr("count_if(_place <= _size) AS tf"), F.expr("count_if(_place >= _size) AS n_holders")
-    )
 
+    terms: list[str]
+    idf: list[float]
+    table: DataFrame
 
-def term_counts(tally: DataFrame) -> DataFrame:
-    return tally.where(F.col("term").isNotNull())
+    @classmethod
+    def over_groups(cls, tally: DataFrame, limits: Limits) -> Vocabulary:
+        """Take each group of a tally, such as a title, as one document."""
+        return cls._choose(tally, F.count("*"), limits)
 
+    @classmethod
+    def over_rows(cls, tally: DataFrame, limits: Limits) -> Vocabulary:
+        """Take each row that went into ``tally_terms_and_holders`` as one document."""
+        return cls._choose(tally, F.sum("n_holders"), limits)
 
-def group_sizes(tally: DataFrame) -> DataFrame:
-    return tally.where(F.col("term").isNull())
+    @classmethod
+    def _choose(cls, tally: DataFrame, doc_freq: Column, limits: Limits) -> Vocabulary:
+        statistics = tally.groupBy("term").agg(F.sum("tf").alias("total_count"), doc_freq.alias("doc_freq"))
+        eligible = statistics.where(F.col("term").isNotNull() & (F.col("doc_freq") >= limits.min_documents))
+        # The first row is that of ANY_WORD, whose document frequency is the number of documents.
+        order = F.col("term") != ANY_WORD, F.desc("total_count"), "term"
+        rows = eligible.orderBy(*order).limit(1 + limits.vocabulary).collect()
+        chosen = rows[1:]
+        idf = [math.log((rows[0].doc_freq + 1) / (row.doc_freq + 1)) for row in chosen]
+        entries = [(row.term, place, row.total_count, row.doc_freq, idf[place]) for place, row in enumerate(chosen)]
+        return cls([row.term for row in chosen], idf, local_table(tally.sparkSession, entries, VOCABULARY_SCHEMA))
 
+    def weigh(self, counts: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``term_id`` and ``score`` to rows of ``term`` and ``tf``. Scores of 0 stay."""
+        known = counts.join(F.broadcast(self.table.select("term", "term_id", "idf")), "term", how)
+        return known.withColumn("score", F.col("tf") * F.col("idf")).drop("idf")
+
+    def scores(self, term_ids: Column | str, tfs: Column | str) -> Column:
+        """The TF-IDF values of a sparse vector of counts."""
+        return F.zip_with(term_ids, tfs, self.score)
+
+    def score(self, term_id: Column, tf: Column) -> Column:
+        """The TF-IDF value of one count."""
+        return tf * F.get(constant(self.idf, "double"), term_id)
 
-def inverse_frequency(documents: Column, doc_freq: Column) -> Column:
-    """The smoothed inverse document frequency; 0 for a term that every document holds."""
-    return F.log((documents + 1) / (doc_freq + 1))
+    def term(self, term_id: Column) -> Column:
+        """The term that has a number."""
+        return F.get(constant(self.terms, "string"), term_id)
+
+    def decode(self, term_ids: Column | str, values: Column | str) -> Column:
+        """A sparse vector as a map from term to value."""
+        return F.map_from_arrays(F.transform(term_ids, self.term), values)
 
 
 def count_vectors(rows: DataFrame, tokens: str, terms: Sequence[str], binary: bool = False) -> DataFrame:
-    """Add, without a shuffle, the rising ``term_ids`` of the listed terms in each row and their ``tfs``."""
+    """Add ``term_ids``, the rising places in ``terms`` of those among a row's tokens, and their counts as ``tfs``.
+
+    With ``binary`` every count is 1. A null list has no terms. Nothing is shuffled.
+    """
     if not terms:
         return rows.withColumns({"term_ids": constant([], "int"), "tfs": constant([], "int")})
-    counter = _count_vectorizer(rows.sparkSession, terms)
-    counter.setInputCol("_tokens").setOutputCol("_counts").setBinary(binary)
+    counter = CountVectorizerModel.from_vocabulary(list(terms), "_tokens", "_counts", binary=binary)
     counted = counter.transform(rows.withColumn("_tokens", F.coalesce(tokens, constant([], "string"))))
     vector = F.unwrap_udt("_counts")
     parts = {"term_ids": vector["indices"], "tfs": vector["values"].cast("array<int>")}
     return counted.withColumns(parts).drop("_tokens", "_counts")
 
 
-def _count_vectorizer(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
-    """Like ``from_vocabulary``, which makes a call to the JVM for each term and takes seconds for a few thousand."""
-    separator = f"<{uuid.uuid4().hex}>"
-    vocabulary = spark._jvm.java.util.regex.Pattern.compile(separator).split(separator.join(terms), -1)
-    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
-
-
-class Vocabulary:
-    """The most frequent of the widely used terms, numbered from 0, with their inverse document frequency.
-
-    Args:
-        statistics: ``term``, ``total_count`` and ``doc_freq`` for all terms.
-        documents: a table whose single value is the number of documents that hold a term.
-        limits: ``min_documents`` applies first, then ``vocabulary``; ties go to the lower term.
-    """
-
-    def __init__(self, statistics: DataFrame, documents: DataFrame, limits: Limits):
-        eligible = statistics.where(F.col("doc_freq") >= limits.min_documents)
-        idf = inverse_frequency(documents.scalar(), F.col("doc_freq"))
-        weighed = eligible.select("term", "total_count", "doc_freq", idf.alias("idf"))
-        entries = weighed.orderBy(F.desc("total_count"), "term").limit(limits.vocabulary).toArrow()
-        self._spark = statistics.sparkSession
-        self._entries = entries.add_column(1, "term_id", pa.array(range(len(entries)), pa.int32()))
-        self.terms: list[str] = entries["term"].to_pylist()
-        self.total_counts: list[int] = entries["total_count"].to_pylist()
-        self.idf: list[float] = entries["idf"].to_pylist()
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, document: str, limits: Limits) -> Vocabulary:
-        """Fit on a table with one row per document and ``term``, holding its ``tf``."""
-        statistics = counts.groupBy("term").agg(F.sum("tf").alias("total_count"), F.count("*").alias("doc_freq"))
-        return cls(statistics, counts.agg(F.count_distinct(document)), limits)
-
-    @cached_property
-    def table(self) -> DataFrame:
-        """``term``, ``term_id``, ``total_count``, ``doc_freq`` and ``idf``; at most ``Limits.vocabulary`` rows."""
-        return self._spark.createDataFrame(self._entries.combine_chunks())
-
-    def weigh(self, counts: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``term_id`` and ``score`` to rows of ``term`` and ``tf``. Scores of 0 stay."""
-        known = counts.join(F.broadcast(self.table.select("term", "term_id", "idf")), "term", how)
-        return known.withColumn("score", F.col("tf") * F.col("idf")).drop("idf")
-
-
 def top_terms(weights: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` terms with the highest score in each group, ties by term, with their ``ranking``."""
+    """The ``k`` vocabulary terms with the highest score in each group, ties by term, with their ``ranking``."""
     return top_rows(weights, by, [falling("score"), "term"], k)
 
 
-def keyword_lists(keywords: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Collect the result of ``top_terms`` into one ``keywords`` array per group, best first."""
-    ranked = F.sort_array(F.collect_list(F.struct("ranking", "term")))
-    return keywords.groupBy(*by).agg(ranked["term"].alias("keywords"))
-
-
-def row_term_weights(rows: DataFrame, key: str, tokens: str, limits: Limits) -> DataFrame:
+def row_term_weights(rows: DataFrame, key: str, tokens: str, limits: Limits = Limits()) -> DataFrame:
     """``term``, ``tf`` and ``score`` with every row as its own document. Null and empty tokens are ignored.
 
     Only per-term sums are shuffled; the rows are weighed where they lie.
     """
-    filled = rows.select(filled_tokens(tokens).alias("words")).where(F.size("words") > 0)
-    tally = checkpoint(tally_terms(filled, [], count_holders=True))
-    statistics = term_counts(tally).withColumnsRenamed({"tf": "total_count", "n_holders": "doc_freq"})
-    vocabulary = Vocabulary(statistics, group_sizes(tally).select("tf"), limits)
-    entries = count_vectors(rows, tokens, vocabulary.terms).select(key, F.inline(F.arrays_zip("term_ids", "tfs")))
+    tally = tally_terms_and_holders(rows.select(filled_tokens(tokens).alias("words")), by=[])
+    vocabulary = Vocabulary.over_rows(tally, limits)
+    entry = F.inline(F.arrays_zip("term_ids", "tfs")).alias("term_id", "tf")
+    entries = count_vectors(rows, tokens, vocabulary.terms).select(key, entry)
+    term_id, tf = F.col("term_id"), F.col("tf").cast("bigint")
     return entries.select(
-        key,
-        F.get(constant(vocabulary.terms, "string"), "term_ids").alias("term"),
-        F.col("tfs").cast("bigint").alias("tf"),
-        (F.col("tfs") * F.get(constant(vocabulary.idf, "double"), "term_ids")).alias("score"),
+        key, vocabulary.term(term_id).alias("term"), tf.alias("tf"), vocabulary.score(term_id, tf).alias("score")
     )
 
 
@@ -141,7 +120,8 @@ def add_bucket(rows: DataFrame) -> DataFrame:
     """Add each term's ``bucket_no``. MLlib's hash is the standard MurmurHash3, which SQL's ``hash`` is not."""
     hasher = HashingTF(numFeatures=HASH_BUCKETS, inputCol="_term", outputCol="_hashed")
     hashed = hasher.transform(rows.withColumn("_term", F.array("term")))
-    return hashed.select(*rows.columns, F.unwrap_udt("_hashed")["indices"][0].alias("bucket_no"))
+    buckets, _ = from_mllib_vector("_hashed")
+    return hashed.select(*rows.columns, buckets[0].alias("bucket_no"))
 
 
 def hashed_weights(counts: DataFrame, document: str) -> DataFrame:
@@ -149,16 +129,20 @@ def hashed_weights(counts: DataFrame, document: str) -> DataFrame:
     hashed = checkpoint(add_bucket(counts).groupBy(document, "bucket_no").agg(F.sum("tf").alias("tf")))
     documents = hashed.agg(F.count_distinct(document)).scalar()
     spread = hashed.groupBy("bucket_no").agg(F.count("*").alias("doc_freq"))
-    idf = spread.select("bucket_no", inverse_frequency(documents, F.col("doc_freq")).alias("idf"))
+    idf = spread.select("bucket_no", F.log((documents + 1) / (F.col("doc_freq") + 1)).alias("idf"))
     weighed = hashed.join(F.broadcast(idf), "bucket_no")  # At most HASH_BUCKETS rows of two numbers.
     return weighed.select(document, "bucket_no", "tf", (F.col("tf") * F.col("idf")).alias("score"))
 
 
 def bucket_terms(counts: DataFrame) -> DataFrame:
-    """Each bucket's ``terms`` by falling count, its ``total_count``, and the first term's ``top_share`` of it."""
-    totals = add_bucket(counts.groupBy("term").agg(F.sum("tf").alias("tf")))
-    return totals.groupBy("bucket_no").agg(
-        F.sort_array(F.collect_list(F.struct(-F.col("tf"), "term")))["term"].alias("terms"),
-        F.sum("tf").alias("total_count"),
-        (F.max("tf") / F.sum("tf")).alias("top_share"),
+    """From one row per ``term``: each bucket's ``terms`` by falling count, ``total_count`` and ``top_share``."""
+    by_falling_count = F.sort_array(F.collect_list(F.struct(-F.col("tf"), "term")))
+    return (
+        add_bucket(counts)
+        .groupBy("bucket_no")
+        .agg(
+            by_falling_count["term"].alias("terms"),
+            F.sum("tf").alias("total_count"),
+            (F.max("tf") / F.sum("tf")).alias("top_share"),
+        )
     )

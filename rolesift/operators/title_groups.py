@@ -5,35 +5,37 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rolesift.functions.values import constant
+from rolesift.functions.vectors import from_mllib_vector, to_mllib_vector
 from rolesift.operators.components import connected_components
+from rolesift.operators.postings import class_order
 from rolesift.operators.profiles import TitleProfiles
-from rolesift.operators.skew import lookup
-from rolesift.operators.vector_search import VECTOR, spanning_links
+from rolesift.operators.skew import add_rising_id, lookup
+from rolesift.operators.tfidf import count_vectors
+from rolesift.operators.tiles import VECTOR
+from rolesift.operators.vector_search import spanning_links
 from rolesift.runtime import checkpoint
 
 
 def families(profiles: TitleProfiles, min_shared: int = 10) -> DataFrame:
-    """Each title's ``family_title`` and ``family_size``.
+    """The ``family_title`` and ``family_size`` of each title that has keywords.
 
     A title is linked with every frequent title with which it shares ``min_shared`` keywords. A family is
     all that links connect, and is named after its member with the most postings.
     """
-    lists = profiles.keywords.groupBy("title").agg(F.collect_list("term_id").alias("term_ids"))
-    titles = checkpoint(lists.join(profiles.index, "title").withColumnRenamed("class_id", "id"))
+    # With a 1 for each keyword, the dot product of two titles is the number of keywords that they share.
+    bits = count_vectors(profiles.lists.where("has_keywords"), "keywords", profiles.vocabulary.terms)
+    vectors = bits.withColumnRenamed("tfs", "values").withColumn("cell", F.get("keywords", 0)).drop("keywords")
+    titles = add_rising_id(vectors, class_order(), "id")
     linkable = titles.where(F.size("term_ids") >= min_shared)
-    vectors = linkable.withColumn("values", F.array_repeat(F.lit(1), F.size("term_ids")))
-    frequent = vectors.where(F.col("n_postings") > profiles.limits.frequent_above)
-    links = spanning_links(vectors.select(*VECTOR), frequent.select(*VECTOR), min_shared)
+    links = spanning_links(linkable.select(*VECTOR), linkable.where("is_frequent").select(*VECTOR, "cell"), min_shared)
 
     rooted = titles.join(connected_components(links).toDF("id", "root"), "id", "left")
-    members = checkpoint(rooted.selectExpr("id", "title", "coalesce(root, id) AS root"))
+    members = checkpoint(rooted.select("id", "title", F.coalesce("root", "id").alias("root")))
     named = members.groupBy("root").agg(F.expr("min_by(title, id) AS family_title"), F.expr("count(*) AS family_size"))
     return lookup(members, checkpoint(named), "root", "id").select("title", "family_title", "family_size")
 
@@ -43,8 +45,9 @@ def clusters(profiles: TitleProfiles, most: int = 20, max_iterations: int = 30,
 
     Titles without a score above 0 have no direction and are left out.
     """
-    weighted = profiles.vectors.where(F.array_max("scores") > 0)
-    weighted = weighted.select("title", mllib_vector(len(profiles.vocabulary.terms)).alias("weights"))
+    size = len(profiles.vocabulary.terms)
+    weights = to_mllib_vector(size, F.col("term_ids"), F.col("scores")).alias("weights")
+    weighted = profiles.vectors.where(F.array_max("scores") > 0).select("title", weights)
     vectors = checkpoint(Normalizer(inputCol="weights", outputCol="features").transform(weighted).drop("weights"))
     if vectors.isEmpty():
         return vectors.selectExpr("title", "0 AS cluster_id", "0.0D AS squared_distance")
@@ -52,22 +55,15 @@ def clusters(profiles: TitleProfiles, most: int = 20, max_iterations: int = 30,
     assigned = model.transform(vectors)
 
     # The last assignment moves the means once more, so they are taken from the members.
-    means = np.zeros((most, len(profiles.vocabulary.terms)))
+    means = np.zeros((most, size))
     for cluster_id, mean in assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect():
         means[cluster_id] = mean.toArray()
     return assigned.select("title", "cluster_id", _squared_distance(means).alias("squared_distance"))
 
 
-def mllib_vector(size: int) -> Column:
-    """``term_ids`` and ``scores`` as an MLlib sparse vector. Only JSON parsing builds one without a Python UDF."""
-    parts = f"named_struct('type', 0, 'size', {size}, 'indices', term_ids, 'values', scores)"
-    return F.from_json(F.expr(f"to_json(named_struct('v', {parts}))"), StructType().add("v", VectorUDT()))["v"]
-
-
 def _squared_distance(means: np.ndarray) -> Column:
     """From sparse ``features`` x to the mean m of their cluster, as |m|² plus the sum of x (x - 2m)."""
-    vector = F.unwrap_udt("features")
     mean = F.get(constant(means.tolist(), "array<double>"), "cluster_id")
     mean_square = F.get(constant((means**2).sum(axis=1).tolist(), "double"), "cluster_id")
-    terms = F.zip_with(vector["indices"], vector["values"], lambda place, x: x * (x - 2 * F.get(mean, place)))
+    terms = F.zip_with(*from_mllib_vector("features"), lambda place, x: x * (x - 2 * F.get(mean, place)))
     return F.greatest(F.aggregate(terms, mean_square, lambda total, term: total + term), F.lit(0.0))

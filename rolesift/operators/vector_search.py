@@ -1,126 +1,66 @@
-"""Finding the closest sparse vectors without ever listing pairs.
+"""Exact searches among sparse vectors.
 
-A vector is a row with a bigint or string ``id``, ``term_ids`` and ``values``. Probes look for items.
-Items within the broadcast limit go to every task. Otherwise both sides are cut into tiles of bounded
-size, and each task reduces one probe tile against one item tile.
+Both sides have ``id``, ``term_ids`` and ``values``; the values of probes must not be negative. Items are
+stored or checkpointed, have bigint ids, and name a ``cell``: one of a bounded number of groups of similar
+items, such as those with the same strongest term. Cells affect only the cost, never the result.
+
+Few items are simply broadcast. For many, each cell gets a ceiling: per term, the highest value among its
+items. No item of a cell can beat the product with its ceiling, so a probe visits only the cells whose
+ceiling is high enough (the max-score idea of Turtle and Flood, 1995).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rolesift.functions import vector_blocks
-from rolesift.functions.values import draw, falling
-from rolesift.operators.skew import lookup, top_rows
+from rolesift.kernels import vector_blocks
+from rolesift.operators.tiles import VECTOR, Closest, Reducer, against_few, against_shared, within_cells
 from rolesift.runtime import checkpoint, fits_broadcast
 
-VECTOR = ["id", "term_ids", "values"]
-TILE_ROWS = 20_000
-CELL_ITEMS = 250
-FAN_OUT = 1024
-BEAM = 6
-
-TileReducer = Callable[[pa.Table, pa.Table], pa.Table]
-
 
-def best_matches(
-    probes: DataFrame, items: DataFrame, k: int, idf: vector_blocks.Idf = None, carry: Sequence[str] = ("id",)
-) -> DataFrame:
-    """Exactly the ``k`` items with the highest positive product for each probe; ties go to the lower item id.
+def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The ``k`` items with the highest positive dot product for each probe; ties go to the lower item id.
 
-    With ``idf``, values are term counts and products are the cosines of TF-IDF vectors.
-    Returns the probe's ``carry`` columns, ``match_id``, ``product`` and ``ranking``. Item ids are bigints,
-    and the items must be stored or checkpointed. If both sides have a ``cell``, so must the probes be; a
-    probe then meets only the items of its cell, and may have rows in several cells.
+    Returns:
+        The probe's ``id``, the item's id as ``match_id``, any further item columns, ``product`` and ``ranking``.
     """
-    columns = [f"{name} {kind}" for name, kind in probes.select(*carry).dtypes]
-    schema = ", ".join([*columns, "match_id bigint, product double, ranking int"])
-    reducer = partial(vector_blocks.best_matches, k=k, carry=list(carry), idf=idf)
-    if _can_share(items):
-        return _against_shared(probes, items, reducer, schema)
-    return top_rows(_against_tiles(probes, items, reducer, schema), ["id"], [falling("product"), "match_id"], k)
+    items = items.withColumnRenamed("id", "match_id")
+    if fits_broadcast(items):
+        return Closest(k).of_shared(probes, items)
+
+    # The k-th best product in a probe's most promising cell is the floor that other cells have to reach.
+    probes, ceilings = checkpoint(probes), _ceilings(items)
+    most_promising = Closest(1, carry=VECTOR).of_few(probes, ceilings).select(*VECTOR, F.col("match_id").alias("cell"))
+    first_try = Closest(k).in_cells(checkpoint(most_promising), items)
+    floors = first_try.where(F.col("ranking") == k).select("id", F.col("product").alias("floor"))
+    with_floors = checkpoint(probes.join(floors, "id", "left").fillna(0.0, ["floor"]))
+    return Closest(k).in_cells(_visits(with_floors, ceilings), items)
 
 
 def spanning_links(probes: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """A sparse set of links (``node``, ``anchor``) that connects whatever products of ``threshold`` or more connect."""
-    compare = _against_shared if _can_share(items) else _against_tiles
-    reducer = partial(vector_blocks.spanning_links, threshold=threshold)
-    return compare(probes, items, reducer, "node bigint, anchor bigint")
-
-
-def approximate_matches(
-    probes: DataFrame,
-    items: DataFrame,
-    k: int,
-    idf: Sequence[float],
-    cell_items: int = CELL_ITEMS,
-    fan_out: int = FAN_OUT,
-    beam: int = BEAM,
-    seed: int = 42,
-) -> DataFrame:
-    """Nearly the ``k`` closest items of each probe, with exact TF-IDF cosines, when both sides are large.
-
-    This is cluster pruning (Chierichetti and others, 2007). A random share of the items are leaders, and
-    every item joins the cell of its closest one. Leaders form a tree with at most about ``fan_out``
-    branches per node. A probe follows its ``beam`` best branches down and meets only the items of those
-    cells, so its work grows with the logarithm of the number of items.
-    """
-    # Equal vectors tie and the lower ids win, so copies beyond the k-th can never be returned.
-    fingerprinted = items.select(*VECTOR, F.xxhash64("term_ids", "values").alias("fingerprint"))
-    items = top_rows(fingerprinted, ["fingerprint", "term_ids", "values"], ["id"], k)
-    items = checkpoint(items.select(*VECTOR, F.when(F.col("ranking") == 1, draw(seed, "leader", "id")).alias("lot")))
-    items = items.where(F.size("term_ids") > 0)
-    size, distinct = items.agg(F.count("*"), F.count("lot")).first()
-    cells = size / cell_items
-    depth = math.ceil(math.log(cells, fan_out)) if cells > beam else 0
-
-    for level in range(1, depth + 1):
-        leads = F.col("lot") < cells ** (level / depth) / distinct
-        leaders = checkpoint(items.where(leads))
-        if leaders.isEmpty():
-            continue
-        cell = F.col("match_id").alias("cell")
-        probes = checkpoint(best_matches(probes, leaders, beam, idf, VECTOR).select(*VECTOR, cell))
-        # A leader stays in its own cell, so that no cell lacks a leader on the next level.
-        own_cell = F.when(leads, F.col("id")).otherwise(F.col("match_id")).alias("cell")
-        items = checkpoint(best_matches(items, leaders, 1, idf, [*VECTOR, "lot"]).select(*VECTOR, "lot", own_cell))
-    return best_matches(probes, items, k, idf)
-
-
-def _can_share(items: DataFrame) -> bool:
-    return "cell" not in items.columns and fits_broadcast(items.select(*VECTOR))
-
-
-def _against_shared(probes: DataFrame, items: DataFrame, reducer: TileReducer, schema: str) -> DataFrame:
-    shared = probes.sparkSession.sparkContext.broadcast(items.select(*VECTOR).toArrow().combine_chunks())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from reducer(pa.table(batch), shared.value).combine_chunks().to_batches()
-
-    return probes.mapInArrow(compare, schema)
-
-
-def _against_tiles(probes: DataFrame, items: DataFrame, reducer: TileReducer, schema: str) -> DataFrame:
-    if "cell" not in items.columns:
-        probes, items = (checkpoint(side.withColumn("cell", F.lit(0))) for side in (probes, items))
-
-    def tile_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
-
-    grid = checkpoint(tile_counts(probes, "probe_tile").join(tile_counts(items, "item_tile"), "cell"))
-
-    def tiled(side: DataFrame, own: str, other: str):
-        placed = lookup(side, grid, "cell", "id").withColumn(own, F.pmod(F.xxhash64("id"), own))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copies.toDF(*copies.columns).groupBy("cell", "probe_tile", "item_tile")
-
-    item_tiles = tiled(items.select("cell", *VECTOR), "item_tile", "probe_tile")
-    tiles = tiled(probes, "probe_tile", "item_tile").cogroup(item_tiles)
-    return tiles.applyInArrow(lambda probe_tile, item_tile: reducer(probe_tile, item_tile), schema)
+    items = items.withColumnRenamed("id", "match_id")
+    reducer = Reducer(partial(vector_blocks.spanning_links, threshold=threshold), "node bigint, anchor bigint")
+    if fits_broadcast(items):
+        return against_shared(probes, items, reducer)
+    with_floors = checkpoint(probes.withColumn("floor", F.lit(float(threshold))))
+    return within_cells(_visits(with_floors, _ceilings(items)), items, reducer)
+
+
+def _ceilings(items: DataFrame) -> DataFrame:
+    """One vector per cell, with the cell as its ``match_id``."""
+    entries = items.select("cell", F.inline(F.arrays_zip("term_ids", "values")).alias("term_id", "value"))
+    highest = entries.where(F.col("value") > 0).groupBy("cell", "term_id").agg(F.max("value").alias("value"))
+    gathered = highest.groupBy("cell").agg(F.collect_list(F.struct("term_id", "value")).alias("entries"))
+    return checkpoint(gathered.selectExpr("cell AS match_id", "entries.term_id AS term_ids", "entries.value AS values"))
+
+
+def _visits(probes: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """A copy of each probe for every ``cell`` whose ceiling reaches the probe's ``floor``."""
+    schema = StructType([probes.schema["id"], ceilings.schema["match_id"]])
+    reached = against_few(probes, ceilings, Reducer(vector_blocks.items_within_reach, schema))
+    return checkpoint(reached.withColumnRenamed("match_id", "cell").join(probes.select(*VECTOR), "id"))

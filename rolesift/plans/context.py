@@ -12,8 +12,8 @@ from rolesift.operators.matching import Matcher
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.segmentation import Segmenter, words_of_postings
 from rolesift.runtime import concurrently, scratch_folder
-from rolesift.sources.crawler import restore_deliveries
 from rolesift.sources.data_folder import DataFolder
+from rolesift.sources.deliveries import restore_deliveries
 from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.inputs import keep_words
 from rolesift.sources.models import save_bank
@@ -23,6 +23,7 @@ class Context(DataFolder):
     """One query's view of a data folder."""
 
     def scratch(self, label: str) -> str:
+        """A new folder on shared storage."""
         return scratch_folder(self.spark, label)
 
     @cached_property
@@ -31,6 +32,7 @@ class Context(DataFolder):
         return Segmenter(self.table("base_lexicon"))
 
     def merged_lexicon(self) -> DataFrame:
+        """The general lexicon with the words of the domain dictionaries upserted."""
         domain = parse_dictionary_lines(self.table("domain_dict_lines")).where("reason IS NULL")
         return merge_words(self.table("base_lexicon"), domain)
 
@@ -47,27 +49,35 @@ class Context(DataFolder):
         return keep_words(self.words())
 
     def profiles(self) -> TitleProfiles:
+        """The profiles of all titles, for queries that need nothing else of the postings."""
         return TitleProfiles.from_words(self.words())
 
     def bank(self, kind: str | None = None) -> Bank:
         """The deployed models of one kind, or all of them."""
         return Bank.from_table(self.table("role_models"), kind)
 
+    def screen_matcher(self) -> Matcher:
+        """The one-role scorer: the deployed screening model, fed with the general lexicon alone."""
+        return Matcher(*concurrently(self.spark, lambda: self.segmenter, lambda: self.bank("screen")))
+
     def bank_matcher(self) -> Matcher:
         """The many-role scorer: the deployed bank, fed with the domain dictionaries added."""
         return Matcher(*concurrently(self.spark, self.domain_segmenter, lambda: self.bank("bank")))
 
     def model_folder(self, bank: Bank) -> str:
+        """A new folder in which the bank is saved."""
         folder = self.scratch("model")
         save_bank(self.spark, bank, folder)
         return folder
 
     def dictionary_folder(self) -> str:
+        """A new folder with the archived dictionary lines as text files."""
         folder = self.scratch("dictionaries")
         restore_dictionaries(self.table("domain_dict_lines"), folder)
         return folder
 
     def export_folder(self, kind: str) -> str:
+        """A new folder with the archived exports of one kind, as the crawler delivered them."""
         folder = self.scratch("exports")
         restore_deliveries(self.texts("posting_files"), folder, kind)
         return folder

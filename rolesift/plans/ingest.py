@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rolesift.jobs.ingest import create_store, load_exports, merge_recrawls
 from rolesift.operators.postings import clean, count_titles, number_titles, repeated_values, title_texts
 from rolesift.plans.context import Context
-from rolesift.sources import crawler
+from rolesift.sources.deliveries import audit
 from rolesift.sources.tables import write_table
 
 CHECKED_KEYS = ["resumes.request_id", "posting_recrawls.posting_id", "posting_files.file_name", "base_lexicon.word"]
@@ -30,7 +30,7 @@ def ingest_posting_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered export, how many records a load would accept or reject, and why."""
-    return crawler.audit(Context(spark, data_dir).texts("posting_files"))
+    return audit(Context(spark, data_dir).texts("posting_files"))
 
 
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's number of complete postings and its class number, 0 for the most frequent."""
-    return number_titles(count_titles(clean(Context(spark, data_dir).table("postings"))))
+    sizes = count_titles(clean(Context(spark, data_dir).table("postings")))
+    return number_titles(sizes).select("title", "class_id", "n_postings")
 
 
 def title_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolesift.functions.text import only_words, spaced_tokens
+from rolesift.functions.text import spaced_words
 from rolesift.jobs.keywords import build_keyword_state, build_keywords, refresh_keywords
-from rolesift.operators import tfidf
+from rolesift.operators import profiles, tfidf
 from rolesift.operators.postings import clean
-from rolesift.operators.profiles import TitleProfiles, keyword_drift, publish_views, tally_titles, term_spread
-from rolesift.operators.skew import first_rows
+from rolesift.operators.tally import tally_terms, term_counts
 from rolesift.plans.context import Context
-from rolesift.settings import Limits
 
 STRONGEST_WEIGHTS = """
     WITH strongest AS (
@@ -41,57 +39,53 @@ def title_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_weight_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's weights as a sparse vector and as a map from word to score."""
-    return Context(spark, data_dir).profiles().vectors
+    return profiles.decoded_vectors(Context(spark, data_dir).profiles())
 
 
 def title_keyword_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's class number and its keywords in slot order."""
-    return Context(spark, data_dir).profiles().numbered_lists
+    return Context(spark, data_dir).profiles().numbered_lists()
 
 
 def top_weights_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the SQL views ``title_weight_maps`` and ``title_weights``, and read the ten strongest weights."""
-    publish_views(Context(spark, data_dir).profiles())
+    profiles.publish_views(Context(spark, data_dir).profiles())
     return spark.sql(STRONGEST_WEIGHTS)
 
 
 def max_term_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vocabulary word's highest score and the title that has it."""
-    strongest = first_rows(Context(spark, data_dir).profiles().weights, ["term"], [F.desc("score"), "title"])
-    return strongest.selectExpr("term", "score AS max_score", "title")
+    return profiles.strongest_titles(Context(spark, data_dir).profiles())
 
 
 def keyword_rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords as a wide sheet: one row per title, and a count and a term column for each rank."""
-    profiles = Context(spark, data_dir).profiles()
-    columns = []
-    for rank in range(1, profiles.limits.keywords + 1):
-        columns.append(f"if(size(keywords) >= {rank}, 1L, NULL) AS rank_{rank}")
-        columns.append(f"get(keywords, {rank - 1}) AS term_{rank}")
-    return profiles.lists.selectExpr("title", *columns)
+    return profiles.keyword_sheet(Context(spark, data_dir).profiles())
 
 
 def hashed_title_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of all words of each title, counted in hashed buckets so that no vocabulary is needed."""
-    return tfidf.hashed_weights(tfidf.term_counts(tally_titles(Context(spark, data_dir).words())), "title")
+    tally = profiles.tally_titles(Context(spark, data_dir).words())
+    return tfidf.hashed_weights(term_counts(tally), "title")
 
 
 def hashed_bucket_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words behind each hashed bucket, to read hashed weights and to see collisions."""
-    return tfidf.bucket_terms(tfidf.term_counts(tfidf.tally_terms(Context(spark, data_dir).words(), [])))
+    tally = tally_terms(Context(spark, data_dir).words(), by=[])
+    return tfidf.bucket_terms(term_counts(tally))
 
 
 def sample_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF with each segmented advert as a document of its own."""
-    return tfidf.row_term_weights(Context(spark, data_dir).texts("role_samples"), "sample_id", "tokens", Limits())
+    return tfidf.row_term_weights(Context(spark, data_dir).texts("role_samples"), "sample_id", "tokens")
 
 
 def spaced_text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of each language and source of ``documents``, whose text has spaces and needs no lexicon."""
     documents = clean(Context(spark, data_dir).texts("documents").select("lang", "source", "text"), "text")
-    class_name = F.concat_ws(":", "lang", "source")
-    words = documents.select(class_name.alias("title"), only_words(spaced_tokens("text")).alias("words"))
-    return TitleProfiles.from_words(words).keywords.selectExpr("title AS class_name", "term", "score", "ranking")
+    words = documents.select(F.concat_ws(":", "lang", "source").alias("title"), spaced_words("text").alias("words"))
+    keywords = profiles.TitleProfiles.from_words(words).keywords
+    return keywords.select(F.col("title").alias("class_name"), "term", "score", "ranking")
 
 
 def refresh_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +98,9 @@ def refresh_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def half_year_keyword_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each frequent title's keywords change between half-years, which shows when its model is stale."""
-    return keyword_drift(Context(spark, data_dir).words())
+    return profiles.keyword_drift(Context(spark, data_dir).words())
 
 
 def approx_term_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count and about how many titles use it: a cheap look for choosing the vocabulary limits."""
-    return term_spread(Context(spark, data_dir).words())
+    return profiles.term_spread(Context(spark, data_dir).words())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rolesift.jobs import scoring
-from rolesift.operators import evaluation, matching
+from rolesift.operators import evaluation, match_reports, matching, tuning
 from rolesift.operators.bank import model_slots
 from rolesift.operators.postings import clean
 from rolesift.plans.context import Context
@@ -44,7 +44,7 @@ def score_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as the keyword vector that the screening model sees."""
     data = Context(spark, data_dir)
-    return matching.Matcher(data.segmenter, data.bank("screen")).features(data.texts("resumes"))
+    return data.screen_matcher().features(data.texts("resumes"))
 
 
 def resume_role_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,37 +56,43 @@ def resume_role_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best suited candidates of each role, judged by their latest résumé."""
     data = Context(spark, data_dir)
-    return matching.shortlist(data.table("resumes"), data.bank_matcher())
+    return match_reports.shortlist(data.texts("resumes"), data.bank_matcher())
+
+
+def explain_role_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each role that accepts a request, the role's keywords that the résumé holds, strongest first."""
+    data = Context(spark, data_dir)
+    return match_reports.match_reasons(data.texts("resumes"), data.bank_matcher())
 
 
 def resume_keyword_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near misses: roles that a request would match with one more keyword, and which."""
     data = Context(spark, data_dir)
-    return matching.keyword_gaps(data.texts("resumes"), data.bank_matcher())
+    return match_reports.keyword_gaps(data.texts("resumes"), data.bank_matcher())
 
 
 def role_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two roles accept the same requests, which exposes models that do not tell them apart."""
     data = Context(spark, data_dir)
-    return matching.overlap(data.texts("resumes"), data.bank_matcher())
+    return match_reports.overlap(data.texts("resumes"), data.bank_matcher())
 
 
 def role_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per role, the openings that its model accepts against the candidates that it accepts."""
     data = Context(spark, data_dir)
-    return matching.supply_and_demand(clean(data.texts("postings")), data.texts("resumes"), data.bank_matcher())
+    return match_reports.supply_and_demand(clean(data.texts("postings")), data.texts("resumes"), data.bank_matcher())
 
 
 def domain_term_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every verdict, of any deployed model, that rolling out the domain dictionaries would change."""
     data = Context(spark, data_dir)
     bank, base, domain = concurrently(spark, data.bank, lambda: data.segmenter, data.domain_segmenter)
-    return matching.verdict_changes(data.texts("resumes"), bank, base, domain)
+    return match_reports.verdict_changes(data.texts("resumes"), bank, base, domain)
 
 
 def approx_role_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's score percentiles over all requests, for cut-offs that admit a chosen share."""
-    return matching.score_percentiles(resume_role_scores(spark, data_dir))
+    return match_reports.score_percentiles(resume_role_scores(spark, data_dir))
 
 
 def role_model_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +110,4 @@ def role_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_role_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated loss of refitting each deployed model under three penalties, and the best of them."""
     data = Context(spark, data_dir)
-    return evaluation.cross_validate(data.texts("role_samples"), data.bank())
+    return tuning.cross_validate(data.texts("role_samples"), data.bank())

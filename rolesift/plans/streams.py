@@ -4,60 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.operators.matching import Matcher
 from rolesift.plans.context import Context
 from rolesift.sources import crawler
 from rolesift.sources.data_folder import SCHEMAS
+from rolesift.sources.deliveries import restore_deliveries, restored_file_id
 from rolesift.streaming import postings, resumes
-from rolesift.streaming.arrivals import REPLAY_BATCHES, replay_table
+from rolesift.streaming.arrivals import backfill_batch_size, replay_table
 
 
 def stream_screen_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screening verdict of each arriving request, given exactly once."""
     data = Context(spark, data_dir)
-    matcher, output = Matcher(data.segmenter, data.bank("screen")), data.scratch("stream")
-    resumes.screen_arrivals(_replay(data, "resumes"), matcher, output).awaitTermination()
-    return resumes.read_verdicts(spark, output)
+    return resumes.screen_arrivals(_replay(data, "resumes"), data.screen_matcher(), data.scratch("stream"))
 
 
 def stream_match_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suitable roles for every arriving delivery, repeated ones included."""
     data = Context(spark, data_dir)
-    output = data.scratch("stream")
-    resumes.answer_arrivals(_replay(data, "resumes"), data.bank_matcher(), output).awaitTermination()
-    return resumes.read_answers(spark, output)
+    return resumes.answer_arrivals(_replay(data, "resumes"), data.bank_matcher(), data.scratch("stream"))
 
 
 def stream_daily_role_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts, per UTC day and role, of the requests and of those accepted."""
     data = Context(spark, data_dir)
-    output = data.scratch("stream")
-    resumes.count_daily_matches(_replay(data, "resumes"), data.bank_matcher(), output).awaitTermination()
-    return resumes.read_daily_matches(spark, output)
+    return resumes.count_daily_matches(_replay(data, "resumes"), data.bank_matcher(), data.scratch("stream"))
 
 
 def stream_candidate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's current suitable roles, upserted as their résumés arrive."""
     data = Context(spark, data_dir)
-    output = data.scratch("stream")
-    resumes.track_candidates(_replay(data, "resumes"), data.bank_matcher(), output).awaitTermination()
-    return resumes.read_candidates(spark, output)
+    return resumes.track_candidates(_replay(data, "resumes"), data.bank_matcher(), data.scratch("stream"))
 
 
 def stream_ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned postings of each CSV export that lands in the drop folder, with the id of its delivery."""
     data = Context(spark, data_dir)
-    output = data.scratch("stream")
-    files_per_batch = max(1, data.table("posting_files").count() // REPLAY_BATCHES)
-    postings.load_arriving_exports(spark, data.export_folder("csv"), output, files_per_batch).awaitTermination()
-    return postings.read_loaded_postings(spark, output).select(crawler.restored_file_id(), *crawler.FIELDS)
+    drop_folder = data.scratch("exports")
+    file_count = restore_deliveries(data.texts("posting_files"), drop_folder, "csv")
+    records = crawler.watch_records(spark, drop_folder, backfill_batch_size(file_count))
+    return postings.load_arriving_records(records, data.scratch("stream")).select(restored_file_id(), *crawler.FIELDS)
 
 
 def stream_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of all titles, from word counts that are kept current as postings arrive."""
     data = Context(spark, data_dir)
     output = data.scratch("stream")
-    postings.count_arriving_words(_replay(data, "postings"), data.segmenter, output).awaitTermination()
+    postings.count_arriving_words(_replay(data, "postings"), data.segmenter, output)
     return postings.publish_keywords(spark, output)
 
 

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rolesift.functions.linear import verdict
 from rolesift.jobs import scoring
-from rolesift.jobs.training import Trained, train_bank, train_title, train_titles
-from rolesift.operators import examples
+from rolesift.jobs.role_banks import train_bank, train_mllib_bank
+from rolesift.jobs.title_classifiers import Trained, train_title, train_titles
 from rolesift.operators.bank import Bank
+from rolesift.operators.encoding import encode_postings, encoding_skew
 from rolesift.operators.matching import Matcher
 from rolesift.operators.postings import drop_incomplete
 from rolesift.operators.profiles import TitleProfiles
+from rolesift.operators.sampling import draw_examples, example_pool
+from rolesift.operators.title_training import fit_leading_title
 from rolesift.plans.context import Context
 from rolesift.runtime import concurrently, local_table
 from rolesift.sources.flat_files import write_csv
@@ -23,20 +26,20 @@ def own_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting as 20 bits that say which of its own title's keywords it holds."""
     words = Context(spark, data_dir).kept_words()
     profiles = TitleProfiles.from_words(words)
-    return examples.encode(words, profiles.lists, profiles.limits.keywords).select("posting_id", "title", "features")
+    return encode_postings(words, profiles.lists, profiles.limits.keywords).select("posting_id", "title", "features")
 
 
 def title_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every frequent title, its postings and a sample of others, flagged and split into train and test."""
     data = Context(spark, data_dir)
     profiles = data.profiles()
-    pool = examples.in_pool(drop_incomplete(data.table("postings")), profiles)
-    return examples.draw_examples(pool, profiles.frequent)
+    pool = example_pool(drop_incomplete(data.table("postings")), profiles.titles)
+    return draw_examples(pool, profiles.frequent)
 
 
 def encoding_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per frequent title, how differently negatives look under their own keywords and under the target's."""
-    return examples.encoding_skew(Context(spark, data_dir).words())
+    return encoding_skew(Context(spark, data_dir).words())
 
 
 def train_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,24 +72,26 @@ def match_resumes_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each keyword contributes to the most frequent title's classifier; slot 0 is the intercept."""
-    model, _ = examples.fit_leading_title(Context(spark, data_dir).kept_words())
-    slots = [(None, model.intercept), *zip(model.keywords, model.coefficients)] if model else []
-    rows = [(model.name, slot_no, term, coefficient) for slot_no, (term, coefficient) in enumerate(slots)]
+    rows = []
+    if fit := fit_leading_title(Context(spark, data_dir).kept_words()):
+        slots = [(None, fit.model.intercept), *zip(fit.keywords, fit.model.coefficients)]
+        rows = [(fit.target, slot_no, term, coefficient) for slot_no, (term, coefficient) in enumerate(slots)]
     return local_table(spark, rows, "target string, slot_no int, term string, coefficient double")
 
 
 def title_classifier_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objective of the most frequent title's fit, at the start and after each iteration."""
-    model, history = examples.fit_leading_title(Context(spark, data_dir).kept_words())
-    rows = [(model.name, iteration, objective) for iteration, objective in enumerate(history)]
+    rows = []
+    if fit := fit_leading_title(Context(spark, data_dir).kept_words()):
+        rows = [(fit.target, iteration, objective) for iteration, objective in enumerate(fit.objective_history)]
     return local_table(spark, rows, "target string, iteration int, objective double")
 
 
 def screen_resumes_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict under the most frequent title's classifier, fitted, saved and loaded again."""
     data = Context(spark, data_dir)
-    model, _ = examples.fit_leading_title(data.kept_words())
-    bank = load_bank(spark, data.model_folder(Bank([model] if model else [])))
+    fit = fit_leading_title(data.kept_words())
+    bank = load_bank(spark, data.model_folder(Bank([fit.model] if fit else [])))
     requests = Matcher(data.segmenter, bank).requests(data.texts("resumes"), "term_ids")
     return bank.scores(requests, ["request_id", "term_ids"]).select(
         "request_id",
@@ -103,6 +108,12 @@ def train_role_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_bank(data, data.scratch("bank")).predictions
 
 
+def train_portable_role_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved MLlib model for each role of the bank, for use outside this library, with its predictions."""
+    data = Context(spark, data_dir)
+    return train_mllib_bank(spark, data.path("role_samples"), data.scratch("bank"), data.bank("bank").names).predictions
+
+
 def match_resumes_with_trained_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's probabilities and suitable roles under a freshly trained, saved and loaded bank."""
     data = Context(spark, data_dir)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.jobs.ingest import load_dictionaries
+from rolesift.jobs.lexicons import load_dictionaries, refit_lexicon
 from rolesift.operators import lexicon_mining
 from rolesift.operators.matching import one_per_request
 from rolesift.operators.postings import clean
 from rolesift.operators.segmentation import Segmenter
 from rolesift.plans.context import Context
-from rolesift.runtime import checkpoint
 from rolesift.sources.tables import write_table
 
 
@@ -42,8 +41,9 @@ def segment_resumes_with_domain_terms(spark: SparkSession, data_dir: str) -> Dat
 def segment_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned description's tokens, with loose letters joined into the new words that the corpus reveals."""
     data = Context(spark, data_dir)
-    lexicon = data.table("base_lexicon").unionByName(checkpoint(discover_unlisted_words(spark, data_dir)))
-    return Segmenter(lexicon).tokens(clean(data.texts("postings")), "description").select("posting_id", "tokens")
+    texts = clean(data.texts("postings"))
+    lexicon = lexicon_mining.with_discovered_words(texts, "description", data.table("base_lexicon"))
+    return Segmenter(lexicon).tokens(texts, "description").select("posting_id", "tokens")
 
 
 def discover_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def suggest_domain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_lexicon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lexicon word's count before and after adapting to the postings. The result is stored as a lexicon."""
     data = Context(spark, data_dir)
-    refitted = lexicon_mining.refit_counts(clean(data.texts("postings")), "description", data.table("base_lexicon"))
-    return write_table(refitted, data.scratch("lexicon")).selectExpr("word", "old_freq", "freq AS new_freq")
+    refitted = refit_lexicon(spark, data.path("postings"), data.path("base_lexicon"), data.scratch("lexicon"))
+    return refitted.selectExpr("word", "old_freq", "freq AS new_freq")

@@ -57,3 +57,16 @@ class Training:
             raise ValueError("The penalty must not be negative, and at least one iteration is needed.")
         if not (0 <= self.l1_share <= 1 and 0 < self.train_share <= 1):
             raise ValueError("l1_share and train_share are shares between 0 and 1.")
+
+
+@dataclass(frozen=True)
+class RequestColumns:
+    """Where a table that is to be scored keeps its keys and texts. Rows with equal keys must be copies."""
+
+    id_column: str = "request_id"
+    text_column: str = "resume_text"
+
+
+# Role models learn from single adverts rather than whole titles, and can use many more words.
+BANK_LIMITS = Limits(vocabulary=2000, min_documents=5)
+MLLIB_BANK_TRAINING = Training(penalty=0.01, l1_share=0.5, max_iterations=20)

@@ -1,19 +1,13 @@
-"""The crawler's export files: reading them, auditing them, and restoring them from their archive table."""
+"""Reading the crawler's export files: CSV or TSV with a header and four fields, some of them broken."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint
-from rolesift.sources import files
 
 # The export's headers in file order, and the names that they get. The first has no name in the file.
 HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "education", "工作描述": "description"}
@@ -42,6 +36,16 @@ def watch_records(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     return _with_status(_csv_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder))
 
 
+def accepted(records: DataFrame, *keep: str) -> DataFrame:
+    """The ``FIELDS`` of the records that are well-formed and complete, after the columns in ``keep``."""
+    return records.where(F.col("status") == "accepted").select(*keep, *FIELDS)
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The other records, with their status as the ``reason``."""
+    return records.where(F.col("status") != "accepted").withColumnRenamed("status", "reason")
+
+
 def _with_status(records: DataFrame) -> DataFrame:
     complete = F.expr(" AND ".join(f"{field} != ''" for field in FIELDS))
     status = F.when(F.col("raw_record").isNotNull(), "malformed").when(complete, "accepted").otherwise("incomplete")
@@ -79,75 +83,3 @@ def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
     body = lookup(lines, headers, "file_path", "position").where("position != header")
     record = F.from_csv("value", EXPORT_SCHEMA, TSV_OPTIONS | KEEP_MALFORMED).alias("record")
     return body.select(record, "source_file").select("record.*", "source_file").withColumnsRenamed(HEADERS)
-
-
-def audit(deliveries: DataFrame) -> DataFrame:
-    """Count what loading each archived delivery (``file_id``, ``file_name``, ``file_text``) would keep and lose.
-
-    Counting needs only a file's shape, so the files are not restored. Each is reduced to an outline with
-    a comma between fields, LF between records, and no other comma or line break.
-    """
-    is_csv = F.col("file_name").endswith(".csv")
-    text = F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
-    outline = F.when(is_csv, _mask_quoted(text)).otherwise(F.translate(text, '\t\r,"', ",\nxx"))
-    lines = deliveries.where(is_csv | F.col("file_name").endswith(".tsv")).withColumn(
-        "lines", F.array_remove(F.split(outline, "\n"), "")
-    )
-
-    def outcome(record: Column) -> Column:
-        fields = F.split(record, ",")
-        return (
-            F.when(F.size(fields) != len(FIELDS), "malformed")
-            .when(F.array_contains(fields, "") | F.array_contains(fields, '""'), "incomplete")
-            .when(record.contains('"/"'), "multiline")
-            .otherwise("plain")
-        )
-
-    def count(name: str) -> Column:
-        return (F.size("outcomes") - F.size(F.array_remove("outcomes", name))).cast("bigint")
-
-    return lines.withColumn("outcomes", F.transform(F.slice("lines", 2, F.size("lines")), outcome)).select(
-        "file_id",
-        "file_name",
-        F.size("outcomes").cast("bigint").alias("n_records"),
-        count("malformed").alias("n_malformed"),
-        count("incomplete").alias("n_incomplete"),
-        (count("plain") + count("multiline")).alias("n_accepted"),
-        count("multiline").alias("n_multiline"),
-    )
-
-
-def _mask_quoted(text: Column) -> Column:
-    """Shrink what stands between quotes to ``/`` if it holds a line break, and to ``x`` if it holds anything else."""
-
-    def mask(part: Column, place: Column) -> Column:
-        return F.when((place % 2 == 0) | (part == ""), part).when(part.contains("\n"), "/").otherwise("x")
-
-    return F.array_join(F.transform(F.split(text, '"'), mask), '"')
-
-
-def restore_deliveries(deliveries: DataFrame, folder: str, kind: str) -> None:
-    """Write the archived deliveries of one kind to a drop folder as ``<file_id>.<kind>``, byte for byte.
-
-    The executors write the files. Each gets its name only once it is complete, so a retried task is harmless.
-    """
-    files.make_folder(deliveries.sparkSession, folder)
-    location = files.uri(deliveries.sparkSession, folder).replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = pyarrow.fs.FileSystem.from_uri(location)
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"], batch["file_text"]):
-                draft = f"{path}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                storage.move(draft, f"{path}/{file_id}.{kind}")
-            yield batch.select(["file_id"])
-
-    chosen = deliveries.where(F.col("file_name").endswith(f".{kind}"))
-    chosen.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-
-
-def restored_file_id() -> Column:
-    """The ``file_id`` of the restored delivery that a record came from."""
-    return F.substring_index("source_file", ".", 1).cast("bigint").alias("file_id")

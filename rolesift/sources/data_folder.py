@@ -29,13 +29,17 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class DataFolder:
+    """Opens the tables of one data folder with their declared columns."""
+
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def texts(self, name: str) -> DataFrame:

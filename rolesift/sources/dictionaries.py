@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rolesift.operators.lexicon import parse_dictionary_lines
 
+LONGEST_FOLDER_NAME = 200
+
 
 def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_dictionary_lines`` of all files in and below a folder, with each line's ``source_file``."""
@@ -21,4 +23,5 @@ def restore_dictionaries(lines: DataFrame, folder: str) -> None:
     space instead of the first and before the second leaves the line's fields as they are.
     """
     line = F.regexp_replace("line_text", r"\n|\A(?=\uFEFF)", " ")
-    lines.select("file_name", line).write.partitionBy("file_name").text(folder)
+    safe_name = F.regexp_replace(F.left("file_name", F.lit(LONGEST_FOLDER_NAME)), r"[^\w.]", "-")
+    lines.select(safe_name.alias("file_name"), line).write.partitionBy("file_name").text(folder)

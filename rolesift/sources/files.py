@@ -1,4 +1,4 @@
-"""Small file operations through Hadoop, so that they work on every storage that the session can read."""
+"""Small file operations through Hadoop's FileSystem, so that they work on every storage that Spark can read."""
 
 from __future__ import annotations
 
@@ -9,52 +9,65 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    storage, location = _open(spark, path)
+    """Whether there is a file or folder at ``path``."""
+    storage, location = _locate(spark, path)
     return storage.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries in a folder; none if it does not exist."""
-    storage, location = _open(spark, folder)
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern; none if the folder does not exist."""
+    storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
-    return [entry.getPath().getName() for entry in storage.listStatus(location)]
+    matching = _hadoop_class(spark, "GlobFilter")(pattern)
+    return [entry.getPath().getName() for entry in storage.listStatus(location, matching)]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or below a path, which may hold wildcards."""
-    storage, location = _open(spark, path)
+    storage, location = _locate(spark, path)
     return sum(storage.getContentSummary(entry.getPath()).getLength() for entry in storage.globStatus(location))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its parents."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form of a path."""
-    storage, location = _open(spark, path)
+    storage, location = _locate(spark, path)
     return storage.makeQualified(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    storage, location = _open(spark, folder)
+    """Create a folder and its parents, unless they exist."""
+    storage, location = _locate(spark, folder)
     storage.mkdirs(location)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file. It fails if the file exists."""
-    storage, location = _open(spark, path)
+    storage, location = _locate(spark, path)
     with closing(storage.create(location, False)) as stream:
         stream.write(json.dumps(value, ensure_ascii=False).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
-    storage, location = _open(spark, path)
+    storage, location = _locate(spark, path)
     if not storage.exists(location):
         raise FileNotFoundError(path)
     with closing(storage.open(location)) as stream:
         return json.loads(stream.readAllBytes())
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = _hadoop_class(spark, "Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 with nothing trimmed. Naming the line end keeps Spark from rewriting the breaks inside values.
-LOSSLESS_CSV = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# RFC 4180 with nothing trimmed.
+QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Spark reads a bare empty field as its null text and then turns that text into null. By default the text
 # is empty, which would turn "" into null as well.
 UNUSED_NULL_TEXT = "\uffff\ufffe"
+READING = {**QUOTING, "multiLine": True, "nullValue": UNUSED_NULL_TEXT}
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool) -> DataFrame:
     """Write rows as UTF-8 CSV from which every value comes back unchanged, and return them as read back."""
-    rows.write.options(**LOSSLESS_CSV, header=header, timestampFormat=TIMESTAMP_FORMAT).csv(folder)
+    rows.write.options(**QUOTING, lineSep="\n", header=header, timestampFormat=TIMESTAMP_FORMAT).csv(folder)
     return read_csv(rows.sparkSession, folder, rows.schema, header)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str, header: bool) -> DataFrame:
     """Read CSV files in the form of ``write_csv``. A wrong header or a broken record is an error."""
-    strict = {"multiLine": True, "nullValue": UNUSED_NULL_TEXT, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**LOSSLESS_CSV, **strict, header=header).csv(folder)
+    # Naming the line end keeps Spark from guessing it from a break inside a value, and then rewriting such breaks.
+    reader = spark.read.schema(schema).options(**READING, lineSep="\n", header=header)
+    return reader.options(mode="FAILFAST", enforceSchema=False).csv(folder)
+
+
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share a header, with every column as a string. A short record is filled with nulls."""
+    return spark.read.options(**READING, header=True).csv(path)
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:

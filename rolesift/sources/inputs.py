@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.operators.lexicon import merge_words
+from rolesift.operators.matching import Matcher, as_requests
 from rolesift.operators.recrawls import live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
+from rolesift.settings import RequestColumns
 from rolesift.sources import crawler
-from rolesift.sources.data_folder import SCHEMAS
 from rolesift.sources.dictionaries import read_dictionaries
-from rolesift.sources.flat_files import read_csv
+from rolesift.sources.flat_files import read_csv_by_header
+from rolesift.sources.models import load_bank
+from rolesift.sources.posting_store import is_store, load_store
 from rolesift.sources.tables import current_folder, read_table, scratch_table, spread
 
 POSTING_FORMATS = ("parquet", "csv", "crawler-csv", "crawler-tsv")
@@ -23,34 +26,34 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.parquet(folder), folder)
 
 
+def read_requests(spark: SparkSession, path: str, columns: RequestColumns = RequestColumns()) -> DataFrame:
+    """A Parquet table of résumés, or of any other keyed texts, as requests."""
+    return as_requests(read_texts(spark, path), columns)
+
+
 def read_postings(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Raw postings with at least ``title`` and ``description``.
 
     Args:
-        format: ``parquet`` for a table or a store; ``csv`` for files whose header names the columns of the
-            postings table; ``crawler-csv`` or ``crawler-tsv`` for the accepted records of the crawler's exports.
+        format: ``parquet`` for a table or a store. ``csv`` for files with any columns and a header that names
+            them, in English or as the crawler does. ``crawler-csv`` or ``crawler-tsv`` for the accepted records
+            of the crawler's four-column exports.
     """
-    if format not in POSTING_FORMATS:
-        raise ValueError(f"Postings come as one of {POSTING_FORMATS}, not as {format!r}.")
     if format == "parquet":
-        table = read_texts(spark, path)
-        return live_postings(table) if "withdrawn" in table.columns else table
-    if format == "csv":
-        return spread(read_csv(spark, path, SCHEMAS["postings"], header=True), path)
-    records = crawler.read_records(spark, path, format.removeprefix("crawler-"))
-    return spread(records.where("status = 'accepted'").select(*crawler.FIELDS), path)
-
-
-def load_segmenter(spark: SparkSession, lexicon: str, dictionaries: str | None = None) -> Segmenter:
-    """A segmenter for a lexicon table, with the words of a folder of dictionary files added if one is given."""
-    words = read_table(spark, lexicon)
-    if dictionaries is not None:
-        words = merge_words(words, read_dictionaries(spark, dictionaries).where("reason IS NULL"))
-    return Segmenter(words)
+        postings = live_postings(load_store(spark, path).versions) if is_store(spark, path) else read_texts(spark, path)
+    elif format == "csv":
+        postings = spread(read_csv_by_header(spark, path).withColumnsRenamed(crawler.HEADERS), path)
+    elif format in POSTING_FORMATS:
+        postings = spread(crawler.accepted(crawler.read_records(spark, path, format.removeprefix("crawler-"))), path)
+    else:
+        raise ValueError(f"Postings come as one of {POSTING_FORMATS}, not as {format!r}.")
+    if missing := [name for name in ("title", "description") if name not in postings.columns]:
+        raise ValueError(f"The postings at {path} lack {missing}; their columns are {postings.columns}.")
+    return postings
 
 
 def read_words(spark: SparkSession, postings: str, lexicon: str, format: str = "parquet") -> DataFrame:
-    """The complete postings with their ``words``. Every action on them segments again."""
+    """The complete postings with their ``words``. Every action on them segments again; see ``keep_words``."""
     return words_of_postings(read_postings(spark, postings, format), load_segmenter(spark, lexicon))
 
 
@@ -59,6 +62,19 @@ def keep_words(words: DataFrame) -> DataFrame:
 
     Postings without an id, as those of the crawler's exports, get one that holds for this run.
     """
-    if "posting_id" not in words.columns:
-        words = words.withColumn("posting_id", F.monotonically_increasing_id())
-    return scratch_table(words.select("posting_id", "title", "words"))
+    has_id = "posting_id" in words.columns
+    posting_id = F.col("posting_id").cast("bigint") if has_id else F.monotonically_increasing_id()
+    return scratch_table(words.select(posting_id.alias("posting_id"), "title", "words"))
+
+
+def load_segmenter(spark: SparkSession, lexicon: str, dictionaries: str | None = None) -> Segmenter:
+    """A segmenter for a lexicon table, with the words of a folder of dictionary files added if one is given."""
+    words = read_table(spark, lexicon)
+    if dictionaries is not None:
+        words = merge_words(words, read_dictionaries(spark, dictionaries).where("reason IS NULL"))
+    return Segmenter(words)
+
+
+def load_matcher(spark: SparkSession, lexicon: str, model: str, dictionaries: str | None = None) -> Matcher:
+    """The bank in a model folder, fed by ``load_segmenter``."""
+    return Matcher(load_segmenter(spark, lexicon, dictionaries), load_bank(spark, model))

@@ -2,11 +2,12 @@
 
 Every write goes to a new numbered subfolder and ends with a marker file. Readers take the newest
 marked one. A job that stops halfway therefore leaves the old table readable, a rerun adds no rows,
-and a job may read the table that it replaces. Old versions stay until their owner expires them.
+and a job may read the table that it replaces. A table should have one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -19,13 +20,15 @@ from pyspark.sql.types import StructType
 from rolesift.runtime import scratch_folder
 from rolesift.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v(\d{10})-(whole|changes)-[0-9a-f]{8}")
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class Version(NamedTuple):
-    """A finished write: the whole table, or only the changes since the version before."""
+    """A finished write: the whole table, or changes that are read together with earlier versions."""
 
     number: int
     whole: bool
@@ -34,20 +37,37 @@ class Version(NamedTuple):
 
 def versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The finished versions at ``path``, newest first."""
-    for name in sorted(files.list_names(spark, path), reverse=True):
+    for name in sorted(files.list_names(spark, path, "v*"), reverse=True):
         if (parts := VERSION_NAME.fullmatch(name)) and files.exists(spark, f"{path}/{name}/{MARKER}"):
             yield Version(int(parts[1]), parts[2] == "whole", f"{path}/{name}")
 
 
 def latest_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest finished version, if there is one."""
     return next(versions(spark, path), None)
 
 
+def live_versions(spark: SparkSession, path: str) -> list[Version]:
+    """The versions that readers may need, newest first: all back to the last whole one."""
+    live = []
+    for version in versions(spark, path):
+        live.append(version)
+        if version.whole:
+            break
+    return live
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of finished versions that no new reader will open. Deleting them is left to their owner."""
+    live = live_versions(spark, path)
+    return [version.folder for version in versions(spark, path) if live and version.number < live[-1].number]
+
+
 def current_folder(spark: SparkSession, path: str) -> str:
     """Where the files are: in the newest version, or at ``path`` itself if it has no versions."""
     latest = latest_version(spark, path)
     if latest and not latest.whole:
-        raise ValueError(f"{path} is kept by a stream; read it with that stream's reader.")
+        raise ValueError(f"{path} is updated in parts; read it with the reader of the job that keeps it.")
     return latest.folder if latest else path
 
 
@@ -60,17 +80,7 @@ def new_version(spark: SparkSession, path: str, number: int | None = None, whole
     folder = f"{path}/v{number:010d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex[:8]}"
     yield folder
     files.write_json(spark, f"{folder}/{MARKER}", {"application": spark.sparkContext.applicationId})
-
-
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a folder that does not exist yet, and return them as read back."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``runtime.checkpoint`` for rows as large as the input: Parquet keeps token lists in a fifth of the space."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"))
+    log.info("Wrote %s", folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -84,6 +94,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.load(current_folder(spark, path), "parquet", schema)
 
 
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as read back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``runtime.checkpoint``, for rows as large as the input: Parquet is far smaller and can be read by column."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows just read from ``path`` if they are too few to give every core a split.
 

@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each keeps its progress in its output folder and resumes from there."""
+"""Structured Streaming jobs.
+
+Each keeps its progress in its output folder and resumes from there. With ``every``, such as ``"1 minute"``,
+a job runs until it is stopped. Without, it takes what has arrived and returns. No result depends on arrival
+order, batch borders or restarts, and the ``read_`` functions may be used while a job is running.
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolesift.runtime import scratch_folder
 
 FILES_PER_BATCH = 10_000
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -17,11 +17,16 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches. A table with too few files is split up first."""
+def replay_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table as a stream of several batches. A table of only a few files is split up first."""
     table = spark.read.schema(schema).parquet(path)
     file_count = len(table.inputFiles())
-    if file_count <= batches:
-        path, file_count = scratch_folder(spark, "replay"), batches * spark.sparkContext.defaultParallelism
+    if file_count <= BACKFILL_BATCHES:
+        path, file_count = scratch_folder(spark, "replay"), BACKFILL_BATCHES * spark.sparkContext.defaultParallelism
         table.repartition(file_count).write.parquet(path)
-    return watch_folder(spark, path, schema, math.ceil(file_count / batches))
+    return watch_folder(spark, path, schema, backfill_batch_size(file_count))
+
+
+def backfill_batch_size(file_count: int) -> int:
+    """Files per batch, such that even a small backfill saves its progress a few times."""
+    return min(max(1, math.ceil(file_count / BACKFILL_BATCHES)), FILES_PER_BATCH)

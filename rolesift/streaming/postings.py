@@ -4,57 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rolesift.functions.text import strip_list_marks
-from rolesift.operators.profiles import TALLY_SCHEMA, TitleProfiles, add_tallies, tally_titles
+from rolesift.operators.profiles import TALLY_SCHEMA, TitleProfiles, add_title_tallies, tally_titles
 from rolesift.operators.segmentation import Segmenter, words_of_postings
 from rolesift.runtime import checkpoint
 from rolesift.settings import Limits
 from rolesift.sources import crawler
 from rolesift.sources.tables import write_table
-from rolesift.streaming.arrivals import FILES_PER_BATCH
-from rolesift.streaming.sinks import RunningTable, append_to, start
+from rolesift.streaming.sinks import RunningTable, append_to, run_stream
 
 RECORDS = ", ".join(f"{name} string" for name in [*crawler.FIELDS, "raw_record", "source_file", "status"])
 
 
-def load_arriving_exports(
-    spark: SparkSession, exports: str, output: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
-) -> StreamingQuery:
-    """Watch the crawler's drop folder and load each new CSV export once, cleaning the accepted descriptions.
+def load_arriving_records(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Load each record of ``crawler.watch_records`` once, cleaning the descriptions of the accepted ones.
 
     Accepted and rejected records are partitions of one table, so a file is parsed once and both halves of
     it appear together.
     """
-    records = crawler.watch_records(spark, exports, files_per_batch)
     description = F.when(F.col("status") == "accepted", strip_list_marks("description")).otherwise(F.col("description"))
     writer = append_to(records.withColumn("description", description), f"{output}/records").partitionBy("status")
-    return start(spark, writer, output, every)
+    run_stream(records.sparkSession, writer, output, every)
+    return read_loaded_postings(records.sparkSession, output)
 
 
 def read_loaded_postings(spark: SparkSession, output: str) -> DataFrame:
-    return _records(spark, output).where("status = 'accepted'").select("source_file", *crawler.FIELDS)
+    """The records that ``load_arriving_records`` has accepted so far, with their ``source_file``."""
+    return crawler.accepted(_records(spark, output), "source_file")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return _records(spark, output).where("status != 'accepted'").withColumnRenamed("status", "reason")
+    """The records that ``load_arriving_records`` has rejected so far, with the ``reason``."""
+    return crawler.rejected(_records(spark, output))
 
 
-def count_arriving_words(
-    postings: DataFrame, segmenter: Segmenter, output: str, every: str | None = None
-) -> StreamingQuery:
+def count_arriving_words(postings: DataFrame, segmenter: Segmenter, output: str, every: str | None = None) -> None:
     """Keep the counts of all words per title current, so that a word that starts out rare later counts in full."""
     table = _word_counts(output)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.merge(tally_titles(words_of_postings(batch, segmenter)), batch_id)
 
-    return start(postings.sparkSession, postings.writeStream.foreachBatch(add), output, every)
+    run_stream(postings.sparkSession, postings.writeStream.foreachBatch(add), output, every)
 
 
 def publish_keywords(spark: SparkSession, output: str, limits: Limits = Limits()) -> DataFrame:
-    """Write the keywords of all postings counted so far to ``<output>/keywords``, even while the stream runs."""
+    """Write the keywords of all postings counted so far to ``<output>/keywords``, even while the stream runs.
+
+    One new posting can move every weight, so keywords are worked out on request rather than for each batch.
+    """
     keywords = TitleProfiles(checkpoint(_word_counts(output).read(spark)), limits).keywords
     return write_table(keywords.select("title", "term", "tf", "score", "ranking"), f"{output}/keywords")
 
@@ -64,4 +63,4 @@ def _records(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _word_counts(output: str) -> RunningTable:
-    return RunningTable(f"{output}/word_counts", TALLY_SCHEMA, add_tallies)
+    return RunningTable(f"{output}/word_counts", TALLY_SCHEMA, add_title_tallies)

@@ -1,16 +1,19 @@
-"""Scoring résumés as they arrive. No result depends on arrival order, batch borders or restarts."""
+"""Scoring résumés as they arrive.
+
+Late rows count however late they are, so no stream here has a watermark. The two that must recognise
+a repeated request keep each request's id, and nothing else of it, in the state store.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rolesift.functions.values import utc_day
 from rolesift.operators.matching import Matcher, latest_requests
 from rolesift.sources import files
 from rolesift.sources.tables import read_table, write_table
-from rolesift.streaming.sinks import RunningTable, append_to, start
+from rolesift.streaming.sinks import RunningTable, append_to, run_stream
 
 VERDICTS = "request_id bigint, role_name string, probability double, prediction int, verdict string"
 ANSWERS = "request_id bigint, candidate_id bigint, received_at timestamp, matched_roles array<string>"
@@ -18,54 +21,65 @@ DAILY_COUNTS = "received_on date, role_name string, n_requests bigint, n_matched
 CANDIDATES = "candidate_id bigint, request_id bigint, received_at timestamp, matched_roles array<string>"
 
 
-def screen_arrivals(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> StreamingQuery:
+def screen_arrivals(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
     """Give each request its verdicts once, however often and however late it is delivered."""
     verdicts = matcher.screen(resumes).drop("margin")
-    return start(resumes.sparkSession, append_to(verdicts, f"{output}/verdicts"), output, every)
+    run_stream(resumes.sparkSession, append_to(verdicts, f"{output}/verdicts"), output, every)
+    return read_verdicts(resumes.sparkSession, output)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
+    """What ``screen_arrivals`` has written so far."""
     return spark.read.schema(VERDICTS).parquet(f"{output}/verdicts")
 
 
-def answer_arrivals(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> StreamingQuery:
+def answer_arrivals(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
     """Answer every delivery with its suitable roles. It keeps no state and shuffles nothing."""
-    return start(resumes.sparkSession, append_to(_answers(resumes, matcher), f"{output}/answers"), output, every)
+    run_stream(resumes.sparkSession, append_to(_answers(resumes, matcher), f"{output}/answers"), output, every)
+    return read_answers(resumes.sparkSession, output)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
+    """What ``answer_arrivals`` has written so far."""
     return spark.read.schema(ANSWERS).parquet(f"{output}/answers")
 
 
-def count_daily_matches(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep, per UTC day and role, the number of distinct requests and of those that the role accepts."""
+def count_daily_matches(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
+    """Keep, per UTC day and role, the number of distinct requests and of those that the role accepts.
+
+    The table is tiny, so each batch writes all of it. A replayed batch writes the same totals again.
+    """
+    spark, table = resumes.sparkSession, f"{output}/daily_counts"
     requests = matcher.requests(resumes.withColumn("received_on", utc_day("received_at")), "received_on")
     counts = (
         matcher.bank.scores(requests, ["received_on"])
         .groupBy("received_on", "role_name")
         .agg(F.count("*").alias("n_requests"), F.count_if(F.col("prediction") == 1).alias("n_matched"))
     )
-    table = f"{output}/daily_counts"
-    files.make_folder(resumes.sparkSession, table)
+    files.make_folder(spark, table)
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda totals, _: write_table(totals, table))
-    return start(resumes.sparkSession, writer, output, every)
+    run_stream(spark, writer, output, every)
+    return read_daily_matches(spark, output)
 
 
 def read_daily_matches(spark: SparkSession, output: str) -> DataFrame:
+    """The current counts of ``count_daily_matches``."""
     return read_table(spark, f"{output}/daily_counts", DAILY_COUNTS)
 
 
-def track_candidates(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> StreamingQuery:
+def track_candidates(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
     """Keep each known candidate's newest request with its suitable roles."""
     table = _candidates(output)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(latest_requests(_answers(batch.where("candidate_id IS NOT NULL"), matcher)), batch_id)
 
-    return start(resumes.sparkSession, resumes.writeStream.foreachBatch(upsert), output, every)
+    run_stream(resumes.sparkSession, resumes.writeStream.foreachBatch(upsert), output, every)
+    return read_candidates(resumes.sparkSession, output)
 
 
 def read_candidates(spark: SparkSession, output: str) -> DataFrame:
+    """The current table of ``track_candidates``."""
     return _candidates(output).read(spark)
 
 

@@ -1,14 +1,15 @@
-"""Starting streams, and tables that a stream keeps current."""
+"""Running streams, and the tables that they keep current."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from rolesift.sources.tables import Version, new_version, versions
+from rolesift.sources.tables import Version, live_versions, new_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_DEFAULTS = {
@@ -21,20 +22,27 @@ STREAM_DEFAULTS = {
 FOLD_EVERY = 16
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress in ``<output>/progress``.
-
-    With ``every``, such as ``"1 minute"``, it runs until stopped. Without, it stops when it has caught up.
-    ``STREAM_DEFAULTS`` apply to this stream alone, and only where the session has made no choice of its own.
-    """
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
+    """Run a stream to its end, keeping its progress in ``<output>/progress``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    for name, value in defaults.items():
-        spark.conf.set(name, value)
+    with _stream_defaults(spark):
+        stream = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+        try:
+            stream.awaitTermination()
+        finally:
+            stream.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STREAM_DEFAULTS`` for a while, where the session has made no choice of its own."""
+    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STREAM_DEFAULTS[name])
     try:
-        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+        yield
     finally:
-        for name in defaults:
+        for name in unset:
             spark.conf.unset(name)
 
 
@@ -45,7 +53,7 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 @dataclass(frozen=True)
 class RunningTable:
-    """A keyed table into which batches are merged, at a cost that follows the batch rather than the table.
+    """A keyed table into which batches are merged without rewriting it each time.
 
     A batch is stored as a version of changes under its batch number, so a replayed batch is recognised.
     Readers ``combine`` the last whole version with the changes since; every ``fold_every`` batches that
@@ -58,8 +66,9 @@ class RunningTable:
     fold_every: int = FOLD_EVERY
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one batch, unless it has been added before."""
         spark = changes.sparkSession
-        live = self._live_versions(spark)
+        live = live_versions(spark, self.path)
         if live and live[0].number >= batch_id:
             return
         fold = len(live) >= self.fold_every
@@ -68,15 +77,8 @@ class RunningTable:
             rows.write.parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.combine(self._stacked(spark, self._live_versions(spark)))
-
-    def _live_versions(self, spark: SparkSession) -> list[Version]:
-        live = []
-        for version in versions(spark, self.path):
-            live.append(version)
-            if version.whole:
-                break
-        return live
+        """One row per key, as of the last finished batch."""
+        return self.combine(self._stacked(spark, live_versions(spark, self.path)))
 
     def _stacked(self, spark: SparkSession, live: list[Version]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*(version.folder for version in live))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -26,8 +27,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Shanghai")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
     )
+    # Started elsewhere, the Python workers cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -36,7 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given(request) -> Statements:
     """The shared test tables."""
-    return Statements(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01")))
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))
+    return Statements(os.path.abspath(folder))
 
 
 @pytest.fixture(scope="session")

@@ -6,10 +6,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rolesift.functions.newton import fit_logistic
+from rolesift.kernels.newton import fit_logistic
 from rolesift.operators import logistic
-from rolesift.operators.examples import draw_examples
 from rolesift.operators.logistic import count_patterns, fit_each, fit_one
+from rolesift.operators.sampling import draw_examples
 from rolesift.settings import Training
 from tests import brute_force
 from tests.support import tuples
@@ -48,7 +48,7 @@ def test_fitting_on_pattern_counts_equals_mllib_on_all_rows(spark):
     expected = plain.fit(rows.withColumn("features", array_to_vector("features")))
     fit = fit_one(count_patterns(rows))
     assert [*fit.coefficients, fit.intercept] == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-4)
-    assert fit.objective_history[-1] == pytest.approx(expected.summary.objectiveHistory[-1])
+    assert fit.summary.objectiveHistory[-1] == pytest.approx(expected.summary.objectiveHistory[-1])
     assert fit_one(count_patterns(rows.where("flag = 1"))) is None
 
 

@@ -11,9 +11,9 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, HashingTF, SQLTransformer
 from pyspark.sql import functions as F
 
-from rolesift.jobs import ingest, keywords, scoring, training
+from rolesift.jobs import ingest, keywords, lexicons, role_banks, scoring, title_classifiers
 from rolesift.settings import Limits, Training
-from rolesift.sources.crawler import restore_deliveries
+from rolesift.sources.deliveries import restore_deliveries
 from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.flat_files import write_csv
 from rolesift.sources.models import load_bank, save_mllib_bank
@@ -48,7 +48,7 @@ def test_loading_exports_again_adds_no_rows_and_keeps_the_reasons(spark, awkward
 def test_bad_dictionary_lines_are_kept_with_the_reason(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "terms.dict").write_bytes("\ufeff产品经理 \t 20\r\n\n产品\n经理 0\n产品经理 3".encode())
-    loaded = ingest.load_dictionaries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    loaded = lexicons.load_dictionaries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert tuples(loaded.accepted) == [("产品经理", 20, 2)]
     assert tuples(loaded.quarantine["line_text", "reason"]) == [("产品", "not two fields"), ("经理 0", "bad count")]
 
@@ -83,7 +83,7 @@ def test_keywords_can_be_built_from_csv(spark, awkward, tmp_path):
 
 def test_a_title_model_is_saved_with_its_keywords_and_reports(spark, awkward, tmp_path):
     arguments = spark, awkward.path("postings"), awkward.path("base_lexicon"), str(tmp_path)
-    trained = training.train_title(*arguments, place=1)
+    trained = title_classifiers.train_title(*arguments, place=1)
     (model,) = load_bank(spark, f"{tmp_path}/model").models
     report = json.loads(next(tmp_path.glob("report/*/report.json")).read_text())
     tested = trained.predictions.where("split_name = 'test'").collect()
@@ -93,29 +93,29 @@ def test_a_title_model_is_saved_with_its_keywords_and_reports(spark, awkward, tm
     assert report["objective_history"][-1] < report["objective_history"][0]
     assert tuples(trained.errors) == [("前端", True, sum(row.prediction != row.flag for row in tested), len(tested))]
     with pytest.raises(FileExistsError):
-        training.train_title(*arguments)
+        title_classifiers.train_title(*arguments)
 
 
 def test_no_model_is_saved_if_the_train_rows_lack_a_flag(spark, awkward, tmp_path):
     inputs, starved = (spark, awkward.path("postings"), awkward.path("base_lexicon")), Training(train_share=1e-9)
-    for job in (training.train_title, training.train_titles):
+    for job in (title_classifiers.train_title, title_classifiers.train_titles):
         trained = job(*inputs, str(tmp_path), training=starved)
         assert tuples(trained.predictions["probability", "prediction"].distinct()) == [(None, None)]
         assert tuples(trained.errors["is_fitted", "n_wrong"].distinct()) == [(False, None)]
     assert not (tmp_path / "model").exists()
     with pytest.raises(KeyError):
-        training.load_classifier(spark, str(tmp_path), "前端")
+        title_classifiers.load_classifier(spark, str(tmp_path), "前端")
 
 
 @pytest.fixture(scope="module")
 def classifiers(spark, awkward, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("classifiers"))
-    training.train_titles(spark, awkward.path("postings"), awkward.path("base_lexicon"), folder)
+    title_classifiers.train_titles(spark, awkward.path("postings"), awkward.path("base_lexicon"), folder)
     return folder
 
 
 def test_training_resumes_without_refitting(spark, awkward, tmp_path, monkeypatch, classifiers):
-    inputs, fit_each, fitted = (spark, awkward.path("postings"), awkward.path("base_lexicon")), training.fit_each, []
+    inputs, fit_each, fitted = (spark, awkward.path("postings"), awkward.path("base_lexicon")), title_classifiers.fit_each, []
 
     def fit_and_stop_once(patterns, *arguments):
         if fitted and "stop" not in fitted:
@@ -124,19 +124,19 @@ def test_training_resumes_without_refitting(spark, awkward, tmp_path, monkeypatc
         fitted.extend({row.target for row in patterns.collect()})
         return fit_each(patterns, *arguments)
 
-    monkeypatch.setattr(training, "fit_each", fit_and_stop_once)
+    monkeypatch.setattr(title_classifiers, "fit_each", fit_and_stop_once)
     with pytest.raises(InterruptedError):
-        training.train_titles(*inputs, str(tmp_path), targets_per_wave=1)
-    resumed, unbroken = (training.train_titles(*inputs, folder).predictions for folder in (str(tmp_path), classifiers))
+        title_classifiers.train_titles(*inputs, str(tmp_path), targets_per_wave=1)
+    resumed, unbroken = (title_classifiers.train_titles(*inputs, folder).predictions for folder in (str(tmp_path), classifiers))
 
     assert sorted(fitted) == sorted(["stop", *(row["title"] for row in awkward.rows("frequent_titles"))])
     assert_same(resumed, unbroken.toArrow())
     with pytest.raises(ValueError, match="other inputs or settings"):
-        training.train_titles(*inputs, str(tmp_path), limits=Limits(keywords=5))
+        title_classifiers.train_titles(*inputs, str(tmp_path), limits=Limits(keywords=5))
 
 
 def test_resumes_are_matched_with_the_strongest_title_classifiers(spark, awkward, tmp_path, classifiers):
-    models = [training.load_classifier(spark, classifiers, row["title"]) for row in awkward.rows("frequent_titles")]
+    models = [title_classifiers.load_classifier(spark, classifiers, row["title"]) for row in awkward.rows("frequent_titles")]
     expected = {}
     for request, tokens in awkward.mapping("segment_resumes", "request_id", "tokens").items():
         margins = {
@@ -153,12 +153,12 @@ def test_resumes_are_matched_with_the_strongest_title_classifiers(spark, awkward
 
 
 def test_a_bank_learns_nothing_from_its_test_rows(spark, awkward, tmp_path):
-    trained = training.train_bank(spark, awkward.path("role_samples"), f"{tmp_path}/all", ["testing", "backend"])
+    trained = role_banks.train_bank(spark, awkward.path("role_samples"), f"{tmp_path}/all", ["testing", "backend"])
     train_rows = spark.read.parquet(awkward.path("role_samples")).join(
         trained.predictions.where("split_name = 'train'"), "sample_id", "left_semi"
     )
     train_rows.write.parquet(f"{tmp_path}/samples")
-    training.train_bank(spark, f"{tmp_path}/samples", f"{tmp_path}/train", ["testing", "backend"])
+    role_banks.train_bank(spark, f"{tmp_path}/samples", f"{tmp_path}/train", ["testing", "backend"])
     banks = [load_bank(spark, f"{tmp_path}/{name}/model") for name in ("all", "train")]
     assert banks[0].names == ["testing", "backend"]
     for model, again in zip(banks[0].models, banks[1].models):
@@ -217,7 +217,7 @@ def test_an_imported_mllib_classifier_gives_its_own_probabilities(spark, awkward
         encoder.transform(spark.createDataFrame(awkward.table("segment_resumes")).toDF("id", "token"))
     )
 
-    scoring.import_classifier(spark, f"{tmp_path}/mllib", "product", slots, f"{tmp_path}/model")
+    role_banks.import_classifier(spark, f"{tmp_path}/mllib", "product", slots, f"{tmp_path}/model")
     verdicts = scoring.screen(
         spark, awkward.path("resumes"), awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out"
     )

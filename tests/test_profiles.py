@@ -4,9 +4,9 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizer, StringIndexer
 from pyspark.sql import functions as F
 
-from rolesift.functions.text import only_words, spaced_tokens
-from rolesift.operators.examples import encode
-from rolesift.operators.postings import clean, title_texts
+from rolesift.functions.text import spaced_words
+from rolesift.operators.encoding import encode_postings
+from rolesift.operators.postings import clean, number_titles, title_texts
 from rolesift.operators.profiles import TitleProfiles, publish_views
 from rolesift.settings import Limits
 from tests.support import final_plan, tuples
@@ -31,7 +31,7 @@ def postings(spark):
 
 @pytest.fixture(scope="module")
 def words(postings):
-    return clean(postings).select("posting_id", "title", only_words(spaced_tokens("description")).alias("words"))
+    return clean(postings).select("posting_id", "title", spaced_words("description").alias("words"))
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +40,13 @@ def profiles(words):
 
 
 def test_ties_go_to_the_lower_term_and_zero_weights_take_part(profiles):
-    assert tuples(profiles.numbered_lists) == [
+    assert tuples(profiles.numbered_lists()) == [
         ("backend", 0, ["java", "api", "sql"]),
         ("dba", 2, ["backup", "sql", "team"]),
         ("frontend", 1, ["js", "css", "api"]),
     ]
     assert profiles.keywords_of("dba") == ["backup", "sql", "team"]
-    assert tuples(profiles.lists_of(profiles.frequent)) == [("backend", ["java", "api", "sql"])]
+    assert tuples(profiles.lists.where("is_frequent")["title", "keywords"]) == [("backend", ["java", "api", "sql"])]
 
 
 def test_the_spread_limit_applies_before_the_size_limit(words):
@@ -69,11 +69,11 @@ def test_weights_and_class_numbers_equal_those_of_mllib(words, profiles):
     }
     assert {(row.title, row.term): row.score for row in profiles.weights.collect()} == pytest.approx(expected)
     labels = StringIndexer(inputCol="title", outputCol="id").fit(words).labels
-    assert [row.title for row in profiles.index.orderBy("class_id").collect()] == labels
+    assert [row.title for row in number_titles(profiles.titles).orderBy("class_id").collect()] == labels
 
 
 def test_features_are_padded_and_titles_without_keywords_drop_out(words, profiles):
-    features = dict(encode(words, profiles.lists, 4)["posting_id", "features"].collect())
+    features = dict(encode_postings(words, profiles.lists, 4)["posting_id", "features"].collect())
     assert features == {
         0: [1, 0, 1, 0], 1: [1, 1, 0, 0], 2: [0, 1, 1, 0], 3: [1, 1, 1, 0], 4: [1, 0, 0, 0], 5: [1, 1, 1, 0]
     }

@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rolesift.functions import word_lattice
-from rolesift.functions.text import BLOCKED_CHARACTERS, format_keyword_list, only_words, parse_keyword_list
+from rolesift.functions.text import BLOCKED_CHARACTERS, format_keyword_list, is_word, parse_keyword_list
+from rolesift.kernels import word_lattice
 from rolesift.operators.lexicon import merge_words
 from rolesift.operators.lexicon_mining import discover_words, refit_counts
 from rolesift.operators.segmentation import Segmenter
@@ -77,7 +77,7 @@ def test_both_forms_of_the_word_filter_agree(spark):
     )
     segmenter = Segmenter(lexicon_table(spark, LEXICON))
     rows = segmenter.words(segmenter.tokens(texts, "text"), "text")
-    rows = rows.withColumn("filtered", only_words("tokens")).collect()
+    rows = rows.withColumn("filtered", F.filter("tokens", is_word)).collect()
     assert len(set(BLOCKED_CHARACTERS)) == 52
     assert [word for row in rows for word in row.words] == [word for row in rows for word in row.filtered] == kept
 

@@ -38,9 +38,10 @@ def test_small_details_are_broadcast(spark, skewed):
 
 
 def test_numbering_runs_across_partitions(skewed, unmerged):
-    numbered = number_rows(skewed, ["key", F.desc("id")], "place")
+    numbered, count = number_rows(skewed, ["key", F.desc("id")], "place")
     expected = sorted(skewed.collect(), key=lambda row: (row.key, -row.id))
     assert {row.id: row.place for row in numbered.collect()} == {row.id: place for place, row in enumerate(expected)}
+    assert count == len(expected)
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rolesift.operators.bank import MAX_MODELS, Bank, RoleModel
 from rolesift.sources import crawler
 from rolesift.sources.data_folder import SCHEMAS
+from rolesift.sources.deliveries import audit, restore_deliveries, restored_file_id
 from rolesift.sources.flat_files import write_csv
 from rolesift.sources.models import load_bank, save_bank
 from rolesift.sources.tables import new_version, read_table, write_table
@@ -57,15 +58,15 @@ def test_exports_are_read_and_audited_as_they_were_written(spark, tmp_path, kind
     outcomes = Counter((file_id, status) for file_id, status, _ in written)
 
     folder = tmp_path / "drop folder"
-    crawler.restore_deliveries(deliveries, str(folder), kind)
-    read = crawler.read_records(spark, str(folder), kind).select(crawler.restored_file_id(), "status", *crawler.FIELDS)
+    restore_deliveries(deliveries, str(folder), kind)
+    read = crawler.read_records(spark, str(folder), kind).select(restored_file_id(), "status", *crawler.FIELDS)
     read = read.collect()
     assert (folder / f"7.{kind}").read_bytes() == exports[7][0].encode()
     assert Counter(row[:2] for row in read) == outcomes
     assert sorted(row[2:] for row in read if row.status == "accepted") == sorted(
         tuple(record) for _, status, record in written if status == "accepted"
     )
-    for row in crawler.audit(deliveries).collect():
+    for row in audit(deliveries).collect():
         assert row[3:6] == tuple(outcomes[row.file_id, status] for status in ("malformed", "incomplete", "accepted"))
 
 

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rolesift.jobs import scoring, watch
+from rolesift.jobs import role_banks, watch
 from rolesift.sources import crawler
+from rolesift.sources.deliveries import restore_deliveries, restored_file_id
 from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.tables import read_table
 from rolesift.streaming.postings import read_quarantine
@@ -45,7 +46,7 @@ def forget_last_commit(output: Path) -> None:
     ],
 )
 def test_resume_streams_resume(spark, awkward, tmp_path, result, kind, query):
-    scoring.deploy_models(spark, awkward.path("role_models"), f"{tmp_path}/model", kind)
+    role_banks.deploy_models(spark, awkward.path("role_models"), f"{tmp_path}/model", kind)
     restore_dictionaries(spark.read.parquet(awkward.path("domain_dict_lines")), f"{tmp_path}/dictionaries")
     paths = f"{tmp_path}/in", awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out"
     dictionaries = f"{tmp_path}/dictionaries" if kind == "bank" else None
@@ -66,10 +67,10 @@ def test_word_counts_resume(spark, awkward, tmp_path):
 def test_exports_are_loaded_once_across_restarts(spark, awkward, tmp_path):
     archive = spark.read.parquet(awkward.path("posting_files"))
     for arrived in ("false", "file_id < 1", "file_id >= 1"):
-        crawler.restore_deliveries(archive.where(arrived), f"{tmp_path}/in", "csv")
+        restore_deliveries(archive.where(arrived), f"{tmp_path}/in", "csv")
         forget_last_commit(tmp_path / "out")
         loaded = watch.watch_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
-        table = loaded.select(crawler.restored_file_id(), *crawler.FIELDS).toArrow()
+        table = loaded.select(restored_file_id(), *crawler.FIELDS).toArrow()
     assert_same(table, awkward.table("stream_ingest_posting_files"))
     rejected = [
         row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"

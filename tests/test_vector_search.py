@@ -4,11 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rolesift.functions import vector_blocks
-from rolesift.operators import vector_search
+from rolesift.kernels import vector_blocks
+from rolesift.operators import tiles
+from rolesift.operators.approximate_search import LeaderTree, approximate_matches
 from rolesift.operators.components import connected_components
-from rolesift.operators.vector_search import approximate_matches, best_matches, spanning_links
+from rolesift.operators.vector_search import best_matches, spanning_links
 from tests import brute_force
 
 
@@ -17,6 +19,11 @@ def vectors(spark, matrix: np.ndarray):
     return spark.createDataFrame(rows, "id bigint, term_ids array<int>, values array<int>")
 
 
+def in_arbitrary_cells(spark, matrix: np.ndarray):
+    """Half of the vectors share a cell, which is larger than a tile."""
+    return vectors(spark, matrix).withColumn("cell", F.expr("if(id % 2 = 0, 0, id % 14)"))
+
+
 def topical(seed: int, size: int) -> np.ndarray:
     """Word counts drawn from 12 made-up topics."""
     topics = np.random.default_rng(0).dirichlet([0.1] * 60, 12)
@@ -27,7 +34,7 @@ def topical(seed: int, size: int) -> np.ndarray:
 @pytest.fixture(params=["shared", "tiled"])
 def small_blocks(request, monkeypatch):
     monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(vector_search, "TILE_ROWS", 25)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 25)
     if request.param == "tiled":
         request.getfixturevalue("no_broadcasts")
 
@@ -41,13 +48,13 @@ def test_best_matches_are_exact_with_ties_to_the_lower_id(spark, small_blocks):
         for ranking, item in enumerate(np.argsort(-products, kind="stable")[:8], 1)
         if products[item] > 0
     }
-    assert sorted(best_matches(vectors(spark, probes), vectors(spark, items), 8).collect()) == sorted(expected)
+    assert sorted(best_matches(vectors(spark, probes), in_arbitrary_cells(spark, items), 8).collect()) == sorted(expected)
 
 
 def test_spanning_links_connect_what_all_pairs_connect(spark, small_blocks):
     sets = (np.random.default_rng(2).random((150, 40)) < 0.1).astype(int)
     pairs = [(int(a), int(b)) for a, b in zip(*np.nonzero(sets @ sets[:60].T >= 3))]
-    roots = connected_components(spanning_links(vectors(spark, sets), vectors(spark, sets[:60]), 3))
+    roots = connected_components(spanning_links(vectors(spark, sets), in_arbitrary_cells(spark, sets[:60]), 3))
     assert sorted(roots.collect()) == sorted(
         pair for pair in brute_force.lowest_connected(pairs).items() if pair[0] != pair[1]
     )
@@ -70,7 +77,7 @@ def test_cluster_pruning_is_nearly_exact_when_a_third_of_the_items_are_copies(sp
     ]
     cosines = unit[0] @ unit[1].T
 
-    matches = approximate_matches(vectors(spark, probes), vectors(spark, items), 10, list(idf), 20, fan_out)
+    matches = approximate_matches(vectors(spark, probes), vectors(spark, items), 10, list(idf), LeaderTree(20, fan_out))
     found = matches.orderBy("id", "ranking").toPandas()
     assert list(found["product"]) == pytest.approx(cosines[found.id, found.match_id])
     assert list(found.match_id[found.id == 0]) == list(range(0, 30, 3))
