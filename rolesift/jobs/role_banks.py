@@ -19,7 +19,7 @@ from rolesift.runtime import checkpoint
 from rolesift.settings import BANK_LIMITS, MLLIB_BANK_TRAINING, Limits, Training
 from rolesift.sources.inputs import read_texts
 from rolesift.sources.models import ensure_vacant, load_bank, load_mllib_classifier, save_bank, save_mllib_bank
-from rolesift.sources.tables import read_table
+from rolesift.sources.tables import read_table, scratch_table
 
 
 def train_bank(
@@ -69,8 +69,9 @@ def train_mllib_bank(
     models = fit_mllib_bank(rows.where("split_name = 'train'"), roles, limits, training)
     save_mllib_bank(spark, models, f"{output}/model", replace)
 
-    tokens = rows.withColumn(TOKEN_COLUMN, filled_tokens("tokens"))
-    matches = checkpoint(matched_roles(tokens, ["sample_id", "label", "split_name"], models))
+    keep = ["sample_id", "label", "split_name"]
+    tokens = scratch_table(rows.select(*keep, filled_tokens("tokens").alias(TOKEN_COLUMN)))
+    matches = checkpoint(matched_roles(tokens, keep, models))
     role = F.col("role_name")
     predictions = matches.withColumn("role_name", F.explode(constant(roles, "string"))).select(
         "role_name",

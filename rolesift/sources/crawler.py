@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint
+from rolesift.sources.flat_files import RFC_4180
 
 # The export's headers in file order, and the names that they get. The first has no name in the file.
 HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "education", "工作描述": "description"}
@@ -15,7 +16,7 @@ FIELDS = list(HEADERS.values())
 EXPORT_SCHEMA = ", ".join(f"`{header}` string" for header in [*HEADERS, "raw_record"])
 
 NO_QUOTE = "\ufffe"  # A code point that Unicode reserves as never being a character.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+CSV_OPTIONS = {**RFC_4180, "header": True, "multiLine": True, "lineSep": "\n"}
 TSV_OPTIONS = {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE}
 KEEP_MALFORMED = {"columnNameOfCorruptRecord": "raw_record"}
 
@@ -56,6 +57,7 @@ def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     """Spark knows one line end per file, and files mix two. So LF ends a record, and the CR of a CRLF goes afterwards.
 
     Such a CR trails a last field that needed no quotes, stands inside a value, or is all there is of an empty line.
+    A description that was quoted only because it ends in a lone CR looks like the first case, and loses that CR.
     """
     records = reader.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS, **KEEP_MALFORMED, pathGlobFilter="*.csv").csv(folder)
     return (

@@ -20,7 +20,7 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
-    matching = _hadoop_class(spark, "GlobFilter")(pattern)
+    matching = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return [entry.getPath().getName() for entry in storage.listStatus(location, matching)]
 
 
@@ -61,13 +61,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
     if not storage.exists(location):
         raise FileNotFoundError(path)
     with closing(storage.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return json.loads(_java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = _hadoop_class(spark, "Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _hadoop_class(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)

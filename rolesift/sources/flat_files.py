@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 with nothing trimmed.
-QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled and nothing is trimmed. Left unset, the second option is NUL, which then vanishes from values.
+RFC_4180 = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Spark reads a bare empty field as its null text and then turns that text into null. By default the text
 # is empty, which would turn "" into null as well.
 UNUSED_NULL_TEXT = "\uffff\ufffe"
-READING = {**QUOTING, "multiLine": True, "nullValue": UNUSED_NULL_TEXT}
+READING = {**RFC_4180, "multiLine": True, "nullValue": UNUSED_NULL_TEXT}
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool) -> DataFrame:
     """Write rows as UTF-8 CSV from which every value comes back unchanged, and return them as read back."""
-    rows.write.options(**QUOTING, lineSep="\n", header=header, timestampFormat=TIMESTAMP_FORMAT).csv(folder)
+    rows.write.options(**RFC_4180, lineSep="\n", header=header, timestampFormat=TIMESTAMP_FORMAT).csv(folder)
     return read_csv(rows.sparkSession, folder, rows.schema, header)
 
 

@@ -9,6 +9,7 @@ from rolesift.operators.lexicon import merge_words
 from rolesift.operators.matching import Matcher, as_requests
 from rolesift.operators.recrawls import live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
+from rolesift.runtime import concurrently
 from rolesift.settings import RequestColumns
 from rolesift.sources import crawler
 from rolesift.sources.dictionaries import read_dictionaries
@@ -77,4 +78,5 @@ def load_segmenter(spark: SparkSession, lexicon: str, dictionaries: str | None =
 
 def load_matcher(spark: SparkSession, lexicon: str, model: str, dictionaries: str | None = None) -> Matcher:
     """The bank in a model folder, fed by ``load_segmenter``."""
-    return Matcher(load_segmenter(spark, lexicon, dictionaries), load_bank(spark, model))
+    parts = concurrently(spark, lambda: load_segmenter(spark, lexicon, dictionaries), lambda: load_bank(spark, model))
+    return Matcher(*parts)

@@ -1,11 +1,12 @@
 """Model folders: a manifest of roles in bank order, and one subfolder per role.
 
 A model is stored together with its ordered keywords, so that scoring cannot drift from training.
+Subfolders are numbered, because a role's name may hold any character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -24,15 +25,16 @@ MODEL = "model.json"
 def ensure_vacant(spark: SparkSession, path: str, replace: bool) -> None:
     """Fail if ``path`` holds saved models and the caller has not asked to replace them."""
     if not replace and latest_version(spark, path):
-        raise FileExistsError(f"{path} already holds a saved model; pass replace=True to supersede it.")
+        raise FileExistsError(f"{path} already holds a saved model; ask to replace it, or choose another folder.")
 
 
 def save_bank(spark: SparkSession, bank: Bank, path: str, replace: bool = False) -> None:
     """Store a bank, or a single model as a bank of one. Readers see the old bank until the new one is complete."""
-    ensure_vacant(spark, path, replace)
-    with new_version(spark, path) as root:
-        for model, folder in zip(bank.models, _write_manifest(spark, root, bank.names)):
-            files.write_json(spark, f"{folder}/{MODEL}", vars(model))
+
+    def save(model: RoleModel, folder: str) -> None:
+        files.write_json(spark, f"{folder}/{MODEL}", vars(model))
+
+    _save_roles(spark, path, {model.name: partial(save, model) for model in bank.models}, replace)
 
 
 def load_bank(spark: SparkSession, path: str) -> Bank:
@@ -42,15 +44,12 @@ def load_bank(spark: SparkSession, path: str) -> Bank:
 
 
 def save_mllib_bank(spark: SparkSession, models: Mapping[str, PipelineModel], path: str, replace: bool = False) -> None:
-    """Store one MLlib pipeline per role, in the order of ``models``."""
-    ensure_vacant(spark, path, replace)
-    with new_version(spark, path) as root:
-        folders = _write_manifest(spark, root, list(models))
-        concurrently(spark, *(partial(model.save, folder) for model, folder in zip(models.values(), folders)))
+    """Store one MLlib model per role, in the order of ``models``."""
+    _save_roles(spark, path, {role: model.save for role, model in models.items()}, replace)
 
 
 def load_mllib_bank(spark: SparkSession, path: str, roles: Sequence[str] | None = None) -> dict[str, PipelineModel]:
-    """Load one MLlib pipeline per role, in order.
+    """Load one MLlib model per role, in order. It fails if one is missing.
 
     Without a manifest, name the ``roles``. Each is then looked for in a subfolder of its name, which may
     stand in single quotes.
@@ -68,10 +67,13 @@ def load_mllib_classifier(path: str, name: str, keywords: Sequence[str]) -> Role
     return RoleModel(name, list(keywords), model.coefficients.toArray().tolist(), model.intercept)
 
 
-def _write_manifest(spark: SparkSession, root: str, roles: Sequence[str]) -> list[str]:
-    entries = [{"role": role, "folder": f"role-{place:03d}"} for place, role in enumerate(roles)]
-    files.write_json(spark, f"{root}/{MANIFEST}", entries)
-    return [f"{root}/{entry['folder']}" for entry in entries]
+def _save_roles(spark: SparkSession, path: str, savers: Mapping[str, Callable[[str], None]], replace: bool) -> None:
+    """Write a manifest, and call each role's saver with the folder that is listed for it."""
+    ensure_vacant(spark, path, replace)
+    entries = [{"role": role, "folder": f"role-{place:03d}"} for place, role in enumerate(savers)]
+    with new_version(spark, path) as root:
+        files.write_json(spark, f"{root}/{MANIFEST}", entries)
+        concurrently(spark, *(partial(savers[entry["role"]], f"{root}/{entry['folder']}") for entry in entries))
 
 
 def _role_folders(spark: SparkSession, path: str, roles: Sequence[str] | None = None) -> dict[str, str]:

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        # The tests repeat the same few plans, which then need compiling only once.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that a date taken in the session's zone shows up as wrong.
         .config("spark.sql.session.timeZone", "Asia/Shanghai")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -45,7 +47,7 @@ def given(request) -> Statements:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> Statements:
-    """Small tables with every odd row that we could think of."""
+    """Small made-up tables that are full of odd rows."""
     return Statements(made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables()))
 
 

@@ -29,8 +29,8 @@ LETTERS = [chr(0x4E00 + step) for step in range(70)]
 WORDS = list(dict.fromkeys("".join(random.Random(n).choices(LETTERS, k=2 + n % 2)) for n in range(110)))
 FIELDS = {"backend": WORDS[:24], "frontend": WORDS[18:42], "testing": WORDS[50:74], "product": WORDS[74:98]}
 COMMON = WORDS[98:]
-NOISE = ["，", "。", " ", "\t", "\n", "\r\n", "\r", "'", '"', "\\xa0", "\xa0", "？", "🚀", "𠯄", "Ｘ", "e\u0301", "=", "~"]
-NOISE += ["SQL", "sql", "C++", "3D", "\\", "\u2028", "\ufeff"]
+NOISE = ["，", "。", " ", "\t", "\n", "\r\n", "\r", "'", '"', "\\xa0", "\xa0", "？", "🚀", "𠯄", "Ｘ", "e\u0301"]
+NOISE += ["=", "~", "SQL", "sql", "C++", "3D", "\\", "\u2028", "\ufeff"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -142,9 +142,8 @@ def _resumes(chance: random.Random) -> list[tuple]:
 def _samples(chance: random.Random) -> list[tuple]:
     fields = chance.choices(list(FIELDS), k=900)
     rows = [(field if chance.random() < 0.97 else "selling", _tokens(chance, field, 20)) for field in fields]
-    rows += [
-        (None, WORDS[:5]), ("backend", None), ("backend", []), ("testing", [None, "", WORDS[50]]), ("lonely", [""])
-    ]
+    rows += [(None, WORDS[:5]), ("backend", None), ("backend", [])]
+    rows += [("testing", [None, "", WORDS[50]]), ("lonely", [""])]
     return [(sample_id, *row) for sample_id, row in enumerate(rows, -20)]
 
 
@@ -182,10 +181,8 @@ def role_models() -> list[tuple]:
 
 
 def _documents(chance: random.Random) -> list[tuple]:
-    words = ["the", "The", "l'été", "x2", "²", "straße", "a-b", "𠯄"] + [
-        f"w{chr(97 + n % 26) * (1 + n // 26)}" for n in range(50)
-    ]
+    words = ["the", "The", "l'été", "x2", "2x", "ab3cd", "²", "straße", "a-b", "𠯄"]
+    words += [f"w{chr(97 + n % 26) * (1 + n // 26)}" for n in range(50)]
     rows = [(" ".join(chance.choices(words, k=12)), chance.choice("ab"), chance.choice("pqrstuvw")) for _ in range(120)]
-    return [
-        (doc_id, *row) for doc_id, row in enumerate([*rows, (None, "a", "p"), ("the", "", "p"), ("x 42", "c", "p")])
-    ]
+    rows += [(None, "a", "p"), ("the", "", "p"), ("x 42", "c", "p")]
+    return [(doc_id, *row) for doc_id, row in enumerate(rows)]

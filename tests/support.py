@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,10 +57,17 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in rows.collect()), key=repr)
 
 
+def planned(rows: DataFrame) -> str:
+    """The physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(rows).split("== Initial Plan ==")[0]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

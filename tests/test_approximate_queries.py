@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
@@ -72,12 +70,9 @@ def test_joining_unlisted_words_keeps_the_text_and_leaves_fewer_stray_letters(sp
     result = dict(words.segment_unlisted_words(spark, tables.folder).collect())
 
     def stray_letters(token_lists) -> int:
-        uses = Counter(token for tokens in token_lists for token in tokens)
-        return sum(
-            n for token, n in uses.items() if len(token) == 1 and "\u4e00" <= token <= "\u9fff" and token not in listed
-        )
+        letters = [token for tokens in token_lists for token in tokens if len(token) == 1 and token not in listed]
+        return sum("\u4e00" <= letter <= "\u9fff" for letter in letters)
 
-    assert {key: "".join(tokens) for key, tokens in result.items()} == tables.mapping(
-        "clean_postings", "posting_id", "description"
-    )
+    descriptions = tables.mapping("clean_postings", "posting_id", "description")
+    assert {key: "".join(tokens) for key, tokens in result.items()} == descriptions
     assert stray_letters(result.values()) <= stray_letters(row["tokens"] for row in tables.rows("segment_postings")) / 2

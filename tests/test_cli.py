@@ -11,9 +11,7 @@ from tests.support import assert_same, tuples
 
 
 def run(command: str, **options) -> None:
-    cli.main(
-        [command, *(word for name, value in options.items() for word in ("--" + name.replace("_", "-"), str(value)))]
-    )
+    cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -26,14 +24,13 @@ def test_every_command_explains_itself(command, capsys):
 def test_from_a_crawler_export_to_verdicts(spark, tmp_path):
     # A made-up export, dictionary and pair of résumés.
     adverts = ["产品经理,3y,[产品需求分析", "后端开发,1y,[Java数据库开发"] * 120
-    (tmp_path / "postings.csv").write_text(
-        "\n".join([CSV_HEADER, *(f"{n},{advert}" for n, advert in enumerate(adverts))])
-    )
+    records = [f"{label},{advert}" for label, advert in enumerate(adverts)]
+    (tmp_path / "postings.csv").write_text("\n".join([CSV_HEADER, *records]))
     (tmp_path / "terms.dict").write_text("数据库 \t 9\n")
     words = [(word, 9) for word in ("产品", "需求", "分析", "开发")]
     spark.createDataFrame(words, "word string, freq bigint").write.parquet(f"{tmp_path}/base")
-    resumes = spark.createDataFrame([(1, "我做产品需求分析"), (2, "我做Java数据库开发")], "request_id bigint, resume_text string")
-    resumes.write.parquet(f"{tmp_path}/resumes")
+    resumes = [(1, "我做产品需求分析"), (2, "我做Java数据库开发")]
+    spark.createDataFrame(resumes, "request_id bigint, resume_text string").write.parquet(f"{tmp_path}/resumes")
     lexicon, trained = tmp_path / "lexicon", tmp_path / "trained"
 
     run("extend-lexicon", lexicon=tmp_path / "base", dictionaries=tmp_path / "terms.dict", output=lexicon)

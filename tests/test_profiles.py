@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer, StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from rolesift.functions.text import spaced_words
+from rolesift.functions.vectors import from_mllib_vector, to_mllib_vector
 from rolesift.operators.encoding import encode_postings
 from rolesift.operators.postings import clean, number_titles, title_texts
 from rolesift.operators.profiles import TitleProfiles, publish_views
+from rolesift.operators.tally import tally_terms_and_holders
 from rolesift.settings import Limits
 from tests.support import final_plan, tuples
 
@@ -72,10 +75,30 @@ def test_weights_and_class_numbers_equal_those_of_mllib(words, profiles):
     assert [row.title for row in number_titles(profiles.titles).orderBy("class_id").collect()] == labels
 
 
+def test_a_tally_counts_words_their_holders_and_the_rows_themselves(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), (["b"],), ([],)], "words array<string>")
+    assert set(tuples(tally_terms_and_holders(rows, by=[]))) == {("a", 1, 1), ("b", 3, 2), ("", 2, 2), (None, 1, 0)}
+
+
+def test_mllib_vectors_are_decoded_to_words_with_their_zero_weights(spark, profiles):
+    vectors = spark.createDataFrame([(Vectors.sparse(7, {0: 0.0, 3: 2.5}),), (Vectors.dense(0, 4),)], ["vector"])
+    term_ids, values = from_mllib_vector("vector")
+    rows = vectors.select(profiles.vocabulary.decode(term_ids, values), to_mllib_vector(7, term_ids, values)).collect()
+    assert [tuple(row) for row in rows] == [
+        ({"team": 0.0, "java": 2.5}, Vectors.sparse(7, {0: 0.0, 3: 2.5})),
+        ({"team": 0.0, "sql": 4.0}, Vectors.sparse(7, {0: 0.0, 1: 4.0})),
+    ]
+
+
 def test_features_are_padded_and_titles_without_keywords_drop_out(words, profiles):
     features = dict(encode_postings(words, profiles.lists, 4)["posting_id", "features"].collect())
     assert features == {
-        0: [1, 0, 1, 0], 1: [1, 1, 0, 0], 2: [0, 1, 1, 0], 3: [1, 1, 1, 0], 4: [1, 0, 0, 0], 5: [1, 1, 1, 0]
+        0: [1, 0, 1, 0],
+        1: [1, 1, 0, 0],
+        2: [0, 1, 1, 0],
+        3: [1, 1, 1, 0],
+        4: [1, 0, 0, 0],
+        5: [1, 1, 1, 0],
     }
 
 

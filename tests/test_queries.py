@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rolesift.plans import sql
 from rolesift.plans.catalog import QUERIES
 from tests import made_up
-from tests.support import Statements, assert_same
+from tests.support import Statements, assert_same, planned
 
 STATED = [name for name in QUERIES if sql.is_stated(name)]
 SIZE_DEPENDENT = [
+    "ingest_posting_tsv",
     "segment_postings",
+    "suggest_domain_terms",
+    "half_year_keyword_drift",
     "match_resumes_to_roles",
     "own_keyword_features",
     "upsert_recrawled_postings",
@@ -33,8 +38,10 @@ def test_on_the_given_tables(spark, given, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward, name):
+    result = QUERIES[name](spark, awkward.folder)
     assert len(awkward.table(name)) > 0
-    assert_same(QUERIES[name](spark, awkward.folder), awkward.table(name))
+    assert_same(result, awkward.table(name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", planned(result))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

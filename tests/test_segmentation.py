@@ -22,9 +22,8 @@ ALPHABET = "甲乙𠯄a1+\n"
 
 
 def cut(texts: list[str], lexicon: dict[str, int]) -> list[list[str]]:
-    trie = word_lattice.build_trie(
-        pa.array(lexicon, pa.string()), np.array(list(lexicon.values())), sum(lexicon.values())
-    )
+    freqs = np.array(list(lexicon.values()))
+    trie = word_lattice.build_trie(pa.array(lexicon, pa.string()), freqs, freqs.sum())
     return word_lattice.best_cuts(pa.array(["skipped", *texts], pa.string())[1:], trie).to_pylist()
 
 
@@ -72,9 +71,8 @@ def test_long_texts_and_long_chains_of_overlaps_are_cut_whole():
 
 def test_both_forms_of_the_word_filter_agree(spark):
     kept = ["Java", "对", "？", "=", "`", "~", "\t", "\n", "\xa0", "🚀"]
-    texts = spark.createDataFrame(
-        [(text,) for text in [*kept, *BLOCKED_CHARACTERS, "C++", "3D", " ", "", None]], "text string"
-    )
+    dropped = [*BLOCKED_CHARACTERS, "C++", "3D", " ", "", None]
+    texts = spark.createDataFrame([(text,) for text in kept + dropped], "text string")
     segmenter = Segmenter(lexicon_table(spark, LEXICON))
     rows = segmenter.words(segmenter.tokens(texts, "text"), "text")
     rows = rows.withColumn("filtered", F.filter("tokens", is_word)).collect()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rolesift.operators.skew import add_quantile_block, lookup, number_rows, running_totals
+from rolesift.operators.skew import add_quantile_block, drop_copies, lookup, number_rows, running_totals
 from rolesift.runtime import checkpoint_folder, collect_if_small, scratch_folder
 from tests.support import final_plan, tuples
 
@@ -37,6 +37,17 @@ def test_small_details_are_broadcast(spark, skewed):
     assert "hashpartitioning" not in final_plan(lookup(skewed, spark.range(9).toDF("key"), "key", "id"))
 
 
+def test_a_flood_of_copies_in_a_stream_is_thinned_out_before_the_shuffle(spark, skewed, tmp_path):
+    skewed.select("key").coalesce(1).write.parquet(f"{tmp_path}/in")
+    unique = drop_copies(spark.readStream.schema("key bigint").parquet(f"{tmp_path}/in"), "key")
+    writer = unique.writeStream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
+    stream = writer.start(f"{tmp_path}/out")
+    stream.awaitTermination()
+
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == tuples(skewed.select("key").distinct())
+    assert stream.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_numbering_runs_across_partitions(skewed, unmerged):
     numbered, count = number_rows(skewed, ["key", F.desc("id")], "place")
     expected = sorted(skewed.collect(), key=lambda row: (row.key, -row.id))

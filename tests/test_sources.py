@@ -21,25 +21,25 @@ from rolesift.sources.tables import new_version, read_table, write_table
 from tests.support import tuples
 
 MODEL = RoleModel("产品/'经理'", ["产品", None, "\n"], [0.1, 0.2, -1 / 3], -0.5)
+CONTROLS = ["\0", "\x1a", "\x85", "\u2028"]
 
 
 def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]]]:
     """A made-up export with broken records, and the records that it holds."""
-    pieces = ["a", "岗", " ", "#", "\\", "\\N", '"', ",", "🚀"] + (["\n", "\r\n", "\t"] if kind == "csv" else [])
-    records = [
-        [
-            "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 3, 4, 4])))
-            for _ in range(chance.choice([2, 4, 4, 5]))
-        ]
-        for _ in range(chance.randrange(6))
-    ]
+    pieces = ["a", "岗", " ", "#", "\\", "\\N", '"', ",", "🚀", *CONTROLS]
+    pieces += ["\n", "\r\n", "\ra", "\t"] if kind == "csv" else []
+
+    def field() -> str:
+        return "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 3, 4, 4])))
+
+    records = [[field() for _ in range(chance.choice([2, 4, 4, 5]))] for _ in range(chance.randrange(6))]
     text = chance.choice(["", "\ufeff"])
     for record in [["", "岗位名", "经验与学历", "工作描述"], *records]:
         line = io.StringIO()
         csv.writer(line, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
         text += line.getvalue()[:-2] if kind == "csv" else "\t".join(record)
         text += "".join(chance.choices(["\n", "\r\n"] + (["\r"] if kind == "tsv" else []), k=chance.choice([1, 1, 2])))
-    unified = [[field.replace("\r\n", "\n") for field in record] for record in records]
+    unified = [[value.replace("\r\n", "\n") for value in record] for record in records]
     return chance.choice([text, text.rstrip("\r\n")]), unified
 
 
@@ -47,9 +47,8 @@ def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]
 def test_exports_are_read_and_audited_as_they_were_written(spark, tmp_path, kind):
     chance = random.Random(5)
     exports = [random_export(chance, kind) for _ in range(300)]
-    deliveries = spark.createDataFrame(
-        [(n, f"x.{kind}", text) for n, (text, _) in enumerate(exports)], SCHEMAS["posting_files"]
-    )
+    archive = [(file_id, f"x.{kind}", text) for file_id, (text, _) in enumerate(exports)]
+    deliveries = spark.createDataFrame(archive, SCHEMAS["posting_files"])
     written = [
         (file_id, "malformed" if len(record) != 4 else "accepted" if all(record) else "incomplete", record)
         for file_id, (_, records) in enumerate(exports)
@@ -79,13 +78,17 @@ def test_a_malformed_record_is_recognised_whichever_columns_are_read(spark, tmp_
     assert [records.where(F.col("status") == status).count() for status in statuses] == [1, 2, 1]
 
 
+def test_a_final_lone_cr_is_kept_only_if_something_else_shows_that_it_was_quoted(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b',a,b,c\n1,a,b,"c,\r"\n2,a,b,"c\r"\n')
+    assert tuples(crawler.read_records(spark, str(tmp_path))["row_label", "description"]) == [("1", "c,\r"), ("2", "c")]
+
+
 @pytest.mark.parametrize("header", [True, False])
 def test_csv_keeps_every_value(spark, tmp_path, header):
     chance = random.Random(6)
-    pieces = ["a", " ", "\t", ",", '"', "'", "\\", "\\N", "\r", "\n", "#", "\ufeff", "\xa0", "🚀", "null"]
-    values = [None, ""] * 20 + ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(900)] + [
-        "长" * 50_000
-    ]
+    pieces = ["a", " ", "\t", ",", '"', "'", "\\", "\\N", "\r", "\n", "#", "\ufeff", "\xa0", "🚀", "null", *CONTROLS]
+    values = ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(900)]
+    values += [None, ""] * 20 + ["长" * 50_000]
     moment = datetime(2025, 6, 30, 23, 59, 59, 999_999, UTC)
     rows = [(key, value, moment, chance.choice(values)) for key, value in enumerate(values)]
     table = spark.createDataFrame(rows, "id bigint, first string, at timestamp, last string")

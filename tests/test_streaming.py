@@ -72,9 +72,8 @@ def test_exports_are_loaded_once_across_restarts(spark, awkward, tmp_path):
         loaded = watch.watch_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
         table = loaded.select(restored_file_id(), *crawler.FIELDS).toArrow()
     assert_same(table, awkward.table("stream_ingest_posting_files"))
-    rejected = [
-        row["status"] for row in awkward.rows("export_records") if row["is_csv"] and row["status"] != "accepted"
-    ]
+    statuses = [row["status"] for row in awkward.rows("export_records") if row["is_csv"]]
+    rejected = [status for status in statuses if status != "accepted"]
     assert sorted(row.reason for row in read_quarantine(spark, f"{tmp_path}/out").collect()) == sorted(rejected)
 
 

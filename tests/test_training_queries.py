@@ -32,9 +32,8 @@ def check_predictions(rows: pd.DataFrame, inputs: np.ndarray) -> None:
         assert rows.probability.isna().all() and rows.prediction.isna().all()
         return
     coefficients, intercept = brute_force.minimiser(inputs[train], rows.flag.to_numpy()[train])
-    assert rows.probability.to_numpy() == pytest.approx(
-        brute_force.sigmoid(inputs @ coefficients + intercept), rel=1e-3
-    )
+    expected = brute_force.sigmoid(inputs @ coefficients + intercept)
+    assert rows.probability.to_numpy() == pytest.approx(expected, rel=1e-3)
     assert list(rows.prediction) == list(rows.probability > 0.5)
 
 
@@ -46,6 +45,11 @@ def leading_title_problem(tables: Statements) -> tuple[str, list[str], np.ndarra
     return target, keywords, inputs, np.array([int(row["title"] == target) for row in pool])
 
 
+def bank_roles(tables: Statements) -> list[str]:
+    models = sorted(tables.rows("role_models"), key=lambda row: (row["role_order"], row["role_name"]))
+    return [row["role_name"] for row in models if row["model_kind"] == "bank"]
+
+
 def test_training_sets(spark, tables):
     examples = training.title_training_sets(spark, tables.folder).toPandas()
     assert set(examples.target) == {row["title"] for row in tables.rows("frequent_titles")}
@@ -95,9 +99,8 @@ def test_the_objective_falls_from_the_entropy_to_the_minimum(spark, tables):
     assert list(history.iteration) == list(range(len(history))) and len(history) <= 101
     assert history.objective.is_monotonic_decreasing
     assert history.objective.iloc[0] == pytest.approx(-share * math.log(share) - (1 - share) * math.log(1 - share))
-    assert history.objective.iloc[-1] == pytest.approx(
-        brute_force.objective(inputs, flags, *brute_force.minimiser(inputs, flags))
-    )
+    minimum = brute_force.objective(inputs, flags, *brute_force.minimiser(inputs, flags))
+    assert history.objective.iloc[-1] == pytest.approx(minimum)
 
 
 def test_a_fitted_model_screens_resumes(spark, tables):
@@ -108,9 +111,8 @@ def test_a_fitted_model_screens_resumes(spark, tables):
     present = np.array([brute_force.bits(tokens[key], keywords) for key in rows.request_id])
     assert sorted(rows.request_id) == sorted(tokens) and set(rows.target) == {target}
     assert list(rows.n_present) == list(present.sum(axis=1))
-    assert rows.probability.to_numpy() == pytest.approx(
-        brute_force.sigmoid(present @ coefficients + intercept), rel=1e-3
-    )
+    expected = brute_force.sigmoid(present @ coefficients + intercept)
+    assert rows.probability.to_numpy() == pytest.approx(expected, rel=1e-3)
     assert list(rows.verdict) == ["suitable" if value > 0.5 else "not suitable" for value in rows.probability]
 
 
@@ -130,22 +132,17 @@ def test_cross_validation_matches_refitting_every_fold(spark, tables):
         for row in rows.itertuples():
             margins = np.empty(len(samples))
             for fold in range(3):
-                coefficients, intercept = brute_force.minimiser(
-                    inputs[folds != fold], flags[folds != fold], row.penalty
-                )
-                margins[folds == fold] = inputs[folds == fold] @ coefficients + intercept
+                held_out = folds == fold
+                coefficients, intercept = brute_force.minimiser(inputs[~held_out], flags[~held_out], row.penalty)
+                margins[held_out] = inputs[held_out] @ coefficients + intercept
             assert row.log_loss == pytest.approx(np.mean(np.logaddexp(0, margins) - flags * margins), rel=1e-4)
         assert list(rows.sort_values(["log_loss", "penalty"], ascending=[True, False]).is_best) == [True, False, False]
 
 
 def test_the_role_bank_does_well_on_held_out_samples(spark, tables):
-    labels = {
-        key: role for key, role in tables.mapping("role_samples", "sample_id", "role_name").items() if role is not None
-    }
+    labels = {row["sample_id"]: row["role_name"] for row in tables.rows("role_samples") if row["role_name"] is not None}
     result = training.train_role_bank(spark, tables.folder).toPandas()
-    assert set(result.role_name) == {
-        row["role_name"] for row in tables.rows("role_models") if row["model_kind"] == "bank"
-    }
+    assert set(result.role_name) == set(bank_roles(tables))
     assert (result.groupby("sample_id").split_name.nunique() == 1).all()
     judged = 0
     for role, rows in result.groupby("role_name"):
@@ -163,11 +160,15 @@ def test_the_role_bank_does_well_on_held_out_samples(spark, tables):
     assert judged
 
 
+def test_the_portable_bank_beats_rejecting_everyone_on_held_out_samples(spark, given):
+    tested = training.train_portable_role_bank(spark, given.folder).where("split_name = 'test'").toPandas()
+    assert set(tested.role_name) == set(bank_roles(given))
+    assert not tested.duplicated(["role_name", "sample_id"]).any()
+    assert (tested.prediction != tested.flag).sum() < 0.75 * tested.flag.sum()
+
+
 def test_a_trained_bank_agrees_with_the_deployed_one(spark, tables):
-    models = sorted(
-        (row["role_order"], row["role_name"]) for row in tables.rows("role_models") if row["model_kind"] == "bank"
-    )
-    roles = [name for _, name in models]
+    roles = bank_roles(tables)
     deployed = tables.mapping("match_resumes_to_roles", "request_id", "matched_roles")
     texts = tables.mapping("requests", "request_id", "resume_text")
     rows = training.match_resumes_with_trained_bank(spark, tables.folder).collect()

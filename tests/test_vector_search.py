@@ -48,16 +48,31 @@ def test_best_matches_are_exact_with_ties_to_the_lower_id(spark, small_blocks):
         for ranking, item in enumerate(np.argsort(-products, kind="stable")[:8], 1)
         if products[item] > 0
     }
-    assert sorted(best_matches(vectors(spark, probes), in_arbitrary_cells(spark, items), 8).collect()) == sorted(expected)
+    found = best_matches(vectors(spark, probes), in_arbitrary_cells(spark, items), 8)
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_many_items_are_searched_exactly_although_most_cells_are_skipped(spark, monkeypatch, no_broadcasts):
+    probes, items, within_cells, visits = topical(3, 60), topical(4, 600), tiles.within_cells, []
+
+    def counting_visits(visiting, *arguments):
+        visits.append(visiting.count())
+        return within_cells(visiting, *arguments)
+
+    monkeypatch.setattr(tiles, "within_cells", counting_visits)
+    in_cells = vectors(spark, items).withColumn("cell", F.expr("array_max(arrays_zip(values, term_ids)).term_ids"))
+    found = best_matches(vectors(spark, probes), in_cells, 3).orderBy("id", "ranking").collect()
+
+    assert [row.match_id for row in found] == list(np.argsort(-probes @ items.T, kind="stable")[:, :3].flat)
+    assert visits[-1] < len(probes) * in_cells.select("cell").distinct().count() / 2
 
 
 def test_spanning_links_connect_what_all_pairs_connect(spark, small_blocks):
     sets = (np.random.default_rng(2).random((150, 40)) < 0.1).astype(int)
     pairs = [(int(a), int(b)) for a, b in zip(*np.nonzero(sets @ sets[:60].T >= 3))]
     roots = connected_components(spanning_links(vectors(spark, sets), in_arbitrary_cells(spark, sets[:60]), 3))
-    assert sorted(roots.collect()) == sorted(
-        pair for pair in brute_force.lowest_connected(pairs).items() if pair[0] != pair[1]
-    )
+    expected = [(node, root) for node, root in brute_force.lowest_connected(pairs).items() if node != root]
+    assert sorted(roots.collect()) == sorted(expected)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -67,6 +82,12 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert roots == {node: root for node, root in brute_force.lowest_connected(links).items() if node != root}
 
 
+@pytest.mark.parametrize(("items", "levels"), [(1000, 0), (10**6, 1), (10**9, 2), (10**12, 3)])
+def test_the_tree_deepens_so_that_cells_stay_small(items, levels):
+    sizes = LeaderTree().level_sizes(items)
+    assert len(sizes) == levels and items / max(sizes, default=1) <= 4000
+
+
 @pytest.mark.parametrize("fan_out", [1024, 6])
 def test_cluster_pruning_is_nearly_exact_when_a_third_of_the_items_are_copies(spark, fan_out):
     items, probes = topical(1, 3000), topical(2, 100)
