@@ -90,6 +90,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "min_documents": {"help": "documents that must hold a vocabulary word"},
     "model": {"help": "model folder"},
     "name": {"help": "one of: %(choices)s", "choices": list(QUERIES), "metavar": "QUERY"},
+    "negative_share": {"help": "negatives per positive, at most 1 (default: drawn for each title)", "type": float},
     "output": {"help": "folder for the results"},
     "passes": {"help": "how often to segment and recount"},
     "penalty": {"help": "strength of the elastic net"},
@@ -120,11 +121,31 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    command = options["command"]
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("rolesift").setLevel(logging.INFO)
+    try:
+        arguments = _job_arguments(COMMANDS[command], options)
+        spark = SparkSession.builder.appName(f"rolesift {command}").config("spark.ui.enabled", "false").getOrCreate()
+        result = COMMANDS[command](spark, **arguments)
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"rolesift {command}: {error}\n")
+    for table in result if isinstance(result, tuple) else [result]:
+        if table is not None:
+            table.show()
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. A parameter that is a group of settings, such as ``Limits``, gives one option each."""
     parser = argparse.ArgumentParser(prog="rolesift", description="Keyword profiles of job titles and résumé matching.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
             is_group = dataclasses.is_dataclass(parameter.default)
             defaults = vars(parameter.default) if is_group else {parameter.name: parameter.default}
@@ -133,28 +154,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
-    job = COMMANDS[options["command"]]
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _job_arguments(job: Callable, options: dict[str, Any]) -> dict[str, Any]:
     arguments = {}
     for parameter in _parameters(job):
-        if dataclasses.is_dataclass(settings := parameter.default):
-            arguments[parameter.name] = type(settings)(**{field: options[field] for field in vars(settings)})
+        if dataclasses.is_dataclass(group := parameter.default):
+            arguments[parameter.name] = dataclasses.replace(group, **{field: options[field] for field in vars(group)})
         else:
             arguments[parameter.name] = options[parameter.name]
-
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("rolesift").setLevel(logging.INFO)
-    session = SparkSession.builder.appName(f"rolesift {options['command']}").config("spark.ui.enabled", "false")
-    result = job(session.getOrCreate(), **arguments)
-    for table in result if isinstance(result, tuple) else [result]:
-        if table is not None:
-            table.show()
-
-
-def _parameters(job: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[1:]
+    return arguments
 
 
 def _option(name: str, default: Any) -> dict[str, Any]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolesift.functions.values import constant
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.skew import lookup
 from rolesift.operators.tally import tally_terms_and_holders
@@ -28,7 +29,7 @@ def add_features(rows: DataFrame, tokens: str, width: int) -> DataFrame:
     bits = ", ".join(f"if(array_contains(_hits, get(keywords, {slot})), 1, 0)" for slot in range(width))
     return (
         rows.withColumn("_hits", F.array_intersect(tokens, "keywords"))
-        .withColumn("features", F.expr(f"array({bits})").cast("array<int>"))
+        .withColumn("features", F.expr(f"array({bits})") if width else constant([], "int"))
         .drop("_hits", "keywords", tokens)
     )
 

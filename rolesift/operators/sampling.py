@@ -34,7 +34,7 @@ def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Trai
         ``target``, ``posting_id``, ``flag`` (1 for the target's own postings, else 0) and ``split_name``.
     """
     placed, pool_size = number_rows(pool.select("title", "posting_id"), ["title", "posting_id"], "place")
-    quotas = checkpoint(_quotas(placed, pool_size, training.seed).join(targets, "title", "left_semi"))
+    quotas = checkpoint(_quotas(placed, pool_size, training).join(targets, "title", "left_semi"))
     members = lookup(placed, quotas, "title", "posting_id").withColumnRenamed("title", "target")
 
     positives = members.select("target", "posting_id", F.lit(1).alias("flag"))
@@ -43,10 +43,13 @@ def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Trai
     return positives.unionByName(negatives).withColumn("split_name", split_name(training, "target", "posting_id"))
 
 
-def _quotas(placed: DataFrame, pool_size: int, seed: int) -> DataFrame:
+def _quotas(placed: DataFrame, pool_size: int, training: Training) -> DataFrame:
     """Each title's ``first`` place, its numbers of ``positives`` and ``others``, and how many ``negatives`` it gets."""
     spans = placed.groupBy("title").agg(F.min("place").alias("first"), F.count("*").alias("positives"))
-    wanted = F.floor(draw(seed, "size", "title") * F.col("positives")) + 1
+    if training.negative_share is None:
+        wanted = F.floor(draw(training.seed, "size", "title") * F.col("positives")) + 1
+    else:
+        wanted = F.ceil(training.negative_share * F.col("positives"))
     return spans.withColumn("others", pool_size - F.col("positives")).withColumn("negatives", F.least(wanted, "others"))
 
 

@@ -95,8 +95,7 @@ class Closest(NamedTuple):
 
     def in_cells(self, probes: DataFrame, items: DataFrame) -> DataFrame:
         """Search as in ``within_cells``, and keep the best over all tiles."""
-        per_tile = within_cells(probes, items, self._reducer(probes, items))
-        return top_rows(per_tile, ["id"], [falling("product"), "match_id"], self.k)
+        return self.best_of(within_cells(probes, items, self._reducer(probes, items)))
 
     def of_few(self, probes: DataFrame, items: DataFrame) -> DataFrame:
         """Search as in ``against_few``."""
@@ -104,6 +103,10 @@ class Closest(NamedTuple):
             return self.of_shared(probes, items)
         return self.in_cells(_in_one_cell(probes), _in_one_cell(items))
 
+    def best_of(self, finds: DataFrame) -> DataFrame:
+        """Combine the results of searches among different items."""
+        return top_rows(finds, ["id"], [falling("product"), "match_id"], self.k)
+
     def _reducer(self, probes: DataFrame, items: DataFrame) -> Reducer:
         of_probe, of_item = probes.select(*self.carry).schema, items.drop("term_ids", "values", "cell").schema
         function = partial(

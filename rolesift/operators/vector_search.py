@@ -21,6 +21,10 @@ from rolesift.kernels import vector_blocks
 from rolesift.operators.tiles import VECTOR, Closest, Reducer, against_few, against_shared, within_cells
 from rolesift.runtime import checkpoint, fits_broadcast
 
+# A visit shuffles a copy of the probe, which costs about as much as comparing it with this many items.
+MIN_CELL_ITEMS = 2000
+POOLED_CELL = 0
+
 
 def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """The ``k`` items with the highest positive dot product for each probe; ties go to the lower item id.
@@ -28,17 +32,21 @@ def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
     Returns:
         The probe's ``id``, the item's id as ``match_id``, any further item columns, ``product`` and ``ranking``.
     """
-    items = items.withColumnRenamed("id", "match_id")
+    items, closest = items.withColumnRenamed("id", "match_id"), Closest(k)
     if fits_broadcast(items):
-        return Closest(k).of_shared(probes, items)
+        return closest.of_shared(probes, items)
+
+    items = _pool_small_cells(items)
+    ceilings = _ceilings(items)
+    most_promising = Closest(1, carry=VECTOR).of_few(probes, ceilings)
+    first_visits = checkpoint(most_promising.select(*VECTOR, F.col("match_id").alias("cell")))
+    first_finds = checkpoint(closest.in_cells(first_visits, items))
 
-    # The k-th best product in a probe's most promising cell is the floor that other cells have to reach.
-    probes, ceilings = checkpoint(probes), _ceilings(items)
-    most_promising = Closest(1, carry=VECTOR).of_few(probes, ceilings).select(*VECTOR, F.col("match_id").alias("cell"))
-    first_try = Closest(k).in_cells(checkpoint(most_promising), items)
-    floors = first_try.where(F.col("ranking") == k).select("id", F.col("product").alias("floor"))
-    with_floors = checkpoint(probes.join(floors, "id", "left").fillna(0.0, ["floor"]))
-    return Closest(k).in_cells(_visits(with_floors, ceilings), items)
+    # The k-th best product in a probe's most promising cell is the floor that the other cells have to reach.
+    floors = first_finds.where(F.col("ranking") == k).select("id", F.col("product").alias("floor"))
+    with_floors = first_visits.withColumnRenamed("cell", "first_cell").join(floors, "id", "left").fillna({"floor": 0.0})
+    later_visits = _visits(with_floors, ceilings).where("cell != first_cell").select(*VECTOR, "cell")
+    return closest.best_of(first_finds.union(closest.in_cells(checkpoint(later_visits), items)))
 
 
 def spanning_links(probes: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
@@ -47,8 +55,16 @@ def spanning_links(probes: DataFrame, items: DataFrame, threshold: float) -> Dat
     reducer = Reducer(partial(vector_blocks.spanning_links, threshold=threshold), "node bigint, anchor bigint")
     if fits_broadcast(items):
         return against_shared(probes, items, reducer)
-    with_floors = checkpoint(probes.withColumn("floor", F.lit(float(threshold))))
-    return within_cells(_visits(with_floors, _ceilings(items)), items, reducer)
+    items = _pool_small_cells(items)
+    visits = _visits(probes.withColumn("floor", F.lit(float(threshold))), _ceilings(items))
+    return within_cells(checkpoint(visits), items, reducer)
+
+
+def _pool_small_cells(items: DataFrame) -> DataFrame:
+    """Number the cells, and make one of all those that are too small to be worth a visit of their own."""
+    sizes = F.broadcast(items.groupBy("cell").agg(F.count("*").alias("_size")))  # The number of cells is bounded.
+    cell = F.when(F.col("_size") >= MIN_CELL_ITEMS, F.xxhash64("cell")).otherwise(POOLED_CELL)
+    return checkpoint(items.join(sizes, "cell", "left").withColumn("cell", cell).select(*items.columns))
 
 
 def _ceilings(items: DataFrame) -> DataFrame:
@@ -61,6 +77,7 @@ def _ceilings(items: DataFrame) -> DataFrame:
 
 def _visits(probes: DataFrame, ceilings: DataFrame) -> DataFrame:
     """A copy of each probe for every ``cell`` whose ceiling reaches the probe's ``floor``."""
+    probes = checkpoint(probes)
     schema = StructType([probes.schema["id"], ceilings.schema["match_id"]])
     reached = against_few(probes, ceilings, Reducer(vector_blocks.items_within_reach, schema))
-    return checkpoint(reached.withColumnRenamed("match_id", "cell").join(probes.select(*VECTOR), "id"))
+    return reached.withColumnRenamed("match_id", "cell").join(probes, "id")

@@ -43,6 +43,8 @@ class Training:
         l1_share: the part of it that pushes coefficients to exactly 0.
         max_iterations: most steps of the optimiser.
         train_share: chance that an example is used for fitting rather than testing.
+        negative_share: negatives per positive of a title classifier, at most 1. By default the number is drawn
+            for each title, and a title that draws few gets a classifier that leans towards yes.
         seed: fixes every draw, whatever the order and partitioning of the input.
     """
 
@@ -50,6 +52,7 @@ class Training:
     l1_share: float = 0.01
     max_iterations: int = 100
     train_share: float = 0.7
+    negative_share: float | None = None
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -57,6 +60,8 @@ class Training:
             raise ValueError("The penalty must not be negative, and at least one iteration is needed.")
         if not (0 <= self.l1_share <= 1 and 0 < self.train_share <= 1):
             raise ValueError("l1_share and train_share are shares between 0 and 1.")
+        if self.negative_share is not None and not 0 < self.negative_share <= 1:
+            raise ValueError(f"negative_share lies above 0 and at most at 1, not at {self.negative_share}.")
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,6 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Spark reads a bare empty field as its null text and then turns that text into null. By default the text
 # is empty, which would turn "" into null as well.
 UNUSED_NULL_TEXT = "\uffff\ufffe"
-READING = {**RFC_4180, "multiLine": True, "nullValue": UNUSED_NULL_TEXT}
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool) -> DataFrame:
@@ -28,13 +27,13 @@ def write_csv(rows: DataFrame, folder: str, header: bool) -> DataFrame:
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str, header: bool) -> DataFrame:
     """Read CSV files in the form of ``write_csv``. A wrong header or a broken record is an error."""
     # Naming the line end keeps Spark from guessing it from a break inside a value, and then rewriting such breaks.
-    reader = spark.read.schema(schema).options(**READING, lineSep="\n", header=header)
-    return reader.options(mode="FAILFAST", enforceSchema=False).csv(folder)
+    reader = spark.read.schema(schema).options(**RFC_4180, multiLine=True, lineSep="\n", header=header)
+    return reader.options(nullValue=UNUSED_NULL_TEXT, mode="FAILFAST", enforceSchema=False).csv(folder)
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share a header, with every column as a string. A short record is filled with nulls."""
-    return spark.read.options(**READING, header=True).csv(path)
+    """Read CSV files that share a header, with every column as a string. Empty and missing fields are null."""
+    return spark.read.options(**RFC_4180, multiLine=True, header=True).csv(path)
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -92,6 +92,11 @@ def test_negatives_are_uniform_in_number_and_come_from_all_titles(pool, no_broad
     assert not drawn.duplicated(["target", "posting_id"]).any()
 
 
+def test_the_number_of_negatives_can_be_fixed(pool):
+    drawn = draw_examples(pool, pool.select("title").distinct(), Training(negative_share=1.0)).distinct()
+    assert tuples(drawn.groupBy("target").avg("flag").drop("target").distinct()) == [(0.5,)]
+
+
 @pytest.mark.parametrize("others", [0, 2])
 def test_a_target_takes_all_other_postings_if_they_are_too_few(spark, others):
     pool = spark.range(900).selectExpr("id AS posting_id", f"if(id < {others}, chr(97 + id * 25), 'main') AS title")

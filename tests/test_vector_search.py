@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolesift.kernels import vector_blocks
-from rolesift.operators import tiles
+from rolesift.operators import tiles, vector_search
 from rolesift.operators.approximate_search import LeaderTree, approximate_matches
 from rolesift.operators.components import connected_components
 from rolesift.operators.vector_search import best_matches, spanning_links
@@ -20,7 +20,7 @@ def vectors(spark, matrix: np.ndarray):
 
 
 def in_arbitrary_cells(spark, matrix: np.ndarray):
-    """Half of the vectors share a cell, which is larger than a tile."""
+    """Half of the vectors share a cell, which is larger than a tile. Some other cells are small enough to pool."""
     return vectors(spark, matrix).withColumn("cell", F.expr("if(id % 2 = 0, 0, id % 14)"))
 
 
@@ -35,6 +35,7 @@ def topical(seed: int, size: int) -> np.ndarray:
 def small_blocks(request, monkeypatch):
     monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 16)
     monkeypatch.setattr(tiles, "TILE_ROWS", 25)
+    monkeypatch.setattr(vector_search, "MIN_CELL_ITEMS", 5)
     if request.param == "tiled":
         request.getfixturevalue("no_broadcasts")
 
@@ -60,6 +61,7 @@ def test_many_items_are_searched_exactly_although_most_cells_are_skipped(spark,
         return within_cells(visiting, *arguments)
 
     monkeypatch.setattr(tiles, "within_cells", counting_visits)
+    monkeypatch.setattr(vector_search, "MIN_CELL_ITEMS", 1)
     in_cells = vectors(spark, items).withColumn("cell", F.expr("array_max(arrays_zip(values, term_ids)).term_ids"))
     found = best_matches(vectors(spark, probes), in_cells, 3).orderBy("id", "ranking").collect()
 
