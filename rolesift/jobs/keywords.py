@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rolesift.operators.profiles import TALLY_SCHEMA, TitleProfiles, add_title_tallies, tally_titles
 from rolesift.operators.recrawls import PostingStore, live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
-from rolesift.runtime import concurrently
+from rolesift.runtime import concurrently, write_parquet
 from rolesift.settings import Limits
 from rolesift.sources.inputs import read_words
 from rolesift.sources.posting_store import load_store, new_store_version, write_postings
-from rolesift.sources.tables import latest_version, read_table, write_parquet, write_table
+from rolesift.sources.tables import latest_version, read_table, write_table
 
 KEYWORD_COLUMNS = ["title", "term", "score", "ranking"]
 

@@ -15,11 +15,11 @@ from rolesift.operators.evaluation import labelled
 from rolesift.operators.mllib_bank import TOKEN_COLUMN, fit_mllib_bank, matched_roles
 from rolesift.operators.role_training import fit_bank
 from rolesift.operators.sampling import split_name
-from rolesift.runtime import checkpoint
+from rolesift.runtime import checkpoint, scratch_table
 from rolesift.settings import BANK_LIMITS, MLLIB_BANK_TRAINING, Limits, Training
 from rolesift.sources.inputs import read_texts
 from rolesift.sources.models import ensure_vacant, load_bank, load_mllib_classifier, save_bank, save_mllib_bank
-from rolesift.sources.tables import read_table, scratch_table
+from rolesift.sources.tables import read_table
 
 
 def train_bank(

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rolesift.jobs.title_classifiers import saved_classifiers
 from rolesift.operators import matching, mllib_bank
 from rolesift.operators.similarity import best_classifiers
-from rolesift.runtime import concurrently, local_table
+from rolesift.runtime import concurrently, local_table, scratch_table
 from rolesift.settings import RequestColumns
 from rolesift.sources.inputs import load_matcher, load_segmenter, read_requests
 from rolesift.sources.models import load_bank, load_mllib_bank
-from rolesift.sources.tables import read_table, scratch_table, write_table
+from rolesift.sources.tables import read_table, write_table
 
 
 def screen(

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 
 TIE_TOLERANCE = 1e-9
 CODE_POINT_BITS = 21
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 # One level per prefix length from 2. A level holds the prefixes, each keyed by its shorter prefix and its last
 # code point; the gain of the word that each prefix spells, if any; and whether a longer word starts with it.

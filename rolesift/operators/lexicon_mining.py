@@ -85,7 +85,7 @@ def discover_words(
         .groupBy("word", "n")
         .agg(F.some(F.col("freq").isNull()).alias("has_unlisted_letter"))
     )
-    scale = listed.agg(F.greatest(F.sum("freq"), F.lit(token_count))).scalar()
+    scale = listed.agg(F.greatest(F.sum(F.col("freq").cast("double")), F.lit(token_count))).scalar()
     freq = F.ceil(F.col("n") / token_count * scale).alias("freq")
     return judged.where(F.col("has_unlisted_letter") | (F.col("n") >= min_count)).select("word", freq)
 

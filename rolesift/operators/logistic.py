@@ -23,7 +23,7 @@ from rolesift.kernels.newton import fit_logistic
 from rolesift.runtime import checkpoint, local_table, task_count
 from rolesift.settings import Training
 
-VECTOR_COLUMN = "vector_col"
+VECTOR_COLUMN = "vector_col"  # The input column of saved title classifiers, which their users have to fill.
 TASK_PATTERNS = 1 << 20
 CONVERGENCE = 1e-9
 

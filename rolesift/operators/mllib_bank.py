@@ -22,7 +22,7 @@ from rolesift.operators.tfidf import Vocabulary
 from rolesift.runtime import checkpoint, concurrently
 from rolesift.settings import Limits, Training
 
-TOKEN_COLUMN = "token"
+TOKEN_COLUMN = "token"  # The input column of saved role models, unless their supplier names another.
 
 
 def fit_mllib_bank(

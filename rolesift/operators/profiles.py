@@ -16,7 +16,7 @@ from rolesift.operators.postings import number_titles
 from rolesift.operators.skew import first_rows, lookup
 from rolesift.operators.tally import ANY_WORD, add_tallies, counts_rows, tally_terms
 from rolesift.operators.tfidf import Vocabulary, top_terms
-from rolesift.runtime import checkpoint
+from rolesift.runtime import checkpoint, scratch_table
 from rolesift.settings import Limits
 
 TALLY_SCHEMA = "title string, term string, tf bigint"
@@ -33,7 +33,7 @@ def add_title_tallies(stacked: DataFrame) -> DataFrame:
 
 
 class TitleProfiles:
-    """Everything that follows from a stored or checkpointed title tally. Each part is worked out on first use."""
+    """Everything that follows from a stored title tally. Each part is worked out on first use."""
 
     def __init__(self, tally: DataFrame, limits: Limits = Limits()):
         self.tally = tally
@@ -42,7 +42,7 @@ class TitleProfiles:
     @classmethod
     def from_words(cls, words: DataFrame, limits: Limits = Limits()) -> TitleProfiles:
         """Start from one row of ``title`` and ``words`` per posting. The rows are read once."""
-        return cls(checkpoint(tally_titles(words)), limits)
+        return cls(scratch_table(tally_titles(words)), limits)
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
@@ -162,8 +162,8 @@ def keyword_drift(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
     The vocabulary and its weights come from the whole corpus, so only the title's own usage moves a word.
     """
     period = ["title", "half_start"]
-    tally = checkpoint(tally_terms(words.withColumn("half_start", utc_half_year("crawled_at")), period))
-    profiles = TitleProfiles(checkpoint(add_title_tallies(tally)), limits)
+    tally = scratch_table(tally_terms(words.withColumn("half_start", utc_half_year("crawled_at")), period))
+    profiles = TitleProfiles(scratch_table(add_title_tallies(tally)), limits)
     weights = lookup(profiles.vocabulary.weigh(tally), profiles.frequent.select("title"), "title", "term", "left_semi")
     lists = weights.groupBy(*period).agg(best_terms(limits.keywords).alias("keywords"))
     previous = F.lag("keywords").over(Window.partitionBy("title").orderBy("half_start"))

@@ -15,7 +15,7 @@ from rolesift.functions.values import constant, falling
 from rolesift.functions.vectors import from_mllib_vector
 from rolesift.operators.skew import top_rows
 from rolesift.operators.tally import ANY_WORD, tally_terms_and_holders
-from rolesift.runtime import checkpoint, local_table
+from rolesift.runtime import local_table, scratch_table
 from rolesift.settings import Limits
 
 HASH_BUCKETS = 1 << 18
@@ -126,7 +126,7 @@ def add_bucket(rows: DataFrame) -> DataFrame:
 
 def hashed_weights(counts: DataFrame, document: str) -> DataFrame:
     """TF-IDF over hashed buckets, which needs no vocabulary: ``bucket_no``, ``tf`` and ``score`` per document."""
-    hashed = checkpoint(add_bucket(counts).groupBy(document, "bucket_no").agg(F.sum("tf").alias("tf")))
+    hashed = scratch_table(add_bucket(counts).groupBy(document, "bucket_no").agg(F.sum("tf").alias("tf")))
     documents = hashed.agg(F.count_distinct(document)).scalar()
     spread = hashed.groupBy("bucket_no").agg(F.count("*").alias("doc_freq"))
     idf = spread.select("bucket_no", F.log((documents + 1) / (F.col("doc_freq") + 1)).alias("idf"))

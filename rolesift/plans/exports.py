@@ -11,7 +11,10 @@ from rolesift.settings import FEATURED_CLASS
 
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles with enough postings for a classifier, with their counts, through CSV files."""
+    """The titles with enough postings for a classifier, with their counts, through CSV files.
+
+    A frequent title has at least one keyword and more than 100 complete postings.
+    """
     data = Context(spark, data_dir)
     return exports.export_title_counts(spark, data.path("postings"), data.path("base_lexicon"), data.scratch("titles"))
 
@@ -30,7 +33,10 @@ def export_keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_training_lines(spark: SparkSession, data_dir: str, class_id: int = FEATURED_CLASS) -> DataFrame:
-    """One title's positives and all its possible negatives as labelled text lines, for other training tools."""
+    """One title's positives and all its possible negatives as labelled text lines, for other training tools.
+
+    A line holds the posting's id, its class number, the flag and the 20 bits of ``own_keyword_features``.
+    """
     data = Context(spark, data_dir)
     postings, lexicon = data.path("postings"), data.path("base_lexicon")
     lines = exports.export_examples(spark, postings, lexicon, data.scratch("examples"), class_id)

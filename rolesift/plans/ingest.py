@@ -17,37 +17,58 @@ CHECKED_KEYS = ["resumes.request_id", "posting_recrawls.posting_id", "posting_fi
 
 
 def ingest_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete, well-formed records of the crawler's CSV exports; the others go to a quarantine."""
+    """The complete, well-formed records of the crawler's CSV exports; the others go to a quarantine.
+
+    The archived deliveries are restored as files and loaded from there. A record needs exactly four fields, none of
+    them empty. Repeats stay, also those of a file that was delivered twice.
+    """
     data = Context(spark, data_dir)
     return load_exports(spark, data.export_folder("csv"), data.scratch("loaded"), "csv").accepted
 
 
 def ingest_posting_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete, well-formed records of the crawler's TSV exports; the others go to a quarantine."""
+    """The complete, well-formed records of the crawler's TSV exports; the others go to a quarantine.
+
+    The rules are those for CSV, except that every line is a record and quotes are ordinary characters.
+    """
     data = Context(spark, data_dir)
     return load_exports(spark, data.export_folder("tsv"), data.scratch("loaded"), "tsv").accepted
 
 
 def audit_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered export, how many records a load would accept or reject, and why."""
+    """Per delivered export, how many records a load would accept or reject, and why.
+
+    ``n_multiline`` counts the accepted records with a line break inside a value, which a line-by-line reader would
+    tear apart.
+    """
     return audit(Context(spark, data_dir).texts("posting_files"))
 
 
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete postings without the crawler's list marks, stored as a table."""
+    """The complete postings without the crawler's list marks, stored as a table.
+
+    A null or empty value in any column makes a posting incomplete. A description loses its first character and all
+    ASCII quotes, and stays even if nothing is left of it.
+    """
     data = Context(spark, data_dir)
     cleaned = clean(data.table("postings")).select("posting_id", "title", "education", "description")
     return write_table(cleaned, data.scratch("cleaned"))
 
 
 def index_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title's number of complete postings and its class number, 0 for the most frequent."""
+    """Every title's number of complete postings and its class number, 0 for the most frequent.
+
+    Class numbers have no gaps, and titles of equal size are in code point order.
+    """
     sizes = count_titles(clean(Context(spark, data_dir).table("postings")))
     return number_titles(sizes).select("title", "class_id", "n_postings")
 
 
 def title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All descriptions of each title as one text, in numbered pieces that fit a row."""
+    """All descriptions of each title as one text, in numbered pieces that fit a row.
+
+    Descriptions are joined without a separator by rising ``posting_id``, and cut every 100,000 code points.
+    """
     return title_texts(Context(spark, data_dir).table("postings"))
 
 
@@ -63,7 +84,10 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_recrawled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored postings after changed, new and withdrawn adverts have been merged in."""
+    """The stored postings after changed, new and withdrawn adverts have been merged in.
+
+    The version that was crawled last wins. ``origin`` tells whether a posting was kept, updated or inserted.
+    """
     data = Context(spark, data_dir)
     store = data.scratch("store")
     create_store(spark, data.path("postings"), store)

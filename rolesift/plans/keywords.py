@@ -22,13 +22,20 @@ STRONGEST_WEIGHTS = """
 
 
 def build_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 words that best distinguish each job title, from raw postings to a stored table."""
+    """The 20 words that best distinguish each job title, from raw postings to a stored table.
+
+    All words of a title form one document. A word's score is its count there times its inverse document frequency,
+    and only the words of ``title_vocabulary`` take part, also with a score of 0. Ties go to the lower word.
+    """
     data = Context(spark, data_dir)
     return build_keywords(spark, data.path("postings"), data.path("base_lexicon"), data.scratch("keywords"))
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 400 most frequent words among those that ten titles use, with their inverse document frequency."""
+    """The 400 most frequent words among those that ten titles use, with their inverse document frequency.
+
+    ``idf`` is ``ln((m + 1) / (doc_freq + 1))``, where m counts the titles that have any word.
+    """
     return Context(spark, data_dir).profiles().vocabulary.table
 
 
@@ -38,7 +45,10 @@ def title_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_weight_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's weights as a sparse vector and as a map from word to score."""
+    """Each title's weights as a sparse vector and as a map from word to score.
+
+    A title that has words, but none of the vocabulary, gets empty lists and an empty map.
+    """
     return profiles.decoded_vectors(Context(spark, data_dir).profiles())
 
 
@@ -64,19 +74,28 @@ def keyword_rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_title_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF of all words of each title, counted in hashed buckets so that no vocabulary is needed."""
+    """TF-IDF of all words of each title, counted in hashed buckets so that no vocabulary is needed.
+
+    A word's bucket is the low 18 bits of its MurmurHash3, as in MLlib's ``HashingTF``.
+    """
     tally = profiles.tally_titles(Context(spark, data_dir).words())
     return tfidf.hashed_weights(term_counts(tally), "title")
 
 
 def hashed_bucket_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words behind each hashed bucket, to read hashed weights and to see collisions."""
+    """The words behind each hashed bucket, to read hashed weights and to see collisions.
+
+    ``top_share`` is the share of the bucket's occurrences that its first word has; it is 1 without a collision.
+    """
     tally = tally_terms(Context(spark, data_dir).words(), by=[])
     return tfidf.bucket_terms(term_counts(tally))
 
 
 def sample_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF with each segmented advert as a document of its own."""
+    """TF-IDF with each segmented advert as a document of its own.
+
+    Punctuation counts as a term here, and unlabelled samples take part. The vocabulary limits are the usual ones.
+    """
     return tfidf.row_term_weights(Context(spark, data_dir).texts("role_samples"), "sample_id", "tokens")
 
 
@@ -89,7 +108,10 @@ def spaced_text_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords after the re-crawls, updated from a stored first build, with their rankings before."""
+    """The keywords after the re-crawls, updated from a stored first build, with their rankings before.
+
+    The result equals a full build on the merged postings, but only the changed postings are segmented again.
+    """
     data = Context(spark, data_dir)
     state = data.scratch("keyword-state")
     build_keyword_state(spark, data.path("postings"), data.path("base_lexicon"), state)
@@ -97,10 +119,16 @@ def refresh_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def half_year_keyword_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each frequent title's keywords change between half-years, which shows when its model is stale."""
+    """How each frequent title's keywords change between half-years, which shows when its model is stale.
+
+    ``gained`` and ``lost`` compare a row with the title's previous one, and are null in its first.
+    """
     return profiles.keyword_drift(Context(spark, data_dir).words())
 
 
 def approx_term_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's count and about how many titles use it: a cheap look for choosing the vocabulary limits."""
+    """Each word's count and about how many titles use it: a cheap look for choosing the vocabulary limits.
+
+    The count is exact. The number of titles has a relative standard error of 2.5%.
+    """
     return profiles.term_spread(Context(spark, data_dir).words())

@@ -14,19 +14,29 @@ from rolesift.sources.models import load_bank
 
 
 def role_model_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's keywords in slot order, with their coefficients."""
+    """Each deployed model's keywords in slot order, with their coefficients.
+
+    A keyword that is listed twice fills two slots, and a missing coefficient counts 0.
+    """
     return model_slots(Context(spark, data_dir).table("role_models"))
 
 
 def screen_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request suits the role of the screening model, stored as a table."""
+    """Whether each request suits the role of the screening model, stored as a table.
+
+    The margin is the intercept plus the coefficients of the keywords that are whole tokens of the résumé, cut under
+    the general lexicon. Only a margin above 0 is suitable.
+    """
     data = Context(spark, data_dir)
     model = data.model_folder(data.bank("screen"))
     return scoring.screen(spark, data.path("resumes"), data.path("base_lexicon"), model, data.scratch("verdicts"))
 
 
 def match_resumes_to_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All roles of the deployed bank that suit each request, in bank order, stored as a table."""
+    """All roles of the deployed bank that suit each request, in bank order, stored as a table.
+
+    Résumés are cut with the domain dictionaries added. Roles decide independently, so a list may hold none or all.
+    """
     data = Context(spark, data_dir)
     output = data.scratch("matches")
     model, dictionaries = concurrently(spark, lambda: data.model_folder(data.bank("bank")), data.dictionary_folder)
@@ -35,7 +45,11 @@ def match_resumes_to_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved screening model's score for each ready-made vector; null for one that does not fit it."""
+    """The saved screening model's score for each ready-made vector; null for one that does not fit it.
+
+    A vector fits if it has the model's width and only finite elements. Values other than 0 and 1 are used as they
+    are.
+    """
     data = Context(spark, data_dir)
     model = data.model_folder(data.bank("screen"))
     return matching.score_vectors(data.table("feature_vectors"), load_bank(spark, model))
@@ -54,7 +68,10 @@ def resume_role_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shortlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 best suited candidates of each role, judged by their latest résumé."""
+    """The 50 best suited candidates of each role, judged by their latest résumé.
+
+    Only accepted candidates are listed, and anonymous requests are left out.
+    """
     data = Context(spark, data_dir)
     return match_reports.shortlist(data.texts("resumes"), data.bank_matcher())
 
@@ -78,13 +95,19 @@ def role_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per role, the openings that its model accepts against the candidates that it accepts."""
+    """Per role, the openings that its model accepts against the candidates that it accepts.
+
+    A candidate counts for a role if any of their résumés suits it.
+    """
     data = Context(spark, data_dir)
     return match_reports.supply_and_demand(clean(data.texts("postings")), data.texts("resumes"), data.bank_matcher())
 
 
 def domain_term_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every verdict, of any deployed model, that rolling out the domain dictionaries would change."""
+    """Every verdict, of any deployed model, that rolling out the domain dictionaries would change.
+
+    A verdict is ``lost``, for example, when a new compound hides one of the model's keywords.
+    """
     data = Context(spark, data_dir)
     bank, base, domain = concurrently(spark, data.bank, lambda: data.segmenter, data.domain_segmenter)
     return match_reports.verdict_changes(data.texts("resumes"), bank, base, domain)
@@ -102,12 +125,18 @@ def role_model_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's precision, recall and false alarms at every possible cut-off."""
+    """Each deployed model's precision, recall and false alarms at every possible cut-off.
+
+    A cut-off is a margin, rounded to 6 decimals, that some labelled sample has.
+    """
     data = Context(spark, data_dir)
     return evaluation.threshold_curves(data.texts("role_samples"), data.bank())
 
 
 def tune_role_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated loss of refitting each deployed model under three penalties, and the best of them."""
+    """The cross-validated loss of refitting each deployed model under three penalties, and the best of them.
+
+    There are three folds, by the remainder of ``sample_id``.
+    """
     data = Context(spark, data_dir)
     return tuning.cross_validate(data.texts("role_samples"), data.bank())

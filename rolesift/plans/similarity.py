@@ -10,13 +10,19 @@ from rolesift.plans.context import Context
 
 
 def suggest_titles_for_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five frequent titles whose weighted words are closest to each request."""
+    """The five frequent titles whose weighted words are closest to each request.
+
+    Closeness is the exact cosine of the TF-IDF vectors, and must be above 0.
+    """
     data = Context(spark, data_dir)
     return similarity.suggest_titles(data.texts("resumes"), data.segmenter, data.profiles())
 
 
 def approx_postings_for_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten closely matching postings for each request, found without comparing it with all of them."""
+    """Ten closely matching postings for each request, found without comparing it with all of them.
+
+    The similarities are exact cosines, but a few of a request's true best ten may be missed.
+    """
     data = Context(spark, data_dir)
     words = data.kept_words()
     vocabulary = TitleProfiles.from_words(words).vocabulary
@@ -24,15 +30,25 @@ def approx_postings_for_resumes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def nearest_frequent_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each title that is too rare for a classifier, the frequent title that can stand in for it."""
+    """For each title that is too rare for a classifier, the frequent title that can stand in for it.
+
+    It is the one with the highest cosine of TF-IDF weights; spelling plays no part.
+    """
     return similarity.nearest_frequent_titles(Context(spark, data_dir).profiles())
 
 
 def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of one job, grouped through the keywords that they share with frequent titles."""
+    """The spellings of one job, grouped through the keywords that they share with frequent titles.
+
+    Ten shared keywords link a title with a frequent title, and links chain. A family is named after its largest
+    title.
+    """
     return title_groups.families(Context(spark, data_dir).profiles())
 
 
 def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All titles in at most 20 fields of work, as candidates for new roles."""
+    """All titles in at most 20 fields of work, as candidates for new roles.
+
+    The clusters are those of k-means on unit TF-IDF vectors. Each title counts once, however large it is.
+    """
     return title_groups.clusters(Context(spark, data_dir).profiles())

@@ -5,6 +5,6 @@ WITH paired AS (
 SELECT vector_id, role_name,
        coalesce(len(features) = len(coefficients) AND len([x FOR x IN features IF isfinite(x)]) = len(features), false)
            AS is_valid,
-       if(is_valid, list_sum([intercept] || [x * coalesce(coefficients[i], 0) FOR x, i IN features]), NULL) AS margin,
+       if(is_valid, intercept + coalesce(list_sum([x * coefficients[i] FOR x, i IN features]), 0), NULL) AS margin,
        1 / (1 + exp(-margin)) AS probability, (margin > 0)::INTEGER AS prediction
 FROM paired JOIN role_models USING (role_name)

@@ -25,13 +25,19 @@ def stream_match_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_role_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts, per UTC day and role, of the requests and of those accepted."""
+    """Running counts, per UTC day and role, of the requests and of those accepted.
+
+    A request counts once and on its own day, however often and however late it is delivered.
+    """
     data = Context(spark, data_dir)
     return resumes.count_daily_matches(_replay(data, "resumes"), data.bank_matcher(), data.scratch("stream"))
 
 
 def stream_candidate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's current suitable roles, upserted as their résumés arrive."""
+    """Each candidate's current suitable roles, upserted as their résumés arrive.
+
+    The newest request of a candidate counts, so a late older one changes nothing.
+    """
     data = Context(spark, data_dir)
     return resumes.track_candidates(_replay(data, "resumes"), data.bank_matcher(), data.scratch("stream"))
 
@@ -46,7 +52,10 @@ def stream_ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords of all titles, from word counts that are kept current as postings arrive."""
+    """The keywords of all titles, from word counts that are kept current as postings arrive.
+
+    The result equals ``build_title_keywords``, with each keyword's count added.
+    """
     data = Context(spark, data_dir)
     output = data.scratch("stream")
     postings.count_arriving_words(_replay(data, "postings"), data.segmenter, output)

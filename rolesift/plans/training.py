@@ -17,33 +17,47 @@ from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.sampling import draw_examples, example_pool
 from rolesift.operators.title_training import fit_leading_title
 from rolesift.plans.context import Context
-from rolesift.runtime import concurrently, local_table
+from rolesift.runtime import checkpoint, concurrently, local_table
 from rolesift.sources.flat_files import write_csv
 from rolesift.sources.models import load_bank
 
 
 def own_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting as 20 bits that say which of its own title's keywords it holds."""
+    """Each posting as 20 bits that say which of its own title's keywords it holds.
+
+    Bit i stands for the keyword of ranking i. Postings of titles without keywords drop out.
+    """
     words = Context(spark, data_dir).kept_words()
     profiles = TitleProfiles.from_words(words)
     return encode_postings(words, profiles.lists, profiles.limits.keywords).select("posting_id", "title", "features")
 
 
 def title_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every frequent title, its postings and a sample of others, flagged and split into train and test."""
+    """For every frequent title, its postings and a sample of others, flagged and split into train and test.
+
+    A title with p postings gets between 1 and p negatives. Each example is for training with a chance of 0.7.
+    """
     data = Context(spark, data_dir)
     profiles = data.profiles()
-    pool = example_pool(drop_incomplete(data.table("postings")), profiles.titles)
-    return draw_examples(pool, profiles.frequent)
+    keys = checkpoint(drop_incomplete(data.table("postings")).select("posting_id", "title"))
+    return draw_examples(example_pool(keys, profiles.titles), profiles.frequent)
 
 
 def encoding_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per frequent title, how differently negatives look under their own keywords and under the target's."""
+    """Per frequent title, how differently negatives look under their own keywords and under the target's.
+
+    A wide gap between ``negative_own_hits`` and ``negative_target_hits`` warns that a classifier trained under the
+    ``own`` encoding will meet quite different inputs when it scores.
+    """
     return encoding_skew(Context(spark, data_dir).words())
 
 
 def train_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From CSV postings to the ninth most frequent title's saved classifier, under the ``own`` encoding."""
+    """From CSV postings to the ninth most frequent title's saved classifier, under the ``own`` encoding.
+
+    The result has the saved model's prediction for every example, train and test. If there are fewer than nine
+    frequent titles, the last is taken.
+    """
     data = Context(spark, data_dir)
     postings, output = data.scratch("postings-csv"), data.scratch("classifier")
     write_csv(data.texts("postings"), postings, header=True)
@@ -51,7 +65,10 @@ def train_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_frequent_title_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved classifier for every frequent title, encoded as in scoring, with its predictions on its examples."""
+    """A saved classifier for every frequent title, encoded as in scoring, with its predictions on its examples.
+
+    The predictions of a title whose train rows lack either flag are null.
+    """
     data = Context(spark, data_dir)
     return _train_titles(data, data.scratch("classifiers")).predictions
 
@@ -71,7 +88,10 @@ def match_resumes_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each keyword contributes to the most frequent title's classifier; slot 0 is the intercept."""
+    """What each keyword contributes to the most frequent title's classifier; slot 0 is the intercept.
+
+    The fit uses all postings, without sampling or a test split.
+    """
     rows = []
     if fit := fit_leading_title(Context(spark, data_dir).kept_words()):
         slots = [(None, fit.model.intercept), *zip(fit.keywords, fit.model.coefficients)]
@@ -80,7 +100,10 @@ def title_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def title_classifier_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objective of the most frequent title's fit, at the start and after each iteration."""
+    """The objective of the most frequent title's fit, at the start and after each iteration.
+
+    It starts at the entropy of the flags. A curve that still falls at its end calls for more iterations.
+    """
     rows = []
     if fit := fit_leading_title(Context(spark, data_dir).kept_words()):
         rows = [(fit.target, iteration, objective) for iteration, objective in enumerate(fit.objective_history)]
@@ -88,7 +111,10 @@ def title_classifier_objective_history(spark: SparkSession, data_dir: str) -> Da
 
 
 def screen_resumes_with_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's verdict under the most frequent title's classifier, fitted, saved and loaded again."""
+    """Each request's verdict under the most frequent title's classifier, fitted, saved and loaded again.
+
+    ``n_present`` is the number of the classifier's keywords in the résumé.
+    """
     data = Context(spark, data_dir)
     fit = fit_leading_title(data.kept_words())
     bank = load_bank(spark, data.model_folder(Bank([fit.model] if fit else [])))
@@ -103,7 +129,10 @@ def screen_resumes_with_fitted_model(spark: SparkSession, data_dir: str) -> Data
 
 
 def train_role_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved text model for each role of the bank, with its predictions on all labelled samples."""
+    """A saved text model for each role of the bank, with its predictions on all labelled samples.
+
+    Only the names of the deployed models are used. All roles share one split, and learn from its train rows alone.
+    """
     data = Context(spark, data_dir)
     return _train_bank(data, data.scratch("bank")).predictions
 
@@ -115,7 +144,10 @@ def train_portable_role_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_resumes_with_trained_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's probabilities and suitable roles under a freshly trained, saved and loaded bank."""
+    """Each request's probabilities and suitable roles under a freshly trained, saved and loaded bank.
+
+    Both lists are in bank order. The probability of a role that could not be fitted is null.
+    """
     data = Context(spark, data_dir)
     trained = data.scratch("bank")
     dictionaries, _ = concurrently(spark, data.dictionary_folder, lambda: _train_bank(data, trained))

@@ -14,32 +14,47 @@ from rolesift.sources.tables import write_table
 
 
 def load_domain_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of the domain dictionary files with their highest counts; bad lines go to a quarantine."""
+    """The words of the domain dictionary files with their highest counts; bad lines go to a quarantine.
+
+    A good line is a word and a count of 1 to 12 digits above 0, separated by ASCII white space.
+    """
     data = Context(spark, data_dir)
     return load_dictionaries(spark, data.dictionary_folder(), data.scratch("domain")).accepted
 
 
 def merge_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The general lexicon with the domain words upserted, stored as a table of its own."""
+    """The general lexicon with the domain words upserted, stored as a table of its own.
+
+    A domain count replaces a general one even if it is lower. ``origin`` is base, domain or both.
+    """
     data = Context(spark, data_dir)
     return write_table(data.merged_lexicon(), data.scratch("lexicon"))
 
 
 def segment_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cleaned description as its most likely sequence of tokens."""
+    """Each cleaned description as its most likely sequence of tokens.
+
+    Nothing is dropped or normalised, so the tokens, joined, give the description back.
+    """
     data = Context(spark, data_dir)
     return data.segmenter.tokens(clean(data.texts("postings")), "description").select("posting_id", "tokens")
 
 
 def segment_resumes_with_domain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's tokens with the domain dictionaries added, so that trade terms stay whole."""
+    """Each request's tokens with the domain dictionaries added, so that trade terms stay whole.
+
+    Résumés are not cleaned and their tokens are not filtered. A null text gives an empty list.
+    """
     data = Context(spark, data_dir)
     requests = one_per_request(data.table("resumes"))
     return data.domain_segmenter().tokens(requests, "resume_text").select("request_id", "tokens")
 
 
 def segment_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cleaned description's tokens, with loose letters joined into the new words that the corpus reveals."""
+    """Each cleaned description's tokens, with loose letters joined into the new words that the corpus reveals.
+
+    The postings are read twice: to discover the words, and to segment under the lexicon with those added.
+    """
     data = Context(spark, data_dir)
     texts = clean(data.texts("postings"))
     lexicon = lexicon_mining.with_discovered_words(texts, "description", data.table("base_lexicon"))
@@ -53,7 +68,10 @@ def discover_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that count in each posting that has any: its tokens without digits or punctuation."""
+    """The words that count in each posting that has any: its tokens without digits or punctuation.
+
+    There are no stop words, and case is kept. All keyword profiles and title classifiers start from these words.
+    """
     return Context(spark, data_dir).words().where("size(words) > 0").select("posting_id", "title", "words")
 
 
@@ -64,13 +82,20 @@ def unlisted_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_domain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of neighbouring words that behave like one term, as candidates for the domain dictionaries."""
+    """Pairs of neighbouring words that behave like one term, as candidates for the domain dictionaries.
+
+    A pair must occur at least 10 times, be at least 20 times more common than chance would make it, and not yet be
+    a word of the merged lexicon.
+    """
     known_terms = Context(spark, data_dir).merged_lexicon()
     return lexicon_mining.compound_candidates(segment_postings(spark, data_dir), known_terms)
 
 
 def refit_lexicon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lexicon word's count before and after adapting to the postings. The result is stored as a lexicon."""
+    """Each lexicon word's count before and after adapting to the postings. The result is stored as a lexicon.
+
+    Three times over, the postings are segmented and each count becomes 1 plus the uses of its word.
+    """
     data = Context(spark, data_dir)
     refitted = refit_lexicon(spark, data.path("postings"), data.path("base_lexicon"), data.scratch("lexicon"))
     return refitted.selectExpr("word", "old_freq", "freq AS new_freq")

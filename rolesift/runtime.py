@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.rolesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+FIELD_OVERHEAD_BYTES = 8
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -54,8 +55,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for the largest results: Parquet takes far less space and can be read by column."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as read back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many partitions to ask for when rows are few but costly, so that Spark must not merge them."""
+    """How many parts to divide work into where Spark cannot tell from the size of the rows."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
@@ -65,8 +77,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit. It reads them, so pass stored or checkpointed rows."""
-    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns))).collect()[0][0]
+    """Measure ``rows``, printed as text, against the broadcast limit. Pass stored or checkpointed rows."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + FIELD_OVERHEAD_BYTES * len(rows.columns)
+    ((size,),) = rows.agg(F.sum(row_bytes)).collect()
     return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
@@ -87,7 +100,10 @@ def collect_if_small(rows: DataFrame, row_bytes: int) -> pa.Table | None:
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows, such as a model's coefficients, as a table whose size the optimiser knows."""
+    """A few rows, such as a vocabulary, as a table.
+
+    Going through Arrow gives a table whose size the optimiser knows and that is read without a Python worker.
+    """
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -9,14 +9,14 @@ from rolesift.operators.lexicon import merge_words
 from rolesift.operators.matching import Matcher, as_requests
 from rolesift.operators.recrawls import live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
-from rolesift.runtime import concurrently
+from rolesift.runtime import concurrently, scratch_table
 from rolesift.settings import RequestColumns
 from rolesift.sources import crawler
 from rolesift.sources.dictionaries import read_dictionaries
 from rolesift.sources.flat_files import read_csv_by_header
 from rolesift.sources.models import load_bank
 from rolesift.sources.posting_store import is_store, load_store
-from rolesift.sources.tables import current_folder, read_table, scratch_table, spread
+from rolesift.sources.tables import current_folder, read_table, spread
 
 POSTING_FORMATS = ("parquet", "csv", "crawler-csv", "crawler-tsv")
 

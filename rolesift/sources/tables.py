@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rolesift.runtime import scratch_folder
+from rolesift.runtime import write_parquet
 from rolesift.sources import files
 
 log = logging.getLogger(__name__)
@@ -94,17 +94,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.load(current_folder(spark, path), "parquet", schema)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a folder that does not exist yet, and return them as read back."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``runtime.checkpoint``, for rows as large as the input: Parquet is far smaller and can be read by column."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"))
-
-
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows just read from ``path`` if they are too few to give every core a split.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolesift.functions.text import strip_list_marks
 from rolesift.operators.profiles import TALLY_SCHEMA, TitleProfiles, add_title_tallies, tally_titles
 from rolesift.operators.segmentation import Segmenter, words_of_postings
-from rolesift.runtime import checkpoint
+from rolesift.runtime import scratch_table
 from rolesift.settings import Limits
 from rolesift.sources import crawler
 from rolesift.sources.tables import write_table
@@ -54,7 +54,7 @@ def publish_keywords(spark: SparkSession, output: str, limits: Limits = Limits()
 
     One new posting can move every weight, so keywords are worked out on request rather than for each batch.
     """
-    keywords = TitleProfiles(checkpoint(_word_counts(output).read(spark)), limits).keywords
+    keywords = TitleProfiles(scratch_table(_word_counts(output).read(spark)), limits).keywords
     return write_table(keywords.select("title", "term", "tf", "score", "ranking"), f"{output}/keywords")
 
 

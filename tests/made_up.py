@@ -60,6 +60,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
 
 
+def barren_tables() -> dict[str, list[tuple]]:
+    """Tables with rows, but with too few titles for a vocabulary, no usable lexicon word and no model."""
+    tables = awkward_tables()
+    postings = [posting for posting in tables["postings"] if posting[1] in ("后端", "dba")]
+    return tables | {"postings": postings, "base_lexicon": [("", 5), ("x", 0)], "role_models": []}
+
+
 def _tokens(chance: random.Random, field: str, count: int) -> list[str]:
     sources = chance.choices([FIELDS[field], COMMON, WORDS, NOISE], [6, 2, 1, 3], k=count)
     return [chance.choice(source) for source in sources]
@@ -88,7 +95,7 @@ def _postings(chance: random.Random) -> list[tuple]:
         *[(*adverts[1][:gap], hole, *adverts[1][gap + 1 :]) for gap in range(4) for hole in (None, "")],
     ]
     chance.shuffle(adverts)
-    ids = [-5, 2**62 + 1, 2**62 + 2, *chance.sample(range(10_000), len(adverts) - 3)]
+    ids = [-(2**63), 2**63 - 2, 2**63 - 1, *chance.sample(range(10_000), len(adverts) - 3)]
     # Half of the times lie within hours of the turn of the half-year.
     hours = [chance.choice([chance.randrange(365 * 24), 181 * 24 + chance.randint(-9, 9)]) for _ in adverts]
     return [(key, *advert, START + timedelta(hours=hour)) for key, advert, hour in zip(ids, adverts, hours)]
@@ -149,7 +156,8 @@ def _samples(chance: random.Random) -> list[tuple]:
 
 def _vectors() -> list[tuple]:
     firsts = [0.0, 1.0, 3.0, -1.0, 1e300, -1e300, None, math.nan, math.inf, -math.inf]
-    return list(enumerate([None, [], [1.0] * 3, [1.0] * 5, *([first, 1.0, 1.0, 0.0] for first in firsts)]))
+    vectors = [None, [], [1.0] * 3, [1.0] * 5, [1e308, -1e308, -1e308, 5.0]]
+    return list(enumerate(vectors + [[first, 1.0, 1.0, 0.0] for first in firsts]))
 
 
 def _lexicon(chance: random.Random) -> list[tuple]:
@@ -161,9 +169,8 @@ def _lexicon(chance: random.Random) -> list[tuple]:
 def _dictionary_lines() -> list[tuple]:
     lines = [f"{WORDS[0]}{WORDS[1]} \t 900\r", f"{WORDS[2]} 1", "3D\t7", "3d\r008", "3D\n9", "\ufeff词 5", "", " \r"]
     lines += ["词", "词 0", "词 -3", "词 1.5", "词 5 n", "词 1234567890123", "词 ５", "词\u30005"]
-    return [(name, line_no, line) for name in ("a.dict", "_b.dict") for line_no, line in enumerate(lines, 1)] + [
-        ("c.dict", 1, "\ufeff首 4")
-    ]
+    rows = [(name, line_no, line) for name in ("a.dict", "_b.dict") for line_no, line in enumerate(lines, 1)]
+    return rows + [("c.dict", 1, "\ufeff首 4"), ("", 1, "无名 1"), ("../词/" * 80, 1, "长名 2")]
 
 
 def role_models() -> list[tuple]:

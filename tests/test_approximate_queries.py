@@ -76,3 +76,11 @@ def test_joining_unlisted_words_keeps_the_text_and_leaves_fewer_stray_letters(sp
     descriptions = tables.mapping("clean_postings", "posting_id", "description")
     assert {key: "".join(tokens) for key, tokens in result.items()} == descriptions
     assert stray_letters(result.values()) <= stray_letters(row["tokens"] for row in tables.rows("segment_postings")) / 2
+
+
+def test_the_joined_words_are_words_in_the_separately_segmented_samples(spark, given):
+    listed = given.mapping("base_words", "word", "freq")
+    true_words = {token for row in given.rows("role_samples") for token in row["tokens"] or []}
+    tokens = [token for row in words.segment_unlisted_words(spark, given.folder).collect() for token in row.tokens]
+    joined = [token for token in tokens if len(token) > 1 and not token.isascii() and token not in listed]
+    assert np.mean([token in true_words for token in joined]) > 0.9

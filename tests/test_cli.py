@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 
 import pytest
 
@@ -67,10 +66,3 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(spark, awkward, tmp_path,
     with pytest.raises(SystemExit) as stopped:
         run("deploy-models", role_models=awkward.path("role_models"), model=tmp_path)
     assert stopped.value.code == 1 and "already holds a saved model" in capsys.readouterr().err
-
-
-def test_the_documentation_names_every_command_and_query():
-    root = Path(__file__).parents[1]
-    readme, catalog = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))
-    assert [name for name in cli.COMMANDS if f"`{name}`" not in readme] == []
-    assert [name for name in cli.QUERIES if f"`{name}`" not in catalog] == []

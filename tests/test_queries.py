@@ -24,6 +24,15 @@ SIZE_DEPENDENT = [
     "nearest_frequent_title",
     "title_families",
 ]
+NEEDING_WORDS_OR_MODELS = [
+    "build_title_keywords",
+    "title_weight_vectors",
+    "own_keyword_features",
+    "suggest_titles_for_resumes",
+    "match_resumes_to_roles",
+    "resume_keyword_features",
+    "role_overlap",
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +40,11 @@ def empty(tmp_path_factory) -> Statements:
     return Statements(made_up.write_tables(tmp_path_factory.mktemp("empty"), {"role_models": made_up.role_models()}))
 
 
+@pytest.fixture(scope="module")
+def barren(tmp_path_factory) -> Statements:
+    return Statements(made_up.write_tables(tmp_path_factory.mktemp("barren"), made_up.barren_tables()))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_given_tables(spark, given, name):
     assert_same(QUERIES[name](spark, given.folder), given.table(name))
@@ -49,6 +63,11 @@ def test_when_nothing_can_be_broadcast(spark, awkward, no_broadcasts, name):
     assert_same(QUERIES[name](spark, awkward.folder), awkward.table(name))
 
 
+@pytest.mark.parametrize("name", NEEDING_WORDS_OR_MODELS)
+def test_without_vocabulary_lexicon_or_models(spark, barren, name):
+    assert_same(QUERIES[name](spark, barren.folder), barren.table(name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty, name):
     result = QUERIES[name](spark, empty.folder)
