@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_SETTING = "spark.rolesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 8
@@ -36,7 +37,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if shared and (current is None or urlparse(shared).path.rstrip("/") not in current):
         context.setCheckpointDir(shared)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         temporary = tempfile.mkdtemp(prefix="rolesift-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -67,8 +68,15 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many parts to divide work into where Spark cannot tell from the size of the rows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many parts to divide work into where Spark cannot tell from the size of the rows.
+
+    It is the session's number of shuffle partitions, but at least one per core. On a single machine that has
+    made no choice it is just that, since Spark's default of 200 is meant for a cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -114,3 +122,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

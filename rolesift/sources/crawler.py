@@ -54,7 +54,7 @@ def _with_status(records: DataFrame) -> DataFrame:
 
 
 def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Spark knows one line end per file, and files mix two. So LF ends a record, and the CR of a CRLF goes afterwards.
+    """Read with LF as the line end and then remove the CR of each CRLF, because one file may mix the two.
 
     Such a CR trails a last field that needed no quotes, stands inside a value, or is all there is of an empty line.
     A description that was quoted only because it ends in a lone CR looks like the first case, and loses that CR.
@@ -70,7 +70,10 @@ def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
 
 def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The files are read as lines, because Spark's CSV reader silently skips a record of only tabs and spaces."""
+    """Read lines and parse each, because Spark's CSV reader silently skips a record of only tabs and spaces.
+
+    A large file is read in several splits. Its header is the line with the lowest ``position``.
+    """
     lines = checkpoint(
         spark.read.text(folder, pathGlobFilter="*.tsv")
         .where("value != ''")

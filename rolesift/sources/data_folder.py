@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.sources.tables import spread
+from rolesift.sources.splits import spread_table
 
 _ADVERT = "title string, education string, description string, city string, crawled_at timestamp"
 
@@ -44,4 +44,4 @@ class DataFolder:
 
     def texts(self, name: str) -> DataFrame:
         """A table, split finely enough for costly work on each row."""
-        return spread(self.table(name), self.path(name))
+        return spread_table(self.table(name), self.path(name))

@@ -16,7 +16,8 @@ from rolesift.sources.dictionaries import read_dictionaries
 from rolesift.sources.flat_files import read_csv_by_header
 from rolesift.sources.models import load_bank
 from rolesift.sources.posting_store import is_store, load_store
-from rolesift.sources.tables import current_folder, read_table, spread
+from rolesift.sources.splits import spread_csv, spread_table
+from rolesift.sources.tables import current_folder, read_table
 
 POSTING_FORMATS = ("parquet", "csv", "crawler-csv", "crawler-tsv")
 
@@ -24,7 +25,7 @@ POSTING_FORMATS = ("parquet", "csv", "crawler-csv", "crawler-tsv")
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, split finely enough for costly work on each row."""
     folder = current_folder(spark, path)
-    return spread(spark.read.parquet(folder), folder)
+    return spread_table(spark.read.parquet(folder), folder)
 
 
 def read_requests(spark: SparkSession, path: str, columns: RequestColumns = RequestColumns()) -> DataFrame:
@@ -43,9 +44,10 @@ def read_postings(spark: SparkSession, path: str, format: str = "parquet") -> Da
     if format == "parquet":
         postings = live_postings(load_store(spark, path).versions) if is_store(spark, path) else read_texts(spark, path)
     elif format == "csv":
-        postings = spread(read_csv_by_header(spark, path).withColumnsRenamed(crawler.HEADERS), path)
+        postings = spread_csv(read_csv_by_header(spark, path).withColumnsRenamed(crawler.HEADERS), path)
     elif format in POSTING_FORMATS:
-        postings = spread(crawler.accepted(crawler.read_records(spark, path, format.removeprefix("crawler-"))), path)
+        records = crawler.read_records(spark, path, kind=format.removeprefix("crawler-"))
+        postings = spread_csv(crawler.accepted(records), path)
     else:
         raise ValueError(f"Postings come as one of {POSTING_FORMATS}, not as {format!r}.")
     if missing := [name for name in ("title", "description") if name not in postings.columns]:

@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 
 MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v(\d{10})-(whole|changes)-[0-9a-f]{8}")
-MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class Version(NamedTuple):
@@ -92,15 +91,3 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table written by ``write_table``, or plain Parquet files."""
     return spark.read.load(current_folder(spark, path), "parquet", schema)
-
-
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows just read from ``path`` if they are too few to give every core a split.
-
-    It is meant for text that is about to be segmented. Large inputs pass through without a shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and files.total_bytes(spark, path) < cores * MIN_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rolesift.runtime import PARTITIONS_SETTING, task_count
 from rolesift.sources.tables import Version, live_versions, new_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,10 +36,11 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STREAM_DEFAULTS`` for a while, where the session has made no choice of its own."""
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    """Apply ``STREAM_DEFAULTS`` and a number of state partitions, where the session has made no choice of its own."""
+    defaults = STREAM_DEFAULTS | {PARTITIONS_SETTING: str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

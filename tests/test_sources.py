@@ -12,19 +12,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rolesift.operators.bank import MAX_MODELS, Bank, RoleModel
-from rolesift.sources import crawler
+from rolesift.sources import crawler, splits
 from rolesift.sources.data_folder import SCHEMAS
 from rolesift.sources.deliveries import audit, restore_deliveries, restored_file_id
 from rolesift.sources.flat_files import write_csv
+from rolesift.sources.inputs import read_postings
 from rolesift.sources.models import load_bank, save_bank
 from rolesift.sources.tables import new_version, read_table, write_table
-from tests.support import tuples
+from tests.support import planned, tuples
 
 MODEL = RoleModel("产品/'经理'", ["产品", None, "\n"], [0.1, 0.2, -1 / 3], -0.5)
 CONTROLS = ["\0", "\x1a", "\x85", "\u2028"]
 
 
-def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]]]:
+def random_export(chance: random.Random, kind: str, size: int) -> tuple[str, list[list[str]]]:
     """A made-up export with broken records, and the records that it holds."""
     pieces = ["a", "岗", " ", "#", "\\", "\\N", '"', ",", "🚀", *CONTROLS]
     pieces += ["\n", "\r\n", "\ra", "\t"] if kind == "csv" else []
@@ -32,7 +33,7 @@ def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]
     def field() -> str:
         return "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 3, 4, 4])))
 
-    records = [[field() for _ in range(chance.choice([2, 4, 4, 5]))] for _ in range(chance.randrange(6))]
+    records = [[field() for _ in range(chance.choice([2, 4, 4, 5]))] for _ in range(size)]
     text = chance.choice(["", "\ufeff"])
     for record in [["", "岗位名", "经验与学历", "工作描述"], *records]:
         line = io.StringIO()
@@ -46,7 +47,8 @@ def random_export(chance: random.Random, kind: str) -> tuple[str, list[list[str]
 @pytest.mark.parametrize("kind", ["csv", "tsv"])
 def test_exports_are_read_and_audited_as_they_were_written(spark, tmp_path, kind):
     chance = random.Random(5)
-    exports = [random_export(chance, kind) for _ in range(300)]
+    exports = [random_export(chance, kind, chance.randrange(6)) for _ in range(300)]
+    exports.append(random_export(chance, kind, 200_000))  # Spans several read buffers, and as TSV two splits.
     archive = [(file_id, f"x.{kind}", text) for file_id, (text, _) in enumerate(exports)]
     deliveries = spark.createDataFrame(archive, SCHEMAS["posting_files"])
     written = [
@@ -97,6 +99,19 @@ def test_csv_keeps_every_value(spark, tmp_path, header):
         write_csv(table, str(tmp_path / "csv"), header)
 
 
+@pytest.mark.parametrize("format", ["parquet", "csv"])
+def test_only_an_input_that_cannot_be_split_is_dealt_out(spark, tmp_path, monkeypatch, format):
+    cores = spark.sparkContext.defaultParallelism
+    if cores <= splits.TOLERATED_IMBALANCE:
+        pytest.skip("With so few cores, one task is never too few.")
+    monkeypatch.setattr(splits, "MIN_SPLIT_BYTES", 1)
+    postings = spark.range(0, 100 * cores, numPartitions=cores).selectExpr("'a' AS title", "'b' AS description")
+    for file_count in (1, cores):
+        postings.coalesce(file_count).write.save(f"{tmp_path}/{file_count}", format, header=True)
+        read = read_postings(spark, f"{tmp_path}/{file_count}", format)
+        assert ("Exchange" in planned(read)) == (file_count == 1)
+
+
 def test_a_table_can_replace_itself_and_survives_a_stopped_write(spark, tmp_path):
     path = str(tmp_path)
     (tmp_path / "notes.txt").write_text("not ours")
