@@ -24,10 +24,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return [entry.getPath().getName() for entry in storage.listStatus(location, matching)]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or below a path, which may hold wildcards."""
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and the total bytes of the files at or below a path, which may hold wildcards."""
     storage, location = _locate(spark, path)
-    return sum(storage.getContentSummary(entry.getPath()).getLength() for entry in storage.globStatus(location))
+    summaries = [storage.getContentSummary(entry.getPath()) for entry in storage.globStatus(location)]
+    return sum(summary.getFileCount() for summary in summaries), sum(summary.getLength() for summary in summaries)
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -21,9 +21,10 @@ def spread_table(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows just read from the Parquet table at ``path``, if its splits would leave cores idle."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    file_count, total_bytes = files.count_and_size(spark, path)
+    if file_count >= cores:
         return rows
-    is_small = files.total_bytes(spark, path) < cores * MIN_SPLIT_BYTES / TOLERATED_IMBALANCE
+    is_small = total_bytes < cores * MIN_SPLIT_BYTES / TOLERATED_IMBALANCE
     # Counting reads only the footers.
     split_sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"))
     return rows.repartition(cores) if is_small or _is_uneven(split_sizes) else rows
