@@ -9,4 +9,22 @@ From the top down:
 * ``functions`` are column expressions, and ``kernels`` the NumPy routines that run inside tasks.
 """
 
+from rolesift.operators.bank import Bank, RoleModel
+from rolesift.operators.matching import Matcher
+from rolesift.operators.profiles import TitleProfiles
+from rolesift.operators.segmentation import Segmenter, words_of_postings
+from rolesift.settings import Limits, Training
+from rolesift.sources.tables import read_table
+
+__all__ = [
+    "Bank",
+    "Limits",
+    "Matcher",
+    "RoleModel",
+    "Segmenter",
+    "TitleProfiles",
+    "Training",
+    "read_table",
+    "words_of_postings",
+]
 __version__ = "0.1.0"
