@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesift.jobs import exports, ingest, keywords, lexicons, role_banks, scoring, title_classifiers, watch
+from rolesift.jobs import exports, ingest, keywords, lexicons, reports, role_banks, scoring, title_classifiers, watch
 from rolesift.operators.encoding import ENCODINGS
 from rolesift.plans.catalog import QUERIES
 from rolesift.sources.inputs import POSTING_FORMATS
@@ -56,6 +56,8 @@ COMMANDS: dict[str, Callable] = {
     "match-supplied": scoring.match_supplied,
     "match-titles": scoring.match_titles,
     "score-vectors": scoring.score_vectors,
+    "report-matches": reports.report_matches,
+    "evaluate-models": reports.evaluate_models,
     "export-postings": exports.export_postings,
     "export-title-counts": exports.export_title_counts,
     "export-keywords": exports.export_keywords,
@@ -98,6 +100,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "postings": {"help": "table or folder of raw postings"},
     "recrawls": {"help": "table of later visits to adverts"},
     "replace": {"help": "supersede a model that is already saved"},
+    "report": {"help": "which report to write", "choices": list(reports.MATCH_REPORTS)},
     "result": {"help": "what to keep", "choices": list(watch.RESUME_STREAMS)},
     "resumes": {"help": "table or drop folder of résumés"},
     "role": {"help": "name of the role that the model recognises"},

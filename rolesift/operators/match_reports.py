@@ -113,9 +113,10 @@ def verdict_changes(resumes: DataFrame, bank: Bank, base: Segmenter, domain: Seg
     return changed.withColumn("outcome", F.expr("if(domain_margin > 0, 'gained', 'lost')"))
 
 
-def score_percentiles(scores: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def score_percentiles(resumes: DataFrame, matcher: Matcher, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Each role's ``probability`` at the given percentiles (``pct``), within 0.1 points of rank."""
     shares = [pct / 100 for pct in percentiles]
+    scores = matcher.scores(resumes)
     summary = scores.groupBy("role_name").agg(
         F.count("*").alias("n_requests"),
         F.percentile_approx("probability", shares, PERCENTILE_ACCURACY).alias("probability"),

@@ -115,7 +115,8 @@ def domain_term_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_role_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role's score percentiles over all requests, for cut-offs that admit a chosen share."""
-    return match_reports.score_percentiles(resume_role_scores(spark, data_dir))
+    data = Context(spark, data_dir)
+    return match_reports.score_percentiles(data.texts("resumes"), data.bank_matcher())
 
 
 def role_model_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

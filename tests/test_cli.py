@@ -1,3 +1,5 @@
+"""The command line, run the way a user would."""
+
 from __future__ import annotations
 
 import re
@@ -5,6 +7,7 @@ import re
 import pytest
 
 from rolesift import cli
+from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.tables import read_table
 from tests.made_up import CSV_HEADER, FIELDS
 from tests.support import assert_same, tuples
@@ -56,6 +59,27 @@ def test_one_text_can_be_tried(spark, awkward, tmp_path, capsys):
     assert [role for role, verdict in verdicts if verdict == "suitable"] == ["backend"] and len(verdicts) == 4
 
 
+@pytest.mark.parametrize(("report", "query"), [("shortlists", "shortlist_candidates"), ("overlap", "role_overlap")])
+def test_a_report_on_a_model_folder_equals_its_query(spark, awkward, tmp_path, report, query):
+    folders = {name: tmp_path / name for name in ("model", "dictionaries", "output")}
+    restore_dictionaries(spark.read.parquet(awkward.path("domain_dict_lines")), str(folders["dictionaries"]))
+    run("deploy-models", role_models=awkward.path("role_models"), model=folders["model"])
+    inputs = {"resumes": awkward.path("resumes"), "lexicon": awkward.path("base_lexicon")}
+    run("report-matches", report=report, **inputs, **folders)
+    assert_same(read_table(spark, str(folders["output"])), awkward.table(query))
+
+
+def test_a_trained_bank_with_an_unfitted_role_can_be_evaluated(spark, awkward, tmp_path):
+    samples = awkward.path("role_samples")
+    cli.main(["train-bank", f"--samples={samples}", f"--output={tmp_path}", "--roles", "backend", "unheard of"])
+    run("evaluate-models", samples=samples, model=tmp_path / "model", output=tmp_path)
+
+    outcomes = {row.role_name: row for row in read_table(spark, f"{tmp_path}/outcomes").collect()}
+    at_own_cutoff = read_table(spark, f"{tmp_path}/curves").where("cutoff > 0").orderBy("cutoff").first()
+    assert outcomes["unheard of"].n_total == 0
+    assert at_own_cutoff.n_accepted == outcomes["backend"].true_pos + outcomes["backend"].false_pos
+
+
 def test_a_named_query_is_stored(spark, awkward, tmp_path):
     run("query", name="index_titles", data=awkward.folder, output=tmp_path)
     assert_same(read_table(spark, str(tmp_path)), awkward.table("index_titles"))

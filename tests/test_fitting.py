@@ -1,3 +1,5 @@
+"""Drawing examples, and fitting logistic regressions against a brute-force minimiser."""
+
 from __future__ import annotations
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Keyword profiles of a few postings, against hand-worked values and against MLlib."""
+
 from __future__ import annotations
 
 import pytest

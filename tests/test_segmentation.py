@@ -1,3 +1,5 @@
+"""Segmenting against trying every cut, and the lexicon steps that feed it."""
+
 from __future__ import annotations
 
 import random

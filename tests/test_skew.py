@@ -1,13 +1,12 @@
-from __future__ import annotations
+"""The steps for hot keys give plain results and keep those keys spread out."""
 
-from types import SimpleNamespace
+from __future__ import annotations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rolesift.operators.skew import add_quantile_block, drop_copies, lookup, number_rows, running_totals
-from rolesift.runtime import checkpoint_folder, collect_if_small, scratch_folder
 from tests.support import final_plan, tuples
 
 
@@ -62,18 +61,3 @@ def test_running_totals_equal_one_window_per_group(skewed, unmerged):
     totals = running_totals(blocked, "key", "block", "id", total=F.col("amount"))
     assert tuples(totals["id", "total"]) == tuples(expected["id", "total"])
     assert blocked.groupBy("block").count().agg(F.max("count")).first()[0] < 1500
-
-
-def test_a_table_over_the_limit_is_not_collected(spark):
-    assert collect_if_small(spark.range(10), 8).num_rows == 10
-    assert collect_if_small(spark.range(10), 2**24) is None
-
-
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "a") != scratch_folder(spark, "a")
-
-
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(cluster)

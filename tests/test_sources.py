@@ -1,3 +1,5 @@
+"""Reading and writing exports, tables and models without loss."""
+
 from __future__ import annotations
 
 import csv

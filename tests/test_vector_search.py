@@ -1,3 +1,5 @@
+"""Vector searches and connected components, against comparing all pairs."""
+
 from __future__ import annotations
 
 import random
