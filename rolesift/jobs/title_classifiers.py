@@ -15,9 +15,10 @@ from rolesift.operators.evaluation import held_out_errors
 from rolesift.operators.logistic import count_patterns, fit_each, fit_one
 from rolesift.operators.postings import leading_titles
 from rolesift.operators.profiles import TitleProfiles
+from rolesift.operators.sampling import narrow_to_targets
 from rolesift.operators.skew import lookup
 from rolesift.operators.title_training import TitleFit, encoded_examples, predict
-from rolesift.runtime import checkpoint
+from rolesift.runtime import checkpoint, scratch_table
 from rolesift.settings import FEATURED_CLASS, Limits, Training
 from rolesift.sources import files
 from rolesift.sources.inputs import keep_words, read_words
@@ -69,7 +70,8 @@ def train_title(
     profiles = TitleProfiles.from_words(words, limits)
     title_if_any = leading_titles(profiles.lists.where("is_frequent"), place + 1)[-1:]
     target = profiles.lists.where(F.col("title").isin(title_if_any))
-    examples = checkpoint(encoded_examples(words, profiles, target, encoding, training))
+    candidates = scratch_table(narrow_to_targets(words, profiles.lists, title_if_any, training))
+    examples = checkpoint(encoded_examples(candidates, profiles, target, encoding, training))
 
     classifier = fit_one(count_patterns(examples.where("split_name = 'train'")), training)
     if classifier is None:

@@ -74,8 +74,10 @@ class TitleProfiles:
 
     @cached_property
     def lists(self) -> DataFrame:
-        """``titles`` with their ``keywords`` in slot order, which may be none. Checkpointed."""
-        return checkpoint(self._gather(best_terms(self.limits.keywords).alias("keywords")))
+        """``titles`` with their ``keywords`` in slot order, which may be none, and ``keyword_ids``. Checkpointed."""
+        gathered = self._gather(_best_entries(self.limits.keywords).alias("entries"))
+        parts = {"keywords": F.col("entries.term"), "keyword_ids": F.col("entries.term_id")}
+        return checkpoint(gathered.withColumns(parts).drop("entries"))
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -118,9 +120,9 @@ class TitleProfiles:
         return self._summarise(self._relevant_counts.repartition("title"), collected)
 
 
-def best_terms(k: int) -> Column:
-    """An aggregate over weighed counts: the ``k`` terms with the highest score, best first, ties by term."""
-    return F.slice(_sorted_entries(falling("score"), "term")["term"], 1, k)
+def _best_entries(k: int) -> Column:
+    """An aggregate over weighed counts: ``term`` and ``term_id`` of the ``k`` highest scores; ties by term."""
+    return F.slice(_sorted_entries(falling("score"), "term", "term_id"), 1, k)
 
 
 def _sorted_entries(*fields: Column | str) -> Column:
@@ -165,7 +167,7 @@ def keyword_drift(words: DataFrame, limits: Limits = Limits()) -> DataFrame:
     tally = scratch_table(tally_terms(words.withColumn("half_start", utc_half_year("crawled_at")), period))
     profiles = TitleProfiles(scratch_table(add_title_tallies(tally)), limits)
     weights = lookup(profiles.vocabulary.weigh(tally), profiles.frequent.select("title"), "title", "term", "left_semi")
-    lists = weights.groupBy(*period).agg(best_terms(limits.keywords).alias("keywords"))
+    lists = weights.groupBy(*period).agg(_best_entries(limits.keywords)["term"].alias("keywords"))
     previous = F.lag("keywords").over(Window.partitionBy("title").orderBy("half_start"))
     return lists.withColumns(
         {

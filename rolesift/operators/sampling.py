@@ -5,6 +5,8 @@ Every draw is a hash of the seed and a key, so it survives retries and any reord
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from rolesift.operators.skew import lookup, number_rows
 from rolesift.runtime import checkpoint
 from rolesift.settings import Training
 
+SPARE_CANDIDATES = 100
+
 
 def split_name(training: Training, *keys: str) -> Column:
     """``train`` or ``test``, drawn from the keys alone."""
@@ -24,6 +28,18 @@ def example_pool(postings: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(postings, titles.where("has_keywords").select("title"), "title", "posting_id", "left_semi")
 
 
+def narrow_to_targets(postings: DataFrame, titles: DataFrame, targets: Sequence[str], training: Training) -> DataFrame:
+    """The first stage of drawing for just a few targets: all their postings, and a random part of the others.
+
+    ``draw_examples`` then costs as much as the targets are large, not the corpus. The part is over twice as
+    large as the most negatives that can be wanted; the chance that it falls short is below 1e-20.
+    """
+    is_target = F.col("title").isin(list(targets))
+    sizes = dict(titles.where("has_keywords").groupBy(is_target).agg(F.sum("n_postings")).collect())
+    share = (2 * sizes.get(True, 0) + SPARE_CANDIDATES) / sizes.get(False, 1)
+    return postings.where(is_target | (draw(training.seed, "candidate", "posting_id") < share))
+
+
 def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Training()) -> DataFrame:
     """For each target ``title``: all its postings against between one and as many postings of other titles.
 

@@ -15,7 +15,6 @@ from rolesift.operators.components import connected_components
 from rolesift.operators.postings import class_order
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.skew import add_rising_id, lookup
-from rolesift.operators.tfidf import count_vectors
 from rolesift.operators.tiles import VECTOR
 from rolesift.operators.vector_search import spanning_links
 from rolesift.runtime import checkpoint
@@ -28,8 +27,14 @@ def families(profiles: TitleProfiles, min_shared: int = 10) -> DataFrame:
     all that links connect, and is named after its member with the most postings.
     """
     # With a 1 for each keyword, the dot product of two titles is the number of keywords that they share.
-    bits = count_vectors(profiles.lists.where("has_keywords"), "keywords", profiles.vocabulary.terms)
-    vectors = bits.withColumnRenamed("tfs", "values").withColumn("cell", F.get("keywords", 0)).drop("keywords")
+    vectors = profiles.lists.where("has_keywords").selectExpr(
+        "title",
+        "n_postings",
+        "is_frequent",
+        "keyword_ids AS term_ids",
+        "array_repeat(1, size(keyword_ids)) AS values",
+        "get(keyword_ids, 0) AS cell",
+    )
     titles = add_rising_id(vectors, class_order(), "id")
     linkable = titles.where(F.size("term_ids") >= min_shared)
     links = spanning_links(linkable.select(*VECTOR), linkable.where("is_frequent").select(*VECTOR, "cell"), min_shared)

@@ -16,6 +16,7 @@ from rolesift.operators.logistic import count_patterns, fit_one
 from rolesift.operators.postings import leading_titles
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.sampling import draw_examples, example_pool
+from rolesift.operators.tfidf import count_vectors
 from rolesift.runtime import broadcast_if_small, checkpoint
 from rolesift.settings import Limits, Training
 
@@ -53,9 +54,11 @@ def encoded_examples(
         raise ValueError(f"The encoding is one of {ENCODINGS}, not {encoding!r}.")
     examples = checkpoint(draw_examples(example_pool(words, profiles.lists), targets, training))
     lists, by = (targets, "target") if encoding == "target" else (profiles.lists, "title")
-    with_words = words.join(broadcast_if_small(examples), "posting_id")
-    encoded = encode_postings(with_words, lists.select("title", "keywords"), profiles.limits.keywords, by)
-    return encoded.select(*examples.columns, "features")
+    # Words and keywords are compared by their ids, which take a fraction of the space if the join has to shuffle.
+    word_ids = count_vectors(words, "words", profiles.vocabulary.terms).withColumn("words", F.col("term_ids"))
+    keyword_ids = lists.select("title", F.col("keyword_ids").alias("keywords"))
+    with_words = word_ids.join(broadcast_if_small(examples), "posting_id")
+    return encode_postings(with_words, keyword_ids, profiles.limits.keywords, by).select(*examples.columns, "features")
 
 
 def predict(examples: DataFrame, width: int) -> DataFrame:

@@ -29,7 +29,8 @@ def own_keyword_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     words = Context(spark, data_dir).kept_words()
     profiles = TitleProfiles.from_words(words)
-    return encode_postings(words, profiles.lists, profiles.limits.keywords).select("posting_id", "title", "features")
+    encoded = encode_postings(words, profiles.lists.select("title", "keywords"), profiles.limits.keywords)
+    return encoded.select("posting_id", "title", "features")
 
 
 def title_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rolesift.kernels.newton import fit_logistic
 from rolesift.operators import logistic
 from rolesift.operators.logistic import count_patterns, fit_each, fit_one
-from rolesift.operators.sampling import draw_examples
+from rolesift.operators.sampling import draw_examples, narrow_to_targets
 from rolesift.settings import Training
 from tests import brute_force
 from tests.support import tuples
@@ -99,6 +99,14 @@ def test_the_number_of_negatives_can_be_fixed(pool):
     assert tuples(drawn.groupBy("target").avg("flag").drop("target").distinct()) == [(0.5,)]
 
 
+def test_a_narrowed_pool_is_small_but_holds_all_positives_and_enough_negatives(pool):
+    titles = pool.groupBy("title").agg(F.count("*").alias("n_postings"), F.lit(True).alias("has_keywords"))
+    narrowed = narrow_to_targets(pool, titles, ["7"], Training())
+    drawn = draw_examples(narrowed, titles.where("title = '7'"), Training(negative_share=1.0))
+    assert narrowed.count() < 250
+    assert tuples(drawn.groupBy("flag").count()) == [(0, 20), (1, 20)]
+
+
 @pytest.mark.parametrize("others", [0, 2])
 def test_a_target_takes_all_other_postings_if_they_are_too_few(spark, others):
     pool = spark.range(900).selectExpr("id AS posting_id", f"if(id < {others}, chr(97 + id * 25), 'main') AS title")
