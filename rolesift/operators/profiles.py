@@ -116,7 +116,7 @@ class TitleProfiles:
         return titles.withColumn("is_frequent", F.col("has_keywords") & is_large)
 
     def _gather(self, collected: Column) -> DataFrame:
-        """``_summarise`` with a collected list. Partial lists would not shrink the shuffle, so it comes first."""
+        """``_summarise`` with a collected list. Rows are shuffled first, since partial lists would be no smaller."""
         return self._summarise(self._relevant_counts.repartition("title"), collected)
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from rolesift import Bank, Matcher, Segmenter, TitleProfiles, words_of_postings
 from rolesift.plans import sql
 from rolesift.plans.catalog import QUERIES
 from tests import made_up
@@ -82,3 +83,14 @@ def test_on_empty_tables(spark, empty, name):
 def test_a_statement_can_stand_alone(awkward):
     alone = Statements(awkward.folder).connection.sql(sql.statement("refresh_title_keywords"))
     assert_same(alone.arrow().read_all(), awkward.table("refresh_title_keywords"))
+
+
+def test_the_exported_classes_give_the_results_of_the_queries(spark, awkward):
+    names = "postings", "base_lexicon", "role_models", "resumes"
+    postings, lexicon, role_models, resumes = (spark.read.parquet(awkward.path(name)) for name in names)
+    segmenter = Segmenter(lexicon)
+    profiles = TitleProfiles.from_words(words_of_postings(postings, segmenter))
+    matcher = Matcher(segmenter, Bank.from_table(role_models, "screen"))
+
+    assert_same(profiles.keywords["title", "term", "score", "ranking"], awkward.table("build_title_keywords"))
+    assert_same(matcher.screen(resumes), awkward.table("screen_resumes"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from rolesift.sources.deliveries import restore_deliveries, restored_file_id
 from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.tables import read_table
 from rolesift.streaming.postings import read_quarantine
+from rolesift.streaming.resumes import read_candidates
 from rolesift.streaming.sinks import STREAM_DEFAULTS, RunningTable
 from tests.support import assert_same, tuples
 
@@ -57,6 +60,30 @@ def test_resume_streams_resume(spark, awkward, tmp_path, result, kind, query):
     assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
 
 
+def test_a_stream_that_keeps_running_takes_new_files_and_can_be_read_meanwhile(spark, awkward, tmp_path):
+    role_banks.deploy_models(spark, awkward.path("role_models"), f"{tmp_path}/model")
+    (tmp_path / "in").mkdir()
+    pq.write_table(awkward.table("resumes"), tmp_path / "in" / ".draft")
+    paths = f"{tmp_path}/in", awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out"
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(watch.watch_resumes, spark, *paths, "candidates", every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            assert read_candidates(spark, f"{tmp_path}/out").isEmpty()
+            (tmp_path / "in" / ".draft").rename(tmp_path / "in" / "0.parquet")
+            # The first wait may be ended by a look at the folder that began before the file arrived.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            meanwhile = tuples(read_candidates(spark, f"{tmp_path}/out"))
+        finally:
+            stream.stop()
+    assert len(meanwhile) == len(awkward.table("latest_requests"))
+    assert tuples(job.result()) == meanwhile
+
+
 def test_word_counts_resume(spark, awkward, tmp_path):
     for _ in deliveries(awkward.table("postings"), "crawled_at", tmp_path / "in"):
         forget_last_commit(tmp_path / "out")
