@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint
-from rolesift.sources.flat_files import RFC_4180
 
 # The export's headers in file order, and the names that they get. The first has no name in the file.
 HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "education", "工作描述": "description"}
 FIELDS = list(HEADERS.values())
 EXPORT_SCHEMA = ", ".join(f"`{header}` string" for header in [*HEADERS, "raw_record"])
 
+CSV_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+CSV_RECORD = f"{CSV_FIELD}(?:,{CSV_FIELD})*+"
 NO_QUOTE = "\ufffe"  # A code point that Unicode reserves as never being a character.
-CSV_OPTIONS = {**RFC_4180, "header": True, "multiLine": True, "lineSep": "\n"}
-TSV_OPTIONS = {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE}
-KEEP_MALFORMED = {"columnNameOfCorruptRecord": "raw_record"}
+TSV_OPTIONS = {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE, "columnNameOfCorruptRecord": "raw_record"}
 
 
 def read_records(spark: SparkSession, folder: str, kind: str = "csv") -> DataFrame:
@@ -47,6 +46,11 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != "accepted").withColumnRenamed("status", "reason")
 
 
+def unified_text(text: str) -> Column:
+    """A whole export without its byte order mark, and with LF for every CRLF."""
+    return F.replace(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit("\r\n"), F.lit("\n"))
+
+
 def _with_status(records: DataFrame) -> DataFrame:
     complete = F.expr(" AND ".join(f"{field} != ''" for field in FIELDS))
     status = F.when(F.col("raw_record").isNotNull(), "malformed").when(complete, "accepted").otherwise("incomplete")
@@ -54,19 +58,25 @@ def _with_status(records: DataFrame) -> DataFrame:
 
 
 def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read with LF as the line end and then remove the CR of each CRLF, because one file may mix the two.
+    """Cut each file into records and fields while its quotes are still there. A task holds one file at a time.
 
-    Such a CR trails a last field that needed no quotes, stands inside a value, or is all there is of an empty line.
-    A description that was quoted only because it ends in a lone CR looks like the first case, and loses that CR.
+    Spark's CSV reader knows one kind of line end per file. Where a file mixes LF and CRLF, it leaves no way to
+    tell a quoted CR from half a line end.
     """
-    records = reader.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS, **KEEP_MALFORMED, pathGlobFilter="*.csv").csv(folder)
-    return (
-        records.withColumn("source_file", F.col("_metadata.file_name"))
-        .withColumnsRenamed(HEADERS)
-        .withColumn("description", F.regexp_replace("description", r'\A([^",\r\n]*+)\r\z', "$1"))
-        .withColumns({field: F.replace(field, F.lit("\r\n"), F.lit("\n")) for field in FIELDS})
-        .where(~F.col("raw_record").eqNullSafe("\r") & ~F.col("raw_record").eqNullSafe(""))
-    )
+    exports = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    lines = F.array_remove(F.regexp_extract_all(unified_text("value"), F.lit(CSV_RECORD), 0), "")
+    source_file = F.col("_metadata.file_name").alias("source_file")
+    records = exports.select(source_file, F.posexplode(lines).alias("place", "line"))
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+
+    def value(place: int) -> Column:
+        field = F.get("fields", place)
+        unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), unquoted).otherwise(field)
+
+    raw_record = F.when(F.size("fields") != len(FIELDS), F.col("line")).alias("raw_record")
+    values = [value(place).alias(name) for place, name in enumerate(FIELDS)]
+    return records.where("place > 0").withColumn("fields", fields).select(*values, raw_record, "source_file")
 
 
 def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,5 +96,5 @@ def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     headers = checkpoint(lines.groupBy("file_path").agg(F.min("position").alias("header")))
     body = lookup(lines, headers, "file_path", "position").where("position != header")
-    record = F.from_csv("value", EXPORT_SCHEMA, TSV_OPTIONS | KEEP_MALFORMED).alias("record")
+    record = F.from_csv("value", EXPORT_SCHEMA, TSV_OPTIONS).alias("record")
     return body.select(record, "source_file").select("record.*", "source_file").withColumnsRenamed(HEADERS)

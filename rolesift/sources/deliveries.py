@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolesift.sources import files
-from rolesift.sources.crawler import FIELDS
+from rolesift.sources.crawler import FIELDS, unified_text
 
 
 def audit(deliveries: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def audit(deliveries: DataFrame) -> DataFrame:
     a comma between fields, LF between records, and no other comma or line break.
     """
     is_csv = F.col("file_name").endswith(".csv")
-    text = F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
+    text = unified_text("file_text")
     outline = F.when(is_csv, _mask_quoted(text)).otherwise(F.translate(text, '\t\r,"', ",\nxx"))
     lines = deliveries.where(is_csv | F.col("file_name").endswith(".tsv")).withColumn(
         "lines", F.array_remove(F.split(outline, "\n"), "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolesift.operators.lexicon import parse_dictionary_lines
 
-LONGEST_FOLDER_NAME = 200
+SHOWN_NAME_CHARACTERS = 150
 
 
 def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,8 +20,10 @@ def restore_dictionaries(lines: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_text``) as text files, in one subfolder per dictionary.
 
     A text reader would take an inner LF for a line end and a leading U+FEFF for a byte order mark. A
-    space instead of the first and before the second leaves the line's fields as they are.
+    space instead of the first and before the second leaves the line's fields as they are. A subfolder's name
+    ends in a hash of the dictionary's, so that dictionaries stay apart however long or odd their names are.
     """
     line = F.regexp_replace("line_text", r"\n|\A(?=\uFEFF)", " ")
-    safe_name = F.regexp_replace(F.left("file_name", F.lit(LONGEST_FOLDER_NAME)), r"[^\w.]", "-")
-    lines.select(safe_name.alias("file_name"), line).write.partitionBy("file_name").text(folder)
+    shown = F.regexp_replace(F.left("file_name", F.lit(SHOWN_NAME_CHARACTERS)), r"[^\w.]", "-")
+    name = F.concat_ws("-", shown, F.sha2("file_name", 256))
+    lines.select(name.alias("file_name"), line).write.partitionBy("file_name").text(folder)

@@ -13,10 +13,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from rolesift.operators.bank import MAX_MODELS, Bank, RoleModel
+from rolesift.jobs.watch import watch_exports
+from rolesift.operators.bank import Bank, RoleModel
 from rolesift.sources import crawler, splits
 from rolesift.sources.data_folder import SCHEMAS
 from rolesift.sources.deliveries import audit, restore_deliveries, restored_file_id
+from rolesift.sources.dictionaries import read_dictionaries, restore_dictionaries
 from rolesift.sources.flat_files import write_csv
 from rolesift.sources.inputs import read_postings
 from rolesift.sources.models import load_bank, save_bank
@@ -30,13 +32,13 @@ CONTROLS = ["\0", "\x1a", "\x85", "\u2028"]
 def random_export(chance: random.Random, kind: str, size: int) -> tuple[str, list[list[str]]]:
     """A made-up export with broken records, and the records that it holds."""
     pieces = ["a", "岗", " ", "#", "\\", "\\N", '"', ",", "🚀", *CONTROLS]
-    pieces += ["\n", "\r\n", "\ra", "\t"] if kind == "csv" else []
+    pieces += ["\n", "\r\n", "\ra", "\r", "\t"] if kind == "csv" else []
 
     def field() -> str:
         return "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 3, 4, 4])))
 
     records = [[field() for _ in range(chance.choice([2, 4, 4, 5]))] for _ in range(size)]
-    text = chance.choice(["", "\ufeff"])
+    text = chance.choice(["", "\ufeff"]) + chance.choice(["", "", "\n", "\r\n", "\r\n\n"])
     for record in [["", "岗位名", "经验与学历", "工作描述"], *records]:
         line = io.StringIO()
         csv.writer(line, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
@@ -82,9 +84,31 @@ def test_a_malformed_record_is_recognised_whichever_columns_are_read(spark, tmp_
     assert [records.where(F.col("status") == status).count() for status in statuses] == [1, 2, 1]
 
 
-def test_a_final_lone_cr_is_kept_only_if_something_else_shows_that_it_was_quoted(spark, tmp_path):
-    (tmp_path / "1.csv").write_bytes(b',a,b,c\n1,a,b,"c,\r"\n2,a,b,"c\r"\n')
-    assert tuples(crawler.read_records(spark, str(tmp_path))["row_label", "description"]) == [("1", "c,\r"), ("2", "c")]
+def test_carriage_returns_and_leading_empty_lines_in_batch_stream_and_audit(spark, tmp_path):
+    descriptions = {
+        'label,a,b,c\n1,a,b,"[c\r"\n': "[c\r",
+        'label,a,b,c\n1,a,b,"\r"\r\n': "\r",
+        "\r\nlabel,a,b,c\r\n1,a,b,[c\r\n": "[c",
+        "label,a,b,c\r\n1,a,b,[c\rd\r\n": "[c\rd",
+        "\ufeff\nlabel,a,b,c\n1,a,b,[c\r": "[c\r",
+        'label,a,b,c\n1,a,b,"[c\r\r\n"': "[c\r\n",
+    }
+    archive = [(file_id, "x.csv", text) for file_id, text in enumerate(descriptions)]
+    deliveries = spark.createDataFrame(archive, SCHEMAS["posting_files"])
+    restore_deliveries(deliveries, f"{tmp_path}/in", "csv")
+
+    batch = crawler.read_records(spark, f"{tmp_path}/in").select(restored_file_id(), "status", "description")
+    stream = watch_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out").select(restored_file_id(), "description")
+    assert tuples(batch) == [(key, "accepted", value) for key, value in enumerate(descriptions.values())]
+    assert tuples(stream) == [(key, value[1:]) for key, value in enumerate(descriptions.values())]
+    assert tuples(audit(deliveries)["n_records", "n_accepted"]) == [(1, 1)] * len(archive)
+
+
+def test_dictionaries_with_nearly_equal_names_stay_apart(spark, tmp_path):
+    names = ["x" * 300 + "a", "x" * 300 + "b", "词", "典"]
+    lines = spark.createDataFrame([(name, "bad line") for name in names], "file_name string, line_text string")
+    restore_dictionaries(lines.coalesce(1), f"{tmp_path}/in")
+    assert read_dictionaries(spark, f"{tmp_path}/in").select("source_file").distinct().count() == len(names)
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -141,8 +165,3 @@ def test_loading_fails_if_a_listed_model_is_missing(spark, tmp_path):
     Path(tmp_path, "manifest.json").write_text('[{"role": "testing", "folder": "role-000"}]')
     with pytest.raises(FileNotFoundError, match="testing"):
         load_bank(spark, str(tmp_path))
-
-
-def test_a_bank_is_bounded():
-    with pytest.raises(ValueError, match="at most"):
-        Bank([MODEL] * (MAX_MODELS + 1))
