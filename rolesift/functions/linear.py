@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 
 def margin(width: int) -> Column:
-    """A row's ``intercept`` plus the dot product of its ``features`` and ``coefficients``.
+    """The dot product of a row's ``features`` and ``coefficients``, summed in slot order, plus its ``intercept``.
 
     The at most ``width`` slots are spelled out, because Spark compiles that form but interprets a lambda.
     """
     products = [f"coalesce(get(features, {slot}) * get(coefficients, {slot}), 0)" for slot in range(width)]
-    return F.col("intercept") + F.expr(" + ".join(products) or "0")
+    return F.expr(" + ".join(products) or "0") + F.col("intercept")
 
 
 def probability(margin: Column) -> Column:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from rolesift.functions.linear import prediction, probability
 from rolesift.functions.text import parse_keyword_list
 from rolesift.functions.values import constant
+from rolesift.operators.skew import lookup
 from rolesift.operators.tfidf import count_vectors
-from rolesift.runtime import local_table
+from rolesift.runtime import broadcast_limit, checkpoint, local_table
 
-MAX_MODELS = 4096
-MAX_WEIGHTS = 1 << 22
+WEIGHT_BYTES = 16  # What a weight takes on its way into the plan.
 
 
 @dataclass(frozen=True)
@@ -39,33 +39,37 @@ class RoleModel:
     intercept: float | None
     counts_repeats: bool = False
 
+    def slots(self) -> list[tuple[int, str, float]]:
+        """The place, keyword and coefficient of each filled slot."""
+        pairs = zip(self.keywords, chain(self.coefficients, repeat(0.0)))
+        return [(place, keyword, value) for place, (keyword, value) in enumerate(pairs) if keyword is not None]
+
     def gains(self) -> dict[str, float]:
         """What each keyword adds to the margin over all its slots, by falling gain and then by keyword."""
         gains = defaultdict(float)
-        for keyword, coefficient in zip(self.keywords, chain(self.coefficients, repeat(0.0))):
-            if keyword is not None:
-                gains[keyword] += coefficient
+        for _, keyword, coefficient in self.slots():
+            gains[keyword] += coefficient
         return dict(sorted(gains.items(), key=lambda entry: (-entry[1], entry[0])))
 
 
 class Bank:
-    """Independent models in a fixed order, whose weights become constants of the query plan.
+    """Any number of independent models in a fixed order.
 
-    Scoring is then a projection, without a join or a shuffle, and works on streams too. The size of a
-    bank is checked when it is made. ``similarity.best_classifiers`` scores a table of any number of models.
+    Weights within the broadcast limit become constants of the query plan, and scoring is then a projection.
+    Beyond it they are a sparse table that is joined on the term. Either way a margin is summed in slot order with
+    the intercept last, as in ``linear.margin``, so a text and its feature vector get the very same number.
 
     Attributes:
         names: the roles in bank order.
-        terms: the keywords of all models, sorted.
+        terms: the keywords of all models, in the order of their first slot.
     """
 
     def __init__(self, models: Sequence[RoleModel]):
         self.models = list(models)
         self.names = [model.name for model in self.models]
-        self._gains = [model.gains() for model in self.models]
-        self.terms = sorted(set().union(*self._gains))
-        if len(self.models) > MAX_MODELS or len(self.models) * len(self.terms) > MAX_WEIGHTS:
-            raise ValueError(f"A bank holds at most {MAX_MODELS} models and {MAX_WEIGHTS} weights.")
+        # A step is a keyword in a slot. Models over one vocabulary share all their steps.
+        self._steps = sorted({(place, keyword) for model in self.models for place, keyword, _ in model.slots()})
+        self.terms = list(dict.fromkeys(keyword for _, keyword in self._steps))
         if len({model.counts_repeats for model in self.models}) > 1:
             raise ValueError("The models of a bank must agree on whether repeated keywords count.")
 
@@ -73,8 +77,7 @@ class Bank:
     def from_table(cls, role_models: DataFrame, kind: str | None = None) -> Bank:
         """The deployed models of one ``model_kind``, or all of them, by ``role_order`` and then name."""
         chosen = role_models if kind is None else role_models.where(F.col("model_kind") == kind)
-        # One row more than a bank may hold is enough to refuse a table that is too large.
-        ordered = parse_models(chosen).orderBy("role_order", "role_name").limit(MAX_MODELS + 1)
+        ordered = parse_models(chosen).orderBy("role_order", "role_name")
         rows = ordered.select("role_name", "keywords", "coefficients", "intercept").collect()
         return cls([RoleModel(*row) for row in rows])
 
@@ -88,16 +91,15 @@ class Bank:
 
     def add_margins(self, rows: DataFrame) -> DataFrame:
         """Replace ``tokens`` by ``margins``, one per model, and ``term_ids``, the places of the ``terms`` found."""
-        gains_by_term = [[gains.get(term, 0.0) for gains in self._gains] for term in self.terms]
-
-        def add_hit(margins: Column, hit: Column) -> Column:
-            gains = F.get(constant(gains_by_term, "array<double>"), hit["term_ids"])
-            return F.zip_with(margins, gains, lambda margin, gain: margin + gain * hit["tfs"])
-
         binary = not any(model.counts_repeats for model in self.models)
+        hits = count_vectors(rows, "tokens", self.terms, binary).drop("tokens")
+        if WEIGHT_BYTES * len(self._steps) * len(self.models) <= broadcast_limit(rows.sparkSession):
+            summed = hits.withColumn("margins", self._sums_from_constants())
+        else:
+            summed = self._add_sums_by_join(hits)
         intercepts = self.each(lambda model: model.intercept, "double")
-        margins = F.aggregate(F.arrays_zip("term_ids", "tfs"), intercepts, add_hit)
-        return count_vectors(rows, "tokens", self.terms, binary).withColumn("margins", margins).drop("tokens", "tfs")
+        margins = F.zip_with("margins", intercepts, lambda total, intercept: total + intercept)
+        return summed.withColumn("margins", margins).drop("tfs")
 
     def matched_roles(self) -> Column:
         """The names of the models that accept a row with ``margins``, in bank order."""
@@ -115,6 +117,51 @@ class Bank:
         unfolded = self.per_role(rows, keep, margin=F.col("margins"), **arrays)
         return unfolded.withColumns({"probability": probability(margin), "prediction": prediction(margin)})
 
+    def _sums_from_constants(self) -> Column:
+        """Each model's sum over the steps of a row's terms. A model that lacks a step adds 0 there."""
+        weights, steps_of_term = {step: [0.0] * len(self.models) for step in self._steps}, defaultdict(list)
+        for number, model in enumerate(self.models):
+            for place, keyword, coefficient in model.slots():
+                weights[place, keyword][number] = coefficient
+        for step, (_, keyword) in enumerate(self._steps):
+            steps_of_term[keyword].append(step)
+
+        def steps_of(term_id: Column, tf: Column) -> Column:
+            steps = F.get(constant(steps_of_term.values(), "array<int>"), term_id)
+            return F.transform(steps, lambda step: F.struct(step.alias("step"), tf.alias("tfs")))
+
+        def add_step(totals: Column, hit: Column) -> Column:
+            gains = F.get(constant(weights.values(), "array<double>"), hit["step"])
+            return F.zip_with(totals, gains, lambda total, gain: total + gain * hit["tfs"])
+
+        if len(self._steps) == len(self.terms):
+            hits = F.arrays_zip(F.col("term_ids").alias("step"), "tfs")
+        else:
+            hits = F.sort_array(F.flatten(F.zip_with("term_ids", "tfs", steps_of)))
+        return F.aggregate(hits, self.each(lambda _: 0.0, "double"), add_step)
+
+    def _add_sums_by_join(self, hits: DataFrame) -> DataFrame:
+        """The same sums as ``margins``, from a table of the weights that are not 0."""
+        term_ids = {term: term_id for term_id, term in enumerate(self.terms)}
+        slots = [
+            (term_ids[keyword], number, place, coefficient)
+            for number, model in enumerate(self.models)
+            for place, keyword, coefficient in model.slots()
+            if coefficient
+        ]
+        slots = local_table(hits.sparkSession, slots, "term_id int, model int, place int, weight double")
+        uses = checkpoint(slots.groupBy("term_id").agg(F.expr("collect_list((model, place, weight)) AS uses")))
+
+        keyed = checkpoint(hits.withColumn("_row", F.monotonically_increasing_id()))
+        found = keyed.select("_row", F.inline(F.arrays_zip("term_ids", "tfs")).alias("term_id", "tf"))
+        gains = lookup(found, uses, "term_id", "_row").select("_row", "tf", F.inline("uses"))
+        total = "aggregate(sort_array(collect_list((place, tf * weight AS gain))).gain, 0D, (sum, gain) -> sum + gain)"
+        totals = gains.groupBy("_row", "model").agg(F.expr(total).alias("total"))
+        by_row = totals.groupBy("_row").agg(F.expr("map_from_entries(collect_list((model, total))) AS _totals"))
+        numbers = constant(range(len(self.models)), "int")
+        sums = F.transform(numbers, lambda number: F.coalesce(F.try_element_at("_totals", number), F.lit(0.0)))
+        return keyed.join(by_row, "_row", "left").withColumn("margins", sums).drop("_row", "_totals")
+
 
 def parse_models(role_models: DataFrame) -> DataFrame:
     """Add the ``keywords`` of each model's quoted ``keyword_list``, and read null coefficients as 0."""

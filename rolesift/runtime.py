@@ -85,10 +85,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, printed as text, against the broadcast limit. Pass stored or checkpointed rows."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + FIELD_OVERHEAD_BYTES * len(rows.columns)
-    ((size,),) = rows.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= broadcast_limit(rows.sparkSession)
+    """Measure ``rows``, printed as text, against the broadcast limit. Pass stored or checkpointed rows.
+
+    They are counted first, which reads no column, and a table with too many is not printed at all.
+    """
+    room = broadcast_limit(rows.sparkSession) - rows.count() * FIELD_OVERHEAD_BYTES * len(rows.columns)
+    return room >= 0 and (rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).collect()[0][0] or 0) <= room
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rolesift.operators import match_reports
 from rolesift.operators.bank import Bank, RoleModel
@@ -69,3 +70,28 @@ def test_matches_and_near_misses_name_their_keywords(matcher, resumes):
 def test_the_whole_bank_is_scored_in_one_pass_without_a_join(matcher, resumes):
     plan = final_plan(matcher.add_margins(resumes))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_text_and_its_vector_get_the_very_same_margin(spark, request, matcher, resumes, broadcasts):
+    models = [
+        RoleModel("even", ["java", "sql"], [0.8, 0.2], -1.0),
+        RoleModel("rising", ["sql", "js", "api"], [0.1, 0.2, 0.3], -0.6),
+        RoleModel("falling", ["api", "js", "api", None], [0.3, 0.2, 0.1, 9.0], -0.6),
+    ]
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    scorer = Matcher(matcher.segmenter, Bank(models))
+    vectors = scorer.features(resumes).selectExpr("struct(request_id, role_name AS own) AS key", "features")
+    of_vectors = score_vectors(vectors, scorer.bank, "key").where("key.own = role_name")
+    of_texts = tuples(scorer.scores(resumes)["request_id", "role_name", "margin", "prediction"])
+    assert of_texts == tuples(of_vectors.select("key.request_id", "role_name", "margin", "prediction"))
+    assert [row[1:] for row in of_texts if row[0] == 3] == [("even", 0, 0), ("falling", 0, 0), ("rising", 2**-53, 1)]
+
+
+def test_a_bank_too_large_for_the_plan_is_scored_by_a_join(spark):
+    bank = Bank([RoleModel(f"role {number}", [f"word {number}", "any"], [2.0, 0.5], -1.0) for number in range(5000)])
+    texts = spark.createDataFrame([(["word 4999", "any", "word 7"],), (None,)], "tokens array<string>")
+    scored = bank.add_margins(texts).select(bank.matched_roles(), F.array_max("margins"), F.array_min("margins"))
+    assert tuples(scored) == [(["role 7", "role 4999"], 1.5, -0.5), ([], -1.0, -1.0)]
+    assert "Join" in final_plan(scored)
