@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolesift.functions.text import is_word, substrings
@@ -12,7 +12,8 @@ from rolesift.operators.skew import lookup
 from rolesift.operators.tally import tally_terms_and_holders, term_counts
 from rolesift.runtime import broadcast_if_small, checkpoint
 
-LONGEST_NEW_WORD = 4
+# A bond must account for this share of the loose uses of its rarer letter.
+MIN_BOND_SHARE = 0.05
 RUN_OF_IDEOGRAPHS = r"\p{Lo}+"
 
 
@@ -69,25 +70,29 @@ def discover_words(
 ) -> DataFrame:
     """Find the words that the lexicon lacks, as a lexicon to add to it.
 
-    A missing word falls apart into a run of loose letters. A stretch of up to four of them is taken for a
-    word if, wherever it is split, it is ``min_lift`` times more common than its two sides would make it
-    by chance. It must also occur ``min_count`` times, unless one of its letters is no word by itself.
-    Counts are scaled to the lexicon's total, so that new and listed words compete on equal terms.
+    A missing word falls apart into a run of loose letters. Two neighbours in such runs are bound if they stand
+    together more than once, and ``min_lift`` times more often than by chance. Runs are cut wherever there is no
+    bond, and the pieces, of any length, are candidates. The corpus is then segmented with them. A candidate is
+    a word if it is used ``min_count`` times, or twice if one of its letters is no word by itself. Counts are
+    scaled to the lexicon's total, so that new and listed words compete on equal terms.
     """
     listed = checkpoint(usable_words(lexicon))
-    stretches, token_count = _loose_stretches(Segmenter(listed).tokens(texts, text))
-    cohesive = _with_likeliest_split(stretches).where(F.col("n") * token_count >= min_lift * F.col("sides"))
+    runs, token_count = _loose_runs(Segmenter(listed).tokens(texts, text))
+    total = listed.agg(F.sum(F.col("freq").cast("double"))).first()[0] or 0
+    freq = F.ceil(F.col("n") * max(total / max(token_count, 1), 1)).alias("freq")
 
-    letters = cohesive.withColumn("letter", F.explode(substrings("word", F.lit(1))))
+    pieces = _bound_pieces(runs, min_lift / max(token_count, 1)).join(listed, "word", "left_anti")
+    letters = pieces.withColumn("letter", F.explode(F.array_distinct(substrings("word", F.lit(1)))))
     listed_letters = listed.where(F.length("word") == 1).toDF("letter", "freq")
-    judged = (
+    candidates = checkpoint(
         letters.join(F.broadcast(listed_letters), "letter", "left")  # At most one row per code point of Unicode.
         .groupBy("word", "n")
-        .agg(F.some(F.col("freq").isNull()).alias("has_unlisted_letter"))
+        .agg(F.when(F.every(F.col("freq").isNotNull()), min_count).otherwise(min(min_count, 2)).alias("needed"))
+        .where("n >= needed")
     )
-    scale = listed.agg(F.greatest(F.sum(F.col("freq").cast("double")), F.lit(token_count))).scalar()
-    freq = F.ceil(F.col("n") / token_count * scale).alias("freq")
-    return judged.where(F.col("has_unlisted_letter") | (F.col("n") >= min_count)).select("word", freq)
+    tokens = Segmenter(listed.union(candidates.select("word", freq))).tokens(texts, text)
+    uses = tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return candidates.drop("n").join(uses, "word").where("n >= needed").select("word", freq)
 
 
 def with_discovered_words(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
@@ -95,27 +100,37 @@ def with_discovered_words(texts: DataFrame, text: str, lexicon: DataFrame) -> Da
     return usable_words(lexicon).unionByName(checkpoint(discover_words(texts, text, lexicon)))
 
 
-def _loose_stretches(rows: DataFrame) -> tuple[DataFrame, int]:
-    """How often (``n``) each short ``word`` stands within a run of one-letter tokens, and the number of all tokens."""
+def _loose_runs(rows: DataFrame) -> tuple[DataFrame, int]:
+    """How often (``n``) each ``run`` of one-letter tokens occurs, and the number of all tokens."""
     single_letters = F.transform("tokens", lambda token: F.when(F.length(token) == 1, token))
     runs = F.regexp_extract_all(F.array_join(single_letters, "", null_replacement=" "), F.lit(RUN_OF_IDEOGRAPHS), 0)
     # An extra null entry per row lets the same pass count the tokens.
     entries = rows.withColumn("size", F.size("tokens")).withColumn("run", F.explode(F.array_append(runs, None)))
-    counted = checkpoint(entries.groupBy("run").agg(F.expr("sum(if(run IS NULL, size, 1)) AS n")))
-    token_count = sum(row.n for row in counted.where("run IS NULL").collect())
-
-    by_length = counted.selectExpr("*", f"explode(sequence(1, {LONGEST_NEW_WORD})) AS length")
-    stretches = by_length.select("n", F.explode(substrings("run", F.col("length"))).alias("word"))
-    return checkpoint(stretches.groupBy("word").agg(F.sum("n").cast("double").alias("n"))), token_count
-
-
-def _with_likeliest_split(stretches: DataFrame) -> DataFrame:
-    """The stretches of several letters, with ``sides``: the highest product of the counts of a head and its tail."""
-    splits = (
-        stretches.where("length(word) > 1")
-        .selectExpr("*", "explode(sequence(1, length(word) - 1)) AS cut")
-        .selectExpr("word", "n", "left(word, cut) AS head", "substr(word, cut + 1) AS tail")
-    )
-    for side in ("head", "tail"):
-        splits = lookup(splits, stretches.toDF(side, f"n_{side}"), side, "word")
-    return splits.groupBy("word", "n").agg(F.expr("max(n_head * n_tail) AS sides"))
+    counted = entries.groupBy("run").agg(F.expr("sum(if(run IS NULL, size, 1)) AS n"))
+    counted = checkpoint(counted.withColumn("run_id", F.monotonically_increasing_id()))
+    return counted.where("run IS NOT NULL"), sum(row.n for row in counted.where("run IS NULL").collect())
+
+
+def _bound_pieces(runs: DataFrame, min_affinity: float) -> DataFrame:
+    """Cut runs between letters without a bond, and count each ``word`` of several letters that is left twice."""
+
+    def counts(length: int) -> DataFrame:
+        stretches = runs.select(F.explode(substrings("run", F.lit(length))).alias("stretch"), "n")
+        return stretches.groupBy("stretch").agg(F.sum("n").cast("double").alias("n"))
+
+    letters, pairs = checkpoint(counts(1)), counts(2).toDF("pair", "n_pair").where("n_pair > 1")
+    for side, letter in {"head": F.left, "tail": F.right}.items():
+        own = F.broadcast(letters.toDF(side, f"n_{side}"))  # At most one row per code point of Unicode.
+        pairs = pairs.join(own, letter("pair", F.lit(1)) == F.col(side))
+    beats_chance = F.col("n_pair") >= min_affinity * F.col("n_head") * F.col("n_tail")
+    is_usual = F.col("n_pair") >= MIN_BOND_SHARE * F.least("n_head", "n_tail")
+    bonds = checkpoint(pairs.where(beats_chance & is_usual).select("pair"))
+
+    seams = runs.select("run_id", F.posexplode(substrings("run", F.lit(2))).alias("place", "pair"))
+    bound = lookup(seams, bonds, "pair", "run_id", "left_semi")
+    # Bonds at consecutive places are one piece, and stay the same distance ahead of their rank within the run.
+    piece = F.col("place") - F.row_number().over(Window.partitionBy("run_id").orderBy("place"))
+    chains = bound.withColumn("piece", piece).groupBy("run_id", "piece")
+    word = "left(min_by(pair, place), 1) || listagg(right(pair, 1)) WITHIN GROUP (ORDER BY place) AS word"
+    pieces = chains.agg(F.expr(word)).join(runs.select("run_id", "n"), "run_id")
+    return pieces.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")

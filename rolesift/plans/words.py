@@ -53,7 +53,7 @@ def segment_resumes_with_domain_terms(spark: SparkSession, data_dir: str) -> Dat
 def segment_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned description's tokens, with loose letters joined into the new words that the corpus reveals.
 
-    The postings are read twice: to discover the words, and to segment under the lexicon with those added.
+    The postings are read three times: to propose words, to see which are used, and to segment with those added.
     """
     data = Context(spark, data_dir)
     texts = clean(data.texts("postings"))
@@ -62,9 +62,14 @@ def segment_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely words of the postings that the lexicon lacks, with counts that are ready to be added to it."""
+    """The likely words of the postings that the lexicon lacks, with counts that are ready to be added to it.
+
+    The segmenter uses each of them once they are added. A word that is listed with a count of 0 is not reported.
+    """
     data = Context(spark, data_dir)
-    return lexicon_mining.discover_words(clean(data.texts("postings")), "description", data.table("base_lexicon"))
+    lexicon = data.table("base_lexicon")
+    found = lexicon_mining.discover_words(clean(data.texts("postings")), "description", lexicon)
+    return found.join(lexicon, "word", "left_anti")
 
 
 def posting_words(spark: SparkSession, data_dir: str) -> DataFrame:

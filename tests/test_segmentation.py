@@ -114,14 +114,17 @@ def test_words_withheld_from_the_lexicon_are_found_again(spark):
     chance = random.Random(3)
     letters = [chr(0x4E00 + step) for step in range(900)]
     words = list({"".join(chance.choices(letters[5:], k=chance.choice([2, 2, 3, 4]))): None for _ in range(600)})
+    words = ["".join(chance.choices(letters[5:], k=length)) for length in range(5, 20)] + words
     truth = [chance.choices(letters[:5] * 30 + words, k=20) for _ in range(800)]
-    withheld = set(words[:40])
-    lexicon = lexicon_table(spark, {word: 20 for word in words[40:]} | {letter: 600 for letter in letters[:5]})
+    withheld = set(words[:55])
+    listed = {word: 20 for word in words[55:]} | {letter: 600 for letter in letters[:5]}
+    lexicon = lexicon_table(spark, listed)
     texts = spark.createDataFrame([("".join(tokens),) for tokens in truth], "text string")
 
-    found = discover_words(texts, "text", lexicon)
-    cuts = [row.tokens for row in Segmenter(lexicon.unionByName(found)).tokens(texts, "text").collect()]
-    assert withheld <= {row.word for row in found.collect()}
+    added = dict(discover_words(texts, "text", lexicon).collect())
+    cuts = [row.tokens for row in Segmenter(lexicon_table(spark, listed | added)).tokens(texts, "text").collect()]
+    assert withheld <= added.keys() and len(withheld) >= 0.9 * len(added)
+    assert added.keys().isdisjoint(listed) and added.keys() <= {token for tokens in cuts for token in tokens}
     assert np.mean([ours == theirs for ours, theirs in zip(cuts, truth)]) > 0.95
 
 
