@@ -7,19 +7,17 @@ merging nor reading then shuffles the base, even when the changed ids are too ma
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rolesift.operators.recrawls import PostingStore
 from rolesift.sources import files
+from rolesift.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from rolesift.sources.tables import live_versions, new_version
 
 LAYOUT = "layout.json"
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000  # Spark's own default limit.
 
 
 def is_store(spark: SparkSession, path: str) -> bool:
@@ -35,7 +33,7 @@ def load_store(spark: SparkSession, path: str) -> PostingStore:
         raise FileNotFoundError(f"{path} holds no store of postings.")
     newest, whole = live[0], live[-1]
     layout = files.read_json(spark, f"{whole.folder}/{LAYOUT}")
-    base = _read_bucketed(spark, f"{whole.folder}/postings", **layout)
+    base = read_bucketed(spark, f"{whole.folder}/postings", "posting_id", **layout)
     changes = None if newest.whole else spark.read.schema(base.schema).parquet(f"{newest.folder}/postings")
     return PostingStore(base, changes)
 
@@ -60,30 +58,6 @@ def write_postings(store: PostingStore, folder: str) -> None:
     spark = store.base.sparkSession
     wanted = max(math.ceil(store.base.count() / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
     buckets = min(wanted, MAX_BUCKETS)
-    _write_bucketed(store.base, f"{folder}/postings", buckets)
+    write_bucketed(store.base.repartition(buckets, "posting_id"), f"{folder}/postings", "posting_id", buckets)
     columns = ", ".join(f"`{name}` {kind}" for name, kind in store.base.dtypes)
     files.write_json(spark, f"{folder}/{LAYOUT}", {"columns": columns, "buckets": buckets})
-
-
-def _write_bucketed(rows: DataFrame, folder: str, buckets: int) -> None:
-    spark = rows.sparkSession
-    writer = rows.repartition(buckets, "posting_id").write.bucketBy(buckets, "posting_id").sortBy("posting_id")
-    with _passing_table_name(spark) as name:
-        writer.saveAsTable(name, format="parquet", path=files.absolute(spark, folder))
-
-
-def _read_bucketed(spark: SparkSession, folder: str, columns: str, buckets: int) -> DataFrame:
-    layout = f"({columns}) USING parquet CLUSTERED BY (posting_id) SORTED BY (posting_id) INTO {buckets} BUCKETS"
-    with _passing_table_name(spark) as name:
-        spark.sql(f"CREATE TABLE {name} {layout} LOCATION :folder", {"folder": files.absolute(spark, folder)})
-        return spark.table(name)
-
-
-@contextmanager
-def _passing_table_name(spark: SparkSession) -> Iterator[str]:
-    """Spark learns about buckets only from a catalog entry. The entry is external, so dropping it keeps the files."""
-    name = f"rolesift_store_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
