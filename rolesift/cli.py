@@ -45,6 +45,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh-keywords": keywords.refresh_keywords,
     "train-title": title_classifiers.train_title,
     "train-titles": title_classifiers.train_titles,
+    "publish-titles": title_classifiers.publish_titles,
     "train-bank": role_banks.train_bank,
     "train-mllib-bank": role_banks.train_mllib_bank,
     "deploy-models": role_banks.deploy_models,

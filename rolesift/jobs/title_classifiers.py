@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 from rolesift.functions.values import constant
 from rolesift.operators.bank import Bank, RoleModel
 from rolesift.operators.evaluation import held_out_errors
-from rolesift.operators.logistic import count_patterns, fit_each, fit_one
-from rolesift.operators.postings import leading_titles
+from rolesift.operators.logistic import FIT_SCHEMA, count_patterns, fit_each
+from rolesift.operators.postings import class_order
 from rolesift.operators.profiles import TitleProfiles
-from rolesift.operators.sampling import narrow_to_targets
 from rolesift.operators.skew import lookup
-from rolesift.operators.title_training import TitleFit, encoded_examples, predict
-from rolesift.runtime import checkpoint, scratch_table
+from rolesift.operators.title_training import encoded_examples, examples_of_title, predict
+from rolesift.runtime import checkpoint, local_table
 from rolesift.settings import FEATURED_CLASS, Limits, Training
 from rolesift.sources import files
 from rolesift.sources.inputs import keep_words, read_words
+from rolesift.sources.mllib_classifiers import classifier_folder, read_classifiers, write_classifier, write_classifiers
 from rolesift.sources.models import ensure_vacant, load_bank, save_bank
-from rolesift.sources.tables import current_folder, latest_version, new_version, versions, write_table
+from rolesift.sources.tables import current_folder, latest_version, live_versions, new_version, write_table
 
 log = logging.getLogger(__name__)
 
-CLASSIFIER_SCHEMA = "target string, keywords array<string>, coefficients array<double>, intercept double"
+CLASSIFIER_SCHEMA = f"target string, keywords array<string>, {FIT_SCHEMA}"
 EXAMPLE_SCHEMA = "target string, posting_id bigint, flag int, split_name string, features array<int>, wave int"
 TARGET_SCHEMA = "target string, keywords array<string>, wave int"
 TARGETS_PER_WAVE = 10_000
@@ -68,38 +68,33 @@ def train_title(
     ensure_vacant(spark, f"{output}/model", replace)
     words = keep_words(read_words(spark, postings, lexicon, format))
     profiles = TitleProfiles.from_words(words, limits)
-    title_if_any = leading_titles(profiles.lists.where("is_frequent"), place + 1)[-1:]
-    target = profiles.lists.where(F.col("title").isin(title_if_any))
-    candidates = scratch_table(narrow_to_targets(words, profiles.lists, title_if_any, training))
-    examples = checkpoint(encoded_examples(candidates, profiles, target, encoding, training))
-
-    classifier = fit_one(count_patterns(examples.where("split_name = 'train'")), training)
-    if classifier is None:
-        log.warning("No model was saved: there is no frequent title, or its train rows lack a flag.")
-        coefficients, intercept = [], None
+    frequent = profiles.lists.where("is_frequent").orderBy(*class_order())
+    title, keywords = (frequent.select("title", "keywords").take(place + 1) or [(None, [])])[-1]
+    if title is None:
+        examples = local_table(spark, [], EXAMPLE_SCHEMA)
     else:
-        (chosen,) = target.collect()
-        _save_fit(spark, TitleFit(chosen.title, chosen.keywords, classifier), output, replace)
+        examples = checkpoint(examples_of_title(words, profiles, title, encoding, training))
+
+    patterns = count_patterns(examples.where("split_name = 'train'"), ["target"])
+    fits = fit_each(patterns, ["target"], 2**limits.keywords, training).where("intercept IS NOT NULL").collect()
+    if fits:
+        _save_fit(spark, {"target": title, "keywords": keywords} | fits[0].asDict(), output, replace)
         (saved,) = load_bank(spark, f"{output}/model").models
         coefficients, intercept = saved.coefficients, saved.intercept
+    else:
+        log.warning("No model was saved: there is no frequent title, or its train rows lack a flag.")
+        coefficients, intercept = [], None
     weights = {"coefficients": constant(coefficients, "double"), "intercept": F.lit(intercept).cast("double")}
     return Trained.report(predict(examples.withColumns(weights), limits.keywords), "target", output)
 
 
-def _save_fit(spark: SparkSession, fit: TitleFit, output: str, replace: bool) -> None:
-    model = fit.model
+def _save_fit(spark: SparkSession, fit: dict, output: str, replace: bool) -> None:
+    model = RoleModel(fit["target"], fit["keywords"], fit["coefficients"], fit["intercept"])
     save_bank(spark, Bank([model]), f"{output}/model", replace)
-    report = {
-        "target": model.name,
-        "keywords": model.keywords,
-        "coefficients": model.coefficients,
-        "intercept": model.intercept,
-        "objective_history": fit.objective_history,
-    }
     with new_version(spark, f"{output}/report") as folder:
-        files.write_json(spark, f"{folder}/report.json", report)
-        fit.classifier.save(f"{folder}/mllib")
-    log.info("Fitted %s", report)
+        files.write_json(spark, f"{folder}/report.json", fit)
+        write_classifier(local_table(spark, [tuple(fit.values())], CLASSIFIER_SCHEMA), f"{folder}/mllib")
+    log.info("Fitted %s", fit)
 
 
 def train_titles(
@@ -139,7 +134,8 @@ def train_titles(
         with new_version(spark, f"{output}/models", wave, whole=False) as folder:
             run.targets.where(in_wave).drop("wave").join(fits, "target", "left").write.parquet(folder)
 
-    with_models = lookup(run.examples, saved_classifiers(spark, output).drop("keywords"), "target", "posting_id")
+    weights = saved_classifiers(spark, output).select("target", "coefficients", "intercept")
+    with_models = lookup(run.examples, weights, "target", "posting_id")
     return Trained.report(predict(with_models, limits.keywords), "target", output)
 
 
@@ -171,7 +167,7 @@ class _Run(NamedTuple):
 
 def saved_classifiers(spark: SparkSession, output: str) -> DataFrame:
     """The models that ``train_titles`` has saved. A target that could not be fitted has null weights."""
-    folders = [version.folder for version in versions(spark, f"{output}/models")]
+    folders = [version.folder for version in live_versions(spark, f"{output}/models")]
     if not folders:
         raise FileNotFoundError(f"{output} holds no title classifiers.")
     return spark.read.schema(CLASSIFIER_SCHEMA).parquet(*folders)
@@ -182,4 +178,24 @@ def load_classifier(spark: SparkSession, output: str, title: str) -> RoleModel:
     row = saved_classifiers(spark, output).where((F.col("target") == title) & F.col("intercept").isNotNull()).first()
     if row is None:
         raise KeyError(f"{output} holds no fitted classifier for {title!r}.")
-    return RoleModel(*row)
+    return RoleModel(title, row.keywords, row.coefficients, row.intercept)
+
+
+def publish_titles(spark: SparkSession, classifiers: str, model: str, replace: bool = False) -> DataFrame:
+    """Publish every classifier of ``train_titles`` in MLlib's format, for services that do not use this library.
+
+    Each gets a folder of its own, see ``published_folder``, with its ordered keywords and objective history in its
+    metadata. It reads the keyword bits from ``vector_col``. The result lists all targets with what was published
+    for them, read back; that is null for those that could not be fitted.
+    """
+    ensure_vacant(spark, model, replace)
+    trained = saved_classifiers(spark, classifiers)
+    with new_version(spark, model) as root:
+        write_classifiers(trained.where("intercept IS NOT NULL"), root)
+    published = read_classifiers(spark, root).select("target", "coefficients", "intercept", "objective_history")
+    return trained.select("target", "n_positive", "n_negative", "keywords").join(published, "target", "left")
+
+
+def published_folder(spark: SparkSession, model: str, title: str) -> str:
+    """The folder that ``publish_titles`` has written for a title, to give to ``LogisticRegressionModel.load``."""
+    return classifier_folder(current_folder(spark, model), title)

@@ -12,8 +12,8 @@ MIN_CURVATURE = 1e-12
 
 def fit_logistic(
     inputs: np.ndarray, positives: np.ndarray, totals: np.ndarray, penalty: float, l1_share: float, max_iterations: int
-) -> tuple[np.ndarray, float]:
-    """Coefficients and intercept that minimise the objective described in ``settings.Training``.
+) -> tuple[np.ndarray, float, list[float]]:
+    """Coefficients and intercept that minimise the objective of ``settings.Training``, and its value step by step.
 
     Row i of ``inputs`` stands for ``totals[i]`` examples, of which ``positives[i]`` have flag 1. Both
     flags must occur. The method is proximal Newton (Friedman, Hastie and Tibshirani, 2010).
@@ -39,21 +39,22 @@ def fit_logistic(
 
     point = np.zeros(design.shape[1])
     point[0] = np.log(positives.sum() / (n - positives.sum()))
+    history = [float(objective(point))]
     for _ in range(max_iterations):
         chance = (1 + np.tanh(design @ point / 2)) / 2
         gradient = (share * chance - positive_share) @ design + l2 * point
         hessian = (design.T * (share * chance * (1 - chance))) @ design + np.diag(l2 + MIN_CURVATURE)
         step = _minimise_quadratic(point, gradient, hessian, l1) - point
-        reached = objective(point)
-        while abs(step).max() > STEP_TOLERANCE and objective(point + step) > reached:
+        while (reached := objective(point + step)) > history[-1] and abs(step).max() > STEP_TOLERANCE:
             step /= 2
-        point += step
         if abs(step).max() <= STEP_TOLERANCE:
             break
+        point += step
+        history.append(float(reached))
 
     coefficients = np.zeros(inputs.shape[1])
     coefficients[varying] = point[1:] / deviation
-    return coefficients, float(point[0] - coefficients @ mean)
+    return coefficients, float(point[0] - coefficients @ mean), history
 
 
 def _minimise_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:

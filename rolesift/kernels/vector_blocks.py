@@ -1,8 +1,8 @@
-"""Comparing one tile of sparse vectors, the probes, with another, the items.
+"""Searching one tile of sparse vectors, the items, for another, the probes.
 
-Both sides are Arrow tables with ``term_ids`` and ``values``. Probes have an ``id`` and items a
-``match_id``. Dot products are formed one small dense block at a time and reduced on the spot, so that
-only the few pairs that matter leave the task.
+Both sides are Arrow tables with ``term_ids`` and ``values``. Probes have an ``id`` and no negative value, and
+items a ``match_id``. Products are formed only in the leaves of the items' tree that a probe cannot rule out, and
+are reduced on the spot, so that only the few pairs that matter leave the task.
 """
 
 from __future__ import annotations
@@ -12,100 +12,152 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-BLOCK_ROWS = 512
+from rolesift.kernels.ceiling_tree import Sparse, Tree
+from rolesift.kernels.groups import Groups
+
+LEAF_ITEMS = 32
 BLOCK_CELLS = 1 << 22
 TIE_DECIMALS = 9
+# A bound and a product are summed in different orders, so a bound may fall short by this share.
+BOUND_SLACK = 1 + 1e-13
 
 # Where one is given, the values are term counts, and a product is the cosine of the two TF-IDF vectors.
 Idf = Sequence[float] | None
 
 
-def best_matches(
-    probes: pa.Table, items: pa.Table, k: int, probe_columns: list[str], item_columns: list[str], idf: Idf
-) -> pa.Table:
-    """Each probe's ``k`` highest positive products: the named columns of both sides, ``product`` and ``ranking``.
-
-    Products that agree to nine decimals tie, and the lower ``match_id`` wins.
-    """
-    items = items.sort_by("match_id")
-    best_products = np.zeros((len(probes), k))
-    best_items = np.zeros((len(probes), k), np.int64)
-    for rows, columns, block in _products(probes, items, idf):
-        found, products = _highest(block, k)
-        if columns.start > 0:
-            rivals = np.hstack([best_items[rows], found + columns.start])
-            picked, products = _highest(np.hstack([best_products[rows], products]), k)
-            found = np.take_along_axis(rivals, picked, axis=1)
-        best_items[rows], best_products[rows] = found, products
-
-    row, rank = np.nonzero(best_products > 0)
-    result = {name: probes[name].take(row) for name in probe_columns}
-    result |= {name: items[name].take(best_items[row, rank]) for name in item_columns}
-    return pa.table(result | {"product": best_products[row, rank], "ranking": (rank + 1).astype(np.int32)})
-
-
-def items_within_reach(probes: pa.Table, items: pa.Table) -> pa.Table:
-    """``id`` and ``match_id`` of the pairs whose product is positive and beats or ties with the probe's ``floor``."""
-    floors = probes["floor"].to_numpy() - 10.0**-TIE_DECIMALS
-    pairs = [np.empty((0, 2), np.int64)]
-    for rows, columns, block in _products(probes, items):
-        pairs.append(np.argwhere((block > 0) & (block >= floors[rows, None])) + (rows.start, columns.start))
-    row, column = np.concatenate(pairs).T
-    return pa.table({"id": probes["id"].take(row), "match_id": items["match_id"].take(column)})
-
-
-def spanning_links(probes: pa.Table, items: pa.Table, threshold: float) -> pa.Table:
-    """Links (``node``, ``anchor``) that connect the same ids as all pairs with a product of ``threshold`` or more.
-
-    Each block gives at most one link per vector: to the lowest item id that it is connected with.
-    """
-    probe_ids, item_ids = probes["id"].to_numpy(), items["match_id"].to_numpy()
-    nodes, anchors = [item_ids[:0]], [item_ids[:0]]
-    for rows, columns, block in _products(probes, items):
-        row, column = np.nonzero(block >= threshold)
-        item_anchor, probe_anchor = item_ids[columns].copy(), np.full(len(block), np.iinfo(np.int64).max)
-        while (item_anchor[column] != probe_anchor[row]).any():
-            np.minimum.at(probe_anchor, row, item_anchor[column])
-            np.minimum.at(item_anchor, column, probe_anchor[row])
-        row, column = np.unique(row), np.unique(column)
-        nodes += [probe_ids[rows][row], item_ids[columns][column]]
-        anchors += [probe_anchor[row], item_anchor[column]]
-    return pa.table({"node": np.concatenate(nodes), "anchor": np.concatenate(anchors)})
-
-
-def _products(probes: pa.Table, items: pa.Table, idf: Idf = None) -> Iterator[tuple[slice, slice, np.ndarray]]:
-    """Every block of dot products, with the rows of both sides that it covers, by rising item row."""
-    width = 1 + max(_flat(side["term_ids"]).max(initial=0) for side in (probes, items))
-    size = max(1, min(BLOCK_ROWS, BLOCK_CELLS // width))
-    for first_item in range(0, len(items), size):
-        columns = slice(first_item, first_item + size)
-        right = _dense(items[columns], width, idf).T
-        for first_probe in range(0, len(probes), size):
-            rows = slice(first_probe, first_probe + size)
-            yield rows, columns, _dense(probes[rows], width, idf) @ right
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
-
-
-def _dense(vectors: pa.Table, width: int, idf: Idf) -> np.ndarray:
-    rows = vectors["term_ids"].combine_chunks().value_parent_indices().to_numpy()
-    columns, values = _flat(vectors["term_ids"]), _flat(vectors["values"])
-    if idf is not None:
-        values = values * np.take(idf, columns)
-        lengths = np.sqrt(np.bincount(rows, values**2))
-        values /= np.where(lengths > 0, lengths, 1)[rows]
-    matrix = np.zeros((len(vectors), width))
-    matrix[rows, columns] = values
-    return matrix
+class Tile:
+    """Items by rising ``match_id``, and their tree."""
+
+    def __init__(self, items: pa.Table, idf: Idf = None, leaf_items: int | None = None):
+        self.idf, items = idf, items.sort_by("match_id")
+        self.vectors, self.items = _sparse(items, idf), items.drop_columns(["term_ids", "values"])
+        self.tree = Tree(self.vectors, leaf_items or LEAF_ITEMS)
+
+    def best_matches(self, probes: pa.Table, k: int, probe_columns: list[str], item_columns: list[str]) -> pa.Table:
+        """Each probe's ``k`` highest positive products: the named columns of both sides, ``product`` and ``ranking``.
+
+        Products that agree to nine decimals tie, and the lower ``match_id`` wins.
+        """
+        vectors, copies = _distinct(_sparse(probes, self.idf))
+        products, found = np.zeros((vectors.size, k)), np.zeros((vectors.size, k), np.int64)
+        for places, block in self._blocks(vectors):
+            products[places], found[places] = self._best(block, k)
+        row, rank = np.nonzero(products[copies] > 0)
+        result = {name: probes[name].take(row) for name in probe_columns}
+        result |= {name: self.items[name].take(found[copies[row], rank]) for name in item_columns}
+        return pa.table(result | {"product": products[copies[row], rank], "ranking": (rank + 1).astype(np.int32)})
+
+    def items_within_reach(self, probes: pa.Table) -> pa.Table:
+        """``id`` and ``match_id`` of the pairs whose product is positive and reaches the probe's ``floor``."""
+        floors, pairs = np.maximum(probes["floor"].to_numpy() - 10.0**-TIE_DECIMALS, 0), [np.empty((2, 0), np.int64)]
+        for places, block in self._blocks(_sparse(probes, self.idf)):
+            pairs += [np.stack([places[rows], items]) for rows, items in self._above(block, floors[places])]
+        row, column = np.hstack(pairs)
+        return pa.table({"id": probes["id"].take(row), "match_id": self.items["match_id"].take(column)})
+
+    def spanning_links(self, probes: pa.Table, threshold: float) -> pa.Table:
+        """Links (``node``, ``anchor``) that connect the same ids as all pairs with a product of ``threshold`` or more.
+
+        There is at most one per vector. A probe skips a branch whose items are all connected with it already.
+        """
+        vectors, copies = _distinct(_sparse(probes, self.idf))
+        groups = Groups(len(self.items) + vectors.size)
+        for places, block in self._blocks(vectors):
+            self._link(block, len(self.items) + places, groups, threshold)
+        ids = np.append(self.items["match_id"].to_numpy(), probes["id"].to_numpy())
+        roots = groups.roots(np.append(self.tree.members, len(self.items) + copies))
+        is_linked = (roots < len(self.items)) & (roots != np.arange(len(ids)))
+        return pa.table({"node": ids[is_linked], "anchor": ids[roots[is_linked]]})
+
+    def leaf_products(self, probes: np.ndarray, rows: np.ndarray, leaf: Tree) -> np.ndarray:
+        """The products of some rows of dense probes with the items of a leaf."""
+        terms, items = self.vectors.take(leaf.members).narrowed()
+        return probes.take(rows, axis=0).take(terms, axis=1) @ items.dense().T
+
+    def _blocks(self, probes: Sparse) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        probes = probes._replace(width=max(probes.width, self.vectors.width))
+        size = max(BLOCK_CELLS // probes.width, 1)
+        for start in range(0, probes.size if self.vectors.size else 0, size):
+            places = np.arange(start, min(start + size, probes.size))
+            yield places, probes.take(places).dense()
+
+    def _best(self, probes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """A probe's nearest leaf gives it a floor, which every other branch then has to reach."""
+        products, found = np.zeros((len(probes), k)), np.zeros((len(probes), k), np.int64)
+        everyone, homes = np.arange(len(probes)), np.zeros(len(probes), np.int64)
+
+        def is_open(rows: np.ndarray, branch: Tree, bounds: np.ndarray) -> np.ndarray:
+            reach, floor = _merit(bounds * BOUND_SLACK), _merit(products[rows, -1])
+            return (bounds > 0) & ((reach > floor) | (reach == floor) & (branch.members[0] < found[rows, -1]))
+
+        def visit(rows: np.ndarray, leaf: Tree) -> None:
+            columns, highest = _highest(self.leaf_products(probes, rows, leaf), k)
+            rivals, values = np.hstack([found[rows], leaf.members[columns]]), np.hstack([products[rows], highest])
+            picked = np.lexsort((rivals, -_merit(values)))[:, :k]
+            found[rows], products[rows] = (np.take_along_axis(side, picked, axis=1) for side in (rivals, values))
+
+        for rows, leaf in self.tree.nearest_leaves(probes, everyone):
+            homes[rows] = leaf.members[0]
+            visit(rows, leaf)
+        for rows, leaf in self.tree.open_leaves(probes, everyone, is_open):
+            if len(away := rows[homes[rows] != leaf.members[0]]):
+                visit(away, leaf)
+        return products, found
+
+    def _above(self, probes: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        def is_open(rows: np.ndarray, _: Tree, bounds: np.ndarray) -> np.ndarray:
+            return bounds * BOUND_SLACK > floors[rows]
+
+        for rows, leaf in self.tree.open_leaves(probes, np.arange(len(probes)), is_open):
+            row, column = np.nonzero(self.leaf_products(probes, rows, leaf) > floors[rows, None])
+            yield rows[row], leaf.members[column]
+
+    def _link(self, probes: np.ndarray, numbers: np.ndarray, groups: Groups, threshold: float) -> None:
+        def is_open(rows: np.ndarray, branch: Tree, bounds: np.ndarray) -> np.ndarray:
+            roots = groups.roots(branch.members)
+            is_joined = (groups.roots(numbers[rows]) == roots[0]) & (roots == roots[0]).all()
+            return (bounds * BOUND_SLACK >= threshold) & ~is_joined
+
+        for rows, leaf in self.tree.open_leaves(probes, np.arange(len(probes)), is_open):
+            row, column = np.nonzero(self.leaf_products(probes, rows, leaf) >= threshold)
+            groups.link(numbers[rows[row]], leaf.members[column])
+
+
+def cells_of(items: pa.Table, cell_items: int) -> pa.Table:
+    """The items with a ``cell`` each: the number of its group of at most ``cell_items`` similar ones."""
+    cells = np.zeros(len(items), np.int64)
+    for number, leaf in enumerate(Tree(_sparse(items, None), cell_items).leaves()):
+        cells[leaf.members] = number
+    return items.append_column("cell", pa.array(cells))
+
+
+def _sparse(vectors: pa.Table, idf: Idf) -> Sparse:
+    terms, values = (vectors[name].combine_chunks() for name in ("term_ids", "values"))
+    columns, bounds = terms.flatten().to_numpy(), np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
+    plain = Sparse(bounds, columns, values.flatten().to_numpy().astype(np.float64), int(columns.max(initial=0)) + 1)
+    if idf is None:
+        return plain
+    weights = plain.values * np.take(idf, columns)
+    lengths = np.sqrt(np.bincount(plain.rows(), weights**2))
+    return plain._replace(values=weights / np.where(lengths > 0, lengths, 1)[plain.rows()])
+
+
+def _distinct(vectors: Sparse) -> tuple[Sparse, np.ndarray]:
+    """The distinct vectors, so that equal ones are scored once, and the place of each vector among them."""
+    entries = np.split(np.column_stack([vectors.columns, vectors.values]), vectors.bounds[1:])[:-1]
+    places = {}
+    copies = np.array([places.setdefault(own.tobytes(), len(places)) for own in entries], np.int64)
+    return vectors.take(np.unique(copies, return_index=True)[1]), copies
+
+
+def _merit(products: np.ndarray) -> np.ndarray:
+    """What products are ranked by. It is below 0 for those that are not positive."""
+    return products.round(TIE_DECIMALS) - (products <= 0)
 
 
 def _highest(block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Columns and values of each row's ``k`` highest positive values, padded with 0; the first column wins a tie."""
-    merit = block.round(TIE_DECIMALS)
-    merit -= block <= 0
-    rows = np.arange(len(block))
+    merit, rows = _merit(block), np.arange(len(block))
     columns, values = np.empty((len(block), k), np.int64), np.empty((len(block), k))
     for rank in range(k):
         best = columns[:, rank] = merit.argmax(axis=1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from rolesift.runtime import checkpoint
 
 # A further level shuffles both sides again, so cells may first grow to this many times their intended size.
 CELL_GROWTH = 16
+# Leaders are all unlike each other and the items of a cell all alike, so small branches would rule out nothing.
+LEAF_ITEMS = 1024
 
 
 @dataclass(frozen=True)
@@ -59,20 +62,20 @@ def approximate_matches(
     items = _returnable_items(items, k, tree.seed)
     size, distinct = items.agg(F.count("*"), F.count("lot")).first()
 
-    search = Closest.of_few
+    search, closest = Closest.of_few, partial(Closest, leaf_items=LEAF_ITEMS)
     for leader_count in tree.level_sizes(size):
         leads = F.col("lot") < leader_count / distinct
         leaders = checkpoint(_as_matches(items.where(leads)))
         if leaders.isEmpty():
             continue
-        probes = search(Closest(tree.beam, idf, VECTOR), probes, leaders)
+        probes = search(closest(tree.beam, idf, VECTOR), probes, leaders)
         probes = checkpoint(probes.select(*VECTOR, F.col("match_id").alias("cell")))
         # A leader stays in its own cell, so that no cell lacks a leader on the next level.
         own_cell = F.when(leads, F.col("id")).otherwise(F.col("match_id"))
-        items = search(Closest(1, idf, [*VECTOR, "lot"]), items, leaders)
+        items = search(closest(1, idf, [*VECTOR, "lot"]), items, leaders)
         items = checkpoint(items.select(*VECTOR, "lot", own_cell.alias("cell")))
         search = Closest.in_cells
-    return search(Closest(k, idf), probes, _as_matches(items))
+    return search(closest(k, idf), probes, _as_matches(items))
 
 
 def _returnable_items(items: DataFrame, k: int, seed: int) -> DataFrame:

@@ -26,6 +26,14 @@ from rolesift.settings import Training
 VECTOR_COLUMN = "vector_col"  # The input column of saved title classifiers, which their users have to fill.
 TASK_PATTERNS = 1 << 20
 CONVERGENCE = 1e-9
+FIT = {
+    "n_positive": ("bigint", pa.int64()),
+    "n_negative": ("bigint", pa.int64()),
+    "coefficients": ("array<double>", pa.list_(pa.float64())),
+    "intercept": ("double", pa.float64()),
+    "objective_history": ("array<double>", pa.list_(pa.float64())),
+}
+FIT_SCHEMA = ", ".join(f"{name} {kind}" for name, (kind, _) in FIT.items())
 
 
 def count_patterns(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,36 +81,40 @@ def fit_each(patterns: DataFrame, by: Sequence[str], most_patterns: int, trainin
             If the bound is higher, the groups are measured, and each one that is too large goes to ``fit_one``.
 
     Returns:
-        ``by``, ``coefficients`` and ``intercept``. The last two are null if the group lacks either flag.
+        ``by`` and the columns of ``FIT``, of which the last three are null if the group lacks either flag.
     """
     keys = ", ".join(f"{name} {kind}" for name, kind in patterns.select(*by).dtypes)
-    schema = f"{keys}, coefficients array<double>, intercept double"
+    schema = f"{keys}, {FIT_SCHEMA}"
     if most_patterns <= TASK_PATTERNS:
         return _fit_in_tasks(patterns, by, schema, training)
 
     patterns = remaining = checkpoint(patterns)
     large_fits = []
-    for group in patterns.groupBy(*by).count().where(F.col("count") > TASK_PATTERNS).select(*by).collect():
+    flags = F.sum("n_positive"), F.expr("sum(n_examples - n_positive)")
+    sizes = patterns.groupBy(*by).agg(*flags, F.count("*").alias("count"))
+    for group in sizes.where(F.col("count") > TASK_PATTERNS).drop("count").collect():
         inside = reduce(operator.and_, (F.col(name).eqNullSafe(group[name]) for name in by))
         penalty = group["penalty"] if "penalty" in by else training.penalty
         model = fit_one(patterns.where(inside), replace(training, penalty=penalty))
-        weights = (None, None) if model is None else (model.coefficients.toArray().tolist(), model.intercept)
-        large_fits.append((*group, *weights))
+        fit = model and (model.coefficients.toArray().tolist(), model.intercept, model.summary.objectiveHistory)
+        large_fits.append((*group, *(fit or ())))
         remaining = remaining.where(~inside)
     return _fit_in_tasks(remaining, by, schema, training).union(local_table(patterns.sparkSession, large_fits, schema))
 
 
 def _fit_in_tasks(patterns: DataFrame, by: Sequence[str], schema: str, training: Training) -> DataFrame:
     default_penalty, l1_share, max_iterations = training.penalty, training.l1_share, training.max_iterations
+    columns = pa.schema({name: kind for name, (_, kind) in FIT.items()})
 
     def fit_group(group: pa.Table) -> pa.Table:
         positives, totals = group["n_positive"].to_numpy(), group["n_examples"].to_numpy()
-        coefficients = intercept = None
-        if 0 < positives.sum() < totals.sum():
+        fit = [positives.sum(), (totals - positives).sum()]
+        if all(fit):
             inputs = group["features"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
             penalty = group["penalty"][0].as_py() if "penalty" in by else default_penalty
-            coefficients, intercept = fit_logistic(inputs, positives, totals, penalty, l1_share, max_iterations)
-        fitted = group.select(by)[:1].append_column("coefficients", pa.array([coefficients], pa.list_(pa.float64())))
-        return fitted.append_column("intercept", pa.array([intercept], pa.float64()))
+            fit += fit_logistic(inputs, positives, totals, penalty, l1_share, max_iterations)
+        keys = group.select(by)[:1]
+        row = keys.to_pylist()[0] | dict(zip(columns.names, fit))
+        return pa.Table.from_pylist([row], pa.schema([*keys.schema, *columns]))
 
     return patterns.repartition(task_count(patterns.sparkSession), *by).groupBy(*by).applyInArrow(fit_group, schema)

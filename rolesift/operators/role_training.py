@@ -7,6 +7,7 @@ the whole bank costs two passes over the samples, whatever the number of roles.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -23,8 +24,9 @@ from rolesift.runtime import checkpoint
 from rolesift.settings import BANK_LIMITS, Limits, Training
 
 SMOOTHING = 1.0
-# Calibration groups the raw log-odds into whole numbers within this bound.
-LOG_ODDS_BOUND = 1000
+# Calibration groups the raw log-odds into whole numbers of this many significant bits, whatever their size.
+LOG_ODDS_BITS = 10
+DISTINCT_LOG_ODDS = sys.float_info.max_exp << LOG_ODDS_BITS
 CALIBRATION = Training(penalty=1e-4, l1_share=0.0)
 
 
@@ -64,13 +66,12 @@ def _log_shares(mass: np.ndarray) -> np.ndarray:
 
 def _calibrate(raw: Bank, samples: DataFrame) -> Bank:
     """Scale and shift each model's margin, so that its probabilities match how often the role occurs."""
+    unit = f"pow(2, greatest(0, floor(log2(abs(margin))) + 1 - {LOG_ODDS_BITS}))"
     examples = raw.scores(raw.add_margins(samples), ["label"]).selectExpr(
-        "role_name",
-        "int(label = role_name) AS flag",
-        f"array(int(rint(greatest(-{LOG_ODDS_BOUND}, least(margin, {LOG_ODDS_BOUND}))))) AS features",
+        "role_name", "int(label = role_name) AS flag", f"array(rint(margin / {unit}) * {unit}) AS features"
     )
-    fits = fit_each(count_patterns(examples, ["role_name"]), ["role_name"], 2 * LOG_ODDS_BOUND + 1, CALIBRATION)
-    lines = {role: (slope, offset) for role, (slope,), offset in fits.where("intercept IS NOT NULL").collect()}
+    fits = fit_each(count_patterns(examples, ["role_name"]), ["role_name"], DISTINCT_LOG_ODDS, CALIBRATION)
+    lines = {fit.role_name: (*fit.coefficients, fit.intercept) for fit in fits.where("intercept IS NOT NULL").collect()}
     models = []
     for model in raw.models:
         slope, offset = lines.get(model.name, (0.0, None))

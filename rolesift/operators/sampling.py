@@ -5,7 +5,7 @@ Every draw is a hash of the seed and a key, so it survives retries and any reord
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from rolesift.operators.skew import lookup, number_rows
 from rolesift.runtime import checkpoint
 from rolesift.settings import Training
 
-SPARE_CANDIDATES = 100
+SPARE_LOTS = 100
 
 
 def split_name(training: Training, *keys: str) -> Column:
@@ -28,16 +28,26 @@ def example_pool(postings: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(postings, titles.where("has_keywords").select("title"), "title", "posting_id", "left_semi")
 
 
-def narrow_to_targets(postings: DataFrame, titles: DataFrame, targets: Sequence[str], training: Training) -> DataFrame:
-    """The first stage of drawing for just a few targets: all their postings, and a random part of the others.
+def draw_for_target(pool: DataFrame, titles: DataFrame, target: str, training: Training = Training()) -> DataFrame:
+    """The examples of a single target, as a filter on the ``pool`` that keeps its columns and shuffles nothing.
 
-    ``draw_examples`` then costs as much as the targets are large, not the corpus. The part is over twice as
-    large as the most negatives that can be wanted; the chance that it falls short is below 1e-20.
+    Every other posting draws a lot, and the lowest become negatives. ``titles`` are those of ``TitleProfiles``.
     """
-    is_target = F.col("title").isin(list(targets))
-    sizes = dict(titles.where("has_keywords").groupBy(is_target).agg(F.sum("n_postings")).collect())
-    share = (2 * sizes.get(True, 0) + SPARE_CANDIDATES) / sizes.get(False, 1)
-    return postings.where(is_target | (draw(training.seed, "candidate", "posting_id") < share))
+    is_target, lot = F.col("title") == target, draw(training.seed, "negative", "posting_id")
+    sizes = titles.where("has_keywords").agg(
+        F.sum(F.when(is_target, F.col("n_postings"))).alias("positives"),
+        F.sum(F.when(is_target, 0).otherwise(F.col("n_postings"))).alias("others"),
+    )
+    others, wanted = sizes.withColumn("title", F.lit(target)).select("others", _negative_count(training)).first()
+    last_lot = _nth_lowest(pool.where(~is_target).select(lot.alias("lot")), wanted, others) if wanted else -1
+    examples = pool.where(is_target | (lot <= last_lot))
+    examples = examples.withColumns({"target": F.lit(target), "flag": is_target.cast("int")})
+    return with_split(examples, training)
+
+
+def with_split(examples: DataFrame, training: Training) -> DataFrame:
+    """Add the ``split_name`` of each example of each target."""
+    return examples.withColumn("split_name", split_name(training, "target", "posting_id"))
 
 
 def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Training()) -> DataFrame:
@@ -56,17 +66,32 @@ def draw_examples(pool: DataFrame, targets: DataFrame, training: Training = Trai
     positives = members.select("target", "posting_id", F.lit(1).alias("flag"))
     drawn = _drawn_places(members, training.seed).join(placed, "place")
     negatives = drawn.select("target", "posting_id", F.lit(0).alias("flag"))
-    return positives.unionByName(negatives).withColumn("split_name", split_name(training, "target", "posting_id"))
+    return with_split(positives.unionByName(negatives), training)
 
 
 def _quotas(placed: DataFrame, pool_size: int, training: Training) -> DataFrame:
     """Each title's ``first`` place, its numbers of ``positives`` and ``others``, and how many ``negatives`` it gets."""
     spans = placed.groupBy("title").agg(F.min("place").alias("first"), F.count("*").alias("positives"))
+    sized = spans.withColumn("others", pool_size - F.col("positives"))
+    return sized.withColumn("negatives", _negative_count(training))
+
+
+def _negative_count(training: Training) -> Column:
+    """How many of its ``others`` a ``title`` with so many ``positives`` gets as negatives."""
     if training.negative_share is None:
-        wanted = F.floor(draw(training.seed, "size", "title") * F.col("positives")) + 1
-    else:
-        wanted = F.ceil(training.negative_share * F.col("positives"))
-    return spans.withColumn("others", pool_size - F.col("positives")).withColumn("negatives", F.least(wanted, "others"))
+        return F.least(F.floor(draw(training.seed, "size", "title") * F.col("positives")) + 1, "others")
+    return F.least(F.ceil(training.negative_share * F.col("positives")), "others")
+
+
+def _nth_lowest(lots: DataFrame, n: int, total: int) -> float:
+    """The n-th lowest of ``total`` uniform lots. It lies close to n / total, so only the lots near that are fetched.
+
+    Those are about twenty times the root of n, and the chance that it is not among them is below 1e-20.
+    """
+    reach = 10 * math.sqrt(n) + SPARE_LOTS
+    low, high, lot = (n - reach) / total, (n + reach) / total, F.col("lot")
+    below, near = lots.agg(F.count_if(lot < low), F.collect_list(F.when(lot.between(low, high), lot))).first()
+    return sorted(near)[n - below - 1]
 
 
 def _drawn_places(members: DataFrame, seed: int) -> DataFrame:

@@ -53,9 +53,12 @@ def similar_postings(
 def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame, k: int = 5) -> DataFrame:
     """The at most ``k`` title classifiers that accept each request most strongly, from any number of them.
 
-    ``models`` holds ``target``, distinct ``keywords``, ``coefficients`` and ``intercept``. A margin is the dot
-    product of a model's weights with a text's keyword bits, plus one bit that is always set for the intercept.
-    So the strongest models are found by a vector search.
+    ``models`` holds ``target``, distinct ``keywords``, ``coefficients``, ``intercept``, and the ``n_positive`` and
+    ``n_negative`` examples that it was fitted on. Their log-odds are taken off the intercept, or a classifier that
+    happened to see few negatives would win for every text. A text without any keyword matches no title.
+
+    A margin is the dot product of a model's weights with a text's keyword bits, plus one bit that is always set
+    for the intercept. So the strongest models are found by a vector search.
     """
     fitted = add_rising_id(models.where("intercept IS NOT NULL"), ["target"], "id")
     terms = _sorted_keywords(fitted)
@@ -63,11 +66,11 @@ def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame
 
     # The ids rise with the sorted terms, so sorting the slots by keyword lines the coefficients up with them.
     slots = F.arrays_zip("keywords", F.slice("coefficients", 1, F.size("keywords")).alias("coefficient"))
-    weights = F.array_append(F.sort_array(slots)["coefficient"], F.col("intercept")).alias("values")
-    cell = F.get("keywords", 0).alias("cell")
-    items = checkpoint(count_vectors(fitted, "keywords", terms).select("id", with_intercept, weights, "target", cell))
+    balanced = F.col("intercept") - F.log(F.col("n_positive") / F.col("n_negative"))
+    weights = F.array_append(F.sort_array(slots)["coefficient"], balanced).alias("values")
+    items = checkpoint(count_vectors(fitted, "keywords", terms).select("id", with_intercept, weights, "target"))
 
-    bits = _request_counts(resumes, segmenter, terms, binary=True)
+    bits = _request_counts(resumes, segmenter, terms, binary=True).where(F.size("term_ids") > 0)
     probes = bits.select("request_id", with_intercept, F.array_append("tfs", 1)).toDF(*VECTOR)
     return best_matches(probes, items, k).select(
         F.col("id").alias("request_id"), "ranking", "target", probability(F.col("product")).alias("probability")
@@ -89,8 +92,6 @@ def _request_counts(resumes: DataFrame, segmenter: Segmenter, terms: list[str],
 
 def _frequent_title_items(vectors: DataFrame) -> DataFrame:
     """The frequent ones of ``TitleProfiles.vectors`` as unit vectors, with ids in class order."""
-    strongest_term = F.array_max(F.arrays_zip("scores", "term_ids"))["term_ids"]
-    frequent = vectors.where("is_frequent").select(
-        "title", "n_postings", "term_ids", unit_length("scores").alias("values"), strongest_term.alias("cell")
-    )
+    frequent = vectors.where("is_frequent").withColumn("values", unit_length("scores"))
+    frequent = frequent.select("title", "n_postings", "term_ids", "values")
     return add_rising_id(checkpoint(frequent), class_order(), "id").drop("n_postings")

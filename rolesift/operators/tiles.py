@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rolesift.functions.values import falling
-from rolesift.kernels import vector_blocks
-from rolesift.kernels.vector_blocks import Idf
+from rolesift.kernels.vector_blocks import Idf, Tile
 from rolesift.operators.skew import lookup, top_rows
 from rolesift.runtime import checkpoint, fits_broadcast
 
@@ -27,19 +26,20 @@ TILE_ROWS = 20_000
 
 
 class Reducer(NamedTuple):
-    """What a task makes of a tile of probes and a tile of items, and the columns of its result."""
+    """What a task makes of a tile of items and a tile of probes, its result's columns, and how items are indexed."""
 
-    function: Callable[[pa.Table, pa.Table], pa.Table]
+    function: Callable[[Tile, pa.Table], pa.Table]
     schema: StructType | str
+    index: Callable[[pa.Table], Tile] = Tile
 
 
 def against_shared(probes: DataFrame, items: DataFrame, reducer: Reducer) -> DataFrame:
     """Reduce each batch of probes against all items, which the caller has found to fit the broadcast limit."""
-    shared, reduce = probes.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks()), reducer.function
+    shared, reduce = reducer.index(items.toArrow()), reducer.function
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from reduce(pa.table(batch), shared.value).combine_chunks().to_batches()
+            yield from reduce(shared, pa.table(batch)).combine_chunks().to_batches()
 
     return probes.mapInArrow(compare, reducer.schema)
 
@@ -62,9 +62,9 @@ def within_cells(probes: DataFrame, items: DataFrame, reducer: Reducer) -> DataF
         # Renaming gives the columns new identities, which a cogroup needs if both sides come from one table.
         return copies.toDF(*copies.columns).groupBy("cell", "probe_tile", "item_tile")
 
-    reduce = reducer.function
+    reduce, index = reducer.function, reducer.index
     tiles = tiled(probes, "id", "probe_tile", "item_tile").cogroup(tiled(items, "match_id", "item_tile", "probe_tile"))
-    return tiles.applyInArrow(lambda probe_tile, item_tile: reduce(probe_tile, item_tile), reducer.schema)
+    return tiles.applyInArrow(lambda probe_tile, item_tile: reduce(index(item_tile), probe_tile), reducer.schema)
 
 
 def against_few(probes: DataFrame, items: DataFrame, reducer: Reducer) -> DataFrame:
@@ -88,6 +88,7 @@ class Closest(NamedTuple):
     k: int
     idf: Idf = None
     carry: Sequence[str] = ("id",)
+    leaf_items: int | None = None
 
     def of_shared(self, probes: DataFrame, items: DataFrame) -> DataFrame:
         """Search as in ``against_shared``."""
@@ -109,7 +110,6 @@ class Closest(NamedTuple):
 
     def _reducer(self, probes: DataFrame, items: DataFrame) -> Reducer:
         of_probe, of_item = probes.select(*self.carry).schema, items.drop("term_ids", "values", "cell").schema
-        function = partial(
-            vector_blocks.best_matches, k=self.k, probe_columns=of_probe.names, item_columns=of_item.names, idf=self.idf
-        )
-        return Reducer(function, StructType([*of_probe, *of_item]).add("product", "double").add("ranking", "integer"))
+        function = partial(Tile.best_matches, k=self.k, probe_columns=of_probe.names, item_columns=of_item.names)
+        schema = StructType([*of_probe, *of_item]).add("product", "double").add("ranking", "integer")
+        return Reducer(function, schema, partial(Tile, idf=self.idf, leaf_items=self.leaf_items))

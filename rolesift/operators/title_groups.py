@@ -33,11 +33,10 @@ def families(profiles: TitleProfiles, min_shared: int = 10) -> DataFrame:
         "is_frequent",
         "keyword_ids AS term_ids",
         "array_repeat(1, size(keyword_ids)) AS values",
-        "get(keyword_ids, 0) AS cell",
     )
     titles = add_rising_id(vectors, class_order(), "id")
     linkable = titles.where(F.size("term_ids") >= min_shared)
-    links = spanning_links(linkable.select(*VECTOR), linkable.where("is_frequent").select(*VECTOR, "cell"), min_shared)
+    links = spanning_links(linkable.select(*VECTOR), linkable.where("is_frequent").select(*VECTOR), min_shared)
 
     rooted = titles.join(connected_components(links).toDF("id", "root"), "id", "left")
     members = checkpoint(rooted.select("id", "title", F.coalesce("root", "id").alias("root")))

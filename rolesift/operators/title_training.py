@@ -15,7 +15,7 @@ from rolesift.operators.encoding import ENCODINGS, add_features, encode_postings
 from rolesift.operators.logistic import count_patterns, fit_one
 from rolesift.operators.postings import leading_titles
 from rolesift.operators.profiles import TitleProfiles
-from rolesift.operators.sampling import draw_examples, example_pool
+from rolesift.operators.sampling import draw_examples, draw_for_target, example_pool, with_split
 from rolesift.operators.tfidf import count_vectors
 from rolesift.runtime import broadcast_if_small, checkpoint
 from rolesift.settings import Limits, Training
@@ -50,15 +50,37 @@ def encoded_examples(
         targets: the rows of ``profiles.lists`` to draw examples for.
         encoding: one of ``encoding.ENCODINGS``.
     """
+    by = _keyword_owner(encoding)
+    drawn = draw_examples(example_pool(words, profiles.lists), targets, training)
+    drawn = checkpoint(drawn.where("flag = 0").select("target", "posting_id"))
+    # Words and keywords are compared by their ids, which take a fraction of the space if the join has to shuffle.
+    word_ids = count_vectors(words, "words", profiles.vocabulary.terms)
+    word_ids = word_ids.select("posting_id", "title", F.col("term_ids").alias("words"))
+    keyword_ids = (targets if by == "target" else profiles.lists).selectExpr("title", "keyword_ids AS keywords")
+    width = profiles.limits.keywords
+
+    # A positive has its own title's keywords under either encoding, so it is encoded where it lies.
+    positives = encode_postings(word_ids, targets.selectExpr("title", "keyword_ids AS keywords"), width)
+    negatives = encode_postings(word_ids.join(broadcast_if_small(drawn), "posting_id"), keyword_ids, width, by)
+    examples = positives.selectExpr("title AS target", "posting_id", "1 AS flag", "features")
+    return with_split(examples.union(negatives.selectExpr("target", "posting_id", "0", "features")), training)
+
+
+def examples_of_title(
+    words: DataFrame, profiles: TitleProfiles, title: str, encoding: str, training: Training = Training()
+) -> DataFrame:
+    """Like ``encoded_examples``, for one target, whose examples are picked and encoded in a single scan."""
+    by = _keyword_owner(encoding)
+    examples = draw_for_target(example_pool(words, profiles.lists), profiles.lists, title, training)
+    lists = profiles.lists.where(F.col("title") == title) if by == "target" else profiles.lists
+    return encode_postings(examples, lists.select("title", "keywords"), profiles.limits.keywords, by).drop("title")
+
+
+def _keyword_owner(encoding: str) -> str:
+    """The column of an example that names the title whose keywords encode it."""
     if encoding not in ENCODINGS:
         raise ValueError(f"The encoding is one of {ENCODINGS}, not {encoding!r}.")
-    examples = checkpoint(draw_examples(example_pool(words, profiles.lists), targets, training))
-    lists, by = (targets, "target") if encoding == "target" else (profiles.lists, "title")
-    # Words and keywords are compared by their ids, which take a fraction of the space if the join has to shuffle.
-    word_ids = count_vectors(words, "words", profiles.vocabulary.terms).withColumn("words", F.col("term_ids"))
-    keyword_ids = lists.select("title", F.col("keyword_ids").alias("keywords"))
-    with_words = word_ids.join(broadcast_if_small(examples), "posting_id")
-    return encode_postings(with_words, keyword_ids, profiles.limits.keywords, by).select(*examples.columns, "features")
+    return "target" if encoding == "target" else "title"
 
 
 def predict(examples: DataFrame, width: int) -> DataFrame:

@@ -39,7 +39,7 @@ def cross_validate(
 
     held_out = checkpoint(_fold_patterns(samples, bank, folds, width))
     fitted_on = _other_folds(held_out, folds).withColumn("penalty", each_penalty)
-    fits = checkpoint(fit_each(fitted_on, fit_key, 2**width, training))
+    fits = checkpoint(fit_each(fitted_on, fit_key, 2**width, training).select(*fit_key, "coefficients", "intercept"))
 
     # There is one fit per model of the bank, fold and penalty, however many samples there are.
     scored = held_out.withColumn("penalty", each_penalty).join(F.broadcast(fits), fit_key, "left")

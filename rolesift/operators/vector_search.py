@@ -1,12 +1,11 @@
 """Exact searches among sparse vectors.
 
 Both sides have ``id``, ``term_ids`` and ``values``; the values of probes must not be negative. Items are
-stored or checkpointed, have bigint ids, and name a ``cell``: one of a bounded number of groups of similar
-items, such as those with the same strongest term. Cells affect only the cost, never the result.
+stored or checkpointed and have bigint ids.
 
-Few items are simply broadcast. For many, each cell gets a ceiling: per term, the highest value among its
-items. No item of a cell can beat the product with its ceiling, so a probe visits only the cells whose
-ceiling is high enough (the max-score idea of Turtle and Flood, 1995).
+A probe is compared only with the items that a bound cannot rule out. Items within the broadcast limit form one
+``ceiling_tree``. More are clustered into cells, each with a ceiling: per term, the highest value among its items.
+A probe then visits only the cells whose ceiling is high enough, and searches a tree in each.
 """
 
 from __future__ import annotations
@@ -17,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rolesift.kernels import vector_blocks
+from rolesift.functions.values import draw
+from rolesift.kernels.vector_blocks import Tile, cells_of
 from rolesift.operators.tiles import VECTOR, Closest, Reducer, against_few, against_shared, within_cells
 from rolesift.runtime import checkpoint, fits_broadcast
 
-# A visit shuffles a copy of the probe, which costs about as much as comparing it with this many items.
-MIN_CELL_ITEMS = 2000
-POOLED_CELL = 0
+# A visit shuffles a copy of the probe, which costs about as much as searching this many items.
+CELL_ITEMS = 2000
+# Cells are laid out in one task, on a sample of this many items per cell and this many in all.
+SAMPLE_PER_CELL = 64
+LARGEST_SAMPLE = 100_000
 
 
 def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -36,7 +38,7 @@ def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
     if fits_broadcast(items):
         return closest.of_shared(probes, items)
 
-    items = _pool_small_cells(items)
+    items = _in_cells(items)
     ceilings = _ceilings(items)
     most_promising = Closest(1, carry=VECTOR).of_few(probes, ceilings)
     first_visits = checkpoint(most_promising.select(*VECTOR, F.col("match_id").alias("cell")))
@@ -52,19 +54,28 @@ def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
 def spanning_links(probes: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """A sparse set of links (``node``, ``anchor``) that connects whatever products of ``threshold`` or more connect."""
     items = items.withColumnRenamed("id", "match_id")
-    reducer = Reducer(partial(vector_blocks.spanning_links, threshold=threshold), "node bigint, anchor bigint")
+    reducer = Reducer(partial(Tile.spanning_links, threshold=threshold), "node bigint, anchor bigint")
     if fits_broadcast(items):
         return against_shared(probes, items, reducer)
-    items = _pool_small_cells(items)
+    items = _in_cells(items)
     visits = _visits(probes.withColumn("floor", F.lit(float(threshold))), _ceilings(items))
     return within_cells(checkpoint(visits), items, reducer)
 
 
-def _pool_small_cells(items: DataFrame) -> DataFrame:
-    """Number the cells, and make one of all those that are too small to be worth a visit of their own."""
-    sizes = F.broadcast(items.groupBy("cell").agg(F.count("*").alias("_size")))  # The number of cells is bounded.
-    cell = F.when(F.col("_size") >= MIN_CELL_ITEMS, F.xxhash64("cell")).otherwise(POOLED_CELL)
-    return checkpoint(items.join(sizes, "cell", "left").withColumn("cell", cell).select(*items.columns))
+def _in_cells(items: DataFrame) -> DataFrame:
+    """Add a ``cell``. A sample is clustered into cells of about equal size, and each item follows its closest."""
+    total = max(items.count(), 1)
+    share = min(SAMPLE_PER_CELL / CELL_ITEMS, LARGEST_SAMPLE / total, 1)
+    cell_items, sample = max(round(CELL_ITEMS * share), 1), items.where(draw(0, "cell", "match_id") < share)
+    sample = sample.select("match_id", "term_ids", "values")
+    schema = StructType([*sample.schema]).add("cell", "long")
+    leaders = sample.groupBy().applyInArrow(lambda drawn: cells_of(drawn, cell_items), schema)
+
+    positive = F.transform("values", lambda value: F.greatest(value, F.lit(0)))
+    followers = items.select("match_id", "term_ids", positive).toDF(*VECTOR)
+    homes = Closest(1).of_few(followers, checkpoint(leaders.withColumnRenamed("cell", "home")))
+    homes = homes.selectExpr("id AS match_id", "home AS cell")
+    return checkpoint(items.join(homes, "match_id", "left").fillna({"cell": -1}))
 
 
 def _ceilings(items: DataFrame) -> DataFrame:
@@ -79,5 +90,5 @@ def _visits(probes: DataFrame, ceilings: DataFrame) -> DataFrame:
     """A copy of each probe for every ``cell`` whose ceiling reaches the probe's ``floor``."""
     probes = checkpoint(probes)
     schema = StructType([probes.schema["id"], ceilings.schema["match_id"]])
-    reached = against_few(probes, ceilings, Reducer(vector_blocks.items_within_reach, schema))
+    reached = against_few(probes, ceilings, Reducer(Tile.items_within_reach, schema))
     return reached.withColumnRenamed("match_id", "cell").join(probes, "id")

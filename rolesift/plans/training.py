@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolesift.functions.linear import verdict
 from rolesift.jobs import scoring
 from rolesift.jobs.role_banks import train_bank, train_mllib_bank
-from rolesift.jobs.title_classifiers import Trained, train_title, train_titles
+from rolesift.jobs.title_classifiers import Trained, publish_titles, train_title, train_titles
 from rolesift.operators.bank import Bank
 from rolesift.operators.encoding import encode_postings, encoding_skew
 from rolesift.operators.matching import Matcher
@@ -18,6 +18,7 @@ from rolesift.operators.sampling import draw_examples, example_pool
 from rolesift.operators.title_training import fit_leading_title
 from rolesift.plans.context import Context
 from rolesift.runtime import checkpoint, concurrently, local_table
+from rolesift.settings import Training
 from rolesift.sources.flat_files import write_csv
 from rolesift.sources.models import load_bank
 
@@ -80,11 +81,25 @@ def title_classifier_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_titles(data, data.scratch("classifiers")).errors
 
 
+def publish_title_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent title's classifier, published as an MLlib model and read back, with its objective history.
+
+    ``n_positive`` and ``n_negative`` count its train rows. If either is 0, nothing is published for the title.
+    """
+    data = Context(spark, data_dir)
+    classifiers = data.scratch("classifiers")
+    _train_titles(data, classifiers)
+    return publish_titles(spark, classifiers, data.scratch("published"))
+
+
 def match_resumes_to_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's at most five frequent titles whose freshly trained classifiers accept it most strongly."""
+    """Each request's at most five frequent titles whose freshly trained classifiers accept it most strongly.
+
+    Every title is trained against as many negatives as it has postings. A text without keywords gets no row.
+    """
     data = Context(spark, data_dir)
     lexicon, classifiers = data.path("base_lexicon"), data.scratch("classifiers")
-    _train_titles(data, classifiers)
+    _train_titles(data, classifiers, Training(negative_share=1.0))
     return scoring.match_titles(spark, data.path("resumes"), lexicon, classifiers, data.scratch("matches"))
 
 
@@ -157,8 +172,8 @@ def match_resumes_with_trained_bank(spark: SparkSession, data_dir: str) -> DataF
     return matches.drop("candidate_id")
 
 
-def _train_titles(data: Context, output: str) -> Trained:
-    return train_titles(data.spark, data.path("postings"), data.path("base_lexicon"), output)
+def _train_titles(data: Context, output: str, training: Training = Training()) -> Trained:
+    return train_titles(data.spark, data.path("postings"), data.path("base_lexicon"), output, training=training)
 
 
 def _train_bank(data: Context, output: str) -> Trained:

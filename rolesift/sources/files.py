@@ -49,6 +49,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    storage, location = _locate(spark, new_path)
+    if storage.exists(location):
+        raise FileExistsError(new_path)
+    if not storage.rename(_locate(spark, path)[1], location):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file. It fails if the file exists."""
     storage, location = _locate(spark, path)

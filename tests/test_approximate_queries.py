@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from rolesift.operators.approximate_search import LeaderTree, approximate_matches
 from rolesift.plans import keywords, scoring, similarity, words
 from tests import brute_force
 
@@ -31,7 +34,12 @@ def test_score_quantiles(spark, tables):
             assert (values <= value).sum() >= (pct - 0.5) / 100 * len(values) - 1
 
 
-def test_similar_postings_are_nearly_the_best(spark, tables):
+@pytest.mark.parametrize(("fan_out", "least_share"), [(LeaderTree.fan_out, 0.97), (7, 0.9)], ids=["flat", "deep"])
+def test_similar_postings_are_nearly_the_best(spark, tables, monkeypatch, fan_out, least_share):
+    if fan_out != LeaderTree.fan_out:
+        monkeypatch.setattr("rolesift.operators.approximate_search.CELL_GROWTH", 1)
+        deep_search = partial(approximate_matches, tree=LeaderTree(fan_out=fan_out))
+        monkeypatch.setattr("rolesift.operators.similarity.approximate_matches", deep_search)
     idf = tables.mapping("title_vocabulary", "term", "idf")
     requests = tables.mapping("segment_resumes", "request_id", "tokens")
     postings = tables.mapping("posting_words", "posting_id", "words")
@@ -49,7 +57,7 @@ def test_similar_postings_are_nearly_the_best(spark, tables):
             assert order == sorted(order) and list(rows.ranking) == list(range(1, 11))[: len(rows)]
             assert list(rows.similarity) == pytest.approx([cosines[places[key]] for key in rows.posting_id])
             shares.append(rows.similarity.sum() / np.partition(cosines, -10)[-10:].sum())
-    assert np.mean(shares) >= 0.97
+    assert np.mean(shares) >= least_share
 
 
 def test_title_clusters(spark, tables):

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from rolesift.kernels.newton import fit_logistic
 from rolesift.operators import logistic
 from rolesift.operators.logistic import count_patterns, fit_each, fit_one
-from rolesift.operators.sampling import draw_examples, narrow_to_targets
+from rolesift.operators.sampling import draw_examples, draw_for_target
 from rolesift.settings import Training
 from tests import brute_force
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def problem(seed: int, size: int = 400) -> tuple[np.ndarray, np.ndarray]:
@@ -33,14 +33,16 @@ def examples(spark, **problems):
 @pytest.mark.parametrize(("penalty", "l1_share"), [(0.3, 0.01), (0.003, 0.01), (0.1, 0.9), (0.05, 0.0)])
 def test_newton_steps_reach_the_minimum(penalty, l1_share):
     inputs, flags = problem(1)
-    coefficients, intercept = fit_logistic(inputs, flags, np.ones(len(flags)), penalty, l1_share, 100)
+    coefficients, intercept, history = fit_logistic(inputs, flags, np.ones(len(flags)), penalty, l1_share, 100)
     expected, expected_intercept = brute_force.minimiser(inputs, flags, penalty, l1_share)
     assert [*coefficients, intercept] == pytest.approx([*expected, expected_intercept], abs=1e-4)
+    reached = brute_force.objective(inputs, flags, coefficients, intercept, penalty, l1_share)
+    assert history == sorted(history, reverse=True) and history[-1] == pytest.approx(reached)
 
 
 def test_two_examples_that_one_bit_separates_can_be_fitted():
     inputs, flags = np.array([[0], [1]]), np.array([0, 1])
-    coefficients, _ = fit_logistic(inputs, flags, np.ones(2), 0.003, 0.01, 100)
+    coefficients, *_ = fit_logistic(inputs, flags, np.ones(2), 0.003, 0.01, 100)
     assert coefficients == pytest.approx(brute_force.minimiser(inputs, flags, 0.003)[0], rel=1e-4)
 
 
@@ -65,11 +67,13 @@ def test_groups_are_fitted_alike_inside_a_task_and_across_the_cluster(spark, mon
     problems = {"large": problem(3), "small": problem(4, 25)}
     patterns = count_patterns(examples(spark, **problems, one_flag=(problem(5)[0], [1] * 400)), ["model"])
     fits = {row.model: row for row in fit_each(patterns, ["model"], 2**8).collect()}
-    assert fits.pop("one_flag") == ("one_flag", None, None)
+    assert fits.pop("one_flag") == ("one_flag", 400, 0, None, None, None)
     assert fits.keys() == problems.keys()
     for name, fit in fits.items():
         expected, intercept = brute_force.minimiser(*problems[name])
         assert [*fit.coefficients, fit.intercept] == pytest.approx([*expected, intercept], abs=1e-4)
+        assert [fit.n_negative, fit.n_positive] == list(np.bincount(problems[name][1]))
+        assert fit.objective_history[-1] == pytest.approx(brute_force.objective(*problems[name], expected, intercept))
 
 
 @pytest.fixture
@@ -99,16 +103,21 @@ def test_the_number_of_negatives_can_be_fixed(pool):
     assert tuples(drawn.groupBy("target").avg("flag").drop("target").distinct()) == [(0.5,)]
 
 
-def test_a_narrowed_pool_is_small_but_holds_all_positives_and_enough_negatives(pool):
-    titles = pool.groupBy("title").agg(F.count("*").alias("n_postings"), F.lit(True).alias("has_keywords"))
-    narrowed = narrow_to_targets(pool, titles, ["7"], Training())
-    drawn = draw_examples(narrowed, titles.where("title = '7'"), Training(negative_share=1.0))
-    assert narrowed.count() < 250
-    assert tuples(drawn.groupBy("flag").count()) == [(0, 20), (1, 20)]
+def sizes(pool):
+    return pool.groupBy("title").agg(F.count("*").alias("n_postings"), F.lit(True).alias("has_keywords"))
+
+
+@pytest.mark.parametrize(("title", "size"), [("7", 20), ("0", 2020)])
+def test_one_target_gets_exactly_its_number_of_negatives_without_a_shuffle(pool, title, size):
+    drawn = draw_for_target(pool, sizes(pool), title, Training(negative_share=1.0))
+    assert tuples(drawn.groupBy("flag", F.col("title") == title).count()) == [(0, False, size), (1, True, size)]
+    assert "Exchange" not in final_plan(drawn)
+    assert tuples(drawn) == tuples(draw_for_target(pool.repartition(5), sizes(pool), title, Training(negative_share=1)))
 
 
 @pytest.mark.parametrize("others", [0, 2])
 def test_a_target_takes_all_other_postings_if_they_are_too_few(spark, others):
     pool = spark.range(900).selectExpr("id AS posting_id", f"if(id < {others}, chr(97 + id * 25), 'main') AS title")
-    drawn = draw_examples(pool, spark.createDataFrame([("main",)], "title string"))
-    assert tuples(drawn.where("flag = 0").select("posting_id")) == [(key,) for key in range(others)]
+    targets = spark.createDataFrame([("main",)], "title string")
+    for drawn in (draw_examples(pool, targets), draw_for_target(pool, sizes(pool), "main")):
+        assert tuples(drawn.where("flag = 0").select("posting_id")) == [(key,) for key in range(others)]

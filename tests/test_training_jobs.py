@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,8 +13,15 @@ from pyspark.ml.classification import LogisticRegressionModel
 from rolesift.jobs import title_classifiers
 from rolesift.jobs.role_banks import deploy_titles, train_bank, train_mllib_bank
 from rolesift.jobs.scoring import match_titles
-from rolesift.jobs.title_classifiers import load_classifier, train_title, train_titles
-from rolesift.operators.logistic import fit_each
+from rolesift.jobs.title_classifiers import (
+    load_classifier,
+    publish_titles,
+    published_folder,
+    saved_classifiers,
+    train_title,
+    train_titles,
+)
+from rolesift.operators.logistic import add_feature_vector, fit_each
 from rolesift.settings import Limits, Training
 from rolesift.sources.models import load_bank
 from rolesift.sources.tables import read_table
@@ -37,7 +46,7 @@ def classifiers(corpus, tmp_path_factory) -> str:
 def test_a_title_model_is_saved_with_its_keywords_and_reports(spark, awkward, corpus, tmp_path):
     trained = train_title(*corpus, str(tmp_path), place=1)
     (model,) = load_bank(spark, f"{tmp_path}/model").models
-    (report_folder,) = tmp_path.glob("report/*")
+    (report_folder,) = tmp_path.glob("report/v*")
     report = json.loads((report_folder / "report.json").read_text())
     portable = LogisticRegressionModel.load(str(report_folder / "mllib"))
     tested = trained.predictions.where("split_name = 'test'").collect()
@@ -86,14 +95,14 @@ def test_training_resumes_without_refitting(awkward, corpus, tmp_path, monkeypat
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_resumes_are_matched_with_the_strongest_classifiers(spark, awkward, tmp_path, request, classifiers, broadcasts):
     models = [load_classifier(spark, classifiers, row["title"]) for row in awkward.rows("frequent_titles")]
+    fits = saved_classifiers(spark, classifiers).collect()
+    leanings = {fit.target: math.log(fit.n_positive / fit.n_negative) for fit in fits}
     expected = {}
     for request_id, tokens in awkward.mapping("segment_resumes", "request_id", "tokens").items():
-        margins = {
-            model.name: model.intercept + sum(gain for word, gain in model.gains().items() if word in tokens)
-            for model in models
-        }
+        gains = {model.name: [gain for word, gain in model.gains().items() if word in tokens] for model in models}
+        margins = {model.name: sum(gains[model.name]) + model.intercept - leanings[model.name] for model in models}
         accepted = sorted((name for name in margins if margins[name] > 0), key=lambda name: -margins[name])
-        for ranking, name in enumerate(accepted[:2], 1):
+        for ranking, name in enumerate(accepted[:2] if any(gains.values()) else [], 1):
             expected[request_id, ranking, name] = brute_force.sigmoid(margins[name])
 
     if not broadcasts:
@@ -102,6 +111,35 @@ def test_resumes_are_matched_with_the_strongest_classifiers(spark, awkward, tmp_
     assert {row[:3]: row.probability for row in rows.collect()} == pytest.approx(expected)
 
 
+def test_a_titles_keywords_rank_it_first_and_an_empty_text_matches_nothing(spark, awkward, tmp_path, classifiers):
+    titles = [row["title"] for row in awkward.rows("frequent_titles")]
+    texts = ["，".join(load_classifier(spark, classifiers, title).keywords) for title in titles] + [None, "", "？"]
+    requests = spark.createDataFrame(list(enumerate(texts)), "request_id bigint, resume_text string")
+    requests.write.parquet(f"{tmp_path}/in")
+    rows = match_titles(spark, f"{tmp_path}/in", awkward.path("base_lexicon"), classifiers, f"{tmp_path}/out", 1)
+    # Two of the titles are one job, spelt with and without a leading space, so no text can tell them apart.
+    assert tuples(rows.selectExpr("request_id", "trim(target)")) == list(enumerate(map(str.strip, titles)))
+
+
+def test_published_classifiers_load_in_mllib_and_are_replaced_only_on_request(spark, tmp_path, classifiers):
+    folder = str(tmp_path / "published models")
+    vectors = add_feature_vector(spark.createDataFrame([([1.0] * 20,)], "features array<double>"))
+    rows = publish_titles(spark, classifiers, folder).collect()
+    assert len({row.target for row in rows}) == len(rows) == saved_classifiers(spark, classifiers).count()
+    for row in rows:
+        own_folder = published_folder(spark, folder, row.target)
+        model, trained = LogisticRegressionModel.load(own_folder), load_classifier(spark, classifiers, row.target)
+        notes = json.loads(next(Path(own_folder, "metadata").glob("part-*")).read_text())
+        scored = model.transform(vectors).first()
+        assert [*model.coefficients, model.intercept] == [*row.coefficients, row.intercept]
+        assert (notes["keywords"], notes["objective_history"]) == (trained.keywords, row.objective_history)
+        chance = brute_force.sigmoid(sum(trained.coefficients) + trained.intercept)
+        assert (scored.probability[1], scored.prediction) == (pytest.approx(chance), 1)
+    with pytest.raises(FileExistsError):
+        publish_titles(spark, classifiers, folder)
+    assert sorted(publish_titles(spark, classifiers, folder, replace=True).collect()) == sorted(rows)
+
+
 def test_chosen_classifiers_become_a_bank(spark, tmp_path, classifiers):
     titles = ["测试", "前端"]
     deploy_titles(spark, classifiers, titles, str(tmp_path))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from rolesift.kernels import vector_blocks
+from rolesift.kernels.ceiling_tree import Tree
+from rolesift.kernels.vector_blocks import Tile
 from rolesift.operators import tiles, vector_search
 from rolesift.operators.approximate_search import LeaderTree, approximate_matches
 from rolesift.operators.components import connected_components
@@ -21,9 +23,36 @@ def vectors(spark, matrix: np.ndarray):
     return spark.createDataFrame(rows, "id bigint, term_ids array<int>, values array<int>")
 
 
-def in_arbitrary_cells(spark, matrix: np.ndarray):
-    """Half of the vectors share a cell, which is larger than a tile. Some other cells are small enough to pool."""
-    return vectors(spark, matrix).withColumn("cell", F.expr("if(id % 2 = 0, 0, id % 14)"))
+def tile(matrix: np.ndarray, key: str) -> pa.Table:
+    rows, columns = np.nonzero(matrix)
+    bounds = np.searchsorted(rows, np.arange(len(matrix) + 1)).astype(np.int32)
+    term_ids, values = (pa.ListArray.from_arrays(bounds, flat) for flat in (columns, matrix[rows, columns]))
+    return pa.table({key: np.arange(len(matrix)), "term_ids": term_ids, "values": values})
+
+
+def spellings(seed: int, size: int, jobs: int) -> np.ndarray:
+    """Unit vectors of made-up texts over 400 words, each about one of several jobs."""
+    usages, chance = np.random.default_rng(0).dirichlet([0.03] * 400, jobs), np.random.default_rng(seed)
+    counts = chance.multinomial(150, usages[chance.integers(0, jobs, size)])
+    return counts / np.linalg.norm(counts, axis=1, keepdims=True)
+
+
+@pytest.fixture
+def products(monkeypatch) -> list[int]:
+    """Gets the number of dot products of each step of a search, with items and with bounds alike."""
+    counts, with_items, with_bounds = [], Tile.leaf_products, Tree._products
+
+    def leaf_products(self, probes, rows, leaf):
+        counts.append(len(rows) * len(leaf.members))
+        return with_items(self, probes, rows, leaf)
+
+    def bound_products(self, probes, rows):
+        counts.append(2 * len(rows) * len(self.children))
+        return with_bounds(self, probes, rows)
+
+    monkeypatch.setattr(Tile, "leaf_products", leaf_products)
+    monkeypatch.setattr(Tree, "_products", bound_products)
+    return counts
 
 
 def topical(seed: int, size: int) -> np.ndarray:
@@ -35,9 +64,10 @@ def topical(seed: int, size: int) -> np.ndarray:
 
 @pytest.fixture(params=["shared", "tiled"])
 def small_blocks(request, monkeypatch):
-    monkeypatch.setattr(vector_blocks, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(vector_blocks, "BLOCK_CELLS", 200)
+    monkeypatch.setattr(vector_blocks, "LEAF_ITEMS", 3)
     monkeypatch.setattr(tiles, "TILE_ROWS", 25)
-    monkeypatch.setattr(vector_search, "MIN_CELL_ITEMS", 5)
+    monkeypatch.setattr(vector_search, "CELL_ITEMS", 40)
     if request.param == "tiled":
         request.getfixturevalue("no_broadcasts")
 
@@ -51,30 +81,62 @@ def test_best_matches_are_exact_with_ties_to_the_lower_id(spark, small_blocks):
         for ranking, item in enumerate(np.argsort(-products, kind="stable")[:8], 1)
         if products[item] > 0
     }
-    found = best_matches(vectors(spark, probes), in_arbitrary_cells(spark, items), 8)
+    found = best_matches(vectors(spark, probes), vectors(spark, items), 8)
     assert sorted(found.collect()) == sorted(expected)
 
 
 def test_many_items_are_searched_exactly_although_most_cells_are_skipped(spark, monkeypatch, no_broadcasts):
     probes, items, within_cells, visits = topical(3, 60), topical(4, 600), tiles.within_cells, []
 
-    def counting_visits(visiting, *arguments):
-        visits.append(visiting.count())
-        return within_cells(visiting, *arguments)
+    def counting_visits(visiting, in_cells, reducer):
+        visits.append(visiting.count() / in_cells.select("cell").distinct().count())
+        return within_cells(visiting, in_cells, reducer)
 
     monkeypatch.setattr(tiles, "within_cells", counting_visits)
-    monkeypatch.setattr(vector_search, "MIN_CELL_ITEMS", 1)
-    in_cells = vectors(spark, items).withColumn("cell", F.expr("array_max(arrays_zip(values, term_ids)).term_ids"))
-    found = best_matches(vectors(spark, probes), in_cells, 3).orderBy("id", "ranking").collect()
+    monkeypatch.setattr(vector_search, "CELL_ITEMS", 50)
+    monkeypatch.setattr(vector_search, "SAMPLE_PER_CELL", 20)
+    found = best_matches(vectors(spark, probes), vectors(spark, items), 3).orderBy("id", "ranking").collect()
 
     assert [row.match_id for row in found] == list(np.argsort(-probes @ items.T, kind="stable")[:, :3].flat)
-    assert visits[-1] < len(probes) * in_cells.select("cell").distinct().count() / 2
+    assert visits[-1] < len(probes) / 2
+
+
+def test_the_share_of_products_formed_is_small_and_falls_as_titles_are_added(products):
+    shares = []
+    for size in (5000, 20_000):
+        probes, items = spellings(1, 400, size // 50), spellings(2, size, size // 50)
+        found = Tile(tile(items, "match_id")).best_matches(tile(probes, "id"), 5, ["id"], ["match_id"])
+        expected = np.argsort(-(probes @ items.T).round(9), kind="stable")[:, :5]
+        assert found["match_id"].to_pylist() == list(expected.flat)
+        shares.append(sum(products) / len(probes) / size)
+        products.clear()
+    assert shares[1] < min(0.1, shares[0])
+
+
+def test_links_need_a_small_share_of_the_products_that_falls_as_titles_are_added(products):
+    shares = []
+    for size in (5000, 20_000):
+        weights = spellings(3, size, 100)
+        keywords = (weights > np.sort(weights)[:, [-21]]).astype(float)
+        links = Tile(tile(keywords, "match_id")).spanning_links(tile(keywords[:300], "id"), 10)
+        pairs = [(int(a), int(b)) for a, b in zip(*np.nonzero(keywords[:300] @ keywords.T >= 10))]
+        found = list(zip(links["node"].to_pylist(), links["anchor"].to_pylist()))
+        assert brute_force.lowest_connected(found) == brute_force.lowest_connected(pairs)
+        shares.append(sum(products) / 300 / size)
+        products.clear()
+    assert shares[1] < min(0.1, shares[0])
+
+
+def test_equal_vectors_cost_no_more_than_one(products):
+    copies = np.repeat(spellings(4, 1, 1), 20_000, axis=0)
+    found = Tile(tile(copies, "match_id")).best_matches(tile(copies[:500], "id"), 2, ["id"], ["match_id"])
+    assert found["match_id"].to_pylist() == [0, 1] * 500 and sum(products) < 1000
 
 
 def test_spanning_links_connect_what_all_pairs_connect(spark, small_blocks):
     sets = (np.random.default_rng(2).random((150, 40)) < 0.1).astype(int)
     pairs = [(int(a), int(b)) for a, b in zip(*np.nonzero(sets @ sets[:60].T >= 3))]
-    roots = connected_components(spanning_links(vectors(spark, sets), in_arbitrary_cells(spark, sets[:60]), 3))
+    roots = connected_components(spanning_links(vectors(spark, sets), vectors(spark, sets[:60]), 3))
     expected = [(node, root) for node, root in brute_force.lowest_connected(pairs).items() if node != root]
     assert sorted(roots.collect()) == sorted(expected)
 
