@@ -12,15 +12,24 @@ from rolesift.functions.values import constant
 from rolesift.jobs.title_classifiers import Trained, load_classifier
 from rolesift.operators.bank import Bank
 from rolesift.operators.evaluation import labelled
-from rolesift.operators.mllib_bank import TOKEN_COLUMN, fit_mllib_bank, matched_roles
+from rolesift.operators.mllib_bank import OUTCOME, TOKEN_COLUMN, add_outcomes, fit_mllib_bank
 from rolesift.operators.role_training import fit_bank
 from rolesift.operators.sampling import split_name
-from rolesift.runtime import checkpoint, scratch_table
+from rolesift.runtime import checkpoint
 from rolesift.settings import BANK_LIMITS, MLLIB_BANK_TRAINING, Limits, Training
 from rolesift.sources.inputs import read_texts
-from rolesift.sources.models import ensure_vacant, load_bank, load_mllib_classifier, save_bank, save_mllib_bank
+from rolesift.sources.models import (
+    ensure_vacant,
+    load_bank,
+    load_mllib_bank,
+    load_mllib_classifier,
+    save_bank,
+    save_mllib_bank,
+)
 from rolesift.sources.tables import read_table
 
+PREDICTIONS = ["role_name", "sample_id", "int(label = role_name) AS flag", "split_name", "probability", "prediction"]
+
 
 def train_bank(
     spark: SparkSession,
@@ -44,10 +53,7 @@ def train_bank(
     bank = load_bank(spark, f"{output}/model")
     keep = ["sample_id", "label", "split_name"]
     scores = bank.scores(checkpoint(bank.add_margins(rows).select(*keep, "margins")), keep)
-    predictions = scores.selectExpr(
-        "role_name", "sample_id", "int(label = role_name) AS flag", "split_name", "probability", "prediction"
-    )
-    return Trained.report(predictions, "role_name", output)
+    return Trained.report(scores.selectExpr(*PREDICTIONS), "role_name", output)
 
 
 def train_mllib_bank(
@@ -69,17 +75,11 @@ def train_mllib_bank(
     models = fit_mllib_bank(rows.where("split_name = 'train'"), roles, limits, training)
     save_mllib_bank(spark, models, f"{output}/model", replace)
 
-    keep = ["sample_id", "label", "split_name"]
-    tokens = scratch_table(rows.select(*keep, filled_tokens("tokens").alias(TOKEN_COLUMN)))
-    matches = checkpoint(matched_roles(tokens, keep, models))
-    role = F.col("role_name")
-    predictions = matches.withColumn("role_name", F.explode(constant(roles, "string"))).select(
-        "role_name",
-        "sample_id",
-        (F.col("label") == role).cast("int").alias("flag"),
-        "split_name",
-        F.when(role.isin(list(models)), F.array_contains("matched_roles", role).cast("int")).alias("prediction"),
-    )
+    saved = load_mllib_bank(spark, f"{output}/model")
+    tokens = rows.select("sample_id", "label", "split_name", filled_tokens("tokens").alias(TOKEN_COLUMN))
+    scored = checkpoint(add_outcomes(tokens, saved).drop(TOKEN_COLUMN))
+    unfitted = constant([{"role_name": role} for role in roles if role not in saved], OUTCOME)
+    predictions = scored.select("*", F.inline(F.concat("outcomes", unfitted))).selectExpr(*PREDICTIONS)
     return Trained.report(predictions, "role_name", output)
 
 

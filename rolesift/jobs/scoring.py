@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rolesift.jobs.title_classifiers import saved_classifiers
 from rolesift.operators import matching, mllib_bank
 from rolesift.operators.similarity import best_classifiers
-from rolesift.runtime import concurrently, local_table, scratch_table
+from rolesift.runtime import local_table
 from rolesift.settings import RequestColumns
-from rolesift.sources.inputs import load_matcher, load_segmenter, read_requests
+from rolesift.sources.inputs import load_any_matcher, load_matcher, load_segmenter, read_requests
 from rolesift.sources.models import load_bank, load_mllib_bank
 from rolesift.sources.tables import read_table, write_table
 
@@ -48,10 +48,20 @@ def match(
     return write_table(matcher.match(read_requests(spark, resumes, columns)), output)
 
 
-def try_text(spark: SparkSession, text: str, lexicon: str, model: str, dictionaries: str | None = None) -> DataFrame:
-    """Show the verdict of every model in a folder for one résumé, to try the models out by hand."""
+def try_text(
+    spark: SparkSession,
+    text: str,
+    lexicon: str,
+    model: str,
+    dictionaries: str | None = None,
+    roles: Sequence[str] | None = None,
+) -> DataFrame:
+    """Show the verdict of every model in a folder for one résumé, to try the models out by hand.
+
+    The folder may hold this library's models, or MLlib models as for ``match_supplied``.
+    """
     request = local_table(spark, [(0, text)], "request_id bigint, resume_text string")
-    return load_matcher(spark, lexicon, model, dictionaries).screen(request).drop("request_id")
+    return load_any_matcher(spark, lexicon, model, dictionaries, roles).verdicts(request).drop("request_id")
 
 
 def match_supplied(
@@ -70,14 +80,9 @@ def match_supplied(
     Each model must read ``token_column`` and give a ``prediction``. Name the ``roles`` if the folder has
     no manifest; each then lies in a subfolder of its name.
     """
-
-    def store_tokens() -> DataFrame:
-        segmenter = load_segmenter(spark, lexicon, dictionaries)
-        tokens = segmenter.tokens(read_requests(spark, resumes, columns), "resume_text").drop("resume_text")
-        return scratch_table(tokens.withColumnRenamed("tokens", token_column))
-
-    models, tokens = concurrently(spark, lambda: load_mllib_bank(spark, model, roles), store_tokens)
-    return write_table(mllib_bank.matched_roles(tokens, ["request_id", "candidate_id"], models), output)
+    matcher = load_any_matcher(spark, lexicon, model, dictionaries, roles, token_column)
+    answers = matcher.add_roles(read_requests(spark, resumes, columns))
+    return write_table(matching.one_per_request(answers.select("request_id", "candidate_id", "matched_roles")), output)
 
 
 def match_titles(
@@ -89,7 +94,10 @@ def match_titles(
     best: int = 5,
     columns: RequestColumns = RequestColumns(),
 ) -> DataFrame:
-    """Write the titles whose classifiers, as saved by ``train_titles``, accept each request most strongly."""
+    """Write the titles whose classifiers, as saved by ``train_titles``, accept each request most strongly.
+
+    Each classifier is taken as if it had seen equally many examples of both flags, so that they can be compared.
+    """
     models, segmenter = saved_classifiers(spark, classifiers), load_segmenter(spark, lexicon)
     return write_table(best_classifiers(read_requests(spark, resumes, columns), segmenter, models, best), output)
 

@@ -6,12 +6,14 @@ and ends, which suits a scheduler. Either way the next run with the same output
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rolesift.settings import Limits
 from rolesift.sources.crawler import watch_records
 from rolesift.sources.data_folder import SCHEMAS
-from rolesift.sources.inputs import load_matcher, load_segmenter
+from rolesift.sources.inputs import load_any_matcher, load_segmenter
 from rolesift.streaming.arrivals import FILES_PER_BATCH, watch_folder
 from rolesift.streaming.postings import count_arriving_words, load_arriving_records, publish_keywords
 from rolesift.streaming.resumes import answer_arrivals, count_daily_matches, screen_arrivals, track_candidates
@@ -34,10 +36,14 @@ def watch_resumes(
     dictionaries: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    roles: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Score the résumés that arrive as Parquet files, keeping verdicts, answers, daily counts or candidates."""
+    """Score the résumés that arrive as Parquet files, keeping verdicts, answers, daily counts or candidates.
+
+    The model folder may hold this library's models, or MLlib models as for ``match_supplied``.
+    """
     arrivals = watch_folder(spark, resumes, SCHEMAS["resumes"], files_per_batch)
-    return RESUME_STREAMS[result](arrivals, load_matcher(spark, lexicon, model, dictionaries), output, every)
+    return RESUME_STREAMS[result](arrivals, load_any_matcher(spark, lexicon, model, dictionaries, roles), output, every)
 
 
 def watch_exports(

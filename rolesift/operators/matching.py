@@ -6,6 +6,8 @@ be delivered several times, and its rows are then copies.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,20 @@ def latest_requests(rows: DataFrame) -> DataFrame:
     return first_rows(known, ["candidate_id"], [F.desc("received_at"), F.desc("request_id")])
 
 
+class RoleJudge(Protocol):
+    """What the streams need of a bank, whatever the make of its models."""
+
+    @property
+    def names(self) -> list[str]:
+        """The roles in bank order."""
+
+    def add_roles(self, resumes: DataFrame) -> DataFrame:
+        """Add each row's ``matched_roles``, in bank order."""
+
+    def verdicts(self, resumes: DataFrame) -> DataFrame:
+        """Per row and ``role_name``: ``request_id``, ``probability``, ``prediction`` and ``verdict``."""
+
+
 class Matcher:
     """A bank together with the segmenter that feeds it. Texts are scored as they are, without cleaning."""
 
@@ -45,8 +61,21 @@ class Matcher:
         self.segmenter = segmenter
         self.bank = bank
 
+    @property
+    def names(self) -> list[str]:
+        """The roles in bank order."""
+        return self.bank.names
+
+    def add_roles(self, resumes: DataFrame) -> DataFrame:
+        """Add each row's ``matched_roles``, in bank order."""
+        return self.add_margins(resumes).select("*", self.bank.matched_roles())
+
+    def verdicts(self, resumes: DataFrame) -> DataFrame:
+        """Like ``screen``, for rows among which no request is repeated."""
+        return _with_verdict(self.bank.scores(self.add_margins(resumes), ["request_id"]))
+
     def add_margins(self, rows: DataFrame, text: str = "resume_text") -> DataFrame:
-        """``Bank.add_margins`` for every text of a table or stream. A null text gets the intercepts."""
+        """``Bank.add_margins`` for every text of a table. A null text gets the intercepts."""
         return self.bank.add_margins(self._keyword_tokens(rows, text))
 
     def requests(self, resumes: DataFrame, *keep: str) -> DataFrame:
@@ -59,7 +88,7 @@ class Matcher:
 
     def screen(self, resumes: DataFrame) -> DataFrame:
         """``scores`` with a ``verdict`` in words."""
-        return self.scores(resumes).withColumn("verdict", linear.verdict(F.col("prediction")))
+        return _with_verdict(self.scores(resumes))
 
     def match(self, resumes: DataFrame) -> DataFrame:
         """Per request, the ``probabilities`` of all roles and the ``matched_roles``, both in bank order."""
@@ -104,5 +133,9 @@ def score_vectors(vectors: DataFrame, bank: Bank, key: str = "vector_id") -> Dat
     )
 
 
+def _with_verdict(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("verdict", linear.verdict(F.col("prediction")))
+
+
 def _widest(bank: Bank) -> int:
     return max((len(model.coefficients) for model in bank.models), default=0)

@@ -7,31 +7,37 @@ in between is its own affair.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolesift.functions.linear import verdict
 from rolesift.functions.text import filled_tokens
 from rolesift.functions.values import constant
+from rolesift.operators.segmentation import Segmenter
 from rolesift.operators.tally import tally_terms_and_holders
 from rolesift.operators.tfidf import Vocabulary
 from rolesift.runtime import checkpoint, concurrently
 from rolesift.settings import Limits, Training
 
 TOKEN_COLUMN = "token"  # The input column of saved role models, unless their supplier names another.
+OUTCOME = "struct<role_name: string, probability: double, prediction: int>"
 
 
 def fit_mllib_bank(
     samples: DataFrame, roles: Sequence[str], limits: Limits, training: Training
 ) -> dict[str, PipelineModel]:
-    """Fit term counts, IDF and a logistic regression per role on rows of ``label`` and ``tokens``.
+    """Fit term counts, IDF, unit length and a logistic regression per role on rows of ``label`` and ``tokens``.
 
-    All roles share the first two stages, so the samples are vectorised once. A role without samples of both
-    flags gets no model.
+    All roles share the first three stages, so the samples are vectorised once. A role's samples are few beside
+    all the others, so they are weighted up by the root of that ratio. A role without samples of both flags gets
+    no model.
     """
     words = samples.select("label", filled_tokens("tokens").alias("words"))
     terms = Vocabulary.over_rows(tally_terms_and_holders(words, by=[]), limits).terms
@@ -39,38 +45,87 @@ def fit_mllib_bank(
         return {}
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol=TOKEN_COLUMN, outputCol="counts")
     counts = checkpoint(counter.transform(words.withColumnRenamed("words", TOKEN_COLUMN)).select("label", "counts"))
-    weigher = IDF(inputCol="counts", outputCol="features").fit(counts)
+    weigher = IDF(inputCol="counts", outputCol="weights").fit(counts)
+    scaler = Normalizer(inputCol="weights", outputCol="features")
+    sizes = dict(counts.groupBy(F.when(F.col("label").isin(list(roles)), F.col("label"))).count().collect())
 
     def fit(role: str) -> PipelineModel:
         estimator = LogisticRegression(
             labelCol="flag",
+            weightCol="emphasis",
             regParam=training.penalty,
             elasticNetParam=training.l1_share,
             maxIter=training.max_iterations,
         )
-        examples = weigher.transform(counts).withColumn("flag", (F.col("label") == role).cast("int"))
-        return PipelineModel([counter, weigher, estimator.fit(examples)])
+        is_own, ratio = F.col("label") == role, sum(sizes.values()) / sizes[role] - 1
+        marks = {"flag": is_own.cast("int"), "emphasis": F.when(is_own, ratio**0.5).otherwise(1.0)}
+        examples = scaler.transform(weigher.transform(counts)).withColumns(marks)
+        return PipelineModel([counter, weigher, scaler, estimator.fit(examples)])
 
-    trainable = _roles_with_both_flags(counts, roles)
+    trainable = [role for role in roles if role in sizes and len(sizes) > 1]
     return dict(zip(trainable, concurrently(samples.sparkSession, *(partial(fit, role) for role in trainable))))
 
 
-def _roles_with_both_flags(samples: DataFrame, roles: Sequence[str]) -> list[str]:
-    role_or_null = F.when(F.col("label").isin(list(roles)), F.col("label"))
-    present = {role for (role,) in samples.select(role_or_null).distinct().collect()}
-    return [role for role in roles if role in present and len(present) > 1]
+def add_outcomes(rows: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
+    """Add ``outcomes``: for each model its ``role_name``, its ``probability`` if it gives one, and ``prediction``.
 
-
-def matched_roles(rows: DataFrame, keys: Sequence[str], models: Mapping[str, Transformer]) -> DataFrame:
-    """One row per distinct ``keys``, with the ``matched_roles`` in the order of ``models``.
-
-    Each model makes its own pass over ``rows``, which should be stored. That way models may add the same
-    columns, or drop rows, without harming one another. Only keys are shuffled.
+    Models that are known to keep their rows are chained, and share one scan without a shuffle. Any other gets
+    a pass of its own over the stored rows, and a row that it drops counts as rejected.
     """
-    votes = rows.select(*keys, F.lit(None).cast("int").alias("place"))
-    for place, model in enumerate(models.values()):
-        accepted = model.transform(rows).where(F.col("prediction") == 1)
-        votes = votes.union(accepted.select(*keys, F.lit(place)))
-    names = constant(list(models), "string")
-    roles = F.transform(F.sort_array(F.collect_set("place")), lambda place: F.get(names, place))
-    return votes.groupBy(*keys).agg(roles.alias("matched_roles"))
+    own_columns = rows.columns
+    if not all(map(_keeps_rows, models.values())):
+        rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    scored, names = rows, [f"_outcome_{place}" for place in range(len(models))]
+    for name, model in zip(names, models.values()):
+        if _keeps_rows(model):
+            scored = _outcome(model.transform(scored), scored.columns, name)
+        else:
+            found = _outcome(model.transform(rows), ["_row"], name).groupBy("_row").agg(F.max(name).alias(name))
+            scored = scored.join(found, "_row", "left")
+
+    def named(role: str, outcome: Column) -> Column:
+        return F.struct(F.lit(role), outcome["probability"], F.coalesce(outcome["prediction"], F.lit(0)))
+
+    outcomes = F.array(*map(named, models, map(F.col, names))).cast(f"array<{OUTCOME}>")
+    return scored.select(*own_columns, outcomes.alias("outcomes"))
+
+
+@dataclass(frozen=True)
+class MllibMatcher:
+    """Saved MLlib models together with the segmenter that feeds them; see ``matching.RoleJudge``."""
+
+    segmenter: Segmenter
+    models: Mapping[str, Transformer]
+    token_column: str = TOKEN_COLUMN
+
+    @property
+    def names(self) -> list[str]:
+        return list(self.models)
+
+    def add_roles(self, resumes: DataFrame) -> DataFrame:
+        accepted = F.filter("outcomes", lambda outcome: outcome["prediction"] == 1)
+        return self._outcomes(resumes).withColumn("matched_roles", accepted["role_name"]).drop("outcomes")
+
+    def verdicts(self, resumes: DataFrame) -> DataFrame:
+        scores = self._outcomes(resumes).select("request_id", F.inline("outcomes"))
+        return scores.withColumn("verdict", verdict(F.col("prediction")))
+
+    def _outcomes(self, resumes: DataFrame) -> DataFrame:
+        tokens = self.segmenter.tokens(resumes, "resume_text").withColumnRenamed("tokens", self.token_column)
+        return add_outcomes(tokens, self.models).drop(self.token_column)
+
+
+def _keeps_rows(model: Transformer) -> bool:
+    """Of MLlib's own stages, only SQL and those that skip invalid values can lose or repeat a row."""
+    if isinstance(model, PipelineModel):
+        return all(map(_keeps_rows, model.stages))
+    skips = model.hasParam("handleInvalid") and model.getOrDefault("handleInvalid") == "skip"
+    return type(model).__module__.startswith("pyspark.ml.") and not isinstance(model, SQLTransformer) and not skips
+
+
+def _outcome(scored: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
+    """Drop all that a model has added but its decision, so that the next may add the same columns."""
+    has_chances = dict(scored.dtypes).get("probability") == "vector"
+    chance = F.get(vector_to_array("probability"), 1) if has_chances else F.lit(None).cast("double")
+    prediction = F.col("prediction").eqNullSafe(1).cast("int")
+    return scored.select(*keep, F.struct(prediction.alias("prediction"), chance.alias("probability")).alias(name))

@@ -13,7 +13,7 @@ from rolesift.kernels.word_lattice import TokenTest, best_cuts, build_trie
 from rolesift.operators.lexicon import usable_words
 from rolesift.operators.postings import clean
 from rolesift.operators.skew import lookup
-from rolesift.runtime import BROADCAST_SETTING, checkpoint, collect_if_small
+from rolesift.runtime import checkpoint, collect_if_small
 
 LEXICON_ROW_BYTES = 32
 
@@ -22,8 +22,8 @@ class Segmenter:
     """Segments any number of tables under one lexicon of ``word`` and ``freq``.
 
     A lexicon within the broadcast limit is indexed once and sent to the executors; segmenting then
-    needs no shuffle and also works on streams. A larger lexicon stays a table, from which each text
-    fetches the words that it contains by a join. Both ways give the same tokens.
+    needs no shuffle. A larger lexicon stays a table, from which each text fetches the words that it
+    contains by a join. Both ways give the same tokens.
     """
 
     def __init__(self, lexicon: DataFrame):
@@ -85,8 +85,6 @@ class _JoinedLexicon:
 
     def cut(self, rows: DataFrame, column: str, keep: TokenTest | None) -> DataFrame:
         """Replace the text in ``column`` by its tokens."""
-        if rows.isStreaming:
-            raise ValueError(f"A stream needs a lexicon that can be broadcast; raise {BROADCAST_SETTING}.")
         total = self._total
 
         @F.arrow_udf("array<string>")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolesift.jobs.role_banks import train_mllib_bank
 from rolesift.plans.context import Context
+from rolesift.runtime import concurrently
 from rolesift.sources import crawler
 from rolesift.sources.data_folder import SCHEMAS
 from rolesift.sources.deliveries import restore_deliveries, restored_file_id
+from rolesift.sources.inputs import load_any_matcher
 from rolesift.streaming import postings, resumes
 from rolesift.streaming.arrivals import backfill_batch_size, replay_table
 
@@ -24,6 +27,15 @@ def stream_match_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumes.answer_arrivals(_replay(data, "resumes"), data.bank_matcher(), data.scratch("stream"))
 
 
+def stream_match_with_saved_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suitable roles for every arriving delivery, under MLlib models that are trained, saved and loaded first."""
+    data = Context(spark, data_dir)
+    bank, samples, roles = data.scratch("bank"), data.path("role_samples"), data.bank("bank").names
+    dictionaries, _ = concurrently(spark, data.dictionary_folder, lambda: train_mllib_bank(spark, samples, bank, roles))
+    matcher = load_any_matcher(spark, data.path("base_lexicon"), f"{bank}/model", dictionaries)
+    return resumes.answer_arrivals(_replay(data, "resumes"), matcher, data.scratch("stream"))
+
+
 def stream_daily_role_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts, per UTC day and role, of the requests and of those accepted.
 

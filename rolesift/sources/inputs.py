@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.operators.lexicon import merge_words
-from rolesift.operators.matching import Matcher, as_requests
+from rolesift.operators.matching import Matcher, RoleJudge, as_requests
+from rolesift.operators.mllib_bank import TOKEN_COLUMN, MllibMatcher
 from rolesift.operators.recrawls import live_postings
 from rolesift.operators.segmentation import Segmenter, words_of_postings
 from rolesift.runtime import concurrently, scratch_table
@@ -14,7 +17,7 @@ from rolesift.settings import RequestColumns
 from rolesift.sources import crawler
 from rolesift.sources.dictionaries import read_dictionaries
 from rolesift.sources.flat_files import read_csv_by_header
-from rolesift.sources.models import load_bank
+from rolesift.sources.models import holds_linear_models, load_bank, load_mllib_bank
 from rolesift.sources.posting_store import is_store, load_store
 from rolesift.sources.splits import spread_csv, spread_table
 from rolesift.sources.tables import current_folder, read_table
@@ -82,3 +85,20 @@ def load_matcher(spark: SparkSession, lexicon: str, model: str, dictionaries: st
     """The bank in a model folder, fed by ``load_segmenter``."""
     parts = concurrently(spark, lambda: load_segmenter(spark, lexicon, dictionaries), lambda: load_bank(spark, model))
     return Matcher(*parts)
+
+
+def load_any_matcher(
+    spark: SparkSession,
+    lexicon: str,
+    model: str,
+    dictionaries: str | None = None,
+    roles: Sequence[str] | None = None,
+    token_column: str = TOKEN_COLUMN,
+) -> RoleJudge:
+    """Like ``load_matcher``, but the folder may also hold MLlib models; see ``load_mllib_bank`` for ``roles``."""
+    if roles is None and holds_linear_models(spark, model):
+        return load_matcher(spark, lexicon, model, dictionaries)
+    parts = concurrently(
+        spark, lambda: load_segmenter(spark, lexicon, dictionaries), lambda: load_mllib_bank(spark, model, roles)
+    )
+    return MllibMatcher(*parts, token_column)

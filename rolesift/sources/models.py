@@ -43,6 +43,11 @@ def load_bank(spark: SparkSession, path: str) -> Bank:
     return Bank([RoleModel(**files.read_json(spark, f"{folder}/{MODEL}")) for folder in folders])
 
 
+def holds_linear_models(spark: SparkSession, path: str) -> bool:
+    """Whether a folder with a manifest was written by ``save_bank`` rather than ``save_mllib_bank``."""
+    return all(files.exists(spark, f"{folder}/{MODEL}") for folder in list(_role_folders(spark, path).values())[:1])
+
+
 def save_mllib_bank(spark: SparkSession, models: Mapping[str, PipelineModel], path: str, replace: bool = False) -> None:
     """Store one MLlib model per role, in the order of ``models``."""
     _save_roles(spark, path, {role: model.save for role, model in models.items()}, replace)

@@ -1,15 +1,16 @@
 """Parquet tables that are replaced by adding a version, never by overwriting.
 
-Every write goes to a new numbered subfolder and ends with a marker file. Readers take the newest
-marked one. A job that stops halfway therefore leaves the old table readable, a rerun adds no rows,
-and a job may read the table that it replaces. A table should have one writer at a time.
+Every write goes to a new subfolder and ends with an entry in the table's log. Readers take the newest entry.
+A job that stops halfway therefore leaves the old table readable, a rerun adds no rows, and a job may read the
+table that it replaces. Entries are numbered without gaps, so the newest is found without listing them. A table
+should have one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -22,44 +23,47 @@ from rolesift.sources import files
 
 log = logging.getLogger(__name__)
 
-MARKER = "_COMMITTED"
-VERSION_NAME = re.compile(r"v(\d{10})-(whole|changes)-[0-9a-f]{8}")
-
 
 class Version(NamedTuple):
-    """A finished write: the whole table, or changes that are read together with earlier versions."""
+    """A finished write: its ``place`` in the log, its writer's ``number`` for it, and the place it ``builds_on``."""
 
+    place: int
     number: int
-    whole: bool
+    builds_on: int | None
     folder: str
 
-
-def versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The finished versions at ``path``, newest first."""
-    for name in sorted(files.list_names(spark, path, "v*"), reverse=True):
-        if (parts := VERSION_NAME.fullmatch(name)) and files.exists(spark, f"{path}/{name}/{MARKER}"):
-            yield Version(int(parts[1]), parts[2] == "whole", f"{path}/{name}")
+    @property
+    def whole(self) -> bool:
+        """Whether it holds the whole table, rather than changes that are read together with earlier versions."""
+        return self.builds_on is None
 
 
 def latest_version(spark: SparkSession, path: str) -> Version | None:
     """The newest finished version, if there is one."""
-    return next(versions(spark, path), None)
+
+    def is_vacant(place: int) -> bool:
+        return not files.exists(spark, _entry(path, place))
+
+    beyond = 0
+    while not is_vacant(beyond):
+        beyond = 2 * beyond + 1
+    return _version(spark, path, bisect_left(range(beyond), True, (beyond + 1) // 2, key=is_vacant) - 1)
 
 
 def live_versions(spark: SparkSession, path: str) -> list[Version]:
-    """The versions that readers may need, newest first: all back to the last whole one."""
-    live = []
-    for version in versions(spark, path):
+    """The versions that readers may need: the newest, and those that it builds on."""
+    live, version = [], latest_version(spark, path)
+    while version:
         live.append(version)
-        if version.whole:
-            break
+        version = None if version.whole else _version(spark, path, version.builds_on)
     return live
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of finished versions that no new reader will open. Deleting them is left to their owner."""
-    live = live_versions(spark, path)
-    return [version.folder for version in versions(spark, path) if live and version.number < live[-1].number]
+    live = {version.place for version in live_versions(spark, path)}
+    older = (_version(spark, path, place) for place in reversed(range(max(live, default=0))) if place not in live)
+    return [version.folder for version in older if files.exists(spark, version.folder)]
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
@@ -71,15 +75,22 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, number: int | None = None, whole: bool = True) -> Iterator[str]:
-    """Give a folder to fill, which becomes visible to readers only if the block ends without an error."""
-    if number is None:
-        latest = latest_version(spark, path)
-        number = latest.number + 1 if latest else 0
-    folder = f"{path}/v{number:010d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex[:8]}"
-    yield folder
-    files.write_json(spark, f"{folder}/{MARKER}", {"application": spark.sparkContext.applicationId})
-    log.info("Wrote %s", folder)
+def new_version(
+    spark: SparkSession, path: str, number: int | None = None, whole: bool = True, builds_on: Version | None = None
+) -> Iterator[str]:
+    """Give a folder to fill, which becomes visible to readers only if the block ends without an error.
+
+    Changes build on the newest version, unless ``builds_on`` names an older one and so supersedes those between.
+    """
+    latest = latest_version(spark, path)
+    place = latest.place + 1 if latest else 0
+    base = None if whole else builds_on.place if builds_on else place - 1
+    name = f"v{place:010d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex[:8]}"
+    yield f"{path}/{name}"
+    draft = f"{path}/_log/{name}.draft"
+    files.write_json(spark, draft, {"number": place if number is None else number, "builds_on": base, "name": name})
+    files.rename(spark, draft, _entry(path, place))
+    log.info("Wrote %s/%s", path, name)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -91,3 +102,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table written by ``write_table``, or plain Parquet files."""
     return spark.read.load(current_folder(spark, path), "parquet", schema)
+
+
+def _entry(path: str, place: int) -> str:
+    return f"{path}/_log/{place:010d}.json"
+
+
+def _version(spark: SparkSession, path: str, place: int) -> Version | None:
+    if place < 0:
+        return None
+    entry = files.read_json(spark, _entry(path, place))
+    return Version(place, entry["number"], entry["builds_on"], f"{path}/{entry['name']}")

@@ -42,11 +42,7 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def count_arriving_words(postings: DataFrame, segmenter: Segmenter, output: str, every: str | None = None) -> None:
     """Keep the counts of all words per title current, so that a word that starts out rare later counts in full."""
     table = _word_counts(output)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(tally_titles(words_of_postings(batch, segmenter)), batch_id)
-
-    run_stream(postings.sparkSession, postings.writeStream.foreachBatch(add), output, every)
+    table.follow(postings, lambda batch: tally_titles(words_of_postings(batch, segmenter)), output, every)
 
 
 def publish_keywords(spark: SparkSession, output: str, limits: Limits = Limits()) -> DataFrame:

@@ -1,7 +1,8 @@
 """Scoring résumés as they arrive.
 
-Late rows count however late they are, so no stream here has a watermark. The two that must recognise
-a repeated request keep each request's id, and nothing else of it, in the state store.
+Each batch is scored as an ordinary table, so a stream takes any lexicon and any bank that a batch job takes.
+Late rows count however late they are, so no stream here has a watermark. The two that must recognise a repeated
+request keep each request's id, and nothing else of it, in the state store.
 """
 
 from __future__ import annotations
@@ -9,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolesift.functions.values import utc_day
-from rolesift.operators.matching import Matcher, latest_requests
-from rolesift.sources import files
-from rolesift.sources.tables import read_table, write_table
-from rolesift.streaming.sinks import RunningTable, append_to, run_stream
+from rolesift.functions.values import constant, utc_day
+from rolesift.operators.matching import RoleJudge, latest_requests, one_per_request
+from rolesift.streaming.sinks import GrowingTable, RunningTable
 
 VERDICTS = "request_id bigint, role_name string, probability double, prediction int, verdict string"
 ANSWERS = "request_id bigint, candidate_id bigint, received_at timestamp, matched_roles array<string>"
@@ -21,61 +20,51 @@ DAILY_COUNTS = "received_on date, role_name string, n_requests bigint, n_matched
 CANDIDATES = "candidate_id bigint, request_id bigint, received_at timestamp, matched_roles array<string>"
 
 
-def screen_arrivals(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
+def screen_arrivals(resumes: DataFrame, matcher: RoleJudge, output: str, every: str | None = None) -> DataFrame:
     """Give each request its verdicts once, however often and however late it is delivered."""
-    verdicts = matcher.screen(resumes).drop("margin")
-    run_stream(resumes.sparkSession, append_to(verdicts, f"{output}/verdicts"), output, every)
-    return read_verdicts(resumes.sparkSession, output)
+
+    def screen(batch: DataFrame) -> DataFrame:
+        return matcher.verdicts(batch).drop("margin")
+
+    return _verdicts(output).follow(one_per_request(resumes.select("request_id", "resume_text")), screen, output, every)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """What ``screen_arrivals`` has written so far."""
-    return spark.read.schema(VERDICTS).parquet(f"{output}/verdicts")
+    return _verdicts(output).read(spark)
 
 
-def answer_arrivals(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
-    """Answer every delivery with its suitable roles. It keeps no state and shuffles nothing."""
-    run_stream(resumes.sparkSession, append_to(_answers(resumes, matcher), f"{output}/answers"), output, every)
-    return read_answers(resumes.sparkSession, output)
+def answer_arrivals(resumes: DataFrame, matcher: RoleJudge, output: str, every: str | None = None) -> DataFrame:
+    """Answer every delivery with its suitable roles. It keeps no state."""
+    return _answers(output).follow(resumes, lambda batch: _answer(batch, matcher), output, every)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """What ``answer_arrivals`` has written so far."""
-    return spark.read.schema(ANSWERS).parquet(f"{output}/answers")
+    return _answers(output).read(spark)
 
 
-def count_daily_matches(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
-    """Keep, per UTC day and role, the number of distinct requests and of those that the role accepts.
+def count_daily_matches(resumes: DataFrame, matcher: RoleJudge, output: str, every: str | None = None) -> DataFrame:
+    """Keep, per UTC day and role, the number of distinct requests and of those that the role accepts."""
 
-    The table is tiny, so each batch writes all of it. A replayed batch writes the same totals again.
-    """
-    spark, table = resumes.sparkSession, f"{output}/daily_counts"
-    requests = matcher.requests(resumes.withColumn("received_on", utc_day("received_at")), "received_on")
-    counts = (
-        matcher.bank.scores(requests, ["received_on"])
-        .groupBy("received_on", "role_name")
-        .agg(F.count("*").alias("n_requests"), F.count_if(F.col("prediction") == 1).alias("n_matched"))
-    )
-    files.make_folder(spark, table)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda totals, _: write_table(totals, table))
-    run_stream(spark, writer, output, every)
-    return read_daily_matches(spark, output)
+    def count(batch: DataFrame) -> DataFrame:
+        per_role = matcher.add_roles(batch).withColumn("role_name", F.explode(constant(matcher.names, "string")))
+        is_matched = F.array_contains("matched_roles", F.col("role_name"))
+        return _add_counts(per_role.withColumns({"n_requests": F.lit(1), "n_matched": is_matched.cast("int")}))
+
+    requests = one_per_request(resumes.select("request_id", utc_day("received_at").alias("received_on"), "resume_text"))
+    return _daily_counts(output).follow(requests, count, output, every)
 
 
 def read_daily_matches(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of ``count_daily_matches``."""
-    return read_table(spark, f"{output}/daily_counts", DAILY_COUNTS)
+    return _daily_counts(output).read(spark)
 
 
-def track_candidates(resumes: DataFrame, matcher: Matcher, output: str, every: str | None = None) -> DataFrame:
+def track_candidates(resumes: DataFrame, matcher: RoleJudge, output: str, every: str | None = None) -> DataFrame:
     """Keep each known candidate's newest request with its suitable roles."""
-    table = _candidates(output)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(latest_requests(_answers(batch.where("candidate_id IS NOT NULL"), matcher)), batch_id)
-
-    run_stream(resumes.sparkSession, resumes.writeStream.foreachBatch(upsert), output, every)
-    return read_candidates(resumes.sparkSession, output)
+    known = resumes.where("candidate_id IS NOT NULL")
+    return _candidates(output).follow(known, lambda batch: latest_requests(_answer(batch, matcher)), output, every)
 
 
 def read_candidates(spark: SparkSession, output: str) -> DataFrame:
@@ -83,10 +72,26 @@ def read_candidates(spark: SparkSession, output: str) -> DataFrame:
     return _candidates(output).read(spark)
 
 
+def _verdicts(output: str) -> GrowingTable:
+    return GrowingTable(f"{output}/verdicts", VERDICTS)
+
+
+def _answers(output: str) -> GrowingTable:
+    return GrowingTable(f"{output}/answers", ANSWERS)
+
+
+def _daily_counts(output: str) -> RunningTable:
+    return RunningTable(f"{output}/daily_counts", DAILY_COUNTS, _add_counts)
+
+
 def _candidates(output: str) -> RunningTable:
     return RunningTable(f"{output}/candidates", CANDIDATES, latest_requests)
 
 
-def _answers(resumes: DataFrame, matcher: Matcher) -> DataFrame:
-    scored = matcher.add_margins(resumes)
-    return scored.select("request_id", "candidate_id", "received_at", matcher.bank.matched_roles())
+def _answer(resumes: DataFrame, matcher: RoleJudge) -> DataFrame:
+    return matcher.add_roles(resumes).select("request_id", "candidate_id", "received_at", "matched_roles")
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_requests", "n_matched")]
+    return counts.groupBy("received_on", "role_name").agg(*sums)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rolesift.runtime import PARTITIONS_SETTING, task_count
-from rolesift.sources.tables import Version, live_versions, new_version
+from rolesift.sources import files
+from rolesift.sources.tables import Version, latest_version, live_versions, new_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_DEFAULTS = {
@@ -20,7 +21,9 @@ STREAM_DEFAULTS = {
     # Spark would otherwise start a task for every file of a batch, only to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
-FOLD_EVERY = 16
+# A version is folded together with the newer ones once they have this share of its size.
+FOLD_SHARE = 0.5
+FEWEST_FOLDED = 8
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
@@ -54,33 +57,69 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 @dataclass(frozen=True)
-class RunningTable:
+class GrowingTable:
+    """A table to which each batch adds a version under its batch number, so that a replayed one is recognised."""
+
+    path: str
+    schema: str
+
+    def follow(
+        self, arrivals: DataFrame, compute: Callable[[DataFrame], DataFrame], output: str, every: str | None
+    ) -> DataFrame:
+        """Run a stream, adding what ``compute`` makes of each batch, and return the table as it then stands."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            if not self.merge(compute(batch), batch_id):
+                # The state of a stream takes in only the rows that are read, so a replayed batch has to be read too.
+                batch.write.format("noop").mode("append").save()
+
+        run_stream(arrivals.sparkSession, arrivals.writeStream.foreachBatch(take), output, every)
+        return self.read(arrivals.sparkSession)
+
+    def merge(self, changes: DataFrame, batch_id: int) -> bool:
+        """Add one batch, unless it has been added before, and tell whether it was new."""
+        latest = latest_version(changes.sparkSession, self.path)
+        is_new = not latest or latest.number < batch_id
+        if is_new:
+            self._write(changes, batch_id)
+        return is_new
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._stacked(spark, live_versions(spark, self.path))
+
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
+        with new_version(changes.sparkSession, self.path, batch_id, whole=False) as folder:
+            changes.write.parquet(folder)
+
+    def _stacked(self, spark: SparkSession, versions: list[Version]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
+
+
+@dataclass(frozen=True)
+class RunningTable(GrowingTable):
     """A keyed table into which batches are merged without rewriting it each time.
 
-    A batch is stored as a version of changes under its batch number, so a replayed batch is recognised.
-    Readers ``combine`` the last whole version with the changes since; every ``fold_every`` batches that
-    result is written as the next whole version.
+    Readers ``combine`` the versions. To keep those few, the newest are folded into one once there are
+    ``fewest_folded`` of them, but a large old one joins in only when the changes have reached a share of its size.
+    A row is thus rewritten a logarithmic number of times.
     """
 
-    path: str
-    schema: str
     combine: Callable[[DataFrame], DataFrame]
-    fold_every: int = FOLD_EVERY
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Add one batch, unless it has been added before."""
-        spark = changes.sparkSession
-        live = live_versions(spark, self.path)
-        if live and live[0].number >= batch_id:
-            return
-        fold = len(live) >= self.fold_every
-        rows = self.combine(self._stacked(spark, live).unionByName(changes)) if fold else changes
-        with new_version(spark, self.path, batch_id, whole=fold) as folder:
-            rows.write.parquet(folder)
+    fewest_folded: int = FEWEST_FOLDED
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per key, as of the last finished batch."""
-        return self.combine(self._stacked(spark, live_versions(spark, self.path)))
+        return self.combine(super().read(spark))
 
-    def _stacked(self, spark: SparkSession, live: list[Version]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*(version.folder for version in live))
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        live = live_versions(spark, self.path)
+        sizes = [files.count_and_size(spark, version.folder)[1] for version in live]
+        due = [place + 1 for place, size in enumerate(sizes) if sum(sizes[:place]) >= FOLD_SHARE * size]
+        if not due or due[-1] < self.fewest_folded:
+            super()._write(changes, batch_id)
+            return
+        folded, base = live[: due[-1]], next(iter(live[due[-1] :]), None)
+        with new_version(spark, self.path, batch_id, whole=base is None, builds_on=base) as folder:
+            self.combine(self._stacked(spark, folded).unionByName(changes)).write.parquet(folder)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rolesift.jobs import scoring
 from rolesift.jobs.role_banks import deploy_models, import_classifier
+from rolesift.operators.mllib_bank import add_outcomes
 from rolesift.settings import RequestColumns
 from rolesift.sources.dictionaries import restore_dictionaries
 from rolesift.sources.models import save_mllib_bank
 from tests.made_up import FIELDS
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,8 @@ def test_supplied_models_of_any_make_score_as_they_do_alone(spark, awkward, tmp_
         return dict(matches["request_id", "matched_roles"].collect())
 
     assert match("listed") == expected
+    chained = final_plan(add_outcomes(role_tokens, {role: models[role] for role in ("testing", "backend")}))
+    assert chained.count("FileScan") == 1 and "Exchange" not in chained
     assert {request for request, roles in match("bare", ["backend"]).items() if roles} == accepted["backend"]
     with pytest.raises(FileNotFoundError, match="testing"):
         match("bare", ["backend", "testing"])

@@ -11,14 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rolesift.jobs import role_banks, watch
-from rolesift.sources import crawler
+from rolesift.jobs import role_banks, scoring, watch
+from rolesift.sources import crawler, files
 from rolesift.sources.deliveries import restore_deliveries, restored_file_id
 from rolesift.sources.dictionaries import restore_dictionaries
-from rolesift.sources.tables import read_table
+from rolesift.sources.tables import live_versions, read_table
 from rolesift.streaming.postings import read_quarantine
 from rolesift.streaming.resumes import read_candidates
-from rolesift.streaming.sinks import STREAM_DEFAULTS, RunningTable
+from rolesift.streaming.sinks import STREAM_DEFAULTS, GrowingTable, RunningTable
 from tests.support import assert_same, tuples
 
 
@@ -48,7 +48,10 @@ def forget_last_commit(output: Path) -> None:
         ("candidates", "bank", "stream_candidate_roles"),
     ],
 )
-def test_resume_streams_resume(spark, awkward, tmp_path, result, kind, query):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_resume_streams_resume(spark, awkward, tmp_path, request, result, kind, query, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     role_banks.deploy_models(spark, awkward.path("role_models"), f"{tmp_path}/model", kind)
     restore_dictionaries(spark.read.parquet(awkward.path("domain_dict_lines")), f"{tmp_path}/dictionaries")
     paths = f"{tmp_path}/in", awkward.path("base_lexicon"), f"{tmp_path}/model", f"{tmp_path}/out"
@@ -60,6 +63,25 @@ def test_resume_streams_resume(spark, awkward, tmp_path, result, kind, query):
     assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
 
 
+def test_saved_mllib_models_answer_a_restarted_stream_and_a_single_text_as_in_batch(spark, awkward, tmp_path):
+    role_banks.train_mllib_bank(spark, awkward.path("role_samples"), str(tmp_path), ["testing", "backend"])
+    scorer, output = (awkward.path("base_lexicon"), f"{tmp_path}/model"), tmp_path / "out"
+    matches = scoring.match_supplied(spark, awkward.path("resumes"), *scorer, f"{tmp_path}/batch")
+    roles = dict(matches["request_id", "matched_roles"].collect())
+    for _ in deliveries(awkward.table("resumes"), "received_at", tmp_path / "in"):
+        forget_last_commit(output)
+        answers = watch.watch_resumes(spark, f"{tmp_path}/in", *scorer, str(output))
+    delivered = sorted(awkward.table("resumes")["request_id"].to_pylist())
+    assert sorted(answers["request_id", "matched_roles"].collect()) == [(key, roles[key]) for key in delivered]
+
+    text = next(row["resume_text"] for row in awkward.rows("resumes") if roles[row["request_id"]] == ["backend"])
+    verdicts = scoring.try_text(spark, text, *scorer).collect()
+    assert [(row.role_name, row.probability > 0.5, row.verdict) for row in verdicts] == [
+        ("testing", False, "not suitable"),
+        ("backend", True, "suitable"),
+    ]
+
+
 def test_a_stream_that_keeps_running_takes_new_files_and_can_be_read_meanwhile(spark, awkward, tmp_path):
     role_banks.deploy_models(spark, awkward.path("role_models"), f"{tmp_path}/model")
     (tmp_path / "in").mkdir()
@@ -104,13 +126,39 @@ def test_exports_are_loaded_once_across_restarts(spark, awkward, tmp_path):
     assert sorted(row.reason for row in read_quarantine(spark, f"{tmp_path}/out").collect()) == sorted(rejected)
 
 
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
 def test_a_running_table_folds_its_changes_and_ignores_replays(spark, tmp_path):
-    table = RunningTable(
-        str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2
-    )
+    table = RunningTable(str(tmp_path), "id bigint, n bigint", add_up, 2)
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
         table.merge(spark.range(2).selectExpr("id", "1L AS n"), batch_id)
         assert tuples(table.read(spark)) == [(0, batch_id + 1), (1, batch_id + 1)]
         assert len({Path(file).parent for file in table.read(spark).inputFiles()}) <= 2
     with pytest.raises(ValueError):
         read_table(spark, str(tmp_path))
+
+
+def test_small_changes_are_folded_among_themselves_and_leave_a_large_base_alone(spark, tmp_path):
+    table = RunningTable(str(tmp_path), "id bigint, n bigint", add_up, 3)
+    table.merge(spark.range(100_000).selectExpr("id", "1L AS n"), 0)
+    for batch_id in range(1, 10):
+        table.merge(spark.range(0, 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+        live = live_versions(spark, table.path)
+        assert len(live) <= 4 and live[-1].number == 0
+    assert tuples(table.read(spark).groupBy("n").count()) == [(1, 99_999), (10, 1)]
+
+
+def test_adding_a_batch_looks_at_only_a_few_of_a_thousand_earlier_ones(spark, tmp_path, monkeypatch):
+    table, rows = GrowingTable(str(tmp_path), "id bigint"), spark.range(1)
+    table.merge(rows, 0)
+    (entry,) = tmp_path.glob("_log/*.json")
+    for place in range(1, 1000):
+        entry.with_stem(f"{place:010d}").write_bytes(entry.read_bytes())
+
+    looks, locate = [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *arguments: looks.append(arguments) or locate(*arguments))
+    monkeypatch.delattr(files, "list_names")
+    assert table.merge(rows, 1000) and len(looks) < 50
+    assert entry.with_stem(f"{1000:010d}").exists()

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rolesift.plans import scoring, training
+from rolesift.plans import scoring, streams, training
 from tests import brute_force
 from tests.support import Statements
 
@@ -77,6 +77,33 @@ def test_every_frequent_title_is_fitted_on_its_keywords(spark, tables):
         )
 
 
+def test_published_models_are_the_minimisers_of_their_train_rows(spark, given):
+    examples = training.train_frequent_title_classifiers(spark, given.folder).where("split_name = 'train'").toPandas()
+    published = {row.target: row for row in training.publish_title_models(spark, given.folder).collect()}
+    keywords = given.mapping("title_keyword_profiles", "title", "keywords")
+    words = given.mapping("posting_words", "posting_id", "words")
+    assert published.keys() == set(examples.target)
+    for target, rows in examples.groupby("target"):
+        model, flags = published[target], rows.flag.to_numpy()
+        assert model[1:4] == (flags.sum(), (1 - flags).sum(), keywords[target])
+        if not (model.n_positive and model.n_negative):
+            assert model[4:] == (None, None, None)
+            continue
+        inputs = np.array([brute_force.bits(words.get(key), keywords[target]) for key in rows.posting_id])
+        (coefficients, intercept), share, history = brute_force.minimiser(inputs, flags), flags.mean(), model[-1]
+        assert [*model.coefficients, model.intercept] == pytest.approx([*coefficients, intercept], abs=1e-4)
+        assert history == sorted(history, reverse=True)
+        assert history[0] == pytest.approx(-share * math.log(share) - (1 - share) * math.log(1 - share))
+        assert history[-1] == pytest.approx(brute_force.objective(inputs, flags, coefficients, intercept))
+
+
+def test_no_title_comes_first_for_most_resumes(spark, given):
+    firsts = training.match_resumes_to_titles(spark, given.folder).where("ranking = 1").toPandas()
+    texts = given.mapping("requests", "request_id", "resume_text")
+    assert firsts.target.value_counts(normalize=True).max() < 0.3
+    assert all(texts[key] for key in firsts.request_id)
+
+
 def test_errors_count_the_test_rows_of_each_classifier(spark, awkward):
     tested = training.train_frequent_title_classifiers(spark, awkward.folder).where("split_name = 'test'").toPandas()
     assert sorted(training.title_classifier_errors(spark, awkward.folder).collect()) == [
@@ -165,6 +192,24 @@ def test_the_portable_bank_beats_rejecting_everyone_on_held_out_samples(spark, g
     assert set(tested.role_name) == set(bank_roles(given))
     assert not tested.duplicated(["role_name", "sample_id"]).any()
     assert (tested.prediction != tested.flag).sum() < 0.75 * tested.flag.sum()
+    assert list(tested.prediction) == list(tested.probability > 0.5)
+
+    plain = training.train_role_bank(spark, given.folder).where("split_name = 'test'").toPandas()
+    ours, theirs = (rows[rows.flag == 1].groupby("role_name").prediction for rows in (tested, plain))
+    assert (ours.mean() >= theirs.mean() - 0.05)[ours.size() >= 50].all()
+
+
+def test_a_stream_under_a_saved_bank_agrees_with_the_deployed_one(spark, given):
+    deployed = given.mapping("match_resumes_to_roles", "request_id", "matched_roles")
+    rows = streams.stream_match_with_saved_bank(spark, given.folder).collect()
+    answers, roles = {row.request_id: row.matched_roles for row in rows}, bank_roles(given)
+    assert sorted(row.request_id for row in rows) == sorted(given.table("resumes")["request_id"].to_pylist())
+    assert all(row.matched_roles == [role for role in roles if role in answers[row.request_id]] for row in rows)
+    for role in roles:
+        inside = [role in answers[key] for key in deployed if role in deployed[key]]
+        outside = [role in answers[key] for key in deployed if role not in deployed[key]]
+        if given.table("role_samples")["role_name"].to_pylist().count(role) >= 150 and len(inside) >= 20:
+            assert np.mean(inside) - np.mean(outside) >= 0.3
 
 
 def test_a_trained_bank_agrees_with_the_deployed_one(spark, tables):
