@@ -41,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given(request) -> Statements:
     """The shared test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1 to run this test.")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01"))
     return Statements(os.path.abspath(folder))
 
