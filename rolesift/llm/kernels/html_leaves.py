@@ -19,8 +19,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is neither markup nor shown as text, and those whose content is markup but no text.
 RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 SILENT = frozenset("audio button canvas datalist object select svg template video".split())
-# For items whose end tag may be left out: the open elements that a new one closes.
+# The open elements, besides a paragraph, that a new block closes. Any other block closes a heading.
 IMPLIED_ENDS = {
+    "div": set(),
     "li": {"li"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
@@ -98,18 +99,16 @@ class Page:
         self._runs, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag in BLOCKS or "-" in tag
-        self._in_link |= tag == "a"
+        """Open an element if it is a block or hides its content. Other inline elements leave no trace."""
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        is_block = tag in BLOCKS or "-" in tag
         is_silent = tag in SILENT or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        if is_block and not self.elements[self._current].is_silent:
-            self._end_block()
+        self._in_link |= tag == "a"
         if is_block:
-            if self._open["p"]:
-                self._close("p")
-            while (open_tag := self.elements[self._current].tag) in IMPLIED_ENDS.get(tag, HEADINGS if tag != "div" else ()):
-                self._close(open_tag)
-        if tag in VOID or tag in ("html", "body") or not (is_block or is_silent and not attributes.endswith("/")):
+            self._close_implied(tag)
+        # An inline element within a hidden one of its kind must be opened, or its end tag would close that.
+        is_kept = is_block or (is_silent or self._open.get(tag)) and not attributes.endswith("/")
+        if not is_kept or tag in VOID or tag in ("html", "body"):
             return
         words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role"))) if values else ()
         parent = self.elements[self._current]
@@ -118,6 +117,13 @@ class Page:
         self._current = len(self.elements) - 1
         self._open[tag] += 1
 
+    def _close_implied(self, block: str) -> None:
+        """A new block ends the text before it, an open paragraph or heading, and an open item of its own kind."""
+        while (tag := self.elements[self._current].tag) == "p" or tag in IMPLIED_ENDS.get(block, HEADINGS):
+            self._close(tag)
+        if not self.elements[self._current].is_silent:
+            self._end_block()
+
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all that is still open within it. A stray end tag does nothing."""
         self._in_link &= tag != "a"

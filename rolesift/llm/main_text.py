@@ -16,7 +16,7 @@ from rolesift.llm.frames import sample_rows
 from rolesift.llm.kernels.batches import as_strings, column_function
 from rolesift.llm.kernels.block_labeller import BlockLabeller
 from rolesift.llm.kernels.html_leaves import Page
-from rolesift.llm.page_labels import LAYOUT_WORDS, labels_from_markup, typeset
+from rolesift.llm.page_labels import filler_words, labels_from_markup, typeset
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,7 @@ class MainTextModel:
             lines = set() if text is None else set(text.split("\n"))
             marked = [int(leaf.text in lines) for leaf in page.leaves]
             examples.append((page, labels_from_markup(page) if text is None else marked))
-        words = [word[:40] for page, _ in examples for leaf in page.leaves for word in leaf.text.split()] or LAYOUT_WORDS
-        words = words * (10_000 // len(words) + 1)
+        words = filler_words([page for page, _ in examples])
         examples += [typeset(words, f"{seed}:{number}") for number in range(layouts)]
         return cls(BlockLabeller.fit(examples, steps, seed))
 

@@ -7,7 +7,9 @@ also learns to find an article from the order and shape of the blocks alone.
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from html import escape
 
 from rolesift.llm.kernels.block_labeller import UNLABELLED
@@ -36,7 +38,9 @@ STOCK_PHRASES = {
     "comments": ["Comments", "Reply", "Leave a comment"],
     "footer": ["© All rights reserved.", "Privacy policy", "Terms of use"],
 }
+FEWEST_FILLER_WORDS = 10_000
 
+_FILLER_WORD = re.compile(r"\S{1,20}")
 _BOILERPLATE = {f".{word}" for _, words in PARTS.values() for word in words.split()}
 _BOILERPLATE |= {tag for tag, _ in PARTS.values()} - {"section"}
 # A private-use character in front of each block of a typeset article. It is removed once it has given the label.
@@ -61,6 +65,12 @@ def labels_from_markup(page: Page) -> list[int]:
     return [label(leaf.element) for leaf in page.leaves]
 
 
+def filler_words(pages: list[Page]) -> list[str]:
+    """The running words of pages, repeated if they are few. Unspaced text is cut into stretches of word length."""
+    words = [word for page in pages for leaf in page.leaves for word in _FILLER_WORD.findall(leaf.text)] or LAYOUT_WORDS
+    return words * math.ceil(FEWEST_FILLER_WORDS / len(words))
+
+
 def typeset(words: list[str], seed: str) -> tuple[Page, list[int]]:
     """A page in a random layout whose article and boilerplate are both stretches of ``words``, with its labels."""
     page = Page(_Layout(words, random.Random(seed)).page())
@@ -140,7 +150,8 @@ class _Layout:
     def part(self, kind: str, named: bool) -> str:
         """One piece of boilerplate. Inside an article nothing else would give it away, so there it is ``named``."""
         own_tag, names = PARTS[kind]
-        tag = own_tag if kind == "form" or self.chance(self.tag_use / (3 if kind in ("notice", "advert") else 1)) else "div"
+        tag_use = {"form": 1, "notice": self.tag_use / 3, "advert": self.tag_use / 3}.get(kind, self.tag_use)
+        tag = own_tag if self.chance(tag_use) else "div"
         speaks_for_itself = tag in _BOILERPLATE
         name_use = self.name_use / 2 if speaks_for_itself else max(self.name_use, named)
         return self.box(tag, self.wrapped(self.filling(kind)), names.split(), name_use)

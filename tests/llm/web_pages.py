@@ -2,7 +2,7 @@
 
 TITLE = "Harbour bridge reopens after repairs"
 BLOCKS = [
-    "The harbour bridge reopened on Monday after eight months of repairs, ending long detours for thousands of commuters.",
+    "The harbour bridge reopened on Monday after eight months of repairs, ending long detours for commuters.",
     "Engineers replaced the bearings & resurfaced both lanes. The work cost less than the council had feared.",
     "Cyclists will have to wait a little longer.",
     "Their path, which runs along the eastern side, is due to open in spring once new railings have been fitted.",
@@ -23,11 +23,14 @@ LAYOUTS = {
         <section id="comments"><h2>3 responses</h2><article class="comment"><p>{_REMARK}</p></article></section></main>
         <aside><h3>About us</h3><p>{_BLURB}</p></aside><footer><p>&copy; 2025 The Gazette</p></footer></body></html>""",
     "named divisions": f"""<body><div id="page"><div id="masthead">The Gazette</div><ul class="main-menu">{_LINKS}</ul>
-        <div id="content"><div class="post"><h1 class="post-title">{TITLE}</h1><div class="entry-content">{_BODY}</div></div>
+        <div id="content"><div class="post"><h1 class="post-title">{TITLE}</h1>
+        <div class="entry-content">{_BODY}</div></div>
         <div class="comments-area"><div class="comment-body"><p>{_REMARK}</p></div></div></div>
-        <div id="sidebar"><div class="widget"><p>{_BLURB}</p></div></div><div id="footer">Printed weekly.</div></div>""",
-    "meaningless names": f"""<div class="x1"><ul>{_LINKS}</ul></div><div class="x2"><div class="x3"><h1>{TITLE}</h1>{_BODY}
-        </div><div class="x4"><h3>More</h3><ul>{_LINKS}</ul></div></div><div class="x5">&copy; 2025 The Gazette</div>""",
+        <div id="sidebar"><div class="widget"><p>{_BLURB}</p></div></div>
+        <div id="footer">Printed weekly.</div></div>""",
+    "meaningless names": f"""<div class="x1"><ul>{_LINKS}</ul></div><div class="x2">
+        <div class="x3"><h1>{TITLE}</h1>{_BODY}</div><div class="x4"><h3>More</h3><ul>{_LINKS}</ul></div></div>
+        <div class="x5">&copy; 2025 The Gazette</div>""",
     "insets": f"""<nav><ul>{_LINKS}</ul></nav><article><header><h1>{TITLE}</h1></header>{_PARAGRAPHS[0]}
         <div class="ad-slot">Save on garden furniture this weekend only.</div>{_PARAGRAPHS[1]}
         <aside><p>{_BLURB}</p></aside>{_PARAGRAPHS[2]}<script>write("<p>no</p>")</script>{_PARAGRAPHS[3]}
