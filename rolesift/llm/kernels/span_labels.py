@@ -7,12 +7,16 @@ rare word of a much-copied toxic text would seem to offend.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from rolesift.llm.kernels.passages import mix, passages
-from rolesift.llm.kernels.span_tagger import FEATURE_BITS, Spans, word_cues
+from rolesift.llm.kernels.span_tagger import Spans, word_cues
 
 SKETCHES = 4
+# Enough that no harmless word is labelled for sharing its hash with an insult.
+CUE_BITS = 40
 MIN_TOXIC_TEXTS = 2.5
 # How many times its share of all words the toxic texts must hold of a cue, measured in odds.
 MIN_ODDS_RATIO = 15
@@ -23,7 +27,8 @@ def copy_weights(texts: list[str]) -> np.ndarray:
     sketches = np.full((SKETCHES, 2, len(texts)), np.iinfo(np.uint64).max)
     for text in passages(texts):
         starts, ends, passage = text.words()
-        triples = text.hashes(starts, np.minimum(ends.take(np.arange(len(ends)) + 2, mode="clip"), text.bounds[passage + 1]))
+        third_ends = np.append(ends, [len(text.codes)] * 2)[2:]
+        triples = text.hashes(starts, np.minimum(third_ends, text.bounds[passage + 1]))
         for salt, lowest in enumerate(sketches.reshape(2 * SKETCHES, -1)):
             np.minimum.at(lowest, text.rows[passage], mix(triples, salt))
     alike = np.ones(len(texts))
@@ -35,32 +40,48 @@ def copy_weights(texts: list[str]) -> np.ndarray:
 
 def infer_spans(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> list[Spans]:
     """The start and end of each offending word in each text with label 1."""
-    offends, spans = _offending_cues(texts, labels, weights), [[] for _ in texts]
-    for text in passages(text if label else "" for text, label in zip(texts, labels)):
+    toxic_texts, spans = [text if label else "" for text, label in zip(texts, labels)], [[] for _ in texts]
+    offending = _offending(_common_cues(toxic_texts, weights), texts, labels, weights)
+    for text in passages(toxic_texts):
         starts, ends, passage = text.words()
         shift = (text.places - text.bounds[:-1])[passage]
-        for word in np.flatnonzero(offends[np.array(word_cues(text, starts, ends))].any(axis=0)):
+        offends = _places(offending, np.array(word_cues(text, starts, ends, CUE_BITS))) < len(offending)
+        for word in np.flatnonzero(offends.any(axis=0)):
             spans[text.rows[passage[word]]].append((starts[word] + shift[word], ends[word] + shift[word]))
     return spans
 
 
-def _offending_cues(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A flag per feature slot. A passage counts once for each of its distinct words that have the cue."""
-    uses, toxic_texts = np.zeros((2, 1 << FEATURE_BITS), np.float32), np.zeros(1 << FEATURE_BITS, np.float32)
+def _common_cues(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """The cues that enough of the texts hold, sorted."""
+    held = np.concatenate([np.zeros(0, np.int64), *(np.unique(rows << CUE_BITS | cues) for rows, cues in _uses(texts))])
+    rows, cues = np.divmod(held, 1 << CUE_BITS)
+    distinct, places = np.unique(cues, return_inverse=True)
+    return distinct[np.bincount(places, weights[rows]) >= MIN_TOXIC_TEXTS]
+
+
+def _offending(tested: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Those of the sorted cues that toxic texts use far more than their share."""
+    uses = np.zeros((2, len(tested) + 1))
+    for rows, cues in _uses(texts):
+        np.add.at(uses.reshape(-1), labels[rows] * uses.shape[1] + _places(tested, cues), weights[rows])
+    totals, seen = uses.sum(axis=1, keepdims=True) + 1, uses[:, :-1] + 1e-9
+    surprise = (seen * np.log(seen / seen.sum(axis=0) / (totals / totals.sum()))).sum(axis=0)
+    clean_rate, toxic_rate = seen / totals
+    # Of all the cues that are as common as those tested, about one would be this surprising by chance.
+    by_chance = np.log1p(len(tested) * totals.sum() / totals[1])
+    return tested[(surprise > by_chance) & (toxic_rate >= MIN_ODDS_RATIO * clean_rate)]
+
+
+def _uses(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and cues. A passage uses a cue once for each of its distinct words that has it."""
     for text in passages(texts):
         starts, ends, passage = text.words()
         _, distinct = np.unique(mix(text.hashes(starts, ends), passage), return_index=True)
-        rows = text.rows[passage[distinct]]
-        for cues in word_cues(text, starts[distinct], ends[distinct]):
-            np.add.at(uses.reshape(-1), labels[rows] << FEATURE_BITS | cues, weights[rows].astype(np.float32))
-            holders, held = np.divmod(np.unique((rows << FEATURE_BITS | cues)[labels[rows] == 1]), 1 << FEATURE_BITS)
-            np.add.at(toxic_texts, held, weights[holders].astype(np.float32))
-
-    offends = np.zeros(1 << FEATURE_BITS, bool)
-    tested = np.flatnonzero(toxic_texts >= MIN_TOXIC_TEXTS)
-    totals, seen = uses.sum(axis=1, keepdims=True) + 1.0, uses[:, tested] + 1e-9
-    surprise = (seen * np.log(seen / seen.sum(axis=0) / (totals / totals.sum()))).sum(axis=0)
-    clean_rate, toxic_rate = seen / totals
-    # By chance, about one of the tested cues would be this surprising.
-    offends[tested] = (surprise > np.log(len(tested) + 1)) & (toxic_rate >= MIN_ODDS_RATIO * clean_rate)
-    return offends
+        for cues in word_cues(text, starts[distinct], ends[distinct], CUE_BITS):
+            yield text.rows[passage[distinct]], cues
+
+
+def _places(known: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """The place of each cue among the sorted ``known`` ones, or their number if it is not among them."""
+    places = np.searchsorted(known, cues)
+    return np.where(np.append(known, -1)[places] == cues, places, len(known))

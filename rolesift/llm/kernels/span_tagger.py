@@ -26,10 +26,10 @@ TRAINING_STEPS = 40
 DENSITY_PRIOR_WORDS = 50
 
 
-def word_cues(text: Passages, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+def word_cues(text: Passages, starts: np.ndarray, ends: np.ndarray, bits: int = FEATURE_BITS) -> list[np.ndarray]:
     """The feature slots of each word itself and of its prefixes, which carry over to other forms of it."""
     cuts = [ends, *(np.minimum(starts + length, ends) for length in PREFIX_LENGTHS)]
-    return [slots(text.hashes(starts, cut), salt, FEATURE_BITS) for salt, cut in enumerate(cuts)]
+    return [slots(text.hashes(starts, cut), salt, bits) for salt, cut in enumerate(cuts)]
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,9 @@ class SpanTagger:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], spans: list[Spans], labels: np.ndarray, weights: np.ndarray, seed: int) -> SpanTagger:
+    def fit(
+        cls, texts: list[str], spans: list[Spans], labels: np.ndarray, weights: np.ndarray, seed: int
+    ) -> SpanTagger:
         """Learn the field from the words inside and outside ``spans``, and the score from the texts' ``labels``."""
         features, first, tags, chain_weights = _training_chains(texts, spans, seed)
         table, bias, moves = np.zeros(1 << FEATURE_BITS, np.float32), -np.inf, chain_field.Transitions(1, 1, 1)
@@ -64,7 +66,7 @@ class SpanTagger:
 
     def _read(self, texts: list[str]) -> tuple[np.ndarray, pa.ListArray]:
         """What the marginals say about each text, and its runs of words that are more likely toxic than not."""
-        words, expected, highest = np.zeros((3, len(texts)))
+        words, amount, highest = np.zeros((3, len(texts)))
         found = [np.zeros((4, 0))]
         for text in passages(texts):
             starts, ends, passage = text.words()
@@ -72,7 +74,8 @@ class SpanTagger:
             scores = sum(self.weights[row] for row in _features(text, starts, ends, first)) + self.bias
             *_, marginals = chain_field.forward_backward(scores, first, self.moves)
             words += np.bincount(rows, minlength=len(texts))
-            expected += np.bincount(rows, marginals, minlength=len(texts))
+            # Squaring keeps the faint doubts about the many words of a long clean text from adding up.
+            amount += np.bincount(rows, marginals**2, minlength=len(texts))
             np.maximum.at(highest, rows, marginals)
 
             toxic = marginals > 0.5
@@ -84,8 +87,8 @@ class SpanTagger:
 
         rows, starts, ends, peaks = np.concatenate(found, axis=1)
         spans = struct_array(start=starts.astype(np.int32), end=ends.astype(np.int32), probability=peaks)
-        per_hundred = 100 * expected / (words + DENSITY_PRIOR_WORDS)
-        evidence = np.stack([np.ones(len(texts)), highest, np.log1p(expected), np.log1p(per_hundred)], axis=1)
+        per_hundred = 100 * amount / (words + DENSITY_PRIOR_WORDS)
+        evidence = np.stack([np.ones(len(texts)), highest, np.log1p(amount), np.log1p(per_hundred)], axis=1)
         return evidence, list_array(spans, offsets(np.bincount(rows.astype(int), minlength=len(texts))))
 
 
