@@ -1,7 +1,6 @@
 """The NumPy routines of the corpus operators. Each works on one slice of a batch, or on a sample of bounded size.
 
-They are pickled together with the task that calls them, so they import nothing from outside this folder
-but installed libraries.
+They are pickled together with the task that calls them, so of rolesift they import only other kernels.
 """
 
 import sys

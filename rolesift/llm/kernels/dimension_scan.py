@@ -98,7 +98,7 @@ class Lists:
         for tile in self.closeness(Vectors(vectors, self.centres.shape[1]).units()):
             yield from np.argsort(-tile, axis=1, kind="stable")
 
-    def visits(self, queries: pa.Array, sizes: np.ndarray, shard_rows: int, probes: int, k: int) -> pa.Array:
+    def visits(self, sizes: np.ndarray, shard_rows: int, probes: int, k: int, queries: pa.Array) -> pa.Array:
         """The shards that each query goes to, and the lists that it scans there, nearest first.
 
         Lists lie end to end and shards are equal stretches of them. A query takes more than ``probes`` lists

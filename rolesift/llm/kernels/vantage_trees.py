@@ -17,6 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rolesift.kernels.groups import Groups
+
 ALL_BITS = (1 << 64) - 1
 VANTAGE_TRIALS = 4
 LEAF_POINTS = 384
@@ -129,26 +131,11 @@ def link_points(points: np.ndarray, section: Metric, max_distance: int) -> np.nd
 
     Pairs are merged into groups tile by tile, so a dense cluster never has all its pairs in memory.
     """
-    parents = np.arange(len(points))
+    groups = Groups(len(points))
     for members in leaves(points, section, max_distance):
         own, rows = points[members], max(TILE_PAIRS // len(members), 1)
         for start in range(0, len(own), rows):
             close = np.bitwise_count(own[start : start + rows, None] ^ own[start:]) <= max_distance
             left, right = np.divmod(np.flatnonzero(close), close.shape[1])
-            _merge(parents, members[start + left[left < right]], members[start + right[left < right]])
-    return _roots(parents, np.arange(len(points)))
-
-
-def _merge(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    while len(left):
-        left, right = _roots(parents, left), _roots(parents, right)
-        apart = left != right
-        left, right = np.minimum(left, right)[apart], np.maximum(left, right)[apart]
-        np.minimum.at(parents, right, left)
-
-
-def _roots(parents: np.ndarray, members: np.ndarray) -> np.ndarray:
-    roots = parents[members]
-    while not np.array_equal(above := parents[roots], roots):
-        parents[members] = roots = above
-    return roots
+            groups.link(members[start + left[left < right]], members[start + right[left < right]])
+    return groups.roots(np.arange(len(points)))

@@ -25,6 +25,7 @@ from rolesift.operators.skew import lookup, top_rows
 from rolesift.runtime import checkpoint, scratch_table, task_count
 
 FOUND = "query_id bigint, vec_id bigint, score double"
+TILE = ["shard", "block"]
 SAMPLE_PER_LIST = 16
 SMALLEST_SHARD = 2048
 # A task holds at most about this many components of indexed vectors, and as many of queries.
@@ -87,27 +88,21 @@ class VectorIndex:
         Rows with the query's own id are no candidates. With fewer than ``k`` candidates, all are returned.
         A repeated query is answered once, whereas a repeated candidate is listed each time.
         """
-        queries = _usable(queries).where(F.size("embedding") == self.dimensions)
-        queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("embedding").alias("embedding"))
-        tasks, task_rows = task_count(self.rows.sparkSession), max(TASK_VALUES // self.dimensions, 1)
+        settings, tasks = self.settings, task_count(self.rows.sparkSession)
+        task_rows = max(TASK_VALUES // self.dimensions, 1)
         shard_rows = min(max(int(self.sizes.sum()) // tasks + 1, SMALLEST_SHARD), task_rows)
-
-        starts, sizes = (constant(values.tolist(), "bigint") for values in (offsets(self.sizes), self.sizes))
-        place = F.get(starts, "list") + F.pmod(F.xxhash64("vec_id"), F.get(sizes, "list"))
-        members = self.rows.withColumn("shard", F.floor(place / shard_rows).cast("int"))
-        plan = partial(self.lists.visits, sizes=self.sizes, shard_rows=shard_rows, probes=self.probes, k=self.settings.k)
-        visits = column_function(plan, "array<struct<shard: int, lists: array<int>>>")("embedding")
-        visitors = scratch_table(queries.withColumn("visits", visits)).select("query_id", "embedding", F.inline("visits"))
+        members, visitors = self._members(shard_rows), self._visitors(queries, shard_rows)
 
         # A shard with many visitors is copied once for each block of them.
         crowds = checkpoint(visitors.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("blocks")))
-        visitors = lookup(visitors, crowds, "shard", "query_id").withColumn("block", F.expr("pmod(hash(query_id), blocks)"))
-        members = lookup(members, crowds, "shard", "vec_id").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        members, visitors = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (members, visitors))
+        own_block, each_block = F.pmod(F.xxhash64("query_id"), "blocks"), F.expr("explode(sequence(0, blocks - 1))")
+        visitors = lookup(visitors, crowds, "shard", "query_id").withColumn("block", own_block)
+        members = lookup(members, crowds, "shard", "vec_id").withColumn("block", each_block)
+        members, visitors = (side.repartition(tasks, *TILE).groupBy(*TILE) for side in (members, visitors))
 
-        k = self.settings.k
-        scanner = Scanner(self.dimensions, self.settings.block_dimensions, self.settings.caution, self.settings.seed)
-        return self._ranked(members.cogroup(visitors).applyInArrow(lambda own, visiting: scanner.scan(own, visiting, k), FOUND))
+        scanner, k = Scanner(self.dimensions, settings.block_dimensions, settings.caution, settings.seed), settings.k
+        found = members.cogroup(visitors).applyInArrow(lambda own, visiting: scanner.scan(own, visiting, k), FOUND)
+        return self._ranked(found)
 
     def measure_recall(self, queries: DataFrame) -> float:
         """The share of the true neighbours that ``search`` finds, for a sample of ``test_queries`` of ``queries``."""
@@ -116,6 +111,20 @@ class VectorIndex:
         hits = self._exact(sample.toArrow()).join(found, ["query_id", "vec_id"], "left").fillna({"hit": 0})
         return hits.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
+    def _members(self, shard_rows: int) -> DataFrame:
+        """The indexed rows with their ``shard``. A row takes a random place within the stretch of its list."""
+        starts, sizes = (constant(values.tolist(), "bigint") for values in (offsets(self.sizes), self.sizes))
+        place = F.get(starts, "list") + F.pmod(F.xxhash64("vec_id"), F.get(sizes, "list"))
+        return self.rows.withColumn("shard", F.floor(place / shard_rows).cast("int"))
+
+    def _visitors(self, queries: DataFrame, shard_rows: int) -> DataFrame:
+        """A copy of each query for each ``shard`` that it visits, with the ``lists`` that it probes there."""
+        queries = _usable(queries).where(F.size("embedding") == self.dimensions)
+        queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("embedding").alias("embedding"))
+        plan = partial(self.lists.visits, self.sizes, shard_rows, self.probes, self.settings.k)
+        visits = column_function(plan, "array<struct<shard: int, lists: array<int>>>")("embedding")
+        return scratch_table(queries.withColumn("visits", visits)).select("query_id", "embedding", F.inline("visits"))
+
     def _probes_needed(self) -> int:
         """How many of its nearest lists a query must scan for the target share of true neighbours to lie in them."""
         sample = self._test_sample(self.rows.select("vec_id", "embedding"), purpose=1).toArrow()
@@ -129,7 +138,8 @@ class VectorIndex:
         return int(np.quantile(depths, self.settings.target_recall, method="higher")) + 1 if depths else len(self.sizes)
 
     def _test_sample(self, rows: DataFrame, purpose: int) -> DataFrame:
-        return checkpoint(sample_rows(rows, "vec_id", self.settings.test_queries, self.settings.seed + purpose, rows.count()))
+        seed = self.settings.seed + purpose
+        return checkpoint(sample_rows(rows, "vec_id", self.settings.test_queries, seed, rows.count()))
 
     def _exact(self, sample: pa.Table) -> DataFrame:
         compare = partial(compare_all, probes=sample, dimensions=self.dimensions, k=self.settings.k)

@@ -8,7 +8,6 @@ stored, and never to be read. The manifest is written last: an archive without o
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -20,6 +19,7 @@ from rolesift.llm.frames import hot_groups, join_groups, whole_text
 from rolesift.llm.kernels.warc_files import BLANK_LINE, split_files
 from rolesift.runtime import PARTITIONS_SETTING, checkpoint, scratch_table, task_count
 from rolesift.sources import files
+from rolesift.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 
 MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -102,18 +102,9 @@ class Archive:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/headers")
 
     def payloads(self) -> DataFrame:
-        """Each ``digest`` and its ``payload``. Spark learns of buckets only from a catalog, hence the brief entry."""
+        """Each ``digest`` and its ``payload``."""
         buckets = files.read_json(self.spark, f"{self.folder}/manifest.json")["buckets"]
-        table = f"payloads_{uuid.uuid4().hex}"
-        self.spark.sql(
-            f"CREATE TABLE {table} (digest string, payload binary) USING parquet "
-            f"CLUSTERED BY (digest) INTO {int(buckets)} BUCKETS LOCATION {{path}}",
-            path=self._payload_folder(),
-        )
-        try:
-            return self.spark.table(table)
-        finally:
-            self.spark.sql(f"DROP TABLE {table}")
+        return read_bucketed(self.spark, f"{self.folder}/payloads", "digest", buckets, "digest string, payload binary")
 
     def records(self) -> DataFrame:
         """Each original ``record`` as bytes, with its ``header`` and its full ``payload``, for revisits too.
@@ -134,18 +125,14 @@ class Archive:
         writer = self.records().select(unclosed.cast("string")).write.option("maxRecordsPerFile", records_per_file)
         writer.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
 
-    def _payload_folder(self) -> str:
-        return files.absolute(self.spark, f"{self.folder}/payloads")
-
     def _store(self, headers: DataFrame, payloads: DataFrame) -> Archive:
         if files.list_names(self.spark, self.folder):
             raise FileExistsError(self.folder)
         headers.write.parquet(f"{self.folder}/headers", compression="zstd")
         # With one bucket per shuffle partition, removing the copies also puts each payload in its bucket's task.
-        buckets, table = int(self.spark.conf.get(PARTITIONS_SETTING)), f"payloads_{uuid.uuid4().hex}"
-        writer = payloads.dropDuplicates(["digest"]).write.bucketBy(buckets, "digest")
-        writer.saveAsTable(table, "parquet", path=self._payload_folder(), compression="zstd")
-        self.spark.sql(f"DROP TABLE {table}")
+        buckets = min(int(self.spark.conf.get(PARTITIONS_SETTING)), MAX_BUCKETS)
+        distinct = payloads.dropDuplicates(["digest"])
+        write_bucketed(distinct, f"{self.folder}/payloads", "digest", buckets, compression="zstd")
         files.write_json(self.spark, f"{self.folder}/manifest.json", {"buckets": buckets})
         return self
 
