@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rolesift.functions.linear import verdict
 from rolesift.functions.text import filled_tokens
-from rolesift.functions.values import constant
 from rolesift.operators.segmentation import Segmenter
 from rolesift.operators.tally import tally_terms_and_holders
 from rolesift.operators.tfidf import Vocabulary
