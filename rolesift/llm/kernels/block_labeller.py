@@ -66,26 +66,48 @@ class BlockLabeller:
 
     def _paths(self, page: Page) -> bytes:
         bits, paths = self.name_bits, [0]
-        for element in page.elements[1:]:
-            paths.append(paths[element.parent] | sum(bits.get(name, 0) for name in set(element.names)))
+        for element, names in zip(page.elements[1:], _path_names(page)[1:]):
+            paths.append(paths[element.parent] | sum(bits.get(name, 0) for name in names))
         own = (paths[leaf.element] | bits.get(f">{page.elements[leaf.element].tag}", 0) for leaf in page.leaves)
         return b"".join(path.to_bytes(PATH_NAMES // 8) for path in own)
 
 
 def _names_in(page: Page) -> set[str]:
     """The names of a page's elements, and after a ``>`` the tags that directly hold a leaf."""
-    holders = {f">{page.elements[leaf.element].tag}" for leaf in page.leaves}
-    return holders.union(*(element.names for element in page.elements))
+    return {f">{page.elements[leaf.element].tag}" for leaf in page.leaves}.union(*_path_names(page))
+
+
+def _path_names(page: Page) -> list[set[str]]:
+    """The names of each element, starred if it holds a headline and most of the text.
+
+    A form around a whole page means something else than a form within it.
+    """
+    mass = _masses(page)
+    headlines = _totals(page, [page.elements[leaf.element].tag == "h1" for leaf in page.leaves])
+    return [
+        {f"*{name}" for name in element.names} if has_headline and own > mass[0] / 2 else set(element.names)
+        for element, has_headline, own in zip(page.elements, headlines, mass)
+    ]
+
+
+def _masses(page: Page) -> list[float]:
+    """The characters outside links that each element holds."""
+    return _totals(page, [len(leaf.text) * (1 - leaf.linked) + 1 for leaf in page.leaves])
+
+
+def _totals(page: Page, amounts: list[float]) -> list[float]:
+    """For each element, the sum of the amounts of all the leaves within it."""
+    totals = [0.0] * len(page.elements)
+    for leaf, amount in zip(page.leaves, amounts):
+        totals[leaf.element] += amount
+    for number in range(len(totals) - 1, 0, -1):
+        totals[page.elements[number].parent] += totals[number]
+    return totals
 
 
 def _shapes(page: Page) -> list[tuple[float, ...]]:
     """For each leaf its size and links, its steps through the tree to its neighbours, and the text around it."""
-    elements, mass = page.elements, [0.0] * len(page.elements)
-    for leaf in page.leaves:
-        mass[leaf.element] += len(leaf.text) * (1 - leaf.linked) + 1
-    for number in range(len(elements) - 1, 0, -1):
-        mass[elements[number].parent] += mass[number]
-
+    elements, mass = page.elements, _masses(page)
     shapes = []
     for leaf, next_fork in zip(page.leaves, [leaf.fork for leaf in page.leaves[1:]] + [0]):
         element = elements[leaf.element]

@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as has-sidebar or tag-comments do not say what their element is.
+_CIRCUMSTANCE = re.compile(r"(?<![\w-])(?:has|no|with|tag|category)-[\w-]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW}
 
@@ -110,9 +112,7 @@ class Page:
         is_kept = is_block or (is_silent or self._open.get(tag)) and not attributes.endswith("/")
         if not is_kept or tag in VOID or tag in ("html", "body"):
             return
-        words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role"))) if values else ()
-        parent = self.elements[self._current]
-        names = (tag, *(f".{word.lower()}" for word in words))
+        parent, names = self.elements[self._current], (tag, *_name_words(values)) if values else (tag,)
         self.elements.append(Element(tag, names, self._current, parent.depth + 1, parent.is_silent or is_silent))
         self._current = len(self.elements) - 1
         self._open[tag] += 1
@@ -139,6 +139,11 @@ class Page:
                 return
 
 
+def _name_words(attributes: dict[str, str]) -> list[str]:
+    naming = _CIRCUMSTANCE.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    return [f".{word.lower()}" for word in _NAME_PART.findall(naming)]
+
+
 def _decoded(text: str) -> str:
     """Decode character references. Python refuses to read a number of thousands of digits, which is no character."""
     return unescape(re.sub(r"&#\d{100,};?", "�", text))

@@ -13,8 +13,10 @@ import numpy as np
 from rolesift.llm.kernels.batches import offsets
 from rolesift.llm.kernels.fitting import sigmoid
 
-WORD_BITS = 12
+WORD_BITS = 14
 WORD_SIZE = 4
+# Added to the divisor of a mean word vector, so that one odd word cannot outweigh all else about its block.
+PRIOR_WORDS = 3
 INPUT_SIZE = 48
 STATE_SIZE = 24
 DIRECTIONS = np.arange(2)[:, None]
@@ -50,7 +52,7 @@ class Network:
         """The forward pass. A ``trace`` is filled with what the backward pass needs."""
         weights, owners = self.weights, np.repeat(np.arange(len(batch.features)), batch.word_counts)
         sums = [np.bincount(owners, row.take(batch.words), len(batch.features)) for row in weights["words"]]
-        inputs = np.concatenate([batch.features, (sums / batch.word_counts.clip(1)).T], axis=1, dtype=np.float32)
+        inputs = np.hstack([batch.features, (sums / (batch.word_counts + PRIOR_WORDS)).T], dtype=np.float32)
         embedded = np.maximum(inputs @ weights["input"], 0)
         driven = embedded @ weights["gates"] + weights["gate_bias"]
 
@@ -89,7 +91,7 @@ class Network:
             later_state[:, :running], later_cell[:, :running] = by_sum @ weights["recurrent"].mT, by_cell * keep
 
         by_embedded = (by_hidden[:, :INPUT_SIZE] + (by_driven @ weights["gates"].mT).sum(axis=0)) * (embedded > 0)
-        by_means = weights["input"][-WORD_SIZE:] @ by_embedded.T / batch.word_counts.clip(1)
+        by_means = weights["input"][-WORD_SIZE:] @ by_embedded.T / (batch.word_counts + PRIOR_WORDS)
         return {
             "words": np.array([np.bincount(batch.words, row[trace["owners"]], 1 << WORD_BITS) for row in by_means]),
             "input": trace["inputs"].T @ by_embedded,

@@ -2,7 +2,7 @@
 
 A page is cut into leaf blocks. A bidirectional LSTM reads their tag paths and hashed words in page order, and so
 judges each block in the light of the whole page. It is fitted on a bounded sample and then sent with the tasks,
-about 200 kB. Extracting shuffles nothing.
+about 400 kB. Extracting shuffles nothing.
 """
 
 from __future__ import annotations

@@ -20,16 +20,16 @@ PARTS = {
     "header": ("header", "header masthead banner topbar branding logo"),
     "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tags share sharing social"),
     "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal newsletter subscribe paywall"),
-    "advert": ("aside", "ad ads advert adverts advertisement advertising sponsor sponsored promo"),
-    "sidebar": ("aside", "sidebar side aside rail widget related recommended popular trending complementary"),
+    "advert": ("aside", "ad ads adv advert adverts advertisement advertising sponsor sponsored promo"),
+    "sidebar": ("aside", "sidebar side aside secondary rail widget related recommended popular trending complementary"),
     "form": ("form", "form search signup login contact"),
-    "comments": ("section", "comment comments discussion replies reply responses disqus"),
+    "comments": ("section", "comment comments discussion replies reply responses reviews thread feedback"),
     "footer": ("footer", "footer foot colophon copyright legal contentinfo"),
     "byline": ("footer", "byline meta"),
 }
 ARTICLE_WORDS = "article post entry story content main body text prose".split()
 LAYOUT_WORDS = "page site wrapper wrap container inner row col column layout box block item list area top left".split()
-# Wording that is typical of some parts.
+# Wording that is typical of some parts, although an article may have it too.
 STOCK_PHRASES = {
     "menu": ["Home", "About us", "Contact", "Log in", "Next", "Share", "Skip to content"],
     "notice": ["We use cookies to improve your experience.", "Subscribe to our newsletter"],
@@ -86,26 +86,34 @@ class _Layout:
         self.words, self.dice = words, dice
         self.tag_use, self.name_use = dice.choice([0, 0.5, 1]), dice.choice([0, 0.7, 1, 1])
         self.paragraph = dice.choice(["<p>{}</p>"] * 9 + ["<div>{}</div>", "{}<br><br>"])
-        self.shortest, self.longest = dice.choice([(1, 12), (1, 150), (6, 150), (20, 150), (20, 80)])
+        self.shortest, self.longest = dice.choice([(1, 4), (1, 12), (1, 150), (6, 150), (20, 150), (20, 80)])
 
     def page(self) -> str:
         if self.chance(0.03):
             return self.dice.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(_MAIN_MARK + self.text(1, 100))
         title = self.text(2, 12)
         article = self.article(title) if self.chance(0.95) else ""
-        column = self.parts(0.15, "menu", "advert", "notice") + article
-        column += self.parts(0.2, "menu", "advert", "sidebar", "form") + self.parts(0.45, "comments")
-        if self.chance(0.5):
-            column = self.box("main" if self.chance(self.tag_use) else "div", column, ARTICLE_WORDS, self.name_use)
-        columns = [self.parts(0.2, "sidebar"), column, self.parts(0.4, "sidebar")]
-        middle = "".join(columns)
+        top = [self.parts(0.6, "header", "menu"), self.parts(0.3, "notice", "advert")]
+        column = [self.parts(0.15, "menu", "advert", "notice"), article]
+        column += [self.parts(0.15, "menu", "advert", "sidebar", "form"), self.parts(0.5, "comments")]
+        left, right = self.parts(0.2, "sidebar"), self.parts(0.4, "sidebar")
+        bottom = [self.parts(0.15, "advert", "form"), self.parts(0.8, "footer"), self.parts(0.15, "notice")]
         if self.chance(0.06):
-            middle = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"
-        top = self.parts(0.6, "header", "menu") + self.parts(0.3, "notice", "advert")
-        bottom = self.parts(0.15, "advert", "form") + self.parts(0.8, "footer") + self.parts(0.15, "notice")
-        body = article if self.chance(0.06) else self.wrapped(top + self.wrapped(middle) + bottom)
+            body = article
+        elif self.chance(0.06):
+            body = self.table([*top, left, *column, right, *bottom], "<tr><td>")
+        else:
+            main = "".join(column)
+            if self.chance(0.5):
+                main = self.box("main" if self.chance(self.tag_use) else "div", main, ARTICLE_WORDS, self.name_use)
+            middle = self.table([left, main, right], "<td>") if self.chance(0.06) else self.wrapped(left + main + right)
+            body = self.wrapped("".join([*top, middle, *bottom]))
         return f"<title>{title if self.chance(0.5) else ''}</title>{body}"
 
+    def table(self, cells: list[str], opening: str) -> str:
+        """Parts of a page laid out as the rows or the columns of a table."""
+        return "<table><tr>" + "".join(f"{opening}{cell}</td>" for cell in cells) + "</table>"
+
     def article(self, title: str) -> str:
         heading = self.dice.choice(["h1"] * 6 + ["h2"])
         head = f"<{heading}>{_MAIN_MARK}{title}</{heading}>" if self.chance(0.85) else ""
@@ -131,6 +139,8 @@ class _Layout:
         def items(tag: str, count: int, longest: int) -> str:
             return "".join(f"<{tag}>{_MAIN_MARK}{self.text(1, longest)}</{tag}>" for _ in range(count))
 
+        if self.chance(0.02):
+            return self.paragraph.format(_MAIN_MARK + self.dice.choice(sum(STOCK_PHRASES.values(), [])))
         if self.chance(0.8):
             link = f" <a>{self.text(1, 4)}</a> {self.text(2, 20)}" if self.chance(0.2) else ""
             return self.paragraph.format(_MAIN_MARK + self.text(self.shortest, self.longest) + link)
@@ -154,6 +164,7 @@ class _Layout:
         tag = own_tag if self.chance(tag_use) else "div"
         speaks_for_itself = tag in _BOILERPLATE
         name_use = self.name_use / 2 if speaks_for_itself else max(self.name_use, named)
+        tag = "section" if tag == "div" and self.chance(0.1) else tag
         return self.box(tag, self.wrapped(self.filling(kind)), names.split(), name_use)
 
     def filling(self, kind: str) -> str:
