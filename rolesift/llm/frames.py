@@ -41,6 +41,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: in
     """At most ``per_label`` documents with ``label`` 0 and as many with 1, and how many of each there are in all.
 
     Other labels, null included, and labels without a document are ignored. Of an id's labels the highest counts.
+    Sorting by ``lot`` puts the sample in a random order that follows from its texts.
     """
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     known = checkpoint(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
@@ -49,7 +50,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: in
         sample_rows(known.where(F.col("label") == label), "doc_id", per_label, seed, totals[label]) for label in (0, 1)
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
-    return chosen.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text")), totals
+    chosen = chosen.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
+    return chosen.withColumn("lot", draw(seed, "order", "text", "label")), totals
 
 
 def hot_groups(groups: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ HISTOGRAM_BINS = 1 << 16
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A ranker, and the strengths and weights of the ``preferred`` and ``passed_over`` texts it learnt from."""
+    """A ranker, the sorted strengths of its pairs' winners and losers, and how common winners are in the corpus."""
 
     ranker: Ranker
     preferred: np.ndarray
@@ -33,13 +33,15 @@ class QualityModel:
     preferred_share: float = 0.5
 
     @classmethod
-    def from_preferences(cls, docs: DataFrame, pairs: DataFrame, most_pairs: int = 20_000, seed: int = 42):
+    def from_preferences(
+        cls, docs: DataFrame, pairs: DataFrame, most_pairs: int = 20_000, seed: int = 42
+    ) -> QualityModel:
         """Learn from at most ``most_pairs`` rows of ``winner_id`` and ``loser_id``. Unknown or null ids are ignored."""
         pairs = pairs.select("winner_id", "loser_id", F.struct("winner_id", "loser_id").alias("pair")).dropna()
         pairs = checkpoint(sample_rows(pairs, "pair", most_pairs, seed, pairs.count()))
         ids = pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
         texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-        sample, values = _measured(texts.groupBy("doc_id").agg(F.max(whole_text()).alias("text")))
+        sample, values = _measured(texts.groupBy("doc_id").agg(F.max(whole_text()).alias("text")), "doc_id")
         place = {doc_id: row for row, doc_id in enumerate(sample["doc_id"].to_pylist())}
         known = [(place[a], place[b]) for a, b, _ in pairs.collect() if a in place and b in place]
         return cls._fit(values, *np.array(known, np.int64).reshape(-1, 2).T, 0.5)
@@ -53,7 +55,7 @@ class QualityModel:
         Each text meets at least ``rivals`` texts of the other label, drawn at random.
         """
         chosen, totals = labelled_sample(docs, labels, texts_per_label, seed)
-        sample, values = _measured(chosen)
+        sample, values = _measured(chosen, "lot")
         bad, good = (np.flatnonzero(sample["label"].to_numpy() == label) for label in (0, 1))
         count = rivals * max(len(good), len(bad)) if len(good) and len(bad) else 0
         losers = np.random.default_rng(seed).permutation(np.resize(bad, count))
@@ -104,8 +106,8 @@ class QualityModel:
         return gaps[np.argmax(caught - lost)]
 
 
-def _measured(sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
-    """A bounded sample in order of id, and the traits of its texts, which stay on the executors."""
+def _measured(sample: DataFrame, order: str) -> tuple[pa.Table, np.ndarray]:
+    """A bounded sample in a fixed order, and the traits of its texts, which stay on the executors."""
     rows = sample.withColumn("traits", column_function(trait_lists, "array<double>")("text")).drop("text")
-    table = rows.toArrow().sort_by("doc_id")
+    table = rows.toArrow().sort_by(order)
     return table, table["traits"].combine_chunks().flatten().to_numpy().reshape(-1, TRAIT_COUNT)

@@ -51,7 +51,7 @@ class ToxicityModel:
             marks = spans.select("doc_id", "start", "end").dropna().join(chosen.select("doc_id"), "doc_id", "left_semi")
             marks = marks.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
             chosen = chosen.join(marks, "doc_id", "left")
-        sample = chosen.toArrow().sort_by("doc_id")
+        sample = chosen.toArrow().sort_by("lot")
 
         texts, is_toxic = as_strings(sample["text"]), sample["label"].to_numpy().astype(np.int64)
         weights = copy_weights(texts)
