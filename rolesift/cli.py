@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolesift.jobs import exports, ingest, keywords, lexicons, reports, role_banks, scoring, title_classifiers, watch
 from rolesift.operators.encoding import ENCODINGS
 from rolesift.plans.catalog import QUERIES
+from rolesift.runtime import start_session
 from rolesift.sources.inputs import POSTING_FORMATS
 from rolesift.sources.tables import superseded_folders, write_table
 from rolesift.streaming.postings import publish_keywords
@@ -134,8 +135,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rolesift").setLevel(logging.INFO)
     try:
         arguments = _job_arguments(COMMANDS[command], options)
-        spark = SparkSession.builder.appName(f"rolesift {command}").config("spark.ui.enabled", "false").getOrCreate()
-        result = COMMANDS[command](spark, **arguments)
+        result = COMMANDS[command](start_session(command), **arguments)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"rolesift {command}: {error}\n")
     for table in result if isinstance(result, tuple) else [result]:

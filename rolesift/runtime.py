@@ -26,6 +26,12 @@ FIELD_OVERHEAD_BYTES = 8
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def start_session(task: str) -> SparkSession:
+    """The session of a command. It frees checkpoints that are no longer in use, which long streams rely on."""
+    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName(f"rolesift {task}").config(map=settings).getOrCreate()
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
