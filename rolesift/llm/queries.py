@@ -160,6 +160,23 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return VectorIndex.build(vectors, IndexSettings(k=5)).search(vectors.where("vec_id % 50 = 0"))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        archive_pages,
+        extract_main_text,
+        group_near_copies,
+        encode_documents,
+        mix_sources,
+        group_exact_copies,
+        score_toxicity,
+        score_quality,
+        identify_languages,
+        nearest_vectors,
+    )
+}
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 

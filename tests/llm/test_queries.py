@@ -15,25 +15,14 @@ import pytest
 import sentencepiece
 
 from rolesift.llm import queries
+from rolesift.llm.__main__ import main
+from rolesift.sources.tables import read_table
 from tests import brute_force
 from tests.llm.corpora import stored, write_folder
 from tests.llm.test_near_copies import plain_components, plain_fingerprint
 from tests.llm.test_neighbours import cosines, recall
 from tests.support import assert_same
 
-ALL = [
-    queries.archive_pages,
-    queries.extract_main_text,
-    queries.group_near_copies,
-    queries.encode_documents,
-    queries.mix_sources,
-    queries.group_exact_copies,
-    queries.score_toxicity,
-    queries.score_quality,
-    queries.identify_languages,
-    queries.nearest_vectors,
-]
-
 
 def fold(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
@@ -134,6 +123,12 @@ def test_nearest_vectors_recall_nine_in_ten(spark, given):
     assert recall(queries.nearest_vectors(spark, given.folder).collect(), exact, range(0, len(vectors), 50)) >= 0.9
 
 
-@pytest.mark.parametrize("query", ALL)
+@pytest.mark.parametrize("query", queries.QUERIES.values())
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_the_result_of_a_query(spark, tmp_path):
+    folder = write_folder(tmp_path, documents=[(1, "Twice"), (2, "twice")])
+    main(["group_exact_copies", "--data", folder, "--output", f"{tmp_path}/out"])
+    assert dict(read_table(spark, f"{tmp_path}/out")["doc_id", "kept"].collect()) == {1: False, 2: True}
