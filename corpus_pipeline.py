@@ -8,13 +8,15 @@ in full, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.llm import queries
 from rolesift.llm.exact_copies import drop_exact_copies
 from rolesift.llm.mixing import mix, word_count
-from rolesift.runtime import scratch_folder, write_parquet
+from rolesift.runtime import scratch_folder, start_session, write_parquet
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is stored and read again: as ``<output>/<stage>``, or else in the session's shared scratch space.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), scratch_folder(spark, name))
+        folder = f"{output}/{name}" if output else scratch_folder(spark, name)
+        docs = write_parquet(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.data, options.output)
