@@ -53,10 +53,12 @@ def infer_spans(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> li
 
 def _common_cues(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """The cues that enough of the texts hold, sorted."""
-    held = np.concatenate([np.zeros(0, np.int64), *(np.unique(rows << CUE_BITS | cues) for rows, cues in _uses(texts))])
-    rows, cues = np.divmod(held, 1 << CUE_BITS)
-    distinct, places = np.unique(cues, return_inverse=True)
-    return distinct[np.bincount(places, weights[rows]) >= MIN_TOXIC_TEXTS]
+    pairs = (np.unique(cues * len(texts) + rows) for rows, cues in _uses(texts))
+    held = np.concatenate([np.zeros(0, np.int64), *pairs])
+    held.sort()
+    starts = np.flatnonzero(np.diff(held // len(texts), prepend=-1))
+    holders = np.add.reduceat(weights[held % len(texts)], starts)
+    return held[starts[holders >= MIN_TOXIC_TEXTS]] // len(texts)
 
 
 def _offending(tested: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
