@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolesift.functions.values import draw
+from rolesift.functions.values import constant, draw
+from rolesift.functions.vectors import unit_length
 from rolesift.operators.skew import top_rows
 from rolesift.operators.tiles import VECTOR, Closest
 from rolesift.runtime import checkpoint
@@ -59,7 +60,26 @@ def approximate_matches(
     Returns:
         The probe's ``id``, the item's id as ``match_id``, their exact TF-IDF cosine as ``product``, and ``ranking``.
     """
-    items = _returnable_items(items, k, tree.seed)
+    probes, items = checkpoint(probes), _returnable_items(items, k, tree.seed)
+    found = checkpoint(_search_tree(probes, items, k, idf, tree))
+    # A probe whose few terms no leader has finds nothing. It meets the strongest items of every term instead.
+    lost = checkpoint(probes.where(F.size("term_ids") > 0).join(found.where("ranking = 1"), "id", "left_anti"))
+    if lost.isEmpty():
+        return found
+    return found.union(Closest(k, idf).of_few(lost, _strongest_items(items, lost, k, idf)))
+
+
+def _strongest_items(items: DataFrame, probes: DataFrame, k: int, idf: Sequence[float]) -> DataFrame:
+    """For each term of the probes, the ``k`` items in which it weighs most. The vocabulary bounds their number."""
+    wanted = probes.select(F.explode("term_ids").alias("term_id")).distinct()
+    scores = F.zip_with("term_ids", "values", lambda term_id, tf: tf * F.get(constant(idf, "double"), term_id))
+    weighed = items.withColumn("scores", scores).withColumn("shares", unit_length("scores"))
+    entries = weighed.select("id", F.inline(F.arrays_zip("term_ids", "shares")).alias("term_id", "share"))
+    strongest = top_rows(entries.join(F.broadcast(wanted), "term_id"), ["term_id"], [F.desc("share"), "id"], k)
+    return checkpoint(_as_matches(items.join(F.broadcast(strongest.select("id")), "id", "left_semi")))
+
+
+def _search_tree(probes: DataFrame, items: DataFrame, k: int, idf: Sequence[float], tree: LeaderTree) -> DataFrame:
     size, distinct = items.agg(F.count("*"), F.count("lot")).first()
 
     search, closest = Closest.of_few, partial(Closest, leaf_items=LEAF_ITEMS)
