@@ -26,6 +26,8 @@ from rolesift.runtime import checkpoint, concurrently
 from rolesift.settings import Limits, Training
 
 TOKEN_COLUMN = "token"  # The input column of saved role models, unless their supplier names another.
+# At 0 all samples would weigh the same, and at 1 both flags.
+EMPHASIS = 0.75
 OUTCOME = "struct<role_name: string, probability: double, prediction: int>"
 
 
@@ -35,7 +37,7 @@ def fit_mllib_bank(
     """Fit term counts, IDF, unit length and a logistic regression per role on rows of ``label`` and ``tokens``.
 
     All roles share the first three stages, so the samples are vectorised once. A role's samples are few beside
-    all the others, so they are weighted up by the root of that ratio. A role without samples of both flags gets
+    all the others, so they are weighted up by a power of that ratio. A role without samples of both flags gets
     no model.
     """
     words = samples.select("label", filled_tokens("tokens").alias("words"))
@@ -57,7 +59,7 @@ def fit_mllib_bank(
             maxIter=training.max_iterations,
         )
         is_own, ratio = F.col("label") == role, sum(sizes.values()) / sizes[role] - 1
-        marks = {"flag": is_own.cast("int"), "emphasis": F.when(is_own, ratio**0.5).otherwise(1.0)}
+        marks = {"flag": is_own.cast("int"), "emphasis": F.when(is_own, ratio**EMPHASIS).otherwise(1.0)}
         examples = scaler.transform(weigher.transform(counts)).withColumns(marks)
         return PipelineModel([counter, weigher, scaler, estimator.fit(examples)])
 

@@ -74,4 +74,4 @@ class RequestColumns:
 
 # Role models learn from single adverts rather than whole titles, and can use many more words.
 BANK_LIMITS = Limits(vocabulary=2000, min_documents=5)
-MLLIB_BANK_TRAINING = Training(penalty=0.02, l1_share=0.3, max_iterations=20)
+MLLIB_BANK_TRAINING = Training(penalty=0.1, l1_share=0.1, max_iterations=20)
