@@ -5,7 +5,8 @@ children by weight. What a child cannot fill goes to its siblings, and reaches a
 all exhausted. A leaf then repeats its documents epoch after epoch, each in its own seeded order, and takes the
 shortest prefix of that sequence that fills its budget.
 
-The prefix is found from sums per bucket of the order, so no leaf is ever sorted, and applied as a filter.
+The prefix is found from sums per bucket of the order and applied as a filter. Of a leaf with n documents, no task
+sorts more than about the root of n rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint
 
 LEVELS = ["domain", "lang", "source"]
-BUCKET_DOCUMENTS = 16_384
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
         "budget",
         F.expr("int(budget div tokens)").alias("full_epochs"),
         (F.col("budget") % F.col("tokens")).alias("wanted"),
-        F.ceil(F.col("documents") / BUCKET_DOCUMENTS).alias("buckets"),
+        F.ceil(F.sqrt("documents")).alias("buckets"),
     )
     plans = _with_last_places(checkpoint(plans), sizes, recipe.seed)
 

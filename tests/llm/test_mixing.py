@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolesift.functions.values import draw
-from rolesift.llm import mixing
 from rolesift.llm.mixing import Recipe, leaf_budgets, mix, word_count
 from rolesift.runtime import local_table
 from tests.llm.corpora import with_clashing_columns
@@ -52,8 +51,7 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up(spark, tokens, budgets):
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark, request, monkeypatch, broadcasts):
-    monkeypatch.setattr(mixing, "BUCKET_DOCUMENTS", 20)
+def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark, request, broadcasts):
     if not broadcasts:
         request.getfixturevalue("no_broadcasts")
     dice, recipe = random.Random(1), replace(RECIPE, max_epochs=2.5, seed=7)
