@@ -33,8 +33,12 @@ def sample_rows(rows: DataFrame, key: str, most: int, seed: int, total: int) ->
     The rows are thinned out where they lie, so hardly more than the sample ever leaves its task.
     """
     lot = draw(seed, "sample", key)
-    share = (most + 6 * math.sqrt(most) + 6) / max(total, 1)
-    return rows.where(lot < share).orderBy(lot).limit(most)
+    return rows.where(may_be_lowest(lot, most, total)).orderBy(lot).limit(most)
+
+
+def may_be_lowest(lot: Column, most: int, total: Column | int) -> Column:
+    """Whether a lot has any real chance of being among the ``most`` lowest of ``total``."""
+    return lot * total < most + 6 * math.sqrt(most) + 6
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: int) -> tuple[DataFrame, list[int]]:

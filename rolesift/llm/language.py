@@ -2,7 +2,7 @@
 
 Each language gets a raw-content zstandard dictionary: plain sample text, with nothing trained. A document belongs
 to the language whose dictionary makes it smallest, and is left undetermined when the runner-up comes too close.
-Only letters count, in lower case, so markup, numbers and shouting favour no language. Nothing is shuffled.
+Only letters count, in lower case, so markup, numbers and shouting favour no language. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesift.functions.values import draw
+from rolesift.llm.frames import may_be_lowest
 from rolesift.llm.kernels.batches import as_strings, column_function
 from rolesift.llm.kernels.compression import classify, letter_runs
 from rolesift.operators.skew import top_rows
@@ -54,9 +55,11 @@ class LanguageModel:
         if len(names) > most_languages:
             raise ValueError(f"There are more than {most_languages} languages.")
 
+        is_low = may_be_lowest(F.col("lot"), texts_per_language, F.col("count"))
+        low_lots = lots.join(F.broadcast(languages), "lang").where(is_low)
+        chosen = top_rows(low_lots, ["lang"], ["lot"], texts_per_language)
         # A language with few texts takes more of each.
         length = F.greatest(F.lit(SHORTEST_EXCERPT), F.lit(2 * dictionary_bytes) / F.col("count")).cast("int")
-        chosen = top_rows(lots, ["lang"], ["lot"], texts_per_language).join(F.broadcast(languages), "lang")
         middle = F.greatest(F.lit(1), (F.length("text") - length) / 2).cast("int")
         excerpts = known.join(F.broadcast(chosen), ["lang", "lot"])
         excerpts = excerpts.select("lang", "lot", F.substring("text", middle, length).alias("text")).distinct()
