@@ -119,7 +119,7 @@ def train_titles(
         words = keep_words(read_words(spark, postings, lexicon, format))
         profiles = TitleProfiles.from_words(words, limits)
         targets = profiles.lists.where("is_frequent")
-        examples = encoded_examples(words, profiles, targets, encoding, training)
+        examples = encoded_examples(words, profiles, encoding, training)
         waves = min(1 + targets.count() // targets_per_wave, MAX_WAVES)
         _Run(settings, waves, targets.select(F.col("title").alias("target"), "keywords"), examples).save(output)
 

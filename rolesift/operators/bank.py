@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, repeat
 from typing import Any
 
@@ -94,7 +95,7 @@ class Bank:
         binary = not any(model.counts_repeats for model in self.models)
         hits = count_vectors(rows, "tokens", self.terms, binary).drop("tokens")
         if WEIGHT_BYTES * len(self._steps) * len(self.models) <= broadcast_limit(rows.sparkSession):
-            summed = hits.withColumn("margins", self._sums_from_constants())
+            summed = hits.withColumn("margins", self._sums_from_constants)
         else:
             summed = self._add_sums_by_join(hits)
         intercepts = self.each(lambda model: model.intercept, "double")
@@ -117,6 +118,7 @@ class Bank:
         unfolded = self.per_role(rows, keep, margin=F.col("margins"), **arrays)
         return unfolded.withColumns({"probability": probability(margin), "prediction": prediction(margin)})
 
+    @cached_property
     def _sums_from_constants(self) -> Column:
         """Each model's sum over the steps of a row's terms. A model that lacks a step adds 0 there."""
         weights, steps_of_term = {step: [0.0] * len(self.models) for step in self._steps}, defaultdict(list)

@@ -41,29 +41,27 @@ class TitleFit(NamedTuple):
 
 
 def encoded_examples(
-    words: DataFrame, profiles: TitleProfiles, targets: DataFrame, encoding: str, training: Training = Training()
+    words: DataFrame, profiles: TitleProfiles, encoding: str, training: Training = Training()
 ) -> DataFrame:
-    """``draw_examples`` with their ``features``.
+    """``draw_examples`` for all frequent titles, with their ``features``.
 
     Args:
         words: stored rows of ``posting_id``, ``title`` and ``words``.
-        targets: the rows of ``profiles.lists`` to draw examples for.
         encoding: one of ``encoding.ENCODINGS``.
     """
-    by = _keyword_owner(encoding)
-    drawn = draw_examples(example_pool(words, profiles.lists), targets, training)
-    drawn = checkpoint(drawn.where("flag = 0").select("target", "posting_id"))
+    by, targets = _keyword_owner(encoding), profiles.lists.where("is_frequent")
+    drawn = checkpoint(draw_examples(example_pool(words, profiles.lists), targets, training).where("flag = 0"))
     # Words and keywords are compared by their ids, which take a fraction of the space if the join has to shuffle.
     word_ids = count_vectors(words, "words", profiles.vocabulary.terms)
-    word_ids = word_ids.select("posting_id", "title", F.col("term_ids").alias("words"))
-    keyword_ids = (targets if by == "target" else profiles.lists).selectExpr("title", "keyword_ids AS keywords")
-    width = profiles.limits.keywords
-
-    # A positive has its own title's keywords under either encoding, so it is encoded where it lies.
-    positives = encode_postings(word_ids, targets.selectExpr("title", "keyword_ids AS keywords"), width)
-    negatives = encode_postings(word_ids.join(broadcast_if_small(drawn), "posting_id"), keyword_ids, width, by)
-    examples = positives.selectExpr("title AS target", "posting_id", "1 AS flag", "features")
-    return with_split(examples.union(negatives.selectExpr("target", "posting_id", "0", "features")), training)
+    word_ids = word_ids.selectExpr("posting_id", "title", "term_ids AS words")
+    lists = targets if by == "target" else profiles.lists
+    lists = lists.selectExpr("title", "keyword_ids AS keywords", "is_frequent")
+
+    # A posting is a positive of its own title where it lies, so only the negatives are joined with their words.
+    own = word_ids.withColumns({"target": F.col("title"), "flag": F.lit(1)})
+    negatives = word_ids.join(broadcast_if_small(drawn.drop("split_name")), "posting_id")
+    encoded = encode_postings(own.unionByName(negatives), lists, profiles.limits.keywords, by)
+    return with_split(encoded.where("flag = 0 OR is_frequent").drop("title", "is_frequent"), training)
 
 
 def examples_of_title(

@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # The tests repeat the same few plans, which then need compiling only once.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # With tables this small, describing plans and recording call sites take a good part of the time.
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a date taken in the session's zone shows up as wrong.
         .config("spark.sql.session.timeZone", "Asia/Shanghai")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
