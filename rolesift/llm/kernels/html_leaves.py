@@ -67,7 +67,7 @@ class Page:
         self.title, self.leaves, self.elements = "", [], [Element("", (), 0, 0, False)]
         self._current = self._fork = self._linked = 0
         self._runs, self._open, self._in_link = [], Counter(), False
-        at, after_break = 0, False
+        html, at, after_break = html.removeprefix("\N{BYTE ORDER MARK}"), 0, False
         while markup := _MARKUP.search(html, at):
             text = html[at : markup.start()]
             self._add_text(text)
@@ -82,7 +82,7 @@ class Page:
             elif tag in RAW and not attributes.endswith("/"):
                 start, at = at, _RAW_ENDS[tag].search(html, at).start()
                 if tag == "title" and not self.title:
-                    self.title = " ".join(unescape(html[start:at]).split())
+                    self.title = " ".join(_decoded(html[start:at]).split())
             elif tag:
                 self._start(tag, attributes)
             after_break = tag == "br"

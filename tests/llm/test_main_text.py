@@ -45,9 +45,10 @@ def extracted(spark, model: MainTextModel, htmls: list[str | None]) -> list[str]
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><table><tr><td>e<td>f<tr><th>g</table>", list("abcdefg")),
         ("a<script>never closed", ["a"]),
         ("a<p class='never closed", ["a"]),
-        (f"a&#{'9' * 5000};", ["a�"]),
+        ("\N{BYTE ORDER MARK}<!DOCTYPE html><p>a", ["a"]),
+        (f"<title>&#{'9' * 5000};</title>a&#{'9' * 5000};", ["a�"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_blocks_hold_the_visible_text(html, blocks):
     assert [leaf.text for leaf in Page(html).leaves] == blocks

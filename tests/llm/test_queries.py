@@ -11,6 +11,8 @@ import zlib
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
@@ -18,7 +20,7 @@ from rolesift.llm import queries
 from rolesift.llm.__main__ import main
 from rolesift.sources.tables import read_table
 from tests import brute_force
-from tests.llm.corpora import stored, write_folder
+from tests.llm.corpora import CLASHING, stored, write_folder
 from tests.llm.test_near_copies import plain_components, plain_fingerprint
 from tests.llm.test_neighbours import cosines, recall
 from tests.support import assert_same
@@ -123,6 +125,40 @@ def test_nearest_vectors_recall_nine_in_ten(spark, given):
     assert recall(queries.nearest_vectors(spark, given.folder).collect(), exact, range(0, len(vectors), 50)) >= 0.9
 
 
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory) -> str:
+    """Six made-up rows per table, with nulls in every column, a repeated row, and columns named like results."""
+    ids, long = [0, 0, 50, -100, 150, None], "word " * 400_000
+    texts = ["Twice told.", "Twice told.", None, "", long, "No id."]
+    folder = tmp_path_factory.mktemp("odd")
+    write_folder(
+        folder,
+        documents=list(zip(ids, texts, ["en", "en", None, "de", "en", None], ["src1", "src1", None, "", "src0", None])),
+        labels=list(zip(ids, [1, 1, None, 0, 0, 1], [0, 0, 1, None, 0, 1])),
+        pages=list(zip(ids, ["a", "a", None, "", "b", "c"], texts)),
+        embeddings=list(zip(ids, [[1, 0], [1, 0], None, [1, 1], [0, 0], [0, 1]])),
+    )
+    for file in folder.iterdir():
+        table = pq.read_table(file)
+        for name in {*CLASHING, *"label lot held_out text toxic n_tokens domain epoch".split()} - {*table.column_names}:
+            table = table.append_column(name, pa.array(["mine"] * len(table)))
+        pq.write_table(table, file)
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", queries.QUERIES.values())
+def test_odd_tables_give_a_result_for_every_row(spark, odd_folder, query):
+    result = query(spark, odd_folder).toArrow()
+    ids = sorted(result[0].to_pylist(), key=repr)
+    assert "mine" not in [value for row in result.to_pylist() for value in row.values()]
+    if query is queries.nearest_vectors:
+        assert ids == [-100, -100, 0]
+    elif query is queries.mix_sources:
+        assert ids == [0] * 4 + [150] + [50] * 2 + [None] * 2
+    else:
+        assert ids == [-100, 0, 0, 150, 50, None]
+
+
 @pytest.mark.parametrize("query", queries.QUERIES.values())
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
