@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import random
-import re
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,26 +15,11 @@ from rolesift.llm.kernels.fingerprints import fingerprint
 from rolesift.llm.kernels.vantage_trees import ShardForest, leaves, sections
 from rolesift.llm.near_copies import SimHash
 from rolesift.runtime import local_table
-from tests import brute_force
 from tests.llm.corpora import DOCUMENTS, prose, with_clashing_columns
+from tests.llm.plain_versions import plain_components, plain_fingerprint
 from tests.support import tuples
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
-
-
-def plain_components(prints: list[int], max_distance: int = 4) -> list[int]:
-    """For each fingerprint, the first place in the list that it reaches."""
-    points = np.array(prints, np.uint64)
-    close = (np.flatnonzero(np.bitwise_count(points ^ one) <= max_distance) for one in points)
-    lowest = brute_force.lowest_connected([(a, b) for a, partners in enumerate(close) for b in partners])
-    return [int(lowest[place]) for place in range(len(prints))]
-
-
 def clustered(seed: int, count: int) -> list[int]:
     """Random fingerprints, chains of them a few bits apart, a dense cluster, and many that agree on one section."""
     dice, prints = random.Random(seed), [0, (1 << 64) - 1, 1 << 63]

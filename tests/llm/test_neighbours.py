@@ -11,26 +11,11 @@ from rolesift.llm.kernels.dimension_scan import Scanner, Vectors
 from rolesift.llm.neighbours import VectorIndex
 from rolesift.runtime import local_table
 from tests.llm.corpora import with_clashing_columns
+from tests.llm.plain_versions import cosines, recall
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
-def cosines(matrix: np.ndarray) -> np.ndarray:
-    """Of all pairs of rows; a row is no neighbour of itself."""
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    return units @ units.T - 9 * np.eye(len(matrix))
-
-
-def recall(rows: list, exact: np.ndarray, queries: range) -> float:
-    """Check the form of a search's rows, and return the share of the true five nearest among them."""
-    rows = sorted(rows)
-    assert [row[:2] for row in rows] == [(query, rank) for query in queries for rank in range(1, 6)]
-    assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert [row.score for row in rows] == pytest.approx([exact[row.query_id, row.vec_id] for row in rows], abs=1e-12)
-    truth = {(query, int(key)) for query in queries for key in np.argsort(-exact[query].round(12), kind="stable")[:5]}
-    return len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
-
-
 def test_clustered_vectors_need_few_probes_even_if_a_third_are_copies(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(neighbours, "TASK_VALUES", 40 * 100)
     dice = np.random.default_rng(0)

@@ -21,8 +21,7 @@ from rolesift.llm.__main__ import main
 from rolesift.sources.tables import read_table
 from tests import brute_force
 from tests.llm.corpora import CLASHING, stored, write_folder
-from tests.llm.test_near_copies import plain_components, plain_fingerprint
-from tests.llm.test_neighbours import cosines, recall
+from tests.llm.plain_versions import cosines, plain_components, plain_fingerprint, recall
 from tests.support import assert_same
 
 
