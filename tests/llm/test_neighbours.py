@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from rolesift.llm import neighbours
 from rolesift.llm.kernels.dimension_scan import Scanner, Vectors
