@@ -140,7 +140,7 @@ class Scanner:
         best = Best(visitors["query_id"].to_numpy(), k)
         if not len(members) or not len(visitors):
             return best.table()
-        members = members.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+        members = self._first_copies(members.sort_by([("list", "ascending"), ("vec_id", "ascending")]), k + 1)
         ids, member_lists = members["vec_id"].to_numpy(), members["list"].to_numpy()
         candidates, queries = (Vectors(rows["embedding"], self.dimensions) for rows in (members, visitors))
         candidate_blocks, query_blocks = self.blocks(candidates), self.blocks(queries)
@@ -170,6 +170,15 @@ class Scanner:
             left, right, distances = left[alive], right[alive], distances[alive]
         return left, right
 
+    def _first_copies(self, members: pa.Table, count: int) -> pa.Table:
+        """Of equal vectors, the rows with the ``count`` lowest ids. The others lose every tie, so none can be found."""
+        values = Vectors(members["embedding"], self.dimensions).values
+        _, vectors = np.unique(values.view(f"V{values[0].nbytes}").ravel(), return_inverse=True)
+        order = np.argsort(vectors, kind="stable")
+        vectors, ids = vectors[order], members["vec_id"].to_numpy()[order]
+        earlier_ids = np.cumsum(np.append(False, ids[1:] != ids[:-1]))
+        return members.take(np.sort(order[earlier_ids - earlier_ids[np.searchsorted(vectors, vectors)] < count]))
+
     def _turns(self, probed: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
         """Lists with a tile of the queries that scan them. Each query's nearest comes first, for a tight bound."""
         numbers, rows = probed.flatten().to_numpy(), probed.value_parent_indices().to_numpy()
