@@ -39,14 +39,25 @@ def copy_weights(texts: list[str]) -> np.ndarray:
 
 
 def infer_spans(texts: list[str], labels: np.ndarray, weights: np.ndarray) -> list[Spans]:
-    """The start and end of each offending word in each text with label 1."""
-    toxic_texts, spans = [text if label else "" for text, label in zip(texts, labels)], [[] for _ in texts]
-    offending = _offending(_common_cues(toxic_texts, weights), texts, labels, weights)
-    for text in passages(toxic_texts):
+    """The start and end of each offending word in each text with label 1.
+
+    Such a text must offend somewhere. So where it has no sure cue, those that are merely likely count.
+    """
+    toxic_texts = [text if label else "" for text, label in zip(texts, labels)]
+    sure, likely = _offending(_common_cues(toxic_texts, weights), texts, labels, weights)
+    spans = _words_with(sure, toxic_texts)
+    guesses = _words_with(likely, ["" if own else text for text, own in zip(toxic_texts, spans)])
+    return [own + guessed for own, guessed in zip(spans, guesses)]
+
+
+def _words_with(cues: np.ndarray, texts: list[str]) -> list[list[tuple[int, int]]]:
+    """For each text, the start and end of its words that have one of the sorted cues."""
+    spans = [[] for _ in texts]
+    for text in passages(texts):
         starts, ends, passage = text.words()
         shift = (text.places - text.bounds[:-1])[passage]
-        offends = _places(offending, np.array(word_cues(text, starts, ends, CUE_BITS))) < len(offending)
-        for word in np.flatnonzero(offends.any(axis=0)):
+        has_cue = _places(cues, np.array(word_cues(text, starts, ends, CUE_BITS))) < len(cues)
+        for word in np.flatnonzero(has_cue.any(axis=0)):
             spans[text.rows[passage[word]]].append((starts[word] + shift[word], ends[word] + shift[word]))
     return spans
 
@@ -61,17 +72,19 @@ def _common_cues(texts: list[str], weights: np.ndarray) -> np.ndarray:
     return held[starts[holders >= MIN_TOXIC_TEXTS]] // len(texts)
 
 
-def _offending(tested: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Those of the sorted cues that toxic texts use far more than their share."""
+def _offending(tested: np.ndarray, texts: list[str], labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """Those of the sorted cues that toxic texts surely use far more than their share, and those that likely."""
     uses = np.zeros((2, len(tested) + 1))
     for rows, cues in _uses(texts):
         np.add.at(uses.reshape(-1), labels[rows] * uses.shape[1] + _places(tested, cues), weights[rows])
     totals, seen = uses.sum(axis=1, keepdims=True) + 1, uses[:, :-1] + 1e-9
     surprise = (seen * np.log(seen / seen.sum(axis=0) / (totals / totals.sum()))).sum(axis=0)
     clean_rate, toxic_rate = seen / totals
-    # Of all the cues that are as common as those tested, about one would be this surprising by chance.
-    by_chance = np.log1p(len(tested) * totals.sum() / totals[1])
-    return tested[(surprise > by_chance) & (toxic_rate >= MIN_ODDS_RATIO * clean_rate)]
+    is_typical = toxic_rate >= MIN_ODDS_RATIO * clean_rate
+    # Of n cues, about one reaches a surprise of log n by chance. A sure cue has to beat all that are as common as
+    # those tested, in clean texts too, and a likely one only those tested.
+    rivals = len(tested) * totals.sum() / totals[1], len(tested)
+    return [tested[is_typical & (surprise > np.log1p(count))] for count in rivals]
 
 
 def _uses(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

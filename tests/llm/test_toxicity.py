@@ -100,6 +100,12 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_offend():
     assert {text[start:end].lower() for text, own in zip(texts, spans) for start, end in own} == set(INSULTS)
 
 
+def test_a_handful_of_toxic_texts_is_enough_to_infer_spans():
+    texts, labels = corpus(6, 42)
+    spans = infer_spans(texts, np.array(labels), copy_weights(texts))
+    assert [int(bool(own)) for own in spans] == labels
+
+
 def test_marked_spans_teach_words_that_offend_only_together(spark):
     dice = random.Random(5)
     phrases = ["soggy turnip", "soggy ground", "fresh turnip"]
