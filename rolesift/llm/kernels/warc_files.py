@@ -1,11 +1,15 @@
-"""Splitting a WARC file into its records without changing a byte."""
+"""Splitting WARC files into their records without changing a byte, and checking the digests that they declare."""
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -14,43 +18,119 @@ from rolesift.llm.kernels.batches import SLICE_SIZE
 
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
-PARTS = pa.schema([(name, pa.binary()) for name in ("header", "http_header", "body")])
+# The algorithms that crawlers name in a WARC-Payload-Digest, and the bytes of their digests.
+DIGEST_BYTES = {"md5": 16, "sha1": 20, "sha256": 32, "sha512": 64}
+PARTS = pa.schema(
+    dict.fromkeys(["header", "http_header", "body"], pa.binary())
+    | {"declared": pa.string(), "holds_payload": pa.bool_()}
+)
 
-_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
-_HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
+_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
+_HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
+_DIGEST = re.compile(rb"(?im)^warc-payload-digest:[ \t]*([\w-]+):([0-9a-z]+)")
+_REVISIT = re.compile(rb"(?im)^warc-type:[ \t]*revisit\b")
+_PARTIAL = re.compile(rb"(?im)^warc-(?:truncated|segment-number):")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
+_CHUNK_SIZE = re.compile(rb"[0-9a-fA-F]{1,15}")
 
 
 def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``path`` and ``content``, plain or gzipped, into one row of ``PARTS`` per record."""
+    """Turn rows of ``path`` and ``content``, the pieces of each file in order, into a row of ``PARTS`` per record."""
+    pieces = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
     waiting, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            data = content.as_py()
-            stream = gzip.open(io.BytesIO(data)) if data.startswith(GZIP_MAGIC) else io.BytesIO(data)
-            for parts in split_records(stream, path.as_py()):
-                waiting.append(parts)
-                size += sum(map(len, parts))
-                if size >= SLICE_SIZE:
-                    yield pa.record_batch(list(zip(*waiting)), schema=PARTS)
-                    waiting, size = [], 0
+    for path, own in groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_Pieces(content.as_buffer() for _, content in own))
+        for parts in split_records(gzip.open(stream) if stream.peek().startswith(GZIP_MAGIC) else stream, path):
+            waiting.append(parts)
+            size += sum(map(len, parts[:3]))
+            if size >= SLICE_SIZE:
+                yield pa.record_batch(list(zip(*waiting)), schema=PARTS)
+                waiting, size = [], 0
     if waiting:
         yield pa.record_batch(list(zip(*waiting)), schema=PARTS)
 
 
-def split_records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes, bytes]]:
-    """Each record's WARC header, HTTP header if it has one, and body. Headers include their blank line."""
-    while version := stream.readline():
-        lines = [version]
-        while lines[-1] not in (b"\r\n", b""):
-            lines.append(stream.readline())
-        header = b"".join(lines)
-        length = _LENGTH.search(header)
-        if not version.startswith(b"WARC/") or not length:
-            raise ValueError(f"{name} has a malformed record header before byte {stream.tell()}.")
-        block = stream.read(int(length[1]))
-        if stream.read(len(BLANK_LINE)) != BLANK_LINE:
-            raise ValueError(f"{name} has a truncated record before byte {stream.tell()}.")
-        body_start = 0
-        if _HOLDS_HTTP.search(header) and BLANK_LINE in block:
-            body_start = block.index(BLANK_LINE) + len(BLANK_LINE)
-        yield header, block[:body_start], block[body_start:]
+def split_records(stream: BinaryIO, name: str) -> Iterator[tuple]:
+    """The ``PARTS`` of each record. Headers include their blank line. A broken record is reported by its number."""
+    for number, version in enumerate(iter(stream.readline, b""), 1):
+        try:
+            parts = _read_record(version, stream)
+            yield *parts, *_check_payload(*parts)
+        except ValueError as fault:
+            raise ValueError(f"Record {number} of {name} {fault}.") from None
+
+
+def declared_digest(header: bytes) -> str | None:
+    """A header's payload digest as ``algorithm:hex``, from hex or base 32. None if it has none that can be read."""
+    if not (found := _DIGEST.search(header)):
+        return None
+    algorithm, value = found[1].decode().lower().replace("-", ""), found[2].upper()
+    size = DIGEST_BYTES.get(algorithm, 0)
+    try:
+        raw = base64.b16decode(value) if len(value) == 2 * size else base64.b32decode(value + b"=" * (-len(value) % 8))
+    except ValueError:
+        return None
+    return f"{algorithm}:{raw.hex()}" if len(raw) == size else None
+
+
+def _read_record(version: bytes, stream: BinaryIO) -> tuple[bytes, bytes, bytes]:
+    """The WARC header that begins with the line ``version``, the HTTP header if there is one, and the body."""
+    if not version.startswith(b"WARC/"):
+        raise ValueError("has a malformed header")
+    lines = [version]
+    while lines[-1] not in (b"\r\n", b""):
+        lines.append(stream.readline())
+    header = b"".join(lines)
+    if not (length := _LENGTH.search(header)):
+        raise ValueError("has a malformed header")
+    block = stream.read(int(length[1]))
+    if stream.read(len(BLANK_LINE)) != BLANK_LINE:
+        raise ValueError("is truncated")
+    body_start = 0
+    if _HOLDS_HTTP.search(header) and BLANK_LINE in block:
+        body_start = block.index(BLANK_LINE) + len(BLANK_LINE)
+    return header, block[:body_start], block[body_start:]
+
+
+def _check_payload(header: bytes, http_header: bytes, body: bytes) -> tuple[str | None, bool]:
+    """The declared digest of the body or of the payload that a revisit stands for, and whether it is the former.
+
+    The digest of a partial or chunked body may be that of other bytes than are stored, and is then left out.
+    """
+    if not (declared := declared_digest(header)):
+        return None, True
+    if _REVISIT.search(header) and not body:
+        return declared, False
+    if _has_digest(body, declared):
+        return declared, True
+    if _PARTIAL.search(header) or (_CHUNKED.search(http_header) and _has_digest(_dechunked(body), declared)):
+        return None, True
+    raise ValueError(f"does not match its digest {declared}")
+
+
+def _has_digest(payload: bytes, digest: str) -> bool:
+    algorithm, value = digest.split(":")
+    return hashlib.new(algorithm, payload, usedforsecurity=False).hexdigest() == value
+
+
+def _dechunked(body: bytes) -> bytes:
+    stream, chunks = io.BytesIO(body), []
+    while (size := _CHUNK_SIZE.match(stream.readline())) and (length := int(size[0], 16)):
+        chunks.append(stream.read(length))
+        stream.readline()
+    return b"".join(chunks)
+
+
+class _Pieces(io.RawIOBase):
+    """Buffers read as one stream, with only the current one in memory."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        self._pieces, self._current = pieces, pa.BufferReader(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not (count := self._current.readinto(target)) and (piece := next(self._pieces, None)) is not None:
+            self._current = pa.BufferReader(piece)
+        return count

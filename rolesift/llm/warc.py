@@ -14,9 +14,11 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesift.llm.frames import hot_groups, join_groups, whole_text
-from rolesift.llm.kernels.warc_files import BLANK_LINE, split_files
+from rolesift.llm.kernels.warc_files import BLANK_LINE, PARTS, split_files
+from rolesift.operators.skew import lookup
 from rolesift.runtime import PARTITIONS_SETTING, checkpoint, scratch_table, task_count
 from rolesift.sources import files
 from rolesift.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
@@ -75,26 +77,18 @@ class Archive:
 
     @classmethod
     def of_files(cls, spark: SparkSession, path: str, folder: str) -> Archive:
-        """Archive every record of the WARC files at ``path``, plain or gzipped. A task holds one file at a time.
+        """Archive every record of the WARC files at ``path``, plain or gzipped.
 
-        Digests are computed from the bytes. A malformed record fails the job, as does a complete one whose
-        declared SHA-256 is wrong.
+        Files named ``*.gz`` are read a record at a time, whatever their size; a task holds any other file whole.
+        A malformed record fails the job, as does a complete one whose declared MD5, SHA-1, SHA-256 or SHA-512 is
+        wrong. A revisit gets the payload that has its declared digest, and none if several different ones have it.
         """
-        found = spark.read.format("binaryFile").load(path).select("path", "content")
-        parts = scratch_table(found.mapInArrow(split_files, "header binary, http_header binary, body binary"))
-        declared = F.regexp_substr(F.lower(header_field("WARC-Payload-Digest")), F.lit("(?<=^sha256:)[0-9a-f]{64}$"))
-        is_revisit = header_field("WARC-Type").eqNullSafe("revisit") & (F.octet_length("body") == 0)
-        is_partial = F.coalesce(header_field("WARC-Truncated"), header_field("WARC-Segment-Number")).isNotNull()
-        parts = parts.withColumns({"declared": declared, "actual": F.sha2("body", 256)})
-        parts = parts.withColumn("holds_payload", ~is_revisit | F.col("declared").isNull())
-        digest = (
-            F.when(~F.col("holds_payload"), F.col("declared"))
-            .when((F.col("declared") != F.col("actual")) & ~is_partial, _damaged("declared"))
-            .otherwise(F.col("actual"))
-        )
-        headers = parts.select("header", "http_header", digest.alias("digest"), "holds_payload")
-        payloads = parts.where("holds_payload").selectExpr("actual AS digest", "body AS payload")
-        return cls(spark, folder)._store(headers, payloads)
+        parts = _file_pieces(spark, path).mapInArrow(split_files, from_arrow_schema(PARTS))
+        parts = scratch_table(parts.withColumn("digest", F.sha2("body", 256)))
+        holders = parts.where("holds_payload")
+        revisits = _with_revisited_digest(parts.where("NOT holds_payload").drop("body", "digest"), holders)
+        headers = holders.drop("body").unionByName(revisits).drop("declared")
+        return cls(spark, folder)._store(headers, holders.selectExpr("digest", "body AS payload"))
 
     def headers(self) -> DataFrame:
         """Each record's ``header`` and ``http_header``, its payload's ``digest``, and whether it ``holds_payload``."""
@@ -148,6 +142,25 @@ class Archive:
         return headers.join(hot, "digest", "left_anti").join(payloads, "digest", "left").unionByName(salted)
 
 
+def _file_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of ``path`` and ``content`` that make up each file, in order and within one task.
+
+    Spark never splits a gzipped file between tasks, so its text reader can unpack one and cut it at blank lines.
+    """
+    packed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz")
+    packed = packed.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)))
+    others = spark.read.format("binaryFile").load(path).where(~F.col("_metadata.file_name").endswith(".gz"))
+    return others.select("path", "content").union(packed)
+
+
+def _with_revisited_digest(revisits: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add the SHA-256 ``digest`` behind each ``declared`` one. Where it is unknown, the declared one stands in."""
+    known = holders.where("declared NOT LIKE 'sha256:%'").groupBy("declared")
+    known = known.agg(F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest"))
+    revisits = lookup(revisits, checkpoint(known), "declared", "header", "left")
+    return revisits.withColumn("digest", F.coalesce("digest", F.regexp_replace("declared", "^sha256:", "")))
+
+
 def _damaged(digest: str) -> Column:
     return F.raise_error(F.concat(F.lit("A payload is missing or does not match its digest "), digest))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import random
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rolesift.llm.kernels.warc_files import DIGEST_BYTES, declared_digest
 from rolesift.llm.warc import Archive, header_field, page_id_of
 from rolesift.runtime import local_table
 from tests.llm.corpora import with_clashing_columns
@@ -37,6 +40,10 @@ def record(kind: str, block: bytes, *fields: str) -> bytes:
     return "\r\n".join(lines).encode("latin-1") + block + b"\r\n\r\n"
 
 
+def digest_field(payload: bytes, algorithm: str = "sha1") -> str:
+    return f"WARC-Payload-Digest: {algorithm}:{base64.b32encode(hashlib.new(algorithm, payload).digest()).decode()}"
+
+
 def summary(archive: Archive) -> list[tuple]:
     ids = [page_id_of(header_field(name)) for name in ("WARC-Record-ID", "WARC-Refers-To")]
     return tuples(archive.records().select(*ids, header_field("WARC-Type"), "payload"))
@@ -94,6 +101,45 @@ def test_foreign_records_are_reconstructed_byte_for_byte(spark, tmp_path):
     assert archive.payloads().count() == 3
 
 
+@pytest.mark.parametrize("algorithm", DIGEST_BYTES)
+def test_a_digest_reads_the_same_in_hex_and_base_32(algorithm):
+    plain, padded = hashlib.new(algorithm, b"text").hexdigest(), digest_field(b"text", algorithm)
+    spellings = [padded, padded.rstrip("=").lower(), f"WARC-Payload-Digest: {algorithm}:{plain}".upper()]
+    assert {declared_digest(field.encode()) for field in spellings} == {f"{algorithm}:{plain}"}
+    assert declared_digest(f"WARC-Payload-Digest: {algorithm}:{plain[1:]}".encode()) is None
+
+
+def test_revisits_find_their_payload_by_whichever_digest_the_crawler_used(spark, tmp_path, no_broadcasts):
+    chunks, http = b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n", "Content-Type: application/http"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
+    payloads = {
+        record("resource", b"page", digest_field(b"page")): b"page",
+        record("revisit", b"", digest_field(b"page", "sha256")): b"page",
+        record("resource", b"lo", digest_field(b"long"), "WARC-Truncated: length"): b"lo",
+        record("revisit", b"", digest_field(b"long")): None,
+        record("response", chunked, http, digest_field(b"abc")): chunks,
+        **{record("revisit", b"", digest_field(b"page"), f"X-Visit: {number}"): b"page" for number in range(200)},
+    }
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, payloads)))
+    archive = Archive.of_files(spark, f"{tmp_path}/a.warc.gz", f"{tmp_path}/archive")
+    assert tuples(archive.records()["record", "payload"]) == sorted(payloads.items(), key=repr)
+
+
+def test_a_gzipped_file_is_never_loaded_whole_and_keeps_every_line_end(spark, tmp_path):
+    dice = random.Random(0)
+    bodies = [b"".join(dice.choices([b"\r\n", b"\r", b"\n", b"\xff"], k=dice.randrange(9000))) for _ in range(300)]
+    records = [record("resource", body, digest_field(body)) for body in bodies]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "by-record.warc.gz").write_bytes(b"".join(gzip.compress(one, 1) for one in records[:150]))
+    (tmp_path / "in" / "at-once.warc.gz").write_bytes(gzip.compress(b"".join(records[150:]), 1))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        archive = Archive.of_files(spark, f"{tmp_path}/in", f"{tmp_path}/archive")
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(row.record for row in archive.records().collect()) == sorted(records)
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
@@ -101,8 +147,9 @@ def test_foreign_records_are_reconstructed_byte_for_byte(spark, tmp_path):
         (record("resource", b"text")[:-6], "truncated"),
         (b"<html>", "malformed"),
         (record("resource", b"text", f"WARC-Payload-Digest: sha256:{'0' * 64}"), "does not match"),
+        (record("resource", b"") + record("resource", b"text", digest_field(b"test")), "Record 2 of .* does not match"),
     ],
-    ids=["truncated", "malformed", "wrong digest"],
+    ids=["truncated", "malformed", "wrong digest", "wrong digest in base 32"],
 )
 def test_broken_files_are_refused(spark, tmp_path, content, complaint):
     (tmp_path / "a.warc").write_bytes(content)
