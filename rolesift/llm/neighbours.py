@@ -9,12 +9,12 @@ not guessed: the index measures it against a brute-force search of all its rows.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.functions.values import constant
@@ -22,9 +22,12 @@ from rolesift.llm.frames import sample_rows
 from rolesift.llm.kernels.batches import column_function, offsets
 from rolesift.llm.kernels.dimension_scan import Lists, Scanner, Vectors, compare_all
 from rolesift.operators.skew import lookup, top_rows
-from rolesift.runtime import checkpoint, scratch_table, task_count
+from rolesift.runtime import checkpoint, local_table, scratch_table, task_count
+from rolesift.sources import files
+from rolesift.sources.tables import current_folder, new_version
 
 FOUND = "query_id bigint, vec_id bigint, score double"
+LISTS = "list int, size bigint, centre array<float>"
 TILE = ["shard", "block"]
 SAMPLE_PER_LIST = 16
 SMALLEST_SHARD = 2048
@@ -77,6 +80,25 @@ class VectorIndex:
         index = cls(rows, lists, sizes, len(sizes), settings)
         return replace(index, probes=index._probes_needed())
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that was last saved at ``path``. It finds just what the saved one found."""
+        folder = current_folder(spark, path)
+        manifest = files.read_json(spark, f"{folder}/index.json")
+        lists = spark.read.parquet(f"{folder}/lists").toArrow().sort_by("list")
+        centres = lists["centre"].combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+        rows, settings = spark.read.parquet(f"{folder}/rows"), IndexSettings(**manifest["settings"])
+        return cls(rows, Lists(centres), lists["size"].to_numpy(), manifest["probes"], settings)
+
+    def save(self, path: str) -> None:
+        """Keep the index beyond this application. It supersedes an earlier one at ``path`` once it is complete."""
+        spark = self.rows.sparkSession
+        lists = list(zip(range(len(self.sizes)), self.sizes.tolist(), self.lists.centres.tolist()))
+        with new_version(spark, path) as folder:
+            self.rows.write.parquet(f"{folder}/rows")
+            local_table(spark, lists, LISTS).write.parquet(f"{folder}/lists")
+            files.write_json(spark, f"{folder}/index.json", {"probes": self.probes, "settings": asdict(self.settings)})
+
     @property
     def dimensions(self) -> int:
         return self.lists.centres.shape[1]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from rolesift.llm import neighbours
 from rolesift.llm.kernels.dimension_scan import Scanner, Vectors
-from rolesift.llm.neighbours import VectorIndex
+from rolesift.llm.neighbours import IndexSettings, VectorIndex
 from rolesift.runtime import local_table
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.plain_versions import cosines, recall
@@ -30,6 +31,17 @@ def test_clustered_vectors_need_few_probes_even_if_a_third_are_copies(spark, mon
     assert index.measure_recall(vectors) >= 0.95
 
 
+@pytest.mark.parametrize("count", [0, 500])
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path, count):
+    vectors = local_table(spark, list(enumerate(np.random.default_rng(2).normal(size=(count, 24)).tolist())), VECTORS)
+    index, queries = VectorIndex.build(vectors, IndexSettings(k=3, seed=7)), vectors.where("vec_id % 10 = 0")
+    index.save(str(tmp_path))
+    loaded = VectorIndex.load(spark, str(tmp_path))
+    found = sorted(loaded.search(queries).collect())
+    assert (loaded.probes, loaded.settings) == (index.probes, index.settings)
+    assert len(found) == count // 10 * 3 and found == sorted(index.search(queries).collect())
+
+
 def test_most_candidates_are_abandoned_early_and_hardly_any_true_neighbour():
     matrix = np.random.default_rng(1).normal(size=(2000, 256))
     matrix[:, 32:] *= 0.1
