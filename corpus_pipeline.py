@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from rolesift.llm import queries
 from rolesift.llm.exact_copies import drop_exact_copies
 from rolesift.llm.mixing import mix, word_count
-from rolesift.runtime import scratch_folder, start_session, write_parquet
+from rolesift.runtime import scratch_folder, start_session
+from rolesift.sources import files
+from rolesift.sources.tables import current_folder, latest_version, new_version, read_table, write_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,18 +59,39 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each result is stored and read again: as ``<output>/<stage>``, or else in the session's shared scratch space.
+    Each result is stored as the Parquet table ``<output>/<stage>`` and read again; by default the output lies in
+    the session's shared scratch space. Calling again after a stop starts with the first stage that is not stored.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    if output:
+        _claim(spark, output, sf_dir)
+    else:
+        output = scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        folder = f"{output}/{name}" if output else scratch_folder(spark, name)
-        docs = write_parquet(stage(spark, docs, sf_dir), folder)
+        table = f"{output}/{name}"
+        if not latest_version(spark, table):
+            write_table(stage(spark, docs, sf_dir), table)
+        docs = read_table(spark, table)
     return docs
 
 
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
+    """Tie an output folder to one run, so that stored stages are never taken for those of other documents."""
+    documents = files.absolute(spark, f"{sf_dir}/documents.parquet")
+    this_run = {
+        "documents": [documents, *files.count_and_size(spark, documents)],
+        "settings": [repr(queries.SIMHASH), repr(queries.RECIPE), queries.TOKENIZER_FILE],
+    }
+    if not latest_version(spark, f"{output}/run"):
+        with new_version(spark, f"{output}/run") as folder:
+            files.write_json(spark, f"{folder}/run.json", this_run)
+    elif files.read_json(spark, current_folder(spark, f"{output}/run") + "/run.json") != this_run:
+        raise ValueError(f"{output} holds a run with other documents or settings; choose a new output folder.")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage; name it again to resume a stopped run")
     options = parser.parse_args()
     run(start_session("corpus pipeline"), options.data, options.output)
