@@ -67,5 +67,27 @@ def test_each_stage_takes_odd_rows_and_extra_columns(spark, folder, name, kept):
         assert result.dtypes == docs.dtypes and tuples(result) == [whole[key] for key in kept]
 
 
+def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing = ("first", keeping("doc_id < 5")), "assert_true(doc_id < 3, 'stopped for the test') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id > 1"))])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, f"{tmp_path}/out").collect()) == [2, 3, 4]
+    assert calls == ["doc_id < 5", failing, "doc_id > 1"]
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, write_folder(tmp_path), f"{tmp_path}/out")
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
