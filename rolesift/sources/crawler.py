@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint
+from rolesift.sources import files
+from rolesift.sources.large_exports import QUOTED_RUNS, placed_lines, records_of_lines
 
 # The export's headers in file order, and the names that they get. The first has no name in the file.
 HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "education", "工作描述": "description"}
 FIELDS = list(HEADERS.values())
 EXPORT_SCHEMA = ", ".join(f"`{header}` string" for header in [*HEADERS, "raw_record"])
 
-CSV_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+# A CSV export up to this size is cut up in one task's memory, which needs no shuffle.
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
+CSV_FIELD = rf"{QUOTED_RUNS}[^,\n]*+"
 CSV_RECORD = f"{CSV_FIELD}(?:,{CSV_FIELD})*+"
 NO_QUOTE = "\ufffe"  # A code point that Unicode reserves as never being a character.
 TSV_OPTIONS = {"sep": "\t", "quote": NO_QUOTE, "escape": NO_QUOTE, "columnNameOfCorruptRecord": "raw_record"}
@@ -28,12 +31,13 @@ def read_records(spark: SparkSession, folder: str, kind: str = "csv") -> DataFra
     """
     if kind not in ("csv", "tsv"):
         raise ValueError(f"Exports are csv or tsv, not {kind!r}.")
-    return _with_status(_csv_records(spark.read, folder) if kind == "csv" else _tsv_records(spark, folder))
+    return _with_status(_csv_records(spark, folder) if kind == "csv" else _tsv_records(spark, folder))
 
 
 def watch_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_records`` as a stream of the CSV exports that are in a folder or arrive there."""
-    return _with_status(_csv_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder))
+    """``read_records`` as a stream of the CSV exports that are in a folder or arrive there. Each is read whole."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_status(_csv_fields(_records_of_files(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))))
 
 
 def accepted(records: DataFrame, *keep: str) -> DataFrame:
@@ -57,16 +61,28 @@ def _with_status(records: DataFrame) -> DataFrame:
     return records.withColumn("status", status)
 
 
-def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Cut each file into records and fields while its quotes are still there. A task holds one file at a time.
+def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut each file into records and fields while its quotes are still there. A large one is shared by many tasks.
 
     Spark's CSV reader knows one kind of line end per file. Where a file mixes LF and CRLF, it leaves no way to
-    tell a quoted CR from half a line end.
+    tell a quoted CR from half a line end. Nor can it split a file with quoted line breaks.
     """
-    exports = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    records = _records_of_files(spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(~is_large))
+    if files.count_and_size(spark, folder)[1] > WHOLE_FILE_BYTES:
+        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+        records = records.union(records_of_lines(lines))
+    return _csv_fields(records)
+
+
+def _records_of_files(exports: DataFrame) -> DataFrame:
+    """Like ``records_of_lines``, from files just read whole."""
     lines = F.array_remove(F.regexp_extract_all(unified_text("value"), F.lit(CSV_RECORD), 0), "")
     source_file = F.col("_metadata.file_name").alias("source_file")
-    records = exports.select(source_file, F.posexplode(lines).alias("place", "line"))
+    return exports.select(source_file, F.posexplode(lines).alias("place", "line")).where("place > 0").drop("place")
+
+
+def _csv_fields(records: DataFrame) -> DataFrame:
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({CSV_FIELD}),"))
 
     def value(place: int) -> Column:
@@ -76,7 +92,7 @@ def _csv_records(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
     raw_record = F.when(F.size("fields") != len(FIELDS), F.col("line")).alias("raw_record")
     values = [value(place).alias(name) for place, name in enumerate(FIELDS)]
-    return records.where("place > 0").withColumn("fields", fields).select(*values, raw_record, "source_file")
+    return records.withColumn("fields", fields).select(*values, raw_record, "source_file")
 
 
 def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +100,7 @@ def _tsv_records(spark: SparkSession, folder: str) -> DataFrame:
 
     A large file is read in several splits. Its header is the line with the lowest ``position``.
     """
-    lines = checkpoint(
-        spark.read.text(folder, pathGlobFilter="*.tsv")
-        .where("value != ''")
-        .selectExpr(
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_name AS source_file",
-            "array(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-        )
-    )
+    lines = checkpoint(placed_lines(spark.read.text(folder, pathGlobFilter="*.tsv").where("value != ''")))
     headers = checkpoint(lines.groupBy("file_path").agg(F.min("position").alias("header")))
     body = lookup(lines, headers, "file_path", "position").where("position != header")
     record = F.from_csv("value", EXPORT_SCHEMA, TSV_OPTIONS).alias("record")

@@ -75,6 +75,25 @@ def test_exports_are_read_and_audited_as_they_were_written(spark, tmp_path, kind
         assert row[3:6] == tuple(outcomes[row.file_id, status] for status in ("malformed", "incomplete", "accepted"))
 
 
+def test_large_exports_are_split_between_tasks_and_give_the_same_records(spark, tmp_path, monkeypatch):
+    chance = random.Random(8)
+    texts = [random_export(chance, "csv", size)[0] for size in [*range(30), 3000]]
+    # Made up for the test: a value of lines that look like records and span several splits, and odd ends of files.
+    texts += ['"la\nbel",a,b,c\n1,a,b,"' + "2,a,b,c\r\n\n" * 3000 + '"\n3,5" disk,b,c\n4,a,b,"c\r\r\n"']
+    texts += [start + "label,a,b,c\r\n" * 20 + "1,a,b,c\r" for start in ("", "\ufeff", "\ufeff\r\n")]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    whole = tuples(crawler.read_records(spark, str(tmp_path)))
+
+    monkeypatch.setattr(crawler, "WHOLE_FILE_BYTES", 200)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        split = tuples(crawler.read_records(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole) > 3400 and split == whole
+
+
 @pytest.mark.parametrize("kind", ["csv", "tsv"])
 def test_a_malformed_record_is_recognised_whichever_columns_are_read(spark, tmp_path, kind):
     text = ",岗位名,经验与学历,工作描述\n1,a,b,c\n2,a,b,c,d\n3,a,b\n,,,\n"
