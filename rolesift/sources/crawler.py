@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rolesift.operators.skew import lookup
 from rolesift.runtime import checkpoint
-from rolesift.sources import files
 from rolesift.sources.large_exports import QUOTED_RUNS, placed_lines, records_of_lines
 
 # The export's headers in file order, and the names that they get. The first has no name in the file.
@@ -69,10 +68,8 @@ def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
     records = _records_of_files(spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(~is_large))
-    if files.count_and_size(spark, folder)[1] > WHOLE_FILE_BYTES:
-        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
-        records = records.union(records_of_lines(lines))
-    return _csv_fields(records)
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+    return _csv_fields(records if lines.isEmpty() else records.union(records_of_lines(lines)))
 
 
 def _records_of_files(exports: DataFrame) -> DataFrame:
