@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from rolesift.operators.postings import class_order
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.skew import lookup
 from rolesift.operators.title_training import encoded_examples, examples_of_title, predict
-from rolesift.runtime import checkpoint, local_table
+from rolesift.runtime import checkpoint, concurrently, local_table
 from rolesift.settings import FEATURED_CLASS, Limits, Training
 from rolesift.sources import files
 from rolesift.sources.inputs import keep_words, read_words
@@ -77,20 +79,23 @@ def train_title(
 
     patterns = count_patterns(examples.where("split_name = 'train'"), ["target"])
     fits = fit_each(patterns, ["target"], 2**limits.keywords, training).where("intercept IS NOT NULL").collect()
-    if fits:
-        _save_fit(spark, {"target": title, "keywords": keywords} | fits[0].asDict(), output, replace)
-        (saved,) = load_bank(spark, f"{output}/model").models
-        coefficients, intercept = saved.coefficients, saved.intercept
-    else:
-        log.warning("No model was saved: there is no frequent title, or its train rows lack a flag.")
-        coefficients, intercept = [], None
-    weights = {"coefficients": constant(coefficients, "double"), "intercept": F.lit(intercept).cast("double")}
-    return Trained.report(predict(examples.withColumns(weights), limits.keywords), "target", output)
 
+    def tested(coefficients: Sequence[float], intercept: float | None) -> Trained:
+        weights = {"coefficients": constant(coefficients, "double"), "intercept": F.lit(intercept).cast("double")}
+        return Trained.report(predict(examples.withColumns(weights), limits.keywords), "target", output)
 
-def _save_fit(spark: SparkSession, fit: dict, output: str, replace: bool) -> None:
-    model = RoleModel(fit["target"], fit["keywords"], fit["coefficients"], fit["intercept"])
+    if not fits:
+        log.warning("No model was saved: there is no frequent title, or its train rows lack a flag.")
+        return tested([], None)
+    fit = {"target": title, "keywords": keywords} | fits[0].asDict()
+    model = RoleModel(title, keywords, fit["coefficients"], fit["intercept"])
     save_bank(spark, Bank([model]), f"{output}/model", replace)
+    (saved,) = load_bank(spark, f"{output}/model").models
+    steps = partial(tested, saved.coefficients, saved.intercept), partial(_report_fit, spark, fit, output)
+    return concurrently(spark, *steps)[0]
+
+
+def _report_fit(spark: SparkSession, fit: dict, output: str) -> None:
     with new_version(spark, f"{output}/report") as folder:
         files.write_json(spark, f"{folder}/report.json", fit)
         write_classifier(local_table(spark, [tuple(fit.values())], CLASSIFIER_SCHEMA), f"{folder}/mllib")
@@ -152,8 +157,11 @@ class _Run(NamedTuple):
         wave = F.pmod(F.xxhash64("target"), self.waves)
         with new_version(spark, f"{output}/examples") as folder:
             files.write_json(spark, f"{folder}/run.json", {"settings": self.settings, "waves": self.waves})
-            self.targets.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/targets")
-            self.examples.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/rows")
+            concurrently(
+                spark,
+                lambda: self.targets.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/targets"),
+                lambda: self.examples.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/rows"),
+            )
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> _Run:

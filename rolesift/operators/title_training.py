@@ -16,6 +16,7 @@ from rolesift.operators.logistic import count_patterns, fit_one
 from rolesift.operators.postings import leading_titles
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.operators.sampling import draw_examples, draw_for_target, example_pool, with_split
+from rolesift.operators.skew import lookup
 from rolesift.operators.tfidf import count_vectors
 from rolesift.runtime import broadcast_if_small, checkpoint
 from rolesift.settings import Limits, Training
@@ -68,10 +69,13 @@ def examples_of_title(
     words: DataFrame, profiles: TitleProfiles, title: str, encoding: str, training: Training = Training()
 ) -> DataFrame:
     """Like ``encoded_examples``, for one target, whose examples are picked and encoded in a single scan."""
-    by = _keyword_owner(encoding)
-    examples = draw_for_target(example_pool(words, profiles.lists), profiles.lists, title, training)
-    lists = profiles.lists.where(F.col("title") == title) if by == "target" else profiles.lists
-    return encode_postings(examples, lists.select("title", "keywords"), profiles.limits.keywords, by).drop("title")
+    if _keyword_owner(encoding) == "target":
+        keywords = constant(profiles.keywords_of(title), "string")
+        pool = example_pool(words, profiles.lists).withColumn("keywords", keywords)
+    else:
+        pool = lookup(words, profiles.lists.where("has_keywords").select("title", "keywords"), "title", "posting_id")
+    examples = draw_for_target(pool, profiles.lists, title, training)
+    return add_features(examples, "words", profiles.limits.keywords).drop("title")
 
 
 def _keyword_owner(encoding: str) -> str:

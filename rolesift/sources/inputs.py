@@ -60,7 +60,8 @@ def read_postings(spark: SparkSession, path: str, format: str = "parquet") -> Da
 
 def read_words(spark: SparkSession, postings: str, lexicon: str, format: str = "parquet") -> DataFrame:
     """The complete postings with their ``words``. Every action on them segments again; see ``keep_words``."""
-    return words_of_postings(read_postings(spark, postings, format), load_segmenter(spark, lexicon))
+    parts = concurrently(spark, lambda: read_postings(spark, postings, format), lambda: load_segmenter(spark, lexicon))
+    return words_of_postings(*parts)
 
 
 def keep_words(words: DataFrame) -> DataFrame:
