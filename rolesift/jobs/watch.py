@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rolesift.settings import Limits
-from rolesift.sources.crawler import watch_records
+from rolesift.sources.crawler import arriving_exports
 from rolesift.sources.data_folder import SCHEMAS
 from rolesift.sources.inputs import load_any_matcher, load_segmenter
 from rolesift.streaming.arrivals import FILES_PER_BATCH, watch_folder
@@ -50,7 +50,7 @@ def watch_exports(
     spark: SparkSession, exports: str, output: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> DataFrame:
     """Load the CSV exports that arrive in the crawler's drop folder, setting bad records aside."""
-    return load_arriving_records(watch_records(spark, exports, files_per_batch), output, every)
+    return load_arriving_records(arriving_exports(spark, exports, files_per_batch), output, every)
 
 
 def watch_postings(

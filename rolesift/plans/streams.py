@@ -59,8 +59,8 @@ def stream_ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame
     data = Context(spark, data_dir)
     drop_folder = data.scratch("exports")
     file_count = restore_deliveries(data.texts("posting_files"), drop_folder, "csv")
-    records = crawler.watch_records(spark, drop_folder, backfill_batch_size(file_count))
-    return postings.load_arriving_records(records, data.scratch("stream")).select(restored_file_id(), *crawler.FIELDS)
+    exports = crawler.arriving_exports(spark, drop_folder, backfill_batch_size(file_count))
+    return postings.load_arriving_records(exports, data.scratch("stream")).select(restored_file_id(), *crawler.FIELDS)
 
 
 def stream_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from rolesift.sources.large_exports import QUOTED_RUNS, placed_lines, records_of
 HEADERS = {"_c0": "row_label", "岗位名": "title", "经验与学历": "education", "工作描述": "description"}
 FIELDS = list(HEADERS.values())
 EXPORT_SCHEMA = ", ".join(f"`{header}` string" for header in [*HEADERS, "raw_record"])
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A CSV export up to this size is cut up in one task's memory, which needs no shuffle.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -30,13 +33,21 @@ def read_records(spark: SparkSession, folder: str, kind: str = "csv") -> DataFra
     """
     if kind not in ("csv", "tsv"):
         raise ValueError(f"Exports are csv or tsv, not {kind!r}.")
-    return _with_status(_csv_records(spark, folder) if kind == "csv" else _tsv_records(spark, folder))
+    return _with_status(_csv_records(spark, folder, folder) if kind == "csv" else _tsv_records(spark, folder))
 
 
-def watch_records(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_records`` as a stream of the CSV exports that are in a folder or arrive there. Each is read whole."""
+def arriving_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` and ``length`` of the CSV exports that are in a folder or arrive there."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_status(_csv_fields(_records_of_files(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))))
+    return reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter="*.csv").select("path", "length")
+
+
+def read_arrived(exports: DataFrame) -> DataFrame:
+    """``read_records`` for one batch of ``arriving_exports``, which names at most ``files_per_batch`` files."""
+    # Spark would take these characters in a file's name for wildcards.
+    sizes = {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path): size for path, size in exports.collect()}
+    large = [path for path, size in sizes.items() if size > WHOLE_FILE_BYTES]
+    return _with_status(_csv_records(exports.sparkSession, list(sizes), large))
 
 
 def accepted(records: DataFrame, *keep: str) -> DataFrame:
@@ -60,15 +71,15 @@ def _with_status(records: DataFrame) -> DataFrame:
     return records.withColumn("status", status)
 
 
-def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
+def _csv_records(spark: SparkSession, small_in: str | list[str], large_in: str | list[str]) -> DataFrame:
     """Cut each file into records and fields while its quotes are still there. A large one is shared by many tasks.
 
     Spark's CSV reader knows one kind of line end per file. Where a file mixes LF and CRLF, it leaves no way to
     tell a quoted CR from half a line end. Nor can it split a file with quoted line breaks.
     """
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    records = _records_of_files(spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(~is_large))
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+    records = _records_of_files(spark.read.text(small_in, wholetext=True, pathGlobFilter="*.csv").where(~is_large))
+    lines = spark.read.text(large_in, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
     return _csv_fields(records if lines.isEmpty() else records.union(records_of_lines(lines)))
 
 

@@ -12,31 +12,33 @@ from rolesift.runtime import scratch_table
 from rolesift.settings import Limits
 from rolesift.sources import crawler
 from rolesift.sources.tables import write_table
-from rolesift.streaming.sinks import RunningTable, append_to, run_stream
+from rolesift.streaming.sinks import GrowingTable, RunningTable
 
 RECORDS = ", ".join(f"{name} string" for name in [*crawler.FIELDS, "raw_record", "source_file", "status"])
 
 
-def load_arriving_records(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Load each record of ``crawler.watch_records`` once, cleaning the descriptions of the accepted ones.
+def load_arriving_records(exports: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Load each file of ``crawler.arriving_exports`` once, cleaning the descriptions of its accepted records.
 
-    Accepted and rejected records are partitions of one table, so a file is parsed once and both halves of
-    it appear together.
+    A batch is read as an ordinary table, so a large file is shared between tasks just as in a batch load. Accepted
+    and rejected records go to one table, so a file is parsed once and both halves of it appear together.
     """
-    description = F.when(F.col("status") == "accepted", strip_list_marks("description")).otherwise(F.col("description"))
-    writer = append_to(records.withColumn("description", description), f"{output}/records").partitionBy("status")
-    run_stream(records.sparkSession, writer, output, every)
-    return read_loaded_postings(records.sparkSession, output)
+
+    def load(batch: DataFrame) -> DataFrame:
+        cleaned = F.when(F.col("status") == "accepted", strip_list_marks("description")).otherwise(F.col("description"))
+        return crawler.read_arrived(batch).withColumn("description", cleaned)
+
+    return crawler.accepted(_records(output).follow(exports, load, output, every), "source_file")
 
 
 def read_loaded_postings(spark: SparkSession, output: str) -> DataFrame:
     """The records that ``load_arriving_records`` has accepted so far, with their ``source_file``."""
-    return crawler.accepted(_records(spark, output), "source_file")
+    return crawler.accepted(_records(output).read(spark), "source_file")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The records that ``load_arriving_records`` has rejected so far, with the ``reason``."""
-    return crawler.rejected(_records(spark, output))
+    return crawler.rejected(_records(output).read(spark))
 
 
 def count_arriving_words(postings: DataFrame, segmenter: Segmenter, output: str, every: str | None = None) -> None:
@@ -54,8 +56,8 @@ def publish_keywords(spark: SparkSession, output: str, limits: Limits = Limits()
     return write_table(keywords.select("title", "term", "tf", "score", "ranking"), f"{output}/keywords")
 
 
-def _records(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(RECORDS).parquet(f"{output}/records")
+def _records(output: str) -> GrowingTable:
+    return GrowingTable(f"{output}/records", RECORDS)
 
 
 def _word_counts(output: str) -> RunningTable:

@@ -51,11 +51,6 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that adds each row to a Parquet folder exactly once."""
-    return rows.writeStream.format("parquet").option("path", folder)
-
-
 @dataclass(frozen=True)
 class GrowingTable:
     """A table to which each batch adds a version under its batch number, so that a replayed one is recognised."""

@@ -126,6 +126,29 @@ def test_exports_are_loaded_once_across_restarts(spark, awkward, tmp_path):
     assert sorted(row.reason for row in read_quarantine(spark, f"{tmp_path}/out").collect()) == sorted(rejected)
 
 
+def test_a_large_export_that_arrives_is_split_between_tasks_whatever_its_name(spark, tmp_path, monkeypatch):
+    counts = {"large [1] 50%.csv": 400, "sm{a,}ll*.csv": 2, "small.csv": 1}
+    (tmp_path / "in").mkdir()
+    for name, count in counts.items():
+        records = "".join(f'{label},a,b,"[two\r\nlines"\n' for label in range(count))
+        (tmp_path / "in" / name).write_bytes(f"label,a,b,c\n{records}".encode())
+    splits, cut_lines = [], crawler.records_of_lines
+
+    def counting_splits(lines):
+        splits.append(lines.select("_metadata.file_block_start").distinct().count())
+        return cut_lines(lines)
+
+    monkeypatch.setattr(crawler, "WHOLE_FILE_BYTES", 200)
+    monkeypatch.setattr(crawler, "records_of_lines", counting_splits)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    try:
+        loaded = watch.watch_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(str(label), "two\nlines") for count in counts.values() for label in range(count)]
+    assert tuples(loaded["row_label", "description"]) == sorted(expected) and splits[0] > 2
+
+
 def add_up(rows):
     return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
