@@ -76,17 +76,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
-    """Tie an output folder to one run, so that stored stages are never taken for those of other documents."""
+    """Tie an output folder to one run, so that stored stages are never taken for those of other inputs."""
     documents = files.absolute(spark, f"{sf_dir}/documents.parquet")
+    checksum = F.sum(F.xxhash64("doc_id", "toxic").cast("decimal(38)")).cast("string")
     this_run = {
         "documents": [documents, *files.count_and_size(spark, documents)],
+        "labels": spark.read.parquet(f"{sf_dir}/labels.parquet").agg(checksum).first()[0],
         "settings": [repr(queries.SIMHASH), repr(queries.RECIPE), queries.TOKENIZER_FILE],
     }
     if not latest_version(spark, f"{output}/run"):
         with new_version(spark, f"{output}/run") as folder:
             files.write_json(spark, f"{folder}/run.json", this_run)
     elif files.read_json(spark, current_folder(spark, f"{output}/run") + "/run.json") != this_run:
-        raise ValueError(f"{output} holds a run with other documents or settings; choose a new output folder.")
+        raise ValueError(f"{output} holds a run with other documents, labels or settings; choose a new output folder.")
 
 
 if __name__ == "__main__":

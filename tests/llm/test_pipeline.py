@@ -89,5 +89,13 @@ def test_a_stopped_run_resumes_with_the_stage_that_failed(spark, folder, tmp_pat
         corpus_pipeline.run(spark, write_folder(tmp_path), f"{tmp_path}/out")
 
 
+def test_a_run_does_not_resume_once_a_label_has_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    for labels in ([(1, 1, 0), (2, 1, 1)], [(2, 1, 1), (1, 1, 0)]):
+        corpus_pipeline.run(spark, write_folder(tmp_path, labels=labels), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="labels"):
+        corpus_pipeline.run(spark, write_folder(tmp_path, labels=[(1, 1, 1), (2, 1, 0)]), f"{tmp_path}/out")
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
