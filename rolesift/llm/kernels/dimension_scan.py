@@ -19,6 +19,8 @@ from rolesift.llm.kernels.batches import offsets, ranges, runs
 TILE_VALUES = 1 << 21
 TILE_ROWS = 512
 KMEANS_STEPS = 10
+# While more than this share of a tile's pairs is left, one matrix product beats fetching them one by one.
+CROWDED_SHARE = 0.1
 # Covers the rounding of single-precision distances, so that a tie is never abandoned.
 ROUNDING_SLACK = 1e-5
 VISITS = pa.list_(pa.struct([("shard", pa.int32()), ("lists", pa.list_(pa.int32()))]))
@@ -73,11 +75,11 @@ class Lists:
     @classmethod
     def fit(cls, units: np.ndarray, count: int) -> Lists:
         """Spherical k-means over a shuffled sample, in which a much-copied vector counts once."""
-        units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])].astype(np.float32)
-        lists = cls(units[:count])
+        units = units[np.sort(np.unique(_row_keys(units), return_index=True)[1])].astype(np.float32)
+        lists, columns = cls(units[:count]), np.ascontiguousarray(units.T)
         for _ in range(KMEANS_STEPS):
-            sums = 1e-3 * lists.centres
-            np.add.at(sums, lists.nearest(units), units)
+            sums, nearest = 1e-3 * lists.centres, lists.nearest(units)
+            sums += np.stack([np.bincount(nearest, column, len(sums)) for column in columns], axis=1)
             lists = cls(sums / np.linalg.norm(sums, axis=1, keepdims=True))
         return lists
 
@@ -148,22 +150,27 @@ class Scanner:
         for number, rows in self._turns(visitors["lists"].combine_chunks()):
             first, stop = np.searchsorted(member_lists, [number, number + 1])
             for start in range(first, stop, TILE_ROWS):
-                left, right = self.survivors(
-                    [block[rows] for block in query_blocks],
-                    [block[start : min(start + TILE_ROWS, stop)] for block in candidate_blocks],
-                    2 - 2 * best.scores[rows, -1],
-                )
+                tile, allowed = slice(start, min(start + TILE_ROWS, stop)), 2 - 2 * best.scores[rows, -1]
+                near, far = [block[rows] for block in query_blocks], [block[tile] for block in candidate_blocks]
+                if np.isfinite(allowed).all():
+                    left, right = self.survivors(near, far, allowed)
+                else:
+                    left, right = _openers(near, far, best.query_ids[rows, None] == ids[tile], k)
                 best.offer(rows[left], ids[start + right], queries.cosines(rows[left], candidates, start + right))
         return best.table()
 
     def survivors(self, queries: list, candidates: list, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that no test shows to be beyond their query's ``allowed`` squared distance."""
         limits = (np.outer(self.limits, allowed) + ROUNDING_SLACK).astype(np.float32)
-        near, far = queries[0], candidates[0]
-        distances = (near**2).sum(axis=1)[:, None] + (far**2).sum(axis=1) - 2 * near @ far.T
-        left, right = np.nonzero(distances <= limits[0][:, None])
-        distances = distances[left, right]
-        for near, far, limit in zip(queries[1:], candidates[1:], limits[1:]):
+        tests, distances, passed = zip(queries, candidates, limits), 0, True
+        for near, far, limit in tests:
+            distances += _squared_distances(near, far)
+            passed &= distances <= limit[:, None]
+            if np.count_nonzero(passed) <= CROWDED_SHARE * passed.size:
+                break
+        pairs = np.flatnonzero(passed)
+        (left, right), distances = np.divmod(pairs, passed.shape[1]), distances.take(pairs)
+        for near, far, limit in tests:
             gaps = near.take(left, axis=0) - far.take(right, axis=0)
             distances += np.einsum("ij,ij->i", gaps, gaps)
             alive = np.flatnonzero(distances <= limit[left])
@@ -173,7 +180,7 @@ class Scanner:
     def _first_copies(self, members: pa.Table, count: int) -> pa.Table:
         """Of equal vectors, the rows with the ``count`` lowest ids. The others lose every tie, so none can be found."""
         values = Vectors(members["embedding"], self.dimensions).values
-        _, vectors = np.unique(values.view(f"V{values[0].nbytes}").ravel(), return_inverse=True)
+        _, vectors = np.unique(_row_keys(values), return_inverse=True)
         order = np.argsort(vectors, kind="stable")
         vectors, ids = vectors[order], members["vec_id"].to_numpy()[order]
         earlier_ids = np.cumsum(np.append(False, ids[1:] != ids[:-1]))
@@ -201,3 +208,22 @@ def compare_all(batches: Iterator[pa.RecordBatch], probes: pa.Table, dimensions:
             left = np.full(len(right), row)
             best.offer(left, batch["vec_id"].to_numpy()[right], queries.cosines(left, candidates, right))
     yield from best.table().to_batches()
+
+
+def _openers(queries: list, candidates: list, is_own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` nearest candidates of a tile, with ties. It takes that many to have a bound to test by."""
+    distances = np.where(is_own, np.inf, _squared_distances(np.hstack(queries), np.hstack(candidates)))
+    last = min(k, distances.shape[1]) - 1
+    return np.nonzero(distances <= np.partition(distances, last, axis=1)[:, last, None] + ROUNDING_SLACK)
+
+
+def _squared_distances(near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    distances = -2 * near @ far.T
+    distances += np.einsum("ij,ij->i", near, near)[:, None]
+    distances += np.einsum("ij,ij->i", far, far)
+    return distances
+
+
+def _row_keys(values: np.ndarray) -> np.ndarray:
+    """The bytes of each row as one value, which sorts much faster than its numbers."""
+    return values.view(f"V{values[0].nbytes}").ravel()

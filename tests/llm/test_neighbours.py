@@ -54,6 +54,15 @@ def test_most_candidates_are_abandoned_early_and_hardly_any_true_neighbour():
     assert np.count_nonzero(exact[left, right] >= fifth[left]) >= 495
 
 
+def test_a_query_gets_its_neighbours_although_its_own_id_fills_the_nearest_places():
+    matrix = np.random.default_rng(3).normal(size=(300, 48))
+    matrix[:20] = matrix[0] + 0.01 * matrix[:20]
+    members = pa.table({"vec_id": [0] * 20 + list(range(20, 300)), "list": [0] * 300, "embedding": matrix.tolist()})
+    visitors = pa.table({"query_id": [0], "lists": [[0]], "embedding": matrix[:1].tolist()})
+    found = Scanner(48, 16, caution=2.1, seed=0).scan(members, visitors, 5)
+    assert found["vec_id"].to_pylist() == (20 + np.argsort(-cosines(matrix)[0, 20:])[:5]).tolist()
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0], [1.0, 2.0, 3.0]]
