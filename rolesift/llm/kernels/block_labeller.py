@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -10,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 
 from rolesift.llm.kernels.batches import as_strings, offsets
-from rolesift.llm.kernels.html_leaves import Page
+from rolesift.llm.kernels.html_leaves import HEADINGS, Page
 from rolesift.llm.kernels.lstm import WORD_BITS, Network, Sequences
 from rolesift.llm.kernels.passages import STOPS, passages, slots
 
 PATH_NAMES = 256
-SHAPE_COUNT = 12
+SHAPE_COUNT = 14
+# A headline's story is the smallest element that holds it, this many characters after it, and any article around it.
+OPENING_CHARACTERS = 80
 BATCH_PAGES = 32
 UNLABELLED = -1
 
@@ -106,14 +109,31 @@ def _totals(page: Page, amounts: list[float]) -> list[float]:
 
 
 def _shapes(page: Page) -> list[tuple[float, ...]]:
-    """For each leaf its size and links, its steps through the tree to its neighbours, and the text around it."""
+    """For each leaf its size and links, its steps to its neighbours, the text around it, and its place in the story."""
     elements, mass = page.elements, _masses(page)
     shapes = []
-    for leaf, next_fork in zip(page.leaves, [leaf.fork for leaf in page.leaves[1:]] + [0]):
+    for leaf, next_fork, story in zip(page.leaves, [leaf.fork for leaf in page.leaves[1:]] + [0], _story_places(page)):
         element = elements[leaf.element]
         down, up = element.depth - leaf.fork, element.depth - next_fork
         looks = (min(len(leaf.text), 1000) ** 0.25 / 3, leaf.linked, leaf.text[-1] in STOPS, leaf.text == page.title)
         steps = (down > 1, min(down, 5) / 4, up > 1, min(up, 5) / 4)
         around = [mass[number] / mass[0] for number in (leaf.element, element.parent, elements[element.parent].parent)]
-        shapes.append((1, *looks, *steps, *around))
+        shapes.append((1, *looks, *steps, *around, *story))
     return shapes
+
+
+def _story_places(page: Page) -> Iterator[tuple[bool, bool]]:
+    """Whether each leaf lies within the story of the last headline, and whether it lies beyond that story's end."""
+    article_depths = [0]
+    for element in page.elements[1:]:
+        article_depths.append(element.depth if element.tag == "article" else article_depths[element.parent])
+    within, beyond, depth, characters = False, False, 0, 0
+    for leaf in page.leaves:
+        element = page.elements[leaf.element]
+        if element.tag == "h1" or (element.tag in HEADINGS and leaf.text == page.title):
+            within, beyond, depth, characters = True, False, article_depths[leaf.element] or element.depth, 0
+        elif characters < OPENING_CHARACTERS:
+            depth, characters = min(depth, leaf.fork), characters + len(leaf.text)
+        elif leaf.fork < depth:
+            within, beyond = False, True
+        yield within, beyond

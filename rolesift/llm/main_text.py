@@ -18,6 +18,9 @@ from rolesift.llm.kernels.block_labeller import BlockLabeller
 from rolesift.llm.kernels.html_leaves import Page
 from rolesift.llm.page_labels import filler_words, labels_from_markup, typeset
 
+# In training, a page of the corpus counts as much as this many typeset ones.
+OWN_PAGE_WEIGHT = 3
+
 
 @dataclass(frozen=True)
 class MainTextModel:
@@ -52,8 +55,8 @@ class MainTextModel:
             marked = [int(leaf.text in lines) for leaf in page.leaves]
             examples.append((page, labels_from_markup(page) if text is None else marked))
         words = filler_words([page for page, _ in examples])
-        examples += [typeset(words, f"{seed}:{number}") for number in range(layouts)]
-        return cls(BlockLabeller.fit(examples, steps, seed))
+        imagined = [typeset(words, f"{seed}:{number}") for number in range(layouts)]
+        return cls(BlockLabeller.fit(examples * OWN_PAGE_WEIGHT + imagined, steps, seed))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add, or replace, ``text``: the article in each whole ``html``, a block per line in page order.

@@ -100,6 +100,9 @@ class _Layout:
         bottom = [self.parts(0.15, "advert", "form"), self.parts(0.8, "footer"), self.parts(0.15, "notice")]
         if self.chance(0.06):
             body = article
+        elif article and self.chance(0.04):
+            after = self.dice.sample(["comments", "comments", "sidebar", "advert", "footer"], self.amount(1, 3))
+            body = self.table([self.filling("menu"), self.article(title, 1), *map(self.filling, after)], "<tr><td>")
         elif self.chance(0.06):
             body = self.table([*top, left, *column, right, *bottom], "<tr><td>")
         else:
@@ -114,23 +117,27 @@ class _Layout:
         """Parts of a page laid out as the rows or the columns of a table."""
         return "<table><tr>" + "".join(f"{opening}{cell}</td>" for cell in cells) + "</table>"
 
-    def article(self, title: str) -> str:
+    def article(self, title: str, unboxed: float = 0.08) -> str:
         heading = self.dice.choice(["h1"] * 6 + ["h2"])
         head = f"<{heading}>{_MAIN_MARK}{title}</{heading}>" if self.chance(0.85) else ""
         head += self.parts(0.12, "byline", named=True)
         if self.chance(0.2):
             head = self.box("header" if self.chance(self.tag_use) else "div", head, ["header", "title"], self.name_use)
         blocks = [self.article_block() for _ in range(self.amount(1, 30))]
+        if self.chance(0.04):
+            blocks.insert(0, self.paragraph.format(_MAIN_MARK + title))
         for _ in range(self.dice.choice([0, 0, 0, 1, 2])):
             inset = self.part(self.dice.choice(["advert", "advert", "sidebar", "notice", "form", "menu"]), named=True)
             blocks.insert(self.dice.randint(0, len(blocks)), inset)
         if self.chance(0.15):
             size, tag = self.amount(1, 5), self.dice.choice(["section", "div"])
             groups = ["".join(blocks[start : start + size]) for start in range(0, len(blocks), size)]
+            if self.chance(0.3):
+                head, groups[0] = "", head + groups[0]
             blocks = [self.box(tag, group, ARTICLE_WORDS, self.name_use / 2) for group in groups]
         body = self.box("div", "".join(blocks), ARTICLE_WORDS, self.name_use) if self.chance(0.3) else "".join(blocks)
         whole = head + body + self.parts(0.1, "menu", "footer", "comments", named=True)
-        if self.chance(0.08):
+        if self.chance(unboxed):
             return whole
         tag = "article" if self.chance(self.tag_use) else self.dice.choice(["div"] * 4 + ["section"])
         return self.box(tag, whole, ARTICLE_WORDS, self.name_use / (2 if tag == "article" else 1))

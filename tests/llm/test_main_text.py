@@ -95,6 +95,21 @@ def test_the_article_is_found_in_unseen_layouts(spark, model):
     assert dict(zip(LAYOUTS, extracted(spark, model, list(LAYOUTS.values())))) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<table><tr><td><a>Home</a> | <a>News</a><tr><td>{}<tr><td>{}<tr><td>&copy; The Gazette</table>",
+        "<div><a>Home</a> | <a>News</a></div><div><div>{}</div><div><div>{}</div></div></div><div>&copy; Gazette</div>",
+    ],
+    ids=["rows", "divisions"],
+)
+def test_comments_are_mostly_left_out_even_where_no_tag_or_name_gives_them_away(spark, model, frame):
+    dice = random.Random(3)
+    articles = [[prose(dice, 5), *(prose(dice, dice.randint(15, 80)) + "." for _ in range(5))] for _ in range(50)]
+    htmls = [frame.format("<h1>" + "<p>".join(blocks), f"<p>{prose(dice, 25)}.") for blocks in articles]
+    assert sum(text.split("\n") == blocks for text, blocks in zip(extracted(spark, model, htmls), articles)) >= 40
+
+
 def test_odd_pages_get_a_text_and_long_ones_are_read_to_the_end(spark, model):
     dice, frame = random.Random(1), "<nav><a>Home</a></nav><article><h1>Title</h1>{}</article><footer>End</footer>"
     many, long = [prose(dice, 12) for _ in range(10_000)], prose(dice, 200_000)
