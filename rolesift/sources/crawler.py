@@ -33,7 +33,7 @@ def read_records(spark: SparkSession, folder: str, kind: str = "csv") -> DataFra
     """
     if kind not in ("csv", "tsv"):
         raise ValueError(f"Exports are csv or tsv, not {kind!r}.")
-    return _with_status(_csv_records(spark, folder, folder) if kind == "csv" else _tsv_records(spark, folder))
+    return _with_status(_csv_records(spark, folder) if kind == "csv" else _tsv_records(spark, folder))
 
 
 def arriving_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -46,8 +46,8 @@ def read_arrived(exports: DataFrame) -> DataFrame:
     """``read_records`` for one batch of ``arriving_exports``, which names at most ``files_per_batch`` files."""
     # Spark would take these characters in a file's name for wildcards.
     sizes = {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path): size for path, size in exports.collect()}
-    large = [path for path, size in sizes.items() if size > WHOLE_FILE_BYTES]
-    return _with_status(_csv_records(exports.sparkSession, list(sizes), large))
+    all_small = all(size <= WHOLE_FILE_BYTES for size in sizes.values())
+    return _with_status(_csv_records(exports.sparkSession, list(sizes), all_small))
 
 
 def accepted(records: DataFrame, *keep: str) -> DataFrame:
@@ -71,15 +71,17 @@ def _with_status(records: DataFrame) -> DataFrame:
     return records.withColumn("status", status)
 
 
-def _csv_records(spark: SparkSession, small_in: str | list[str], large_in: str | list[str]) -> DataFrame:
+def _csv_records(spark: SparkSession, paths: str | list[str], all_small: bool = False) -> DataFrame:
     """Cut each file into records and fields while its quotes are still there. A large one is shared by many tasks.
 
     Spark's CSV reader knows one kind of line end per file. Where a file mixes LF and CRLF, it leaves no way to
     tell a quoted CR from half a line end. Nor can it split a file with quoted line breaks.
     """
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    records = _records_of_files(spark.read.text(small_in, wholetext=True, pathGlobFilter="*.csv").where(~is_large))
-    lines = spark.read.text(large_in, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+    records = _records_of_files(spark.read.text(paths, wholetext=True, pathGlobFilter="*.csv").where(~is_large))
+    if all_small:
+        return _csv_fields(records)
+    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
     return _csv_fields(records if lines.isEmpty() else records.union(records_of_lines(lines)))
 
 
