@@ -3,6 +3,9 @@
 A random share of the items are leaders, and every item joins the cell of its closest one. Leaders form a
 tree. A probe follows its few best branches down and meets only the items of those cells, so its work
 grows with the logarithm of the number of items.
+
+The levels whose leaders fit the broadcast limit are descended where the vectors lie. Only a level beyond it
+shuffles them.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ from pyspark.sql import functions as F
 
 from rolesift.functions.values import constant, draw
 from rolesift.functions.vectors import unit_length
+from rolesift.kernels.descent import Level, descend
 from rolesift.operators.skew import top_rows
 from rolesift.operators.tiles import VECTOR, Closest
-from rolesift.runtime import checkpoint
+from rolesift.runtime import checkpoint, collect_if_small, scratch_table
 
 # A further level shuffles both sides again, so cells may first grow to this many times their intended size.
 CELL_GROWTH = 16
 # Leaders are all unlike each other and the items of a cell all alike, so small branches would rule out nothing.
 LEAF_ITEMS = 1024
+LEADER_ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,8 @@ def approximate_matches(
     Returns:
         The probe's ``id``, the item's id as ``match_id``, their exact TF-IDF cosine as ``product``, and ``ranking``.
     """
+    narrow_ids = {"term_ids": F.col("term_ids").cast("array<smallint>" if len(idf) <= 1 << 15 else "array<int>")}
+    probes, items = probes.withColumns(narrow_ids), items.withColumns(narrow_ids)
     probes, items = checkpoint(probes), _returnable_items(items, k, tree.seed)
     found = checkpoint(_search_tree(probes, items, k, idf, tree))
     # A probe whose few terms no leader has finds nothing. It meets the strongest items of every term instead.
@@ -82,20 +89,47 @@ def _strongest_items(items: DataFrame, probes: DataFrame, k: int, idf: Sequence[
 def _search_tree(probes: DataFrame, items: DataFrame, k: int, idf: Sequence[float], tree: LeaderTree) -> DataFrame:
     size, distinct = items.agg(F.count("*"), F.count("lot")).first()
 
+    last_lots = [leader_count / distinct for leader_count in tree.level_sizes(size)]
+    root = F.lit(0).cast(items.schema["id"].dataType)
+
+    shared = []
+    while last_lots:
+        leaders = _descend(items.where(F.col("lot") < last_lots[0]).withColumn("cell", root), shared, 1, idf)
+        if (collected := collect_if_small(_as_matches(leaders), LEADER_ROW_BYTES)) is None:
+            break
+        last_lot = last_lots.pop(0)
+        if len(collected):
+            shared.append((collected, last_lot))
+
     search, closest = Closest.of_few, partial(Closest, leaf_items=LEAF_ITEMS)
-    for leader_count in tree.level_sizes(size):
-        leads = F.col("lot") < leader_count / distinct
+    visits = probes
+    if shared:
+        visits = checkpoint(_descend(probes.withColumn("cell", root), shared, tree.beam, idf))
+        items = scratch_table(_descend(items.withColumn("cell", root), shared, 1, idf))
+        search = Closest.in_cells
+    for last_lot in last_lots:
+        leads = F.col("lot") < last_lot
         leaders = checkpoint(_as_matches(items.where(leads)))
         if leaders.isEmpty():
             continue
-        probes = search(closest(tree.beam, idf, VECTOR), probes, leaders)
-        probes = checkpoint(probes.select(*VECTOR, F.col("match_id").alias("cell")))
+        # Every visit proposes a whole beam of cells, so the vector is joined only to those that are chosen.
+        chosen = search(closest(tree.beam, idf), visits, leaders).select("id", F.col("match_id").alias("cell"))
+        visits = checkpoint(probes.join(chosen, "id"))
         # A leader stays in its own cell, so that no cell lacks a leader on the next level.
         own_cell = F.when(leads, F.col("id")).otherwise(F.col("match_id"))
         items = search(closest(1, idf, [*VECTOR, "lot"]), items, leaders)
-        items = checkpoint(items.select(*VECTOR, "lot", own_cell.alias("cell")))
+        items = scratch_table(items.select(*VECTOR, "lot", own_cell.alias("cell")))
         search = Closest.in_cells
-    return search(closest(k, idf), probes, _as_matches(items))
+    return search(closest(k, idf), visits, _as_matches(items))
+
+
+def _descend(vectors: DataFrame, levels: list[Level], beam: int, idf: Sequence[float]) -> DataFrame:
+    """Move vectors from the root ``cell`` to their ``beam`` best cells below ``levels``, without a shuffle."""
+    if not levels:
+        return vectors
+    shared = vectors.sparkSession.sparkContext.broadcast(levels)
+    follow = partial(descend, beam=beam, idf=idf, leaf_items=LEAF_ITEMS)
+    return vectors.mapInArrow(lambda batches: follow(batches, shared.value), vectors.schema.toNullable())
 
 
 def _returnable_items(items: DataFrame, k: int, seed: int) -> DataFrame:
@@ -108,7 +142,7 @@ def _returnable_items(items: DataFrame, k: int, seed: int) -> DataFrame:
     fingerprinted = items.select(*VECTOR, F.xxhash64("term_ids", "values").alias("fingerprint"))
     first_copies = top_rows(fingerprinted, ["fingerprint", "term_ids", "values"], ["id"], k)
     lot = F.when(F.col("ranking") == 1, draw(seed, "leader", "id"))
-    return checkpoint(first_copies.select(*VECTOR, lot.alias("lot"))).where(F.size("term_ids") > 0)
+    return scratch_table(first_copies.select(*VECTOR, lot.alias("lot"))).where(F.size("term_ids") > 0)
 
 
 def _as_matches(items: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def similar_postings(
 ) -> DataFrame:
     """Nearly the ``k`` closest postings for each request, with their exact cosine as ``similarity``."""
     probes = _request_counts(resumes, segmenter, vocabulary.terms).toDF(*VECTOR)
-    items = count_vectors(words, "words", vocabulary.terms).select("posting_id", "term_ids", "tfs").toDF(*VECTOR)
+    items = vocabulary.count_words(words.select("posting_id", "words")).toDF(*VECTOR)
     matches = approximate_matches(probes, items, k, vocabulary.idf)
     return matches.selectExpr("id AS request_id", "match_id AS posting_id", "product AS similarity", "ranking")
 

@@ -25,7 +25,7 @@ def approx_postings_for_resumes(spark: SparkSession, data_dir: str) -> DataFrame
     """
     data = Context(spark, data_dir)
     words = data.kept_words()
-    vocabulary = TitleProfiles.from_words(words).vocabulary
+    vocabulary = TitleProfiles.from_words(words, stored=True).vocabulary
     return similarity.similar_postings(data.texts("resumes"), data.segmenter, words, vocabulary)
 
 

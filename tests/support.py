@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rolesift.plans import sql
 from rolesift.sources.data_folder import SCHEMAS
@@ -70,6 +73,32 @@ def final_plan(rows: DataFrame) -> str:
     return planned(rows).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """An object that afterwards holds the block's ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled``."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = [engine.statusStore().lastStageAttempt(stage) for stage in {own for job in jobs for own in job.stageIds}]
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def random_words(spark: SparkSession, postings: int, titles: int, length: int, kinds: int) -> DataFrame:
+    """Made-up postings of ``length`` words each, drawn evenly from so many ``kinds``."""
+    word = f"translate(md5(string(pmod(xxhash64(id, place), {kinds}))), '0123456789', 'ghijklmnop')"
+    words = f"transform(sequence(1, {length}), place -> {word}) AS words"
+    ids = spark.range(0, postings, 1, 2)
+    return ids.selectExpr("id AS posting_id", f"concat('job', id % {titles}) AS title", words)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def name(kind: pa.DataType) -> str:
         if pa.types.is_map(kind):

@@ -16,6 +16,7 @@ from rolesift.operators.approximate_search import LeaderTree, approximate_matche
 from rolesift.operators.components import connected_components
 from rolesift.operators.vector_search import best_matches, spanning_links
 from tests import brute_force
+from tests.support import assert_same, measured
 
 
 def vectors(spark, matrix: np.ndarray):
@@ -170,3 +171,15 @@ def test_cluster_pruning_is_nearly_exact_when_a_third_of_the_items_are_copies(sp
     assert list(found.match_id[found.id == 0]) == list(range(0, 30, 3))
     assert 1 not in set(found.id) and not found.duplicated(["id", "match_id"]).any()
     assert found["product"].sum() >= 0.97 * np.sort(cosines)[:, -10:].sum()
+
+
+def test_a_deep_tree_is_descended_without_shuffles_and_finds_the_same(spark, request):
+    probes, items = vectors(spark, topical(2, 50)), vectors(spark, topical(1, 3000))
+    idf, tree = list(np.linspace(0, 2, 60)), LeaderTree(20, 6)
+    assert len(tree.level_sizes(3000)) == 2
+    with measured(spark) as work:
+        found = approximate_matches(probes, items, 3, idf, tree).toArrow()
+    # The items are shuffled once to find their copies, and once to meet the probes.
+    assert 2 * 3000 <= work.rows_shuffled < 4 * 3000
+    request.getfixturevalue("no_broadcasts")
+    assert_same(approximate_matches(probes, items, 3, idf, tree), found)
