@@ -91,7 +91,10 @@ class Tile:
             return (bounds > 0) & ((reach > floor) | (reach == floor) & (branch.members[0] < found[rows, -1]))
 
         def visit(rows: np.ndarray, leaf: Tree) -> None:
-            columns, highest = _highest(self.leaf_products(probes, rows, leaf), k)
+            block = self.leaf_products(probes, rows, leaf)
+            # Ranking costs far more than multiplying, and most visits find nothing that could enter the best.
+            gains = is_open(rows, leaf, block.max(axis=1))
+            rows, (columns, highest) = rows[gains], _highest(block[gains], k)
             rivals, values = np.hstack([found[rows], leaf.members[columns]]), np.hstack([products[rows], highest])
             picked = np.lexsort((rivals, -_merit(values)))[:, :k]
             found[rows], products[rows] = (np.take_along_axis(side, picked, axis=1) for side in (rivals, values))

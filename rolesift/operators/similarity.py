@@ -19,6 +19,9 @@ from rolesift.operators.vector_search import best_matches
 from rolesift.runtime import checkpoint
 from rolesift.settings import MAX_VOCABULARY_SIZE
 
+# Among few classifiers a bound rules out too little to pay for itself.
+CLASSIFIERS_PER_LEAF = 256
+
 
 def suggest_titles(resumes: DataFrame, segmenter: Segmenter, profiles: TitleProfiles, k: int = 5) -> DataFrame:
     """The ``k`` frequent titles with the highest positive cosine for each request; larger titles win ties."""
@@ -72,7 +75,7 @@ def best_classifiers(resumes: DataFrame, segmenter: Segmenter, models: DataFrame
 
     bits = _request_counts(resumes, segmenter, terms, binary=True).where(F.size("term_ids") > 0)
     probes = bits.select("request_id", with_intercept, F.array_append("tfs", 1)).toDF(*VECTOR)
-    return best_matches(probes, items, k).select(
+    return best_matches(probes, items, k, CLASSIFIERS_PER_LEAF).select(
         F.col("id").alias("request_id"), "ranking", "target", probability(F.col("product")).alias("probability")
     )
 

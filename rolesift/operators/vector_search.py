@@ -28,13 +28,15 @@ SAMPLE_PER_CELL = 64
 LARGEST_SAMPLE = 100_000
 
 
-def best_matches(probes: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def best_matches(probes: DataFrame, items: DataFrame, k: int, leaf_items: int | None = None) -> DataFrame:
     """The ``k`` items with the highest positive dot product for each probe; ties go to the lower item id.
 
+    ``leaf_items`` is how many items are multiplied in one go, without a further bound. It changes only the speed.
+
     Returns:
         The probe's ``id``, the item's id as ``match_id``, any further item columns, ``product`` and ``ranking``.
     """
-    items, closest = items.withColumnRenamed("id", "match_id"), Closest(k)
+    items, closest = items.withColumnRenamed("id", "match_id"), Closest(k, leaf_items=leaf_items)
     if fits_broadcast(items):
         return closest.of_shared(probes, items)
 

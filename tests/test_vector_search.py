@@ -183,3 +183,13 @@ def test_a_deep_tree_is_descended_without_shuffles_and_finds_the_same(spark, req
     assert 2 * 3000 <= work.rows_shuffled < 4 * 3000
     request.getfixturevalue("no_broadcasts")
     assert_same(approximate_matches(probes, items, 3, idf, tree), found)
+
+
+def test_only_the_visits_that_can_improve_a_result_are_ranked(monkeypatch, products):
+    ranked, highest = [], vector_blocks._highest
+    monkeypatch.setattr(vector_blocks, "_highest", lambda block, k: ranked.append(block.size) or highest(block, k))
+    chance = np.random.default_rng(5)
+    probes, items = chance.integers(0, 2, (200, 60)), chance.random((4000, 60)) * (chance.random((4000, 60)) < 0.3)
+    found = Tile(tile(items, "match_id")).best_matches(tile(probes, "id"), 5, ["id"], ["match_id"])
+    assert found["match_id"].to_pylist() == list(np.argsort(-(probes @ items.T).round(9), kind="stable")[:, :5].flat)
+    assert sum(ranked) < sum(products) / 4
