@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesift.functions.text import format_keyword_list
-from rolesift.operators.encoding import encode_postings
+from rolesift.operators.encoding import encode_by_own_title
 from rolesift.operators.postings import clean, count_titles, leading_titles
 from rolesift.operators.profiles import TitleProfiles
 from rolesift.settings import FEATURED_CLASS, Limits
@@ -48,7 +48,7 @@ def export_examples(
 ) -> DataFrame:
     """Write one line of numbers per posting: id, class, a flag for ``class_id``, and its own keyword bits."""
     words = keep_words(read_words(spark, postings, lexicon))
-    examples = encode_postings(words, TitleProfiles.from_words(words, limits).numbered_lists(), limits.keywords)
+    examples = encode_by_own_title(words, TitleProfiles.from_words(words, limits, stored=True), numbered=True)
     flag = (F.col("class_id") == class_id).cast("int")
     line = F.concat_ws(",", "posting_id", "class_id", flag, F.col("features").cast("array<string>"))
     return write_lines(examples.select(line), output)
