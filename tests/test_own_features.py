@@ -9,7 +9,7 @@ from rolesift.plans.catalog import QUERIES
 from tests.support import assert_same
 
 
-@pytest.mark.parametrize("name", ["export_training_lines"])
+@pytest.mark.parametrize("name", ["export_training_lines", "own_keyword_features"])
 def test_words_and_keywords_meet_as_numbers(spark, awkward, monkeypatch, name):
     joined, lookup = [], encoding.lookup
 
