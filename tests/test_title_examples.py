@@ -31,3 +31,11 @@ def test_positives_and_negatives_are_encoded_in_one_scan_of_the_words(words):
         posting = postings[row.posting_id]
         assert row.flag == (posting.title == row.target)
         assert row.features == [int(keyword in posting.words) for keyword in keywords[row.target]]
+
+
+def test_the_words_of_rare_titles_are_not_ranked_for_training(words, monkeypatch):
+    expected = tuples(TitleProfiles.from_words(words, LIMITS).lists.where("is_frequent"))
+    monkeypatch.setattr(TitleProfiles, "lists", property(lambda _: pytest.fail("All titles were ranked.")))
+    profiles = TitleProfiles.from_words(words, LIMITS)
+    assert encoded_examples(words, profiles, "target").select("target").distinct().count() == 5
+    assert tuples(profiles.frequent_lists) == expected
