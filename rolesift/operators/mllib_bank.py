@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, SQLTransformer
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, IDFModel, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from rolesift.settings import Limits, Training
 TOKEN_COLUMN = "token"  # The input column of saved role models, unless their supplier names another.
 # At 0 all samples would weigh the same, and at 1 both flags.
 EMPHASIS = 0.75
+# Every running fit caches its own copy of the samples. Together they are kept to this many per core.
+CACHED_SAMPLES_PER_CORE = 500_000
 OUTCOME = "struct<role_name: string, probability: double, prediction: int>"
 
 
@@ -49,6 +51,7 @@ def fit_mllib_bank(
     weigher = IDF(inputCol="counts", outputCol="weights").fit(counts)
     scaler = Normalizer(inputCol="weights", outputCol="features")
     sizes = dict(counts.groupBy(F.when(F.col("label").isin(list(roles)), F.col("label"))).count().collect())
+    features = checkpoint(scaler.transform(weigher.transform(counts)).select("label", "features"))
 
     def fit(role: str) -> PipelineModel:
         estimator = LogisticRegression(
@@ -60,26 +63,31 @@ def fit_mllib_bank(
         )
         is_own, ratio = F.col("label") == role, sum(sizes.values()) / sizes[role] - 1
         marks = {"flag": is_own.cast("int"), "emphasis": F.when(is_own, ratio**EMPHASIS).otherwise(1.0)}
-        examples = scaler.transform(weigher.transform(counts)).withColumns(marks)
-        return PipelineModel([counter, weigher, scaler, estimator.fit(examples)])
+        return PipelineModel([counter, weigher, scaler, estimator.fit(features.withColumns(marks))])
 
-    trainable = [role for role in roles if role in sizes and len(sizes) > 1]
-    return dict(zip(trainable, concurrently(samples.sparkSession, *(partial(fit, role) for role in trainable))))
+    trainable, spark = [role for role in roles if role in sizes and len(sizes) > 1], samples.sparkSession
+    room = CACHED_SAMPLES_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once, models = max(room // sum(sizes.values()), 1), []
+    for first in range(0, len(trainable), at_once):
+        models += concurrently(spark, *(partial(fit, role) for role in trainable[first : first + at_once]))
+    return dict(zip(trainable, models))
 
 
 def add_outcomes(rows: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
     """Add ``outcomes``: for each model its ``role_name``, its ``probability`` if it gives one, and ``prediction``.
 
-    Models that are known to keep their rows are chained, and share one scan without a shuffle. Any other gets
-    a pass of its own over the stored rows, and a row that it drops counts as rejected.
+    Models that are known to keep their rows are chained, and share one scan without a shuffle. The first stages that
+    they all have in common run only once. Any other model gets a pass of its own over the stored rows, and a row that
+    it drops counts as rejected.
     """
     own_columns = rows.columns
     if not all(map(_keeps_rows, models.values())):
         rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    scored, names = rows, [f"_outcome_{place}" for place in range(len(models))]
-    for name, model in zip(names, models.values()):
-        if _keeps_rows(model):
-            scored = _outcome(model.transform(scored), scored.columns, name)
+    common, remainders = _split_common_stages({role: model for role, model in models.items() if _keeps_rows(model)})
+    scored, names = common.transform(rows), [f"_outcome_{place}" for place in range(len(models))]
+    for name, (role, model) in zip(names, models.items()):
+        if role in remainders:
+            scored = _outcome(remainders[role].transform(scored), scored.columns, name)
         else:
             found = _outcome(model.transform(rows), ["_row"], name).groupBy("_row").agg(F.max(name).alias(name))
             scored = scored.join(found, "_row", "left")
@@ -116,6 +124,36 @@ class MllibMatcher:
         return add_outcomes(tokens, self.models).drop(self.token_column)
 
 
+def _split_common_stages(models: Mapping[str, Transformer]) -> tuple[PipelineModel, dict[str, PipelineModel]]:
+    """The first stages that are alike in all models, and what is left of each model."""
+    stages, common = {role: _stages(model) for role, model in models.items()}, []
+    for first, *others in zip(*stages.values()):
+        if (definition := _definition(first)) is None or any(_definition(other) != definition for other in others):
+            break
+        common.append(first)
+    return PipelineModel(common), {role: PipelineModel(own[len(common) :]) for role, own in stages.items()}
+
+
+def _stages(model: Transformer) -> list[Transformer]:
+    return [part for stage in model.stages for part in _stages(stage)] if isinstance(model, PipelineModel) else [model]
+
+
+def _definition(stage: Transformer) -> tuple | None:
+    """All that decides a vectorising stage's output; ``None`` for any other stage.
+
+    The ``uid`` says nothing, since the models that one estimator fits to different data all have its own.
+    """
+    if isinstance(stage, CountVectorizerModel):
+        learnt = stage.vocabulary
+    elif isinstance(stage, IDFModel):
+        learnt = stage.idf.toArray().tobytes()
+    elif isinstance(stage, (HashingTF, Normalizer)):
+        learnt = None
+    else:
+        return None
+    return type(stage), {param.name: value for param, value in stage.extractParamMap().items()}, learnt
+
+
 def _keeps_rows(model: Transformer) -> bool:
     """Of MLlib's own stages, only SQL and those that skip invalid values can lose or repeat a row."""
     if isinstance(model, PipelineModel):
