@@ -51,7 +51,9 @@ def clusters(profiles: TitleProfiles, most: int = 20, max_iterations: int = 30,
     """
     size = len(profiles.vocabulary.terms)
     weights = to_mllib_vector(size, F.col("term_ids"), F.col("scores")).alias("weights")
-    weighted = profiles.vectors.where(F.array_max("scores") > 0).select("title", weights)
+    # The seed picks the first centres by position, so the order must not be that in which files happen to be read.
+    ordered = profiles.vectors.repartition("title").sortWithinPartitions("title")
+    weighted = ordered.where(F.array_max("scores") > 0).select("title", weights)
     vectors = checkpoint(Normalizer(inputCol="weights", outputCol="features").transform(weighted).drop("weights"))
     if vectors.isEmpty():
         return vectors.selectExpr("title", "0 AS cluster_id", "0.0D AS squared_distance")
